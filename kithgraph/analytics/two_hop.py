@@ -1,0 +1,142 @@
+"""Exact friend-of-friend figures that never pair up the friends of a hub.
+
+Walking every route ``user - friend - other`` costs the square of each friend count, which one hub
+makes impossible. So each user *pools* their few biggest hubs, and a route through a hub is not
+walked if both ends have pooled it. Whatever is pooled, for any two users::
+
+    common friends = walked routes + hubs that both have pooled
+
+Users who are joined by pooled hubs alone are reached through *crowds*. A crowd is everyone who has
+pooled a given set of hubs, and only its size and its smallest ids are ever needed.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from kithgraph.functions.ids import ENTRY
+from kithgraph.operators.frames import stack
+from kithgraph.operators.graph import FriendGraph, both_ways
+from kithgraph.operators.lists import SlicedLists
+from kithgraph.operators.ranking import top_per_group
+from kithgraph.operators.skew import skew_join
+from kithgraph.settings import HUB_FRIENDS
+from kithgraph.sources.scratch import materialize
+
+# A user belongs to one crowd for each non-empty subset of their pool. Further hubs are walked.
+POOL_SIZE = 6
+
+# How many of a crowd's smallest ids are kept. Users who could need more do not pool at all.
+CROWD_HEAD = 1000
+
+
+class TwoHop:
+    """Walked routes and crowds of a graph, for users with at most ``longest_list`` entries pooling."""
+
+    def __init__(self, graph: FriendGraph, longest_list: int | None = None):
+        self._graph = graph
+        hub_friends = HUB_FRIENDS.get(graph.rows.sparkSession)
+        hubs = graph.friend_counts.where(F.col("friend_count") > hub_friends)
+        biggest_first = [F.desc("friend_count"), "friend_id"]
+        pools = (
+            top_per_group(graph.hot.join_friend(graph.friends, hubs), ["user_id"], biggest_first, POOL_SIZE)
+            .groupBy("user_id")
+            .agg(F.sort_array(F.collect_list("friend_id")).alias("pool"))
+        )
+        if longest_list is not None:
+            pools = pools.join(graph.list_sizes.where(F.col("list_size") <= longest_list), "user_id")
+        self.pools = materialize(pools)
+
+    def walked(self) -> DataFrame:
+        """``(user_id, other_id, pooled_count)`` per walked route between two different users."""
+        hot = self._graph.hot
+        legs = materialize(
+            hot.join(self._graph.friends, self.pools.select("user_id", "pool"), "user_id", "left").select(
+                F.col("friend_id").alias("user_id"),
+                F.struct(F.col("user_id").alias("id"), "pool").alias("end"),
+                F.array_contains("pool", F.col("friend_id")).eqNullSafe(True).alias("is_pooled"),
+            )
+        )
+        open_ends = SlicedLists(legs.where("NOT is_pooled").withColumnRenamed("end", "friend_id"), hot)
+        routes = hot.join(legs, open_ends.rows, "user_id").select(
+            "is_pooled", "end", F.explode("members").alias("open_end")
+        )
+        both_pooled = F.coalesce(F.array_size(F.array_intersect("end.pool", "open_end.pool")), F.lit(0))
+        # A route with a pooled leg is found from that side only, so it is mirrored.
+        mirrored = F.explode(F.when(F.col("is_pooled"), F.lit([False, True])).otherwise(F.lit([False])))
+        near, far = F.col("end.id"), F.col("open_end.id")
+        return (
+            routes.where(near != far)
+            .withColumn("mirrored", mirrored)
+            .select(
+                F.when(F.col("mirrored"), far).otherwise(near).alias("user_id"),
+                F.when(F.col("mirrored"), near).otherwise(far).alias("other_id"),
+                both_pooled.alias("pooled_count"),
+            )
+        )
+
+    def crowds(self) -> DataFrame:
+        """The pooling users, once with each non-empty subset ``hubs`` of their pool."""
+        masks = F.sequence(F.lit(1), F.expr("shiftleft(1, size(pool)) - 1"))
+        chosen = F.filter("pool", lambda _, place: F.getbit("mask", place) == 1)
+        return self.pools.withColumn("mask", F.explode(masks)).withColumn("hubs", chosen).drop("pool", "mask")
+
+
+def second_degree_counts(graph: FriendGraph) -> DataFrame:
+    """``(user_id, friend_count, second_degree_count)``: friends of friends who are not friends."""
+    two_hop = TwoHop(graph)
+    crowds = two_hop.crowds()
+    # Inclusion and exclusion over a user's crowds counts the others who share a pooled hub.
+    sign = F.when(F.size("hubs") % 2 == 1, 1).otherwise(-1)
+    sizes = crowds.groupBy("hubs").agg((sign * (F.count("*") - 1)).alias("reached"))
+    through_pools = skew_join(crowds, sizes, "hubs").select("user_id", "reached")
+    on_foot_only = two_hop.walked().where("pooled_count = 0").drop("pooled_count").distinct()
+    strangers_on_foot = on_foot_only.join(
+        graph.friends.withColumnRenamed("friend_id", "other_id"), ["user_id", "other_id"], "left_anti"
+    )
+    friends_in_pools = graph.hot.join_both(graph.friendships, two_hop.pools).where(
+        F.arrays_overlap("pool_a", "pool_b")
+    )
+    terms = [
+        graph.friend_counts.withColumn("reached", F.lit(0)),
+        through_pools,
+        strangers_on_foot.select("user_id", F.lit(1).alias("reached")),
+        both_ways(friends_in_pools).select("user_id", F.lit(-1).alias("reached")),
+    ]
+    return (
+        stack(terms)
+        .groupBy("user_id")
+        .agg(F.max("friend_count").alias("friend_count"), F.sum("reached").alias("second_degree_count"))
+    )
+
+
+def suggestions_by_mutual_count(graph: FriendGraph, k: int = 10) -> DataFrame:
+    """``(user_id, place, suggested_id, mutual_count)``: the ``k`` best users not yet listed.
+
+    Someone reached by pooled hubs alone ranks behind every smaller id of the crowd of those hubs.
+    It is therefore enough to look at each crowd's first ids: ``k``, plus one for the user and one
+    for each id they already list.
+    """
+    two_hop = TwoHop(graph, longest_list=CROWD_HEAD - k - 1)
+    crowds = two_hop.crowds()
+    heads = (
+        top_per_group(crowds.select("hubs", "user_id"), ["hubs"], ["user_id"], CROWD_HEAD)
+        .groupBy("hubs")
+        .agg(F.sort_array(F.collect_list("user_id")).alias("head"))
+    )
+    needed = (F.col("list_size") + k + 1).cast("int")
+    from_crowds = skew_join(crowds, heads, "hubs").select(
+        "user_id",
+        F.explode(F.slice("head", 1, needed)).alias("other_id"),
+        F.size("hubs").alias("pooled_count"),
+        F.lit(0).alias("routes"),
+    )
+    candidates = (
+        two_hop.walked()
+        .withColumn("routes", F.lit(1))
+        .unionByName(from_crowds.where("user_id != other_id"))
+        .groupBy("user_id", F.col("other_id").alias("friend_id"))
+        .agg((F.sum("routes") + F.max("pooled_count")).alias("mutual_count"))
+        .join(graph.entries.hint("shuffle_hash"), ENTRY, "left_anti")
+    )
+    best = top_per_group(candidates, ["user_id"], [F.desc("mutual_count"), "friend_id"], k)
+    return best.select("user_id", "place", F.col("friend_id").alias("suggested_id"), "mutual_count")
