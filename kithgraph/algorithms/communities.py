@@ -1,28 +1,11 @@
-"""Communities: by majority vote, and by modularity."""
+"""Communities by majority vote."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.algorithms.iteration import repeat
-from kithgraph.functions.ids import PAIR, ordered_pair
-from kithgraph.functions.numbers import or_zero
-from kithgraph.operators.frames import stack
-from kithgraph.operators.graph import FriendGraph, both_ways
-from kithgraph.operators.skew import HotKeys, skew_join
-from kithgraph.sources.scratch import Saved, materialize, save
-
-# A level ends after this many sweeps, or once fewer than this share of its nodes want to move.
-MAX_SWEEPS = 8
-SETTLED_SHARE = 0.02
-
-# A further level is kept only if it raises modularity by this much.
-MIN_GAIN = 0.005
-
-
-def _named_and_counted(members: DataFrame) -> DataFrame:
-    """Add ``member_count`` to ``(user_id, community_id)`` rows."""
-    sizes = members.groupBy("community_id").agg(F.count("*").alias("member_count"))
-    return skew_join(members, sizes, "community_id").select("user_id", "community_id", "member_count")
+from kithgraph.operators.graph import FriendGraph
+from kithgraph.operators.skew import skew_join
 
 
 def propagate_labels(graph: FriendGraph, iterations: int = 10) -> DataFrame:
@@ -37,4 +20,6 @@ def propagate_labels(graph: FriendGraph, iterations: int = 10) -> DataFrame:
         return votes.groupBy("user_id").agg(winner.alias("community_id"))
 
     own_labels = graph.friend_counts.select("user_id", F.col("user_id").alias("community_id"))
-    return _named_and_counted(repeat(step, own_labels, iterations))
+    members = repeat(step, own_labels, iterations)
+    sizes = members.groupBy("community_id").agg(F.count("*").alias("member_count"))
+    return skew_join(members, sizes, "community_id").select("user_id", "community_id", "member_count")

@@ -13,7 +13,7 @@ pooled a given set of hubs, and only its size and its smallest ids are ever need
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.functions.ids import ENTRY
+from kithgraph.functions.numbers import or_zero
 from kithgraph.operators.frames import stack
 from kithgraph.operators.graph import FriendGraph, both_ways
 from kithgraph.operators.lists import SlicedLists
@@ -30,11 +30,15 @@ CROWD_HEAD = 1000
 
 
 class TwoHop:
-    """Walked routes and crowds of a graph, for users with at most ``longest_list`` entries pooling."""
+    """The walked routes and the crowds of a graph.
 
-    def __init__(self, graph: FriendGraph, longest_list: int | None = None):
+    Args:
+        hub_friends: a user with more friends than this is a hub.
+        longest_list: if given, users who list more ids than this pool nothing.
+    """
+
+    def __init__(self, graph: FriendGraph, hub_friends: int, longest_list: int | None = None):
         self._graph = graph
-        hub_friends = HUB_FRIENDS.get(graph.rows.sparkSession)
         hubs = graph.friend_counts.where(F.col("friend_count") > hub_friends)
         biggest_first = [F.desc("friend_count"), "friend_id"]
         pools = (
@@ -47,18 +51,23 @@ class TwoHop:
         self.pools = materialize(pools)
 
     def walked(self) -> DataFrame:
-        """``(user_id, other_id, pooled_count)`` per walked route between two different users."""
+        """``(user_id, other_id, pooled_count, friend_count)`` per walked route between two users.
+
+        ``friend_count`` is that of the user in the middle.
+        """
         hot = self._graph.hot
+        friends = hot.join_friend(self._graph.friends, self._graph.friend_counts)
         legs = materialize(
-            hot.join(self._graph.friends, self.pools.select("user_id", "pool"), "user_id", "left").select(
+            hot.join(friends, self.pools.select("user_id", "pool"), "user_id", "left").select(
                 F.col("friend_id").alias("user_id"),
+                "friend_count",
                 F.struct(F.col("user_id").alias("id"), "pool").alias("end"),
                 F.array_contains("pool", F.col("friend_id")).eqNullSafe(True).alias("is_pooled"),
             )
         )
         open_ends = SlicedLists(legs.where("NOT is_pooled").withColumnRenamed("end", "friend_id"), hot)
         routes = hot.join(legs, open_ends.rows, "user_id").select(
-            "is_pooled", "end", F.explode("members").alias("open_end")
+            "is_pooled", "end", "friend_count", F.explode("members").alias("open_end")
         )
         both_pooled = F.coalesce(F.array_size(F.array_intersect("end.pool", "open_end.pool")), F.lit(0))
         # A route with a pooled leg is found from that side only, so it is mirrored.
@@ -71,6 +80,7 @@ class TwoHop:
                 F.when(F.col("mirrored"), far).otherwise(near).alias("user_id"),
                 F.when(F.col("mirrored"), near).otherwise(far).alias("other_id"),
                 both_pooled.alias("pooled_count"),
+                "friend_count",
             )
         )
 
@@ -83,13 +93,13 @@ class TwoHop:
 
 def second_degree_counts(graph: FriendGraph) -> DataFrame:
     """``(user_id, friend_count, second_degree_count)``: friends of friends who are not friends."""
-    two_hop = TwoHop(graph)
+    two_hop = TwoHop(graph, HUB_FRIENDS.get(graph.rows.sparkSession))
     crowds = two_hop.crowds()
     # Inclusion and exclusion over a user's crowds counts the others who share a pooled hub.
     sign = F.when(F.size("hubs") % 2 == 1, 1).otherwise(-1)
     sizes = crowds.groupBy("hubs").agg((sign * (F.count("*") - 1)).alias("reached"))
     through_pools = skew_join(crowds, sizes, "hubs").select("user_id", "reached")
-    on_foot_only = two_hop.walked().where("pooled_count = 0").drop("pooled_count").distinct()
+    on_foot_only = two_hop.walked().where("pooled_count = 0").select("user_id", "other_id").distinct()
     strangers_on_foot = on_foot_only.join(
         graph.friends.withColumnRenamed("friend_id", "other_id"), ["user_id", "other_id"], "left_anti"
     )
@@ -109,14 +119,16 @@ def second_degree_counts(graph: FriendGraph) -> DataFrame:
     )
 
 
-def suggestions_by_mutual_count(graph: FriendGraph, k: int = 10) -> DataFrame:
-    """``(user_id, place, suggested_id, mutual_count)``: the ``k`` best users not yet listed.
+def suggestion_candidates(graph: FriendGraph, k: int, hub_friends: int) -> DataFrame:
+    """``(user_id, friend_id, routes, intimacy, pooled_count, is_listed)`` for friends of friends.
 
-    Someone reached by pooled hubs alone ranks behind every smaller id of the crowd of those hubs.
-    It is therefore enough to look at each crowd's first ids: ``k``, plus one for the user and one
-    for each id they already list.
+    ``intimacy`` sums the walked routes, each weighted by one over the friend count of its middle.
+    The rows hold each user's ``k`` best unlisted users by any score that grows with these figures,
+    ties going to smaller ids: someone reached by pooled hubs alone ranks behind every smaller id
+    in the crowd of those hubs. So of each crowd ``k`` ids are enough, plus one for the user and
+    one for each id that the user lists.
     """
-    two_hop = TwoHop(graph, longest_list=CROWD_HEAD - k - 1)
+    two_hop = TwoHop(graph, hub_friends, longest_list=CROWD_HEAD - k - 1)
     crowds = two_hop.crowds()
     heads = (
         top_per_group(crowds.select("hubs", "user_id"), ["hubs"], ["user_id"], CROWD_HEAD)
@@ -128,15 +140,27 @@ def suggestions_by_mutual_count(graph: FriendGraph, k: int = 10) -> DataFrame:
         "user_id",
         F.explode(F.slice("head", 1, needed)).alias("other_id"),
         F.size("hubs").alias("pooled_count"),
-        F.lit(0).alias("routes"),
     )
-    candidates = (
-        two_hop.walked()
-        .withColumn("routes", F.lit(1))
-        .unionByName(from_crowds.where("user_id != other_id"))
+    listed = graph.listed.toDF("user_id", "other_id")
+    return (
+        stack([two_hop.walked(), from_crowds.where("user_id != other_id"), listed])
         .groupBy("user_id", F.col("other_id").alias("friend_id"))
-        .agg((F.sum("routes") + F.max("pooled_count")).alias("mutual_count"))
-        .join(graph.entries.hint("shuffle_hash"), ENTRY, "left_anti")
+        .agg(
+            F.count("friend_count").alias("routes"),
+            or_zero(F.sum(1 / F.col("friend_count"))).alias("intimacy"),
+            F.max("pooled_count").alias("pooled_count"),
+            F.bool_or(F.col("pooled_count").isNull()).alias("is_listed"),
+        )
+        .dropna(subset="pooled_count")
+    )
+
+
+def suggestions_by_mutual_count(graph: FriendGraph, k: int = 10) -> DataFrame:
+    """``(user_id, place, suggested_id, mutual_count)``: the ``k`` best users not yet listed."""
+    candidates = (
+        suggestion_candidates(graph, k, HUB_FRIENDS.get(graph.rows.sparkSession))
+        .where("NOT is_listed")
+        .selectExpr("user_id", "friend_id AS suggested_id", "routes + pooled_count AS mutual_count")
     )
-    best = top_per_group(candidates, ["user_id"], [F.desc("mutual_count"), "friend_id"], k)
-    return best.select("user_id", "place", F.col("friend_id").alias("suggested_id"), "mutual_count")
+    best = top_per_group(candidates, ["user_id"], [F.desc("mutual_count"), "suggested_id"], k)
+    return best.select("user_id", "place", "suggested_id", "mutual_count")

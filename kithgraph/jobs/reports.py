@@ -15,7 +15,7 @@ from kithgraph.operators.frames import constant, stack
 from kithgraph.operators.graph import FriendGraph
 from kithgraph.operators.logs import requested_pairs
 from kithgraph.operators.mutual import MutualFriends
-from kithgraph.operators.profiles import HOME, min_friend_ages, with_homes
+from kithgraph.operators.profiles import min_friend_ages, with_homes
 from kithgraph.operators.ranking import by_mutual_count, top_pairs, top_users
 from kithgraph.operators.skew import broadcast_if_few
 from kithgraph.sources import files
@@ -81,7 +81,7 @@ class ExportReports:
         self._check(output, needs_profiles=True)
         graph = FriendGraph(materialize(self._entries().where(F.col("user_id").isin(user_a, user_b))))
         pair = pair_table(self.spark, [(min(user_a, user_b), max(user_a, user_b))])
-        found = MutualFriends(graph, pair).labelled(self._profiles("first_name", "state"))
+        found = MutualFriends(graph, pair).labelled(self._profiles())
         report = layouts.keyed_by_pair(found, layouts.label_list_text("friend_labels"))
         write_keyed_text(report, output, single_file=True)
 
@@ -90,13 +90,13 @@ class ExportReports:
     ) -> None:
         """Save the ``k`` users whose youngest friend is oldest in ``intermediate``, then add homes."""
         self._check(output, intermediate, k=k, needs_profiles=True)
-        best = top_users(min_friend_ages(self._graph, self._profiles("dob"), as_of), k)
+        best = top_users(min_friend_ages(self._graph, self._profiles(), as_of), k)
         write_keyed_text(layouts.keyed_by_user(best, F.col("min_friend_age")), intermediate, order_by=None)
 
         saved = layouts.parse_user_report(read_keyed_text(self.spark, intermediate))
         ranked = saved.select("user_id", "min_friend_age")
         their_lines = self._profile_lines.join(broadcast_if_few(ranked, k), "user_id", "left_semi")
-        their_homes = parsing.last_line_per_user(their_lines.select("user_id", "line_no", *HOME))
+        their_homes = parsing.last_line_per_user(their_lines)
         report = layouts.keyed_by_user(with_homes(ranked, their_homes), layouts.home_and_age_text())
         write_keyed_text(report, output, single_file=True)
 
@@ -165,5 +165,5 @@ class ExportReports:
     def _profile_lines(self) -> DataFrame:
         return parsing.parse_profile_lines(read_numbered_lines(self.spark, self.profile_path))
 
-    def _profiles(self, *fields: str) -> DataFrame:
-        return parsing.last_line_per_user(self._profile_lines.select("user_id", "line_no", *fields))
+    def _profiles(self) -> DataFrame:
+        return parsing.last_line_per_user(self._profile_lines)

@@ -46,7 +46,7 @@ class SlicedLists:
         return self._fetch(every_slice, hot).select(*users.columns, F.explode("members").alias("friend_id"))
 
     def align(self, pairs: DataFrame, hot: HotKeys | None = None) -> DataFrame:
-        """Bring both lists to each pair, as rows of two arrays: ``probe`` and ``members``.
+        """Bring both lists to each pair, as rows of two arrays: ``friends_a`` and ``friends_b``.
 
         Two ordinary lists meet whole in one row. Against a long list, each id of the shorter list
         visits the one slice that could hold it, so a pair costs as much as its shorter list. Every
@@ -56,34 +56,13 @@ class SlicedLists:
             pairs: distinct rows with ``user_a`` and ``user_b``; other columns are carried along.
             hot: the users who are in very many of the pairs, if not the hubs of the lists.
         """
-        hot = self._hot if hot is None else hot
-        a_is_shorter = F.col("slices_a") <= F.col("slices_b")
-        fewer_slices = F.least("slices_a", "slices_b")
-        to_shorter = (
-            hot.join_both(pairs, self._long_lists, "left")
-            .fillna({"slices_a": 1, "slices_b": 1})
-            .select(
-                *pairs.columns,
-                F.when(a_is_shorter, F.col("user_b")).otherwise(F.col("user_a")).alias("longer"),
-                F.greatest("slices_a", "slices_b").alias("longer_slices"),
-                F.when(a_is_shorter, F.col("user_a")).otherwise(F.col("user_b")).alias("user_id"),
-                fewer_slices.alias("slices"),
-                F.explode(F.sequence(F.lit(0), fewer_slices - 1)).alias("slice"),
-            )
+        a_is_longer = F.col("user_id") == F.col("user_a")
+        probe, members = F.col("probe"), F.col("members")
+        return self._probe(pairs, hot).select(
+            *pairs.columns,
+            F.sort_array(F.when(a_is_longer, members).otherwise(probe)).alias("friends_a"),
+            F.sort_array(F.when(a_is_longer, probe).otherwise(members)).alias("friends_b"),
         )
-        single = F.col("single")
-        to_longer = (
-            self._fetch(to_shorter, hot)
-            .withColumn("single", F.explode_outer(F.when(F.col("longer_slices") > 1, F.col("members"))))
-            .select(
-                *pairs.columns,
-                F.col("longer").alias("user_id"),
-                F.col("longer_slices").alias("slices"),
-                hash_bucket(F.col("longer_slices"), single).alias("slice"),
-                F.when(single.isNull(), F.col("members")).otherwise(F.array(single)).alias("probe"),
-            )
-        )
-        return self._fetch(to_longer, hot).select(*pairs.columns, "probe", "members")
 
     def common_ids(
         self, pairs: DataFrame, hot: HotKeys | None = None, keep_pairs: bool = False
@@ -112,7 +91,38 @@ class SlicedLists:
             .when(F.array_contains("members", F.get("probe", 0)), F.col("probe"))
             .otherwise(F.array())
         )
-        return self.align(pairs, hot).select(*pairs.columns, common.alias("common"))
+        return self._probe(pairs, hot).select(*pairs.columns, common.alias("common"))
+
+    def _probe(self, pairs: DataFrame, hot: HotKeys | None) -> DataFrame:
+        """The pairs with ids of the shorter list as ``probe`` and of the longer as ``members``."""
+        hot = self._hot if hot is None else hot
+        a_is_shorter = F.col("slices_a") <= F.col("slices_b")
+        fewer_slices = F.least("slices_a", "slices_b")
+        to_shorter = (
+            hot.join_both(pairs, self._long_lists, "left")
+            .fillna({"slices_a": 1, "slices_b": 1})
+            .select(
+                *pairs.columns,
+                F.when(a_is_shorter, F.col("user_b")).otherwise(F.col("user_a")).alias("longer"),
+                F.greatest("slices_a", "slices_b").alias("longer_slices"),
+                F.when(a_is_shorter, F.col("user_a")).otherwise(F.col("user_b")).alias("user_id"),
+                fewer_slices.alias("slices"),
+                F.explode(F.sequence(F.lit(0), fewer_slices - 1)).alias("slice"),
+            )
+        )
+        single = F.col("single")
+        to_longer = (
+            self._fetch(to_shorter, hot)
+            .withColumn("single", F.explode_outer(F.when(F.col("longer_slices") > 1, F.col("members"))))
+            .select(
+                *pairs.columns,
+                F.col("longer").alias("user_id"),
+                F.col("longer_slices").alias("slices"),
+                hash_bucket(F.col("longer_slices"), single).alias("slice"),
+                F.when(single.isNull(), F.col("members")).otherwise(F.array(single)).alias("probe"),
+            )
+        )
+        return self._fetch(to_longer, hot)
 
     def _fetch(self, wanted: DataFrame, hot: HotKeys) -> DataFrame:
         """Add the ``members`` of the slice that each row names; empty if there is no such slice."""

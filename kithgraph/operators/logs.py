@@ -28,6 +28,11 @@ def distinct_adds(events: DataFrame) -> DataFrame:
     return events.where(is_add()).select("event_id", *ENTRY, "event_time").distinct()
 
 
+def added_entries(events: DataFrame) -> DataFrame:
+    """``(user_id, friend_id, was_added)``, true for each entry that was ever added."""
+    return events.where(is_add()).select(*ENTRY, F.lit(True).alias("was_added")).distinct()
+
+
 def last_changes(events: DataFrame) -> DataFrame:
     """The row of :func:`list_changes` that decides each entry: the last by time, then by id."""
     newest_first = [F.desc("event_time"), F.desc("event_id")]

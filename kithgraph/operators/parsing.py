@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kithgraph.functions.ids import parse_id
 from kithgraph.functions.text import split_fields
+from kithgraph.operators.ranking import top_per_group
 from kithgraph.sources.tables import PROFILE_FIELDS
 
 ADJACENCY_FIELD_COUNT = 2
@@ -72,9 +73,7 @@ def parse_profile_lines(lines: DataFrame) -> DataFrame:
 
 def last_line_per_user(profiles: DataFrame) -> DataFrame:
     """Of each ``user_id``'s rows, the one with the highest ``line_no``."""
-    row = F.struct(*(name for name in profiles.columns if name != "user_id"))
-    latest = profiles.groupBy("user_id").agg(F.max_by(row, "line_no").alias("row"))
-    return latest.select("user_id", "row.*")
+    return top_per_group(profiles, ["user_id"], [F.desc("line_no")], 1).drop("place")
 
 
 def parse_profiles(lines: DataFrame) -> DataFrame:
