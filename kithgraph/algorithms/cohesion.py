@@ -1,49 +1,60 @@
 """The dense parts of the graph: cores of users and trusses of friendships."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.functions.ids import PAIR, ordered_pair
 from kithgraph.operators.graph import FriendGraph
-from kithgraph.operators.skew import HotKeys, broadcast_if_few
+from kithgraph.operators.skew import HotKeys
 from kithgraph.operators.triangles import CORNERS, SIDES, Triangles, each_side
-from kithgraph.sources.scratch import save
+from kithgraph.sources.scratch import Saved, save
+from kithgraph.sources.sizes import broadcast_if_few, is_small
 
 
-def _supported_cores(graph: FriendGraph, users: DataFrame, cores: DataFrame) -> DataFrame:
-    """For each of ``users``, the largest k such that k of their friends have a core of k or more."""
-    friends = graph.to_friends.send(users)
-    # The window runs over distinct core values, which stay few even among a hub's friends.
-    at_least = F.sum("count").over(Window.partitionBy("sender").orderBy(F.desc("core_number")))
-    return (
-        graph.hot.join(friends, cores.select("user_id", "core_number"), "user_id")
-        .groupBy("sender", "core_number")
-        .count()
-        .withColumn("supported", F.least("core_number", at_least))
-        .groupBy("sender")
-        .agg(F.max("supported").alias("supported"))
-        .withColumnRenamed("sender", "user_id")
-    )
+def _cores_of_friends(graph: FriendGraph, state: Saved) -> DataFrame:
+    """``(user_id, level)``: the core of each friend of at least the users who may have to sink.
+
+    Those are the friends of the users who just sank. They soon become few, and the lists are then
+    only scanned, not shuffled. In a small graph, finding them costs more than it saves.
+    """
+    friends = graph.friend_sets
+    levels = state.rows.selectExpr("user_id", "core_number AS level")
+    if is_small(friends.rows):
+        return friends.send(levels).drop("sender")
+    at_most = state.totals["affected"]
+    sunk = broadcast_if_few(state.rows.where("sank").select("user_id"), at_most)
+    unsure = broadcast_if_few(friends.send(sunk).select("user_id").distinct(), at_most)
+    answers = graph.hot.join(friends.send(unsure), levels, "user_id")
+    return answers.selectExpr("sender AS user_id", "level")
 
 
 def cores(graph: FriendGraph) -> DataFrame:
     """``(user_id, friend_count, core_number)`` for the users who have a friend.
 
-    Everyone starts at their friend count and sinks to what their friends can support, until nobody
-    moves (Montresor et al., 2013). Only the friends of users who just sank are looked at again.
+    Everyone starts at their friend count and sinks to the largest k for which k of their friends
+    stand at k or higher, until nobody moves (Montresor et al., 2013).
     """
-    affected = F.sum(F.when(F.col("sank"), F.col("friend_count")))
-    first = graph.friend_counts.withColumns({"core_number": F.col("friend_count"), "sank": F.lit(True)})
-    state = save(first, affected=affected)
-    while at_most := state.totals["affected"]:
-        sunk = broadcast_if_few(state.rows.where("sank").select("user_id"), at_most)
-        unsure = broadcast_if_few(graph.to_friends.send(sunk).select("user_id").distinct(), at_most)
-        supported = broadcast_if_few(_supported_cores(graph, unsure, state.rows), at_most)
-        lowered = state.rows.join(supported, "user_id", "left").select(
-            "user_id",
-            "friend_count",
-            F.least("core_number", "supported").alias("core_number"),
-            (F.col("supported") < F.col("core_number")).alias("sank"),
+    affected = F.expr("sum(if(sank, friend_count, 0))")
+    first = graph.friend_sets.sizes("friend_count")
+    state = save(
+        first.selectExpr("*", "friend_count AS core_number", "true AS sank"), affected=affected
+    )
+    # The window runs over distinct levels, which stay few even among a hub's friends.
+    at_least = "sum(count) OVER (PARTITION BY user_id ORDER BY level DESC)"
+    lowest = [
+        F.expr("max(friend_count) AS friend_count"),
+        F.expr("least(max(core_number), max(supported)) AS core_number"),
+        F.expr("max(supported) < max(core_number) AS sank"),
+    ]
+    while state.totals["affected"]:
+        lowered = (
+            _cores_of_friends(graph, state)
+            .groupBy("user_id", "level")
+            .count()
+            .unionByName(state.rows, allowMissingColumns=True)
+            .withColumn("supported", F.expr(f"if(level > 0, least(level, {at_least}), NULL)"))
+            .groupBy("user_id")
+            .agg(*lowest)
         )
         state = state.succeeded_by(lowered, affected=affected)
     return state.rows.drop("sank")
@@ -58,16 +69,16 @@ def truss(graph: FriendGraph, min_support: int = 3) -> DataFrame:
     if min_support < 1:
         raise ValueError(f"min_support must be at least 1, not {min_support}")
     triangles = save(Triangles(graph).listed())
-    hot = HotKeys.find(triangles.rows.select(each_side()), PAIR, row_count=triangles.count)
-    is_weak = F.col("support") < min_support
+    sides, support = each_side(), F.count("*").alias("support")
+    hot = HotKeys.find(triangles.rows.select(sides), PAIR)
     while True:
-        supports = triangles.rows.select(each_side()).groupBy(PAIR).agg(F.count("*").alias("support"))
-        weak = save(supports.where(is_weak).select(PAIR))
+        supports = triangles.rows.select(sides).groupBy(PAIR).agg(support)
+        weak = save(supports.where(f"support < {min_support}").select(PAIR))
         if not weak.count:
             return supports
         kept = triangles.rows
         for one, other, _ in SIDES:
             with_side = kept.select(*CORNERS, *ordered_pair(one, other))
-            kept = hot.join(with_side, weak.rows, PAIR, "left_anti")
+            kept = hot.join(with_side, weak.lookup, PAIR, "left_anti")
         triangles = triangles.succeeded_by(kept.select(CORNERS))
         weak.discard()

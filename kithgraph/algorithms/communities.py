@@ -11,15 +11,18 @@ from kithgraph.operators.skew import skew_join
 def propagate_labels(graph: FriendGraph, iterations: int = 10) -> DataFrame:
     """``(user_id, community_id, member_count)`` after everyone has repeatedly joined the majority.
 
-    All users vote at once, each for the label they hold, and ties go to the smallest label.
+    All users vote at once, each for the label they hold, and ties go to the smallest label. Votes
+    are counted per label before a winner is picked, so no task holds all the labels around a hub.
     """
+    around = graph.neighbourhoods
+    winner = F.expr("min_by(community_id, struct(-count, community_id)) AS community_id")
 
     def step(labels: DataFrame) -> DataFrame:
-        votes = graph.to_friends_and_self.send(labels).groupBy("user_id", "community_id").count()
-        winner = F.min_by("community_id", F.struct(-F.col("count"), "community_id"))
-        return votes.groupBy("user_id").agg(winner.alias("community_id"))
+        votes = around.send(labels).groupBy("user_id", "community_id").count()
+        return votes.groupBy("user_id").agg(winner)
 
-    own_labels = graph.friend_counts.select("user_id", F.col("user_id").alias("community_id"))
+    own_labels = around.sizes().selectExpr("user_id", "user_id AS community_id")
     members = repeat(step, own_labels, iterations)
     sizes = members.groupBy("community_id").agg(F.count("*").alias("member_count"))
-    return skew_join(members, sizes, "community_id").select("user_id", "community_id", "member_count")
+    sized = skew_join(members, sizes, "community_id")
+    return sized.select("user_id", "community_id", "member_count")

@@ -1,67 +1,98 @@
-"""Connected groups: of the whole network, and within each user's own friends."""
+"""Connected groups: of the whole network, and within each user's own friends.
 
-from collections.abc import Sequence
+Both work on ``(graph_id, user_a, user_b)`` links, which may hold any number of separate graphs. A
+large graph is contracted across the cluster by merging users into nearby leaders. It shrinks by a
+constant factor each time, so even a long chain takes a logarithmic number of passes. What is left
+is finished in one task once it is counted to be small (Lacki, Mirrokni and Wlodarczyk, 2018).
+"""
 
-from pyspark.sql import Column, DataFrame
+import math
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.functions.ids import ENTRY, PAIR, ordered_pair
+from kithgraph.functions.ids import ENTRY, PAIR, hash_bucket, ordered_pair
 from kithgraph.operators.frames import stack
 from kithgraph.operators.graph import FriendGraph, both_ways
 from kithgraph.operators.skew import HotKeys, skew_join
 from kithgraph.operators.triangles import Triangles, each_side
-from kithgraph.sources.scratch import materialize, save
+from kithgraph.settings import TASK_LINKS
+from kithgraph.sources.scratch import Saved, materialize, save
 
+NODE = ["graph_id", "user_id"]
 
-def _leaders(links: DataFrame, scope: Sequence[str], hot: HotKeys, seed: int) -> DataFrame:
-    """Each user's ``leader``: two steps toward the neighbour, or self, with the lowest hash."""
-    node = [*scope, "user_id"]
 
-    def priority(user: str) -> Column:
-        return F.xxhash64(F.lit(seed), user)
+def _finish_in_tasks(links: DataFrame, groups: int) -> DataFrame:
+    """``(graph_id, user_id, leader)`` for small graphs, dealt into ``groups`` of many each."""
 
-    is_better = priority("best") < priority("user_id")
-    choices = (
-        both_ways(links)
-        .groupBy(node)
-        .agg(F.min_by("friend_id", priority("friend_id")).alias("best"))
-        .select(*node, F.when(is_better, F.col("best")).otherwise(F.col("user_id")).alias("choice"))
-    )
-    onward = choices.toDF(*scope, "choice", "leader")
-    return hot.join(choices, onward, [*scope, "choice"]).select(*node, "leader")
+    # Nested, so that it is shipped by value and executors need not have this package.
+    def solve(group: pd.DataFrame) -> pd.DataFrame:
+        ends = pd.concat(group[["graph_id", end]].set_axis(NODE, axis=1) for end in PAIR)
+        nodes = ends.drop_duplicates()
+        linked = ends.groupby(NODE, sort=False).ngroup().to_numpy().reshape(2, -1)
+        root = np.arange(len(nodes))
+        while (root[linked[0]] != root[linked[1]]).any():
+            np.minimum.at(root, root[linked].max(axis=0), root[linked].min(axis=0))
+            while (root != root[root]).any():
+                root = root[root]
+        return nodes.assign(leader=nodes["user_id"].to_numpy()[root])
 
+    grouped = links.withColumn("group", hash_bucket(groups, "graph_id")).groupBy("group")
+    return grouped.applyInPandas(solve, "graph_id long, user_id long, leader long")
 
-def component_leaders(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Give every user in ``(user_a, user_b)`` links a ``leader`` that stands for their component.
 
-    Users are merged into nearby leaders until no link is left. The graph shrinks by a constant
-    factor each time, so even a long chain takes a logarithmic number of passes (Lacki, Mirrokni and
-    Wlodarczyk, 2018). ``scope`` names columns that keep many separate graphs apart.
-    """
-    node = [*scope, "user_id"]
-    remaining = save(links.select(*scope, *PAIR))
-    levels = []
-    while remaining.count or not levels:
-        ends = ([*scope, end] for end in PAIR)
-        hot = HotKeys.find(remaining.rows, *ends, row_count=remaining.count)
-        levels.append(save(_leaders(remaining.rows, scope, hot, seed=len(levels))))
-        between = hot.join_both(remaining.rows, levels[-1].rows, scope=scope).where("leader_a != leader_b")
-        merged = between.select(*scope, *ordered_pair("leader_a", "leader_b"))
-        remaining = remaining.succeeded_by(merged.distinct())
-
-    final = levels.pop().rows
-    for level in reversed(levels):
-        hot = HotKeys.find(level.rows, [*scope, "leader"], row_count=level.count)
-        joined = hot.join(level.rows, final.toDF(*scope, "leader", "top"), [*scope, "leader"], "left")
-        final = joined.select(*node, F.coalesce("top", "leader").alias("leader"))
-    return final
+def _nearby_leaders(links: DataFrame, hot: HotKeys, seed: int) -> DataFrame:
+    """Each user's ``leader``: two steps toward the neighbour, or self, with the lowest hash."""
+    choice = f"if(xxhash64({seed}, best) < xxhash64({seed}, user_id), best, user_id) AS choice"
+    choices = (
+        both_ways(links)
+        .groupBy(NODE)
+        .agg(F.expr(f"min_by(friend_id, xxhash64({seed}, friend_id)) AS best"))
+        .selectExpr(*NODE, choice)
+    )
+    onward = choices.selectExpr("graph_id", "user_id AS choice", "choice AS leader")
+    return hot.join(choices, onward, ["graph_id", "choice"]).select(*NODE, "leader")
+
+
+def _contract(links: DataFrame, depth: int) -> DataFrame:
+    """``(graph_id, user_id, leader)`` by way of the smaller graph that nearby leaders form."""
+    hot = HotKeys.find(links, ["graph_id", "user_a"], ["graph_id", "user_b"])
+    nearby = materialize(_nearby_leaders(links, hot, seed=depth))
+    between = (
+        hot.join_both(links, nearby, scope=["graph_id"])
+        .where("leader_a != leader_b")
+        .select("graph_id", *ordered_pair("leader_a", "leader_b"))
+        .distinct()
+    )
+    above = _leaders(save(between), depth + 1)
+    tops = above.selectExpr("graph_id", "user_id AS leader", "leader AS top")
+    joined = skew_join(nearby, tops, ["graph_id", "leader"], "left")
+    return joined.selectExpr(*NODE, "coalesce(top, leader) AS leader")
+
+
+def _leaders(links: Saved, depth: int = 0) -> DataFrame:
+    """``(graph_id, user_id, leader)``, the leader being the same throughout a component."""
+    limit = TASK_LINKS.get(links.rows.sparkSession)
+    groups = math.ceil(links.count / limit)
+    if groups <= 1:
+        return _finish_in_tasks(links.rows, 1)
+    large = save(links.rows.groupBy("graph_id").count().where(F.col("count") > limit))
+    if not large.count:
+        return _finish_in_tasks(links.rows, groups)
+    hot = HotKeys.find(links.rows, "graph_id")
+    of_small = hot.join(links.rows, large.lookup, "graph_id", "left_anti")
+    of_large = materialize(hot.join(links.rows, large.lookup, "graph_id", "left_semi"))
+    return stack([_finish_in_tasks(of_small, groups), _contract(of_large, depth)])
 
 
 def components(graph: FriendGraph) -> DataFrame:
     """``(user_id, component_id, member_count)`` for every id; a component goes by its smallest."""
+    leaders = _contract(graph.friendships.selectExpr("0L AS graph_id", *PAIR), depth=0)
     members = materialize(
-        graph.users.join(component_leaders(graph.pairs.where("reciprocal")), "user_id", "left").select(
-            "user_id", F.coalesce("leader", "user_id").alias("leader")
+        graph.users.join(leaders, "user_id", "left").selectExpr(
+            "user_id", "coalesce(leader, user_id) AS leader"
         )
     )
     groups = members.groupBy("leader").agg(
@@ -73,16 +104,16 @@ def components(graph: FriendGraph) -> DataFrame:
 def circles(graph: FriendGraph) -> DataFrame:
     """``(user_id, circle_id, member_count, friendship_count)``: groups among each user's friends.
 
-    The friendships around all users are solved together as one table, keyed by user and friend, so
-    a hub's neighbourhood is spread like everything else.
+    Each side of a triangle is a link in the graph around the corner that faces it.
     """
-    around = materialize(Triangles(graph).listed().select(each_side()))
-    leaders = component_leaders(around, ["apex"]).toDF(*ENTRY, "leader")
-    ties = around.select(F.col("apex").alias("user_id"), F.col("user_a").alias("friend_id"), "user_b")
+    sides = Triangles(graph).listed().select(each_side())
+    around = save(sides.withColumnRenamed("apex", "graph_id"))
+    leaders = _leaders(around).selectExpr("graph_id AS user_id", "user_id AS friend_id", "leader")
+    ties = around.rows.selectExpr("graph_id AS user_id", "user_a AS friend_id", "1 AS tie")
     return (
         stack([graph.friends, leaders, ties])
         .groupBy(ENTRY)
-        .agg(F.coalesce(F.max("leader"), "friend_id").alias("leader"), F.count("user_b").alias("ties"))
+        .agg(F.expr("coalesce(max(leader), friend_id) AS leader"), F.count("tie").alias("ties"))
         .groupBy("user_id", "leader")
         .agg(
             F.min("friend_id").alias("circle_id"),

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.algorithms.iteration import repeat
-from kithgraph.functions.numbers import or_zero
 from kithgraph.operators.frames import stack
 from kithgraph.operators.graph import FriendGraph
-from kithgraph.operators.lists import Messenger
+from kithgraph.operators.lists import SlicedLists
 from kithgraph.sources.scratch import save
 
 
@@ -17,39 +16,39 @@ def page_rank(graph: FriendGraph, iterations: int = 20, damping: float = 0.85) -
     A user who lists nobody shares their score with everyone. That total is measured while each
     iteration is written, so it costs no pass of its own.
     """
-    others = FriendGraph(graph.listed.where("user_id != friend_id"), graph.hot)
-    messenger = Messenger(others.listed, graph.hot)
-    unshared = or_zero(F.sum(F.when(F.col("list_size").isNull(), F.col("score"))))
+    lists = SlicedLists(graph.listed.where("user_id != friend_id"), graph.hot)
+    unshared = F.expr("coalesce(sum(if(list_size IS NULL, score, 0)), 0)")
+    list_size = F.expr("max(list_size) AS list_size")
+    received = damping * F.expr("coalesce(sum(share), 0)")
+
     # Scores are kept N times too large until the end, so N need not be known at the start.
-    first = graph.users.join(others.list_sizes, "user_id", "left").withColumn("score", F.lit(1.0))
+    first = graph.users.join(lists.sizes(), "user_id", "left").withColumn("score", F.lit(1.0))
     state = save(first, unshared=unshared)
     users = max(state.count, 1)
     for _ in range(iterations):
-        shares = state.rows.select("user_id", (F.col("score") / F.col("list_size")).alias("share"))
+        shares = lists.send(state.rows.selectExpr("user_id", "score / list_size AS share"))
         floor = 1 - damping + damping * state.totals["unshared"] / users
-        scores = (
-            stack([messenger.send(shares), state.rows.select("user_id", "list_size")])
-            .groupBy("user_id")
-            .agg(F.max("list_size").alias("list_size"), (floor + damping * or_zero(F.sum("share"))).alias("score"))
-        )
+        score = (received + floor).alias("score")
+        scores = stack([shares, state.rows]).groupBy("user_id").agg(list_size, score)
         state = state.succeeded_by(scores, unshared=unshared)
     return state.rows.select("user_id", (F.col("score") / users).alias("score"))
 
 
 def spread_trust(graph: FriendGraph, verdicts: DataFrame, iterations: int = 8) -> DataFrame:
-    """``(user_id, trust, trust_per_friend)`` after trust has flowed from the accounts found genuine.
+    """``(user_id, trust, trust_per_friend)`` after trust has flowed from the genuine accounts.
 
     Stopping early leaves little trust in regions that few friendships lead into, such as rings of
     fakes (Cao et al., 2012).
     """
+    friends = graph.friend_sets
     genuine = verdicts.where("NOT is_fake").select("user_id", F.lit(1.0).alias("trust"))
-    first = graph.friend_counts.join(genuine, "user_id", "left").fillna({"trust": 0.0})
+    first = friends.sizes("friend_count").join(genuine, "user_id", "left").fillna({"trust": 0.0})
     start = save(first, trusted=F.sum("trust"))
+    received = [F.count("*").alias("friend_count"), F.sum("share").alias("trust")]
 
     def step(state: DataFrame) -> DataFrame:
-        shares = state.select("user_id", (F.col("trust") / F.col("friend_count")).alias("share"))
-        received = graph.to_friends.send(shares).groupBy("user_id")
-        return received.agg(F.count("*").alias("friend_count"), F.sum("share").alias("trust"))
+        shares = state.selectExpr("user_id", "trust / friend_count AS share")
+        return friends.send(shares).groupBy("user_id").agg(*received)
 
     trust = F.col("trust") / (start.totals["trusted"] or 1)
     return repeat(step, start.rows, iterations).select(

@@ -1,31 +1,37 @@
-"""Patterns in how users add each other: what leads to an add, who returns it, who adds in bursts."""
+"""How users add each other: what leads to an add, who returns it, and who adds in bursts."""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kithgraph.functions.dates import DAY, MINUTE, floor_time, micros, utc_day
-from kithgraph.functions.ids import PAIR, ordered_pair
+from kithgraph.functions.dates import (
+    DAY,
+    MINUTE,
+    SECOND,
+    floor_time,
+    micros,
+    micros_between,
+    utc_day,
+)
+from kithgraph.functions.ids import ENTRY, PAIR, ordered_pair
 from kithgraph.operators.frames import stack
 from kithgraph.operators.graph import FriendGraph
 from kithgraph.operators.logs import distinct_requests, is_add
 from kithgraph.operators.skew import skew_join
 from kithgraph.operators.timeline import Timeline
-from kithgraph.sources.scratch import materialize
+from kithgraph.sources.scratch import materialize_if_large
 
 
 def return_rate_by_mutual_count(graph: FriendGraph, events: DataFrame) -> DataFrame:
     """How often an add between strangers is returned, by the number of ids their lists share."""
     added = FriendGraph(events.where(is_add()))
-    new_pairs = (
-        added.pairs.where("user_a != user_b").join(graph.pairs, PAIR, "left_anti").select(*PAIR, "reciprocal")
-    )
+    new_pairs = added.pairs.where("user_a != user_b").join(graph.pairs, PAIR, "left_anti")
     return (
-        graph.lists.common_counts(new_pairs, added.hot)
+        graph.lists.common_counts(new_pairs.select(*PAIR, "reciprocal"), added.hot)
         .groupBy("mutual_count")
         .agg(F.count("*").alias("pair_count"), F.count_if("reciprocal").alias("returned_count"))
-        .withColumn("returned_share", F.col("returned_count") / F.col("pair_count"))
+        .withColumn("returned_share", F.expr("returned_count / pair_count"))
     )
 
 
@@ -35,20 +41,22 @@ def daily_conversion(requests: DataFrame, events: DataFrame, within: timedelta =
     Requests and adds share one timeline per viewer and target. Joining them instead would pair
     every repeated request with every repeated add.
     """
-    adds = events.where(is_add()).selectExpr("user_id AS user_a", "friend_id AS user_b", "event_time AS time")
-    asked = distinct_requests(requests).select(*PAIR, F.col("requested_at").alias("time"))
-    rows = stack([asked.withColumn("is_add", F.lit(False)), adds.distinct().withColumn("is_add", F.lit(True))])
-    timeline = Timeline.by_time(stack([requests.select(PAIR), adds]), PAIR, "time", "is_add")
-    delay = F.unix_micros("next_add") - F.unix_micros("time")
+    asked = distinct_requests(requests).selectExpr(*PAIR, "requested_at AS time", "false AS is_add")
+    adds = events.where(is_add()).selectExpr(
+        "user_id AS user_a", "friend_id AS user_b", "event_time AS time", "true AS is_add"
+    )
+    timeline = Timeline.by_time(stack([requests, adds]), PAIR, "time", "is_add")
+    rows = stack([asked, timeline.hot.without_copies(adds, PAIR)])
+    delay = micros_between("time", "next_add")
     return (
-        timeline.after(rows, next_add=(F.min, F.when(F.col("is_add"), F.col("time"))))
+        timeline.after(rows, next_add=(F.min, F.expr("if(is_add, time, NULL)")))
         .where("NOT is_add")
         .withColumn("delay", F.when(delay <= micros(within), delay))
         .groupBy(utc_day("time").alias("request_day"))
         .agg(
             F.count("*").alias("request_count"),
             F.count("delay").alias("converted_count"),
-            (F.avg("delay") / micros(timedelta(seconds=1))).alias("mean_delay_seconds"),
+            (F.avg("delay") / micros(SECOND)).alias("mean_delay_seconds"),
         )
     )
 
@@ -59,20 +67,20 @@ def add_backs(adds: DataFrame, within: timedelta = DAY) -> DataFrame:
     Matches are counted, not listed. On a pair's timeline each of the distinct ``adds`` stays open
     for ``within``, and matches the opposite adds that are open when it comes.
     """
-    expiry = F.timestamp_micros(F.unix_micros("event_time") + micros(within))
-    moments = F.array(
-        F.struct(F.col("event_time").alias("time"), F.lit(False).alias("expires")),
-        F.struct(expiry.alias("time"), F.lit(True).alias("expires")),
+    directed = materialize_if_large(
+        adds.where("user_id != friend_id").select(
+            *ordered_pair(), F.expr("user_id < friend_id AS by_a"), "event_time"
+        )
     )
-    directed = adds.where("user_id != friend_id").select(
-        *ordered_pair(), F.expr("user_id < friend_id").alias("by_a"), "event_time"
+    expiry = f"timestamp_micros(unix_micros(event_time) + {micros(within)})"
+    moments = directed.selectExpr(
+        *PAIR, "by_a", f"stack(2, event_time, false, {expiry}, true) AS (time, expires)"
     )
-    rows = materialize(directed).select(*PAIR, "by_a", F.inline(moments))
-    by_a, step = F.col("by_a"), F.when(F.col("expires"), -1).otherwise(1)
+    by_a, step = F.col("by_a"), F.expr("if(expires, -1, 1)")
     return (
-        Timeline.by_time(rows, PAIR, "time", "expires", "by_a")
-        .before(rows, open_a=(F.sum, F.when(by_a, step)), open_b=(F.sum, F.when(~by_a, step)))
-        .withColumn("matches", F.when(by_a, F.col("open_b")).otherwise(F.col("open_a")))
+        Timeline.by_time(moments, PAIR, "time", "expires", "by_a")
+        .before(moments, open_a=(F.sum, F.when(by_a, step)), open_b=(F.sum, F.when(~by_a, step)))
+        .withColumn("matches", F.expr("if(by_a, open_b, open_a)"))
         .where("NOT expires AND matches > 0")
         .groupBy(PAIR)
         .agg(F.min("time").alias("first_matched_at"), F.sum("matches").alias("match_count"))
@@ -85,15 +93,17 @@ def add_bursts(adds: DataFrame, max_gap: timedelta = 5 * MINUTE, min_adds: int =
     Adds are first gathered into cells as long as ``max_gap``, within which no session can end.
     Sessions are chained from cells, whose number per user is bounded by the clock.
     """
-    adds = materialize(adds.select("user_id", "friend_id", "event_time")).withColumn(
-        "cell", floor_time("event_time", max_gap)
+    cell = floor_time("event_time", max_gap).alias("cell")
+    adds = materialize_if_large(adds.select(*ENTRY, "event_time", cell))
+    cells = adds.groupBy("user_id", "cell").agg(
+        F.min("event_time").alias("first"),
+        F.max("event_time").alias("last"),
+        F.count("*").alias("adds"),
     )
     in_order = Window.partitionBy("user_id").orderBy("cell")
-    gap = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
+    gap = micros_between(F.lag("last").over(in_order), "first")
     busy_cells = (
-        adds.groupBy("user_id", "cell")
-        .agg(F.min("event_time").alias("first"), F.max("event_time").alias("last"), F.count("*").alias("adds"))
-        .withColumn("breaks", gap > micros(max_gap))
+        cells.withColumn("breaks", gap > micros(max_gap))
         .withColumn("session", F.count_if("breaks").over(in_order))
         .withColumn("adds", F.sum("adds").over(Window.partitionBy("user_id", "session")))
         .where(F.col("adds") >= min_adds)

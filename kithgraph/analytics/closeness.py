@@ -1,133 +1,91 @@
-"""How close two users are: by shared friends, by distance, and by how alike their lists are."""
+"""How close two users are: by the friends they share, and by the distance between them."""
 
-from fractions import Fraction
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.functions.ids import PAIR, hash_bucket, ordered_pair
+from kithgraph.functions.ids import PAIR, ordered_pair
 from kithgraph.functions.numbers import ratio_or_zero
 from kithgraph.operators.frames import stack
 from kithgraph.operators.graph import FriendGraph, both_ways
+from kithgraph.operators.mutual import MutualFriends
 from kithgraph.operators.ranking import top_per_group
-from kithgraph.operators.skew import HotKeys, skew_join
-from kithgraph.operators.timeline import Timeline
-from kithgraph.sources.scratch import materialize
-
-
-def friendship_mutual_counts(graph: FriendGraph) -> DataFrame:
-    """``(user_a, user_b, mutual_count)`` for each pair of friends: the ids in both their lists."""
-    return graph.lists.common_counts(graph.pairs.where("reciprocal").select(PAIR))
+from kithgraph.operators.skew import HotKeys
+from kithgraph.sources.scratch import materialize, materialize_if_large
 
 
 def closest(graph: FriendGraph, k: int = 3) -> DataFrame:
     """``(user_id, place, friend_id, mutual_count)``: the ``k`` friends with most in common."""
-    ties = both_ways(friendship_mutual_counts(graph))
+    ties = both_ways(MutualFriends(graph).friendship_counts())
     best = top_per_group(ties, ["user_id"], [F.desc("mutual_count"), "friend_id"], k)
     return best.select("user_id", "place", "friend_id", "mutual_count")
 
 
-def similarity_scores(graph: FriendGraph, pairs: DataFrame) -> DataFrame:
-    """Add ``are_friends``, ``mutual_count``, ``jaccard`` and ``adamic_adar`` to distinct pairs.
+def unanswered_links(graph: FriendGraph, k: int = 3) -> DataFrame:
+    """``(user_id, place, lister_id, mutual_count)``: whom each user might want to list back.
 
-    The two users need not be linked or even known; ``user_a`` must be the smaller.
+    These are the ``k`` users who list them one-way and have the most ids in common with them.
     """
-    pairs = materialize(pairs)
-    hot = HotKeys.find(pairs, *PAIR)
-    # Anyone who is a common friend has at least two friends, so the logarithm is positive.
-    rarity = graph.friend_counts.where("friend_count > 1")
-    shared = (
-        graph.hot.join_friend(graph.friend_sets.common_ids(pairs, hot), rarity)
-        .groupBy(PAIR)
-        .agg(F.count("*").alias("mutual_count"), F.sum(1 / F.ln("friend_count")).alias("adamic_adar"))
-    )
-    either = F.col("friend_count_a") + F.col("friend_count_b") - F.col("mutual_count")
-    return (
-        hot.join_both(pairs, graph.friend_counts, "left")
-        .join(shared, PAIR, "left")
-        .join(graph.friendships.withColumn("are_friends", F.lit(True)), PAIR, "left")
-        .fillna({"are_friends": False, "mutual_count": 0, "adamic_adar": 0.0})
-        .withColumn("jaccard", ratio_or_zero("mutual_count", either))
-        .select(*PAIR, "are_friends", "mutual_count", "jaccard", "adamic_adar")
+    one_way = graph.pairs.where("a_lists_b != b_lists_a").select(*PAIR, "a_lists_b")
+    offers = graph.lists.common_counts(one_way).selectExpr(
+        "if(a_lists_b, user_b, user_a) AS user_id",
+        "if(a_lists_b, user_a, user_b) AS lister_id",
+        "mutual_count",
     )
+    best = top_per_group(offers, ["user_id"], [F.desc("mutual_count"), "lister_id"], k)
+    return best.select("user_id", "place", "lister_id", "mutual_count")
 
 
-def connection_degrees(graph: FriendGraph, pairs: DataFrame) -> DataFrame:
-    """Add ``connection_degree`` to distinct pairs: 1, 2 or 3 friendships apart, else null.
-
-    A third-degree link is a friend of one user who shares a friend with the other. The search starts
-    at the user with fewer friends, so it never fans out from a hub to reach an ordinary user.
-    """
-    pairs = materialize(pairs)
+def _introduce(graph: FriendGraph, pairs: DataFrame) -> tuple[DataFrame, HotKeys]:
+    """The pairs with ``are_friends`` and both friend counts as lengths, and their hot users."""
+    pairs = materialize_if_large(pairs)
     hot = HotKeys.find(pairs, *PAIR)
-    first = graph.friendships.withColumn("connection_degree", F.lit(1))
-    second = F.when(F.col("mutual_count") > 0, 2)
-    near = materialize(
-        graph.friend_sets.common_counts(pairs, hot)
-        .join(first, PAIR, "left")
-        .select(*PAIR, F.coalesce("connection_degree", second).alias("connection_degree"))
-    )
+    friendships = graph.friendships.withColumn("are_friends", F.lit(True))
+    marked = pairs.join(friendships, PAIR, "left").fillna({"are_friends": False})
+    return graph.friend_sets.with_lengths(marked, hot), hot
 
-    a_starts = F.col("friend_count_a") <= F.col("friend_count_b")
-    searches = hot.join_both(near.where("connection_degree IS NULL"), graph.friend_counts).select(
-        F.when(a_starts, F.col("user_a")).otherwise(F.col("user_b")).alias("user_id"),
-        F.when(a_starts, F.col("user_b")).otherwise(F.col("user_a")).alias("user_b"),
-    )
-    steps = materialize(
-        graph.friend_sets.expand(searches, hot).withColumnsRenamed({"user_id": "start", "friend_id": "user_a"})
-    )
-    met = graph.friend_sets.common_ids(steps, HotKeys.find(steps, *PAIR))
-    third = met.select(*ordered_pair("start", "user_b"), F.lit(3).alias("connection_degree"))
-    return stack([near, third]).groupBy(PAIR).agg(F.min("connection_degree").alias("connection_degree"))
 
+def similarity_scores(graph: FriendGraph, pairs: DataFrame) -> DataFrame:
+    """Add ``are_friends``, ``mutual_count``, ``jaccard`` and ``adamic_adar`` to distinct pairs.
 
-def similar_lists(
-    graph: FriendGraph, min_jaccard: Fraction = Fraction(3, 5), min_shared: int = 5
-) -> DataFrame:
-    """``(user_a, user_b, shared_count, jaccard)`` for every pair of nearly equal lists.
-
-    The search is exact. With each list sorted from its rarest id to its most listed, two lists that
-    overlap enough must meet early in that order (Xiao et al., 2008). Hubs come last, so having them
-    in common makes no candidates. Each candidate is then checked against the whole lists.
+    The two users need not be linked or even known; ``user_a`` must be the smaller.
     """
-    top, bottom = min_jaccard.as_integer_ratio()
-    size_a, size_b = F.col("list_size_a"), F.col("list_size_b")
-
-    def is_enough(shared: Column) -> Column:
-        return (shared >= min_shared) & (shared * bottom >= (size_a + size_b - shared) * top)
-
-    remaining = F.col("remaining")
-    rare_ids = materialize(
-        _rarest_first(graph, min_shared).where(
-            (remaining >= min_shared) & (remaining * bottom >= F.col("list_size") * top)
-        )
-    )
-    one, other = (rare_ids.toDF(f"user_{s}", "friend_id", f"list_size_{s}", f"remaining_{s}") for s in "ab")
-    candidates = materialize(
-        skew_join(one, other, "friend_id")
-        .where((F.col("user_a") < F.col("user_b")) & is_enough(F.least("remaining_a", "remaining_b")))
-        .select(*PAIR, size_a, size_b)
-        .distinct()
-    )
-    shared = F.col("mutual_count")
+    sets = graph.friend_sets
+    introduced, hot = _introduce(graph, pairs)
+    introduced = introduced.withColumn("both_counts", F.expr("length_a + length_b"))
+    shared = F.count("friend_id")
+    # Anyone who is a common friend has at least two friends, so the logarithm is positive.
     return (
-        graph.lists.common_counts(candidates, HotKeys.find(candidates, *PAIR))
-        .where(is_enough(shared))
-        .select(*PAIR, shared.alias("shared_count"), (shared / (size_a + size_b - shared)).alias("jaccard"))
+        sets.common_ids_outer(introduced, sets.sizes("friend_count"), hot)
+        .groupBy(*PAIR, "are_friends")
+        .agg(
+            shared.alias("mutual_count"),
+            ratio_or_zero(shared, F.max("both_counts") - shared).alias("jaccard"),
+            F.expr("coalesce(sum(1 / ln(friend_count)), 0) AS adamic_adar"),
+        )
     )
 
 
-def _rarest_first(graph: FriendGraph, shortest: int) -> DataFrame:
-    """``(user_id, friend_id, list_size, remaining)``: how many ids of the list are no rarer.
+def connection_degrees(graph: FriendGraph, pairs: DataFrame) -> DataFrame:
+    """Add ``connection_degree`` to distinct pairs: 1, 2 or 3 friendships apart, else null.
 
-    Ids that only one user lists take up their place in the order, but get no row.
+    A third-degree link is a friend of one user who shares a friend with the other. The search
+    starts at the user with fewer friends, so it never fans out from a hub to an ordinary user.
     """
-    listers = graph.entries.groupBy("friend_id").agg(F.count("*").alias("listers"))
-    sizes = graph.list_sizes.where(F.col("list_size") >= shortest)
-    entries = graph.hot.join(graph.hot.join(graph.entries, listers, "friend_id"), sizes, "user_id")
-    order = Timeline(["user_id"], ["listers", "lot", "friend_id"], F.struct("listers", "lot"), graph.hot)
-    return (
-        order.numbered(entries.withColumn("lot", hash_bucket(graph.hot.parts, "friend_id")))
-        .where("listers > 1")
-        .selectExpr("user_id", "friend_id", "list_size", "list_size - place + 1 AS remaining")
+    sets = graph.friend_sets
+    introduced, hot = _introduce(graph, pairs)
+    introduced = introduced.withColumn("a_starts", F.expr("length_a <= length_b"))
+    degree = "CASE WHEN are_friends THEN 1 WHEN mutual_count > 0 THEN 2 END AS connection_degree"
+    near = materialize(sets.common_counts(introduced, hot).selectExpr(*PAIR, "a_starts", degree))
+
+    searches = near.where("connection_degree IS NULL").selectExpr(
+        "if(a_starts, user_a, user_b) AS user_id", "if(a_starts, user_b, user_a) AS goal"
+    )
+    steps = materialize_if_large(
+        sets.attach(searches, hot).selectExpr(
+            "user_id AS start", "explode(members) AS user_a", "goal AS user_b"
+        )
     )
+    met = sets.common_ids(steps, HotKeys.find(steps, *PAIR))
+    third = met.select(*ordered_pair("start", "user_b"), F.lit(3).alias("connection_degree"))
+    least = F.min("connection_degree").alias("connection_degree")
+    return stack([near, third]).groupBy(PAIR).agg(least)

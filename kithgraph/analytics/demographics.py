@@ -5,14 +5,18 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kithgraph.analytics.structure import link_counts
+from kithgraph.functions.dates import DAYS_PER_YEAR
 from kithgraph.functions.ids import ENTRY, PAIR
 from kithgraph.functions.numbers import pairs_among
 from kithgraph.functions.text import normalized
 from kithgraph.operators.graph import FriendGraph
+from kithgraph.operators.lists import LENGTHS
 from kithgraph.operators.mutual import MutualFriends
 from kithgraph.operators.profiles import (
     age_friends,
     ages,
+    homes,
     known_states,
     min_friend_ages,
     with_birth_dates,
@@ -27,9 +31,9 @@ UNKNOWN_BAND = -1
 def best_pairs_by_state(graph: FriendGraph, profiles: DataFrame, k: int = 10) -> DataFrame:
     """Per state, the ``k`` pairs of resident friends with the most common friends."""
     neighbours = (
-        graph.hot.join_both(graph.pairs.where("reciprocal"), known_states(profiles))
+        graph.hot.join_both(graph.lists.linked_pairs().where("reciprocal"), known_states(profiles))
         .where("state_a = state_b")
-        .select(F.col("state_a").alias("state"), *PAIR)
+        .selectExpr("state_a AS state", *PAIR, *LENGTHS)
     )
     best = top_per_group(graph.lists.common_counts(neighbours), ["state"], by_mutual_count(), k)
     return best.select("state", "place", *PAIR, "mutual_count")
@@ -39,8 +43,8 @@ def oldest_circles_by_state(
     graph: FriendGraph, profiles: DataFrame, as_of: date, k: int = 10
 ) -> DataFrame:
     """Per state, the ``k`` residents whose youngest friend is oldest, with their addresses."""
-    residents = profiles.select("user_id", "address", "city", normalized("state").alias("state"))
-    located = min_friend_ages(graph, profiles, as_of).join(residents.where("state != ''"), "user_id")
+    residents = homes(profiles).withColumn("state", normalized("state")).where("state != ''")
+    located = min_friend_ages(graph, profiles, as_of).join(residents, "user_id")
     best = top_per_group(located, ["state"], by_min_friend_age(), k)
     return best.select("state", "place", "user_id", "address", "city", "min_friend_age")
 
@@ -71,13 +75,14 @@ def age_mixing(graph: FriendGraph, profiles: DataFrame, as_of: date) -> DataFram
         .where(age.between(0, OLDEST_BANDED_AGE))
         .select("user_id", (age - age % BAND_WIDTH).cast("int").alias("band"))
     )
+    band_total = F.sum("link_count").over(Window.partitionBy("user_band"))
     return (
         graph.hot.join_both(graph.pairs.where("reciprocal"), bands, "left")
         .fillna(UNKNOWN_BAND, ["band_a", "band_b"])
         .selectExpr("stack(2, band_a, band_b, band_b, band_a) AS (user_band, friend_band)")
         .groupBy("user_band", "friend_band")
         .agg(F.count("*").alias("link_count"))
-        .withColumn("share", F.col("link_count") / F.sum("link_count").over(Window.partitionBy("user_band")))
+        .withColumn("share", F.col("link_count") / band_total)
     )
 
 
@@ -85,17 +90,17 @@ def state_connectedness(graph: FriendGraph, profiles: DataFrame) -> DataFrame:
     """``(state_a, state_b, friendship_count, connectedness)``: friendships per possible pair."""
     states = known_states(profiles)
     populations = states.groupBy("state").agg(F.count("*").alias("population"))
-    possible = F.when(F.col("state_a") == F.col("state_b"), pairs_among("population_a")).otherwise(
-        F.col("population_a").cast("double") * F.col("population_b")
-    )
+    across = F.col("population_a").cast("double") * F.col("population_b")
+    possible = F.when(F.expr("state_a = state_b"), pairs_among("population_a")).otherwise(across)
     ends = ["state_a", "state_b"]
     return (
         graph.hot.join_both(graph.pairs.where("reciprocal"), states)
         .groupBy(F.least(*ends).alias("state_a"), F.greatest(*ends).alias("state_b"))
         .agg(F.count("*").alias("friendship_count"))
-        .join(populations.toDF("state_a", "population_a"), "state_a")
-        .join(populations.toDF("state_b", "population_b"), "state_b")
-        .select(*ends, "friendship_count", (F.col("friendship_count") / possible).alias("connectedness"))
+        .join(populations.selectExpr("state AS state_a", "population AS population_a"), "state_a")
+        .join(populations.selectExpr("state AS state_b", "population AS population_b"), "state_b")
+        .withColumn("connectedness", F.col("friendship_count") / possible)
+        .select(*ends, "friendship_count", "connectedness")
     )
 
 
@@ -128,7 +133,7 @@ def area_rollup(graph: FriendGraph, profiles: DataFrame) -> DataFrame:
     )
     return (
         profiles.select("user_id", *(normalized(area).alias(area) for area in areas))
-        .join(graph.friend_counts, "user_id", "left")
+        .join(link_counts(graph), "user_id", "left")
         .fillna({"friend_count": 0})
         .rollup(*areas)
         .agg(
@@ -142,22 +147,27 @@ def area_rollup(graph: FriendGraph, profiles: DataFrame) -> DataFrame:
     )
 
 
-def friend_birthdays(graph: FriendGraph, profiles: DataFrame, start: date, days: int = 7) -> DataFrame:
+def friend_birthdays(
+    graph: FriendGraph, profiles: DataFrame, start: date, days: int = 7
+) -> DataFrame:
     """``(user_id, friend_id, first_name, birthday, turns)`` for the ``days`` days from ``start``.
 
     Someone born on 29 February has a birthday in leap years only.
     """
-    end = start + timedelta(days=days - 1)
-    born = F.col("birth_date")
-    calendar = {f"{day:%m-%d}": day for day in (end - timedelta(days=n) for n in range(days))}
-    lookup = F.map_from_arrays(F.lit(list(calendar)), F.lit(list(calendar.values())))
-    birthday = F.try_element_at(lookup, F.format_string("%02d-%02d", F.month(born), F.day(born)))
+    if not 1 <= days <= DAYS_PER_YEAR:
+        raise ValueError(f"days must lie from 1 to {DAYS_PER_YEAR}, not {days}")
+    calendar = [start + timedelta(days=n) for n in range(days)]
+    by_month_and_day = F.map_from_arrays(
+        F.lit([f"{day.month}/{day.day}" for day in calendar]), F.lit(calendar)
+    )
+    month_and_day = F.expr("concat_ws('/', month(birth_date), day(birth_date))")
     celebrants = (
         with_birth_dates(profiles)
-        .where(born < start)
-        .withColumn("birthday", birthday)
-        .dropna(subset="birthday")
-        .select("user_id", "first_name", "birthday", (F.year("birthday") - F.year(born)).alias("turns"))
+        .where(F.col("birth_date") < start)
+        .withColumn("birthday", F.try_element_at(by_month_and_day, month_and_day))
+        .where("birthday IS NOT NULL")
+        .withColumn("turns", F.year("birthday") - F.year("birth_date"))
+        .select("user_id", "first_name", "birthday", "turns")
     )
-    friends = graph.links.where("lists AND is_listed")
-    return graph.hot.join_friend(friends, celebrants).select(*ENTRY, "first_name", "birthday", "turns")
+    reminders = graph.hot.join_friend(graph.links.where("lists AND is_listed"), celebrants)
+    return reminders.select(*ENTRY, "first_name", "birthday", "turns")

@@ -6,17 +6,17 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kithgraph.analytics.closeness import friendship_mutual_counts
-from kithgraph.functions.ids import PAIR
+from kithgraph.functions.ids import PAIR, hash_bucket
 from kithgraph.functions.numbers import or_zero
 from kithgraph.functions.text import normalized
 from kithgraph.operators.frames import stack
 from kithgraph.operators.graph import FriendGraph
 from kithgraph.operators.logs import is_add
+from kithgraph.operators.mutual import MutualFriends
 from kithgraph.operators.ranking import top_per_group
 from kithgraph.operators.skew import HotKeys
 from kithgraph.operators.triangles import Triangles
-from kithgraph.sources.scratch import materialize
+from kithgraph.sources.scratch import materialize, materialize_if_large
 
 # HyperLogLog sketches of 2^10 and 2^12 registers have standard errors of 3.3% and 1.6%.
 REACH_PRECISION = 10
@@ -28,6 +28,9 @@ TRIANGLES_TO_SEE = 4000
 # A list summary of this many hashes gives Jaccard ratios a standard error of 0.032 or less.
 SUMMARY_SIZE = 256
 
+# A percentile sketch of this accuracy is off by at most 0.01% in rank.
+PERCENTILE_ACCURACY = 10_000
+
 
 def _reach_by_hops(graph: FriendGraph, max_hops: int) -> Iterator[DataFrame]:
     """``(user_id, hops, reach)`` for 1 to ``max_hops``: how many others are at most that far away.
@@ -35,17 +38,16 @@ def _reach_by_hops(graph: FriendGraph, max_hops: int) -> Iterator[DataFrame]:
     Each user keeps a sketch of everyone within reach, and each hop merges the sketches of their
     friends into it (Boldi, Rosa and Vigna, 2011). One hop is exact.
     """
-    yield graph.friend_counts.select("user_id", F.lit(1).alias("hops"), F.col("friend_count").alias("reach"))
-    messenger = graph.to_friends_and_self
-    sketches = (
-        messenger.send(graph.friend_counts.select("user_id"))
-        .groupBy("user_id")
-        .agg(F.hll_sketch_agg("sender", REACH_PRECISION).alias("sketch"))
-    )
+    around = graph.neighbourhoods
+    yield around.sizes().selectExpr("user_id", "1 AS hops", "list_size - 1 AS reach")
+
+    sketch = F.hll_sketch_agg("friend_id", REACH_PRECISION).alias("sketch")
+    sketches = around.entries().groupBy("user_id").agg(sketch)
+    merge = F.hll_union_agg("sketch").alias("sketch")
     # Merging a sketch with itself drops its running estimate, which depends on the order of rows.
     others = F.hll_sketch_estimate(F.hll_union("sketch", "sketch")) - 1
     for hops in range(2, max_hops + 1):
-        merged = messenger.send(sketches).groupBy("user_id").agg(F.hll_union_agg("sketch").alias("sketch"))
+        merged = around.send(sketches).groupBy("user_id").agg(merge)
         saved = materialize(merged.withColumn("reach", others))
         sketches = saved.select("user_id", "sketch")
         yield saved.select("user_id", F.lit(hops).alias("hops"), "reach")
@@ -53,15 +55,21 @@ def _reach_by_hops(graph: FriendGraph, max_hops: int) -> Iterator[DataFrame]:
 
 def network_reach(graph: FriendGraph) -> DataFrame:
     """``(user_id, friend_count, reach_two, reach_three)`` for the users who have a friend."""
-    names = {1: "friend_count", 2: "reach_two", 3: "reach_three"}
-    within = (F.max(F.when(F.col("hops") <= hops, F.col("reach"))).alias(names[hops]) for hops in names)
-    return stack(_reach_by_hops(graph, len(names))).groupBy("user_id").agg(*within)
+    return (
+        stack(_reach_by_hops(graph, 3))
+        .groupBy("user_id")
+        .agg(
+            F.expr("max(reach) FILTER (WHERE hops = 1) AS friend_count"),
+            F.expr("max(reach) FILTER (WHERE hops <= 2) AS reach_two"),
+            F.expr("max(reach) AS reach_three"),
+        )
+    )
 
 
 def distance_distribution(graph: FriendGraph, max_hops: int = 6) -> DataFrame:
-    """``(hops, pair_estimate)``: how many pairs of users are at most that many friendships apart."""
+    """``(hops, pair_estimate)``: how many pairs of users are at most so many friendships apart."""
     totals = stack(
-        reach.select(F.lit(hops).alias("hops"), or_zero(F.expr("sum(reach) DIV 2")).alias("pairs"))
+        reach.selectExpr(f"{hops} AS hops", "coalesce(sum(reach) DIV 2, 0) AS pairs")
         for hops, reach in enumerate(_reach_by_hops(graph, max_hops), 1)
     )
     return totals.select("hops", F.max("pairs").over(Window.orderBy("hops")).alias("pair_estimate"))
@@ -69,15 +77,14 @@ def distance_distribution(graph: FriendGraph, max_hops: int = 6) -> DataFrame:
 
 def _closed_wedges(graph: FriendGraph, upward: DataFrame, stride: int) -> int:
     """How many of every ``stride``-th pair of a user's better connected friends are friends."""
-    number = F.col("number")
     # Pairs of positions are numbered (0, 1), (0, 2), (1, 2), (0, 3) and so on.
-    high = F.floor((1 + F.sqrt(1 + 8 * number)) / 2)
-    low = number - high * (high - 1) / 2
     sampled = (
-        upward.withColumn("offset", F.pmod(F.xxhash64("user_id"), F.lit(stride)))
+        upward.withColumn("offset", hash_bucket(stride, "user_id"))
         .where("offset < wedges")
-        .withColumn("number", F.explode(F.sequence("offset", F.col("wedges") - 1, F.lit(stride))))
-        .groupBy(*(F.get("above", at.cast("int")).alias(name) for at, name in zip((low, high), PAIR)))
+        .withColumn("number", F.expr(f"explode(sequence(offset, wedges - 1, {stride}))"))
+        .withColumn("high", F.expr("floor((1 + sqrt(1 + 8 * number)) / 2)"))
+        .withColumn("low", F.expr("number - high * (high - 1) DIV 2"))
+        .groupBy(F.expr("above[int(low)] AS user_a"), F.expr("above[int(high)] AS user_b"))
         .count()
     )
     return sampled.join(graph.friendships, PAIR).agg(or_zero(F.sum("count"))).first()[0]
@@ -89,11 +96,10 @@ def triangle_estimate(graph: FriendGraph) -> DataFrame:
     Every triangle closes exactly one pair of better connected friends of one user. The sample grows
     until it has met enough triangles, so the error holds however rare they are.
     """
-    upward = Triangles(graph).upward.withColumn(
-        "wedges", F.expr("CAST(size(above) AS long) * (size(above) - 1) DIV 2")
-    )
-    wedges = upward.agg(or_zero(F.sum("wedges"))).first()[0]
-    stride = max(1, wedges // (10 * TRIANGLES_TO_SEE))
+    wedges = F.expr("bigint(size(above)) * (size(above) - 1) DIV 2")
+    upward = Triangles(graph).upward.withColumn("wedges", wedges)
+    all_wedges = upward.agg(or_zero(F.sum("wedges"))).first()[0]
+    stride = max(1, all_wedges // (10 * TRIANGLES_TO_SEE))
     while (seen := _closed_wedges(graph, upward, stride)) < TRIANGLES_TO_SEE and stride > 1:
         stride = max(1, stride * (seen + 1) // (2 * TRIANGLES_TO_SEE))
     return graph.friendships.agg(
@@ -104,14 +110,13 @@ def triangle_estimate(graph: FriendGraph) -> DataFrame:
 
 def list_summaries(graph: FriendGraph) -> DataFrame:
     """``(user_id, size, hashes)``: each list's exact size and the smallest hashes of its ids."""
-    hashed = graph.entries.select("user_id", F.xxhash64("friend_id").alias("hash"))
-    return (
+    hashed = graph.lists.entries().selectExpr("user_id", "xxhash64(friend_id) AS hash")
+    smallest = (
         top_per_group(hashed, ["user_id"], ["hash"], SUMMARY_SIZE)
         .groupBy("user_id")
         .agg(F.sort_array(F.collect_list("hash")).alias("hashes"))
-        .join(graph.list_sizes, "user_id")
-        .select("user_id", F.col("list_size").alias("size"), "hashes")
     )
+    return graph.lists.sizes("size").join(smallest, "user_id")
 
 
 def overlap_from_summaries(summaries: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -120,20 +125,27 @@ def overlap_from_summaries(summaries: DataFrame, pairs: DataFrame) -> DataFrame:
     The smallest hashes of two lists together are a fair sample of their union, and the summaries
     tell which of them are in both lists. Short lists fit whole, and get the exact ratio.
     """
+    pairs = materialize_if_large(pairs)
     sample = F.slice(F.sort_array(F.array_union("hashes_a", "hashes_b")), 1, SUMMARY_SIZE)
     in_both = F.array_intersect(sample, F.array_intersect("hashes_a", "hashes_b"))
     estimate = (F.size(in_both) / F.size(sample)).alias("jaccard_estimate")
-    return HotKeys.find(pairs, *PAIR).join_both(pairs, summaries).select(*PAIR, "size_a", "size_b", estimate)
-
-
-def size_percentiles(graph: FriendGraph, percents: Sequence[int] = (25, 50, 75, 90, 99)) -> DataFrame:
-    """``(metric, pct, estimate)`` for list sizes and mutual counts, to within 0.01% in rank."""
-
-    def metric(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(F.lit(name).alias("metric"), F.col(name).alias("value"))
-
-    values = stack([metric(graph.list_sizes, "list_size"), metric(friendship_mutual_counts(graph), "mutual_count")])
-    estimates = F.percentile_approx("value", [percent / 100 for percent in percents], 10_000)
+    summarised = HotKeys.find(pairs, *PAIR).join_both(pairs, summaries)
+    return summarised.select(*PAIR, "size_a", "size_b", estimate)
+
+
+def size_percentiles(
+    graph: FriendGraph, percents: Sequence[int] = (25, 50, 75, 90, 99)
+) -> DataFrame:
+    """``(metric, pct, estimate)`` for list sizes and for the mutual counts of friends."""
+    metrics = {
+        "list_size": graph.lists.sizes(),
+        "mutual_count": MutualFriends(graph).friendship_counts(),
+    }
+    values = stack(
+        rows.selectExpr(f"'{name}' AS metric", f"{name} AS value") for name, rows in metrics.items()
+    )
+    shares = [percent / 100 for percent in percents]
+    estimates = F.percentile_approx("value", shares, PERCENTILE_ACCURACY)
     return (
         values.groupBy("metric")
         .agg(F.lit(list(percents)).alias("pct"), estimates.alias("estimate"))
@@ -144,19 +156,21 @@ def size_percentiles(graph: FriendGraph, percents: Sequence[int] = (25, 50, 75,
 def audience_sizes(graph: FriendGraph, profiles: DataFrame) -> DataFrame:
     """``(area_level, state, city, audience_estimate)``: how many users list an area's residents.
 
-    A state's sketch is merged from those of its cities, so the entries are read once.
+    A state's sketch is merged from those of its cities, so the entries are joined once.
     """
-    places = profiles.select("user_id", *(normalized(area).alias(area) for area in ("state", "city")))
+    areas = ["state", "city"]
+    places = profiles.select("user_id", *(normalized(area).alias(area) for area in areas))
+    entries = graph.hot.without_copies(graph.listed.where("user_id != friend_id"), "friend_id")
     return (
-        graph.hot.join_friend(graph.listed.where("user_id != friend_id"), places)
-        .groupBy("state", "city")
+        graph.hot.join_friend(entries, places)
+        .groupBy(areas)
         .agg(F.hll_sketch_agg("user_id", AUDIENCE_PRECISION).alias("sketch"))
-        .groupingSets([["state", "city"], ["state"]], "state", "city")
+        .groupingSets([areas, ["state"]], *areas)
         .agg(
             F.when(F.grouping("city") == 1, "state").otherwise("city").alias("area_level"),
             F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("audience_estimate"),
         )
-        .select("area_level", "state", "city", "audience_estimate")
+        .select("area_level", *areas, "audience_estimate")
     )
 
 
@@ -167,12 +181,13 @@ def heavy_add_targets(events: DataFrame, share: float = 0.002) -> DataFrame:
     ``share``, so nobody with less than half of ``share`` is reported.
     """
     reported, tracked = math.ceil(2 / share), math.ceil(20 / share)
+    frequent = F.expr(f"approx_top_k(friend_id, {reported}, {tracked}) AS frequent")
     return (
         events.where(is_add())
         .select("event_id", "friend_id")
         .distinct()
-        .agg(F.expr(f"approx_top_k(friend_id, {reported}, {tracked})").alias("top"), F.count("*").alias("adds"))
-        .select(F.inline("top"), "adds")
+        .agg(frequent, F.count("*").alias("adds"))
+        .select(F.inline("frequent"), "adds")
         .where(F.col("count") >= 0.75 * share * F.col("adds"))
-        .select(F.col("item").alias("friend_id"), F.col("count").alias("add_estimate"))
+        .selectExpr("item AS friend_id", "count AS add_estimate")
     )

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from kithgraph.functions.dates import utc_day
 from kithgraph.functions.ids import ENTRY, PAIR, ordered_pair
-from kithgraph.functions.numbers import or_zero
 from kithgraph.operators.frames import stack
 from kithgraph.operators.graph import FriendGraph
 from kithgraph.operators.logs import distinct_requests, list_changes
@@ -13,34 +12,38 @@ from kithgraph.operators.mutual import MutualFriends
 from kithgraph.operators.profiles import HOME
 from kithgraph.operators.skew import skew_join
 from kithgraph.operators.timeline import Timeline, periods, value_changes
-from kithgraph.sources.scratch import materialize
+from kithgraph.sources.scratch import materialize, materialize_if_large
 
 
 def _entry_records(graph: FriendGraph, events: DataFrame) -> tuple[DataFrame, Timeline]:
     """What was said about each entry: present (true) or absent (null). Stored rows have no time."""
-    logged = list_changes(events).withColumn("value", F.when(F.col("is_present"), True))
+    logged = list_changes(events).withColumn("value", F.expr("nullif(is_present, false)"))
     records = stack([logged.drop("is_present"), graph.listed.withColumn("value", F.lit(True))])
     return records, Timeline.by_time(records, ENTRY, "event_time", "event_id")
 
 
 def entry_periods(graph: FriendGraph, events: DataFrame) -> DataFrame:
     """``(user_id, friend_id, period_no, valid_from, valid_to)``: when each entry existed."""
-    return periods(*_entry_records(graph, events)).drop("value")
+    records, timeline = _entry_records(graph, events)
+    return periods(records, timeline).drop("value")
 
 
 def entry_steps(graph: FriendGraph, events: DataFrame) -> DataFrame:
-    """``step`` +1 where an entry really appears and -1 where it disappears, with the event's time."""
-    step = F.when(F.col("value"), 1).otherwise(-1)
-    return value_changes(*_entry_records(graph, events)).withColumn("step", step).drop("value")
+    """``step`` +1 where an entry really appears and -1 where it disappears, with the event."""
+    records, timeline = _entry_records(graph, events)
+    changes = value_changes(records, timeline)
+    return changes.withColumn("step", F.expr("if(value, 1, -1)")).drop("value")
 
 
 def address_periods(profiles: DataFrame, updates: DataFrame) -> DataFrame:
-    """``(user_id, period_no, address, city, state, valid_from, valid_to)``; a delete ends a period."""
+    """``(user_id, period_no, address, city, state, valid_from, valid_to)``; a delete ends one."""
     home = F.struct(*HOME)
-    moves = updates.select("user_id", "changed_at", "update_id", F.when(~F.col("is_delete"), home).alias("value"))
+    new_home = F.when(~F.col("is_delete"), home).alias("value")
+    moves = updates.select("user_id", "changed_at", "update_id", new_home)
     records = stack([moves, profiles.select("user_id", home.alias("value"))])
     timeline = Timeline.by_time(records, ["user_id"], "changed_at", "update_id")
-    return periods(records, timeline).select("user_id", "period_no", "value.*", "valid_from", "valid_to")
+    stays = periods(records, timeline)
+    return stays.select("user_id", "period_no", "value.*", "valid_from", "valid_to")
 
 
 def daily_growth(graph: FriendGraph, events: DataFrame) -> DataFrame:
@@ -58,47 +61,57 @@ def daily_growth(graph: FriendGraph, events: DataFrame) -> DataFrame:
     return (
         stack([entry_steps(graph, events).select(day, "step"), calendar])
         .groupBy("event_day")
-        .agg(F.expr("count_if(step > 0)").alias("opened"), F.expr("count_if(step < 0)").alias("closed"))
+        .agg(F.expr("count_if(step > 0) AS opened"), F.expr("count_if(step < 0) AS closed"))
         .withColumn("total_entries", total)
-        .dropna(subset="event_day")
+        .where("event_day IS NOT NULL")
     )
 
 
 def _common_friend_steps(steps: DataFrame, ever_common: DataFrame) -> DataFrame:
     """``common_step`` +1 when an id comes to be in both lists of a pair, and -1 when that ends."""
-    sides = materialize(ever_common.withColumn("user_id", F.explode(F.array(*PAIR))))
-    moves = materialize(skew_join(sides, steps, ENTRY))
+    sides = materialize_if_large(ever_common).withColumn("user_id", F.explode(F.array(*PAIR)))
+    moves = materialize_if_large(skew_join(sides, steps, ENTRY))
     timeline = Timeline.by_time(moves, [*PAIR, "friend_id"], "event_time", "event_id")
     return (
         timeline.before(moves, lists=(F.sum, F.col("step")))
         .where("greatest(lists, lists + step) = 2")
-        .select(*PAIR, F.col("event_time").alias("time"), F.col("step").alias("common_step"))
+        .selectExpr(*PAIR, "event_time AS time", "step AS common_step")
     )
 
 
-def answers_at_request_time(graph: FriendGraph, events: DataFrame, requests: DataFrame) -> DataFrame:
+def answers_at_request_time(
+    graph: FriendGraph, events: DataFrame, requests: DataFrame
+) -> DataFrame:
     """``(request_id, link_status, mutual_count)`` as things stood when each request was made.
 
     Each requested pair gets one timeline of the changes that concern it, with its requests sorted
     in. A pair that is asked about a million times is therefore still worked out once.
     """
     steps = materialize(entry_steps(graph, events))
-    asked = materialize(
-        distinct_requests(requests).select("request_id", *ordered_pair(*PAIR), F.col("requested_at").alias("time"))
+    asked = distinct_requests(requests).select(
+        "request_id", *ordered_pair(*PAIR), F.expr("requested_at AS time")
     )
-    ever = MutualFriends(FriendGraph(steps.where("step > 0")), asked.select(PAIR).distinct())
+    wanted = materialize(asked.select(PAIR).distinct())
+    ever = MutualFriends.on_request(FriendGraph(steps.where("step > 0").select(ENTRY)), wanted)
     link_steps = steps.select(
-        *ordered_pair(), F.col("event_time").alias("time"), F.col("step").alias("link_step")
-    ).join(ever.pairs, PAIR, "left_semi")
-    rows = materialize(stack([asked, link_steps, _common_friend_steps(steps, ever.ids())]))
+        *ordered_pair(), F.expr("event_time AS time"), F.expr("step AS link_step")
+    ).join(wanted, PAIR, "left_semi")
+    # Summing the changes of one instant makes all the stored common friends of two hubs one row.
+    changes = (
+        stack([link_steps, _common_friend_steps(steps, ever.ids())])
+        .groupBy(*PAIR, "time")
+        .agg(F.sum("link_step").alias("links"), F.sum("common_step").alias("common"))
+    )
+    rows = materialize_if_large(stack([asked, changes]))
 
     # A change has no request_id, so it sorts before a request made at the same instant.
-    totals = Timeline.by_time(rows, PAIR, "time", "request_id").before(
-        rows, links=(F.sum, F.col("link_step")), common=(F.sum, F.col("common_step"))
-    )
-    is_mutual, is_one_way = F.col("links") == 2, F.col("links") == 1
-    return totals.dropna(subset="request_id").select(
-        "request_id",
-        F.when(is_mutual, "mutual").when(is_one_way, "one_way").otherwise("none").alias("link_status"),
-        F.when(is_mutual, or_zero("common")).when(is_one_way, 0).alias("mutual_count"),
+    return (
+        Timeline.by_time(rows, PAIR, "time", "request_id")
+        .before(rows, links=(F.sum, F.col("links")), common=(F.sum, F.col("common")))
+        .where("request_id IS NOT NULL")
+        .selectExpr(
+            "request_id",
+            "CASE links WHEN 2 THEN 'mutual' WHEN 1 THEN 'one_way' ELSE 'none' END AS link_status",
+            "CASE links WHEN 2 THEN coalesce(common, 0) WHEN 1 THEN 0 END AS mutual_count",
+        )
     )

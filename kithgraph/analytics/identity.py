@@ -6,41 +6,59 @@ from pyspark.sql import functions as F
 from kithgraph.functions.dates import birth_date
 from kithgraph.functions.ids import PAIR
 from kithgraph.functions.text import normalized, squeezed
+from kithgraph.operators.frames import sum_by
 from kithgraph.operators.graph import FriendGraph
 from kithgraph.operators.profiles import HOME
 from kithgraph.operators.skew import skew_join
-from kithgraph.sources.scratch import materialize
+from kithgraph.sources.scratch import materialize, materialize_if_large
 
 
 def _groups(users: DataFrame) -> DataFrame:
-    """``(user_id, group_id)`` for the users who equal someone else in all their other columns.
+    """``(user_id, group_id, member_count)`` for users who equal another in all other columns.
 
     A group goes by its smallest ``user_id``.
     """
     key = [name for name in users.columns if name != "user_id"]
     shared = (
         users.groupBy(key)
-        .agg(F.min("user_id").alias("group_id"), F.count("*").alias("members"))
-        .where("members > 1")
+        .agg(F.min("user_id").alias("group_id"), F.count("*").alias("member_count"))
+        .where("member_count > 1")
     )
-    return materialize(skew_join(users, shared, key).select("user_id", "group_id"))
+    return materialize(skew_join(users, shared, key).drop(*key))
 
 
-def households(graph: FriendGraph, profiles: DataFrame) -> DataFrame:
-    """``(household_id, member_count, friendship_count)`` for each home that users share."""
+def _household_members(profiles: DataFrame) -> DataFrame:
     homes = profiles.select("user_id", *(squeezed(part).alias(part) for part in HOME))
     members = _groups(homes.where("address != '' AND city != '' AND state != ''"))
+    return members.withColumnRenamed("group_id", "household_id")
+
+
+def households(graph: FriendGraph, profiles: DataFrame) -> DataFrame:
+    """``(household_id, member_count, friendship_count)`` for each home that users share."""
+    members = _household_members(profiles)
     ties = (
         graph.hot.join_both(graph.lists_of(members).pairs.where("reciprocal"), members)
-        .where("group_id_a = group_id_b")
-        .groupBy(F.col("group_id_a").alias("household_id"))
-        .agg(F.count("*").alias("friendship_count"))
+        .where("household_id_a = household_id_b")
+        .selectExpr("household_id_a AS household_id", "1 AS friendship_count")
     )
+    return sum_by("household_id", [members.selectExpr("household_id", "1 AS member_count"), ties])
+
+
+def family_friends(graph: FriendGraph, profiles: DataFrame) -> DataFrame:
+    """``(household_id, member_count, friend_id)``: outsiders whom all of a household's users list.
+
+    The lists are not intersected but counted, so a household of any size costs only its entries.
+    """
+    members = _household_members(profiles)
+    insiders = members.selectExpr("household_id", "user_id AS friend_id")
     return (
-        members.groupBy(F.col("group_id").alias("household_id"))
-        .agg(F.count("*").alias("member_count"))
-        .join(ties, "household_id", "left")
-        .fillna({"friendship_count": 0})
+        graph.lists_of(members)
+        .lists.send(members)
+        .groupBy("household_id", F.col("user_id").alias("friend_id"))
+        .agg(F.max("member_count").alias("member_count"), F.count("*").alias("listers"))
+        .where("listers = member_count")
+        .join(insiders, ["household_id", "friend_id"], "left_anti")
+        .select("household_id", "member_count", "friend_id")
     )
 
 
@@ -56,14 +74,15 @@ def likely_duplicates(graph: FriendGraph, profiles: DataFrame) -> DataFrame:
         normalized("last_name").alias("last_name"),
         birth_date("dob").alias("born"),
     )
-    namesakes = _groups(people.where("first_name != '' AND last_name != '' AND born IS NOT NULL"))
-    theirs = graph.lists_of(namesakes)
-    entries = materialize(
-        graph.hot.join(theirs.entries, namesakes.join(theirs.list_sizes, "user_id"), "user_id")
-    )
-    one, other = (entries.withColumnsRenamed({"user_id": f"user_{s}", "list_size": f"size_{s}"}) for s in "ab")
+    complete = people.where("first_name != '' AND last_name != '' AND born IS NOT NULL")
+    namesakes = _groups(complete).drop("member_count")
+    lists = graph.lists_of(namesakes).lists
+    # Each namesake signs in with every id that they list, and meets the others there.
+    signed = materialize_if_large(lists.send(namesakes.join(lists.sizes(), "user_id")))
+    one = signed.withColumnsRenamed({"sender": "user_a", "list_size": "size_a"})
+    other = signed.withColumnsRenamed({"sender": "user_b", "list_size": "size_b"})
     return (
-        skew_join(one, other, ["group_id", "friend_id"])
+        skew_join(one, other, ["group_id", "user_id"])
         .where("user_a < user_b")
         .groupBy(PAIR)
         .agg(

@@ -3,61 +3,54 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.functions.ids import ENTRY, parse_id
+from kithgraph.functions.ids import ENTRY
 from kithgraph.functions.numbers import or_zero
-from kithgraph.operators import parsing
 from kithgraph.operators.frames import constant, stack
 from kithgraph.operators.graph import FriendGraph
+from kithgraph.operators.parsing import ADJACENCY, PROFILE, LineFormat, has_bad_friend
 from kithgraph.operators.skew import skew_join
 from kithgraph.sources.tables import PROFILE_FIELDS
 
 
-def _is_blank(fields: Column) -> Column:
-    return (F.size(fields) == 1) & (F.trim(fields[0]) == "")
+def _is_blank(layout: LineFormat) -> Column:
+    return F.trim(layout.content()) == ""
 
 
 def _faults(lines: DataFrame, input_name: str, reason: Column) -> DataFrame:
     named = F.lit(input_name).alias("input_name")
     judged = lines.select(named, "line_no", "file_name", reason.alias("reason"), "raw_line")
-    return judged.where(F.col("reason").isNotNull())
+    return judged.where("reason IS NOT NULL")
 
 
 def faulty_adjacency_lines(lines: DataFrame) -> DataFrame:
     """``(input_name, line_no, file_name, reason, raw_line)`` with the first reason that applies."""
-    fields = F.col("fields")
-    has_id = parse_id(fields[0]).isNotNull()
-    has_bad_token = F.exists(
-        F.split(fields[1], ","), lambda token: (token != "") & parse_id(token).isNull()
-    )
+    has_id = ADJACENCY.user_id().isNotNull()
     reason = (
-        F.when(_is_blank(fields), "blank")
-        .when((F.size(fields) == 1) & has_id, "no_friends")
-        .when(F.size(fields) != parsing.ADJACENCY_FIELD_COUNT, "field_count")
+        F.when(_is_blank(ADJACENCY), "blank")
+        .when((F.size(ADJACENCY.fields()) == 1) & has_id, "no_friends")
+        .when(~ADJACENCY.is_well_formed(), "field_count")
         .when(~has_id, "bad_id")
-        .when(has_bad_token, "bad_friend")
+        .when(has_bad_friend(), "bad_friend")
     )
-    return _faults(lines.withColumn("fields", parsing.adjacency_fields()), "adjacency", reason)
+    return _faults(lines, "adjacency", reason)
 
 
 def faulty_profile_lines(lines: DataFrame) -> DataFrame:
     """Like :func:`faulty_adjacency_lines`; a sound line is ``superseded`` by a later one."""
-    fields = parsing.profile_fields()
-    user_id = parse_id(fields[0])
     malformed = (
-        F.when(_is_blank(fields), "blank")
-        .when(F.size(fields) != parsing.PROFILE_FIELD_COUNT, "field_count")
-        .when(user_id.isNull(), "bad_id")
+        F.when(_is_blank(PROFILE), "blank")
+        .when(~PROFILE.is_well_formed(), "field_count")
+        .when(PROFILE.user_id().isNull(), "bad_id")
     )
-    sound = parsing.well_formed_profiles(lines).withColumn("user_id", user_id).dropna(subset="user_id")
+    sound = lines.where(malformed.isNull()).withColumn("user_id", PROFILE.user_id())
     repeated = (
         sound.groupBy("user_id")
         .agg(F.max("line_no").alias("last_line_no"), F.count("*").alias("lines"))
         .where("lines > 1")
     )
+    rivals = skew_join(sound, repeated, "user_id")
     superseded = F.when(F.col("line_no") < F.col("last_line_no"), "superseded")
-    return _faults(lines, "profile", malformed).unionByName(
-        _faults(skew_join(sound, repeated, "user_id"), "profile", superseded)
-    )
+    return stack([_faults(lines, "profile", malformed), _faults(rivals, "profile", superseded)])
 
 
 def _checks(rows: DataFrame, **violations: Column) -> DataFrame:
@@ -67,12 +60,14 @@ def _checks(rows: DataFrame, **violations: Column) -> DataFrame:
 
 def integrity_violations(friend_lists: DataFrame, profiles: DataFrame) -> DataFrame:
     """``(check_name, violations)``: how far the lists are from symmetric, clean and profiled."""
-    graph = FriendGraph.from_lists(friend_lists)
+    graph = FriendGraph(friend_lists)
     entries = graph.listed.groupBy(ENTRY).agg(F.count("*").alias("copies"))
     mentions = [
         friend_lists.select("user_id", F.lit("owner").alias("role")),
         profiles.select("user_id", F.lit("profile").alias("role")),
-        graph.listed.selectExpr("stack(2, user_id, 'lister', friend_id, 'listed') AS (user_id, role)"),
+        graph.listed.selectExpr(
+            "stack(2, user_id, 'lister', friend_id, 'listed') AS (user_id, role)"
+        ),
     ]
     roles = ("owner", "profile", "lister", "listed")
     users = (

@@ -12,14 +12,14 @@ from kithgraph.operators.triangles import CORNERS, SIDES, Triangles, each_side
 
 
 def link_counts(graph: FriendGraph) -> DataFrame:
-    """``(user_id, lists_count, listed_by_count, friend_count)`` for every id; own ids don't count."""
+    """``(user_id, lists_count, listed_by_count, friend_count)`` for every id, own ids aside."""
     return (
-        stack([graph.links, graph.rows.select("user_id")])
+        stack([graph.links, graph.owners])
         .groupBy("user_id")
         .agg(
-            F.count_if("lists").alias("lists_count"),
-            F.count_if("is_listed").alias("listed_by_count"),
-            F.count_if(F.col("lists") & F.col("is_listed")).alias("friend_count"),
+            F.expr("count_if(lists) AS lists_count"),
+            F.expr("count_if(is_listed) AS listed_by_count"),
+            F.expr("count_if(lists AND is_listed) AS friend_count"),
         )
     )
 
@@ -40,7 +40,7 @@ def friend_count_histogram(graph: FriendGraph) -> DataFrame:
     The windows run over the histogram, which has under 2 sqrt(m) + 1 rows for m friendships.
     """
     histogram = (
-        stack([graph.friends, graph.rows.select("user_id")])
+        stack([graph.links.where("lists AND is_listed"), graph.owners])
         .groupBy("user_id")
         .agg(F.count("friend_id").alias("friend_count"))
         .groupBy("friend_count")
@@ -86,44 +86,47 @@ def summary(graph: FriendGraph) -> DataFrame:
         F.try_divide(together - apart, together + apart).alias("correlation"),
     )
     parts = stack([triangles, users, ends])
-    return parts.agg(*(F.max(name).alias(name) for name in parts.columns)).select(
+    return parts.agg(*(F.max(name).alias(name) for name in parts.columns)).selectExpr(
         "user_count",
         "friendship_count",
         "triangle_count",
         "max_degree",
-        F.try_divide(3 * F.col("triangle_count"), "wedges").alias("transitivity"),
-        F.when(F.col("min_degree") < F.col("max_degree"), F.col("correlation")).alias("assortativity"),
+        "try_divide(3 * triangle_count, wedges) AS transitivity",
+        "if(min_degree < max_degree, correlation, NULL) AS assortativity",
     )
 
 
 def bridges(graph: FriendGraph) -> DataFrame:
-    """The friendships in no triangle whose ends both have other friends, with both friend counts."""
+    """The friendships in no triangle whose ends both have other friends, with their counts."""
     in_triangles = Triangles(graph).listed().select(each_side()).select(PAIR).distinct()
     unsupported = graph.friendships.join(in_triangles, PAIR, "left_anti")
     counted = graph.hot.join_both(unsupported, graph.friend_counts.where("friend_count > 1"))
     return counted.select(*PAIR, "friend_count_a", "friend_count_b")
 
 
+def _tally(one: str, other: str, triangles: int, cliques: Column) -> Column:
+    counts = [F.lit(triangles).alias("triangles"), cliques.alias("cliques")]
+    return F.struct(*ordered_pair(one, other), *counts)
+
+
 def dispersions(graph: FriendGraph) -> DataFrame:
     """``(user_a, user_b, mutual_count, dispersion)`` for each friendship in a triangle.
 
     Dispersion counts the pairs of common friends who are strangers. Those pairs are never formed:
     the ones who are friends make a clique of four with the tie, and are subtracted from all pairs.
     """
-
-    def tally(one: str, other: str, triangles: int, cliques: Column) -> Column:
-        return F.struct(*ordered_pair(one, other), F.lit(triangles).alias("triangles"), cliques.alias("cliques"))
-
-    sides = F.array(*(tally(one, other, 1, F.size("fourths")) for one, other, _ in SIDES))
-    spokes = F.array(*(tally(corner, "fourth", 0, F.lit(1)) for corner in CORNERS))
+    # A triangle is tallied once for its own sides, and once per fourth for the spokes to it.
+    sides = F.array(*(_tally(one, other, 1, F.size("fourths")) for one, other, _ in SIDES))
+    spokes = F.array(*(_tally(corner, "fourth", 0, F.lit(1)) for corner in CORNERS))
+    all_pairs = "mutual_count * (mutual_count - 1) DIV 2"
     return (
         Triangles(graph)
         .with_fourths()
-        .withColumn("fourth", F.explode(F.concat(F.array(F.lit(None)), "fourths")))
+        .withColumn("fourth", F.expr("explode(array_prepend(fourths, NULL))"))
         .select(F.inline(F.when(F.col("fourth").isNull(), sides).otherwise(spokes)))
         .groupBy(PAIR)
         .agg(F.sum("triangles").alias("mutual_count"), F.sum("cliques").alias("cliques"))
-        .selectExpr(*PAIR, "mutual_count", "mutual_count * (mutual_count - 1) DIV 2 - cliques AS dispersion")
+        .selectExpr(*PAIR, "mutual_count", f"{all_pairs} - cliques AS dispersion")
     )
 
 

@@ -8,19 +8,22 @@ walked if both ends have pooled it. Whatever is pooled, for any two users::
 
 Users who are joined by pooled hubs alone are reached through *crowds*. A crowd is everyone who has
 pooled a given set of hubs, and only its size and its smallest ids are ever needed.
+
+The walked routes cross the network once, as one array per friendship, and are only taken apart in
+the task that tallies their user.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.functions.numbers import or_zero
+from kithgraph.functions.ids import hash_bucket
 from kithgraph.operators.frames import stack
-from kithgraph.operators.graph import FriendGraph, both_ways
-from kithgraph.operators.lists import SlicedLists
+from kithgraph.operators.graph import FriendGraph
+from kithgraph.operators.lists import SlicedLists, Slicing
 from kithgraph.operators.ranking import top_per_group
-from kithgraph.operators.skew import skew_join
-from kithgraph.settings import HUB_FRIENDS
-from kithgraph.sources.scratch import materialize
+from kithgraph.operators.skew import HotKeys, skew_join
+from kithgraph.settings import HOT_KEY_ROWS, HUB_FRIENDS
+from kithgraph.sources.scratch import materialize, materialize_if_large
 
 # A user belongs to one crowd for each non-empty subset of their pool. Further hubs are walked.
 POOL_SIZE = 6
@@ -34,131 +37,163 @@ class TwoHop:
 
     Args:
         hub_friends: a user with more friends than this is a hub.
-        longest_list: if given, users who list more ids than this pool nothing.
+        poolers: if given, only these users pool hubs; their other columns join ``pools``.
+
+    Attributes:
+        pools: ``(user_id, pool)`` for the users who pool a hub.
+        legs: ``(user_id, via_friends, walker, is_pooled)``: the first half of a route, from a
+            ``walker`` (a struct of ``id`` and ``pool``) to their friend ``user_id``.
     """
 
-    def __init__(self, graph: FriendGraph, hub_friends: int, longest_list: int | None = None):
-        self._graph = graph
-        hubs = graph.friend_counts.where(F.col("friend_count") > hub_friends)
-        biggest_first = [F.desc("friend_count"), "friend_id"]
+    def __init__(self, graph: FriendGraph, hub_friends: int, poolers: DataFrame | None = None):
+        self._hot = graph.hot
+        friends = graph.friend_sets.rows.selectExpr(
+            "user_id AS via_id", "length AS via_friends", "explode(members) AS user_id"
+        )
+        is_hub = F.col("via_friends") > hub_friends
+        biggest_first = [F.desc("via_friends"), "via_id"]
         pools = (
-            top_per_group(graph.hot.join_friend(graph.friends, hubs), ["user_id"], biggest_first, POOL_SIZE)
+            top_per_group(friends.where(is_hub), ["user_id"], biggest_first, POOL_SIZE)
             .groupBy("user_id")
-            .agg(F.sort_array(F.collect_list("friend_id")).alias("pool"))
+            .agg(F.sort_array(F.collect_list("via_id")).alias("pool"))
         )
-        if longest_list is not None:
-            pools = pools.join(graph.list_sizes.where(F.col("list_size") <= longest_list), "user_id")
-        self.pools = materialize(pools)
-
-    def walked(self) -> DataFrame:
-        """``(user_id, other_id, pooled_count, friend_count)`` per walked route between two users.
-
-        ``friend_count`` is that of the user in the middle.
-        """
-        hot = self._graph.hot
-        friends = hot.join_friend(self._graph.friends, self._graph.friend_counts)
-        legs = materialize(
-            hot.join(friends, self.pools.select("user_id", "pool"), "user_id", "left").select(
-                F.col("friend_id").alias("user_id"),
-                "friend_count",
-                F.struct(F.col("user_id").alias("id"), "pool").alias("end"),
-                F.array_contains("pool", F.col("friend_id")).eqNullSafe(True).alias("is_pooled"),
+        self.pools = materialize(pools if poolers is None else pools.join(poolers, "user_id"))
+        self.legs = materialize_if_large(
+            graph.hot.join(friends, self.pools, "user_id", "left").selectExpr(
+                "via_id AS user_id",
+                "via_friends",
+                "struct(user_id AS id, pool) AS walker",
+                "array_contains(pool, via_id) <=> true AS is_pooled",
             )
         )
-        open_ends = SlicedLists(legs.where("NOT is_pooled").withColumnRenamed("end", "friend_id"), hot)
-        routes = hot.join(legs, open_ends.rows, "user_id").select(
-            "is_pooled", "end", "friend_count", F.explode("members").alias("open_end")
-        )
-        both_pooled = F.coalesce(F.array_size(F.array_intersect("end.pool", "open_end.pool")), F.lit(0))
-        # A route with a pooled leg is found from that side only, so it is mirrored.
-        mirrored = F.explode(F.when(F.col("is_pooled"), F.lit([False, True])).otherwise(F.lit([False])))
-        near, far = F.col("end.id"), F.col("open_end.id")
-        return (
-            routes.where(near != far)
-            .withColumn("mirrored", mirrored)
-            .select(
-                F.when(F.col("mirrored"), far).otherwise(near).alias("user_id"),
-                F.when(F.col("mirrored"), near).otherwise(far).alias("other_id"),
-                both_pooled.alias("pooled_count"),
-                "friend_count",
-            )
+        ends = self.legs.withColumnRenamed("walker", "friend_id")
+        self._all_ends = SlicedLists(ends, graph.hot)
+        self._unpooled_ends = SlicedLists(ends.where(is_hub).where("NOT is_pooled"), graph.hot)
+
+    def walk(self, legs: DataFrame) -> DataFrame:
+        """``(user_id, pool, via_friends, ends)``: whom each leg leads its walker to, in slices."""
+        onward = [
+            self._all_ends.attach(legs.where("NOT is_pooled"), self._hot),
+            self._unpooled_ends.attach(legs.where("is_pooled"), self._hot),
+        ]
+        return stack(onward).selectExpr(
+            "walker.id AS user_id", "walker.pool", "via_friends", "members AS ends"
         )
 
     def crowds(self) -> DataFrame:
-        """The pooling users, once with each non-empty subset ``hubs`` of their pool."""
-        masks = F.sequence(F.lit(1), F.expr("shiftleft(1, size(pool)) - 1"))
-        chosen = F.filter("pool", lambda _, place: F.getbit("mask", place) == 1)
-        return self.pools.withColumn("mask", F.explode(masks)).withColumn("hubs", chosen).drop("pool", "mask")
+        """The rows of ``pools``, once with each non-empty subset ``hubs`` of the pool."""
+        masks = F.expr("explode(sequence(1, shiftleft(1, size(pool)) - 1))")
+        chosen = F.expr("filter(pool, (hub, place) -> getbit(mask, place) = 1)")
+        return self.pools.withColumn("mask", masks).withColumn("hubs", chosen).drop("mask")
 
 
 def second_degree_counts(graph: FriendGraph) -> DataFrame:
-    """``(user_id, friend_count, second_degree_count)``: friends of friends who are not friends."""
-    two_hop = TwoHop(graph, HUB_FRIENDS.get(graph.rows.sparkSession))
-    crowds = two_hop.crowds()
+    """``(user_id, friend_count, second_degree_count)``: friends of friends who are not friends.
+
+    Everyone within two friendships is counted, and the friends are then taken off.
+    """
+    two_hop = TwoHop(graph, HUB_FRIENDS.get(graph.spark))
+    friend_counts = graph.friend_sets.sizes("friend_count")
+
     # Inclusion and exclusion over a user's crowds counts the others who share a pooled hub.
-    sign = F.when(F.size("hubs") % 2 == 1, 1).otherwise(-1)
-    sizes = crowds.groupBy("hubs").agg((sign * (F.count("*") - 1)).alias("reached"))
-    through_pools = skew_join(crowds, sizes, "hubs").select("user_id", "reached")
-    on_foot_only = two_hop.walked().where("pooled_count = 0").select("user_id", "other_id").distinct()
-    strangers_on_foot = on_foot_only.join(
-        graph.friends.withColumnRenamed("friend_id", "other_id"), ["user_id", "other_id"], "left_anti"
+    crowds = two_hop.crowds()
+    signed_size = F.expr("if(size(hubs) % 2 = 1, 1, -1) * (count(*) - 1) AS reached")
+    through_pools = skew_join(crowds, crowds.groupBy("hubs").agg(signed_size), "hubs")
+
+    # A leg from a user to themselves leads to their own friends.
+    own_legs = friend_counts.join(two_hop.pools, "user_id", "left").selectExpr(
+        "user_id", "struct(user_id AS id, pool) AS walker", "false AS is_pooled"
     )
-    friends_in_pools = graph.hot.join_both(graph.friendships, two_hop.pools).where(
-        F.arrays_overlap("pool_a", "pool_b")
+    outside_crowds = "filter(ends, other -> arrays_overlap(other.pool, pool) IS NOT TRUE)"
+    others = two_hop.walk(stack([two_hop.legs, own_legs])).selectExpr(
+        "user_id", f"array_remove(if(pool IS NULL, ends, {outside_crowds}).id, user_id) AS friends"
     )
+    ids_per_task = HOT_KEY_ROWS.get(graph.spark)
+    merged = Slicing(ids_per_task, ids_per_task).cut(materialize_if_large(others), graph.hot)
+
     terms = [
-        graph.friend_counts.withColumn("reached", F.lit(0)),
-        through_pools,
-        strangers_on_foot.select("user_id", F.lit(1).alias("reached")),
-        both_ways(friends_in_pools).select("user_id", F.lit(-1).alias("reached")),
+        friend_counts.withColumn("reached", -F.col("friend_count")),
+        through_pools.select("user_id", "reached"),
+        merged.selectExpr("user_id", "size(members) AS reached"),
     ]
     return (
         stack(terms)
         .groupBy("user_id")
-        .agg(F.max("friend_count").alias("friend_count"), F.sum("reached").alias("second_degree_count"))
+        .agg(
+            F.max("friend_count").alias("friend_count"),
+            F.sum("reached").alias("second_degree_count"),
+        )
     )
 
 
-def suggestion_candidates(graph: FriendGraph, k: int, hub_friends: int) -> DataFrame:
-    """``(user_id, friend_id, routes, intimacy, pooled_count, is_listed)`` for friends of friends.
+def _crowd_heads(two_hop: TwoHop, k: int) -> DataFrame:
+    """``(user_id, pool, ends)``: enough of each of a user's crowds to hold their ``k`` best.
 
-    ``intimacy`` sums the walked routes, each weighted by one over the friend count of its middle.
-    The rows hold each user's ``k`` best unlisted users by any score that grows with these figures,
-    ties going to smaller ids: someone reached by pooled hubs alone ranks behind every smaller id
-    in the crowd of those hubs. So of each crowd ``k`` ids are enough, plus one for the user and
-    one for each id that the user lists.
+    Someone reached by pooled hubs alone ranks behind every smaller id in the crowd of those hubs.
+    So the ``k`` smallest ids are enough, plus one for the user and one for each id that they list.
     """
-    two_hop = TwoHop(graph, hub_friends, longest_list=CROWD_HEAD - k - 1)
     crowds = two_hop.crowds()
     heads = (
-        top_per_group(crowds.select("hubs", "user_id"), ["hubs"], ["user_id"], CROWD_HEAD)
+        top_per_group(crowds, ["hubs"], ["user_id"], CROWD_HEAD)
         .groupBy("hubs")
-        .agg(F.sort_array(F.collect_list("user_id")).alias("head"))
+        .agg(F.expr("sort_array(collect_list(struct(user_id AS id, pool))) AS head"))
+    )
+    return skew_join(crowds, heads, "hubs").selectExpr(
+        "user_id", "pool", f"slice(head, 1, int(list_size + {k} + 1)) AS ends"
+    )
+
+
+def _gather(bundles: DataFrame, *hot: HotKeys) -> DataFrame:
+    """Bring a user's ``ends`` to one task, or for a hot user to one task per ``part`` of them."""
+    if not any(hot):
+        return bundles.repartition("user_id").withColumn("part", F.lit(0))
+    parts = F.greatest(F.lit(1), *(keys.parts_of("user_id") for keys in hot))
+    pieces = F.expr("explode(if(parts > 1, transform(ends, other -> array(other)), array(ends)))")
+    return (
+        bundles.withColumn("parts", parts)
+        .withColumn("ends", pieces)
+        .withColumn("part", hash_bucket(F.col("parts"), F.expr("get(ends, 0).id")))
+        .repartition("user_id", "part")
     )
-    needed = (F.col("list_size") + k + 1).cast("int")
-    from_crowds = skew_join(crowds, heads, "hubs").select(
+
+
+def suggestion_candidates(graph: FriendGraph, k: int, hub_friends: int) -> DataFrame:
+    """``(user_id, friend_id, routes, intimacy, pooled_count, is_listed)`` for friends of friends.
+
+    ``intimacy`` sums the walked routes, each weighted by one over the friend count of its middle.
+    The rows hold each user's ``k`` best unlisted users by any score that grows with these figures,
+    ties going to smaller ids.
+    """
+    poolers = graph.lists.sizes().where(F.col("list_size") + k + 1 <= CROWD_HEAD)
+    two_hop = TwoHop(graph, hub_friends, poolers)
+    listed = graph.lists.rows.selectExpr(
         "user_id",
-        F.explode(F.slice("head", 1, needed)).alias("other_id"),
-        F.size("hubs").alias("pooled_count"),
+        "transform(members, id -> struct(id, cast(NULL AS array<long>) AS pool)) AS ends",
+        "true AS is_listed",
     )
-    listed = graph.listed.toDF("user_id", "other_id")
+    bundles = stack([two_hop.walk(two_hop.legs), _crowd_heads(two_hop, k), listed])
+    busy = HotKeys.find(two_hop.legs.where("NOT is_pooled"), "walker.id", weight="via_friends")
+    both_pooled = "coalesce(array_size(array_intersect(pool, other_pool)), 0)"
     return (
-        stack([two_hop.walked(), from_crowds.where("user_id != other_id"), listed])
-        .groupBy("user_id", F.col("other_id").alias("friend_id"))
+        _gather(bundles, graph.hot, busy)
+        .selectExpr("*", "inline(ends) AS (friend_id, other_pool)")
+        .where("user_id != friend_id")
+        .groupBy("user_id", "part", "friend_id")
         .agg(
-            F.count("friend_count").alias("routes"),
-            or_zero(F.sum(1 / F.col("friend_count"))).alias("intimacy"),
-            F.max("pooled_count").alias("pooled_count"),
-            F.bool_or(F.col("pooled_count").isNull()).alias("is_listed"),
+            F.expr("count(via_friends) AS routes"),
+            F.expr("coalesce(sum(1 / via_friends), 0) AS intimacy"),
+            F.expr(f"max(if(is_listed, NULL, {both_pooled})) AS pooled_count"),
+            F.expr("count(is_listed) > 0 AS is_listed"),
         )
-        .dropna(subset="pooled_count")
+        .where("pooled_count IS NOT NULL")
+        .drop("part")
     )
 
 
 def suggestions_by_mutual_count(graph: FriendGraph, k: int = 10) -> DataFrame:
     """``(user_id, place, suggested_id, mutual_count)``: the ``k`` best users not yet listed."""
     candidates = (
-        suggestion_candidates(graph, k, HUB_FRIENDS.get(graph.rows.sparkSession))
+        suggestion_candidates(graph, k, HUB_FRIENDS.get(graph.spark))
         .where("NOT is_listed")
         .selectExpr("user_id", "friend_id AS suggested_id", "routes + pooled_count AS mutual_count")
     )

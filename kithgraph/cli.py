@@ -12,11 +12,13 @@ from pyspark.sql import SparkSession
 from kithgraph.jobs import lists, loading, profiles, repair
 from kithgraph.jobs.reports import REPORT_SIZE, ExportReports
 from kithgraph.plans.catalog import all_queries
+from kithgraph.session import session_builder
 from kithgraph.sources.files import check_paths
 from kithgraph.sources.tables import Tables, write_table
 from kithgraph.streaming.activity import AddBacks, AddBursts, HourlyActivity, TrendingUsers
 from kithgraph.streaming.friends import PairLookups, TopPairs, YoungestFriends
 from kithgraph.streaming.ingest import FriendshipIngest, ProfileIngest
+from kithgraph.streaming.job import FILES_PER_BATCH
 
 Arguments = argparse.Namespace
 Handler = Callable[[SparkSession, Arguments], None]
@@ -54,15 +56,20 @@ ARGUMENTS = {
     "user_b": {"type": user_id, "help": "id of the other user"},
     "job": {"choices": list(STREAMS)},
     "name": {"help": "name of a query, as the command 'queries' lists them"},
-    "--as-of": {"type": date.fromisoformat, "help": "day on which ages are taken (default: today)"},
+    "--as-of": {
+        "type": date.fromisoformat,
+        "default": date.today(),
+        "help": "day on which ages are taken, such as 2020-01-01 (default: today)",
+    },
     "--top": {"type": int, "default": REPORT_SIZE, "help": "places in the ranking"},
-    "--pair": {"type": user_id, "nargs": 2, "action": "append", "help": "a wanted pair; repeatable"},
+    "--pair": {"type": user_id, "nargs": 2, "action": "append", "help": "one more wanted pair"},
     "--pair-table": {"help": "Parquet table of wanted pairs, with user_a and user_b"},
     "--strict": {"action": "store_true", "help": "fail on a bad id instead of skipping it"},
     "--split-long-lists": {"action": "store_true", "help": "spread a long list over several rows"},
     "--single-file": {"action": "store_true", "help": "write one file"},
     "--every": {"help": "keep running at this interval, such as '1 minute', instead of stopping"},
-    "--files-per-batch": {"type": int, "default": 1000, "help": "most files to take at once"},
+    "--horizon": {"help": "forget state and ignore rows older than this, such as '30 days'"},
+    "--files-per-batch": {"type": int, "default": FILES_PER_BATCH, "help": "files to take at once"},
 }
 
 _commands: dict[str, tuple[Handler, list[str]]] = {}
@@ -79,10 +86,6 @@ def command(usage: str) -> Callable[[Handler], Handler]:
     return register
 
 
-def _as_of(args: Arguments) -> date:
-    return args.as_of or date.today()
-
-
 @command("mutual-friends adjacency output --pair --pair-table")
 def _mutual_friends(spark: SparkSession, args: Arguments) -> None:
     """Report the common friends of every linked pair, or of the wanted ones."""
@@ -112,14 +115,14 @@ def _mutual_friend_profiles(spark: SparkSession, args: Arguments) -> None:
 def _youngest_friends(spark: SparkSession, args: Arguments) -> None:
     """Report the users whose youngest friend is oldest, with their addresses."""
     reports = ExportReports(spark, args.adjacency, args.profiles)
-    reports.write_top_users_by_min_friend_age(args.output, args.intermediate, _as_of(args), args.top)
+    reports.write_top_users_by_min_friend_age(args.output, args.intermediate, args.as_of, args.top)
 
 
 @command("all-reports adjacency profiles folder user_a user_b --as-of")
 def _all_reports(spark: SparkSession, args: Arguments) -> None:
     """Write all four reports, keeping those that an earlier run finished."""
     reports = ExportReports(spark, args.adjacency, args.profiles)
-    reports.write_all(args.folder, args.user_a, args.user_b, _as_of(args)).show(truncate=False)
+    reports.write_all(args.folder, args.user_a, args.user_b, args.as_of).show(truncate=False)
 
 
 @command("load-adjacency adjacency output --strict --split-long-lists")
@@ -156,7 +159,9 @@ def _symmetrize(spark: SparkSession, args: Arguments) -> None:
 def _purge(spark: SparkSession, args: Arguments) -> None:
     """Write friend lists and profiles without the users who deleted their profile."""
     tables = Tables(spark, args.data)
-    repair.purge_deleted(tables["friend_lists"], tables["user_profiles"], tables["profile_updates"], args.output)
+    repair.purge_deleted(
+        tables["friend_lists"], tables["user_profiles"], tables["profile_updates"], args.output
+    )
 
 
 @command("merge-events data folder")
@@ -180,14 +185,15 @@ def _refresh_counts(spark: SparkSession, args: Arguments) -> None:
     lists.refresh_counts(tables["friend_lists"], tables["friend_events"], args.folder)
 
 
-@command("stream job data folder --every --files-per-batch --as-of")
+@command("stream job data folder --every --horizon --files-per-batch --as-of")
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Follow the files that arrive in a log of the data folder, resuming where the job stopped."""
     tables = Tables(spark, args.data)
     job_type, starts_from = STREAMS[args.job]
-    options = {"as_of": _as_of(args)} if job_type is YoungestFriends else {}
+    options = {"as_of": args.as_of} if job_type is YoungestFriends else {}
     job = job_type(spark, args.folder, *(tables[name] for name in starts_from), **options)
-    job.start(tables.path(job.source), args.files_per_batch, args.every).awaitTermination()
+    query = job.start(tables.path(job.source), args.files_per_batch, args.every, args.horizon)
+    query.awaitTermination()
 
 
 @command("query name data output")
@@ -202,7 +208,7 @@ def _query(spark: SparkSession, args: Arguments) -> None:
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser for every subcommand."""
-    parser = argparse.ArgumentParser(prog="kithgraph", description="Friendship-graph jobs on Spark.")
+    parser = argparse.ArgumentParser(prog="kithgraph", description="Friendship jobs on Spark.")
     subparsers = parser.add_subparsers(dest="command", required=True)
     subparsers.add_parser("queries", help="List the ready-made queries.")
     for name, (handler, arguments) in _commands.items():
@@ -222,7 +228,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("kithgraph").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"kithgraph {args.command}").getOrCreate()
+    spark = session_builder(f"kithgraph {args.command}").getOrCreate()
     try:
         args.handler(spark, args)
     except (FileExistsError, FileNotFoundError, ValueError) as problem:

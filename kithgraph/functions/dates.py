@@ -11,6 +11,7 @@ DOB_PATTERN = r"^\s*(\d{1,4})/(\d{1,4})/(\d{1,4})(?!\d)"
 # Ages count whole 365-day years, so they tick over a few days before the birthday.
 DAYS_PER_YEAR = 365
 
+SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
@@ -18,10 +19,11 @@ DAY = timedelta(days=1)
 
 def birth_date(dob: str) -> Column:
     """The date in a date-of-birth column, or null. Overflow rolls over: 2/30/2000 is 1 March."""
-    month, day, year = (F.regexp_extract(dob, DOB_PATTERN, part).cast("int") for part in (1, 2, 3))
+    month, day, year = (
+        F.regexp_extract(dob, DOB_PATTERN, part).try_cast("int") for part in (1, 2, 3)
+    )
     new_year = F.make_date(year, F.lit(1), F.lit(1))
-    rolled = F.date_add(F.add_months(new_year, month - 1), day - 1)
-    return F.when(F.col(dob).rlike(DOB_PATTERN), rolled)
+    return F.date_add(F.add_months(new_year, month - 1), day - 1)
 
 
 def age_on(as_of: date, born: Column | str) -> Column:
@@ -34,6 +36,11 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
+def micros_between(start: Column | str, end: Column | str) -> Column:
+    """The microseconds from one timestamp to another."""
+    return F.unix_micros(end) - F.unix_micros(start)
+
+
 def floor_time(time: Column | str, span: timedelta) -> Column:
     """The start of the UTC-aligned stretch of length ``span`` that holds ``time``."""
     instant = F.unix_micros(time)

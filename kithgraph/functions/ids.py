@@ -1,25 +1,39 @@
-"""User ids and pairs of them."""
+"""User ids and pairs of them.
+
+An id in text is a 64-bit integer in ASCII digits, with an optional sign, leading zeros and outer
+spaces.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An id in text: ASCII digits, with an optional sign, leading zeros and outer spaces.
-ID_PATTERN = r"\A *[+-]?[0-9]+ *\z"
-
 ENTRY = ["user_id", "friend_id"]
 PAIR = ["user_a", "user_b"]
 
 
+def _spoil_control_characters(text: Column) -> Column:
+    """Spark's cast trims control characters as if they were spaces; an id must not hold any."""
+    return F.regexp_replace(text, r"\p{Cntrl}", "?")
+
+
 def parse_id(text: Column) -> Column:
-    """The 64-bit id that ``text`` spells, or null."""
-    return F.when(text.rlike(ID_PATTERN), text.try_cast("long"))
+    """The id that ``text`` spells, or null."""
+    return _spoil_control_characters(text).try_cast("long")
+
+
+def parse_id_list(text: Column) -> Column:
+    """One element per comma-separated token of ``text``: the id that it spells, or null."""
+    return F.split(_spoil_control_characters(text), ",").try_cast("array<long>")
 
 
 def ordered_pair(one: str = "user_id", other: str = "friend_id") -> list[Column]:
     """``user_a`` and ``user_b``: two id columns with the smaller first. Neither may be null."""
-    return [F.least(one, other).alias("user_a"), F.greatest(one, other).alias("user_b")]
+    return [
+        F.expr(f"least({one}, {other}) AS user_a"),
+        F.expr(f"greatest({one}, {other}) AS user_b"),
+    ]
 
 
 def hash_bucket(buckets: Column | int, *columns: Column | str) -> Column:
     """A bucket number below ``buckets``, the same each time a task is run."""
-    return F.pmod(F.xxhash64(*columns), F.lit(buckets)).cast("int")
+    return F.pmod(F.xxhash64(*columns), F.lit(buckets))

@@ -1,14 +1,9 @@
-"""Splitting and normalising text as users typed it."""
+"""Normalising text as users typed it."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def split_fields(line: Column | str, separator: str) -> Column:
-    """The fields of a line, less its trailing separators. Quotes mean nothing."""
-    return F.split(F.rtrim(line, F.lit(separator)), separator)
-
-
 def or_empty(text: Column | str) -> Column:
     """``text``, with null as the empty string."""
     return F.coalesce(text, F.lit(""))

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.functions.ids import ENTRY, PAIR, ordered_pair
-from kithgraph.operators.frames import stack
-from kithgraph.operators.graph import FriendGraph, reverse, users_in
-from kithgraph.operators.logs import is_add, is_remove, last_changes
+from kithgraph.jobs.merging import upsert_newer
+from kithgraph.operators.graph import FriendGraph, users_in
+from kithgraph.operators.logs import is_add, is_remove, list_changes
 from kithgraph.operators.mutual import MutualFriends
-from kithgraph.operators.skew import HotKeys
-from kithgraph.sources.scratch import materialize
+from kithgraph.settings import RECOUNT_PERCENT
+from kithgraph.sources.scratch import Saved, materialize, materialize_if_large, save
+from kithgraph.sources.sizes import input_bytes
 from kithgraph.sources.store import Table, TableStore
 from kithgraph.sources.tables import SCHEMAS
 
@@ -21,84 +22,78 @@ ENTRIES = Table(
     keys=("user_id", "friend_id"),
 )
 UNUSABLE_EVENTS = Table("unusable_events", SCHEMAS["friend_events"], keys=("event_id",))
-MUTUAL_COUNTS = Table("mutual_counts", "user_a long, user_b long, mutual_count long", keys=("user_a", "user_b"))
+MUTUAL_COUNTS = Table(
+    "mutual_counts", "user_a long, user_b long, mutual_count long", keys=("user_a", "user_b")
+)
 
 
-def seed_entries(store: TableStore, friend_lists: DataFrame) -> None:
-    """Start the entries table from a ``(user_id, friends)`` table."""
+def seed_entries(store: TableStore, entries: DataFrame) -> None:
+    """Start the entries table from distinct ``(user_id, friend_id)`` rows."""
     undecided = {"event_time": F.lit(None), "event_id": F.lit(None), "is_present": F.lit(True)}
-    store.replace(ENTRIES, FriendGraph.from_lists(friend_lists).entries.withColumns(undecided))
+    store.replace(ENTRIES, entries.withColumns(undecided))
 
 
-def current_graph(store: TableStore) -> FriendGraph:
-    """The graph of the entries that exist now."""
-    return FriendGraph(store.read(ENTRIES).where("is_present"))
+def current_graph(store: TableStore, users: Saved | None = None) -> FriendGraph:
+    """The graph of the entries that exist now: everyone's, or those of some distinct ``users``."""
+    if users is None:
+        return FriendGraph(store.read(ENTRIES).where("is_present").select(ENTRY))
+    theirs = store.read(ENTRIES, only=users.lookup).where("is_present").select(ENTRY)
+    return FriendGraph(materialize_if_large(theirs))
 
 
 def apply_events(store: TableStore, events: DataFrame) -> DataFrame:
-    """Merge adds and removes into the entries, and return those that appeared or disappeared."""
-    decision = F.struct("event_time", "event_id")
-    stored = store.read(ENTRIES).select(*ENTRY, decision.alias("held"), F.col("is_present").alias("was_present"))
-    winners = materialize(
-        last_changes(events)
-        .join(stored, ENTRY, "left")
-        .where(F.col("held").isNull() | (decision > F.col("held")))
-        .drop("held")
-    )
-    store.upsert(ENTRIES, winners)
-    return winners.where("is_present != coalesce(was_present, false)").select(*ENTRY, "is_present")
+    """Merge adds and removes into the entries, and return the entries that they decided."""
+    return upsert_newer(store, ENTRIES, list_changes(events), ["event_time", "event_id"])
 
 
 def merge_events(friend_lists: DataFrame, events: DataFrame, folder: str) -> DataFrame:
-    """Merge a log into the lists kept in ``folder``; return ``(user_id, friend_id, last_added_at)``.
+    """Merge a log into the lists kept in ``folder``, and return the entries that exist afterwards.
 
     The first run starts from ``friend_lists``. The log may come in any batches and any order, and
     may repeat itself. Events that are neither an add nor a remove go to a side table.
     """
     store = TableStore(events.sparkSession, folder)
     if not store.version:
-        seed_entries(store, friend_lists)
+        seed_entries(store, FriendGraph(friend_lists).entries)
     store.upsert(UNUSABLE_EVENTS, events.where(~is_add() & ~is_remove()).distinct())
     apply_events(store, events)
     store.publish()
-    return store.read(ENTRIES).where("is_present").select(*ENTRY, F.col("event_time").alias("last_added_at"))
+    return store.read(ENTRIES).where("is_present").selectExpr(*ENTRY, "event_time AS last_added_at")
 
 
 def seed_counts(store: TableStore, friend_lists: DataFrame) -> None:
     """Start the entries table, and count the common friends of every pair in it."""
-    seed_entries(store, friend_lists)
-    store.replace(MUTUAL_COUNTS, MutualFriends(current_graph(store)).counts())
+    graph = FriendGraph(friend_lists)
+    seed_entries(store, graph.lists.entries())
+    store.replace(MUTUAL_COUNTS, MutualFriends(graph).counts())
 
 
-def _affected_pairs(graph: FriendGraph, flipped: DataFrame) -> DataFrame:
-    """The pairs whose count can have changed because the ``flipped`` entries came or went.
+def _recount(store: TableStore, decided: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored and the true counts of at least the pairs that the ``decided`` entries affect.
 
-    When a user's entry for a friend flips, that is their own pair, and the user's pair with each
-    third user who lists both of them, before or after the flips.
+    Those are the pairs of the users whose lists changed. A large batch reaches nearly every list,
+    and then counting everything is cheaper than finding out what to count.
     """
-    flips = flipped.select(ENTRY).toDF(*PAIR)
-    before_or_after = stack([graph.listed, flipped.where("NOT is_present")])
-    listers = FriendGraph(reverse(before_or_after), graph.hot).lists_of(users_in(flips))
-    third_users = listers.lists.common_ids(flips, HotKeys.find(flips, *PAIR))
-    return stack(
-        [flipped.select(*ordered_pair()), third_users.select(*ordered_pair("user_a", "friend_id"))]
-    ).distinct()
+    percent = RECOUNT_PERCENT.get(store.spark)
+    if 100 * input_bytes(decided) > percent * input_bytes(store.read(ENTRIES)):
+        return store.read(MUTUAL_COUNTS), MutualFriends(current_graph(store)).counts()
+    owners = save(decided.select("user_id").distinct())
+    affected = save(store.read(ENTRIES, only=owners.lookup).select(*ordered_pair()).distinct())
+    graph = current_graph(store, save(users_in(affected.rows)))
+    stored = store.read(MUTUAL_COUNTS, only=affected.lookup)
+    return stored, MutualFriends(graph, affected.rows).counts()
 
 
 def apply_events_to_counts(store: TableStore, events: DataFrame) -> DataFrame:
-    """Recount the pairs that ``events`` affect; return ``(user_a, user_b, old_count, new_count)``."""
-    flipped = apply_events(store, events)
-    graph = current_graph(store)
-    affected = materialize(_affected_pairs(graph, flipped))
-    old = store.read(MUTUAL_COUNTS).join(affected, PAIR, "left_semi")
-    new = MutualFriends(graph, affected).counts()
+    """Update entries and counts; return the changes: ``(user_a, user_b, old_count, new_count)``."""
+    old, new = _recount(store, apply_events(store, events))
     changed = materialize(
-        old.toDF(*PAIR, "old_count")
-        .join(new.toDF(*PAIR, "new_count"), PAIR, "full")
+        old.withColumnRenamed("mutual_count", "old_count")
+        .join(new.withColumnRenamed("mutual_count", "new_count"), PAIR, "full")
         .where("old_count IS DISTINCT FROM new_count")
     )
-    counts = changed.withColumnRenamed("new_count", "mutual_count")
-    store.upsert(MUTUAL_COUNTS, counts.where("mutual_count IS NOT NULL"), counts.where("mutual_count IS NULL"))
+    counts = changed.where("new_count IS NOT NULL").withColumnRenamed("new_count", "mutual_count")
+    store.upsert(MUTUAL_COUNTS, counts, cleared=changed.where("new_count IS NULL"))
     return changed
 
 

@@ -1,16 +1,18 @@
-"""Jobs that turn a text export into typed Parquet tables, and set aside what cannot be loaded."""
+"""Jobs that turn text exports into typed tables and back, and set aside what cannot be loaded."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kithgraph.analytics.quality import faulty_adjacency_lines, faulty_profile_lines
+from kithgraph.operators.layouts import joined_ids_text, keyed_by_user
 from kithgraph.operators.lists import pack_lists
-from kithgraph.operators.parsing import parse_entries, parse_profiles
+from kithgraph.operators.parsing import parse_lists, parse_profiles
 from kithgraph.sources.files import check_paths
 from kithgraph.sources.tables import write_table
 from kithgraph.sources.text import (
     read_keyed_text,
     read_lines,
     read_numbered_lines,
+    read_ordered_lines,
     write_keyed_text,
 )
 
@@ -28,14 +30,24 @@ def load_adjacency(
     one list is too long for one row.
     """
     check_paths(spark, [adjacency_path], [output])
-    entries = parse_entries(read_lines(spark, adjacency_path), strict)
-    return write_table(pack_lists(entries, split_long_lists), output)
+    lists = parse_lists(read_lines(spark, adjacency_path), strict)
+    return write_table(pack_lists(lists, split_long_lists), output)
+
+
+def export_adjacency(friend_lists: DataFrame, output: str) -> None:
+    """Write stored lists as adjacency text, so that the text reports can run on current data.
+
+    A very long list takes several lines, and a user who lists nobody takes none.
+    """
+    check_paths(friend_lists.sparkSession, [], [output])
+    lists = pack_lists(friend_lists, split_long_lists=True).where("size(friends) > 0")
+    write_keyed_text(keyed_by_user(lists, joined_ids_text("friends")), output, order_by=None)
 
 
 def load_profiles(spark: SparkSession, profile_path: str, output: str) -> DataFrame:
     """Write and return one profile per user. Files are read in name order; the last line wins."""
     check_paths(spark, [profile_path], [output])
-    return write_table(parse_profiles(read_numbered_lines(spark, profile_path)), output)
+    return write_table(parse_profiles(read_ordered_lines(spark, profile_path)), output)
 
 
 def quarantine_faulty_lines(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.operators.logs import last_updates
+from kithgraph.jobs.merging import upsert_newer
 from kithgraph.sources.store import Table, TableStore
 from kithgraph.sources.tables import PROFILE_FIELDS, SCHEMAS
 
@@ -29,15 +29,9 @@ def current_profiles(store: TableStore) -> DataFrame:
 
 def apply_updates(store: TableStore, updates: DataFrame) -> DataFrame:
     """Merge inserts, replacements and deletes into the table, and return the rows that won."""
-    decision = F.struct("changed_at", "update_id")
-    stored = store.read(PROFILES).select("user_id", decision.alias("held"))
-    winners = (
-        last_updates(updates)
-        .join(stored, "user_id", "left")
-        .where(F.col("held").isNull() | (decision > F.col("held")))
-        .withColumns({field: F.when(~F.col("is_delete"), F.col(field)) for field in PROFILE_FIELDS})
-    )
-    return store.upsert(PROFILES, winners)
+    unless_deleted = {field: F.expr(f"if(is_delete, NULL, {field})") for field in PROFILE_FIELDS}
+    records = PROFILES.conform(updates.withColumns(unless_deleted))
+    return upsert_newer(store, PROFILES, records, ["changed_at", "update_id"])
 
 
 def merge_updates(profiles: DataFrame, updates: DataFrame, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from kithgraph.operators.graph import FriendGraph
 from kithgraph.operators.lists import pack_lists
 from kithgraph.operators.logs import last_updates
 from kithgraph.sources.files import check_paths
-from kithgraph.sources.scratch import materialize
+from kithgraph.sources.scratch import materialize, save
 from kithgraph.sources.tables import Tables, write_table
 
 
@@ -18,48 +18,29 @@ def symmetrize(friend_lists: DataFrame, output: str, split_long_lists: bool = Fa
 
     Returns ``(user_id, friend_id, was_added)`` for every entry of the written table.
     """
-    check_paths(friend_lists.sparkSession, [], [output])
-    links = FriendGraph.from_lists(friend_lists).links
-    entries = materialize(links.select(*ENTRY, (~F.col("lists")).alias("was_added")))
-    write_table(pack_lists(stack([entries, friend_lists.select("user_id")]), split_long_lists), output)
+    graph = FriendGraph(friend_lists)
+    check_paths(graph.spark, [], [output])
+    entries = materialize(graph.links.selectExpr(*ENTRY, "NOT lists AS was_added"))
+    write_table(pack_lists(stack([entries, graph.owners]), split_long_lists), output)
     return entries
 
 
 def check_erased(tables: Tables, erased: DataFrame) -> None:
     """Fail if any ``user_id`` of ``erased`` still has a profile or a list, or is in one."""
-    mentioned = stack(
-        [FriendGraph.from_lists(tables["friend_lists"]).users, tables["user_profiles"].select("user_id")]
-    )
-    if not mentioned.join(erased, "user_id", "left_semi").isEmpty():
-        raise RuntimeError(f"erased users remain in {tables.folder}")
-
+    in_lists = FriendGraph(tables["friend_lists"]).users
+    mentioned = in_lists.unionByName(tables["user_profiles"].select("user_id"))
+    if traces := mentioned.join(erased, "user_id", "left_semi").count():
+        raise RuntimeError(f"{traces} traces of erased users remain in {tables.folder}")
 
-def purge_deleted(friend_lists: DataFrame, profiles: DataFrame, updates: DataFrame, output: str) -> DataFrame:
-    """Write both tables to the folder ``output`` without the users whose last update is a delete.
-
-    Returns ``(user_id, is_erased, had_profile, removed_count, remaining_count)`` for each erased
-    user and each user whose list held one.
-    """
-    purged = Tables(friend_lists.sparkSession, output)
-    check_paths(purged.spark, [], [output])
-    erased = materialize(last_updates(updates).where("is_delete").select("user_id"))
-
-    graph = FriendGraph.from_lists(friend_lists)
-    marked = graph.hot.join_friend(graph.entries, erased.withColumn("is_gone", F.lit(True)), "left")
-    entries = materialize(marked.fillna({"is_gone": False}))
-    kept = stack([entries.where("NOT is_gone"), friend_lists.select("user_id").distinct()])
-    kept = graph.hot.join(kept, erased, "user_id", "left_anti")
-    write_table(pack_lists(kept, split_long_lists=True), purged.path("friend_lists"))
-    write_table(profiles.join(erased, "user_id", "left_anti"), purged.path("user_profiles"))
-    check_erased(purged, erased)
 
+def _purge_report(entries: DataFrame, erased: DataFrame, profiles: DataFrame) -> DataFrame:
     facts = [
         entries,
-        erased.withColumn("is_erased", F.lit(True)),
-        profiles.select("user_id", F.lit(True).alias("had_profile")),
+        erased.selectExpr("user_id", "true AS is_erased"),
+        profiles.selectExpr("user_id", "true AS had_profile"),
     ]
     is_erased, listed = F.count("is_erased") > 0, F.count("friend_id")
-    removed = F.when(is_erased, listed).otherwise(F.count_if("is_gone"))
+    removed = F.when(is_erased, listed).otherwise(F.count("is_gone"))
     return (
         stack(facts)
         .groupBy("user_id")
@@ -71,3 +52,26 @@ def purge_deleted(friend_lists: DataFrame, profiles: DataFrame, updates: DataFra
         )
         .where("is_erased OR removed_count > 0")
     )
+
+
+def purge_deleted(
+    friend_lists: DataFrame, profiles: DataFrame, updates: DataFrame, output: str
+) -> DataFrame:
+    """Write both tables to the folder ``output`` without the users whose last update is a delete.
+
+    Returns ``(user_id, is_erased, had_profile, removed_count, remaining_count)`` for each erased
+    user and each user whose list held one.
+    """
+    graph = FriendGraph(friend_lists)
+    check_paths(graph.spark, [], [output])
+    erased = save(last_updates(updates).where("is_delete").select("user_id"))
+    gone = erased.lookup.withColumn("is_gone", F.lit(True))
+    entries = materialize(graph.hot.join_friend(graph.entries, gone, "left"))
+
+    purged = Tables(graph.spark, output)
+    remaining = stack([entries.where("is_gone IS NULL").select(ENTRY), graph.owners.distinct()])
+    kept = graph.hot.join(remaining, erased.lookup, "user_id", "left_anti")
+    write_table(pack_lists(kept, split_long_lists=True), purged.path("friend_lists"))
+    write_table(profiles.join(erased.lookup, "user_id", "left_anti"), purged.path("user_profiles"))
+    check_erased(purged, erased.lookup)
+    return _purge_report(entries, erased.rows, profiles)

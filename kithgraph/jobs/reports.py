@@ -9,36 +9,30 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kithgraph.functions.ids import PAIR
-from kithgraph.operators import layouts, parsing
+from kithgraph.operators import layouts
 from kithgraph.operators.frames import constant, stack
 from kithgraph.operators.graph import FriendGraph
 from kithgraph.operators.logs import requested_pairs
-from kithgraph.operators.mutual import MutualFriends
-from kithgraph.operators.profiles import min_friend_ages, with_homes
+from kithgraph.operators.mutual import MutualFriends, compare_users, labels_by_id
+from kithgraph.operators.parsing import parse_lists, parse_profiles
+from kithgraph.operators.profiles import labels, min_friend_ages, with_homes
 from kithgraph.operators.ranking import by_mutual_count, top_pairs, top_users
-from kithgraph.operators.skew import broadcast_if_few
 from kithgraph.sources import files
-from kithgraph.sources.scratch import materialize, scratch_folder
-from kithgraph.sources.text import (
-    read_keyed_text,
-    read_lines,
-    read_numbered_lines,
-    write_keyed_text,
-)
+from kithgraph.sources.scratch import scratch_folder
+from kithgraph.sources.sizes import broadcast_if_few
+from kithgraph.sources.text import read_keyed_text, read_lines, read_ordered_lines, write_keyed_text
 
 REPORT_SIZE = 10
 
 
 def pair_table(spark: SparkSession, pairs: Iterable[tuple[int, int]]) -> DataFrame:
     """``(user_a, user_b)`` from literal pairs of ids."""
-    ids = [F.array(F.lit(a), F.lit(b)) for a, b in pairs]
-    rows = constant(spark, pair=F.explode(F.array(*ids).cast("array<array<long>>")))
-    return rows.select(*(F.col("pair")[i].alias(name) for i, name in enumerate(PAIR)))
+    ids = F.array(*(F.lit([one, other]) for one, other in pairs)).cast("array<array<long>>")
+    return constant(spark, pair=F.explode(ids)).selectExpr("pair[0] AS user_a", "pair[1] AS user_b")
 
 
 class ExportReports:
-    """Writes reports about one text export. Reports that need the whole graph share one parse.
+    """Writes reports about one text export. Reports about pairs share one copy of the clean lists.
 
     Each input is a text file, a folder of text files, or a ``.parquet`` table of captured lines.
     Every method fails before doing any work if one of its output folders exists already.
@@ -61,12 +55,13 @@ class ExportReports:
         self._check(output)
         if wanted is not None:
             table = wanted if isinstance(wanted, DataFrame) else pair_table(self.spark, wanted)
-            wanted = materialize(requested_pairs(table, with_self_pairs=True))
+            wanted = requested_pairs(table, with_self_pairs=True)
         found = MutualFriends(self._graph, wanted).arrays()
-        write_keyed_text(layouts.keyed_by_pair(found, layouts.id_list_text("mutual_friends")), output)
+        report = layouts.keyed_by_pair(found, layouts.id_list_text("mutual_friends"))
+        write_keyed_text(report, output)
 
     def write_top_pairs(self, output: str, intermediate: str, k: int = REPORT_SIZE) -> None:
-        """Save every pair's number of common friends in ``intermediate``, then rank the top ``k``."""
+        """Save every pair's number of common friends in ``intermediate``; rank the top ``k``."""
         self._check(output, intermediate, k=k)
         count = F.col("mutual_count")
         counts = MutualFriends(self._graph).counts()
@@ -74,30 +69,37 @@ class ExportReports:
 
         saved = read_keyed_text(self.spark, intermediate)
         best = top_pairs(layouts.parse_pair_report(saved, "mutual_count", "long"), k)
-        write_keyed_text(layouts.keyed_by_pair(best, count), output, by_mutual_count(), single_file=True)
+        report = layouts.keyed_by_pair(best, count)
+        write_keyed_text(report, output, order_by=by_mutual_count(), single_file=True)
 
     def write_mutual_friend_profiles(self, output: str, user_a: int, user_b: int) -> None:
-        """Name the common friends of two users, with their states. Only their two lists are parsed."""
+        """Name the common friends of two users, with their states. Each input is scanned once."""
         self._check(output, needs_profiles=True)
-        graph = FriendGraph(materialize(self._entries().where(F.col("user_id").isin(user_a, user_b))))
-        pair = pair_table(self.spark, [(min(user_a, user_b), max(user_a, user_b))])
-        found = MutualFriends(graph, pair).labelled(self._profiles())
+        comparison = compare_users(self._graph, user_a, user_b)
+        pair = {"user_a": F.lit(min(user_a, user_b)), "user_b": F.lit(max(user_a, user_b))}
+        found = (
+            labels(self._profiles(comparison.common))
+            .withColumnRenamed("user_id", "friend_id")
+            .agg(labels_by_id().alias("friend_labels"))
+            .withColumns(pair)
+            .where(F.lit(comparison.is_linked))
+        )
         report = layouts.keyed_by_pair(found, layouts.label_list_text("friend_labels"))
-        write_keyed_text(report, output, single_file=True)
+        write_keyed_text(report, output, order_by=None)
 
     def write_top_users_by_min_friend_age(
         self, output: str, intermediate: str, as_of: date, k: int = REPORT_SIZE
     ) -> None:
-        """Save the ``k`` users whose youngest friend is oldest in ``intermediate``, then add homes."""
+        """Save the ``k`` users whose youngest friend is oldest in ``intermediate``; add homes."""
         self._check(output, intermediate, k=k, needs_profiles=True)
         best = top_users(min_friend_ages(self._graph, self._profiles(), as_of), k)
-        write_keyed_text(layouts.keyed_by_user(best, F.col("min_friend_age")), intermediate, order_by=None)
+        ages = layouts.keyed_by_user(best, F.col("min_friend_age"))
+        write_keyed_text(ages, intermediate, order_by=None)
 
         saved = layouts.parse_user_report(read_keyed_text(self.spark, intermediate))
         ranked = saved.select("user_id", "min_friend_age")
-        their_lines = self._profile_lines.join(broadcast_if_few(ranked, k), "user_id", "left_semi")
-        their_homes = parsing.last_line_per_user(their_lines)
-        report = layouts.keyed_by_user(with_homes(ranked, their_homes), layouts.home_and_age_text())
+        housed = with_homes(ranked, self._profiles(broadcast_if_few(ranked, k)))
+        report = layouts.keyed_by_user(housed, layouts.home_and_age_text())
         write_keyed_text(report, output, single_file=True)
 
     def write_all(self, root: str, user_a: int, user_b: int, as_of: date) -> DataFrame:
@@ -111,7 +113,9 @@ class ExportReports:
         work = scratch_folder(self.spark, "intermediate").path
         writers = {
             "mutual_friends_report": self.write_mutual_friends,
-            "top_pairs_by_mutual_count": partial(self.write_top_pairs, intermediate=f"{work}/counts"),
+            "top_pairs_by_mutual_count": partial(
+                self.write_top_pairs, intermediate=f"{work}/counts"
+            ),
             "mutual_friend_profiles": partial(
                 self.write_mutual_friend_profiles, user_a=user_a, user_b=user_b
             ),
@@ -119,14 +123,10 @@ class ExportReports:
                 self.write_top_users_by_min_friend_age, intermediate=f"{work}/ages", as_of=as_of
             ),
         }
-        line_counts = []
         for name, write in writers.items():
-            folder = f"{root}/{name}"
-            if not files.exists(self.spark, f"{folder}/_SUCCESS"):
+            if not files.exists(self.spark, f"{root}/{name}/_SUCCESS"):
                 self._publish(root, name, write)
-            lines = read_lines(self.spark, folder)
-            line_counts.append(lines.select(F.lit(name).alias("report"), F.count("*").alias("line_count")))
-        return stack(line_counts)
+        return stack(self._line_count(root, name) for name in writers)
 
     def _publish(self, root: str, name: str, write: Callable[[str], None]) -> None:
         attempt = f"{name}-{uuid4().hex}"
@@ -137,6 +137,10 @@ class ExportReports:
             files.rename(self.spark, folder, f"{root}/_unfinished-{attempt}")
         files.rename(self.spark, draft, folder)
 
+    def _line_count(self, root: str, name: str) -> DataFrame:
+        lines = read_lines(self.spark, f"{root}/{name}")
+        return lines.select(F.lit(name).alias("report"), F.count("*").alias("line_count"))
+
     def _claim(self, root: str, parameters: dict) -> None:
         """Note what ``root`` holds, so that a restart cannot mix reports about different things."""
         inputs = [files.qualified(self.spark, p) for p in (self.adjacency_path, self.profile_path)]
@@ -154,16 +158,9 @@ class ExportReports:
             raise ValueError("this report needs a profile path")
         files.check_paths(self.spark, [], list(outputs))
 
-    def _entries(self) -> DataFrame:
-        return parsing.parse_entries(read_lines(self.spark, self.adjacency_path))
-
     @cached_property
     def _graph(self) -> FriendGraph:
-        return FriendGraph(materialize(self._entries()))
-
-    @cached_property
-    def _profile_lines(self) -> DataFrame:
-        return parsing.parse_profile_lines(read_numbered_lines(self.spark, self.profile_path))
+        return FriendGraph(parse_lists(read_lines(self.spark, self.adjacency_path)))
 
-    def _profiles(self) -> DataFrame:
-        return parsing.last_line_per_user(self._profile_lines)
+    def _profiles(self, users: DataFrame | None = None) -> DataFrame:
+        return parse_profiles(read_ordered_lines(self.spark, self.profile_path), users)

@@ -14,10 +14,23 @@ from kithgraph.learning.training import Predictions, classify_held_out, is_held_
 from kithgraph.operators.frames import stack
 from kithgraph.operators.graph import FriendGraph
 from kithgraph.operators.logs import distinct_adds, is_add
-from kithgraph.sources.scratch import save
+from kithgraph.sources.scratch import materialize, save
+
+FAKE_FEATURES = {
+    **user_features(),
+    "friends_acquainted": "clustering",
+    "log_added": "log1p(added)",
+    "log_added_by": "log1p(added_by)",
+    "share_added_back": "added_back / (added + 1)",
+    "log_busiest_hour": "ln(busiest_hour)",
+}
+
+# What tells segments apart. Each coordinate is standardised before clustering.
+SEGMENT_FIGURES = ["lists_count", "listed_by_count", "returned_share"]
+SEGMENT_COORDINATES = ["log1p(lists_count)", "log1p(listed_by_count)", "returned_share"]
 
 # Each start of k-means can settle in a poor spot; the best of a few is kept.
-CLUSTERING_STARTS = 2
+CLUSTERING_STARTS = 3
 
 
 def _add_activity(events: DataFrame) -> DataFrame:
@@ -29,8 +42,9 @@ def _add_activity(events: DataFrame) -> DataFrame:
         .groupBy("user_id")
         .agg(F.max("count").alias("busiest_hour"))
     )
-    counts = link_counts(FriendGraph(events.where(is_add())))
-    return counts.toDF("user_id", "added", "added_by", "added_back").join(busiest, "user_id", "left")
+    names = {"lists_count": "added", "listed_by_count": "added_by", "friend_count": "added_back"}
+    counts = link_counts(FriendGraph(events.where(is_add()))).withColumnsRenamed(names)
+    return counts.join(busiest, "user_id", "left")
 
 
 def fake_scores(
@@ -42,34 +56,29 @@ def fake_scores(
     their profile half empty and add in bursts.
     """
     accounts = (
-        stack([graph.rows.select("user_id"), profiles.select("user_id"), verdicts.select("user_id", "is_fake")])
+        stack([graph.owners, profiles.select("user_id"), verdicts.select("user_id", "is_fake")])
         .groupBy("user_id")
         .agg(F.max("is_fake").alias("is_fake"))
         .join(user_facts(graph, profiles, as_of), "user_id", "left")
         .join(clustering(graph).select("user_id", "clustering"), "user_id", "left")
         .join(_add_activity(events), "user_id", "left")
     )
-    features = {
-        **user_features(),
-        "friends_acquainted": F.col("clustering"),
-        "log_added": F.log1p("added"),
-        "log_added_by": F.log1p("added_by"),
-        "share_added_back": F.col("added_back") / (F.col("added") + 1),
-        "log_busiest_hour": F.log("busiest_hour"),
-    }
     in_training = F.col("is_fake").isNotNull() & ~is_held_out("user_id")
-    return classify_held_out(accounts, features, "is_fake", in_training, ["user_id"])
+    return classify_held_out(accounts, FAKE_FEATURES, "is_fake", in_training, ["user_id"])
 
 
 def segments(graph: FriendGraph, count: int = 5) -> DataFrame:
     """``(user_id, lists_count, listed_by_count, returned_share, segment)`` by k-means.
 
-    The counts enter as logarithms, and all three coordinates are standardised.
+    Users with equal figures become one weighted point, so the iterations run over a table that
+    hardly grows with the network.
     """
-    share = (F.col("friend_count") / F.col("lists_count")).alias("returned_share")
-    coordinates = [F.log1p("lists_count"), F.log1p("listed_by_count"), F.col("returned_share")]
+    coordinates = [F.expr(coordinate) for coordinate in SEGMENT_COORDINATES]
     users = save(
-        link_counts(graph).where("lists_count > 0").select("user_id", "lists_count", "listed_by_count", share),
+        link_counts(graph)
+        .where("lists_count > 0")
+        .withColumn("returned_share", F.expr("friend_count / lists_count"))
+        .select("user_id", *SEGMENT_FIGURES),
         means=F.array(*map(F.avg, coordinates)),
         spreads=F.array(*map(F.stddev_pop, coordinates)),
     )
@@ -77,7 +86,10 @@ def segments(graph: FriendGraph, count: int = 5) -> DataFrame:
         return users.rows.withColumn("segment", F.lit(0))
 
     scales = zip(coordinates, users.totals["means"], users.totals["spreads"])
-    point = F.array(*((value - mean) / (spread or 1) for value, mean, spread in scales))
-    points = users.rows.withColumn("features", array_to_vector(point))
-    models = (KMeans(k=count, seed=seed, maxIter=50, tol=0.01, predictionCol="segment").fit(points) for seed in range(CLUSTERING_STARTS))
-    return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
+    standardised = F.array(*((value - mean) / (spread or 1) for value, mean, spread in scales))
+    point = array_to_vector(standardised)
+    points = materialize(users.rows.groupBy(SEGMENT_FIGURES).count()).withColumn("features", point)
+    estimator = KMeans(k=count, maxIter=50, tol=0.01, weightCol="count", predictionCol="segment")
+    models = (estimator.setSeed(seed).fit(points) for seed in range(CLUSTERING_STARTS))
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return best.transform(users.rows.withColumn("features", point)).drop("features")

@@ -1,6 +1,6 @@
 """A short vector per user, such that socially close users get close vectors."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.algorithms.iteration import repeat
@@ -15,21 +15,21 @@ def embed_users(graph: FriendGraph, dimensions: int = 32, steps: int = 3) -> Dat
     short walks (Chen et al., 2019). A friend counts less the more friends they have, so hubs do not
     pull everyone together. Unlike word2vec, no machine ever holds all the vectors.
     """
+    around = graph.neighbourhoods
     axes = [f"x{axis}" for axis in range(dimensions)]
-    length = "sqrt(" + " + ".join(f"{axis} * {axis}" for axis in axes) + ")"
+    length = F.expr("sqrt(" + " + ".join(f"{axis} * {axis}" for axis in axes) + ")")
+    sums = [F.expr(f"sum(voice[{place}]) AS {axis}") for place, axis in enumerate(axes)]
 
-    def step(vectors: DataFrame) -> DataFrame:
-        voices = vectors.withColumn("scale", F.expr(f"{length} * sqrt(circle)")).selectExpr(
-            "user_id", *(f"float({axis} / scale) AS {axis}" for axis in axes)
+    def scaled(vectors: DataFrame, divisor: Column, name: str) -> DataFrame:
+        values = ", ".join(f"float({axis} * factor)" for axis in axes)
+        return vectors.withColumn("factor", 1 / divisor).selectExpr(
+            "user_id", f"array({values}) AS {name}"
         )
-        heard = graph.to_friends_and_self.send(voices).groupBy("user_id")
-        return heard.agg(F.count("*").alias("circle"), *(F.sum(axis).alias(axis) for axis in axes))
-
-    start = graph.friend_counts.selectExpr(
-        "user_id",
-        "friend_count + 1 AS circle",
-        *(f"xxhash64('{axis}', user_id) / pow(2, 63) AS {axis}" for axis in axes),
-    )
-    unit = ", ".join(f"float({axis} / length)" for axis in axes)
-    blended = repeat(step, start, steps).withColumn("length", F.expr(length))
-    return blended.selectExpr("user_id", f"array({unit}) AS embedding")
+
+    def step(vectors: DataFrame) -> DataFrame:
+        heard = around.send(scaled(vectors, length * F.sqrt("circle"), "voice"))
+        return heard.groupBy("user_id").agg(F.count("*").alias("circle"), *sums)
+
+    directions = [f"xxhash64('{axis}', user_id) / pow(2, 63) AS {axis}" for axis in axes]
+    start = around.sizes("circle").selectExpr("*", *directions)
+    return scaled(repeat(step, start, steps), length, "embedding")

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from kithgraph.analytics.structure import link_counts
 from kithgraph.functions.dates import age_on, birth_date
 from kithgraph.functions.ids import PAIR
-from kithgraph.functions.numbers import or_zero
-from kithgraph.functions.text import normalized, or_empty
+from kithgraph.functions.text import normalized
 from kithgraph.learning.training import Features
 from kithgraph.operators.graph import FriendGraph
 from kithgraph.operators.skew import HotKeys
@@ -28,53 +27,50 @@ def plausible_age(as_of: date) -> Column:
 
 def user_facts(graph: FriendGraph, profiles: DataFrame, as_of: date) -> DataFrame:
     """Link counts and profile facts of everyone who has either; what is missing is null."""
-    blanks = sum((F.trim(or_empty(field)) == "").cast("int") for field in PROFILE_FIELDS)
+    blanks = " + ".join(f"if(trim({field}) != '', 0, 1)" for field in PROFILE_FIELDS)
     described = profiles.select(
         "user_id",
         F.nullif(normalized("state"), F.lit("")).alias("state"),
         F.nullif(normalized("city"), F.lit("")).alias("city"),
         plausible_age(as_of).alias("age"),
-        blanks.alias("blank_fields"),
+        F.expr(f"{blanks} AS blank_fields"),
     )
     return materialize(link_counts(graph).join(described, "user_id", "full"))
 
 
 def user_features(suffix: str = "") -> Features:
     """Predictors from the columns of :func:`user_facts`, whose names may end in ``suffix``."""
-    lists, listed_by, friends, blanks = (
-        F.col(name + suffix) for name in ("lists_count", "listed_by_count", "friend_count", "blank_fields")
-    )
     features = {
-        "log_lists": F.log1p(lists),
-        "log_listed_by": F.log1p(listed_by),
-        "share_returned": friends / (lists + 1),
-        "share_accepted": friends / (listed_by + 1),
-        "is_in_graph": lists.isNotNull(),
-        "has_profile": blanks.isNotNull(),
-        "blanks": blanks,
+        "log_lists": f"log1p(lists_count{suffix})",
+        "log_listed_by": f"log1p(listed_by_count{suffix})",
+        "share_returned": f"friend_count{suffix} / (lists_count{suffix} + 1)",
+        "share_accepted": f"friend_count{suffix} / (listed_by_count{suffix} + 1)",
+        "is_in_graph": f"lists_count{suffix} IS NOT NULL",
+        "has_profile": f"blank_fields{suffix} IS NOT NULL",
+        "blanks": f"blank_fields{suffix}",
     }
     return {name + suffix: feature for name, feature in features.items()}
 
 
-def stranger_facts(graph: FriendGraph, profiles: DataFrame, as_of: date, pairs: DataFrame) -> DataFrame:
+def stranger_facts(
+    graph: FriendGraph, profiles: DataFrame, as_of: date, pairs: DataFrame
+) -> DataFrame:
     """Those of the distinct ordered ``pairs`` that are not linked, with facts about both users."""
-    linked = graph.links.select("user_id", "friend_id").toDF(*PAIR)
+    linked = graph.links.selectExpr("user_id AS user_a", "friend_id AS user_b")
     strangers = materialize(pairs.join(linked, PAIR, "left_anti"))
     hot = HotKeys.find(strangers, *PAIR)
-    return hot.join_both(graph.lists.common_counts(strangers, hot), user_facts(graph, profiles, as_of), "left")
+    counted = graph.lists.common_counts(strangers, hot)
+    return hot.join_both(counted, user_facts(graph, profiles, as_of), "left")
 
 
-def stranger_features() -> Features:
-    """Predictors from the columns of :func:`stranger_facts`."""
-    common = F.col("mutual_count")
-    shorter_list = F.least(or_zero("lists_count_a"), or_zero("lists_count_b"))
-    return {
-        **user_features("_a"),
-        **user_features("_b"),
-        "has_common": common > 0,
-        "log_common": F.log1p(common),
-        "overlap": common / (shorter_list + 1),
-        "same_state": F.col("state_a") == F.col("state_b"),
-        "same_city": F.col("city_a") == F.col("city_b"),
-        "age_closeness": F.exp(-F.abs(F.col("age_a") - F.col("age_b")) / 10),
-    }
+# Predictors from the columns of stranger_facts.
+STRANGER_FEATURES = {
+    **user_features("_a"),
+    **user_features("_b"),
+    "has_common": "mutual_count > 0",
+    "log_common": "log1p(mutual_count)",
+    "overlap": "mutual_count / (least(lists_count_a, lists_count_b) + 1)",
+    "same_state": "state_a = state_b",
+    "same_city": "city_a = city_b",
+    "age_closeness": "exp(-abs(age_a - age_b) / 10)",
+}

@@ -1,18 +1,29 @@
 """Models of who will add whom."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.functions.dates import DAY, micros
+from kithgraph.functions.dates import DAY, SECOND, micros, micros_between
 from kithgraph.functions.ids import ENTRY, PAIR, ordered_pair
-from kithgraph.learning.features import stranger_facts, stranger_features
+from kithgraph.learning.features import STRANGER_FEATURES, stranger_facts
 from kithgraph.learning.training import Predictions, classify_held_out, is_held_out
 from kithgraph.operators.graph import FriendGraph
 from kithgraph.operators.logs import added_entries, distinct_adds
 from kithgraph.operators.timeline import Timeline
 
+AS_PAIR = {"user_id": "user_a", "friend_id": "user_b"}
+AS_ENTRY = {"user_a": "user_id", "user_b": "friend_id"}
+
+# A sender's first add counts as coming after a pause of a whole day.
+OPENING_FEATURES = {
+    **STRANGER_FEATURES,
+    "log_sent_before": "log1p(sent_before)",
+    "log_received_before": "log1p(received_before)",
+    "log_pause": f"log1p(least(pause, {micros(DAY)}) / {micros(SECOND)})",
+}
+
 
 def new_links(
     graph: FriendGraph, profiles: DataFrame, requests: DataFrame, events: DataFrame, as_of: date
@@ -22,41 +33,41 @@ def new_links(
     The log supplies only the outcomes. Every predictor comes from the stored lists and profiles.
     """
     looked_up = requests.where("user_a != user_b").select(PAIR).distinct()
-    added = added_entries(events).toDF(*PAIR, "was_added")
+    added = added_entries(events).withColumnsRenamed(AS_PAIR)
     outcomes = looked_up.join(added, PAIR, "left").fillna({"was_added": False})
     candidates = stranger_facts(graph, profiles, as_of, outcomes)
-    return classify_held_out(candidates, stranger_features(), "was_added", ~is_held_out("user_a"), PAIR)
+    in_training = ~is_held_out("user_a")
+    return classify_held_out(candidates, STRANGER_FEATURES, "was_added", in_training, PAIR)
 
 
 def _openings(events: DataFrame) -> DataFrame:
     """Each pair's first add, from ``user_a`` to ``user_b``, with what the log held before it."""
     one = (F.sum, F.lit(1))
-    sender, receiver = (Timeline.by_time(events, [user], "event_time", "event_id") for user in ENTRY)
+    sender = Timeline.by_time(events, ["user_id"], "event_time", "event_id")
+    receiver = Timeline.by_time(events, ["friend_id"], "event_time", "event_id")
     adds = distinct_adds(events).where("user_id != friend_id")
     adds = sender.before(adds, sent_before=one, last_sent_at=(F.max, F.col("event_time")))
     adds = receiver.before(adds, received_before=one)
-    pause = (F.unix_micros("event_time") - F.unix_micros("last_sent_at")).alias("pause")
+    pause = micros_between("last_sent_at", "event_time").alias("pause")
     opening = F.struct("event_time", "event_id", *ENTRY, "sent_before", "received_before", pause)
+    was_returned = F.expr("min(user_id) != max(user_id) AS was_returned")
     return (
         adds.groupBy(*ordered_pair())
-        .agg(F.min(opening).alias("opening"), (F.min("user_id") != F.max("user_id")).alias("was_returned"))
+        .agg(F.min(opening).alias("opening"), was_returned)
         .select("opening.*", "was_returned")
         .drop("event_time", "event_id")
-        .withColumnsRenamed(dict(zip(ENTRY, PAIR)))
+        .withColumnsRenamed(AS_PAIR)
     )
 
 
-def add_backs(graph: FriendGraph, profiles: DataFrame, events: DataFrame, as_of: date) -> Predictions:
+def add_backs(
+    graph: FriendGraph, profiles: DataFrame, events: DataFrame, as_of: date
+) -> Predictions:
     """``(user_id, friend_id, was_returned, score)``: will a stranger's add be returned?
 
     Predictors from the log look only at events before the add in question.
     """
-    pause_seconds = F.least("pause", F.lit(micros(DAY))) / micros(timedelta(seconds=1))
-    features = {
-        **stranger_features(),
-        "log_sent_before": F.log1p("sent_before"),
-        "log_received_before": F.log1p("received_before"),
-        "log_pause": F.log1p(pause_seconds),
-    }
-    openings = stranger_facts(graph, profiles, as_of, _openings(events)).withColumnsRenamed(dict(zip(PAIR, ENTRY)))
-    return classify_held_out(openings, features, "was_returned", ~is_held_out("user_id"), ENTRY)
+    openings = stranger_facts(graph, profiles, as_of, _openings(events))
+    entries = openings.withColumnsRenamed(AS_ENTRY)
+    in_training = ~is_held_out("user_id")
+    return classify_held_out(entries, OPENING_FEATURES, "was_returned", in_training, ENTRY)

@@ -14,6 +14,24 @@ from kithgraph.operators.ranking import top_per_group
 from kithgraph.operators.skew import skew_join
 from kithgraph.sources.scratch import materialize, save
 
+# Ages enter as offsets from the typical age, so a user without aged friends is taken as typical.
+AGE_FEATURES = {
+    "lower_quartile": "quartiles[0]",
+    "median": "quartiles[1]",
+    "upper_quartile": "quartiles[2]",
+    "mean": "mean",
+    "thin_median": "quartiles[1] / evidence",
+}
+
+STATE_FEATURES = {
+    "share": "strength / total",
+    "log_links": "ln(links)",
+    "log_strength": "ln(strength)",
+    "log_strongest": "ln(strongest)",
+    "log_total": "ln(total)",
+    "log_population": "ln(population)",
+}
+
 
 def _ties(graph: FriendGraph) -> DataFrame:
     """``(user_id, friend_id, strength)`` for each link from both sides.
@@ -21,8 +39,8 @@ def _ties(graph: FriendGraph) -> DataFrame:
     A link is stronger if it is returned, and for every id that both users list.
     """
     linked = graph.pairs.where("user_a != user_b").select(*PAIR, "reciprocal")
-    strength = 1 + F.col("reciprocal").cast("long") + F.col("mutual_count")
-    return both_ways(graph.lists.common_counts(linked)).select(*ENTRY, strength.alias("strength"))
+    ties = both_ways(graph.lists.common_counts(linked))
+    return ties.selectExpr(*ENTRY, "1 + int(reciprocal) + mutual_count AS strength")
 
 
 def ages_from_friends(graph: FriendGraph, profiles: DataFrame, as_of: date) -> Predictions:
@@ -31,38 +49,51 @@ def ages_from_friends(graph: FriendGraph, profiles: DataFrame, as_of: date) -> P
     A regression learns how far to trust the quartiles and mean of the ages around a user. Held-out
     ages are hidden from the start, also as the ages of friends.
     """
-    people = materialize(profiles.select("user_id", plausible_age(as_of).alias("known_age")))
+    known = materialize(profiles.select("user_id", plausible_age(as_of).alias("known_age")))
     in_training = F.col("known_age").isNotNull() & ~is_held_out("user_id")
-    training = people.where(in_training)
-    typical = training.agg(F.median("known_age")).first()[0] or (YOUNGEST + OLDEST) / 2
+    median = known.where(in_training).agg(F.median("known_age")).first()[0]
+    typical = median or (YOUNGEST + OLDEST) / 2
+    people = known.withColumn("offset", F.col("known_age") - typical)
 
-    offset = F.col("known_age") - typical
     around = (
-        graph.hot.join_friend(_ties(graph), training)
+        graph.hot.join_friend(_ties(graph), people.where(in_training))
         .groupBy("user_id")
         .agg(
-            F.percentile(offset, [0.25, 0.5, 0.75], F.col("strength")).alias("quartiles"),
-            (F.sum(offset * F.col("strength")) / F.sum("strength")).alias("mean"),
-            F.sum("strength").alias("evidence"),
+            F.expr("percentile(offset, array(0.25, 0.5, 0.75), strength) AS quartiles"),
+            F.expr("sum(offset * strength) / sum(strength) AS mean"),
+            F.expr("sum(strength) AS evidence"),
         )
     )
-    rows = materialize(people.join(around, "user_id", "left").withColumn("offset", offset))
-    low, median, high = (F.get("quartiles", place) for place in range(3))
-    features = {"low": low, "median": median, "high": high, "mean": F.col("mean"), "thin_median": median / F.col("evidence")}
-    model = fit_regression(rows.where(in_training), features, "offset")
+    rows = materialize(people.join(around, "user_id", "left"))
+    model = fit_regression(rows.where(in_training), AGE_FEATURES, "offset")
 
     predicted = F.least(F.greatest(typical + model.value(), F.lit(YOUNGEST)), F.lit(OLDEST))
     result = save(
         rows.where(~in_training).select("user_id", "known_age", predicted.alias("predicted_age")),
         held_out=F.count("known_age"),
         mean_absolute_error=F.avg(F.abs(F.col("known_age") - F.col("predicted_age"))),
-        error_of_median=F.avg(F.abs(offset)),
+        error_of_median=F.avg(F.abs(F.col("known_age") - typical)),
     )
     return Predictions(result.rows, result.totals)
 
 
+def _state_votes(graph: FriendGraph, residents: DataFrame) -> DataFrame:
+    """One row per user and state among their links, with the columns of ``STATE_FEATURES``."""
+    votes = (
+        graph.hot.join_friend(_ties(graph), residents)
+        .groupBy("user_id", "state", "population")
+        .agg(
+            F.count("*").alias("links"),
+            F.sum("strength").alias("strength"),
+            F.max("strength").alias("strongest"),
+        )
+    )
+    # The window holds one row per state, however many friends a user has.
+    return votes.withColumn("total", F.sum("strength").over(Window.partitionBy("user_id")))
+
+
 def states_from_friends(graph: FriendGraph, profiles: DataFrame) -> Predictions:
-    """``(user_id, known_state, predicted_state)`` for each profile whose state is held out or unknown.
+    """``(user_id, known_state, predicted_state)`` where a profile's state is held out or unknown.
 
     The states around a user are the candidates, and a classifier learns which one to pick. A user
     with no located friend gets the most populous state. Held-out states are hidden from the start.
@@ -70,30 +101,23 @@ def states_from_friends(graph: FriendGraph, profiles: DataFrame) -> Predictions:
     states = known_states(profiles)
     training = materialize(states.where(~is_held_out("user_id")))
     populations = training.groupBy("state").agg(F.count("*").alias("population"))
-    largest = populations.agg(F.min_by("state", F.struct(-F.col("population"), "state"))).first()[0]
+    largest = populations.agg(F.expr("min_by(state, struct(-population, state))")).first()[0]
 
-    votes = (
-        graph.hot.join_friend(_ties(graph), skew_join(training, populations, "state"))
-        .groupBy("user_id", "state", "population")
-        .agg(F.count("*").alias("links"), F.sum("strength").alias("strength"), F.max("strength").alias("strongest"))
-    )
-    # The window holds one row per state, however many friends a user has.
-    votes = materialize(votes.withColumn("total", F.sum("strength").over(Window.partitionBy("user_id"))))
-    features = {
-        "share": F.col("strength") / F.col("total"),
-        **{f"log_{name}": F.log(name) for name in ("links", "strength", "strongest", "total", "population")},
-    }
-    examples = votes.join(training.toDF("user_id", "home"), "user_id").withColumn("is_home", F.expr("state = home"))
-    model = fit_classifier(examples, features, "is_home")
-
-    chosen = top_per_group(votes.withColumn("score", model.value()), ["user_id"], [F.desc("score"), F.desc("strength"), "state"], 1)
-    rows = (
+    votes = materialize(_state_votes(graph, skew_join(training, populations, "state")))
+    examples = votes.join(training.withColumnRenamed("state", "home"), "user_id")
+    labelled = examples.withColumn("is_home", F.expr("state = home"))
+    model = fit_classifier(labelled, STATE_FEATURES, "is_home")
+
+    best_first = [F.desc("score"), F.desc("strength"), "state"]
+    chosen = top_per_group(votes.withColumn("score", model.value()), ["user_id"], best_first, 1)
+    predicted = F.coalesce("state", F.lit(largest)).alias("predicted_state")
+    result = save(
         profiles.select("user_id")
-        .join(states.toDF("user_id", "known_state"), "user_id", "left")
+        .join(states.withColumnRenamed("state", "known_state"), "user_id", "left")
         .where(F.col("known_state").isNull() | is_held_out("user_id"))
         .join(chosen, "user_id", "left")
-        .select("user_id", "known_state", F.coalesce("state", F.lit(largest)).alias("predicted_state"))
+        .select("user_id", "known_state", predicted),
+        held_out=F.count("known_state"),
+        accuracy=F.expr("avg(int(known_state = predicted_state))"),
     )
-    is_right = (F.col("known_state") == F.col("predicted_state")).cast("int")
-    result = save(rows, held_out=F.count("known_state"), accuracy=F.avg(is_right))
     return Predictions(result.rows, result.totals)

@@ -12,52 +12,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.functions.ids import ENTRY, PAIR, ordered_pair
-from kithgraph.operators.lists import Messenger, SlicedLists
+from kithgraph.operators.lists import SlicedLists, as_entries
 from kithgraph.operators.skew import HotKeys
-from kithgraph.sources.scratch import materialize
+from kithgraph.sources.scratch import materialize, save
+from kithgraph.sources.sizes import is_small
 
 
 def both_ways(pairs: DataFrame) -> DataFrame:
     """Each pair as two ``(user_id, friend_id)`` rows, with its other columns."""
-    sides = F.array(
-        F.struct(F.col("user_a").alias("user_id"), F.col("user_b").alias("friend_id")),
-        F.struct(F.col("user_b").alias("user_id"), F.col("user_a").alias("friend_id")),
-    )
-    return pairs.select(F.inline(sides), *(name for name in pairs.columns if name not in PAIR))
-
-
-def reverse(entries: DataFrame) -> DataFrame:
-    """The entries seen from the listed user: ``friend_id`` lists ``user_id``."""
-    return entries.select(F.col("friend_id").alias("user_id"), F.col("user_id").alias("friend_id"))
+    others = [name for name in pairs.columns if name not in PAIR]
+    sides = "inline(array(struct(user_a, user_b), struct(user_b AS user_a, user_a AS user_b)))"
+    return pairs.selectExpr(f"{sides} AS (user_id, friend_id)", *others)
 
 
 def users_in(pairs: DataFrame) -> DataFrame:
     """The distinct ``user_id`` values on either side of ``pairs``."""
-    return pairs.select(F.explode(F.array(*PAIR)).alias("user_id")).distinct()
+    return pairs.selectExpr("explode(array(user_a, user_b)) AS user_id").distinct()
 
 
 class FriendGraph:
     """Who lists whom. Each view is built on first use and then shared.
 
     Args:
-        rows: ``(user_id, friend_id)``, cheap to read more than once. Rows may repeat, and a null
-            ``friend_id`` only says that the user exists.
+        source: ``(user_id, friends)`` arrays or ``(user_id, friend_id)`` entries, cheap to read
+            more than once. A user may have many rows, and ids may repeat or be null.
         hot: the hubs, if they are known already.
     """
 
-    def __init__(self, rows: DataFrame, hot: HotKeys | None = None):
-        self.rows = rows.select(ENTRY)
-        self.listed = self.rows.where(F.col("friend_id").isNotNull())
+    def __init__(self, source: DataFrame, hot: HotKeys | None = None):
+        self.source = source
+        self.spark = source.sparkSession
         self._known_hot = hot
 
-    @classmethod
-    def from_lists(cls, friend_lists: DataFrame) -> FriendGraph:
-        """The graph of a ``(user_id, friends)`` table, in which a list may span several rows."""
-        return cls(friend_lists.select("user_id", F.explode_outer("friends").alias("friend_id")))
-
     def lists_of(self, users: DataFrame) -> FriendGraph:
         """The lists of some distinct users only: enough to answer questions about their pairs."""
-        kept = self.hot.join(self.listed, users.select("user_id"), "user_id", "left_semi")
+        users = users.select("user_id")
+        if is_small(self.source):
+            return FriendGraph(self.source.join(users, "user_id", "left_semi"), self.hot)
+        kept = self.hot.join(self.source, save(users).lookup, "user_id", "left_semi")
         return FriendGraph(materialize(kept), self.hot)
 
     @cached_property
@@ -65,12 +57,22 @@ class FriendGraph:
         """The users who list, or are listed by, too many others for one task."""
         return HotKeys.find(self.listed, *ENTRY) if self._known_hot is None else self._known_hot
 
+    @cached_property
+    def owners(self) -> DataFrame:
+        """``user_id`` of everyone who has a list, even an empty one, with repeats."""
+        return self.source.select("user_id")
+
     @cached_property
     def users(self) -> DataFrame:
-        """``user_id``: everyone who has a list or is in one."""
-        ids = self.rows.select(F.explode(F.array(*ENTRY)).alias("user_id"))
+        """``user_id``: everyone who has a list or is in one, once."""
+        ids = as_entries(self.source).selectExpr("explode(array(user_id, friend_id)) AS user_id")
         return ids.dropna().distinct()
 
+    @cached_property
+    def listed(self) -> DataFrame:
+        """``(user_id, friend_id)`` with repeats, which costs no shuffle."""
+        return as_entries(self.source).where("friend_id IS NOT NULL")
+
     @cached_property
     def entries(self) -> DataFrame:
         """``(user_id, friend_id)``, each once."""
@@ -82,8 +84,8 @@ class FriendGraph:
         return (
             self.listed.groupBy(*ordered_pair())
             .agg(
-                F.bool_or(F.col("user_id") <= F.col("friend_id")).alias("a_lists_b"),
-                F.bool_or(F.col("user_id") >= F.col("friend_id")).alias("b_lists_a"),
+                F.expr("bool_or(user_id <= friend_id) AS a_lists_b"),
+                F.expr("bool_or(user_id >= friend_id) AS b_lists_a"),
             )
             .withColumn("reciprocal", F.expr("a_lists_b AND b_lists_a AND user_a != user_b"))
         )
@@ -91,12 +93,10 @@ class FriendGraph:
     @cached_property
     def links(self) -> DataFrame:
         """``(user_id, friend_id, lists, is_listed)``: each pair of two users from both sides."""
-        is_a = F.col("user_id") < F.col("friend_id")
-        forward, backward = F.col("a_lists_b"), F.col("b_lists_a")
-        return both_ways(self.pairs.where("user_a != user_b")).select(
+        return both_ways(self.pairs.where("user_a != user_b")).selectExpr(
             *ENTRY,
-            F.when(is_a, forward).otherwise(backward).alias("lists"),
-            F.when(is_a, backward).otherwise(forward).alias("is_listed"),
+            "if(user_id < friend_id, a_lists_b, b_lists_a) AS lists",
+            "if(user_id < friend_id, b_lists_a, a_lists_b) AS is_listed",
         )
 
     @cached_property
@@ -114,15 +114,10 @@ class FriendGraph:
         """``(user_id, friend_count)`` for the users who have a friend."""
         return self.friends.groupBy("user_id").agg(F.count("*").alias("friend_count"))
 
-    @cached_property
-    def list_sizes(self) -> DataFrame:
-        """``(user_id, list_size)`` for the users who list someone."""
-        return self.entries.groupBy("user_id").agg(F.count("*").alias("list_size"))
-
     @cached_property
     def lists(self) -> SlicedLists:
         """Everyone's list as written, with one-way entries and own ids."""
-        return SlicedLists(self.listed, self.hot)
+        return SlicedLists(self.source, self.hot)
 
     @cached_property
     def friend_sets(self) -> SlicedLists:
@@ -130,12 +125,7 @@ class FriendGraph:
         return SlicedLists(self.friends, self.hot)
 
     @cached_property
-    def to_friends(self) -> Messenger:
-        """Sends values from each user to their friends."""
-        return Messenger(self.friends, self.hot)
-
-    @cached_property
-    def to_friends_and_self(self) -> Messenger:
-        """Sends values from each user who has a friend to their friends and to themselves."""
-        own = self.friend_counts.select("user_id", F.col("user_id").alias("friend_id"))
-        return Messenger(self.friends.unionByName(own), self.hot)
+    def neighbourhoods(self) -> SlicedLists:
+        """Everyone who has a friend, together with their friends."""
+        own = self.friend_counts.selectExpr("user_id", "user_id AS friend_id")
+        return SlicedLists(self.friends.unionByName(own), self.hot)

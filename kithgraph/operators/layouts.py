@@ -1,4 +1,4 @@
-"""The line layouts of the text reports, from typed rows to ``(result_key, result_value)`` and back.
+"""The layouts of the text reports, from typed rows to ``(result_key, result_value)`` and back.
 
 ======================  =========  ==============================================
 Report                  Key        Value
@@ -17,6 +17,11 @@ from kithgraph.functions.ids import PAIR
 from kithgraph.operators.profiles import HOME
 
 
+def joined_ids_text(ids: str) -> Column:
+    """The ids of an array with commas between them, as an adjacency line holds them."""
+    return F.array_join(F.col(ids).cast("array<string>"), ",")
+
+
 def id_list_text(ids: str) -> Column:
     """Each id of an array followed by a comma."""
     return F.concat_ws(",", F.col(ids).cast("array<string>"), F.lit(""))

@@ -1,169 +1,288 @@
-"""Friend lists as arrays of bounded size, and their intersection for many pairs at once."""
+"""Friend lists as arrays of bounded size, and their intersection for many pairs at once.
 
-from pyspark.sql import DataFrame
+A *source* is a table of ``(user_id, friends)`` arrays or of ``(user_id, friend_id)`` entries. In
+either form a user may have any number of rows, and ids may repeat or be null.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kithgraph.functions.ids import ENTRY, hash_bucket
+from kithgraph.functions.ids import ENTRY, PAIR, hash_bucket, ordered_pair
 from kithgraph.operators.skew import HotKeys
-from kithgraph.settings import SLICE_SIZE
-from kithgraph.sources.scratch import materialize
+from kithgraph.settings import LONG_LIST_IDS, SLICE_IDS
+from kithgraph.sources.scratch import save
+from kithgraph.sources.sizes import is_small
+
+LENGTHS = ["length_a", "length_b"]
+
+
+def _holds_arrays(source: DataFrame) -> bool:
+    return "friends" in source.columns
+
+
+def as_entries(source: DataFrame) -> DataFrame:
+    """``(user_id, friend_id)``, with a null ``friend_id`` for a row that lists nobody."""
+    if _holds_arrays(source):
+        return source.selectExpr("user_id", "explode_outer(friends) AS friend_id")
+    return source.select(ENTRY)
+
+
+def _merged_ids(source: DataFrame) -> Column:
+    """An aggregate: the distinct non-null ids of a group, ascending."""
+    if _holds_arrays(source):
+        return F.expr("sort_array(array_except(flatten(collect_set(friends)), array(NULL)))")
+    return F.expr("sort_array(collect_set(friend_id))")
+
+
+@dataclass(frozen=True)
+class Slicing:
+    """The rule that places an id in a list of a given ``length``: by hash, if the list is long."""
+
+    long_list_ids: int
+    slice_ids: int
+
+    @classmethod
+    def of(cls, spark: SparkSession) -> Slicing:
+        """The rule that the session sets for friend lists."""
+        return cls(LONG_LIST_IDS.get(spark), SLICE_IDS.get(spark))
+
+    @property
+    def is_long(self) -> str:
+        """SQL for whether the list is cut at all."""
+        return f"length > {self.long_list_ids}"
+
+    @property
+    def slices(self) -> Column:
+        """How many slices the list has."""
+        return F.expr(f"if({self.is_long}, ceil(length / {self.slice_ids}), 1)")
+
+    def route(self, rows: DataFrame, ids: str) -> DataFrame:
+        """Add the ``slice`` where an array belongs; bound for a long list, it goes id by id."""
+        pieces = f"if({self.is_long}, transform({ids}, id -> array(id)), array({ids}))"
+        routed = rows.withColumn(ids, F.expr(f"explode_outer({pieces})"))
+        return routed.withColumn("slice", hash_bucket(self.slices, F.get(ids, 0)))
+
+    def cut(self, source: DataFrame, hot: HotKeys) -> DataFrame:
+        """``(user_id, length, slice, members)``, one row per slice of each user's list."""
+        listed = F.sum(F.array_size("friends")) if _holds_arrays(source) else F.count("friend_id")
+        if is_small(source):
+            length = listed.over(Window.partitionBy("user_id"))
+            measured = source.withColumn("length", length)
+        else:
+            lengths = source.groupBy("user_id").agg(listed.alias("length"))
+            long_lists = save(lengths.where(self.is_long))
+            measured = hot.join(source, long_lists.lookup, "user_id", "left")
+
+        if _holds_arrays(source):
+            placed = self.route(measured, "friends")
+        else:
+            placed = measured.withColumn("slice", hash_bucket(self.slices, "friend_id"))
+        return (
+            placed.groupBy("user_id", "length", "slice")
+            .agg(_merged_ids(source).alias("members"))
+            .withColumn("length", F.expr(f"if({self.is_long}, length, size(members))"))
+        )
+
+
+def pack_lists(source: DataFrame, split_long_lists: bool = False) -> DataFrame:
+    """``(user_id, friends)`` with ascending distinct ids.
+
+    Each user gets one row, unless ``split_long_lists`` spreads a long list over several rows of
+    bounded size. Every reader in this library accepts both forms.
+    """
+    if split_long_lists:
+        slices = Slicing.of(source.sparkSession).cut(source, HotKeys.find(source, "user_id"))
+        return slices.selectExpr("user_id", "members AS friends")
+    return source.groupBy("user_id").agg(_merged_ids(source).alias("friends"))
 
 
 class SlicedLists:
-    """Each user's distinct ids in ``(user_id, friend_id)`` entries, which may repeat.
+    """The clean lists of a source, saved once in scratch space.
 
     An ordinary list is one array. A long list is cut by the hash of its ids into as many slices as
     it needs, so no row or task ever holds a hub's whole list, and the slice in which an id would
     lie is known without looking.
 
+    The methods about pairs take distinct rows with ``user_a`` and ``user_b``, and carry any other
+    columns along. Their ``hot`` names the users who are in very many of the pairs, if those are
+    not the hubs of the lists.
+
     Attributes:
-        rows: ``(user_id, slices, slice, members)``, one row per slice.
+        rows: ``(user_id, length, slice, members)``. The length of an ordinary list is exact; that
+            of a long one includes its repeats.
     """
 
-    def __init__(self, entries: DataFrame, hot: HotKeys):
+    def __init__(self, source: DataFrame, hot: HotKeys):
         self._hot = hot
-        needed = F.ceil(F.count("*") / SLICE_SIZE.get(entries.sparkSession))
-        self._long_lists = materialize(
-            entries.groupBy("user_id").agg(needed.cast("int").alias("slices")).where("slices > 1")
-        )
-        self.rows = (
-            hot.join(entries.select(ENTRY), self._long_lists, "user_id", "left")
-            .fillna({"slices": 1})
-            .groupBy("user_id", "slices", hash_bucket(F.col("slices"), "friend_id").alias("slice"))
-            .agg(F.collect_set("friend_id").alias("members"))
-        )
+        self._slicing = Slicing.of(source.sparkSession)
+        any_long = F.bool_or(F.expr(self._slicing.is_long))
+        saved = save(self._slicing.cut(source, hot), any_long=any_long)
+        self._any_long = bool(saved.totals["any_long"])
+        self.rows = saved.rows
+
+    def entries(self) -> DataFrame:
+        """``(user_id, friend_id)``, each once."""
+        return self.rows.selectExpr("user_id", "explode(members) AS friend_id")
 
-    def expand(self, users: DataFrame, hot: HotKeys) -> DataFrame:
-        """Repeat each row once per ``friend_id`` in the list of its ``user_id``.
+    def sizes(self, name: str = "list_size") -> DataFrame:
+        """Each user with the exact number of ids in their list, if there are any."""
+        filled = self.rows.where("size(members) > 0")
+        if not self._any_long:
+            return filled.selectExpr("user_id", f"length AS {name}")
+        return filled.groupBy("user_id").agg(F.expr(f"sum(size(members)) AS {name}"))
 
-        This stays balanced even if a user has a long list and is also ``hot`` among the rows.
+    def linked_pairs(self) -> DataFrame:
+        """``(user_a, user_b, reciprocal, length_a, length_b)`` wherever either lists the other.
+
+        The lengths travel with the entries, which spares the methods below from looking them up.
+        Unless two users list each other both are 0, so the pair has nothing in common.
         """
-        every_slice = (
-            hot.join(users, self._long_lists, "user_id", "left")
-            .fillna({"slices": 1})
-            .withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+        return (
+            self.rows.selectExpr("user_id", "length", "explode(members) AS friend_id")
+            .groupBy(*ordered_pair())
+            .agg(
+                F.expr("count(*) = 2 AS reciprocal"),
+                F.expr("max(if(user_id < friend_id, length, 0)) AS length_a"),
+                F.expr("max(if(user_id > friend_id, length, 0)) AS length_b"),
+            )
+            .selectExpr(*PAIR, "reciprocal", *(f"if(reciprocal, {n}, 0) AS {n}" for n in LENGTHS))
         )
-        return self._fetch(every_slice, hot).select(*users.columns, F.explode("members").alias("friend_id"))
 
-    def align(self, pairs: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    def send(self, values: DataFrame) -> DataFrame:
+        """Copy the few rows of each ``user_id`` to every id in their list.
+
+        In the result ``user_id`` is the receiver and ``sender`` the list's owner. Only one row per
+        slice is joined, not one per entry, which is what makes iterating over the graph cheap.
+        """
+        payload = [name for name in values.columns if name != "user_id"]
+        found = self._hot.join(self.rows.select("user_id", "members"), values, "user_id")
+        return found.selectExpr("user_id AS sender", *payload, "explode(members) AS user_id")
+
+    def attach(self, rows: DataFrame, hot: HotKeys) -> DataFrame:
+        """Repeat each row with the ``members`` of every slice of its ``user_id``'s list.
+
+        Unlike :meth:`send`, this stays balanced if a user is also ``hot`` among the rows.
+        """
+        if not self._any_long:
+            return hot.join(rows, self.rows.select("user_id", "members"), "user_id")
+        measured = hot.join(rows, self._lengths(), "user_id")
+        return self._every_slice(measured, hot).drop("length", "slice")
+
+    def with_lengths(self, pairs: DataFrame, hot: HotKeys) -> DataFrame:
+        """Add ``length_a`` and ``length_b``, which are 0 for a user without a list."""
+        return hot.join_both(pairs, self._lengths(), "left").fillna(0, LENGTHS)
+
+    def side_by_side(self, pairs: DataFrame, hot: HotKeys | None = None) -> DataFrame:
         """Bring both lists to each pair, as rows of two arrays: ``friends_a`` and ``friends_b``.
 
         Two ordinary lists meet whole in one row. Against a long list, each id of the shorter list
-        visits the one slice that could hold it, so a pair costs as much as its shorter list. Every
-        pair gets at least one row, and each common id lies in both arrays of exactly one of them.
-
-        Args:
-            pairs: distinct rows with ``user_a`` and ``user_b``; other columns are carried along.
-            hot: the users who are in very many of the pairs, if not the hubs of the lists.
+        visits the one slice that could hold it. Only the shorter list ever travels, so a pair costs
+        as much as that list. Every pair gets at least one row, and each common id lies in both
+        arrays of exactly one of them.
         """
-        a_is_longer = F.col("user_id") == F.col("user_a")
-        probe, members = F.col("probe"), F.col("members")
-        return self._probe(pairs, hot).select(
-            *pairs.columns,
-            F.sort_array(F.when(a_is_longer, members).otherwise(probe)).alias("friends_a"),
-            F.sort_array(F.when(a_is_longer, probe).otherwise(members)).alias("friends_b"),
+        return self._meet(pairs, hot).selectExpr(
+            *_carried(pairs),
+            "if(user_id = user_a, members, probe) AS friends_a",
+            "if(user_id = user_a, probe, members) AS friends_b",
         )
 
-    def common_ids(
-        self, pairs: DataFrame, hot: HotKeys | None = None, keep_pairs: bool = False
+    def common_ids(self, pairs: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+        """One row per pair and ``friend_id`` in both its lists."""
+        pieces = self._intersect(pairs, hot)
+        return pieces.selectExpr(*_carried(pairs), "explode(common) AS friend_id")
+
+    def common_ids_outer(
+        self, pairs: DataFrame, per_user: DataFrame, hot: HotKeys | None = None
     ) -> DataFrame:
-        """One row per pair and ``friend_id`` in both its lists.
+        """:meth:`common_ids` with each friend's columns of ``per_user``, null if they have none.
 
-        With ``keep_pairs``, rows with a null ``friend_id`` ensure that every pair appears.
+        Rows with a null ``friend_id`` ensure that every pair appears.
         """
-        explode = F.explode_outer if keep_pairs else F.explode
-        return self._intersect(pairs, hot).select(*pairs.columns, explode("common").alias("friend_id"))
+        # Those rows look up a key of their own that matches nobody, so they do not pile up on null.
+        lookups = (
+            self._intersect(pairs, hot)
+            .selectExpr(*_carried(pairs), "explode_outer(common) AS friend_id")
+            .selectExpr(
+                "*",
+                "coalesce(friend_id, xxhash64(user_a, user_b)) AS user_id",
+                "friend_id IS NOT NULL AS is_friend",
+            )
+        )
+        key = ["user_id", "is_friend"]
+        friends = per_user.withColumn("is_friend", F.lit(True))
+        found = self._hot.join(lookups, friends, key, "left", self._hot.parts_of("user_id"))
+        return found.drop(*key)
 
     def common_counts(self, pairs: DataFrame, hot: HotKeys | None = None) -> DataFrame:
         """Each pair with ``mutual_count``, the number of ids in both its lists."""
-        total = F.sum(F.size("common")).alias("mutual_count")
-        return self._intersect(pairs, hot).groupBy(*pairs.columns).agg(total)
+        pieces = self._intersect(pairs, hot)
+        if not self._any_long:
+            return pieces.selectExpr(*_carried(pairs), "bigint(size(common)) AS mutual_count")
+        return pieces.groupBy(_carried(pairs)).agg(F.expr("sum(size(common)) AS mutual_count"))
 
     def common_arrays(self, pairs: DataFrame, hot: HotKeys | None = None) -> DataFrame:
         """Each pair with ``mutual_friends``, the ascending array of the ids in both its lists."""
-        merged = F.sort_array(F.flatten(F.collect_list("common"))).alias("mutual_friends")
-        return self._intersect(pairs, hot).groupBy(*pairs.columns).agg(merged)
+        pieces = self._intersect(pairs, hot)
+        if not self._any_long:
+            return pieces.withColumnRenamed("common", "mutual_friends")
+        filled = "collect_list(common) FILTER (WHERE size(common) > 0)"
+        merged = F.expr(f"sort_array(flatten({filled})) AS mutual_friends")
+        return pieces.groupBy(_carried(pairs)).agg(merged)
 
     def _intersect(self, pairs: DataFrame, hot: HotKeys | None) -> DataFrame:
         # Scanning for a single id is much cheaper than building the hash sets of an intersection.
-        common = (
-            F.when(F.size("probe") != 1, F.array_intersect("members", "probe"))
-            .when(F.array_contains("members", F.get("probe", 0)), F.col("probe"))
-            .otherwise(F.array())
-        )
-        return self._probe(pairs, hot).select(*pairs.columns, common.alias("common"))
+        common = """CASE
+            WHEN size(probe) != 1 THEN array_intersect(members, probe)
+            WHEN array_contains(members, probe[0]) THEN probe
+            ELSE array() END AS common"""
+        return self._meet(pairs, hot).selectExpr(*_carried(pairs), common)
 
-    def _probe(self, pairs: DataFrame, hot: HotKeys | None) -> DataFrame:
-        """The pairs with ids of the shorter list as ``probe`` and of the longer as ``members``."""
+    def _meet(self, pairs: DataFrame, hot: HotKeys | None) -> DataFrame:
+        """Each pair with ids of its shorter list as ``probe``, and of the longer as ``members``."""
         hot = self._hot if hot is None else hot
-        a_is_shorter = F.col("slices_a") <= F.col("slices_b")
-        fewer_slices = F.least("slices_a", "slices_b")
-        to_shorter = (
-            hot.join_both(pairs, self._long_lists, "left")
-            .fillna({"slices_a": 1, "slices_b": 1})
-            .select(
-                *pairs.columns,
-                F.when(a_is_shorter, F.col("user_b")).otherwise(F.col("user_a")).alias("longer"),
-                F.greatest("slices_a", "slices_b").alias("longer_slices"),
-                F.when(a_is_shorter, F.col("user_a")).otherwise(F.col("user_b")).alias("user_id"),
-                fewer_slices.alias("slices"),
-                F.explode(F.sequence(F.lit(0), fewer_slices - 1)).alias("slice"),
-            )
+        carried = _carried(pairs)
+        if carried == pairs.columns:
+            pairs = self.with_lengths(pairs, hot)
+        at_shorter = pairs.selectExpr(
+            *carried,
+            "if(length_a <= length_b, user_a, user_b) AS user_id",
+            "least(length_a, length_b) AS length",
+            "if(length_a <= length_b, user_b, user_a) AS longer_id",
+            "greatest(length_a, length_b) AS longer_length",
         )
-        single = F.col("single")
-        to_longer = (
-            self._fetch(to_shorter, hot)
-            .withColumn("single", F.explode_outer(F.when(F.col("longer_slices") > 1, F.col("members"))))
-            .select(
-                *pairs.columns,
-                F.col("longer").alias("user_id"),
-                F.col("longer_slices").alias("slices"),
-                hash_bucket(F.col("longer_slices"), single).alias("slice"),
-                F.when(single.isNull(), F.col("members")).otherwise(F.array(single)).alias("probe"),
-            )
+        at_longer = self._every_slice(at_shorter, hot).selectExpr(
+            *carried, "longer_id AS user_id", "longer_length AS length", "members AS probe"
         )
-        return self._fetch(to_longer, hot)
+        if self._any_long:
+            routed = self._slicing.route(at_longer, "probe")
+            at_longer = routed.withColumn("probe", F.expr("coalesce(probe, array())"))
+        return self._fetch(at_longer, hot)
 
-    def _fetch(self, wanted: DataFrame, hot: HotKeys) -> DataFrame:
-        """Add the ``members`` of the slice that each row names; empty if there is no such slice."""
-        # A long list is spread by its slices already, so it needs that many fewer copies.
-        copies = F.when(hot.holds("user_id"), F.ceil(hot.parts / F.col("slices"))).otherwise(1)
-        found = hot.join(wanted, self.rows, ["user_id", "slices", "slice"], "left", parts=copies)
-        return found.withColumn("members", F.coalesce("members", F.array()))
+    def _lengths(self) -> DataFrame:
+        lengths = self.rows.select("user_id", "length")
+        return lengths.distinct() if self._any_long else lengths
 
+    def _every_slice(self, rows: DataFrame, hot: HotKeys) -> DataFrame:
+        if self._any_long:
+            slices = F.sequence(F.lit(0), self._slicing.slices - 1)
+            rows = rows.withColumn("slice", F.explode(slices))
+        return self._fetch(rows, hot)
 
-class Messenger:
-    """Passes per-user values along lists, as iterative algorithms do again and again.
+    def _fetch(self, rows: DataFrame, hot: HotKeys) -> DataFrame:
+        """Add the ``members`` that each row names. They are empty if the row's length is 0."""
+        if self._any_long:
+            # A long list is spread by its slices already, so it needs that many fewer copies.
+            copies = F.ceil(hot.parts_of("user_id") / self._slicing.slices)
+            found = hot.join(rows, self.rows, ["user_id", "length", "slice"], "left", copies)
+        else:
+            copies = hot.parts_of("user_id")
+            found = hot.join(rows, self.rows.drop("slice"), ["user_id", "length"], "left", copies)
+        return found.withColumn("members", F.expr("coalesce(members, array())"))
 
-    The lists are saved once as slices, so a pass joins one row per slice and not one per entry.
-    """
-
-    def __init__(self, entries: DataFrame, hot: HotKeys):
-        self._hot = hot
-        self._slices = materialize(SlicedLists(entries, hot).rows.drop("slices"))
-
-    def send(self, values: DataFrame) -> DataFrame:
-        """Copy each ``user_id``'s rows to every id in their list.
-
-        In the result ``user_id`` is the receiver and ``sender`` the list's owner.
-        """
-        payload = [name for name in values.columns if name != "user_id"]
-        return (
-            self._hot.join(self._slices, values, "user_id")
-            .withColumnRenamed("user_id", "sender")
-            .select("sender", *payload, F.explode("members").alias("user_id"))
-        )
-
-
-def pack_lists(entries: DataFrame, split_long_lists: bool = False) -> DataFrame:
-    """``(user_id, friends)`` with ascending distinct ids. A null entry stands for an empty list.
 
-    Each user gets one row, unless ``split_long_lists`` spreads a long list over several rows of
-    bounded size. Every reader in this library accepts both forms.
-    """
-    entries = entries.select(ENTRY)
-    if split_long_lists:
-        lists = SlicedLists(entries, HotKeys.find(entries, "user_id")).rows
-    else:
-        lists = entries.groupBy("user_id").agg(F.collect_set("friend_id").alias("members"))
-    return lists.select("user_id", F.sort_array("members").alias("friends"))
+def _carried(pairs: DataFrame) -> list[str]:
+    return [name for name in pairs.columns if name not in LENGTHS]

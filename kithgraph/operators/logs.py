@@ -33,12 +33,6 @@ def added_entries(events: DataFrame) -> DataFrame:
     return events.where(is_add()).select(*ENTRY, F.lit(True).alias("was_added")).distinct()
 
 
-def last_changes(events: DataFrame) -> DataFrame:
-    """The row of :func:`list_changes` that decides each entry: the last by time, then by id."""
-    newest_first = [F.desc("event_time"), F.desc("event_id")]
-    return top_per_group(list_changes(events), ENTRY, newest_first, 1).drop("place")
-
-
 def last_updates(updates: DataFrame) -> DataFrame:
     """The profile update that decides each user: the last by time, then by id."""
     newest_first = [F.desc("changed_at"), F.desc("update_id")]

@@ -4,46 +4,60 @@ Only users who list each other share anything. A one-way pair, or a user paired
 keeps its row with an empty answer. Two users who are not linked at all get no row.
 """
 
+from __future__ import annotations
+
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.functions.ids import PAIR
 from kithgraph.operators.graph import FriendGraph, users_in
 from kithgraph.operators.profiles import labels
-from kithgraph.sources.scratch import materialize
+from kithgraph.sources.scratch import materialize_if_large, save
+from kithgraph.sources.sizes import broadcast_if_few
+
+
+def labels_by_id() -> Column:
+    """An aggregate: the non-null ``friend_label`` values of a group in order of ``friend_id``."""
+    found = "collect_list(struct(friend_id, friend_label)) FILTER (WHERE friend_label IS NOT NULL)"
+    return F.expr(f"sort_array({found}).friend_label")
 
 
 class MutualFriends:
     """Answers for every linked pair of ``graph``, or for those among ``wanted``.
 
     Args:
-        wanted: distinct ``user_a <= user_b`` pairs. Only their users' lists are then shuffled.
-
-    Attributes:
-        pairs: the pairs that get an answer, as in :attr:`FriendGraph.pairs`.
+        wanted: distinct ``user_a <= user_b`` pairs.
     """
 
     def __init__(self, graph: FriendGraph, wanted: DataFrame | None = None):
-        if wanted is None:
-            self.pairs = graph.pairs
-        else:
-            graph = graph.lists_of(users_in(wanted))
-            self.pairs = materialize(graph.pairs.join(wanted, PAIR, "left_semi"))
         self._graph = graph
-        self._friends = self.pairs.where("reciprocal").select(PAIR)
+        self._pairs = graph.lists.linked_pairs()
+        if wanted is not None:
+            self._pairs = self._pairs.join(wanted, PAIR, "left_semi")
+
+    @classmethod
+    def on_request(cls, graph: FriendGraph, wanted: DataFrame) -> MutualFriends:
+        """Answers for the ``wanted`` pairs, for which only their own users' lists are built."""
+        wanted = materialize_if_large(wanted)
+        return cls(graph.lists_of(users_in(wanted)), wanted)
 
     def counts(self) -> DataFrame:
         """``(user_a, user_b, mutual_count)``."""
-        return self._completed(self._graph.lists.common_counts(self._friends), mutual_count=F.lit(0))
+        return self._graph.lists.common_counts(self._pairs.drop("reciprocal"))
+
+    def friendship_counts(self) -> DataFrame:
+        """The rows of :meth:`counts` for the users who list each other."""
+        return self._graph.lists.common_counts(self._pairs.where("reciprocal").drop("reciprocal"))
 
     def arrays(self) -> DataFrame:
         """``(user_a, user_b, mutual_friends)``, the ids ascending."""
-        found = self._graph.lists.common_arrays(self._friends)
-        return self._completed(found, mutual_friends=F.array())
+        return self._graph.lists.common_arrays(self._pairs.drop("reciprocal"))
 
     def ids(self) -> DataFrame:
         """``(user_a, user_b, friend_id)``, one row per common friend."""
-        return self._graph.lists.common_ids(self._friends)
+        return self._graph.lists.common_ids(self._pairs.where("reciprocal").drop("reciprocal"))
 
     def described(self, per_user: DataFrame) -> DataFrame:
         """The rows of :meth:`ids` whose friend is in ``per_user``, with the columns found there."""
@@ -51,29 +65,40 @@ class MutualFriends:
         return found.select(*PAIR, *(name for name in found.columns if name not in PAIR))
 
     def labelled(self, profiles: DataFrame) -> DataFrame:
-        """``(user_a, user_b, mutual_count, friend_labels)``.
+        """``(user_a, user_b, reciprocal, mutual_count, friend_labels)``.
 
         The labels are those of the common friends who have a profile, in order of their ids.
         """
-        common = self._graph.lists.common_ids(self._friends, keep_pairs=True)
-        # Placeholder rows look up a user of their own pair, so that they do not pile up on null.
-        probes = common.select(
-            *PAIR,
-            F.col("friend_id").isNotNull().alias("is_common"),
-            F.coalesce("friend_id", "user_a").alias("friend_id"),
+        return (
+            self._graph.lists.common_ids_outer(self._pairs, labels(profiles))
+            .groupBy(*PAIR, "reciprocal")
+            .agg(F.count("friend_id").alias("mutual_count"), labels_by_id().alias("friend_labels"))
         )
-        has_label = F.col("is_common") & F.col("friend_label").isNotNull()
-        by_id = F.sort_array(F.collect_list(F.when(has_label, F.struct("friend_id", "friend_label"))))
-        found = (
-            self._graph.hot.join_friend(probes, labels(profiles), "left")
-            .groupBy(PAIR)
-            .agg(
-                F.count_if("is_common").alias("mutual_count"),
-                by_id["friend_label"].alias("friend_labels"),
-            )
-        )
-        return self._completed(found, mutual_count=F.lit(0), friend_labels=F.array())
 
-    def _completed(self, found: DataFrame, **empty: Column) -> DataFrame:
-        """``found`` for the pairs of friends, and the ``empty`` answer for all other pairs."""
-        return found.unionByName(self.pairs.where("NOT reciprocal").select(PAIR).withColumns(empty))
+
+@dataclass(frozen=True)
+class Comparison:
+    """Whether two users are linked, and their common friends as ``user_id`` rows."""
+
+    is_linked: bool
+    common: DataFrame
+
+
+def compare_users(graph: FriendGraph, one: int, other: int) -> Comparison:
+    """Compare the lists of two given users, in one scan that shuffles only their own entries.
+
+    The common friends come marked for broadcast if they are few, so that looking them up in a
+    large table does not shuffle it.
+    """
+    owner, friend = F.col("user_id"), F.col("friend_id")
+    by_one, by_other = F.col("by_one"), F.col("by_other")
+    listed = save(
+        graph.listed.where(owner.isin(one, other))
+        .groupBy("friend_id")
+        .agg(F.bool_or(owner == one).alias("by_one"), F.bool_or(owner == other).alias("by_other")),
+        links=F.count_if((by_one & (friend == other)) | (by_other & (friend == one))),
+        shared=F.count_if(by_one & by_other),
+    )
+    are_friends = listed.totals["links"] == 2
+    common = listed.rows.where(by_one & by_other & are_friends).select(friend.alias("user_id"))
+    return Comparison(listed.totals["links"] > 0, broadcast_if_few(common, listed.totals["shared"]))

@@ -4,78 +4,94 @@ An adjacency line is ``<user id><TAB><friend id>,<friend id>,...``. A profile li
 text fields, separated by commas. Trailing separators do not count, and nothing is quoted.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.functions.ids import parse_id
-from kithgraph.functions.text import split_fields
+from kithgraph.functions.ids import parse_id, parse_id_list
 from kithgraph.operators.ranking import top_per_group
 from kithgraph.sources.tables import PROFILE_FIELDS
 
-ADJACENCY_FIELD_COUNT = 2
-PROFILE_FIELD_COUNT = 1 + len(PROFILE_FIELDS)
 
+@dataclass(frozen=True)
+class LineFormat:
+    """Expressions over a ``raw_line`` that should hold ``field_count`` fields, the first an id."""
+
+    separator: str
+    field_count: int
 
-def adjacency_fields() -> Column:
-    """The fields of an adjacency ``raw_line``."""
-    return split_fields("raw_line", "\t")
+    def content(self) -> Column:
+        """The line less its trailing separators."""
+        return F.rtrim("raw_line", F.lit(self.separator))
 
+    def fields(self) -> Column:
+        """The array of the line's fields."""
+        return F.split(self.content(), self.separator)
 
-def profile_fields() -> Column:
-    """The fields of a profile ``raw_line``."""
-    return split_fields("raw_line", ",")
+    def is_well_formed(self) -> Column:
+        """Whether the line has the right number of fields."""
+        return F.size(self.fields()) == self.field_count
 
+    def first_field(self) -> Column:
+        """The text of the id. Finding it does not split the line, so filters on it are cheap."""
+        return F.substring_index("raw_line", self.separator, 1)
 
-def well_formed_adjacency(lines: DataFrame) -> DataFrame:
-    """The adjacency lines with exactly two fields, which leaves out users without friends."""
-    return lines.where(F.size(adjacency_fields()) == ADJACENCY_FIELD_COUNT)
+    def last_field(self) -> Column:
+        """The text after the last separator that counts."""
+        return F.substring_index(self.content(), self.separator, -1)
 
+    def user_id(self) -> Column:
+        """The id that the line starts with, or null."""
+        return parse_id(self.first_field())
 
-def well_formed_profiles(lines: DataFrame) -> DataFrame:
-    """The profile lines with exactly ten fields."""
-    return lines.where(F.size(profile_fields()) == PROFILE_FIELD_COUNT)
 
+ADJACENCY = LineFormat("\t", 2)
+PROFILE = LineFormat(",", 1 + len(PROFILE_FIELDS))
 
-def _required_id(text: Column) -> Column:
-    complaint = F.format_string("bad id '%s' in adjacency text", text)
-    return F.coalesce(parse_id(text), F.raise_error(complaint))
 
+def has_bad_friend() -> Column:
+    """Whether a well-formed adjacency line lists a token that is neither empty nor an id."""
+    tokens = F.array_remove(F.split(ADJACENCY.last_field(), ","), "")
+    return F.size(F.array_compact(parse_id_list(ADJACENCY.last_field()))) < F.size(tokens)
 
-def parse_entries(lines: DataFrame, strict: bool = False) -> DataFrame:
-    """``(user_id, friend_id)`` for each token of each usable line, with the line's other columns.
 
-    A line whose user id is bad is skipped, and a bad token gives a null ``friend_id``. In ``strict``
-    mode either one fails the job; only empty tokens, as after a trailing comma, are let through.
+def parse_lists(lines: DataFrame, strict: bool = False) -> DataFrame:
+    """``(user_id, friends)`` for each usable adjacency line, with the line's other columns.
+
+    A line whose user id is bad is skipped, and a bad token becomes a null in ``friends``. In
+    ``strict`` mode either one fails the job; only empty tokens are let through.
     """
-    to_id = _required_id if strict else parse_id
-    carried = [name for name in lines.columns if name != "raw_line"]
-    token = F.col("token")
-    return (
-        well_formed_adjacency(lines)
-        .select(*carried, adjacency_fields().alias("fields"))
-        .select(*carried, to_id(F.get("fields", 0)).alias("user_id"), F.get("fields", 1).alias("ids"))
-        .where(F.lit(strict) | F.col("user_id").isNotNull())
-        .select(*carried, "user_id", F.explode(F.split("ids", ",")).alias("token"))
-        .select(*carried, "user_id", F.when(token != "", to_id(token)).alias("friend_id"))
-    )
+    is_usable = ADJACENCY.user_id().isNotNull() & ADJACENCY.is_well_formed()
+    if strict:
+        is_bad = ADJACENCY.is_well_formed() & (ADJACENCY.user_id().isNull() | has_bad_friend())
+        complaint = F.format_string("bad id in the adjacency line of '%s'", ADJACENCY.first_field())
+        is_usable = F.when(is_bad, F.raise_error(complaint)).otherwise(is_usable)
+    typed = {"user_id": ADJACENCY.user_id(), "friends": parse_id_list(ADJACENCY.last_field())}
+    return lines.where(is_usable).withColumns(typed).drop("raw_line")
 
 
 def parse_profile_lines(lines: DataFrame) -> DataFrame:
-    """``line_no``, ``user_id`` and the verbatim text fields of each usable profile line."""
-    text = [F.get("fields", place).alias(name) for place, name in enumerate(PROFILE_FIELDS, 1)]
+    """``position``, ``user_id`` and the verbatim text fields of each usable profile line."""
+    text = [f"get(fields, {place}) AS {name}" for place, name in enumerate(PROFILE_FIELDS, 1)]
     return (
-        well_formed_profiles(lines)
-        .select("line_no", profile_fields().alias("fields"))
-        .select("line_no", parse_id(F.get("fields", 0)).alias("user_id"), *text)
-        .where(F.col("user_id").isNotNull())
+        lines.where(PROFILE.user_id().isNotNull() & PROFILE.is_well_formed())
+        .withColumns({"user_id": PROFILE.user_id(), "fields": PROFILE.fields()})
+        .selectExpr("position", "user_id", *text)
     )
 
 
 def last_line_per_user(profiles: DataFrame) -> DataFrame:
-    """Of each ``user_id``'s rows, the one with the highest ``line_no``."""
-    return top_per_group(profiles, ["user_id"], [F.desc("line_no")], 1).drop("place")
+    """Of each ``user_id``'s rows, the one with the highest ``position``."""
+    return top_per_group(profiles, ["user_id"], [F.desc("position")], 1).drop("place")
+
 
+def parse_profiles(lines: DataFrame, users: DataFrame | None = None) -> DataFrame:
+    """One profile per user from ``(position, raw_line)`` rows, the last usable line winning.
 
-def parse_profiles(lines: DataFrame) -> DataFrame:
-    """One profile per user, the last usable line winning."""
-    return last_line_per_user(parse_profile_lines(lines)).drop("line_no")
+    Given distinct ``users``, the lines of all others are dropped before any are compared.
+    """
+    profiles = parse_profile_lines(lines)
+    if users is not None:
+        profiles = profiles.join(users, "user_id", "left_semi")
+    return last_line_per_user(profiles).drop("position")

@@ -25,7 +25,8 @@ def homes(profiles: DataFrame) -> DataFrame:
 
 def known_states(profiles: DataFrame) -> DataFrame:
     """``(user_id, state)`` with the state normalised, for the users who gave one."""
-    return profiles.where(F.trim("state") != "").select("user_id", normalized("state").alias("state"))
+    located = profiles.where("trim(state) != ''")
+    return located.select("user_id", normalized("state").alias("state"))
 
 
 def with_birth_dates(profiles: DataFrame) -> DataFrame:
@@ -47,17 +48,18 @@ def label_friends(graph: FriendGraph, profiles: DataFrame) -> DataFrame:
 
 def age_friends(graph: FriendGraph, user_ages: DataFrame) -> DataFrame:
     """``(user_id, friend_id, age)`` for each entry whose friend has an age."""
-    aged = graph.hot.join_friend(graph.entries, user_ages.dropna())
+    aged = graph.hot.join_friend(graph.entries, user_ages.where("age IS NOT NULL"))
     return aged.select("user_id", "friend_id", "age")
 
 
 def youngest_friends(graph: FriendGraph, user_ages: DataFrame) -> DataFrame:
     """``(user_id, min_friend_age, youngest_friend_id)`` over the listed ids that have an age.
 
-    Repeats cannot change a minimum, so the entries are not made distinct first.
+    Repeats cannot change a minimum, so the entries are not shuffled to make them distinct.
     """
+    entries = graph.hot.without_copies(graph.listed, "friend_id")
     return (
-        graph.hot.join_friend(graph.listed, user_ages.dropna())
+        graph.hot.join_friend(entries, user_ages.where("age IS NOT NULL"))
         .groupBy("user_id")
         .agg(
             F.min("age").alias("min_friend_age"),

@@ -1,8 +1,8 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle and nothing
-reuses the join's partitioning, which is rarely so in graph work. Salting here does not depend on
-the shape of the plan, and costs nothing beyond the search when no key is hot.
+reuses the join's partitioning, which is often not so in graph work. Salting does not depend on the
+shape of the plan, and costs nothing beyond the search when no key is hot.
 """
 
 from __future__ import annotations
@@ -13,10 +13,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType, TimestampType
+from pyspark.sql import types as T
 
 from kithgraph.functions.ids import hash_bucket
-from kithgraph.settings import BROADCAST_ROWS, HOT_KEY_ROWS
+from kithgraph.settings import HOT_KEY_ROWS
+from kithgraph.sources.sizes import is_small
 
 Key = str | Sequence[str]
 
@@ -24,6 +25,9 @@ Key = str | Sequence[str]
 MAX_HOT_KEYS = 1000
 MAX_PARTS = 4096
 
+# The hottest key is dealt into parts this many times smaller than the hot-key threshold.
+PARTS_PER_THRESHOLD = 4
+
 # How many rows of a barely hot key the search expects to see.
 SIGHTINGS = 100
 
@@ -32,46 +36,66 @@ def _names(key: Key) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
 
+def _hash_of(key: Key) -> str:
+    return f"xxhash64({', '.join(_names(key))})"
+
+
+def _is_repeatable(kind: T.DataType) -> bool:
+    """Floats and sketches can differ when a lost task is rerun, so they must not place a row."""
+    if isinstance(kind, T.ArrayType):
+        return _is_repeatable(kind.elementType)
+    if isinstance(kind, T.StructType):
+        return all(_is_repeatable(field.dataType) for field in kind)
+    return isinstance(kind, (T.IntegralType, T.StringType, T.TimestampType))
+
+
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of the keys with too many rows for one task, and how many parts each needs.
+    """The hashes of the keys with too many rows for one task, and how many parts they need.
 
-    This only steers where rows go. A join gives the same rows whichever keys it holds.
+    This only steers where rows go. A join gives the same rows whichever keys are held to be hot.
     """
 
     hashes: tuple[int, ...] = ()
     parts: int = 1
 
     @classmethod
-    def find(cls, rows: DataFrame, *keys: Key, row_count: int | None = None) -> HotKeys:
+    def find(cls, rows: DataFrame, *keys: Key, weight: str | None = None) -> HotKeys:
         """Estimate which values are hot in any of ``keys``, each a column or a list of columns.
 
-        A known ``row_count`` saves the search when the whole table is too small to be skewed.
+        ``weight`` names a column that tells how many rows each row is about to become.
         """
-        hot_rows = HOT_KEY_ROWS.get(rows.sparkSession)
-        if row_count is not None and row_count <= hot_rows:
+        if is_small(rows):
             return cls()
-        fraction = min(1.0, SIGHTINGS / hot_rows)
+        threshold = HOT_KEY_ROWS.get(rows.sparkSession)
+        fraction = 1.0 if weight else min(1.0, SIGHTINGS / threshold)
+        hashes = ", ".join(map(_hash_of, keys))
         hottest = (
             rows.sample(fraction=fraction, seed=0)
-            .select(F.explode(F.array(*(F.xxhash64(*_names(key)) for key in keys))).alias("hash"))
+            .selectExpr(f"explode(array({hashes})) AS hash", f"{weight or 1} AS rows")
             .groupBy("hash")
-            .agg((F.count("*") / fraction).alias("rows"))
-            .where(F.col("rows") > hot_rows)
+            .agg((F.sum("rows") / fraction).alias("rows"))
+            .where(F.col("rows") > threshold)
             .orderBy(F.desc("rows"))
             .take(MAX_HOT_KEYS)
         )
         if not hottest:
             return cls()
-        parts = min(MAX_PARTS, math.ceil(4 * hottest[0]["rows"] / hot_rows))
-        return cls(tuple(row["hash"] for row in hottest), parts)
+        parts = math.ceil(PARTS_PER_THRESHOLD * hottest[0]["rows"] / threshold)
+        return cls(tuple(row["hash"] for row in hottest), min(parts, MAX_PARTS))
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
 
     def holds(self, key: Key) -> Column:
         """Whether a row's ``key`` is hot."""
-        return F.xxhash64(*_names(key)).isin(*self.hashes) if self else F.lit(False)
+        if not self:
+            return F.lit(False)
+        return F.expr(f"{_hash_of(key)} IN ({', '.join(f'{value}L' for value in self.hashes)})")
+
+    def parts_of(self, key: Key) -> Column:
+        """Into how many parts the rows of a row's ``key`` are dealt."""
+        return F.when(self.holds(key), self.parts).otherwise(1)
 
     def join(
         self,
@@ -83,27 +107,24 @@ class HotKeys:
     ) -> DataFrame:
         """``many.join(few, on, how)`` for an inner, left, semi or anti join.
 
-        The rows of a hot key in ``many`` are dealt into parts, and those in ``few`` are copied to
-        each part. ``parts`` overrides their number, and may depend only on the join key.
+        The rows of a hot key in ``many`` are dealt into parts by their content, and those in
+        ``few`` are copied to each part. ``parts`` overrides :meth:`parts_of`, and may depend only
+        on the join key.
         """
         if not self:
             return many.join(few, _names(on), how)
         if parts is None:
-            parts = F.when(self.holds(on), self.parts).otherwise(1)
-        # Sums of floats can differ when a lost task is rerun, so they must not place a row.
-        stable = [
-            field.name
-            for field in many.schema
-            if isinstance(field.dataType, (IntegralType, StringType, TimestampType))
-        ]
-        dealt = many.withColumn("_part", hash_bucket(parts, *stable))
-        copied = few.withColumn("_part", F.explode(F.sequence(F.lit(0), parts.cast("int") - 1)))
+            parts = self.parts_of(on)
+        content = [field.name for field in many.schema if _is_repeatable(field.dataType)]
+        salt = F.when(parts > 1, hash_bucket(parts, *content)).otherwise(0)
+        every_salt = F.explode(F.sequence(F.lit(0), parts.cast("long") - 1))
+        dealt, copied = many.withColumn("_part", salt), few.withColumn("_part", every_salt)
         return dealt.join(copied, [*_names(on), "_part"], how).drop("_part")
 
     def join_both(
         self, pairs: DataFrame, per_user: DataFrame, how: str = "inner", scope: Sequence[str] = ()
     ) -> DataFrame:
-        """Give each pair the columns of ``per_user`` for both its users, suffixed ``_a``, ``_b``."""
+        """Give each pair the columns of ``per_user`` for both users, suffixed ``_a`` and ``_b``."""
         values = [name for name in per_user.columns if name not in ("user_id", *scope)]
         for side in "ab":
             names = {"user_id": f"user_{side}", **{name: f"{name}_{side}" for name in values}}
@@ -113,14 +134,16 @@ class HotKeys:
 
     def join_friend(self, entries: DataFrame, per_user: DataFrame, how: str = "inner") -> DataFrame:
         """Give each row the columns of ``per_user`` for its ``friend_id``."""
-        return self.join(entries, per_user.withColumnRenamed("user_id", "friend_id"), "friend_id", how)
+        per_friend = per_user.withColumnRenamed("user_id", "friend_id")
+        return self.join(entries, per_friend, "friend_id", how)
+
+    def without_copies(self, rows: DataFrame, key: Key) -> DataFrame:
+        """Drop exact copies, which no salt can part, among the rows of hot keys only."""
+        if not self:
+            return rows
+        return rows.where(~self.holds(key)).unionByName(rows.where(self.holds(key)).distinct())
 
 
 def skew_join(many: DataFrame, few: DataFrame, on: Key, how: str = "inner") -> DataFrame:
     """:meth:`HotKeys.join` after searching ``many``, which should be cheap to read twice."""
     return HotKeys.find(many, on).join(many, few, on, how)
-
-
-def broadcast_if_few(ids: DataFrame, at_most: int) -> DataFrame:
-    """Mark a narrow table for broadcast if the measured bound on its rows allows that."""
-    return F.broadcast(ids) if at_most <= BROADCAST_ROWS.get(ids.sparkSession) else ids

@@ -50,8 +50,8 @@ class Triangles:
         Every group of four users who are all friends shows up exactly once this way.
         """
         triangles = self._fans().withColumn("third", F.explode("thirds"))
-        fourths = F.coalesce(F.array_intersect("thirds", "above"), F.array())
-        return self._with_above(triangles, "third", "left").select(*CORNERS, fourths.alias("fourths"))
+        fourths = F.coalesce(F.array_intersect("thirds", "above"), F.array()).alias("fourths")
+        return self._with_above(triangles, "third", "left").select(*CORNERS, fourths)
 
     def _fans(self) -> DataFrame:
         """``(first, second, thirds)``: the triangles that stand on each friendship."""

@@ -2,25 +2,47 @@
 
 import inspect
 from collections.abc import Callable
-from importlib import import_module
-from pkgutil import iter_modules
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kithgraph import plans
+from kithgraph.plans import (
+    algorithms,
+    estimates,
+    history,
+    loading,
+    maintenance,
+    models,
+    pairs,
+    people,
+    report_steps,
+    reports,
+    streams,
+    structure,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_SUPPORT_MODULES = {"catalog", "common", "sql_parts"}
+QUERY_MODULES = [
+    reports,
+    report_steps,
+    loading,
+    pairs,
+    structure,
+    people,
+    maintenance,
+    history,
+    streams,
+    algorithms,
+    estimates,
+    models,
+]
 
 
 def all_queries() -> dict[str, Query]:
-    """Every public function of the query modules, by name."""
-    names = (info.name for info in iter_modules(plans.__path__) if info.name not in _SUPPORT_MODULES)
-    modules = [import_module(f"{plans.__name__}.{name}") for name in names]
+    """Every public function that the query modules define, by name."""
     return {
         name: member
-        for module in modules
+        for module in QUERY_MODULES
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
     }

@@ -19,7 +19,7 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stored_graph(spark: SparkSession, data_dir: str) -> FriendGraph:
     """The graph of the stored friend lists."""
-    return FriendGraph.from_lists(table(spark, data_dir, "friend_lists"))
+    return FriendGraph(table(spark, data_dir, "friend_lists"))
 
 
 def new_output(spark: SparkSession, label: str) -> str:

@@ -1,4 +1,4 @@
-"""Estimates over the stored tables. The tests hold each to an error bound around the exact figure."""
+"""Estimates over the stored tables. The tests hold each to an error bound."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,7 +27,8 @@ def approx_requested_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how far the lists of each requested pair overlap, from small stored summaries."""
     summaries = estimates.list_summaries(stored_graph(spark, data_dir))
     stored = write_table(summaries, new_output(spark, "list_summaries"))
-    return estimates.overlap_from_summaries(stored, requested_pairs(table(spark, data_dir, "pair_requests")))
+    pairs = requested_pairs(table(spark, data_dir, "pair_requests"))
+    return estimates.overlap_from_summaries(stored, pairs)
 
 
 def approx_mutual_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +38,8 @@ def approx_mutual_count_quantiles(spark: SparkSession, data_dir: str) -> DataFra
 
 def approx_audience_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city and per state, about how many users list someone who lives there."""
-    return estimates.audience_sizes(stored_graph(spark, data_dir), table(spark, data_dir, "user_profiles"))
+    profiles = table(spark, data_dir, "user_profiles")
+    return estimates.audience_sizes(stored_graph(spark, data_dir), profiles)
 
 
 def most_added_users(spark: SparkSession, data_dir: str) -> DataFrame:

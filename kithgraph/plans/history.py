@@ -17,22 +17,26 @@ def address_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ADDRESS_HISTORY_SQL = """
 WITH records AS (
-    SELECT DISTINCT user_id, changed_at, update_id, is_delete, address, city, state FROM profile_updates
+    SELECT DISTINCT user_id, changed_at, update_id, is_delete, address, city, state
+    FROM profile_updates
     UNION ALL SELECT user_id, NULL, NULL, false, address, city, state FROM user_profiles),
 turns AS (
     SELECT * FROM records
     WINDOW w AS (PARTITION BY user_id ORDER BY changed_at NULLS FIRST, update_id)
-    QUALIFY is_delete OR lag(is_delete, 1, true) OVER w OR address IS DISTINCT FROM lag(address) OVER w
+    QUALIFY is_delete OR lag(is_delete, 1, true) OVER w
+        OR address IS DISTINCT FROM lag(address) OVER w
         OR city IS DISTINCT FROM lag(city) OVER w OR state IS DISTINCT FROM lag(state) OVER w)
 SELECT user_id, (count(*) FILTER (NOT is_delete) OVER w)::INT AS period_no, address, city, state,
-       timezone('UTC', changed_at) AS valid_from, timezone('UTC', lead(changed_at) OVER w) AS valid_to
+       timezone('UTC', changed_at) AS valid_from,
+       timezone('UTC', lead(changed_at) OVER w) AS valid_to
 FROM turns WINDOW w AS (PARTITION BY user_id ORDER BY changed_at NULLS FIRST, update_id)
 QUALIFY NOT is_delete"""
 
 
 def link_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods during which each list entry existed, as written to a history table."""
-    periods = history.entry_periods(stored_graph(spark, data_dir), table(spark, data_dir, "friend_events"))
+    events = table(spark, data_dir, "friend_events")
+    periods = history.entry_periods(stored_graph(spark, data_dir), events)
     return write_table(periods, new_output(spark, "link_intervals"))
 
 
@@ -43,7 +47,8 @@ turns AS (
     QUALIFY is_add <> lag(is_add, 1, false) OVER (
         PARTITION BY user_id, friend_id ORDER BY event_time NULLS FIRST, event_id))
 SELECT user_id, friend_id, (count(*) FILTER (is_add) OVER w)::INT AS period_no,
-       timezone('UTC', event_time) AS valid_from, timezone('UTC', lead(event_time) OVER w) AS valid_to
+       timezone('UTC', event_time) AS valid_from,
+       timezone('UTC', lead(event_time) OVER w) AS valid_to
 FROM turns WINDOW w AS (PARTITION BY user_id, friend_id ORDER BY event_time NULLS FIRST, event_id)
 QUALIFY is_add"""
 
@@ -62,7 +67,8 @@ asked AS (
     FROM pair_requests WHERE user_a <> user_b),
 present AS (
     SELECT request_id, friend_id, friend_id = other_id AS is_link
-    FROM (SELECT *, unnest([user_a, user_b]) AS user_id, unnest([user_b, user_a]) AS other_id FROM asked)
+    FROM (SELECT *, unnest([user_a, user_b]) AS user_id, unnest([user_b, user_a]) AS other_id
+          FROM asked)
     JOIN periods USING (user_id)
     WHERE coalesce(valid_from <= moment, true) AND coalesce(moment < valid_to, true))
 SELECT request_id, ['none', 'one_way', 'mutual'][1 + count(*) FILTER (is_link)] AS link_status,
@@ -73,7 +79,8 @@ FROM asked LEFT JOIN present USING (request_id) GROUP BY 1"""
 
 def daily_link_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day by day, how many list entries really appeared and disappeared, and how many exist."""
-    return history.daily_growth(stored_graph(spark, data_dir), table(spark, data_dir, "friend_events"))
+    events = table(spark, data_dir, "friend_events")
+    return history.daily_growth(stored_graph(spark, data_dir), events)
 
 
 DAILY_LINK_GROWTH_SQL = f"""

@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from kithgraph.analytics import quality
 from kithgraph.jobs import loading
 from kithgraph.operators.graph import FriendGraph
-from kithgraph.operators.parsing import parse_entries
+from kithgraph.operators.layouts import joined_ids_text
+from kithgraph.operators.parsing import parse_lists
 from kithgraph.plans import sql_parts as sql
 from kithgraph.plans.common import new_output, stored_graph, table
 from kithgraph.sources.tables import PROFILE_FIELDS, Tables
+from kithgraph.sources.text import read_lines
 
 
 def load_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,7 +19,7 @@ def load_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
     path = Tables(spark, data_dir).path("adjacency_lines")
     return loading.load_adjacency(spark, path, new_output(spark, "friend_lists")).select(
         "user_id",
-        F.array_join(F.col("friends").cast("array<string>"), ",").alias("friends"),
+        joined_ids_text("friends").alias("friends"),
         F.size("friends").cast("long").alias("friend_count"),
     )
 
@@ -29,6 +31,16 @@ SELECT user_id, coalesce(string_agg(friend_id, ',' ORDER BY friend_id), '') AS f
 FROM (SELECT DISTINCT user_id, friend_id FROM tokens) GROUP BY 1"""
 
 
+def export_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored lists written as adjacency text: the entries that reading it again gives."""
+    output = new_output(spark, "adjacency")
+    loading.export_adjacency(table(spark, data_dir, "friend_lists"), output)
+    return FriendGraph(parse_lists(read_lines(spark, output))).listed
+
+
+EXPORT_ADJACENCY_SQL = f"WITH {sql.STORED_ENTRIES} SELECT * FROM stored_entries"
+
+
 def load_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One profile per user of the export, the last line winning, as written to a table."""
     path = Tables(spark, data_dir).path("profile_lines")
@@ -40,8 +52,10 @@ LOAD_PROFILES_SQL = f"WITH {sql.EXPORT_PEOPLE} SELECT * FROM profiles"
 
 def input_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line of the export that loading would drop or trim, and why."""
-    paths = map(Tables(spark, data_dir).path, ["adjacency_lines", "profile_lines"])
-    return loading.quarantine_faulty_lines(spark, *paths, new_output(spark, "quarantine")).drop("raw_line")
+    tables = Tables(spark, data_dir)
+    adjacency, profiles = tables.path("adjacency_lines"), tables.path("profile_lines")
+    output = new_output(spark, "quarantine")
+    return loading.quarantine_faulty_lines(spark, adjacency, profiles, output).drop("raw_line")
 
 
 INPUT_LINE_AUDIT_SQL = f"""
@@ -94,14 +108,16 @@ listed AS (SELECT DISTINCT friend_id AS user_id FROM entries)
 SELECT 'repeated_owner' AS check_name, count(*) AS violations FROM owners WHERE row_count > 1
 UNION ALL SELECT 'empty_list', count(*) FROM owners ANTI JOIN entries USING (user_id)
 UNION ALL SELECT 'null_entry', count(*) FROM stored_rows WHERE friend_id IS NULL
-UNION ALL SELECT 'repeated_entry', count(friend_id) - (SELECT count(*) FROM entries) FROM stored_rows
+UNION ALL SELECT 'repeated_entry', count(friend_id) - (SELECT count(*) FROM entries)
+    FROM stored_rows
 UNION ALL SELECT 'self_link', count(*) FROM entries WHERE user_id = friend_id
 UNION ALL SELECT 'one_way_link', count(*)
     FROM (FROM entries EXCEPT SELECT friend_id, user_id FROM entries)
 UNION ALL SELECT 'friend_without_list', count(*) FROM listed ANTI JOIN owners USING (user_id)
 UNION ALL SELECT 'user_without_profile', count(*)
     FROM (SELECT user_id FROM owners UNION FROM listed) ANTI JOIN user_profiles USING (user_id)
-UNION ALL SELECT 'profile_without_list', count(*) FROM user_profiles ANTI JOIN owners USING (user_id)"""
+UNION ALL SELECT 'profile_without_list', count(*)
+    FROM user_profiles ANTI JOIN owners USING (user_id)"""
 
 
 def profile_field_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +142,7 @@ PROFILE_FIELD_QUALITY_SQL = " UNION ALL ".join(
 
 def export_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The friends each user gained, lost and kept between the export and the stored lists."""
-    exported = FriendGraph(parse_entries(table(spark, data_dir, "adjacency_lines")))
+    exported = FriendGraph(parse_lists(table(spark, data_dir, "adjacency_lines")))
     return quality.list_differences(exported, stored_graph(spark, data_dir))
 
 

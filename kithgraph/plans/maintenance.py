@@ -10,20 +10,23 @@ from kithgraph.sources.tables import Tables
 
 def symmetrize_friend_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored lists repaired into a symmetric table, marking each entry that had to be added."""
-    return repair.symmetrize(Tables(spark, data_dir)["friend_lists"], new_output(spark, "symmetric"))
+    tables = Tables(spark, data_dir)
+    return repair.symmetrize(tables["friend_lists"], new_output(spark, "symmetric"))
 
 
 SYMMETRIZE_FRIEND_LISTS_SQL = f"""
 WITH {sql.STORED}
 SELECT user_id, friend_id, bool_and(is_mirror) AS was_added
-FROM (SELECT *, false AS is_mirror FROM entries UNION ALL SELECT friend_id, user_id, true FROM entries)
+FROM (SELECT *, false AS is_mirror FROM entries
+      UNION ALL SELECT friend_id, user_id, true FROM entries)
 WHERE user_id <> friend_id GROUP BY 1, 2"""
 
 
 def merge_friend_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The list entries that exist once the log of adds and removes is merged in."""
     tables = Tables(spark, data_dir)
-    return lists.merge_events(tables["friend_lists"], tables["friend_events"], new_output(spark, "lists"))
+    folder = new_output(spark, "lists")
+    return lists.merge_events(tables["friend_lists"], tables["friend_events"], folder)
 
 
 MERGE_FRIEND_EVENTS_SQL = f"""
@@ -33,7 +36,8 @@ WITH {sql.STORED_ENTRIES}, {sql.EVENTS}, {sql.FINAL_ENTRIES} SELECT * FROM final
 def refresh_mutual_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored mutual-friend counts that the event log changes, before and after."""
     tables = Tables(spark, data_dir)
-    return lists.refresh_counts(tables["friend_lists"], tables["friend_events"], new_output(spark, "counts"))
+    folder = new_output(spark, "counts")
+    return lists.refresh_counts(tables["friend_lists"], tables["friend_events"], folder)
 
 
 REFRESH_MUTUAL_COUNTS_SQL = f"""
@@ -59,8 +63,10 @@ SELECT * REPLACE (timezone('UTC', changed_at) AS changed_at) FROM final_profiles
 def purge_deleted_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Erase the users who deleted their profile, and tell whose lists that changed."""
     tables = Tables(spark, data_dir)
-    inputs = (tables[name] for name in ("friend_lists", "user_profiles", "profile_updates"))
-    return repair.purge_deleted(*inputs, new_output(spark, "purged"))
+    output = new_output(spark, "purged")
+    return repair.purge_deleted(
+        tables["friend_lists"], tables["user_profiles"], tables["profile_updates"], output
+    )
 
 
 PURGE_DELETED_USERS_SQL = f"""

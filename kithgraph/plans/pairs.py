@@ -50,7 +50,8 @@ FROM people"""
 
 def friend_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every list entry with the friend's first name and state."""
-    return profiles.label_friends(stored_graph(spark, data_dir), table(spark, data_dir, "user_profiles"))
+    people = table(spark, data_dir, "user_profiles")
+    return profiles.label_friends(stored_graph(spark, data_dir), people)
 
 
 FRIEND_LABELS_SQL = f"""
@@ -67,13 +68,14 @@ def min_friend_age_with_address(spark: SparkSession, data_dir: str) -> DataFrame
 
 MIN_FRIEND_AGE_WITH_ADDRESS_SQL = f"""
 WITH {sql.STORED}, {sql.STORED_PEOPLE}, {sql.MIN_AGES}
-SELECT user_id, address, city, state, min_friend_age FROM min_ages LEFT JOIN profiles USING (user_id)"""
+SELECT user_id, address, city, state, min_friend_age
+FROM min_ages LEFT JOIN profiles USING (user_id)"""
 
 
 def requested_mutual_friend_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names and states of the common friends of every linked pair in the request log."""
     wanted = requested_pairs(table(spark, data_dir, "pair_requests"), with_self_pairs=True)
-    mutual = MutualFriends(stored_graph(spark, data_dir), wanted)
+    mutual = MutualFriends.on_request(stored_graph(spark, data_dir), wanted)
     return mutual.labelled(table(spark, data_dir, "user_profiles")).select(
         *PAIR,
         label_list_text("friend_labels").alias("friend_labels"),

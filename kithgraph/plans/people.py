@@ -20,8 +20,8 @@ def top_pairs_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
 TOP_PAIRS_PER_STATE_SQL = f"""
 WITH {sql.STORED}, {sql.STORED_PEOPLE}
 SELECT a.known_state AS state,
-       (row_number() OVER (PARTITION BY a.known_state ORDER BY mutual_count DESC, user_a, user_b))::INT
-           AS place,
+       (row_number() OVER (
+           PARTITION BY a.known_state ORDER BY mutual_count DESC, user_a, user_b))::INT AS place,
        user_a, user_b, mutual_count
 FROM counts JOIN people a ON a.user_id = user_a JOIN people b ON b.user_id = user_b
 WHERE reciprocal AND a.known_state = b.known_state QUALIFY place <= 10"""
@@ -35,7 +35,8 @@ def top_min_friend_age_per_state(spark: SparkSession, data_dir: str) -> DataFram
 TOP_MIN_FRIEND_AGE_PER_STATE_SQL = f"""
 WITH {sql.STORED}, {sql.STORED_PEOPLE}, {sql.MIN_AGES}
 SELECT known_state AS state,
-       (row_number() OVER (PARTITION BY known_state ORDER BY min_friend_age DESC, user_id))::INT AS place,
+       (row_number() OVER (
+           PARTITION BY known_state ORDER BY min_friend_age DESC, user_id))::INT AS place,
        user_id, address, city, min_friend_age
 FROM min_ages JOIN people USING (user_id) WHERE known_state IS NOT NULL QUALIFY place <= 10"""
 
@@ -106,7 +107,8 @@ def geography_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 GEOGRAPHY_ROLLUP_SQL = f"""
 WITH {sql.STORED}
 SELECT CASE grouping(country, state, city)
-           WHEN 0 THEN 'city' WHEN 1 THEN 'state' WHEN 3 THEN 'country' ELSE 'all' END AS area_level,
+           WHEN 0 THEN 'city' WHEN 1 THEN 'state' WHEN 3 THEN 'country' ELSE 'all'
+       END AS area_level,
        country, state, city, count(*) AS user_count,
        count(*) FILTER (friend_count IS NULL) AS friendless_count,
        avg(coalesce(friend_count, 0)) AS mean_friend_count
@@ -132,14 +134,17 @@ def household_ties(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.households(*_graph_and_profiles(spark, data_dir))
 
 
-HOUSEHOLD_TIES_SQL = f"""
-WITH {sql.STORED},
+_HOUSEHOLD_MEMBERS = """
 members AS (
     SELECT user_id, min(user_id) OVER (PARTITION BY address, city, state) AS household_id
     FROM (SELECT user_id,
-                 upper(regexp_replace(trim(COLUMNS(['address', 'city', 'state']), ' '), ' +', ' ', 'g'))
+                 upper(regexp_replace(
+                     trim(COLUMNS(['address', 'city', 'state']), ' '), ' +', ' ', 'g'))
           FROM user_profiles)
-    WHERE address <> '' AND city <> '' AND state <> '')
+    WHERE address <> '' AND city <> '' AND state <> '')"""
+
+HOUSEHOLD_TIES_SQL = f"""
+WITH {sql.STORED}, {_HOUSEHOLD_MEMBERS}
 SELECT a.household_id, count(DISTINCT a.user_id) AS member_count,
        count(b.user_id) // 2 AS friendship_count
 FROM members a LEFT JOIN friends f USING (user_id)
@@ -147,6 +152,20 @@ LEFT JOIN members b ON b.user_id = f.friend_id AND b.household_id = a.household_
 GROUP BY 1 HAVING member_count > 1"""
 
 
+def household_mutual_friends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Friends of the family: the users from outside whom every member of a household lists."""
+    return identity.family_friends(*_graph_and_profiles(spark, data_dir))
+
+
+HOUSEHOLD_MUTUAL_FRIENDS_SQL = f"""
+WITH {sql.STORED}, {_HOUSEHOLD_MEMBERS},
+households AS (SELECT household_id, list(user_id) AS ids FROM members GROUP BY 1)
+SELECT household_id, count(*) AS member_count, friend_id
+FROM households JOIN members USING (household_id) JOIN entries USING (user_id)
+WHERE len(ids) > 1 AND NOT list_contains(ids, friend_id)
+GROUP BY household_id, friend_id HAVING count(*) = max(len(ids))"""
+
+
 def duplicate_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts that probably belong to one person: same name, same birth date, shared friends."""
     return identity.likely_duplicates(*_graph_and_profiles(spark, data_dir))

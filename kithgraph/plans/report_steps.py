@@ -16,34 +16,36 @@ from kithgraph.operators.mutual import MutualFriends
 from kithgraph.plans import sql_parts as sql
 from kithgraph.plans.common import AS_OF, new_output, table
 from kithgraph.sources.scratch import materialize
-from kithgraph.sources.text import read_keyed_text, write_keyed_text
+from kithgraph.sources.tables import Tables
+from kithgraph.sources.text import read_keyed_text, read_ordered_lines, write_keyed_text
 
-_EXPORT = f"WITH {sql.EXPORT}, {sql.EXPORT_PEOPLE}, {sql.ID_LISTS}, {sql.LABEL_LISTS}, {sql.MIN_AGES}"
+_EXPORT = f"""
+WITH {sql.EXPORT}, {sql.EXPORT_PEOPLE}, {sql.ID_LISTS}, {sql.LABEL_LISTS}, {sql.MIN_AGES}"""
 
 
-def _tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parsing.parse_entries(table(spark, data_dir, "adjacency_lines"))
+def _graph(spark: SparkSession, data_dir: str) -> FriendGraph:
+    return FriendGraph(parsing.parse_lists(table(spark, data_dir, "adjacency_lines")))
 
 
-def _graph(spark: SparkSession, data_dir: str) -> FriendGraph:
-    return FriendGraph(materialize(_tokens(spark, data_dir)))
+def _profile_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_ordered_lines(spark, Tables(spark, data_dir).path("profile_lines"))
 
 
 def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parsing.parse_profiles(table(spark, data_dir, "profile_lines"))
+    return parsing.parse_profiles(_profile_lines(spark, data_dir))
 
 
 def _wanted(spark: SparkSession, data_dir: str) -> DataFrame:
     return requested_pairs(table(spark, data_dir, "pair_requests"), with_self_pairs=True)
 
 
-def _joined(rows: DataFrame, ids: str) -> DataFrame:
-    return rows.withColumn(ids, F.array_join(F.col(ids).cast("array<string>"), ","))
+def _joined(rows: DataFrame, *id_arrays: str) -> DataFrame:
+    return rows.withColumns({name: layouts.joined_ids_text(name) for name in id_arrays})
 
 
 def filter_valid_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The adjacency lines that have exactly two fields."""
-    return parsing.well_formed_adjacency(table(spark, data_dir, "adjacency_lines"))
+    return table(spark, data_dir, "adjacency_lines").where(parsing.ADJACENCY.is_well_formed())
 
 
 FILTER_VALID_ADJACENCY_SQL = f"""{_EXPORT}
@@ -52,7 +54,7 @@ SELECT line_no, file_name, raw_line FROM adjacency_fields WHERE len(fields) = 2"
 
 def filter_valid_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile lines that have exactly ten fields."""
-    return parsing.well_formed_profiles(table(spark, data_dir, "profile_lines"))
+    return table(spark, data_dir, "profile_lines").where(parsing.PROFILE.is_well_formed())
 
 
 FILTER_VALID_PROFILES_SQL = f"""{_EXPORT}
@@ -61,7 +63,7 @@ SELECT line_no, file_name, raw_line FROM profile_fields WHERE len(fields) = 10""
 
 def scan_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's friend list, merged from all their lines."""
-    return _joined(pack_lists(_tokens(spark, data_dir)), "friends")
+    return _joined(pack_lists(_graph(spark, data_dir).source), "friends")
 
 
 SCAN_ADJACENCY_SQL = f"""{_EXPORT}
@@ -79,7 +81,8 @@ SCAN_PROFILES_SQL = f"{_EXPORT} SELECT * FROM profiles"
 
 def dedupe_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line that wins for each user, with its number."""
-    return parsing.last_line_per_user(parsing.parse_profile_lines(table(spark, data_dir, "profile_lines")))
+    lines = parsing.parse_profile_lines(_profile_lines(spark, data_dir))
+    return parsing.last_line_per_user(lines).withColumnRenamed("position", "line_no")
 
 
 DEDUPE_PROFILES_SQL = f"""{_EXPORT}
@@ -88,7 +91,7 @@ SELECT * FROM profile_rows QUALIFY line_no = max(line_no) OVER (PARTITION BY use
 
 def explode_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per user and listed id."""
-    return FriendGraph(_tokens(spark, data_dir)).entries
+    return _graph(spark, data_dir).entries
 
 
 EXPLODE_EDGES_SQL = f"{_EXPORT} SELECT * FROM entries"
@@ -105,7 +108,7 @@ SELECT least(user_id, friend_id) AS user_a, greatest(user_id, friend_id) AS user
 
 def distinct_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per linked pair, and whether both directions are there."""
-    return FriendGraph(_tokens(spark, data_dir)).pairs.select(*PAIR, "reciprocal")
+    return _graph(spark, data_dir).pairs.select(*PAIR, "reciprocal")
 
 
 DISTINCT_PAIRS_SQL = f"{_EXPORT} SELECT user_a, user_b, reciprocal FROM pairs"
@@ -130,9 +133,10 @@ SELECT user_a, user_b, reciprocal FROM pairs JOIN requested USING (user_a, user_
 
 
 def join_pair_friend_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each linked pair with both lists side by side; with a hub, slice by slice in several rows."""
+    """Each linked pair with both lists side by side; a very long list comes slice by slice."""
     graph = _graph(spark, data_dir)
-    return graph.lists.align(graph.pairs.select(*PAIR, "reciprocal"))
+    both_lists = graph.lists.side_by_side(graph.pairs.select(*PAIR, "reciprocal"))
+    return _joined(both_lists, "friends_a", "friends_b")
 
 
 def intersect_friend_lists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,7 +162,8 @@ def top_k_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TOP_K_PAIRS_SQL = f"""{_EXPORT}
-SELECT user_a, user_b, mutual_count FROM counts ORDER BY mutual_count DESC, user_a, user_b LIMIT 10"""
+SELECT user_a, user_b, mutual_count FROM counts
+ORDER BY mutual_count DESC, user_a, user_b LIMIT 10"""
 
 
 def project_name_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,14 +202,15 @@ COLLECT_MUTUAL_LABELS_SQL = f"{_EXPORT} SELECT user_a, user_b, friend_labels FRO
 
 
 def derive_birth_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each profile's typed date of birth beside the date it is read as: year-month-day, unpadded."""
-    parts = (part("birth_date") for part in (F.year, F.month, F.day))
-    read_as = F.when(F.col("birth_date").isNotNull(), F.concat_ws("-", *parts))
-    return profiles.with_birth_dates(_profiles(spark, data_dir)).select("user_id", "dob", read_as.alias("birth_date"))
+    """Each profile's typed date of birth, and how it is read: year-month-day, unpadded."""
+    read_as = "concat(year(birth_date), '-', month(birth_date), '-', day(birth_date))"
+    dated = profiles.with_birth_dates(_profiles(spark, data_dir))
+    return dated.selectExpr("user_id", "dob", f"{read_as} AS birth_date")
 
 
 DERIVE_BIRTH_DATES_SQL = f"""{_EXPORT}
-SELECT user_id, dob, year(born) || '-' || month(born) || '-' || day(born) AS birth_date FROM people"""
+SELECT user_id, dob, year(born) || '-' || month(born) || '-' || day(born) AS birth_date
+FROM people"""
 
 
 def derive_ages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -254,7 +260,8 @@ def join_user_address(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 JOIN_USER_ADDRESS_SQL = f"""{_EXPORT}
-SELECT user_id, address, city, state, min_friend_age FROM min_ages LEFT JOIN profiles USING (user_id)"""
+SELECT user_id, address, city, state, min_friend_age
+FROM min_ages LEFT JOIN profiles USING (user_id)"""
 
 
 def format_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -262,14 +269,18 @@ def format_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     graph, people = _graph(spark, data_dir), materialize(_profiles(spark, data_dir))
     mutual = MutualFriends(graph)
     lists = materialize(mutual.arrays())
+    named = mutual.labelled(people)
     homes = profiles.with_homes(profiles.min_friend_ages(graph, people, AS_OF), people)
     reports = {
         "friends": layouts.keyed_by_pair(lists, layouts.id_list_text("mutual_friends")),
         "counts": layouts.keyed_by_pair(lists, F.size("mutual_friends")),
-        "profiles": layouts.keyed_by_pair(mutual.labelled(people), layouts.label_list_text("friend_labels")),
+        "profiles": layouts.keyed_by_pair(named, layouts.label_list_text("friend_labels")),
         "ages": layouts.keyed_by_user(homes, layouts.home_and_age_text()),
     }
-    return stack(rows.select(F.lit(name).alias("layout"), "result_key", "result_value") for name, rows in reports.items())
+    return stack(
+        lines.select(F.lit(name).alias("layout"), "result_key", "result_value")
+        for name, lines in reports.items()
+    )
 
 
 FORMAT_REPORTS_SQL = f"""{_EXPORT}

@@ -55,7 +55,8 @@ def top_pairs_by_mutual_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TOP_PAIRS_BY_MUTUAL_COUNT_SQL = f"""
 WITH {sql.EXPORT}
-SELECT user_a, user_b, mutual_count FROM counts ORDER BY mutual_count DESC, user_a, user_b LIMIT 10"""
+SELECT user_a, user_b, mutual_count FROM counts
+ORDER BY mutual_count DESC, user_a, user_b LIMIT 10"""
 
 
 def mutual_friend_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,8 +73,8 @@ SELECT user_a, user_b, friend_labels FROM label_lists WHERE user_a = 0 AND user_
 
 def top_users_by_min_friend_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten users in the export whose youngest friend is oldest, with their addresses."""
-    output = new_output(spark, "report")
-    _export(spark, data_dir).write_top_users_by_min_friend_age(output, new_output(spark, "ages"), AS_OF)
+    output, ranking = new_output(spark, "report"), new_output(spark, "ranking")
+    _export(spark, data_dir).write_top_users_by_min_friend_age(output, ranking, AS_OF)
     report = parse_user_report(read_keyed_text(spark, output))
     return report.select("user_id", *HOME, "min_friend_age", keyed_line().alias("report_line"))
 

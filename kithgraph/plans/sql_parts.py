@@ -33,7 +33,7 @@ counts AS (
     SELECT user_a, user_b, reciprocal, count(friend_id) AS mutual_count
     FROM pairs LEFT JOIN common USING (user_a, user_b) GROUP BY ALL),
 sizes AS (SELECT user_id, count(*) AS list_size FROM entries GROUP BY 1),
-friends AS (
+friends AS MATERIALIZED (
     SELECT user_a AS user_id, user_b AS friend_id FROM pairs WHERE reciprocal
     UNION ALL SELECT user_b, user_a FROM pairs WHERE reciprocal),
 degrees AS (SELECT user_id, count(*) AS friend_count FROM friends GROUP BY 1),
@@ -44,7 +44,8 @@ closed_routes AS (SELECT * FROM routes SEMI JOIN friends USING (user_id, friend_
 
 STORED_ENTRIES = """
 stored_rows AS (SELECT user_id, unnest(friends) AS friend_id FROM friend_lists),
-stored_entries AS (SELECT DISTINCT * FROM stored_rows WHERE friend_id IS NOT NULL)"""
+stored_entries AS (SELECT DISTINCT * FROM stored_rows WHERE friend_id IS NOT NULL),
+stored_ids AS (SELECT user_id FROM friend_lists UNION SELECT friend_id FROM stored_entries)"""
 
 STORED = f"{STORED_ENTRIES}, entries AS (FROM stored_entries), {GRAPH}"
 

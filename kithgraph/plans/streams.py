@@ -62,7 +62,8 @@ SELECT DISTINCT request_id,
             WHEN NOT reciprocal THEN 'one_way' ELSE 'none' END AS link_status,
        mutual_count, friend_labels
 FROM pair_requests r
-LEFT JOIN answers a ON a.user_a = least(r.user_a, r.user_b) AND a.user_b = greatest(r.user_a, r.user_b)"""
+LEFT JOIN answers a
+    ON a.user_a = least(r.user_a, r.user_b) AND a.user_b = greatest(r.user_a, r.user_b)"""
 
 
 def stream_top_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +81,8 @@ FROM {sql.counts_of("final_entries")} QUALIFY place <= 10"""
 def stream_min_friend_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's youngest friend, kept current as adds and removes arrive."""
     tables = Tables(spark, data_dir)
-    return _caught_up(tables, YoungestFriends, tables["friend_lists"], tables["user_profiles"], AS_OF)
+    lists, profiles = tables["friend_lists"], tables["user_profiles"]
+    return _caught_up(tables, YoungestFriends, lists, profiles, AS_OF)
 
 
 STREAM_MIN_FRIEND_AGE_SQL = f"""
@@ -151,7 +153,9 @@ windowed AS (
               AS window_start
     FROM adds WHERE user_id <> friend_id)
 SELECT window_start,
-       (row_number() OVER (PARTITION BY window_start ORDER BY adder_count DESC, friend_id))::INT AS place,
+       (row_number() OVER (PARTITION BY window_start ORDER BY adder_count DESC, friend_id))::INT
+           AS place,
        friend_id, adder_count
-FROM (SELECT window_start, friend_id, count(DISTINCT user_id) AS adder_count FROM windowed GROUP BY 1, 2)
+FROM (SELECT window_start, friend_id, count(DISTINCT user_id) AS adder_count
+      FROM windowed GROUP BY 1, 2)
 QUALIFY place <= 10"""

@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kithgraph.analytics import closeness, structure, two_hop
+from kithgraph.analytics import closeness, lookalikes, structure, two_hop
 from kithgraph.operators.logs import requested_pairs
 from kithgraph.plans import sql_parts as sql
 from kithgraph.plans.common import stored_graph, table
 
 
 def user_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per user: how many they list, are listed by and befriend, and how popular their friends are."""
+    """Per user: how many they list, are listed by and befriend, and their friends' popularity."""
     return structure.degrees(stored_graph(spark, data_dir))
 
 
@@ -21,7 +21,7 @@ SELECT id AS user_id,
        (SELECT count(*) FROM friends f WHERE f.user_id = id) AS friend_count,
        (SELECT avg(d.friend_count) FROM friends f JOIN degrees d ON d.user_id = f.friend_id
         WHERE f.user_id = id) AS mean_friend_degree
-FROM (SELECT user_id AS id FROM friend_lists UNION SELECT friend_id FROM entries)"""
+FROM (SELECT user_id AS id FROM stored_ids)"""
 
 
 def degree_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,9 +31,11 @@ def degree_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DEGREE_DISTRIBUTION_SQL = f"""
 WITH {sql.STORED}
-SELECT *, sum(user_count) OVER (ORDER BY friend_count DESC) / sum(user_count) OVER () AS share_at_least
+SELECT *, sum(user_count) OVER (ORDER BY friend_count DESC) / sum(user_count) OVER ()
+          AS share_at_least
 FROM (SELECT coalesce(friend_count, 0) AS friend_count, count(*) AS user_count
-      FROM (SELECT DISTINCT user_id FROM friend_lists) LEFT JOIN degrees USING (user_id) GROUP BY 1)"""
+      FROM (SELECT DISTINCT user_id FROM friend_lists) LEFT JOIN degrees USING (user_id)
+      GROUP BY 1)"""
 
 
 def friend_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +45,8 @@ def friend_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FRIEND_SUGGESTIONS_SQL = f"""
 WITH {sql.STORED}
-SELECT user_id, (row_number() OVER (PARTITION BY user_id ORDER BY count(*) DESC, friend_id))::INT AS place,
+SELECT user_id,
+       (row_number() OVER (PARTITION BY user_id ORDER BY count(*) DESC, friend_id))::INT AS place,
        friend_id AS suggested_id, count(*) AS mutual_count
 FROM routes ANTI JOIN entries USING (user_id, friend_id)
 GROUP BY user_id, friend_id QUALIFY place <= 10"""
@@ -68,13 +71,31 @@ def closest_friends(spark: SparkSession, data_dir: str) -> DataFrame:
 CLOSEST_FRIENDS_SQL = f"""
 WITH {sql.STORED}
 SELECT user_id,
-       (row_number() OVER (PARTITION BY user_id ORDER BY mutual_count DESC, friend_id))::INT AS place,
+       (row_number() OVER (PARTITION BY user_id ORDER BY mutual_count DESC, friend_id))::INT
+           AS place,
        friend_id, mutual_count
 FROM friends
 JOIN counts ON user_a = least(user_id, friend_id) AND user_b = greatest(user_id, friend_id)
 QUALIFY place <= 3"""
 
 
+def add_back_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each user, the three who list them one-way and have the most ids in common with them."""
+    return closeness.unanswered_links(stored_graph(spark, data_dir))
+
+
+ADD_BACK_SUGGESTIONS_SQL = f"""
+WITH {sql.STORED},
+offers AS (SELECT friend_id AS user_id, user_id AS lister_id FROM entries EXCEPT FROM entries)
+SELECT o.user_id,
+       (row_number() OVER (PARTITION BY o.user_id ORDER BY count(y.friend_id) DESC, lister_id))::INT
+           AS place,
+       lister_id, count(y.friend_id) AS mutual_count
+FROM offers o JOIN entries x ON x.user_id = lister_id
+LEFT JOIN entries y ON y.user_id = o.user_id AND y.friend_id = x.friend_id
+GROUP BY o.user_id, lister_id QUALIFY place <= 3"""
+
+
 def pair_similarity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How close the users of each requested pair are, friends or not, by the friends they share."""
     pairs = requested_pairs(table(spark, data_dir, "pair_requests"))
@@ -114,8 +135,8 @@ FROM requested LEFT JOIN chains USING (user_a, user_b) WHERE user_a <> user_b GR
 
 
 def similar_friend_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accounts, linked or not, whose lists are nearly the same, such as clones and rings of fakes."""
-    return closeness.similar_lists(stored_graph(spark, data_dir))
+    """Accounts, linked or not, with nearly the same lists, such as clones and rings of fakes."""
+    return lookalikes.similar_lists(stored_graph(spark, data_dir))
 
 
 SIMILAR_FRIEND_LISTS_SQL = f"""

@@ -1,4 +1,4 @@
-"""Tuning settings, read from the Spark session. They move work around and never change a result."""
+"""Tuning settings, read from the Spark session. They move work around and never change answers."""
 
 from dataclasses import dataclass
 
@@ -21,16 +21,25 @@ class Setting:
 
 
 # A join or window key with more rows than this is spread over several tasks.
-HOT_KEY_ROWS = Setting("spark.kithgraph.hotKeyRows", 200_000)
+HOT_KEY_ROWS = Setting("spark.kithgraph.hotKeyRows", 100_000)
 
-# A friend list longer than this is cut into slices of about this many ids.
-SLICE_SIZE = Setting("spark.kithgraph.sliceSize", 512)
+# A friend list with more ids than this is never held in one array.
+LONG_LIST_IDS = Setting("spark.kithgraph.longListIds", 4096)
+
+# Such a list is cut into slices of about this many ids.
+SLICE_IDS = Setting("spark.kithgraph.sliceIds", 256)
 
 # Friend-of-friend routes through a user with more friends than this are counted, not walked.
 HUB_FRIENDS = Setting("spark.kithgraph.hubFriends", 100)
 
+# A graph is contracted until it has at most this many links, and only then handed to one task.
+TASK_LINKS = Setting("spark.kithgraph.taskLinks", 100_000)
+
 # A counted table of ids is broadcast up to this many rows, and shuffled beyond it.
 BROADCAST_ROWS = Setting("spark.kithgraph.broadcastRows", 500_000)
 
+# A batch of events larger than this percentage of the kept lists leads to a full recount.
+RECOUNT_PERCENT = Setting("spark.kithgraph.recountPercent", 1)
+
 # A maintained table is rewritten as one piece once it has gathered this many pieces.
 COMPACT_AFTER = Setting("spark.kithgraph.compactAfter", 32)

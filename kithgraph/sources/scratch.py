@@ -1,13 +1,13 @@
 """Intermediate tables in the shared folder that ``spark.checkpoint.dir`` names.
 
 A written table cuts lineage and outlives any executor, as a checkpoint does. Unlike a checkpoint
-it is compressed, can be read by column, and tells the optimizer its true size.
+it can be read by column, tells the optimizer its true size, and can be freed once it is used up.
 """
 
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
@@ -17,6 +17,13 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from kithgraph.sources.files import OwnFolder
+from kithgraph.sources.sizes import broadcast_if_few, is_small
+
+# Ids rarely repeat within a page, and nobody waits for a scratch table's success marker.
+_WRITE_OPTIONS = {
+    "parquet.enable.dictionary": "false",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
 
 _run_folders: dict[tuple[str, str], OwnFolder] = {}
 _scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
@@ -37,8 +44,9 @@ def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     shared = _shared_folder(spark)
     run = (spark.sparkContext.applicationId, shared)
     if run not in _run_folders:
-        _run_folders[run] = OwnFolder(spark, shared, "kithgraph")
-        _run_folders[run].remove_at_exit()
+        run_folder = OwnFolder(spark, shared, "kithgraph")
+        run_folder.remove_at_exit()
+        _run_folders[run] = run_folder
     folder = OwnFolder(spark, _run_folders[run].path, label)
     if (scope := _scope.get()) is not None:
         scope.append(folder)
@@ -59,17 +67,21 @@ def scratch_scope() -> Iterator[None]:
 
 
 def _write(rows: DataFrame, folder: OwnFolder, spark: SparkSession) -> DataFrame:
-    # Ids rarely repeat within a page, so building dictionaries only costs time.
-    rows.write.option("parquet.enable.dictionary", False).parquet(folder.path)
+    rows.write.options(**_WRITE_OPTIONS).parquet(folder.path)
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` once, now, and return the written copy, read by their session or ``spark``."""
+    """Compute ``rows`` now and return the written copy, read by their own session or ``spark``."""
     spark = spark or rows.sparkSession
     return _write(rows, scratch_folder(spark, "table"), spark)
 
 
+def materialize_if_large(rows: DataFrame) -> DataFrame:
+    """For rows that are read again only to look for hot keys, which small inputs are spared."""
+    return rows if is_small(rows) else materialize(rows)
+
+
 @dataclass(frozen=True)
 class Saved:
     """A scratch table with the figures that were measured while it was written."""
@@ -79,6 +91,11 @@ class Saved:
     totals: dict[str, Any]
     folder: OwnFolder
 
+    @property
+    def lookup(self) -> DataFrame:
+        """The rows of a narrow table, marked for broadcast if they are few."""
+        return broadcast_if_few(self.rows, self.count)
+
     def discard(self) -> None:
         """Free the table's space. ``rows`` cannot be read afterwards."""
         self.folder.remove()
@@ -94,8 +111,14 @@ def save(rows: DataFrame, **totals: Column) -> Saved:
     """Like :func:`materialize`, counting the rows and taking ``totals`` in the same pass."""
     observation = Observation()
     named = [total.alias(name) for name, total in totals.items()]
+    observed = rows.observe(observation, F.expr("count(*) AS _count"), *named)
     folder = scratch_folder(rows.sparkSession, "table")
-    observed = rows.observe(observation, F.count("*").alias("_count"), *named)
     written = _write(observed, folder, rows.sparkSession)
     figures = dict(observation.get)
     return Saved(written, figures.pop("_count"), figures, folder)
+
+
+def read_together(tables: Sequence[Saved]) -> DataFrame:
+    """The rows of any number of saved tables with one schema, as a single scan."""
+    first = tables[0].rows
+    return first.sparkSession.read.schema(first.schema).parquet(*(t.folder.path for t in tables))

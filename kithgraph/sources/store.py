@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from functools import reduce
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,10 +27,12 @@ class Table:
     schema: str
     keys: tuple[str, ...] = ()
 
-    @property
-    def columns(self) -> list[Column]:
-        """The table's columns in order, each cast to its declared type."""
-        return [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)]
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """The table's columns of ``rows``, in order and with their declared types."""
+        fields = StructType.fromDDL(self.schema)
+        return rows.selectExpr(
+            *(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in fields)
+        )
 
 
 class TableStore:
@@ -50,16 +52,26 @@ class TableStore:
         self._bases: dict[str, list[str]] = manifest["bases"]
         self._changes: dict[str, list[str]] = manifest["changes"]
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's current rows; none if it was never written."""
-        base = self._scan(table.schema, self._bases.get(table.name, []))
+    def read(self, table: Table, only: DataFrame | None = None) -> DataFrame:
+        """The table's current rows; none if it was never written.
+
+        ``only`` holds values of some or all key columns. Other rows are dropped as they are read,
+        so if ``only`` is broadcast, looking up a few keys shuffles none of the rest.
+        """
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            if only is None:
+                return rows
+            return rows.join(only, only.columns, "left_semi").select(rows.columns)
+
+        base = wanted(self._scan(table.schema, self._bases.get(table.name, [])))
         pieces = [
-            self._scan(f"{table.schema}, _live boolean", [piece]).withColumn("_age", F.lit(age))
+            self._scan_changes(table, piece).withColumn("_age", F.lit(age))
             for age, piece in enumerate(reversed(self._changes.get(table.name, [])))
         ]
         if not pieces:
             return base
-        changes = newest = reduce(DataFrame.unionByName, pieces)
+        changes = newest = wanted(reduce(DataFrame.unionByName, pieces))
         if len(pieces) > 1:
             recency = F.rank().over(Window.partitionBy(*table.keys).orderBy("_age"))
             newest = changes.withColumn("_recency", recency).where("_recency = 1")
@@ -68,13 +80,13 @@ class TableStore:
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole content, and return their written copy."""
-        self._bases[table.name] = [self._write(table, rows.select(table.columns))]
+        self._bases[table.name] = [self._write(table, table.conform(rows))]
         self._changes[table.name] = []
         return self.read(table)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to a table without keys, and return their written copy."""
-        piece = self._write(table, rows.select(table.columns))
+        piece = self._write(table, table.conform(rows))
         self._add_piece(table, self._bases, piece)
         return self._scan(table.schema, [piece])
 
@@ -83,13 +95,13 @@ class TableStore:
 
         Keys in ``cleared`` lose their stored rows even if ``rows`` brings no new ones.
         """
-        changes = rows.select(*table.columns, F.lit(True).alias("_live"))
+        changes = table.conform(rows).withColumn("_live", F.lit(True))
         if cleared is not None:
-            removals = cleared.select(*table.keys, F.lit(False).alias("_live"))
+            removals = cleared.selectExpr(*table.keys, "false AS _live")
             changes = changes.unionByName(removals, allowMissingColumns=True)
         piece = self._write(table, changes)
         self._add_piece(table, self._changes, piece)
-        return self._scan(f"{table.schema}, _live boolean", [piece]).where("_live").drop("_live")
+        return self._scan_changes(table, piece).where("_live").drop("_live")
 
     def publish(self, batch_id: int | None = None) -> None:
         """Make every write so far visible at once, noting the stream batch that it completes."""
@@ -114,7 +126,11 @@ class TableStore:
         return bisect_left(range(1, beyond), True, key=is_missing)
 
     def _scan(self, schema: str, pieces: list[str]) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{p}" for p in pieces))
+        rows = self.spark.read.schema(schema).parquet(*(f"{self.folder}/{p}" for p in pieces))
+        return rows if pieces else rows.limit(0)
+
+    def _scan_changes(self, table: Table, piece: str) -> DataFrame:
+        return self._scan(f"{table.schema}, _live boolean", [piece])
 
     def _write(self, table: Table, rows: DataFrame) -> str:
         piece = f"{table.name}/{self.version + 1:010d}-{uuid4().hex}"

@@ -17,12 +17,12 @@ PROFILE_FIELDS = [
     "dob",
 ]
 
-_LINES = "line_no long, file_name string, raw_line string"
+LINE_SCHEMA = "line_no long, file_name string, raw_line string"
 _PROFILE_TEXT = ", ".join(f"{field} string" for field in PROFILE_FIELDS)
 
 SCHEMAS = {
-    "adjacency_lines": _LINES,
-    "profile_lines": _LINES,
+    "adjacency_lines": LINE_SCHEMA,
+    "profile_lines": LINE_SCHEMA,
     "friend_lists": "user_id long, friends array<long>",
     "user_profiles": f"user_id long, {_PROFILE_TEXT}",
     "pair_requests": (
@@ -56,6 +56,6 @@ class Tables:
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` as Parquet to a folder that must not exist yet, and return the written copy."""
+    """Write ``rows`` as Parquet to a folder that must not exist yet; return the written copy."""
     rows.write.mode("errorifexists").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

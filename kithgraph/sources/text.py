@@ -1,62 +1,76 @@
-"""Line-oriented text: exports on the way in, key-TAB-value reports on the way out."""
+"""Line-oriented text: exports on the way in, key-TAB-value reports on the way out.
+
+Every reader takes a text file or a folder of text files. A path that ends in ``.parquet`` is an
+export that was already captured as a table of ``(line_no, file_name, raw_line)``.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kithgraph.functions.text import or_empty
-from kithgraph.sources.scratch import materialize
-from kithgraph.sources.tables import SCHEMAS
+from kithgraph.sources.scratch import materialize, save
+from kithgraph.sources.tables import LINE_SCHEMA
 
 
 def _is_line_table(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
+def _read_line_table(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(LINE_SCHEMA).parquet(path)
+
+
+def _read_placed_text(spark: SparkSession, path: str) -> DataFrame:
+    """Each line with its file split, and a ``place`` that rises by one within the split."""
+    return spark.read.text(path).selectExpr(
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+        "_metadata.file_name",
+        "monotonically_increasing_id() AS place",
+        "value AS raw_line",
+    )
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The ``raw_line`` rows of a text file or folder.
+    """One ``raw_line`` per line."""
+    if _is_line_table(path):
+        return _read_line_table(spark, path).select("raw_line")
+    return spark.read.text(path).selectExpr("value AS raw_line")
 
-    A path ending in ``.parquet`` is an export already captured as a table of numbered lines.
-    """
+
+def read_ordered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``(position, raw_line)``, where positions sort as the lines do with files in name order."""
     if _is_line_table(path):
-        return read_numbered_lines(spark, path).select("raw_line")
-    return spark.read.text(path).select(F.col("value").alias("raw_line"))
+        return _read_line_table(spark, path).selectExpr("line_no AS position", "raw_line")
+    position = "struct(file_path, file_block_start, place) AS position"
+    return _read_placed_text(spark, path).selectExpr(position, "raw_line")
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """``(line_no, file_name, raw_line)``, numbered from 1 through the files in name order.
 
-    A first pass counts the lines of each file split, so the text itself is never sorted.
+    The text is never sorted: only one row per file split passes through the running total.
     """
     if _is_line_table(path):
-        return spark.read.schema(SCHEMAS["adjacency_lines"]).parquet(path)
+        return _read_line_table(spark, path)
     split = ["file_path", "file_block_start"]
-    lines = materialize(
-        spark.read.text(path).select(
-            "_metadata.file_path",
-            "_metadata.file_block_start",
-            "_metadata.file_name",
-            F.monotonically_increasing_id().alias("position"),
-            F.col("value").alias("raw_line"),
-        )
-    )
+    lines = materialize(_read_placed_text(spark, path))
     lines_so_far = F.sum("lines").over(Window.orderBy(*split))
-    shifts = (
+    shifts = save(
         lines.groupBy(*split)
-        .agg(F.count("*").alias("lines"), F.max("position").alias("last_position"))
-        .select(*split, (lines_so_far - F.col("last_position")).alias("shift"))
-    )
-    return lines.join(materialize(shifts), split).select(
-        (F.col("position") + F.col("shift")).alias("line_no"), "file_name", "raw_line"
+        .agg(F.count("*").alias("lines"), F.max("place").alias("last_place"))
+        .select(*split, (lines_so_far - F.col("last_place")).alias("shift"))
     )
+    numbered = lines.join(shifts.lookup, split)
+    return numbered.selectExpr("place + shift AS line_no", "file_name", "raw_line")
 
 
 def read_keyed_text(spark: SparkSession, path: str) -> DataFrame:
     """``(result_key, result_value)``: each line split at its first TAB, with nothing trimmed."""
-    halves = F.split("raw_line", "\t", 2)
-    return read_lines(spark, path).select(
-        halves[0].alias("result_key"), or_empty(F.get(halves, 1)).alias("result_value")
+    halves = read_lines(spark, path).select(F.split("raw_line", "\t", 2).alias("halves"))
+    return halves.selectExpr(
+        "halves[0] AS result_key", "coalesce(get(halves, 1), '') AS result_value"
     )
 
 

@@ -1,32 +1,27 @@
 """Streams that watch the event log itself: volume, returned adds, bursts and trends."""
 
-from datetime import timedelta
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.analytics.activity import add_backs, add_bursts
-from kithgraph.functions.dates import DAY, HOUR, floor_time, micros
+from kithgraph.functions.dates import DAY, micros, micros_between
 from kithgraph.functions.ids import ENTRY, PAIR, ordered_pair
-from kithgraph.functions.numbers import or_zero
-from kithgraph.operators.frames import stack
+from kithgraph.operators.frames import stack, sum_by
 from kithgraph.operators.logs import distinct_adds, is_add, is_remove
 from kithgraph.operators.ranking import top_per_group
-from kithgraph.operators.skew import skew_join
+from kithgraph.sources.scratch import save
 from kithgraph.sources.store import Table, TableStore
 from kithgraph.sources.tables import SCHEMAS
 from kithgraph.streaming.job import StreamJob
 
-COUNTED_EVENTS = Table("counted_events", SCHEMAS["friend_events"])
 LATE_EVENTS = Table("late_events", SCHEMAS["friend_events"])
-ACTIVE_USERS = Table("active_users", "hour_start timestamp, user_id long")
 HOURLY_ACTIVITY = Table(
     "hourly_activity",
     "hour_start timestamp, add_count long, remove_count long, other_count long, active_users long",
-    keys=("hour_start",),
 )
 
-ADDS = Table("adds", "event_id long, user_id long, friend_id long, event_time timestamp")
+ADDS = Table("adds", "user_id long, friend_id long, event_time timestamp")
+PAIRED_ADDS = Table("paired_adds", f"user_a long, user_b long, {ADDS.schema}")
 ADD_BACKS = Table(
     "add_backs",
     "user_a long, user_b long, first_matched_at timestamp, match_count long",
@@ -37,33 +32,7 @@ BURSTS = Table(
     "user_id long, started_at timestamp, ended_at timestamp, add_count long, target_count long",
     keys=("user_id",),
 )
-
-ADD_DAYS = Table("add_days", "user_id long, friend_id long, day timestamp")
-ADDER_COUNTS = Table(
-    "adder_counts",
-    "window_start timestamp, friend_id long, adder_count long",
-    keys=("window_start", "friend_id"),
-)
-TRENDING = Table(
-    "trending",
-    "window_start timestamp, place int, friend_id long, adder_count long",
-    keys=("window_start",),
-)
-
-
-def _near_in_time(stored: DataFrame, rows: DataFrame, time: str, margin: timedelta = timedelta()) -> DataFrame:
-    """The stored rows within the time span of ``rows``. Parquet statistics skip all older files."""
-    first, last = rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
-    if first is None:
-        return stored.limit(0)
-    bounds = (F.timestamp_micros(F.lit(at)) for at in (first - micros(margin), last + micros(margin)))
-    return stored.where(F.col(time).between(*bounds))
-
-
-def _append_unseen(store: TableStore, table: Table, rows: DataFrame, key: list[str], time: str) -> DataFrame:
-    """Append those of the distinct ``rows`` that the table does not hold yet, and return them."""
-    known = _near_in_time(store.read(table), rows, time)
-    return store.append(table, rows.join(known, [*key, time], "left_anti"))
+TRENDING = Table("trending", "window_start timestamp, place int, friend_id long, adder_count long")
 
 
 class HourlyActivity(StreamJob):
@@ -73,35 +42,45 @@ class HourlyActivity(StreamJob):
     output = HOURLY_ACTIVITY
     max_delay = DAY
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """Each event once, and a row without an event for each user's first visit in an hour."""
+        events = stream.dropDuplicates(["event_id", "event_time"])
+        visits = stream.where(~self._is_late()).select(F.window("event_time", "1 hour"), "user_id")
+        return stack([events, visits.distinct().selectExpr("window.start AS visited_hour")])
+
     def update(self, store: TableStore, batch: DataFrame) -> None:
-        is_late = F.unix_micros("arrived_at") - F.unix_micros("event_time") > micros(self.max_delay)
-        _append_unseen(store, LATE_EVENTS, batch.where(is_late).distinct(), ["event_id"], "event_time")
-        events = _append_unseen(store, COUNTED_EVENTS, batch.where(~is_late).distinct(), ["event_id"], "event_time")
-
-        hour = floor_time("event_time", HOUR).alias("hour_start")
-        active = _append_unseen(store, ACTIVE_USERS, events.select(hour, "user_id").distinct(), ["user_id"], "hour_start")
-        counts = events.groupBy(hour).agg(
-            F.count_if(is_add()).alias("add_count"),
-            F.count_if(is_remove()).alias("remove_count"),
-            F.count_if(~is_add() & ~is_remove()).alias("other_count"),
+        store.append(LATE_EVENTS, batch.where(self._is_late()))
+        events = batch.where(~self._is_late()).select(
+            F.window("event_time", "1 hour").start.alias("hour_start"),
+            is_add().cast("int").alias("add_count"),
+            is_remove().cast("int").alias("remove_count"),
+            (~is_add() & ~is_remove()).cast("int").alias("other_count"),
         )
-        earlier = store.read(HOURLY_ACTIVITY).join(counts, "hour_start", "left_semi")
-        parts = stack([earlier, counts, active.select("hour_start", F.lit(1).alias("active_users"))])
-        totals = (or_zero(F.sum(name)).alias(name) for name in parts.columns if name != "hour_start")
-        store.upsert(HOURLY_ACTIVITY, parts.groupBy("hour_start").agg(*totals))
+        visits = batch.selectExpr("visited_hour AS hour_start", "1 AS active_users").dropna()
+        totals = sum_by("hour_start", [store.read(HOURLY_ACTIVITY), events, visits])
+        store.replace(HOURLY_ACTIVITY, totals)
+
+    def _is_late(self) -> Column:
+        return micros_between("event_time", "arrived_at") > micros(self.max_delay)
 
 
 class AddBacks(StreamJob):
-    """Keeps the pairs of users who added each other within a day."""
+    """Keeps the pairs of users who added each other within a day.
+
+    A join of the stream with itself would list every match, which is quadratic for two users who
+    keep adding each other. The matches of each pair in a batch are counted afresh instead.
+    """
 
     source = "friend_events"
     output = ADD_BACKS
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return distinct_adds(stream).select(*ordered_pair(), *ENTRY, "event_time")
+
     def update(self, store: TableStore, batch: DataFrame) -> None:
-        new = _append_unseen(store, ADDS, distinct_adds(batch), ["event_id"], "event_time")
-        touched = new.select(*ordered_pair()).distinct()
-        history = store.read(ADDS).select("*", *ordered_pair())
-        store.upsert(ADD_BACKS, add_backs(skew_join(history, touched, PAIR, "left_semi")))
+        store.append(PAIRED_ADDS, batch)
+        pairs = save(batch.select(PAIR).distinct())
+        store.upsert(ADD_BACKS, add_backs(store.read(PAIRED_ADDS, only=pairs.lookup)))
 
 
 class AddBursts(StreamJob):
@@ -110,11 +89,14 @@ class AddBursts(StreamJob):
     source = "friend_events"
     output = BURSTS
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return distinct_adds(stream).drop("event_id")
+
     def update(self, store: TableStore, batch: DataFrame) -> None:
-        new = _append_unseen(store, ADDS, distinct_adds(batch), ["event_id"], "event_time")
-        # A late add can join two sessions, so a user's sessions are replaced as a whole.
-        touched = new.select("user_id").distinct()
-        store.upsert(BURSTS, add_bursts(skew_join(store.read(ADDS), touched, "user_id", "left_semi")))
+        """A late add can join two sessions, so a user's sessions are replaced as a whole."""
+        store.append(ADDS, batch)
+        users = save(batch.select("user_id").distinct())
+        store.upsert(BURSTS, add_bursts(store.read(ADDS, only=users.lookup)))
 
 
 class TrendingUsers(StreamJob):
@@ -122,34 +104,28 @@ class TrendingUsers(StreamJob):
 
     source = "friend_events"
     output = TRENDING
-    window_days = 7
     places = 10
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return (
+            stream.where(is_add())
+            .where("user_id != friend_id")
+            .select(F.window("event_time", "7 days", "1 day"), *ENTRY)
+            .distinct()
+            .groupBy("window", "friend_id")
+            .agg(F.count("*").alias("adder_count"))
+            .selectExpr("window.start AS window_start", "friend_id", "adder_count")
+        )
+
     def update(self, store: TableStore, batch: DataFrame) -> None:
-        adds = batch.where(is_add()).where("user_id != friend_id")
-        days = adds.select(*ENTRY, floor_time("event_time", DAY).alias("day")).distinct()
-        earlier = store.read(ADD_DAYS)
-        new = _append_unseen(store, ADD_DAYS, days, ENTRY, "day")
-        nearby = _near_in_time(earlier, new, "day", self.window_days * DAY).join(new, ENTRY, "left_semi")
-
-        window = ["window_start", "friend_id"]
-        counts = (
-            self._windows(new)
-            .subtract(self._windows(nearby))
-            .groupBy(window)
-            .agg(F.count("*").alias("gained"))
-            .join(store.read(ADDER_COUNTS), window, "left")
-            .withColumn("adder_count", or_zero("adder_count") + F.col("gained"))
+        """Counts never fall, so only the old leaders and the best who just rose can lead now."""
+        contenders = (
+            stack([store.read(TRENDING), self._leaders(batch)])
+            .groupBy("window_start", "friend_id")
+            .agg(F.max("adder_count").alias("adder_count"))
         )
-        risen = store.upsert(ADDER_COUNTS, counts)
+        store.replace(TRENDING, self._leaders(contenders))
 
-        # Counts never fall, so a new ranking can only hold the old leaders and those who just rose.
-        leaders = store.read(TRENDING).join(risen.select("window_start").distinct(), "window_start")
-        contenders = stack([risen, leaders.drop("place").join(risen, window, "left_anti")])
+    def _leaders(self, counts: DataFrame) -> DataFrame:
         order = [F.desc("adder_count"), "friend_id"]
-        store.upsert(TRENDING, top_per_group(contenders, ["window_start"], order, self.places))
-
-    def _windows(self, days: DataFrame) -> DataFrame:
-        """Each add once for every window that holds its day."""
-        starts = (F.timestamp_micros(F.unix_micros("day") - micros(n * DAY)) for n in range(self.window_days))
-        return days.select(*ENTRY, F.explode(F.array(*starts)).alias("window_start"))
+        return top_per_group(counts, ["window_start"], order, self.places)

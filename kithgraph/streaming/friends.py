@@ -14,15 +14,19 @@ from kithgraph.operators.mutual import MutualFriends
 from kithgraph.operators.profiles import ages, youngest_friends
 from kithgraph.operators.ranking import by_mutual_count, top_pairs, top_per_group
 from kithgraph.operators.skew import skew_join
-from kithgraph.sources.scratch import materialize
+from kithgraph.sources.scratch import save
 from kithgraph.sources.store import Table, TableStore
 from kithgraph.streaming.job import StreamJob
 
-ANSWERS = Table("answers", "request_id long, link_status string, mutual_count long, friend_labels string")
+ANSWERS = Table(
+    "answers", "request_id long, link_status string, mutual_count long, friend_labels string"
+)
 TOP_PAIRS = Table("top_pairs", "place int, user_a long, user_b long, mutual_count long")
 AGES = Table("ages", "user_id long, age long")
 YOUNGEST_FRIENDS = Table(
-    "youngest_friends", "user_id long, min_friend_age long, youngest_friend_id long", ("user_id",)
+    "youngest_friends",
+    "user_id long, min_friend_age long, youngest_friend_id long",
+    keys=("user_id",),
 )
 
 
@@ -32,26 +36,28 @@ class PairLookups(StreamJob):
     source = "pair_requests"
     output = ANSWERS
 
-    def __init__(self, spark: SparkSession, folder: str, friend_lists: DataFrame, user_profiles: DataFrame):
+    def __init__(
+        self, spark: SparkSession, folder: str, friend_lists: DataFrame, user_profiles: DataFrame
+    ):
         super().__init__(spark, folder)
-        self._graph = FriendGraph.from_lists(friend_lists)
+        self._graph = FriendGraph(friend_lists)
         self._profiles = user_profiles
 
-    def update(self, store: TableStore, batch: DataFrame) -> None:
-        requests = batch.select("request_id", *PAIR).distinct()
-        unanswered = materialize(requests.join(store.read(ANSWERS), "request_id", "left_anti"))
-        is_valid = (F.col("user_a") != F.col("user_b")).eqNullSafe(True)
-        valid = unanswered.where(is_valid).select("request_id", *ordered_pair(*PAIR))
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.dropDuplicates(["request_id", "requested_at"]).select("request_id", *PAIR)
 
-        mutual = MutualFriends(self._graph, valid.select(PAIR).distinct())
-        per_pair = mutual.labelled(self._profiles).join(mutual.pairs, PAIR).select(
+    def update(self, store: TableStore, batch: DataFrame) -> None:
+        is_valid = F.expr("(user_a != user_b) IS TRUE")
+        valid = batch.where(is_valid).select("request_id", *ordered_pair(*PAIR))
+        mutual = MutualFriends.on_request(self._graph, valid.select(PAIR).distinct())
+        per_pair = mutual.labelled(self._profiles).select(
             *PAIR,
-            F.when(F.col("reciprocal"), "mutual").otherwise("one_way").alias("link_status"),
+            F.expr("if(reciprocal, 'mutual', 'one_way') AS link_status"),
             "mutual_count",
             label_list_text("friend_labels").alias("friend_labels"),
         )
         answered = skew_join(valid, per_pair, PAIR, "left").fillna({"link_status": "none"})
-        refused = unanswered.where(~is_valid).withColumn("link_status", F.lit("invalid"))
+        refused = batch.where(~is_valid).withColumn("link_status", F.lit("invalid"))
         store.append(ANSWERS, stack([answered, refused]))
 
 
@@ -94,15 +100,15 @@ class YoungestFriends(StreamJob):
         as_of: date,
     ):
         super().__init__(spark, folder)
-        self._friend_lists = friend_lists
+        self._graph = FriendGraph(friend_lists)
         self._ages = ages(user_profiles, as_of)
 
     def seed(self, store: TableStore) -> None:
-        lists.seed_entries(store, self._friend_lists)
+        lists.seed_entries(store, self._graph.entries)
         user_ages = store.replace(AGES, self._ages)
-        store.replace(YOUNGEST_FRIENDS, youngest_friends(lists.current_graph(store), user_ages))
+        store.replace(YOUNGEST_FRIENDS, youngest_friends(self._graph, user_ages))
 
     def update(self, store: TableStore, batch: DataFrame) -> None:
-        changed = lists.apply_events(store, batch).select("user_id").distinct()
-        their_lists = lists.current_graph(store).lists_of(changed)
-        store.upsert(YOUNGEST_FRIENDS, youngest_friends(their_lists, store.read(AGES)), cleared=changed)
+        owners = save(lists.apply_events(store, batch).select("user_id").distinct())
+        youngest = youngest_friends(lists.current_graph(store, owners), store.read(AGES))
+        store.upsert(YOUNGEST_FRIENDS, youngest, cleared=owners.rows)

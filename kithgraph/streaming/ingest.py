@@ -4,20 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithgraph.functions.ids import PAIR, ordered_pair
-from kithgraph.functions.numbers import or_zero
 from kithgraph.functions.text import normalized
-from kithgraph.jobs.profiles import apply_updates, current_profiles, seed_profiles
-from kithgraph.operators.frames import stack
-from kithgraph.operators.parsing import parse_entries
+from kithgraph.jobs.profiles import PROFILES, apply_updates, seed_profiles
+from kithgraph.operators.frames import stack, sum_by
+from kithgraph.operators.parsing import parse_lists
+from kithgraph.sources.sizes import broadcast_if_few
 from kithgraph.sources.store import Table, TableStore
 from kithgraph.streaming.job import StreamJob
 
-# The first line on which each side of a pair listed the other; null while it has not.
-SIGHTINGS = Table("sightings", "user_a long, user_b long, a_line long, b_line long", ("user_a", "user_b"))
-FRIENDSHIPS = Table("friendships", "user_a long, user_b long, confirmed_line_no long", ("user_a", "user_b"))
-
+FRIENDSHIPS = Table(
+    "friendships", "user_a long, user_b long, confirmed_line_no long", keys=("user_a", "user_b")
+)
 FIRST_STATES = Table("first_states", "user_id long, first_state string")
-RESIDENTS = Table("residents", "state string, residents_before long, residents_now long, moved_in long")
+RESIDENTS = Table(
+    "residents", "state string, residents_before long, residents_now long, moved_in long"
+)
 
 
 class FriendshipIngest(StreamJob):
@@ -26,19 +27,22 @@ class FriendshipIngest(StreamJob):
     source = "adjacency_lines"
     output = FRIENDSHIPS
 
-    def update(self, store: TableStore, batch: DataFrame) -> None:
-        by_a, line_no = F.col("user_id") < F.col("friend_id"), F.col("line_no")
-        earlier = (
-            parse_entries(batch.select("line_no", "raw_line"))
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return (
+            parse_lists(stream)
+            .selectExpr("line_no", "user_id", "explode_outer(friends) AS friend_id")
             .where("user_id != friend_id")
             .groupBy(*ordered_pair())
-            .agg(F.min(F.when(by_a, line_no)).alias("a_new"), F.min(F.when(~by_a, line_no)).alias("b_new"))
-            .join(store.read(SIGHTINGS), PAIR, "left")
-            .where("NOT (least(a_line, a_new) <=> a_line AND least(b_line, b_new) <=> b_line)")
-            .selectExpr(*PAIR, "least(a_line, a_new) AS a_line", "least(b_line, b_new) AS b_line")
+            .agg(
+                F.expr("min(line_no) FILTER (WHERE user_id < friend_id) AS a_line"),
+                F.expr("min(line_no) FILTER (WHERE user_id > friend_id) AS b_line"),
+            )
+            .where("a_line IS NOT NULL AND b_line IS NOT NULL")
+            .selectExpr(*PAIR, "greatest(a_line, b_line) AS confirmed_line_no")
         )
-        confirmed = store.upsert(SIGHTINGS, earlier).dropna()
-        store.upsert(FRIENDSHIPS, confirmed.withColumn("confirmed_line_no", F.greatest("a_line", "b_line")))
+
+    def update(self, store: TableStore, batch: DataFrame) -> None:
+        store.upsert(FRIENDSHIPS, batch)
 
 
 class ProfileIngest(StreamJob):
@@ -53,25 +57,26 @@ class ProfileIngest(StreamJob):
 
     def seed(self, store: TableStore) -> None:
         seed_profiles(store, self._profiles)
-        first = store.replace(FIRST_STATES, self._profiles.withColumn("first_state", normalized("state")))
-        residents = first.groupBy(F.col("first_state").alias("state")).agg(
-            F.count("*").alias("residents_before"),
-            F.count("*").alias("residents_now"),
-            F.lit(0).alias("moved_in"),
+        first_states = self._profiles.withColumn("first_state", normalized("state"))
+        residents = store.replace(FIRST_STATES, first_states).selectExpr(
+            "first_state AS state", "1 AS residents_before", "1 AS residents_now", "0 AS moved_in"
         )
-        store.replace(RESIDENTS, residents)
+        store.replace(RESIDENTS, sum_by("state", [residents]))
 
     def update(self, store: TableStore, batch: DataFrame) -> None:
-        before = current_profiles(store)
+        """Each changed user leaves the state they were published with, and arrives in a new one."""
         changed = apply_updates(store, batch)
-        state = normalized("state").alias("state")
-        left = before.join(changed, "user_id", "left_semi").select("user_id", state, F.lit(-1).alias("step"))
-        arrived = changed.where("NOT is_delete").select("user_id", state, F.lit(1).alias("step"))
+        users = broadcast_if_few(changed.select("user_id"), changed.count())
+        published = self.store().read(PROFILES, only=users)
+        moves = [published.withColumn("step", F.lit(-1)), changed.withColumn("step", F.lit(1))]
         steps = (
-            stack([left, arrived])
-            .join(store.read(FIRST_STATES), "user_id", "left")
-            .selectExpr("state", "step AS residents_now", "if(state != first_state, step, 0) AS moved_in")
+            stack(moves)
+            .where("NOT is_delete")
+            .select("user_id", normalized("state").alias("state"), "step")
+            .join(store.read(FIRST_STATES, only=users), "user_id", "left")
+            .selectExpr(
+                "state", "step AS residents_now", "if(state != first_state, step, 0) AS moved_in"
+            )
         )
-        totals = (or_zero(F.sum(name)).alias(name) for name in ("residents_before", "residents_now", "moved_in"))
-        residents = stack([store.read(RESIDENTS), steps]).groupBy("state").agg(*totals)
+        residents = sum_by("state", [store.read(RESIDENTS), steps])
         store.replace(RESIDENTS, residents.where("residents_before + residents_now > 0"))

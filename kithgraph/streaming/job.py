@@ -1,11 +1,13 @@
 """What all streaming jobs share: a file stream in, published tables out.
 
-Log rows can be days late and must still count, so no watermark may drop them, and Spark's own
-stream state could never be let go. The jobs keep their state in Parquet tables instead, and touch
-only the keys that a batch names.
+A job has two halves. :meth:`StreamJob.prepare` is a streaming query, in which Spark's state store
+drops repeated deliveries and keeps running aggregates. :meth:`StreamJob.update` then applies the
+rows that changed in a batch to the job's Parquet tables.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +18,37 @@ from kithgraph.sources.scratch import materialize, scratch_scope
 from kithgraph.sources.store import Table, TableStore
 from kithgraph.sources.tables import SCHEMAS
 
+FILES_PER_BATCH = 1000
+
+# When a row of each log happened. Lines of an export have no time.
+EVENT_TIMES = {
+    "friend_events": "event_time",
+    "pair_requests": "requested_at",
+    "profile_updates": "changed_at",
+}
+
+# State lives on the executors' disks and not in their heap, unless the session says otherwise.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """A query copies the session's settings as it starts, so they need only hold until then."""
+    unset = [key for key in STATE_DEFAULTS if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, STATE_DEFAULTS[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
 
 def read_stream(spark: SparkSession, table: str, path: str, files_per_batch: int) -> DataFrame:
     """The Parquet files that arrive in a folder, or one given file, in the schema of ``table``."""
@@ -23,7 +56,8 @@ def read_stream(spark: SparkSession, table: str, path: str, files_per_batch: int
         # A file stream takes a folder or a pattern, so one file is named by a pattern of one.
         folder, _, name = files.qualified(spark, path).rpartition("/")
         path = f"{folder}/{{{name}}}"
-    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
 
 
 class StreamJob(ABC):
@@ -31,6 +65,10 @@ class StreamJob(ABC):
 
     All writes of a batch are published together with its number. A batch that stops halfway has
     published nothing, and one that Spark replays after it was published is skipped.
+
+    Attributes:
+        source: the name of the log that the job follows.
+        output: the job's main table.
     """
 
     source: ClassVar[str]
@@ -43,6 +81,10 @@ class StreamJob(ABC):
     def seed(self, store: TableStore) -> None:
         """Write what the tables hold before the first batch. By default they start empty."""
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The streaming query whose new and changed rows make up each batch. By default the log."""
+        return stream
+
     @abstractmethod
     def update(self, store: TableStore, batch: DataFrame) -> None:
         """Write the changes that follow from one batch."""
@@ -55,36 +97,54 @@ class StreamJob(ABC):
         """The job's main table as last published."""
         return self.store().read(self.output)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply and publish one batch, unless that has been done before."""
-        store = self._seeded_store()
-        if batch_id <= store.batch_id:
-            return
-        with scratch_scope():
-            self.update(store, materialize(batch, self.spark))
-            store.publish(batch_id)
-
-    def start(self, path: str, files_per_batch: int = 1000, every: str | None = None) -> StreamingQuery:
-        """Follow ``path`` at an interval such as ``"1 minute"``, or stop once it is caught up."""
-        trigger = {"processingTime": every} if every else {"availableNow": True}
+    def start(
+        self,
+        path: str,
+        files_per_batch: int = FILES_PER_BATCH,
+        every: str | None = None,
+        horizon: str | None = None,
+    ) -> StreamingQuery:
+        """Follow the files in ``path``, from where the job last stopped.
+
+        Args:
+            every: an interval such as ``"1 minute"``. Without one, the job stops once caught up.
+            horizon: a watermark delay such as ``"30 days"``. Spark then forgets older state and may
+                ignore older rows. Without one, every row counts however late it comes.
+        """
         stream = read_stream(self.spark, self.source, path, files_per_batch)
-        self._seeded_store()
-        return (
-            stream.writeStream.foreachBatch(self.process)
-            .option("checkpointLocation", f"{self.folder}/progress")
-            .trigger(**trigger)
-            .start()
-        )
-
-    def catch_up(self, path: str, files_per_batch: int = 1000) -> DataFrame:
+        if horizon is not None:
+            if self.source not in EVENT_TIMES:
+                raise ValueError(f"{self.source} has no time to which a horizon could apply")
+            stream = stream.withWatermark(EVENT_TIMES[self.source], horizon)
+        self._seed_once()
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        with _state_defaults(self.spark):
+            return (
+                self.prepare(stream)
+                .writeStream.outputMode("update")
+                .foreachBatch(self._process)
+                .option("checkpointLocation", f"{self.folder}/progress")
+                .trigger(**trigger)
+                .start()
+            )
+
+    def catch_up(self, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """Process the files in ``path`` that are new since the last run, and return the result."""
         self.start(path, files_per_batch).awaitTermination()
         return self.result()
 
-    def _seeded_store(self) -> TableStore:
+    def _seed_once(self) -> None:
         store = self.store()
         if not store.version:
             with scratch_scope():
                 self.seed(store)
                 store.publish()
-        return store
+
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
+        store = self.store()
+        with scratch_scope():
+            # Even a replayed batch is read, exactly once, because that is what commits its state.
+            rows = materialize(batch, self.spark)
+            if batch_id > store.batch_id:
+                self.update(store, rows)
+                store.publish(batch_id)
