@@ -1,6 +1,9 @@
 """Friendship-graph analytics on Spark: mutual friends, reports, histories, streams and models."""
 
+from kithgraph.jobs.reports import ExportReports
 from kithgraph.operators.graph import FriendGraph
+from kithgraph.operators.mutual import MutualFriends
+from kithgraph.session import session_builder
 from kithgraph.sources.tables import Tables
 
-__all__ = ["FriendGraph", "Tables"]
+__all__ = ["ExportReports", "FriendGraph", "MutualFriends", "Tables", "session_builder"]

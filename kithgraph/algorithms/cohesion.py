@@ -8,22 +8,19 @@ from kithgraph.operators.graph import FriendGraph
 from kithgraph.operators.skew import HotKeys
 from kithgraph.operators.triangles import CORNERS, SIDES, Triangles, each_side
 from kithgraph.sources.scratch import Saved, save
-from kithgraph.sources.sizes import broadcast_if_few, is_small
+from kithgraph.sources.sizes import broadcast_if_few
 
 
 def _cores_of_friends(graph: FriendGraph, state: Saved) -> DataFrame:
-    """``(user_id, level)``: the core of each friend of at least the users who may have to sink.
+    """``(user_id, level)``: the core of each friend of the users who may have to sink.
 
     Those are the friends of the users who just sank. They soon become few, and the lists are then
-    only scanned, not shuffled. In a small graph, finding them costs more than it saves.
+    only scanned, not shuffled.
     """
-    friends = graph.friend_sets
-    levels = state.rows.selectExpr("user_id", "core_number AS level")
-    if is_small(friends.rows):
-        return friends.send(levels).drop("sender")
-    at_most = state.totals["affected"]
+    friends, at_most = graph.friend_sets, state.totals["affected"]
     sunk = broadcast_if_few(state.rows.where("sank").select("user_id"), at_most)
     unsure = broadcast_if_few(friends.send(sunk).select("user_id").distinct(), at_most)
+    levels = state.rows.selectExpr("user_id", "core_number AS level")
     answers = graph.hot.join(friends.send(unsure), levels, "user_id")
     return answers.selectExpr("sender AS user_id", "level")
 

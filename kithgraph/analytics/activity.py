@@ -18,6 +18,7 @@ from kithgraph.functions.ids import ENTRY, PAIR, ordered_pair
 from kithgraph.operators.frames import stack
 from kithgraph.operators.graph import FriendGraph
 from kithgraph.operators.logs import distinct_requests, is_add
+from kithgraph.operators.overlap import overlaps
 from kithgraph.operators.skew import skew_join
 from kithgraph.operators.timeline import Timeline
 from kithgraph.sources.scratch import materialize_if_large
@@ -28,7 +29,8 @@ def return_rate_by_mutual_count(graph: FriendGraph, events: DataFrame) -> DataFr
     added = FriendGraph(events.where(is_add()))
     new_pairs = added.pairs.where("user_a != user_b").join(graph.pairs, PAIR, "left_anti")
     return (
-        graph.lists.common_counts(new_pairs.select(*PAIR, "reciprocal"), added.hot)
+        overlaps(graph.lists, new_pairs.select(*PAIR, "reciprocal"), added.hot)
+        .counts()
         .groupBy("mutual_count")
         .agg(F.count("*").alias("pair_count"), F.count_if("reciprocal").alias("returned_count"))
         .withColumn("returned_share", F.expr("returned_count / pair_count"))

@@ -8,6 +8,7 @@ from kithgraph.functions.numbers import ratio_or_zero
 from kithgraph.operators.frames import stack
 from kithgraph.operators.graph import FriendGraph, both_ways
 from kithgraph.operators.mutual import MutualFriends
+from kithgraph.operators.overlap import overlaps, with_lengths
 from kithgraph.operators.ranking import top_per_group
 from kithgraph.operators.skew import HotKeys
 from kithgraph.sources.scratch import materialize, materialize_if_large
@@ -15,7 +16,7 @@ from kithgraph.sources.scratch import materialize, materialize_if_large
 
 def closest(graph: FriendGraph, k: int = 3) -> DataFrame:
     """``(user_id, place, friend_id, mutual_count)``: the ``k`` friends with most in common."""
-    ties = both_ways(MutualFriends(graph).friendship_counts())
+    ties = both_ways(MutualFriends.of_friends(graph).counts())
     best = top_per_group(ties, ["user_id"], [F.desc("mutual_count"), "friend_id"], k)
     return best.select("user_id", "place", "friend_id", "mutual_count")
 
@@ -26,7 +27,8 @@ def unanswered_links(graph: FriendGraph, k: int = 3) -> DataFrame:
     These are the ``k`` users who list them one-way and have the most ids in common with them.
     """
     one_way = graph.pairs.where("a_lists_b != b_lists_a").select(*PAIR, "a_lists_b")
-    offers = graph.lists.common_counts(one_way).selectExpr(
+    counted = overlaps(graph.lists, one_way, graph.hot).counts()
+    offers = counted.selectExpr(
         "if(a_lists_b, user_b, user_a) AS user_id",
         "if(a_lists_b, user_a, user_b) AS lister_id",
         "mutual_count",
@@ -41,7 +43,7 @@ def _introduce(graph: FriendGraph, pairs: DataFrame) -> tuple[DataFrame, HotKeys
     hot = HotKeys.find(pairs, *PAIR)
     friendships = graph.friendships.withColumn("are_friends", F.lit(True))
     marked = pairs.join(friendships, PAIR, "left").fillna({"are_friends": False})
-    return graph.friend_sets.with_lengths(marked, hot), hot
+    return with_lengths(graph.friend_sets, marked, hot), hot
 
 
 def similarity_scores(graph: FriendGraph, pairs: DataFrame) -> DataFrame:
@@ -55,7 +57,8 @@ def similarity_scores(graph: FriendGraph, pairs: DataFrame) -> DataFrame:
     shared = F.count("friend_id")
     # Anyone who is a common friend has at least two friends, so the logarithm is positive.
     return (
-        sets.common_ids_outer(introduced, sets.sizes("friend_count"), hot)
+        overlaps(sets, introduced, hot)
+        .ids_outer(sets.sizes("friend_count"), graph.hot)
         .groupBy(*PAIR, "are_friends")
         .agg(
             shared.alias("mutual_count"),
@@ -75,7 +78,8 @@ def connection_degrees(graph: FriendGraph, pairs: DataFrame) -> DataFrame:
     introduced, hot = _introduce(graph, pairs)
     introduced = introduced.withColumn("a_starts", F.expr("length_a <= length_b"))
     degree = "CASE WHEN are_friends THEN 1 WHEN mutual_count > 0 THEN 2 END AS connection_degree"
-    near = materialize(sets.common_counts(introduced, hot).selectExpr(*PAIR, "a_starts", degree))
+    counted = overlaps(sets, introduced, hot).counts()
+    near = materialize(counted.selectExpr(*PAIR, "a_starts", degree))
 
     searches = near.where("connection_degree IS NULL").selectExpr(
         "if(a_starts, user_a, user_b) AS user_id", "if(a_starts, user_b, user_a) AS goal"
@@ -85,7 +89,7 @@ def connection_degrees(graph: FriendGraph, pairs: DataFrame) -> DataFrame:
             "user_id AS start", "explode(members) AS user_a", "goal AS user_b"
         )
     )
-    met = sets.common_ids(steps, HotKeys.find(steps, *PAIR))
+    met = overlaps(sets, steps, HotKeys.find(steps, *PAIR)).ids()
     third = met.select(*ordered_pair("start", "user_b"), F.lit(3).alias("connection_degree"))
     least = F.min("connection_degree").alias("connection_degree")
     return stack([near, third]).groupBy(PAIR).agg(least)

@@ -11,7 +11,6 @@ from kithgraph.functions.ids import ENTRY, PAIR
 from kithgraph.functions.numbers import pairs_among
 from kithgraph.functions.text import normalized
 from kithgraph.operators.graph import FriendGraph
-from kithgraph.operators.lists import LENGTHS
 from kithgraph.operators.mutual import MutualFriends
 from kithgraph.operators.profiles import (
     age_friends,
@@ -31,11 +30,11 @@ UNKNOWN_BAND = -1
 def best_pairs_by_state(graph: FriendGraph, profiles: DataFrame, k: int = 10) -> DataFrame:
     """Per state, the ``k`` pairs of resident friends with the most common friends."""
     neighbours = (
-        graph.hot.join_both(graph.lists.linked_pairs().where("reciprocal"), known_states(profiles))
+        graph.hot.join_both(MutualFriends.of_friends(graph).counts(), known_states(profiles))
         .where("state_a = state_b")
-        .selectExpr("state_a AS state", *PAIR, *LENGTHS)
+        .withColumnRenamed("state_a", "state")
     )
-    best = top_per_group(graph.lists.common_counts(neighbours), ["state"], by_mutual_count(), k)
+    best = top_per_group(neighbours, ["state"], by_mutual_count(), k)
     return best.select("state", "place", *PAIR, "mutual_count")
 
 
@@ -108,7 +107,7 @@ def common_friend_states(graph: FriendGraph, profiles: DataFrame) -> DataFrame:
     """Per pair of friends: in how many states their common friends live, and where most do."""
     residents = F.col("residents")
     return (
-        MutualFriends(graph)
+        MutualFriends.of_friends(graph)
         .described(known_states(profiles))
         .groupBy(*PAIR, "state")
         .agg(F.count("*").alias("residents"))

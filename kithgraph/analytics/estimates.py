@@ -139,7 +139,7 @@ def size_percentiles(
     """``(metric, pct, estimate)`` for list sizes and for the mutual counts of friends."""
     metrics = {
         "list_size": graph.lists.sizes(),
-        "mutual_count": MutualFriends(graph).friendship_counts(),
+        "mutual_count": MutualFriends.of_friends(graph).counts(),
     }
     values = stack(
         rows.selectExpr(f"'{name}' AS metric", f"{name} AS value") for name, rows in metrics.items()

@@ -92,7 +92,7 @@ def answers_at_request_time(
         "request_id", *ordered_pair(*PAIR), F.expr("requested_at AS time")
     )
     wanted = materialize(asked.select(PAIR).distinct())
-    ever = MutualFriends.on_request(FriendGraph(steps.where("step > 0").select(ENTRY)), wanted)
+    ever = MutualFriends.of_wanted(FriendGraph(steps.where("step > 0").select(ENTRY)), wanted)
     link_steps = steps.select(
         *ordered_pair(), F.expr("event_time AS time"), F.expr("step AS link_step")
     ).join(wanted, PAIR, "left_semi")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from kithgraph.functions.ids import PAIR, hash_bucket, ordered_pair
 from kithgraph.operators.graph import FriendGraph
+from kithgraph.operators.overlap import overlaps
 from kithgraph.operators.skew import HotKeys, skew_join
 from kithgraph.operators.timeline import Timeline
 from kithgraph.sources.scratch import materialize, materialize_if_large
@@ -70,7 +71,8 @@ def similar_lists(
         .distinct()
     )
     return (
-        graph.lists.common_counts(candidates, HotKeys.find(candidates, *PAIR))
+        overlaps(graph.lists, candidates, HotKeys.find(candidates, *PAIR))
+        .counts()
         .where(is_enough("mutual_count"))
         .select(
             *ordered_pair(*PAIR),

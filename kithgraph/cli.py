@@ -131,6 +131,12 @@ def _load_adjacency(spark: SparkSession, args: Arguments) -> None:
     loading.load_adjacency(spark, args.adjacency, args.output, args.strict, args.split_long_lists)
 
 
+@command("export-adjacency data output")
+def _export_adjacency(spark: SparkSession, args: Arguments) -> None:
+    """Write the stored friend lists as adjacency text."""
+    loading.export_adjacency(Tables(spark, args.data)["friend_lists"], args.output)
+
+
 @command("load-profiles profiles output")
 def _load_profiles(spark: SparkSession, args: Arguments) -> None:
     """Load profile text into a table of profiles."""

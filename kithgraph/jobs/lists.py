@@ -8,6 +8,7 @@ from kithgraph.jobs.merging import upsert_newer
 from kithgraph.operators.graph import FriendGraph, users_in
 from kithgraph.operators.logs import is_add, is_remove, list_changes
 from kithgraph.operators.mutual import MutualFriends
+from kithgraph.operators.overlap import wanted_overlaps
 from kithgraph.settings import RECOUNT_PERCENT
 from kithgraph.sources.scratch import Saved, materialize, materialize_if_large, save
 from kithgraph.sources.sizes import input_bytes
@@ -65,7 +66,7 @@ def seed_counts(store: TableStore, friend_lists: DataFrame) -> None:
     """Start the entries table, and count the common friends of every pair in it."""
     graph = FriendGraph(friend_lists)
     seed_entries(store, graph.lists.entries())
-    store.replace(MUTUAL_COUNTS, MutualFriends(graph).counts())
+    store.replace(MUTUAL_COUNTS, MutualFriends.of_all_pairs(graph).counts())
 
 
 def _recount(store: TableStore, decided: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -76,12 +77,12 @@ def _recount(store: TableStore, decided: DataFrame) -> tuple[DataFrame, DataFram
     """
     percent = RECOUNT_PERCENT.get(store.spark)
     if 100 * input_bytes(decided) > percent * input_bytes(store.read(ENTRIES)):
-        return store.read(MUTUAL_COUNTS), MutualFriends(current_graph(store)).counts()
+        return store.read(MUTUAL_COUNTS), MutualFriends.of_all_pairs(current_graph(store)).counts()
     owners = save(decided.select("user_id").distinct())
     affected = save(store.read(ENTRIES, only=owners.lookup).select(*ordered_pair()).distinct())
     graph = current_graph(store, save(users_in(affected.rows)))
     stored = store.read(MUTUAL_COUNTS, only=affected.lookup)
-    return stored, MutualFriends(graph, affected.rows).counts()
+    return stored, wanted_overlaps(graph.lists, affected.lookup).counts().drop("reciprocal")
 
 
 def apply_events_to_counts(store: TableStore, events: DataFrame) -> DataFrame:

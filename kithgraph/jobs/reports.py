@@ -18,7 +18,7 @@ from kithgraph.operators.parsing import parse_lists, parse_profiles
 from kithgraph.operators.profiles import labels, min_friend_ages, with_homes
 from kithgraph.operators.ranking import by_mutual_count, top_pairs, top_users
 from kithgraph.sources import files
-from kithgraph.sources.scratch import scratch_folder
+from kithgraph.sources.scratch import materialize, scratch_folder
 from kithgraph.sources.sizes import broadcast_if_few
 from kithgraph.sources.text import read_keyed_text, read_lines, read_ordered_lines, write_keyed_text
 
@@ -53,10 +53,14 @@ class ExportReports:
         ``wanted`` holds literal pairs or is a ``(user_a, user_b)`` table; ids may be in any order.
         """
         self._check(output)
-        if wanted is not None:
+        if wanted is None:
+            mutual = MutualFriends.of_all_pairs(self._graph)
+        else:
             table = wanted if isinstance(wanted, DataFrame) else pair_table(self.spark, wanted)
-            wanted = requested_pairs(table, with_self_pairs=True)
-        found = MutualFriends(self._graph, wanted).arrays()
+            pairs = requested_pairs(table, with_self_pairs=True)
+            mutual = MutualFriends.of_wanted(self._graph, pairs)
+        # A sort reads its input twice, first to choose the key range of each file.
+        found = materialize(mutual.arrays())
         report = layouts.keyed_by_pair(found, layouts.id_list_text("mutual_friends"))
         write_keyed_text(report, output)
 
@@ -64,7 +68,7 @@ class ExportReports:
         """Save every pair's number of common friends in ``intermediate``; rank the top ``k``."""
         self._check(output, intermediate, k=k)
         count = F.col("mutual_count")
-        counts = MutualFriends(self._graph).counts()
+        counts = MutualFriends.of_all_pairs(self._graph).counts()
         write_keyed_text(layouts.keyed_by_pair(counts, count), intermediate, order_by=None)
 
         saved = read_keyed_text(self.spark, intermediate)

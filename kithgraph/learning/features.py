@@ -11,6 +11,7 @@ from kithgraph.functions.ids import PAIR
 from kithgraph.functions.text import normalized
 from kithgraph.learning.training import Features
 from kithgraph.operators.graph import FriendGraph
+from kithgraph.operators.overlap import overlaps
 from kithgraph.operators.skew import HotKeys
 from kithgraph.sources.scratch import materialize
 from kithgraph.sources.tables import PROFILE_FIELDS
@@ -59,7 +60,7 @@ def stranger_facts(
     linked = graph.links.selectExpr("user_id AS user_a", "friend_id AS user_b")
     strangers = materialize(pairs.join(linked, PAIR, "left_anti"))
     hot = HotKeys.find(strangers, *PAIR)
-    counted = graph.lists.common_counts(strangers, hot)
+    counted = overlaps(graph.lists, strangers, hot).counts()
     return hot.join_both(counted, user_facts(graph, profiles, as_of), "left")
 
 

@@ -5,10 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kithgraph.functions.ids import ENTRY, PAIR
+from kithgraph.functions.ids import ENTRY
 from kithgraph.learning.features import OLDEST, YOUNGEST, plausible_age
 from kithgraph.learning.training import Predictions, fit_classifier, fit_regression, is_held_out
 from kithgraph.operators.graph import FriendGraph, both_ways
+from kithgraph.operators.overlap import linked_overlaps
 from kithgraph.operators.profiles import known_states
 from kithgraph.operators.ranking import top_per_group
 from kithgraph.operators.skew import skew_join
@@ -36,10 +37,9 @@ STATE_FEATURES = {
 def _ties(graph: FriendGraph) -> DataFrame:
     """``(user_id, friend_id, strength)`` for each link from both sides.
 
-    A link is stronger if it is returned, and for every id that both users list.
+    A link is stronger if it is returned, and then for every id that both users list.
     """
-    linked = graph.pairs.where("user_a != user_b").select(*PAIR, "reciprocal")
-    ties = both_ways(graph.lists.common_counts(linked))
+    ties = both_ways(linked_overlaps(graph.lists).counts().where("user_a != user_b"))
     return ties.selectExpr(*ENTRY, "1 + int(reciprocal) + mutual_count AS strength")
 
 

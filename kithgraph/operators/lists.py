@@ -1,4 +1,4 @@
-"""Friend lists as arrays of bounded size, and their intersection for many pairs at once.
+"""Friend lists as arrays of bounded size.
 
 A *source* is a table of ``(user_id, friends)`` arrays or of ``(user_id, friend_id)`` entries. In
 either form a user may have any number of rows, and ids may repeat or be null.
@@ -7,18 +7,17 @@ either form a user may have any number of rows, and ids may repeat or be null.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kithgraph.functions.ids import ENTRY, PAIR, hash_bucket, ordered_pair
+from kithgraph.functions.ids import ENTRY, hash_bucket
 from kithgraph.operators.skew import HotKeys
 from kithgraph.settings import LONG_LIST_IDS, SLICE_IDS
 from kithgraph.sources.scratch import save
 from kithgraph.sources.sizes import is_small
 
-LENGTHS = ["length_a", "length_b"]
-
 
 def _holds_arrays(source: DataFrame) -> bool:
     return "friends" in source.columns
@@ -107,51 +106,46 @@ class SlicedLists:
     it needs, so no row or task ever holds a hub's whole list, and the slice in which an id would
     lie is known without looking.
 
-    The methods about pairs take distinct rows with ``user_a`` and ``user_b``, and carry any other
-    columns along. Their ``hot`` names the users who are in very many of the pairs, if those are
-    not the hubs of the lists.
-
     Attributes:
         rows: ``(user_id, length, slice, members)``. The length of an ordinary list is exact; that
-            of a long one includes its repeats.
+            of a long one includes the repeats of the source.
+        hot: the users who list, or are listed by, very many others.
+        any_long: whether there is a long list. Plans are simpler if there is none.
     """
 
     def __init__(self, source: DataFrame, hot: HotKeys):
-        self._hot = hot
-        self._slicing = Slicing.of(source.sparkSession)
-        any_long = F.bool_or(F.expr(self._slicing.is_long))
-        saved = save(self._slicing.cut(source, hot), any_long=any_long)
-        self._any_long = bool(saved.totals["any_long"])
+        self.hot = hot
+        self.slicing = Slicing.of(source.sparkSession)
+        any_long = F.bool_or(F.expr(self.slicing.is_long))
+        saved = save(self.slicing.cut(source, hot), any_long=any_long)
+        self.any_long = bool(saved.totals["any_long"])
         self.rows = saved.rows
 
+    def ordinary(self) -> DataFrame:
+        """``(user_id, members)`` for the lists that are one array."""
+        return self.rows.where(f"NOT {self.slicing.is_long}").select("user_id", "members")
+
+    @cached_property
+    def long_users(self) -> DataFrame:
+        """The ``user_id`` of each long list, marked for broadcast if they are few."""
+        return save(self.rows.where(self.slicing.is_long).select("user_id").distinct()).lookup
+
     def entries(self) -> DataFrame:
         """``(user_id, friend_id)``, each once."""
         return self.rows.selectExpr("user_id", "explode(members) AS friend_id")
 
+    def lengths(self) -> DataFrame:
+        """``(user_id, length)``, one row per list."""
+        lengths = self.rows.select("user_id", "length")
+        return lengths.distinct() if self.any_long else lengths
+
     def sizes(self, name: str = "list_size") -> DataFrame:
         """Each user with the exact number of ids in their list, if there are any."""
+        if not self.any_long:
+            return self.rows.where("length > 0").selectExpr("user_id", f"length AS {name}")
         filled = self.rows.where("size(members) > 0")
-        if not self._any_long:
-            return filled.selectExpr("user_id", f"length AS {name}")
         return filled.groupBy("user_id").agg(F.expr(f"sum(size(members)) AS {name}"))
 
-    def linked_pairs(self) -> DataFrame:
-        """``(user_a, user_b, reciprocal, length_a, length_b)`` wherever either lists the other.
-
-        The lengths travel with the entries, which spares the methods below from looking them up.
-        Unless two users list each other both are 0, so the pair has nothing in common.
-        """
-        return (
-            self.rows.selectExpr("user_id", "length", "explode(members) AS friend_id")
-            .groupBy(*ordered_pair())
-            .agg(
-                F.expr("count(*) = 2 AS reciprocal"),
-                F.expr("max(if(user_id < friend_id, length, 0)) AS length_a"),
-                F.expr("max(if(user_id > friend_id, length, 0)) AS length_b"),
-            )
-            .selectExpr(*PAIR, "reciprocal", *(f"if(reciprocal, {n}, 0) AS {n}" for n in LENGTHS))
-        )
-
     def send(self, values: DataFrame) -> DataFrame:
         """Copy the few rows of each ``user_id`` to every id in their list.
 
@@ -159,7 +153,7 @@ class SlicedLists:
         slice is joined, not one per entry, which is what makes iterating over the graph cheap.
         """
         payload = [name for name in values.columns if name != "user_id"]
-        found = self._hot.join(self.rows.select("user_id", "members"), values, "user_id")
+        found = self.hot.join(self.rows.select("user_id", "members"), values, "user_id")
         return found.selectExpr("user_id AS sender", *payload, "explode(members) AS user_id")
 
     def attach(self, rows: DataFrame, hot: HotKeys) -> DataFrame:
@@ -167,122 +161,31 @@ class SlicedLists:
 
         Unlike :meth:`send`, this stays balanced if a user is also ``hot`` among the rows.
         """
-        if not self._any_long:
-            return hot.join(rows, self.rows.select("user_id", "members"), "user_id")
-        measured = hot.join(rows, self._lengths(), "user_id")
-        return self._every_slice(measured, hot).drop("length", "slice")
-
-    def with_lengths(self, pairs: DataFrame, hot: HotKeys) -> DataFrame:
-        """Add ``length_a`` and ``length_b``, which are 0 for a user without a list."""
-        return hot.join_both(pairs, self._lengths(), "left").fillna(0, LENGTHS)
-
-    def side_by_side(self, pairs: DataFrame, hot: HotKeys | None = None) -> DataFrame:
-        """Bring both lists to each pair, as rows of two arrays: ``friends_a`` and ``friends_b``.
-
-        Two ordinary lists meet whole in one row. Against a long list, each id of the shorter list
-        visits the one slice that could hold it. Only the shorter list ever travels, so a pair costs
-        as much as that list. Every pair gets at least one row, and each common id lies in both
-        arrays of exactly one of them.
-        """
-        return self._meet(pairs, hot).selectExpr(
-            *_carried(pairs),
-            "if(user_id = user_a, members, probe) AS friends_a",
-            "if(user_id = user_a, probe, members) AS friends_b",
-        )
-
-    def common_ids(self, pairs: DataFrame, hot: HotKeys | None = None) -> DataFrame:
-        """One row per pair and ``friend_id`` in both its lists."""
-        pieces = self._intersect(pairs, hot)
-        return pieces.selectExpr(*_carried(pairs), "explode(common) AS friend_id")
-
-    def common_ids_outer(
-        self, pairs: DataFrame, per_user: DataFrame, hot: HotKeys | None = None
-    ) -> DataFrame:
-        """:meth:`common_ids` with each friend's columns of ``per_user``, null if they have none.
-
-        Rows with a null ``friend_id`` ensure that every pair appears.
-        """
-        # Those rows look up a key of their own that matches nobody, so they do not pile up on null.
-        lookups = (
-            self._intersect(pairs, hot)
-            .selectExpr(*_carried(pairs), "explode_outer(common) AS friend_id")
-            .selectExpr(
-                "*",
-                "coalesce(friend_id, xxhash64(user_a, user_b)) AS user_id",
-                "friend_id IS NOT NULL AS is_friend",
-            )
-        )
-        key = ["user_id", "is_friend"]
-        friends = per_user.withColumn("is_friend", F.lit(True))
-        found = self._hot.join(lookups, friends, key, "left", self._hot.parts_of("user_id"))
-        return found.drop(*key)
-
-    def common_counts(self, pairs: DataFrame, hot: HotKeys | None = None) -> DataFrame:
-        """Each pair with ``mutual_count``, the number of ids in both its lists."""
-        pieces = self._intersect(pairs, hot)
-        if not self._any_long:
-            return pieces.selectExpr(*_carried(pairs), "bigint(size(common)) AS mutual_count")
-        return pieces.groupBy(_carried(pairs)).agg(F.expr("sum(size(common)) AS mutual_count"))
-
-    def common_arrays(self, pairs: DataFrame, hot: HotKeys | None = None) -> DataFrame:
-        """Each pair with ``mutual_friends``, the ascending array of the ids in both its lists."""
-        pieces = self._intersect(pairs, hot)
-        if not self._any_long:
-            return pieces.withColumnRenamed("common", "mutual_friends")
-        filled = "collect_list(common) FILTER (WHERE size(common) > 0)"
-        merged = F.expr(f"sort_array(flatten({filled})) AS mutual_friends")
-        return pieces.groupBy(_carried(pairs)).agg(merged)
-
-    def _intersect(self, pairs: DataFrame, hot: HotKeys | None) -> DataFrame:
-        # Scanning for a single id is much cheaper than building the hash sets of an intersection.
-        common = """CASE
-            WHEN size(probe) != 1 THEN array_intersect(members, probe)
-            WHEN array_contains(members, probe[0]) THEN probe
-            ELSE array() END AS common"""
-        return self._meet(pairs, hot).selectExpr(*_carried(pairs), common)
-
-    def _meet(self, pairs: DataFrame, hot: HotKeys | None) -> DataFrame:
-        """Each pair with ids of its shorter list as ``probe``, and of the longer as ``members``."""
-        hot = self._hot if hot is None else hot
-        carried = _carried(pairs)
-        if carried == pairs.columns:
-            pairs = self.with_lengths(pairs, hot)
-        at_shorter = pairs.selectExpr(
-            *carried,
-            "if(length_a <= length_b, user_a, user_b) AS user_id",
-            "least(length_a, length_b) AS length",
-            "if(length_a <= length_b, user_b, user_a) AS longer_id",
-            "greatest(length_a, length_b) AS longer_length",
-        )
-        at_longer = self._every_slice(at_shorter, hot).selectExpr(
-            *carried, "longer_id AS user_id", "longer_length AS length", "members AS probe"
-        )
-        if self._any_long:
-            routed = self._slicing.route(at_longer, "probe")
-            at_longer = routed.withColumn("probe", F.expr("coalesce(probe, array())"))
-        return self._fetch(at_longer, hot)
-
-    def _lengths(self) -> DataFrame:
-        lengths = self.rows.select("user_id", "length")
-        return lengths.distinct() if self._any_long else lengths
-
-    def _every_slice(self, rows: DataFrame, hot: HotKeys) -> DataFrame:
-        if self._any_long:
-            slices = F.sequence(F.lit(0), self._slicing.slices - 1)
+        if not self.any_long:
+            return hot.join(rows, self.ordinary(), "user_id")
+        measured = hot.join(rows, self.lengths(), "user_id")
+        return self.every_slice(measured, hot).drop("length", "slice")
+
+    def every_slice(self, rows: DataFrame, hot: HotKeys) -> DataFrame:
+        """:meth:`attach` for rows that know the list's ``length``; 0 stands for an empty list."""
+        if self.any_long:
+            slices = F.sequence(F.lit(0), self.slicing.slices - 1)
             rows = rows.withColumn("slice", F.explode(slices))
         return self._fetch(rows, hot)
 
+    def matching_slices(self, rows: DataFrame, hot: HotKeys) -> DataFrame:
+        """Like :meth:`every_slice`, but each id of the array ``probe`` meets only its own slice."""
+        if self.any_long:
+            routed = self.slicing.route(rows, "probe")
+            rows = routed.withColumn("probe", F.expr("coalesce(probe, array())"))
+        return self._fetch(rows, hot)
+
     def _fetch(self, rows: DataFrame, hot: HotKeys) -> DataFrame:
-        """Add the ``members`` that each row names. They are empty if the row's length is 0."""
-        if self._any_long:
+        if self.any_long:
             # A long list is spread by its slices already, so it needs that many fewer copies.
-            copies = F.ceil(hot.parts_of("user_id") / self._slicing.slices)
+            copies = F.ceil(hot.parts_of("user_id") / self.slicing.slices)
             found = hot.join(rows, self.rows, ["user_id", "length", "slice"], "left", copies)
         else:
             copies = hot.parts_of("user_id")
             found = hot.join(rows, self.rows.drop("slice"), ["user_id", "length"], "left", copies)
         return found.withColumn("members", F.expr("coalesce(members, array())"))
-
-
-def _carried(pairs: DataFrame) -> list[str]:
-    return [name for name in pairs.columns if name not in LENGTHS]

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from kithgraph.functions.ids import PAIR
 from kithgraph.operators.graph import FriendGraph, users_in
+from kithgraph.operators.overlap import Overlaps, linked_overlaps, wanted_overlaps
 from kithgraph.operators.profiles import labels
-from kithgraph.sources.scratch import materialize_if_large, save
-from kithgraph.sources.sizes import broadcast_if_few
+from kithgraph.operators.skew import HotKeys
+from kithgraph.sources.scratch import save
+from kithgraph.sources.sizes import broadcast_if_few, is_small
 
 
 def labels_by_id() -> Column:
@@ -24,44 +26,46 @@ def labels_by_id() -> Column:
     return F.expr(f"sort_array({found}).friend_label")
 
 
+@dataclass(frozen=True)
 class MutualFriends:
-    """Answers for every linked pair of ``graph``, or for those among ``wanted``.
+    """Answers about linked pairs. The three constructors say which pairs."""
 
-    Args:
-        wanted: distinct ``user_a <= user_b`` pairs.
-    """
+    overlaps: Overlaps
+    hubs: HotKeys
+
+    @classmethod
+    def of_all_pairs(cls, graph: FriendGraph) -> MutualFriends:
+        """Every pair in which either user lists the other."""
+        return cls(linked_overlaps(graph.lists), graph.hot)
 
-    def __init__(self, graph: FriendGraph, wanted: DataFrame | None = None):
-        self._graph = graph
-        self._pairs = graph.lists.linked_pairs()
-        if wanted is not None:
-            self._pairs = self._pairs.join(wanted, PAIR, "left_semi")
+    @classmethod
+    def of_friends(cls, graph: FriendGraph) -> MutualFriends:
+        """Every pair of two users who list each other."""
+        return cls(linked_overlaps(graph.lists, friends_only=True), graph.hot)
 
     @classmethod
-    def on_request(cls, graph: FriendGraph, wanted: DataFrame) -> MutualFriends:
-        """Answers for the ``wanted`` pairs, for which only their own users' lists are built."""
-        wanted = materialize_if_large(wanted)
-        return cls(graph.lists_of(users_in(wanted)), wanted)
+    def of_wanted(cls, graph: FriendGraph, wanted: DataFrame) -> MutualFriends:
+        """The linked ones among distinct ``user_a <= user_b``. Only their lists are built."""
+        if not is_small(wanted):
+            wanted = save(wanted).lookup
+        theirs = graph.lists_of(users_in(wanted))
+        return cls(wanted_overlaps(theirs.lists, wanted), graph.hot)
 
     def counts(self) -> DataFrame:
         """``(user_a, user_b, mutual_count)``."""
-        return self._graph.lists.common_counts(self._pairs.drop("reciprocal"))
-
-    def friendship_counts(self) -> DataFrame:
-        """The rows of :meth:`counts` for the users who list each other."""
-        return self._graph.lists.common_counts(self._pairs.where("reciprocal").drop("reciprocal"))
+        return self.overlaps.counts().drop("reciprocal")
 
     def arrays(self) -> DataFrame:
         """``(user_a, user_b, mutual_friends)``, the ids ascending."""
-        return self._graph.lists.common_arrays(self._pairs.drop("reciprocal"))
+        return self.overlaps.arrays().drop("reciprocal")
 
     def ids(self) -> DataFrame:
         """``(user_a, user_b, friend_id)``, one row per common friend."""
-        return self._graph.lists.common_ids(self._pairs.where("reciprocal").drop("reciprocal"))
+        return self.overlaps.ids().drop("reciprocal")
 
     def described(self, per_user: DataFrame) -> DataFrame:
         """The rows of :meth:`ids` whose friend is in ``per_user``, with the columns found there."""
-        found = self._graph.hot.join_friend(self.ids(), per_user)
+        found = self.hubs.join_friend(self.ids(), per_user)
         return found.select(*PAIR, *(name for name in found.columns if name not in PAIR))
 
     def labelled(self, profiles: DataFrame) -> DataFrame:
@@ -70,7 +74,7 @@ class MutualFriends:
         The labels are those of the common friends who have a profile, in order of their ids.
         """
         return (
-            self._graph.lists.common_ids_outer(self._pairs, labels(profiles))
+            self.overlaps.ids_outer(labels(profiles), self.hubs)
             .groupBy(*PAIR, "reciprocal")
             .agg(F.count("friend_id").alias("mutual_count"), labels_by_id().alias("friend_labels"))
         )

@@ -24,7 +24,7 @@ FRIEND_PAIRS_SQL = f"WITH {sql.STORED} SELECT * FROM pairs"
 
 def mutual_friend_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of common friends of every linked pair, zeros included."""
-    return MutualFriends(stored_graph(spark, data_dir)).counts()
+    return MutualFriends.of_all_pairs(stored_graph(spark, data_dir)).counts()
 
 
 MUTUAL_FRIEND_COUNTS_SQL = f"WITH {sql.STORED} SELECT user_a, user_b, mutual_count FROM counts"
@@ -75,7 +75,7 @@ FROM min_ages LEFT JOIN profiles USING (user_id)"""
 def requested_mutual_friend_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names and states of the common friends of every linked pair in the request log."""
     wanted = requested_pairs(table(spark, data_dir, "pair_requests"), with_self_pairs=True)
-    mutual = MutualFriends.on_request(stored_graph(spark, data_dir), wanted)
+    mutual = MutualFriends.of_wanted(stored_graph(spark, data_dir), wanted)
     return mutual.labelled(table(spark, data_dir, "user_profiles")).select(
         *PAIR,
         label_list_text("friend_labels").alias("friend_labels"),

@@ -13,6 +13,7 @@ from kithgraph.operators.graph import FriendGraph, users_in
 from kithgraph.operators.lists import pack_lists
 from kithgraph.operators.logs import requested_pairs
 from kithgraph.operators.mutual import MutualFriends
+from kithgraph.operators.overlap import side_by_side
 from kithgraph.plans import sql_parts as sql
 from kithgraph.plans.common import AS_OF, new_output, table
 from kithgraph.sources.scratch import materialize
@@ -135,13 +136,13 @@ SELECT user_a, user_b, reciprocal FROM pairs JOIN requested USING (user_a, user_
 def join_pair_friend_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each linked pair with both lists side by side; a very long list comes slice by slice."""
     graph = _graph(spark, data_dir)
-    both_lists = graph.lists.side_by_side(graph.pairs.select(*PAIR, "reciprocal"))
+    both_lists = side_by_side(graph.lists, graph.pairs.select(*PAIR, "reciprocal"), graph.hot)
     return _joined(both_lists, "friends_a", "friends_b")
 
 
 def intersect_friend_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per pair of friends and id in both their lists."""
-    return MutualFriends(_graph(spark, data_dir)).ids()
+    return MutualFriends.of_friends(_graph(spark, data_dir)).ids()
 
 
 INTERSECT_FRIEND_LISTS_SQL = f"{_EXPORT} SELECT * FROM common"
@@ -149,7 +150,7 @@ INTERSECT_FRIEND_LISTS_SQL = f"{_EXPORT} SELECT * FROM common"
 
 def mutual_friends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every linked pair with its common friends, in ascending order."""
-    return _joined(MutualFriends(_graph(spark, data_dir)).arrays(), "mutual_friends")
+    return _joined(MutualFriends.of_all_pairs(_graph(spark, data_dir)).arrays(), "mutual_friends")
 
 
 MUTUAL_FRIENDS_SQL = f"""{_EXPORT}
@@ -158,7 +159,7 @@ SELECT user_a, user_b, rtrim(mutual_friends, ',') AS mutual_friends FROM id_list
 
 def top_k_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten pairs with the most common friends, in rank order."""
-    return ranking.top_pairs(MutualFriends(_graph(spark, data_dir)).counts())
+    return ranking.top_pairs(MutualFriends.of_all_pairs(_graph(spark, data_dir)).counts())
 
 
 TOP_K_PAIRS_SQL = f"""{_EXPORT}
@@ -185,7 +186,8 @@ SELECT e.*, friend_label FROM entries e JOIN people p ON p.user_id = e.friend_id
 
 def intersect_labelled_friends(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per pair of friends and common friend with a profile, matched by id."""
-    return MutualFriends(_graph(spark, data_dir)).described(project_name_state(spark, data_dir))
+    mutual = MutualFriends.of_friends(_graph(spark, data_dir))
+    return mutual.described(project_name_state(spark, data_dir))
 
 
 INTERSECT_LABELLED_FRIENDS_SQL = f"""{_EXPORT}
@@ -194,7 +196,7 @@ SELECT common.*, friend_label FROM common JOIN people ON user_id = friend_id"""
 
 def collect_mutual_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every linked pair with the labels of its common friends."""
-    found = MutualFriends(_graph(spark, data_dir)).labelled(_profiles(spark, data_dir))
+    found = MutualFriends.of_all_pairs(_graph(spark, data_dir)).labelled(_profiles(spark, data_dir))
     return found.select(*PAIR, layouts.label_list_text("friend_labels").alias("friend_labels"))
 
 
@@ -267,7 +269,7 @@ FROM min_ages LEFT JOIN profiles USING (user_id)"""
 def format_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key and value that every pair and user has in each of the four report layouts."""
     graph, people = _graph(spark, data_dir), materialize(_profiles(spark, data_dir))
-    mutual = MutualFriends(graph)
+    mutual = MutualFriends.of_all_pairs(graph)
     lists = materialize(mutual.arrays())
     named = mutual.labelled(people)
     homes = profiles.with_homes(profiles.min_friend_ages(graph, people, AS_OF), people)

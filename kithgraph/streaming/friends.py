@@ -49,7 +49,7 @@ class PairLookups(StreamJob):
     def update(self, store: TableStore, batch: DataFrame) -> None:
         is_valid = F.expr("(user_a != user_b) IS TRUE")
         valid = batch.where(is_valid).select("request_id", *ordered_pair(*PAIR))
-        mutual = MutualFriends.on_request(self._graph, valid.select(PAIR).distinct())
+        mutual = MutualFriends.of_wanted(self._graph, valid.select(PAIR).distinct())
         per_pair = mutual.labelled(self._profiles).select(
             *PAIR,
             F.expr("if(reciprocal, 'mutual', 'one_way') AS link_status"),
