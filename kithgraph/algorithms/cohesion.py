@@ -7,54 +7,64 @@ from kithgraph.functions.ids import PAIR, ordered_pair
 from kithgraph.operators.graph import FriendGraph
 from kithgraph.operators.skew import HotKeys
 from kithgraph.operators.triangles import CORNERS, SIDES, Triangles, each_side
-from kithgraph.sources.scratch import Saved, save
+from kithgraph.sources.scratch import save
 from kithgraph.sources.sizes import broadcast_if_few
 
+# Where everyone stands before their friends have been counted.
+UNBOUNDED = 2**63 - 1
 
-def _cores_of_friends(graph: FriendGraph, state: Saved) -> DataFrame:
-    """``(user_id, level)``: the core of each friend of the users who may have to sink.
 
-    Those are the friends of the users who just sank. They soon become few, and the lists are then
-    only scanned, not shuffled.
-    """
-    friends, at_most = graph.friend_sets, state.totals["affected"]
-    sunk = broadcast_if_few(state.rows.where("sank").select("user_id"), at_most)
-    unsure = broadcast_if_few(friends.send(sunk).select("user_id").distinct(), at_most)
-    levels = state.rows.selectExpr("user_id", "core_number AS level")
-    answers = graph.hot.join(friends.send(unsure), levels, "user_id")
-    return answers.selectExpr("sender AS user_id", "level")
+def _unsure_users(graph: FriendGraph, state: DataFrame, at_most: int) -> DataFrame:
+    """The users who just lost the support of a friend, which happened ``at_most`` times."""
+    sunk = state.where("core_number < previous").selectExpr(
+        "user_id", "previous AS sank_from", "core_number AS sank_to"
+    )
+    news = graph.friend_sets.send(broadcast_if_few(sunk, at_most)).selectExpr(
+        "user_id AS hearer", "sank_from", "sank_to"
+    )
+    news = broadcast_if_few(graph.hot.without_copies(news, "hearer"), at_most)
+    sank_past = F.expr("hearer = user_id AND sank_from >= core_number AND sank_to < core_number")
+    return broadcast_if_few(state.join(news, sank_past, "left_semi").select("user_id"), at_most)
+
+
+def _supported_cores(graph: FriendGraph, state: DataFrame, users: DataFrame) -> DataFrame:
+    """``(user_id, supported)``: the largest k for which k of a user's friends stand at k or up."""
+    levels = state.selectExpr("user_id", "core_number AS level")
+    # The window runs over distinct levels, which stay few even among a hub's friends.
+    at_least = "sum(count) OVER (PARTITION BY sender ORDER BY level DESC)"
+    return (
+        graph.hot.join(graph.friend_sets.send(users), levels, "user_id")
+        .groupBy("sender", "level")
+        .count()
+        .selectExpr("sender AS user_id", f"least(level, {at_least}) AS supported")
+        .groupBy("user_id")
+        .agg(F.expr("max(supported) AS supported"))
+    )
 
 
 def cores(graph: FriendGraph) -> DataFrame:
     """``(user_id, friend_count, core_number)`` for the users who have a friend.
 
-    Everyone starts at their friend count and sinks to the largest k for which k of their friends
-    stand at k or higher, until nobody moves (Montresor et al., 2013).
+    Everyone starts at their friend count and sinks to what their friends can support, until nobody
+    moves (Montresor et al., 2013). Only users whom a friend just sank past are looked at again.
+    They soon become few, and the lists are then only scanned, not shuffled.
     """
-    affected = F.expr("sum(if(sank, friend_count, 0))")
-    first = graph.friend_sets.sizes("friend_count")
-    state = save(
-        first.selectExpr("*", "friend_count AS core_number", "true AS sank"), affected=affected
+    affected = F.expr("sum(if(core_number < previous, friend_count, 0))")
+    first = graph.friend_sets.sizes("friend_count").selectExpr(
+        "*", "friend_count AS core_number", f"{UNBOUNDED} AS previous"
     )
-    # The window runs over distinct levels, which stay few even among a hub's friends.
-    at_least = "sum(count) OVER (PARTITION BY user_id ORDER BY level DESC)"
-    lowest = [
-        F.expr("max(friend_count) AS friend_count"),
-        F.expr("least(max(core_number), max(supported)) AS core_number"),
-        F.expr("max(supported) < max(core_number) AS sank"),
-    ]
-    while state.totals["affected"]:
-        lowered = (
-            _cores_of_friends(graph, state)
-            .groupBy("user_id", "level")
-            .count()
-            .unionByName(state.rows, allowMissingColumns=True)
-            .withColumn("supported", F.expr(f"if(level > 0, least(level, {at_least}), NULL)"))
-            .groupBy("user_id")
-            .agg(*lowest)
+    state = save(first, affected=affected)
+    while at_most := state.totals["affected"]:
+        supported = _supported_cores(graph, state.rows, _unsure_users(graph, state.rows, at_most))
+        checked = state.rows.join(broadcast_if_few(supported, at_most), "user_id", "left")
+        lowered = checked.selectExpr(
+            "user_id",
+            "friend_count",
+            "core_number AS previous",
+            "least(core_number, supported) AS core_number",
         )
         state = state.succeeded_by(lowered, affected=affected)
-    return state.rows.drop("sank")
+    return state.rows.drop("previous")
 
 
 def truss(graph: FriendGraph, min_support: int = 3) -> DataFrame:

@@ -4,15 +4,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kithgraph.functions.dates import utc_day
-from kithgraph.functions.ids import ENTRY, PAIR, ordered_pair
+from kithgraph.functions.ids import ENTRY
 from kithgraph.operators.frames import stack
 from kithgraph.operators.graph import FriendGraph
-from kithgraph.operators.logs import distinct_requests, list_changes
-from kithgraph.operators.mutual import MutualFriends
+from kithgraph.operators.logs import list_changes
 from kithgraph.operators.profiles import HOME
-from kithgraph.operators.skew import skew_join
 from kithgraph.operators.timeline import Timeline, periods, value_changes
-from kithgraph.sources.scratch import materialize, materialize_if_large
 
 
 def _entry_records(graph: FriendGraph, events: DataFrame) -> tuple[DataFrame, Timeline]:
@@ -65,53 +62,3 @@ def daily_growth(graph: FriendGraph, events: DataFrame) -> DataFrame:
         .withColumn("total_entries", total)
         .where("event_day IS NOT NULL")
     )
-
-
-def _common_friend_steps(steps: DataFrame, ever_common: DataFrame) -> DataFrame:
-    """``common_step`` +1 when an id comes to be in both lists of a pair, and -1 when that ends."""
-    sides = materialize_if_large(ever_common).withColumn("user_id", F.explode(F.array(*PAIR)))
-    moves = materialize_if_large(skew_join(sides, steps, ENTRY))
-    timeline = Timeline.by_time(moves, [*PAIR, "friend_id"], "event_time", "event_id")
-    return (
-        timeline.before(moves, lists=(F.sum, F.col("step")))
-        .where("greatest(lists, lists + step) = 2")
-        .selectExpr(*PAIR, "event_time AS time", "step AS common_step")
-    )
-
-
-def answers_at_request_time(
-    graph: FriendGraph, events: DataFrame, requests: DataFrame
-) -> DataFrame:
-    """``(request_id, link_status, mutual_count)`` as things stood when each request was made.
-
-    Each requested pair gets one timeline of the changes that concern it, with its requests sorted
-    in. A pair that is asked about a million times is therefore still worked out once.
-    """
-    steps = materialize(entry_steps(graph, events))
-    asked = distinct_requests(requests).select(
-        "request_id", *ordered_pair(*PAIR), F.expr("requested_at AS time")
-    )
-    wanted = materialize(asked.select(PAIR).distinct())
-    ever = MutualFriends.of_wanted(FriendGraph(steps.where("step > 0").select(ENTRY)), wanted)
-    link_steps = steps.select(
-        *ordered_pair(), F.expr("event_time AS time"), F.expr("step AS link_step")
-    ).join(wanted, PAIR, "left_semi")
-    # Summing the changes of one instant makes all the stored common friends of two hubs one row.
-    changes = (
-        stack([link_steps, _common_friend_steps(steps, ever.ids())])
-        .groupBy(*PAIR, "time")
-        .agg(F.sum("link_step").alias("links"), F.sum("common_step").alias("common"))
-    )
-    rows = materialize_if_large(stack([asked, changes]))
-
-    # A change has no request_id, so it sorts before a request made at the same instant.
-    return (
-        Timeline.by_time(rows, PAIR, "time", "request_id")
-        .before(rows, links=(F.sum, F.col("links")), common=(F.sum, F.col("common")))
-        .where("request_id IS NOT NULL")
-        .selectExpr(
-            "request_id",
-            "CASE links WHEN 2 THEN 'mutual' WHEN 1 THEN 'one_way' ELSE 'none' END AS link_status",
-            "CASE links WHEN 2 THEN coalesce(common, 0) WHEN 1 THEN 0 END AS mutual_count",
-        )
-    )

@@ -39,15 +39,20 @@ def _merged_ids(source: DataFrame) -> Column:
 
 @dataclass(frozen=True)
 class Slicing:
-    """The rule that places an id in a list of a given ``length``: by hash, if the list is long."""
+    """The rule that places an id in a list of a given ``length``: by hash, if the list is long.
+
+    The ids of ``hubs`` are looked for far more often than others. They all lie in slice 0, so that
+    it is known which slice needs salting.
+    """
 
     long_list_ids: int
     slice_ids: int
+    hubs: HotKeys
 
     @classmethod
-    def of(cls, spark: SparkSession) -> Slicing:
+    def of(cls, spark: SparkSession, hubs: HotKeys) -> Slicing:
         """The rule that the session sets for friend lists."""
-        return cls(LONG_LIST_IDS.get(spark), SLICE_IDS.get(spark))
+        return cls(LONG_LIST_IDS.get(spark), SLICE_IDS.get(spark), hubs)
 
     @property
     def is_long(self) -> str:
@@ -59,13 +64,18 @@ class Slicing:
         """How many slices the list has."""
         return F.expr(f"if({self.is_long}, ceil(length / {self.slice_ids}), 1)")
 
+    def slice_of(self, member: str) -> Column:
+        """The slice in which an id lies."""
+        by_hash = hash_bucket(self.slices, F.expr(member))
+        return F.when(self.hubs.holds(member), 0).otherwise(by_hash)
+
     def route(self, rows: DataFrame, ids: str) -> DataFrame:
         """Add the ``slice`` where an array belongs; bound for a long list, it goes id by id."""
         pieces = f"if({self.is_long}, transform({ids}, id -> array(id)), array({ids}))"
         routed = rows.withColumn(ids, F.expr(f"explode_outer({pieces})"))
-        return routed.withColumn("slice", hash_bucket(self.slices, F.get(ids, 0)))
+        return routed.withColumn("slice", self.slice_of(f"get({ids}, 0)"))
 
-    def cut(self, source: DataFrame, hot: HotKeys) -> DataFrame:
+    def cut(self, source: DataFrame) -> DataFrame:
         """``(user_id, length, slice, members)``, one row per slice of each user's list."""
         listed = F.sum(F.array_size("friends")) if _holds_arrays(source) else F.count("friend_id")
         if is_small(source):
@@ -74,12 +84,12 @@ class Slicing:
         else:
             lengths = source.groupBy("user_id").agg(listed.alias("length"))
             long_lists = save(lengths.where(self.is_long))
-            measured = hot.join(source, long_lists.lookup, "user_id", "left")
+            measured = self.hubs.join(source, long_lists.lookup, "user_id", "left")
 
         if _holds_arrays(source):
             placed = self.route(measured, "friends")
         else:
-            placed = measured.withColumn("slice", hash_bucket(self.slices, "friend_id"))
+            placed = measured.withColumn("slice", self.slice_of("friend_id"))
         return (
             placed.groupBy("user_id", "length", "slice")
             .agg(_merged_ids(source).alias("members"))
@@ -94,7 +104,7 @@ def pack_lists(source: DataFrame, split_long_lists: bool = False) -> DataFrame:
     bounded size. Every reader in this library accepts both forms.
     """
     if split_long_lists:
-        slices = Slicing.of(source.sparkSession).cut(source, HotKeys.find(source, "user_id"))
+        slices = Slicing.of(source.sparkSession, HotKeys.find(source, "user_id")).cut(source)
         return slices.selectExpr("user_id", "members AS friends")
     return source.groupBy("user_id").agg(_merged_ids(source).alias("friends"))
 
@@ -115,9 +125,9 @@ class SlicedLists:
 
     def __init__(self, source: DataFrame, hot: HotKeys):
         self.hot = hot
-        self.slicing = Slicing.of(source.sparkSession)
+        self.slicing = Slicing.of(source.sparkSession, hot)
         any_long = F.bool_or(F.expr(self.slicing.is_long))
-        saved = save(self.slicing.cut(source, hot), any_long=any_long)
+        saved = save(self.slicing.cut(source), any_long=any_long)
         self.any_long = bool(saved.totals["any_long"])
         self.rows = saved.rows
 
@@ -130,9 +140,10 @@ class SlicedLists:
         """The ``user_id`` of each long list, marked for broadcast if they are few."""
         return save(self.rows.where(self.slicing.is_long).select("user_id").distinct()).lookup
 
-    def entries(self) -> DataFrame:
-        """``(user_id, friend_id)``, each once."""
-        return self.rows.selectExpr("user_id", "explode(members) AS friend_id")
+    def entries(self, at_least: int = 1) -> DataFrame:
+        """``(user_id, friend_id)``, each once, from the lists of ``at_least`` that length."""
+        rows = self.rows.where(f"length >= {at_least}")
+        return rows.selectExpr("user_id", "explode(members) AS friend_id")
 
     def lengths(self) -> DataFrame:
         """``(user_id, length)``, one row per list."""
@@ -181,11 +192,12 @@ class SlicedLists:
         return self._fetch(rows, hot)
 
     def _fetch(self, rows: DataFrame, hot: HotKeys) -> DataFrame:
+        copies = hot.parts_of("user_id")
         if self.any_long:
-            # A long list is spread by its slices already, so it needs that many fewer copies.
-            copies = F.ceil(hot.parts_of("user_id") / self.slicing.slices)
-            found = hot.join(rows, self.rows, ["user_id", "length", "slice"], "left", copies)
+            # But for the ids of hubs, a long list is spread by its slices and needs fewer copies.
+            spread = F.when(F.col("slice") > 0, self.slicing.slices).otherwise(1)
+            key = ["user_id", "length", "slice"]
+            found = hot.join(rows, self.rows, key, "left", F.ceil(copies / spread))
         else:
-            copies = hot.parts_of("user_id")
             found = hot.join(rows, self.rows.drop("slice"), ["user_id", "length"], "left", copies)
         return found.withColumn("members", F.expr("coalesce(members, array())"))

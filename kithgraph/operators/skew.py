@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from kithgraph.functions.ids import hash_bucket
 from kithgraph.settings import HOT_KEY_ROWS
-from kithgraph.sources.sizes import is_small
+from kithgraph.sources.sizes import broadcast_if_small, is_small
 
 Key = str | Sequence[str]
 
@@ -63,7 +63,7 @@ class HotKeys:
     def find(cls, rows: DataFrame, *keys: Key, weight: str | None = None) -> HotKeys:
         """Estimate which values are hot in any of ``keys``, each a column or a list of columns.
 
-        ``weight`` names a column that tells how many rows each row is about to become.
+        ``weight`` is a SQL expression for how many rows each row is about to become.
         """
         if is_small(rows):
             return cls()
@@ -126,6 +126,7 @@ class HotKeys:
     ) -> DataFrame:
         """Give each pair the columns of ``per_user`` for both users, suffixed ``_a`` and ``_b``."""
         values = [name for name in per_user.columns if name not in ("user_id", *scope)]
+        per_user = broadcast_if_small(per_user)
         for side in "ab":
             names = {"user_id": f"user_{side}", **{name: f"{name}_{side}" for name in values}}
             renamed = per_user.withColumnsRenamed(names)
@@ -134,7 +135,7 @@ class HotKeys:
 
     def join_friend(self, entries: DataFrame, per_user: DataFrame, how: str = "inner") -> DataFrame:
         """Give each row the columns of ``per_user`` for its ``friend_id``."""
-        per_friend = per_user.withColumnRenamed("user_id", "friend_id")
+        per_friend = broadcast_if_small(per_user).withColumnRenamed("user_id", "friend_id")
         return self.join(entries, per_friend, "friend_id", how)
 
     def without_copies(self, rows: DataFrame, key: Key) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kithgraph.analytics import activity, history
+from kithgraph.analytics import activity, history, point_in_time
 from kithgraph.plans import sql_parts as sql
 from kithgraph.plans.common import new_output, stored_graph, table
 from kithgraph.sources.tables import Tables, write_table
@@ -56,8 +56,9 @@ QUALIFY is_add"""
 def mutual_count_at_request_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each past request answered as things stood at that very moment."""
     tables = Tables(spark, data_dir)
-    graph = stored_graph(spark, data_dir)
-    return history.answers_at_request_time(graph, tables["friend_events"], tables["pair_requests"])
+    return point_in_time.answers_at_request_time(
+        stored_graph(spark, data_dir), tables["friend_events"], tables["pair_requests"]
+    )
 
 
 MUTUAL_COUNT_AT_REQUEST_TIME_SQL = f"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kithgraph.analytics import closeness, lookalikes, structure, two_hop
+from kithgraph.analytics import closeness, lookalikes, reach, structure, suggestions
 from kithgraph.operators.logs import requested_pairs
 from kithgraph.plans import sql_parts as sql
 from kithgraph.plans.common import stored_graph, table
@@ -40,7 +40,7 @@ FROM (SELECT coalesce(friend_count, 0) AS friend_count, count(*) AS user_count
 
 def friend_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """People you may know: the ten unlisted users with whom each user shares the most friends."""
-    return two_hop.suggestions_by_mutual_count(stored_graph(spark, data_dir))
+    return suggestions.suggestions_by_mutual_count(stored_graph(spark, data_dir))
 
 
 FRIEND_SUGGESTIONS_SQL = f"""
@@ -54,7 +54,7 @@ GROUP BY user_id, friend_id QUALIFY place <= 10"""
 
 def two_hop_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly how many people each user reaches through friends of friends."""
-    return two_hop.second_degree_counts(stored_graph(spark, data_dir))
+    return reach.second_degree_counts(stored_graph(spark, data_dir))
 
 
 TWO_HOP_REACH_SQL = f"""

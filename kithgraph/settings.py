@@ -32,6 +32,9 @@ SLICE_IDS = Setting("spark.kithgraph.sliceIds", 256)
 # Friend-of-friend routes through a user with more friends than this are counted, not walked.
 HUB_FRIENDS = Setting("spark.kithgraph.hubFriends", 100)
 
+# An entry that came and went more often than this is not simply replayed for every pair.
+RESTLESS_STEPS = Setting("spark.kithgraph.restlessSteps", 64)
+
 # A graph is contracted until it has at most this many links, and only then handed to one task.
 TASK_LINKS = Setting("spark.kithgraph.taskLinks", 100_000)
 

@@ -23,6 +23,14 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def broadcast_if_small(per_user: DataFrame) -> DataFrame:
+    """Mark a table of one row per user for broadcast if its whole input :func:`is_small`.
+
+    Left to its estimates, Spark takes exploded lists to be tiny and would broadcast those instead.
+    """
+    return F.broadcast(per_user) if is_small(per_user) else per_user
+
+
 def broadcast_if_few(ids: DataFrame, at_most: int) -> DataFrame:
     """Mark a narrow table for broadcast if ``at_most``, a measured bound on its rows, allows it."""
     return F.broadcast(ids) if at_most <= BROADCAST_ROWS.get(ids.sparkSession) else ids

@@ -13,8 +13,8 @@ from kithgraph.operators.layouts import label_list_text
 from kithgraph.operators.mutual import MutualFriends
 from kithgraph.operators.profiles import ages, youngest_friends
 from kithgraph.operators.ranking import by_mutual_count, top_pairs, top_per_group
-from kithgraph.operators.skew import skew_join
-from kithgraph.sources.scratch import save
+from kithgraph.operators.skew import HotKeys
+from kithgraph.sources.scratch import materialize_if_large, save
 from kithgraph.sources.store import Table, TableStore
 from kithgraph.streaming.job import StreamJob
 
@@ -50,13 +50,16 @@ class PairLookups(StreamJob):
         is_valid = F.expr("(user_a != user_b) IS TRUE")
         valid = batch.where(is_valid).select("request_id", *ordered_pair(*PAIR))
         mutual = MutualFriends.of_wanted(self._graph, valid.select(PAIR).distinct())
-        per_pair = mutual.labelled(self._profiles).select(
+        per_pair = materialize_if_large(mutual.labelled(self._profiles)).select(
             *PAIR,
             F.expr("if(reciprocal, 'mutual', 'one_way') AS link_status"),
             "mutual_count",
             label_list_text("friend_labels").alias("friend_labels"),
         )
-        answered = skew_join(valid, per_pair, PAIR, "left").fillna({"link_status": "none"})
+        # A long answer is written once per request, so fewer requests make its pair hot.
+        demand = valid.groupBy(PAIR).count().join(per_pair, PAIR, "left")
+        hot = HotKeys.find(demand, PAIR, weight="count * (1 + coalesce(mutual_count, 0))")
+        answered = hot.join(valid, per_pair, PAIR, "left").fillna({"link_status": "none"})
         refused = batch.where(~is_valid).withColumn("link_status", F.lit("invalid"))
         store.append(ANSWERS, stack([answered, refused]))
 

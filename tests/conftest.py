@@ -19,6 +19,7 @@ CRAMPED_SETTINGS = {
     settings.LONG_LIST_IDS.key: 9,
     settings.SLICE_IDS.key: 4,
     settings.HUB_FRIENDS.key: 4,
+    settings.RESTLESS_STEPS.key: 1,
     settings.TASK_LINKS.key: 25,
     settings.BROADCAST_ROWS.key: 3,
     settings.RECOUNT_PERCENT.key: 10_000,

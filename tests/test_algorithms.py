@@ -9,8 +9,9 @@ import pytest
 from kithgraph.algorithms.components import components
 from kithgraph.algorithms.modularity import nested_communities
 from kithgraph.algorithms.paths import betweenness
-from kithgraph.analytics import two_hop
+from kithgraph.analytics import suggestions
 from kithgraph.analytics.structure import summary
+from kithgraph.operators import two_hop
 from kithgraph.plans.algorithms import approx_betweenness, modularity_communities
 from kithgraph.settings import HUB_FRIENDS, TASK_LINKS
 from tests.support import befriend, distances_from, friends_in, graph_of, rows_of, stored_lists
@@ -88,8 +89,8 @@ def test_communities_are_nested_and_as_modular_as_they_claim(spark, odd_dir):
 
 
 def test_suggestions_stay_exact_when_crowds_and_pools_overflow(spark, monkeypatch):
-    monkeypatch.setattr(two_hop, "POOL_SIZE", 2)
-    monkeypatch.setattr(two_hop, "CROWD_HEAD", 9)
+    monkeypatch.setattr(two_hop, "MAX_POOL_SIZE", 2)
+    monkeypatch.setattr(suggestions, "CROWD_HEAD", 6)
     session = spark.newSession()
     session.conf.set(HUB_FRIENDS.key, 8)
     rng = random.Random(3)
@@ -101,7 +102,7 @@ def test_suggestions_stay_exact_when_crowds_and_pools_overflow(spark, monkeypatc
         reached = Counter(other for friend in friends[user] for other in friends[friend])
         ranked = sorted((-reached[v], v) for v in reached.keys() - friends[user] - {user})
         expected += [(user, place, v, -count) for place, (count, v) in enumerate(ranked[:3], 1)]
-    found = two_hop.suggestions_by_mutual_count(graph_of(session, friends), k=3)
+    found = suggestions.suggestions_by_mutual_count(graph_of(session, friends), k=3)
     assert rows_of(found) == expected
 
 
