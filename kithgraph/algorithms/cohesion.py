@@ -1,5 +1,7 @@
 """The dense parts of the graph: cores of users and trusses of friendships."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,8 +9,10 @@ from kithgraph.functions.ids import PAIR, ordered_pair
 from kithgraph.operators.graph import FriendGraph
 from kithgraph.operators.skew import HotKeys
 from kithgraph.operators.triangles import CORNERS, SIDES, Triangles, each_side
-from kithgraph.sources.scratch import save
-from kithgraph.sources.sizes import broadcast_if_few
+from kithgraph.sources.scratch import Saved, save
+from kithgraph.sources.sizes import are_few, broadcast_if_few
+
+logger = logging.getLogger(__name__)
 
 # Where everyone stands before their friends have been counted.
 UNBOUNDED = 2**63 - 1
@@ -50,11 +54,12 @@ def cores(graph: FriendGraph) -> DataFrame:
     They soon become few, and the lists are then only scanned, not shuffled.
     """
     affected = F.expr("sum(if(core_number < previous, friend_count, 0))")
-    first = graph.friend_sets.sizes("friend_count").selectExpr(
+    first = graph.friend_counts.selectExpr(
         "*", "friend_count AS core_number", f"{UNBOUNDED} AS previous"
     )
     state = save(first, affected=affected)
     while at_most := state.totals["affected"]:
+        logger.info("cores: following up %d friendships of users who sank", at_most)
         supported = _supported_cores(graph, state.rows, _unsure_users(graph, state.rows, at_most))
         checked = state.rows.join(broadcast_if_few(supported, at_most), "user_id", "left")
         lowered = checked.selectExpr(
@@ -67,25 +72,42 @@ def cores(graph: FriendGraph) -> DataFrame:
     return state.rows.drop("previous")
 
 
+def _supports(sides: DataFrame) -> DataFrame:
+    return sides.groupBy(PAIR).agg(F.count("*").alias("support"))
+
+
+def _strike_out(triangles: DataFrame, weak: Saved, hot: HotKeys) -> DataFrame:
+    """The triangles with ``is_struck``: whether any of their sides is ``weak``."""
+    marked = triangles.withColumn("is_struck", F.lit(False))
+    for one, other, _ in SIDES:
+        with_side = marked.select("*", *ordered_pair(one, other))
+        marked = hot.join(with_side, weak.lookup, PAIR, "left").selectExpr(
+            *CORNERS, "is_struck OR support IS NOT NULL AS is_struck"
+        )
+    return marked
+
+
 def truss(graph: FriendGraph, min_support: int = 3) -> DataFrame:
     """``(user_a, user_b, support)``: the largest set of friendships that hold each other up.
 
     Each lies in at least ``min_support`` triangles of the set (Cohen, 2008). Triangles are found
-    once; those with a weak side are then struck out until no side is weak.
+    once; those with a weak side are then struck out until no side is weak. Once a pass strikes out
+    only a few, just their sides are counted again.
     """
     if min_support < 1:
         raise ValueError(f"min_support must be at least 1, not {min_support}")
     triangles = save(Triangles(graph).listed())
-    sides, support = each_side(), F.count("*").alias("support")
-    hot = HotKeys.find(triangles.rows.select(sides), PAIR)
-    while True:
-        supports = triangles.rows.select(sides).groupBy(PAIR).agg(support)
-        weak = save(supports.where(f"support < {min_support}").select(PAIR))
-        if not weak.count:
-            return supports
-        kept = triangles.rows
-        for one, other, _ in SIDES:
-            with_side = kept.select(*CORNERS, *ordered_pair(one, other))
-            kept = hot.join(with_side, weak.lookup, PAIR, "left_anti")
-        triangles = triangles.succeeded_by(kept.select(CORNERS))
+    standing, sides = triangles.rows, each_side()
+    in_doubt = standing.select(sides)
+    hot = HotKeys.find(in_doubt, PAIR)
+    while (weak := save(_supports(in_doubt).where(f"support < {min_support}"))).count:
+        marked = _strike_out(standing, weak, hot)
+        triangles = triangles.succeeded_by(marked, struck=F.count_if("is_struck"))
         weak.discard()
+        logger.info("truss: %d weak friendships removed", weak.count)
+        standing = triangles.rows.where("NOT is_struck")
+        in_doubt = standing.select(sides)
+        if are_few(graph.spark, len(SIDES) * triangles.totals["struck"]):
+            shaken = triangles.rows.where("is_struck").select(sides).select(PAIR)
+            in_doubt = in_doubt.join(F.broadcast(shaken), PAIR, "left_semi")
+    return _supports(standing.select(sides))

@@ -14,14 +14,13 @@ def propagate_labels(graph: FriendGraph, iterations: int = 10) -> DataFrame:
     All users vote at once, each for the label they hold, and ties go to the smallest label. Votes
     are counted per label before a winner is picked, so no task holds all the labels around a hub.
     """
-    around = graph.neighbourhoods
     winner = F.expr("min_by(community_id, struct(-count, community_id)) AS community_id")
 
     def step(labels: DataFrame) -> DataFrame:
-        votes = around.send(labels).groupBy("user_id", "community_id").count()
-        return votes.groupBy("user_id").agg(winner)
+        votes = graph.friend_sets.send(labels, with_owner=True)
+        return votes.groupBy("user_id", "community_id").count().groupBy("user_id").agg(winner)
 
-    own_labels = around.sizes().selectExpr("user_id", "user_id AS community_id")
+    own_labels = graph.friend_counts.selectExpr("user_id", "user_id AS community_id")
     members = repeat(step, own_labels, iterations)
     sizes = members.groupBy("community_id").agg(F.count("*").alias("member_count"))
     sized = skew_join(members, sizes, "community_id")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.functions.ids import ENTRY, PAIR, hash_bucket, ordered_pair
-from kithgraph.operators.frames import stack
+from kithgraph.operators.frames import union_all
 from kithgraph.operators.graph import FriendGraph, both_ways
 from kithgraph.operators.skew import HotKeys, skew_join
 from kithgraph.operators.triangles import Triangles, each_side
@@ -74,22 +74,24 @@ def _contract(links: DataFrame, depth: int) -> DataFrame:
 
 def _leaders(links: Saved, depth: int = 0) -> DataFrame:
     """``(graph_id, user_id, leader)``, the leader being the same throughout a component."""
-    limit = TASK_LINKS.get(links.rows.sparkSession)
-    groups = math.ceil(links.count / limit)
-    if groups <= 1:
-        return _finish_in_tasks(links.rows, 1)
+    spark = links.rows.sparkSession
+    limit = TASK_LINKS.get(spark)
+    groups = max(math.ceil(links.count / limit), spark.sparkContext.defaultParallelism)
+    if links.count <= limit:
+        return _finish_in_tasks(links.rows, groups)
     large = save(links.rows.groupBy("graph_id").count().where(F.col("count") > limit))
     if not large.count:
         return _finish_in_tasks(links.rows, groups)
     hot = HotKeys.find(links.rows, "graph_id")
     of_small = hot.join(links.rows, large.lookup, "graph_id", "left_anti")
     of_large = materialize(hot.join(links.rows, large.lookup, "graph_id", "left_semi"))
-    return stack([_finish_in_tasks(of_small, groups), _contract(of_large, depth)])
+    return union_all([_finish_in_tasks(of_small, groups), _contract(of_large, depth)])
 
 
 def components(graph: FriendGraph) -> DataFrame:
     """``(user_id, component_id, member_count)`` for every id; a component goes by its smallest."""
-    leaders = _contract(graph.friendships.selectExpr("0L AS graph_id", *PAIR), depth=0)
+    links = materialize(graph.pairs.where("reciprocal").selectExpr("0L AS graph_id", *PAIR))
+    leaders = _contract(links, depth=0)
     members = materialize(
         graph.users.join(leaders, "user_id", "left").selectExpr(
             "user_id", "coalesce(leader, user_id) AS leader"
@@ -111,7 +113,7 @@ def circles(graph: FriendGraph) -> DataFrame:
     leaders = _leaders(around).selectExpr("graph_id AS user_id", "user_id AS friend_id", "leader")
     ties = around.rows.selectExpr("graph_id AS user_id", "user_a AS friend_id", "1 AS tie")
     return (
-        stack([graph.friends, leaders, ties])
+        union_all([graph.friends, leaders, ties])
         .groupBy(ENTRY)
         .agg(F.expr("coalesce(max(leader), friend_id) AS leader"), F.count("tie").alias("ties"))
         .groupBy("user_id", "leader")

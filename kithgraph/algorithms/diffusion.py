@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.algorithms.iteration import repeat
-from kithgraph.operators.frames import stack
+from kithgraph.operators.frames import union_all
 from kithgraph.operators.graph import FriendGraph
-from kithgraph.operators.lists import SlicedLists
+from kithgraph.operators.lists import merge_lists, without_own_ids
+from kithgraph.operators.slices import SlicedLists
 from kithgraph.sources.scratch import save
 
 
@@ -16,20 +17,20 @@ def page_rank(graph: FriendGraph, iterations: int = 20, damping: float = 0.85) -
     A user who lists nobody shares their score with everyone. That total is measured while each
     iteration is written, so it costs no pass of its own.
     """
-    lists = SlicedLists(graph.listed.where("user_id != friend_id"), graph.hot)
+    lists = SlicedLists(merge_lists(without_own_ids(graph.source), graph.hot), graph.hot)
     unshared = F.expr("coalesce(sum(if(list_size IS NULL, score, 0)), 0)")
     list_size = F.expr("max(list_size) AS list_size")
     received = damping * F.expr("coalesce(sum(share), 0)")
 
     # Scores are kept N times too large until the end, so N need not be known at the start.
-    first = graph.users.join(lists.sizes(), "user_id", "left").withColumn("score", F.lit(1.0))
-    state = save(first, unshared=unshared)
+    first = graph.users.join(lists.lengths("list_size"), "user_id", "left")
+    state = save(first.withColumn("score", F.lit(1.0)), unshared=unshared)
     users = max(state.count, 1)
     for _ in range(iterations):
         shares = lists.send(state.rows.selectExpr("user_id", "score / list_size AS share"))
         floor = 1 - damping + damping * state.totals["unshared"] / users
         score = (received + floor).alias("score")
-        scores = stack([shares, state.rows]).groupBy("user_id").agg(list_size, score)
+        scores = union_all([shares, state.rows]).groupBy("user_id").agg(list_size, score)
         state = state.succeeded_by(scores, unshared=unshared)
     return state.rows.select("user_id", (F.col("score") / users).alias("score"))
 
@@ -42,7 +43,7 @@ def spread_trust(graph: FriendGraph, verdicts: DataFrame, iterations: int = 8) -
     """
     friends = graph.friend_sets
     genuine = verdicts.where("NOT is_fake").select("user_id", F.lit(1.0).alias("trust"))
-    first = friends.sizes("friend_count").join(genuine, "user_id", "left").fillna({"trust": 0.0})
+    first = graph.friend_counts.join(genuine, "user_id", "left").fillna({"trust": 0.0})
     start = save(first, trusted=F.sum("trust"))
     received = [F.count("*").alias("friend_count"), F.sum("share").alias("trust")]
 

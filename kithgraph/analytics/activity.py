@@ -15,7 +15,7 @@ from kithgraph.functions.dates import (
     utc_day,
 )
 from kithgraph.functions.ids import ENTRY, PAIR, ordered_pair
-from kithgraph.operators.frames import stack
+from kithgraph.operators.frames import union_all
 from kithgraph.operators.graph import FriendGraph
 from kithgraph.operators.logs import distinct_requests, is_add
 from kithgraph.operators.overlap import overlaps
@@ -47,8 +47,8 @@ def daily_conversion(requests: DataFrame, events: DataFrame, within: timedelta =
     adds = events.where(is_add()).selectExpr(
         "user_id AS user_a", "friend_id AS user_b", "event_time AS time", "true AS is_add"
     )
-    timeline = Timeline.by_time(stack([requests, adds]), PAIR, "time", "is_add")
-    rows = stack([asked, timeline.hot.without_copies(adds, PAIR)])
+    timeline = Timeline.by_time(union_all([requests, adds]), PAIR, "time", "is_add")
+    rows = union_all([asked, timeline.hot.without_copies(adds, PAIR)])
     delay = micros_between("time", "next_add")
     return (
         timeline.after(rows, next_add=(F.min, F.expr("if(is_add, time, NULL)")))
@@ -63,26 +63,38 @@ def daily_conversion(requests: DataFrame, events: DataFrame, within: timedelta =
     )
 
 
-def add_backs(adds: DataFrame, within: timedelta = DAY) -> DataFrame:
+def add_backs(adds: DataFrame, earlier: DataFrame, within: timedelta = DAY) -> DataFrame:
     """``(user_a, user_b, first_matched_at, match_count)``: opposite adds at most ``within`` apart.
 
-    Matches are counted, not listed. On a pair's timeline each of the distinct ``adds`` stays open
-    for ``within``, and matches the opposite adds that are open when it comes.
+    At least one add of a match comes from ``adds``; the other may come from ``earlier``. Matches
+    are counted, not listed: on a pair's timeline each add stays open for ``within``, and matches
+    the opposite adds that are open when it comes.
     """
+    both = union_all([adds.withColumn("is_new", F.lit(True)), earlier])
     directed = materialize_if_large(
-        adds.where("user_id != friend_id").select(
-            *ordered_pair(), F.expr("user_id < friend_id AS by_a"), "event_time"
+        both.where("user_id != friend_id").select(
+            *ordered_pair(), F.expr("user_id < friend_id AS by_a"), "is_new", "event_time"
         )
     )
     expiry = f"timestamp_micros(unix_micros(event_time) + {micros(within)})"
     moments = directed.selectExpr(
-        *PAIR, "by_a", f"stack(2, event_time, false, {expiry}, true) AS (time, expires)"
+        *PAIR, "by_a", "is_new", f"stack(2, event_time, false, {expiry}, true) AS (time, expires)"
     )
-    by_a, step = F.col("by_a"), F.expr("if(expires, -1, 1)")
+    counted = {
+        "open_a": "by_a",
+        "open_b": "NOT by_a",
+        "new_a": "by_a AND is_new",
+        "new_b": "NOT by_a AND is_new",
+    }
+    open_adds = {
+        name: (F.sum, F.expr(f"if({condition}, if(expires, -1, 1), 0)"))
+        for name, condition in counted.items()
+    }
+    matches = F.expr("if(is_new, if(by_a, open_b, open_a), if(by_a, new_b, new_a))")
     return (
         Timeline.by_time(moments, PAIR, "time", "expires", "by_a")
-        .before(moments, open_a=(F.sum, F.when(by_a, step)), open_b=(F.sum, F.when(~by_a, step)))
-        .withColumn("matches", F.expr("if(by_a, open_b, open_a)"))
+        .before(moments, **open_adds)
+        .withColumn("matches", matches)
         .where("NOT expires AND matches > 0")
         .groupBy(PAIR)
         .agg(F.min("time").alias("first_matched_at"), F.sum("matches").alias("match_count"))

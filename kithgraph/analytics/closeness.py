@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from kithgraph.functions.ids import PAIR, ordered_pair
 from kithgraph.functions.numbers import ratio_or_zero
-from kithgraph.operators.frames import stack
+from kithgraph.operators.frames import union_all
 from kithgraph.operators.graph import FriendGraph, both_ways
 from kithgraph.operators.mutual import MutualFriends
 from kithgraph.operators.overlap import overlaps, with_lengths
 from kithgraph.operators.ranking import top_per_group
-from kithgraph.operators.skew import HotKeys
+from kithgraph.operators.skew import HotKeys, skew_join
 from kithgraph.sources.scratch import materialize, materialize_if_large
 
 
@@ -58,7 +58,7 @@ def similarity_scores(graph: FriendGraph, pairs: DataFrame) -> DataFrame:
     # Anyone who is a common friend has at least two friends, so the logarithm is positive.
     return (
         overlaps(sets, introduced, hot)
-        .ids_outer(sets.sizes("friend_count"), graph.hot)
+        .ids_outer(sets.length_lookup("friend_count"), graph.hot)
         .groupBy(*PAIR, "are_friends")
         .agg(
             shared.alias("mutual_count"),
@@ -89,7 +89,9 @@ def connection_degrees(graph: FriendGraph, pairs: DataFrame) -> DataFrame:
             "user_id AS start", "explode(members) AS user_a", "goal AS user_b"
         )
     )
-    met = overlaps(sets, steps, HotKeys.find(steps, *PAIR)).ids()
+    # Many searches can pass through the same friend to the same goal, who are compared only once.
+    compared = overlaps(sets, steps.select(PAIR).distinct(), HotKeys.find(steps, *PAIR)).counts()
+    met = skew_join(steps, compared.where("mutual_count > 0").select(PAIR), PAIR, "left_semi")
     third = met.select(*ordered_pair("start", "user_b"), F.lit(3).alias("connection_degree"))
     least = F.min("connection_degree").alias("connection_degree")
-    return stack([near, third]).groupBy(PAIR).agg(least)
+    return union_all([near, third]).groupBy(PAIR).agg(least)

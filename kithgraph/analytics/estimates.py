@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from kithgraph.functions.ids import PAIR, hash_bucket
 from kithgraph.functions.numbers import or_zero
 from kithgraph.functions.text import normalized
-from kithgraph.operators.frames import stack
+from kithgraph.operators.frames import union_all
 from kithgraph.operators.graph import FriendGraph
 from kithgraph.operators.logs import is_add
 from kithgraph.operators.mutual import MutualFriends
@@ -38,16 +38,16 @@ def _reach_by_hops(graph: FriendGraph, max_hops: int) -> Iterator[DataFrame]:
     Each user keeps a sketch of everyone within reach, and each hop merges the sketches of their
     friends into it (Boldi, Rosa and Vigna, 2011). One hop is exact.
     """
-    around = graph.neighbourhoods
-    yield around.sizes().selectExpr("user_id", "1 AS hops", "list_size - 1 AS reach")
+    friends = graph.friend_sets
+    yield friends.lengths("reach").withColumn("hops", F.lit(1))
 
     sketch = F.hll_sketch_agg("friend_id", REACH_PRECISION).alias("sketch")
-    sketches = around.entries().groupBy("user_id").agg(sketch)
+    sketches = friends.entries(with_owner=True).groupBy("user_id").agg(sketch)
     merge = F.hll_union_agg("sketch").alias("sketch")
     # Merging a sketch with itself drops its running estimate, which depends on the order of rows.
     others = F.hll_sketch_estimate(F.hll_union("sketch", "sketch")) - 1
     for hops in range(2, max_hops + 1):
-        merged = around.send(sketches).groupBy("user_id").agg(merge)
+        merged = friends.send(sketches, with_owner=True).groupBy("user_id").agg(merge)
         saved = materialize(merged.withColumn("reach", others))
         sketches = saved.select("user_id", "sketch")
         yield saved.select("user_id", F.lit(hops).alias("hops"), "reach")
@@ -56,7 +56,7 @@ def _reach_by_hops(graph: FriendGraph, max_hops: int) -> Iterator[DataFrame]:
 def network_reach(graph: FriendGraph) -> DataFrame:
     """``(user_id, friend_count, reach_two, reach_three)`` for the users who have a friend."""
     return (
-        stack(_reach_by_hops(graph, 3))
+        union_all(_reach_by_hops(graph, 3))
         .groupBy("user_id")
         .agg(
             F.expr("max(reach) FILTER (WHERE hops = 1) AS friend_count"),
@@ -68,7 +68,7 @@ def network_reach(graph: FriendGraph) -> DataFrame:
 
 def distance_distribution(graph: FriendGraph, max_hops: int = 6) -> DataFrame:
     """``(hops, pair_estimate)``: how many pairs of users are at most so many friendships apart."""
-    totals = stack(
+    totals = union_all(
         reach.selectExpr(f"{hops} AS hops", "coalesce(sum(reach) DIV 2, 0) AS pairs")
         for hops, reach in enumerate(_reach_by_hops(graph, max_hops), 1)
     )
@@ -116,7 +116,7 @@ def list_summaries(graph: FriendGraph) -> DataFrame:
         .groupBy("user_id")
         .agg(F.sort_array(F.collect_list("hash")).alias("hashes"))
     )
-    return graph.lists.sizes("size").join(smallest, "user_id")
+    return graph.lists.lengths("size").join(smallest, "user_id")
 
 
 def overlap_from_summaries(summaries: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -138,10 +138,10 @@ def size_percentiles(
 ) -> DataFrame:
     """``(metric, pct, estimate)`` for list sizes and for the mutual counts of friends."""
     metrics = {
-        "list_size": graph.lists.sizes(),
+        "list_size": graph.lists.lengths("list_size"),
         "mutual_count": MutualFriends.of_friends(graph).counts(),
     }
-    values = stack(
+    values = union_all(
         rows.selectExpr(f"'{name}' AS metric", f"{name} AS value") for name, rows in metrics.items()
     )
     shares = [percent / 100 for percent in percents]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kithgraph.functions.dates import utc_day
 from kithgraph.functions.ids import ENTRY
-from kithgraph.operators.frames import stack
+from kithgraph.operators.frames import union_all
 from kithgraph.operators.graph import FriendGraph
 from kithgraph.operators.logs import list_changes
 from kithgraph.operators.profiles import HOME
@@ -15,7 +15,7 @@ from kithgraph.operators.timeline import Timeline, periods, value_changes
 def _entry_records(graph: FriendGraph, events: DataFrame) -> tuple[DataFrame, Timeline]:
     """What was said about each entry: present (true) or absent (null). Stored rows have no time."""
     logged = list_changes(events).withColumn("value", F.expr("nullif(is_present, false)"))
-    records = stack([logged.drop("is_present"), graph.listed.withColumn("value", F.lit(True))])
+    records = union_all([logged.drop("is_present"), graph.listed.withColumn("value", F.lit(True))])
     return records, Timeline.by_time(records, ENTRY, "event_time", "event_id")
 
 
@@ -37,7 +37,7 @@ def address_periods(profiles: DataFrame, updates: DataFrame) -> DataFrame:
     home = F.struct(*HOME)
     new_home = F.when(~F.col("is_delete"), home).alias("value")
     moves = updates.select("user_id", "changed_at", "update_id", new_home)
-    records = stack([moves, profiles.select("user_id", home.alias("value"))])
+    records = union_all([moves, profiles.select("user_id", home.alias("value"))])
     timeline = Timeline.by_time(records, ["user_id"], "changed_at", "update_id")
     stays = periods(records, timeline)
     return stays.select("user_id", "period_no", "value.*", "valid_from", "valid_to")
@@ -56,7 +56,7 @@ def daily_growth(graph: FriendGraph, events: DataFrame) -> DataFrame:
     # The window runs over one row per day. Stored entries have no day, and so come first.
     total = F.sum(F.col("opened") - F.col("closed")).over(Window.orderBy("event_day"))
     return (
-        stack([entry_steps(graph, events).select(day, "step"), calendar])
+        union_all([entry_steps(graph, events).select(day, "step"), calendar])
         .groupBy("event_day")
         .agg(F.expr("count_if(step > 0) AS opened"), F.expr("count_if(step < 0) AS closed"))
         .withColumn("total_entries", total)

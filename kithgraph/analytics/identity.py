@@ -77,10 +77,10 @@ def likely_duplicates(graph: FriendGraph, profiles: DataFrame) -> DataFrame:
     complete = people.where("first_name != '' AND last_name != '' AND born IS NOT NULL")
     namesakes = _groups(complete).drop("member_count")
     lists = graph.lists_of(namesakes).lists
-    # Each namesake signs in with every id that they list, and meets the others there.
-    signed = materialize_if_large(lists.send(namesakes.join(lists.sizes(), "user_id")))
-    one = signed.withColumnsRenamed({"sender": "user_a", "list_size": "size_a"})
-    other = signed.withColumnsRenamed({"sender": "user_b", "list_size": "size_b"})
+    sized = namesakes.join(lists.lengths("list_size"), "user_id")
+    by_listed_id = materialize_if_large(lists.send(sized))
+    one = by_listed_id.withColumnsRenamed({"sender": "user_a", "list_size": "size_a"})
+    other = by_listed_id.withColumnsRenamed({"sender": "user_b", "list_size": "size_b"})
     return (
         skew_join(one, other, ["group_id", "user_id"])
         .where("user_a < user_b")

@@ -10,11 +10,11 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.functions.ids import PAIR, hash_bucket, ordered_pair
+from kithgraph.functions.ids import PAIR, ordered_pair
 from kithgraph.operators.graph import FriendGraph
 from kithgraph.operators.overlap import overlaps
 from kithgraph.operators.skew import HotKeys, skew_join
-from kithgraph.operators.timeline import Timeline
+from kithgraph.operators.timeline import number_by_value
 from kithgraph.sources.scratch import materialize, materialize_if_large
 
 
@@ -28,15 +28,14 @@ def _rarest_first(graph: FriendGraph, shortest: int) -> DataFrame:
 
     Ids that only one user lists take up their place in the order, but get no row.
     """
-    hot, entries = graph.hot, graph.lists.entries()
-    listers = entries.groupBy("friend_id").agg(F.count("*").alias("listers"))
-    sizes = graph.lists.sizes("size").where(F.col("size") >= shortest)
-    # Equally rare ids are ordered by a lot, which lets a hub's list be numbered in stretches.
-    lot = hash_bucket(hot.parts, "friend_id")
-    known = hot.join(hot.join(entries, sizes, "user_id"), listers, "friend_id")
-    order = Timeline(["user_id"], ["listers", "lot", "friend_id"], F.struct("listers", "lot"), hot)
+    hot, lists = graph.hot, graph.lists
+    listers = lists.entries().groupBy("friend_id").agg(F.count("*").alias("listers"))
+    entries = lists.rows.where(f"length >= {shortest}").selectExpr(
+        "user_id", "length AS size", "explode(members) AS friend_id"
+    )
+    known = hot.join(entries, listers, "friend_id")
     return (
-        order.numbered(known.withColumn("lot", lot))
+        number_by_value(known, "user_id", "listers", "friend_id", hot)
         .where("listers > 1")
         .selectExpr("user_id", "friend_id", "size", "size - place + 1 AS remaining")
     )

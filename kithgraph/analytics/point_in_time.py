@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from kithgraph.analytics.history import entry_steps
 from kithgraph.functions.ids import ENTRY, PAIR, ordered_pair
-from kithgraph.operators.frames import stack
+from kithgraph.operators.frames import union_all
 from kithgraph.operators.graph import FriendGraph
 from kithgraph.operators.logs import distinct_requests
 from kithgraph.operators.mutual import MutualFriends
@@ -42,7 +42,8 @@ def _look_up(steps: DataFrame, candidates: DataFrame, asked: DataFrame) -> DataF
     """``(request_id, looked_up)``: how many of its pair's ``candidates`` were in both lists."""
     entries = save(_on_both_sides(candidates).select(ENTRY).distinct())
     questions = _on_both_sides(skew_join(asked, candidates, PAIR))
-    rows = materialize_if_large(stack([steps.join(entries.lookup, ENTRY, "left_semi"), questions]))
+    their_steps = steps.join(entries.lookup, ENTRY, "left_semi")
+    rows = materialize_if_large(union_all([their_steps, questions]))
     return (
         Timeline.by_time(rows, ENTRY, "time", "request_id")
         .before(rows, listed=(F.sum, F.col("step")))
@@ -69,11 +70,11 @@ def _standings(steps: DataFrame, replayed: DataFrame, asked: DataFrame) -> DataF
     link_steps = skew_join(paired, asked.select(PAIR).distinct(), PAIR, "left_semi")
     # Summing the changes of one instant makes all the stored common friends of two hubs one row.
     changes = (
-        stack([link_steps, _replay(steps, replayed)])
+        union_all([link_steps, _replay(steps, replayed)])
         .groupBy(*PAIR, "time")
         .agg(F.sum("link_step").alias("links"), F.sum("common_step").alias("common"))
     )
-    rows = materialize_if_large(stack([asked, changes]))
+    rows = materialize_if_large(union_all([asked, changes]))
     # A change has no request_id, so it sorts before a request made at the same instant.
     return (
         Timeline.by_time(rows, PAIR, "time", "request_id")

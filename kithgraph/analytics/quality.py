@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kithgraph.functions.ids import ENTRY
 from kithgraph.functions.numbers import or_zero
-from kithgraph.operators.frames import constant, stack
+from kithgraph.operators.frames import constant, union_all
 from kithgraph.operators.graph import FriendGraph
 from kithgraph.operators.parsing import ADJACENCY, PROFILE, LineFormat, has_bad_friend
 from kithgraph.operators.skew import skew_join
@@ -50,7 +50,7 @@ def faulty_profile_lines(lines: DataFrame) -> DataFrame:
     )
     rivals = skew_join(sound, repeated, "user_id")
     superseded = F.when(F.col("line_no") < F.col("last_line_no"), "superseded")
-    return stack([_faults(lines, "profile", malformed), _faults(rivals, "profile", superseded)])
+    return union_all([_faults(lines, "profile", malformed), _faults(rivals, "profile", superseded)])
 
 
 def _checks(rows: DataFrame, **violations: Column) -> DataFrame:
@@ -71,7 +71,7 @@ def integrity_violations(friend_lists: DataFrame, profiles: DataFrame) -> DataFr
     ]
     roles = ("owner", "profile", "lister", "listed")
     users = (
-        stack(mentions)
+        union_all(mentions)
         .groupBy("user_id")
         .agg(*(F.count_if(F.col("role") == role).alias(role) for role in roles))
     )
@@ -93,7 +93,7 @@ def integrity_violations(friend_lists: DataFrame, profiles: DataFrame) -> DataFr
             profile_without_list=F.expr("count_if(profile > 0 AND owner = 0)"),
         ),
     ]
-    return stack(checks)
+    return union_all(checks)
 
 
 def field_quality(profiles: DataFrame) -> DataFrame:
@@ -108,7 +108,7 @@ def field_quality(profiles: DataFrame) -> DataFrame:
     value, uses = F.col("value"), F.col("uses")
     is_filled = F.trim(value) != ""
     return (
-        stack([values, every_field])
+        union_all([values, every_field])
         .groupBy("field_name")
         .agg(
             F.sum(F.when(value.isNull(), uses)).alias("null_count"),

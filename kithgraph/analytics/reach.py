@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.operators.frames import stack, sum_by
+from kithgraph.operators.frames import sum_by, union_all
 from kithgraph.operators.graph import FriendGraph
-from kithgraph.operators.lists import Slicing
+from kithgraph.operators.lists import merge_lists
 from kithgraph.operators.skew import skew_join
-from kithgraph.operators.two_hop import TwoHop
-from kithgraph.settings import HOT_KEY_ROWS, HUB_FRIENDS
-from kithgraph.sources.scratch import materialize_if_large
+from kithgraph.operators.two_hop import TwoHop, busy_users
+from kithgraph.settings import HUB_FRIENDS
 
 
 def _inside_crowds(two_hop: TwoHop) -> DataFrame:
@@ -22,26 +21,20 @@ def _inside_crowds(two_hop: TwoHop) -> DataFrame:
 
 def _outside_crowds(graph: FriendGraph, two_hop: TwoHop) -> DataFrame:
     """Terms ``reached`` that count everyone else within two friendships of a user."""
-    # A leg from a user to themselves leads to their own friends.
-    own_legs = (
-        graph.friend_sets.lengths()
-        .join(two_hop.pools, "user_id", "left")
-        .selectExpr("user_id", "struct(user_id AS id, pool) AS walker", "false AS is_pooled")
-    )
+    friends = two_hop.friends.rows.selectExpr("user_id", "members AS ends")
+    one_hop = graph.hot.join(friends, two_hop.pools, "user_id", "left")
+    bundles = union_all([two_hop.walk(), one_hop])
     outsiders = "filter(ends, other -> arrays_overlap(other.pool, pool) IS NOT TRUE)"
-    met = two_hop.walk(stack([two_hop.legs, own_legs])).selectExpr(
+    met = bundles.selectExpr(
         "user_id", f"array_remove(if(pool IS NULL, ends, {outsiders}).id, user_id) AS friends"
     )
-    ids_per_task = HOT_KEY_ROWS.get(graph.spark)
-    merged = Slicing(ids_per_task, ids_per_task, graph.hot).cut(materialize_if_large(met))
-    return merged.selectExpr("user_id", "size(members) AS reached")
+    return merge_lists(met, busy_users(bundles)).selectExpr("user_id", "size(friends) AS reached")
 
 
 def second_degree_counts(graph: FriendGraph) -> DataFrame:
     """``(user_id, friend_count, second_degree_count)``: friends of friends who are not friends."""
     two_hop = TwoHop(graph, HUB_FRIENDS.get(graph.spark))
-    friend_counts = graph.friend_sets.sizes("friend_count")
-    terms = [friend_counts, _inside_crowds(two_hop), _outside_crowds(graph, two_hop)]
+    terms = [graph.friend_counts, _inside_crowds(two_hop), _outside_crowds(graph, two_hop)]
     return sum_by("user_id", terms).selectExpr(
         "user_id", "friend_count", "reached - friend_count AS second_degree_count"
     )

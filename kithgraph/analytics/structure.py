@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kithgraph.functions.ids import PAIR, ordered_pair
 from kithgraph.functions.numbers import or_zero, pairs_among, ratio_or_zero
-from kithgraph.operators.frames import stack
+from kithgraph.operators.frames import union_all
 from kithgraph.operators.graph import FriendGraph, both_ways
 from kithgraph.operators.ranking import top_per_group
 from kithgraph.operators.triangles import CORNERS, SIDES, Triangles, each_side
@@ -14,7 +14,7 @@ from kithgraph.operators.triangles import CORNERS, SIDES, Triangles, each_side
 def link_counts(graph: FriendGraph) -> DataFrame:
     """``(user_id, lists_count, listed_by_count, friend_count)`` for every id, own ids aside."""
     return (
-        stack([graph.links, graph.owners])
+        union_all([graph.links, graph.owners])
         .groupBy("user_id")
         .agg(
             F.expr("count_if(lists) AS lists_count"),
@@ -27,9 +27,9 @@ def link_counts(graph: FriendGraph) -> DataFrame:
 def degrees(graph: FriendGraph) -> DataFrame:
     """:func:`link_counts` with ``mean_friend_degree``, how many friends a user's friends have."""
     popularity = (
-        graph.hot.join_friend(graph.friends, graph.friend_counts)
+        graph.friend_sets.rows.selectExpr("length", "explode(members) AS user_id")
         .groupBy("user_id")
-        .agg(F.avg("friend_count").alias("mean_friend_degree"))
+        .agg(F.avg("length").alias("mean_friend_degree"))
     )
     return link_counts(graph).join(popularity, "user_id", "left")
 
@@ -40,7 +40,7 @@ def friend_count_histogram(graph: FriendGraph) -> DataFrame:
     The windows run over the histogram, which has under 2 sqrt(m) + 1 rows for m friendships.
     """
     histogram = (
-        stack([graph.links.where("lists AND is_listed"), graph.owners])
+        union_all([graph.links.where("lists AND is_listed"), graph.owners])
         .groupBy("user_id")
         .agg(F.count("friend_id").alias("friend_count"))
         .groupBy("friend_count")
@@ -79,13 +79,13 @@ def summary(graph: FriendGraph) -> DataFrame:
     )
     # With each friendship taken both ways, the correlation of the degrees at its ends follows from
     # how much their sum varies and how large their difference is.
-    a, b = F.col("friend_count_a"), F.col("friend_count_b")
+    a, b = F.col("own_count"), F.col("their_count")
     together, apart = F.var_pop(a + b), F.avg(F.pow(a - b, 2))
-    ends = graph.hot.join_both(graph.friendships, graph.friend_counts).agg(
+    ends = graph.counted_friends.where("user_id < friend_id").agg(
         F.count("*").alias("friendship_count"),
         F.try_divide(together - apart, together + apart).alias("correlation"),
     )
-    parts = stack([triangles, users, ends])
+    parts = union_all([triangles, users, ends])
     return parts.agg(*(F.max(name).alias(name) for name in parts.columns)).selectExpr(
         "user_count",
         "friendship_count",
@@ -99,9 +99,14 @@ def summary(graph: FriendGraph) -> DataFrame:
 def bridges(graph: FriendGraph) -> DataFrame:
     """The friendships in no triangle whose ends both have other friends, with their counts."""
     in_triangles = Triangles(graph).listed().select(each_side()).select(PAIR).distinct()
-    unsupported = graph.friendships.join(in_triangles, PAIR, "left_anti")
-    counted = graph.hot.join_both(unsupported, graph.friend_counts.where("friend_count > 1"))
-    return counted.select(*PAIR, "friend_count_a", "friend_count_b")
+    counted = graph.counted_friends.selectExpr(
+        "user_id AS user_a",
+        "friend_id AS user_b",
+        "own_count AS friend_count_a",
+        "their_count AS friend_count_b",
+    )
+    inner = counted.where("user_a < user_b AND least(friend_count_a, friend_count_b) > 1")
+    return inner.join(in_triangles, PAIR, "left_anti")
 
 
 def _tally(one: str, other: str, triangles: int, cliques: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A date of birth is month/day/year, padded or not; whatever follows the year is ignored.
-DOB_PATTERN = r"^\s*(\d{1,4})/(\d{1,4})/(\d{1,4})(?!\d)"
+DOB_PATTERN = r"^\s*(\d{1,4}/\d{1,4}/\d{1,4})(?!\d)"
 
 # Ages count whole 365-day years, so they tick over a few days before the birthday.
 DAYS_PER_YEAR = 365
@@ -17,11 +17,15 @@ HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
 
+def is_readable(dob: str) -> Column:
+    """Whether :func:`birth_date` finds a date, at a fraction of the cost."""
+    return F.col(dob).rlike(DOB_PATTERN)
+
+
 def birth_date(dob: str) -> Column:
     """The date in a date-of-birth column, or null. Overflow rolls over: 2/30/2000 is 1 March."""
-    month, day, year = (
-        F.regexp_extract(dob, DOB_PATTERN, part).try_cast("int") for part in (1, 2, 3)
-    )
+    parts = F.split(F.regexp_extract(dob, DOB_PATTERN, 1), "/").try_cast("array<int>")
+    month, day, year = (F.get(parts, place) for place in range(3))
     new_year = F.make_date(year, F.lit(1), F.lit(1))
     return F.date_add(F.add_months(new_year, month - 1), day - 1)
 

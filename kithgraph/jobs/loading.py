@@ -1,6 +1,7 @@
 """Jobs that turn text exports into typed tables and back, and set aside what cannot be loaded."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kithgraph.analytics.quality import faulty_adjacency_lines, faulty_profile_lines
 from kithgraph.operators.layouts import joined_ids_text, keyed_by_user
@@ -65,5 +66,7 @@ def sort_keyed_text(
 ) -> DataFrame:
     """Rewrite saved key-TAB-value text in order of its keys, and return the written rows."""
     check_paths(spark, [input_path], [output])
-    write_keyed_text(read_keyed_text(spark, input_path), output, single_file=single_file)
+    # Breaking ties lets the sort spread a key with very many lines over several files.
+    lines = read_keyed_text(spark, input_path).withColumn("place", F.monotonically_increasing_id())
+    write_keyed_text(lines, output, order_by=["result_key", "place"], single_file=single_file)
     return read_keyed_text(spark, output)

@@ -18,7 +18,7 @@ def upsert_newer(
     """
     keys = list(table.keys)
     latest = save(top_per_group(records, keys, [F.desc(name) for name in version], 1))
-    stored = store.read(table, only=latest.lookup.select(keys))
+    stored = store.read(table, only=latest.lookup.select(keys)).where(f"{version[-1]} IS NOT NULL")
     held = stored.select(*keys, F.struct(*version).alias("held"))
     is_newer = F.col("held").isNull() | (F.struct(*version) > F.col("held"))
     return store.upsert(table, latest.rows.join(held, keys, "left").where(is_newer))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.functions.ids import ENTRY
-from kithgraph.operators.frames import stack
+from kithgraph.operators.frames import union_all
 from kithgraph.operators.graph import FriendGraph
 from kithgraph.operators.lists import pack_lists
 from kithgraph.operators.logs import last_updates
@@ -21,7 +21,7 @@ def symmetrize(friend_lists: DataFrame, output: str, split_long_lists: bool = Fa
     graph = FriendGraph(friend_lists)
     check_paths(graph.spark, [], [output])
     entries = materialize(graph.links.selectExpr(*ENTRY, "NOT lists AS was_added"))
-    write_table(pack_lists(stack([entries, graph.owners]), split_long_lists), output)
+    write_table(pack_lists(union_all([entries, graph.owners]), split_long_lists), output)
     return entries
 
 
@@ -42,7 +42,7 @@ def _purge_report(entries: DataFrame, erased: DataFrame, profiles: DataFrame) ->
     is_erased, listed = F.count("is_erased") > 0, F.count("friend_id")
     removed = F.when(is_erased, listed).otherwise(F.count("is_gone"))
     return (
-        stack(facts)
+        union_all(facts)
         .groupBy("user_id")
         .agg(
             is_erased.alias("is_erased"),
@@ -69,7 +69,7 @@ def purge_deleted(
     entries = materialize(graph.hot.join_friend(graph.entries, gone, "left"))
 
     purged = Tables(graph.spark, output)
-    remaining = stack([entries.where("is_gone IS NULL").select(ENTRY), graph.owners.distinct()])
+    remaining = union_all([entries.where("is_gone IS NULL").select(ENTRY), graph.owners.distinct()])
     kept = graph.hot.join(remaining, erased.lookup, "user_id", "left_anti")
     write_table(pack_lists(kept, split_long_lists=True), purged.path("friend_lists"))
     write_table(profiles.join(erased.lookup, "user_id", "left_anti"), purged.path("user_profiles"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithgraph.operators import layouts
-from kithgraph.operators.frames import constant, stack
+from kithgraph.operators.frames import constant, union_all
 from kithgraph.operators.graph import FriendGraph
 from kithgraph.operators.logs import requested_pairs
 from kithgraph.operators.mutual import MutualFriends, compare_users, labels_by_id
@@ -130,7 +130,7 @@ class ExportReports:
         for name, write in writers.items():
             if not files.exists(self.spark, f"{root}/{name}/_SUCCESS"):
                 self._publish(root, name, write)
-        return stack(self._line_count(root, name) for name in writers)
+        return union_all(self._line_count(root, name) for name in writers)
 
     def _publish(self, root: str, name: str, write: Callable[[str], None]) -> None:
         attempt = f"{name}-{uuid4().hex}"

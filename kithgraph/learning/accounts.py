@@ -11,7 +11,7 @@ from kithgraph.analytics.structure import clustering, link_counts
 from kithgraph.functions.dates import HOUR, floor_time
 from kithgraph.learning.features import user_facts, user_features
 from kithgraph.learning.training import Predictions, classify_held_out, is_held_out
-from kithgraph.operators.frames import stack
+from kithgraph.operators.frames import union_all
 from kithgraph.operators.graph import FriendGraph
 from kithgraph.operators.logs import distinct_adds, is_add
 from kithgraph.sources.scratch import materialize, save
@@ -56,7 +56,7 @@ def fake_scores(
     their profile half empty and add in bursts.
     """
     accounts = (
-        stack([graph.owners, profiles.select("user_id"), verdicts.select("user_id", "is_fake")])
+        union_all([graph.owners, profiles.select("user_id"), verdicts.select("user_id", "is_fake")])
         .groupBy("user_id")
         .agg(F.max("is_fake").alias("is_fake"))
         .join(user_facts(graph, profiles, as_of), "user_id", "left")

@@ -15,10 +15,9 @@ def embed_users(graph: FriendGraph, dimensions: int = 32, steps: int = 3) -> Dat
     short walks (Chen et al., 2019). A friend counts less the more friends they have, so hubs do not
     pull everyone together. Unlike word2vec, no machine ever holds all the vectors.
     """
-    around = graph.neighbourhoods
     axes = [f"x{axis}" for axis in range(dimensions)]
     length = F.expr("sqrt(" + " + ".join(f"{axis} * {axis}" for axis in axes) + ")")
-    sums = [F.expr(f"sum(voice[{place}]) AS {axis}") for place, axis in enumerate(axes)]
+    sums = [F.expr(f"sum(vector[{place}]) AS {axis}") for place, axis in enumerate(axes)]
 
     def scaled(vectors: DataFrame, divisor: Column, name: str) -> DataFrame:
         values = ", ".join(f"float({axis} * factor)" for axis in axes)
@@ -27,9 +26,10 @@ def embed_users(graph: FriendGraph, dimensions: int = 32, steps: int = 3) -> Dat
         )
 
     def step(vectors: DataFrame) -> DataFrame:
-        heard = around.send(scaled(vectors, length * F.sqrt("circle"), "voice"))
-        return heard.groupBy("user_id").agg(F.count("*").alias("circle"), *sums)
+        weighted = scaled(vectors, length * F.sqrt("circle"), "vector")
+        received = graph.friend_sets.send(weighted, with_owner=True)
+        return received.groupBy("user_id").agg(F.count("*").alias("circle"), *sums)
 
     directions = [f"xxhash64('{axis}', user_id) / pow(2, 63) AS {axis}" for axis in axes]
-    start = around.sizes("circle").selectExpr("*", *directions)
+    start = graph.friend_counts.selectExpr("user_id", "friend_count + 1 AS circle", *directions)
     return scaled(repeat(step, start, steps), length, "embedding")

@@ -7,17 +7,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def stack(frames: Iterable[DataFrame]) -> DataFrame:
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of ``frames``, matched by column name; a column that a frame lacks is null.
 
-    Grouping a stack does the work of an outer join, and pre-aggregates hot keys on the way.
+    Grouping such a union does the work of an outer join, and pre-aggregates hot keys on the way.
     """
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
 
 
 def sum_by(key: str, frames: Iterable[DataFrame]) -> DataFrame:
     """Per ``key``, the sum of every other column over all ``frames``; 0 where there is nothing."""
-    rows = stack(frames)
+    rows = union_all(frames)
     sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in rows.columns if name != key]
     return rows.groupBy(key).agg(*sums)
 

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.functions.ids import ENTRY, PAIR, ordered_pair
-from kithgraph.operators.lists import SlicedLists, as_entries
+from kithgraph.operators.lists import as_entries, merge_lists, returned_lists
 from kithgraph.operators.skew import HotKeys
+from kithgraph.operators.slices import SlicedLists
 from kithgraph.sources.scratch import materialize, save
 from kithgraph.sources.sizes import is_small
 
@@ -100,32 +101,35 @@ class FriendGraph:
         )
 
     @cached_property
-    def friendships(self) -> DataFrame:
-        """``(user_a, user_b)``: each pair of friends once, the smaller id first."""
-        return materialize(self.pairs.where("reciprocal").select(PAIR))
+    def lists(self) -> SlicedLists:
+        """Everyone's list as written, with one-way entries and own ids."""
+        return SlicedLists(merge_lists(self.source, self.hot), self.hot)
 
     @cached_property
-    def friends(self) -> DataFrame:
-        """``(user_id, friend_id)``: each friendship from both sides."""
-        return both_ways(self.friendships)
+    def friend_sets(self) -> SlicedLists:
+        """Everyone's friends."""
+        return SlicedLists(returned_lists(self.source, self.hot), self.hot)
 
     @cached_property
-    def friend_counts(self) -> DataFrame:
-        """``(user_id, friend_count)`` for the users who have a friend."""
-        return self.friends.groupBy("user_id").agg(F.count("*").alias("friend_count"))
+    def friends(self) -> DataFrame:
+        """``(user_id, friend_id)``: each friendship from both sides."""
+        return self.friend_sets.entries()
 
     @cached_property
-    def lists(self) -> SlicedLists:
-        """Everyone's list as written, with one-way entries and own ids."""
-        return SlicedLists(self.source, self.hot)
+    def friendships(self) -> DataFrame:
+        """``(user_a, user_b)``: each pair of friends once, the smaller id first."""
+        return self.friends.where("user_id < friend_id").toDF(*PAIR)
 
     @cached_property
-    def friend_sets(self) -> SlicedLists:
-        """Everyone's friends."""
-        return SlicedLists(self.friends, self.hot)
+    def friend_counts(self) -> DataFrame:
+        """``(user_id, friend_count)`` for the users who have a friend."""
+        return self.friend_sets.lengths("friend_count")
 
     @cached_property
-    def neighbourhoods(self) -> SlicedLists:
-        """Everyone who has a friend, together with their friends."""
-        own = self.friend_counts.selectExpr("user_id", "user_id AS friend_id")
-        return SlicedLists(self.friends.unionByName(own), self.hot)
+    def counted_friends(self) -> DataFrame:
+        """:attr:`friends` with the friend counts of both: ``own_count`` and ``their_count``."""
+        sets = self.friend_sets
+        theirs = sets.rows.selectExpr(
+            "user_id AS friend_id", "length AS their_count", "explode(members) AS user_id"
+        )
+        return self.hot.join(theirs, sets.length_lookup("own_count"), "user_id")

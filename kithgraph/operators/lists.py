@@ -1,22 +1,16 @@
-"""Friend lists as arrays of bounded size.
+"""Cleaning friend lists: from any number of dirty rows per user to sorted arrays of distinct ids.
 
 A *source* is a table of ``(user_id, friends)`` arrays or of ``(user_id, friend_id)`` entries. In
 either form a user may have any number of rows, and ids may repeat or be null.
 """
 
-from __future__ import annotations
-
-from dataclasses import dataclass
-from functools import cached_property
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kithgraph.functions.arrays import split_where
 from kithgraph.functions.ids import ENTRY, hash_bucket
+from kithgraph.operators.frames import union_all
 from kithgraph.operators.skew import HotKeys
-from kithgraph.settings import LONG_LIST_IDS, SLICE_IDS
-from kithgraph.sources.scratch import save
-from kithgraph.sources.sizes import is_small
 
 
 def _holds_arrays(source: DataFrame) -> bool:
@@ -30,174 +24,68 @@ def as_entries(source: DataFrame) -> DataFrame:
     return source.select(ENTRY)
 
 
-def _merged_ids(source: DataFrame) -> Column:
-    """An aggregate: the distinct non-null ids of a group, ascending."""
+def without_own_ids(source: DataFrame) -> DataFrame:
+    """The source less the entries in which users list themselves."""
     if _holds_arrays(source):
-        return F.expr("sort_array(array_except(flatten(collect_set(friends)), array(NULL)))")
-    return F.expr("sort_array(collect_set(friend_id))")
+        return source.withColumn("friends", F.expr("array_remove(friends, user_id)"))
+    return source.where("user_id != friend_id")
 
 
-@dataclass(frozen=True)
-class Slicing:
-    """The rule that places an id in a list of a given ``length``: by hash, if the list is long.
+def _distinct_ids(source: DataFrame) -> Column:
+    """An aggregate: the distinct non-null ids that a group of source rows lists."""
+    if _holds_arrays(source):
+        return F.expr("array_except(flatten(collect_set(friends)), array(NULL))")
+    return F.collect_set("friend_id")
 
-    The ids of ``hubs`` are looked for far more often than others. They all lie in slice 0, so that
-    it is known which slice needs salting.
-    """
 
-    long_list_ids: int
-    slice_ids: int
-    hubs: HotKeys
-
-    @classmethod
-    def of(cls, spark: SparkSession, hubs: HotKeys) -> Slicing:
-        """The rule that the session sets for friend lists."""
-        return cls(LONG_LIST_IDS.get(spark), SLICE_IDS.get(spark), hubs)
-
-    @property
-    def is_long(self) -> str:
-        """SQL for whether the list is cut at all."""
-        return f"length > {self.long_list_ids}"
-
-    @property
-    def slices(self) -> Column:
-        """How many slices the list has."""
-        return F.expr(f"if({self.is_long}, ceil(length / {self.slice_ids}), 1)")
-
-    def slice_of(self, member: str) -> Column:
-        """The slice in which an id lies."""
-        by_hash = hash_bucket(self.slices, F.expr(member))
-        return F.when(self.hubs.holds(member), 0).otherwise(by_hash)
-
-    def route(self, rows: DataFrame, ids: str) -> DataFrame:
-        """Add the ``slice`` where an array belongs; bound for a long list, it goes id by id."""
-        pieces = f"if({self.is_long}, transform({ids}, id -> array(id)), array({ids}))"
-        routed = rows.withColumn(ids, F.expr(f"explode_outer({pieces})"))
-        return routed.withColumn("slice", self.slice_of(f"get({ids}, 0)"))
-
-    def cut(self, source: DataFrame) -> DataFrame:
-        """``(user_id, length, slice, members)``, one row per slice of each user's list."""
-        listed = F.sum(F.array_size("friends")) if _holds_arrays(source) else F.count("friend_id")
-        if is_small(source):
-            length = listed.over(Window.partitionBy("user_id"))
-            measured = source.withColumn("length", length)
-        else:
-            lengths = source.groupBy("user_id").agg(listed.alias("length"))
-            long_lists = save(lengths.where(self.is_long))
-            measured = self.hubs.join(source, long_lists.lookup, "user_id", "left")
-
-        if _holds_arrays(source):
-            placed = self.route(measured, "friends")
-        else:
-            placed = measured.withColumn("slice", self.slice_of("friend_id"))
-        return (
-            placed.groupBy("user_id", "length", "slice")
-            .agg(_merged_ids(source).alias("members"))
-            .withColumn("length", F.expr(f"if({self.is_long}, length, size(members))"))
-        )
+def _salted(source: DataFrame, hot: HotKeys) -> DataFrame:
+    """Add a ``salt`` that spreads the ids of a hot user, but keeps repeats of one id together."""
+    if not hot:
+        return source
+    member = F.col("friend_id")
+    if _holds_arrays(source):
+        source = source.withColumn("friends", split_where("friends", hot.holds("user_id")))
+        member = F.get("friends", 0)
+    return source.withColumn("salt", hash_bucket(hot.salts_of("user_id"), member))
 
 
-def pack_lists(source: DataFrame, split_long_lists: bool = False) -> DataFrame:
-    """``(user_id, friends)`` with ascending distinct ids.
+def _gather(rows: DataFrame, ids: Column, hot: HotKeys, scattered: bool = False) -> DataFrame:
+    """A task rarely holds two ``scattered`` rows of one user, so it does not try to combine any."""
+    group = ["user_id", "salt"] if hot else ["user_id"]
+    if scattered:
+        rows = rows.repartition(*group)
+    return rows.groupBy(group).agg(F.sort_array(ids).alias("friends")).drop("salt")
 
-    Each user gets one row, unless ``split_long_lists`` spreads a long list over several rows of
-    bounded size. Every reader in this library accepts both forms.
-    """
-    if split_long_lists:
-        slices = Slicing.of(source.sparkSession, HotKeys.find(source, "user_id")).cut(source)
-        return slices.selectExpr("user_id", "members AS friends")
-    return source.groupBy("user_id").agg(_merged_ids(source).alias("friends"))
 
+def merge_lists(source: DataFrame, hot: HotKeys) -> DataFrame:
+    """``(user_id, friends)``: one row per user, or for a ``hot`` user several that share no id."""
+    return _gather(_salted(source, hot), _distinct_ids(source), hot)
 
-class SlicedLists:
-    """The clean lists of a source, saved once in scratch space.
 
-    An ordinary list is one array. A long list is cut by the hash of its ids into as many slices as
-    it needs, so no row or task ever holds a hub's whole list, and the slice in which an id would
-    lie is known without looking.
+def collect_lists(entries: DataFrame, hot: HotKeys) -> DataFrame:
+    """A cheaper :func:`merge_lists` for distinct entries that lie in no useful order."""
+    return _gather(_salted(entries, hot), F.collect_list("friend_id"), hot, scattered=True)
 
-    Attributes:
-        rows: ``(user_id, length, slice, members)``. The length of an ordinary list is exact; that
-            of a long one includes the repeats of the source.
-        hot: the users who list, or are listed by, very many others.
-        any_long: whether there is a long list. Plans are simpler if there is none.
+
+def returned_lists(source: DataFrame, hot: HotKeys) -> DataFrame:
+    """Like :func:`merge_lists`, keeping only the other users who list the owner in return.
+
+    One shuffle brings each user both their own list and the ids of those who list them.
     """
+    entries = as_entries(source).where("user_id != friend_id")
+    mirrored = entries.selectExpr("friend_id AS user_id", "user_id AS friend_id")
+    listers = _salted(mirrored, hot).withColumnRenamed("friend_id", "lister_id")
+    own = source.select("user_id", "friends" if _holds_arrays(source) else "friend_id")
+    rows = hot.without_copies(union_all([_salted(own, hot), listers]), "user_id")
+    returned = F.array_intersect(F.collect_list("lister_id"), _distinct_ids(source))
+    return _gather(rows, returned, hot, scattered=True)
+
 
-    def __init__(self, source: DataFrame, hot: HotKeys):
-        self.hot = hot
-        self.slicing = Slicing.of(source.sparkSession, hot)
-        any_long = F.bool_or(F.expr(self.slicing.is_long))
-        saved = save(self.slicing.cut(source), any_long=any_long)
-        self.any_long = bool(saved.totals["any_long"])
-        self.rows = saved.rows
-
-    def ordinary(self) -> DataFrame:
-        """``(user_id, members)`` for the lists that are one array."""
-        return self.rows.where(f"NOT {self.slicing.is_long}").select("user_id", "members")
-
-    @cached_property
-    def long_users(self) -> DataFrame:
-        """The ``user_id`` of each long list, marked for broadcast if they are few."""
-        return save(self.rows.where(self.slicing.is_long).select("user_id").distinct()).lookup
-
-    def entries(self, at_least: int = 1) -> DataFrame:
-        """``(user_id, friend_id)``, each once, from the lists of ``at_least`` that length."""
-        rows = self.rows.where(f"length >= {at_least}")
-        return rows.selectExpr("user_id", "explode(members) AS friend_id")
-
-    def lengths(self) -> DataFrame:
-        """``(user_id, length)``, one row per list."""
-        lengths = self.rows.select("user_id", "length")
-        return lengths.distinct() if self.any_long else lengths
-
-    def sizes(self, name: str = "list_size") -> DataFrame:
-        """Each user with the exact number of ids in their list, if there are any."""
-        if not self.any_long:
-            return self.rows.where("length > 0").selectExpr("user_id", f"length AS {name}")
-        filled = self.rows.where("size(members) > 0")
-        return filled.groupBy("user_id").agg(F.expr(f"sum(size(members)) AS {name}"))
-
-    def send(self, values: DataFrame) -> DataFrame:
-        """Copy the few rows of each ``user_id`` to every id in their list.
-
-        In the result ``user_id`` is the receiver and ``sender`` the list's owner. Only one row per
-        slice is joined, not one per entry, which is what makes iterating over the graph cheap.
-        """
-        payload = [name for name in values.columns if name != "user_id"]
-        found = self.hot.join(self.rows.select("user_id", "members"), values, "user_id")
-        return found.selectExpr("user_id AS sender", *payload, "explode(members) AS user_id")
-
-    def attach(self, rows: DataFrame, hot: HotKeys) -> DataFrame:
-        """Repeat each row with the ``members`` of every slice of its ``user_id``'s list.
-
-        Unlike :meth:`send`, this stays balanced if a user is also ``hot`` among the rows.
-        """
-        if not self.any_long:
-            return hot.join(rows, self.ordinary(), "user_id")
-        measured = hot.join(rows, self.lengths(), "user_id")
-        return self.every_slice(measured, hot).drop("length", "slice")
-
-    def every_slice(self, rows: DataFrame, hot: HotKeys) -> DataFrame:
-        """:meth:`attach` for rows that know the list's ``length``; 0 stands for an empty list."""
-        if self.any_long:
-            slices = F.sequence(F.lit(0), self.slicing.slices - 1)
-            rows = rows.withColumn("slice", F.explode(slices))
-        return self._fetch(rows, hot)
-
-    def matching_slices(self, rows: DataFrame, hot: HotKeys) -> DataFrame:
-        """Like :meth:`every_slice`, but each id of the array ``probe`` meets only its own slice."""
-        if self.any_long:
-            routed = self.slicing.route(rows, "probe")
-            rows = routed.withColumn("probe", F.expr("coalesce(probe, array())"))
-        return self._fetch(rows, hot)
-
-    def _fetch(self, rows: DataFrame, hot: HotKeys) -> DataFrame:
-        copies = hot.parts_of("user_id")
-        if self.any_long:
-            # But for the ids of hubs, a long list is spread by its slices and needs fewer copies.
-            spread = F.when(F.col("slice") > 0, self.slicing.slices).otherwise(1)
-            key = ["user_id", "length", "slice"]
-            found = hot.join(rows, self.rows, key, "left", F.ceil(copies / spread))
-        else:
-            found = hot.join(rows, self.rows.drop("slice"), ["user_id", "length"], "left", copies)
-        return found.withColumn("members", F.expr("coalesce(members, array())"))
+def pack_lists(source: DataFrame, split_long_lists: bool = False) -> DataFrame:
+    """``(user_id, friends)`` with ascending distinct ids, as a table to be stored.
+
+    Each user gets one row, unless ``split_long_lists`` spreads a list that is too long for one task
+    over several rows. Every reader in this library accepts both forms.
+    """
+    hot = HotKeys.find(as_entries(source), "user_id") if split_long_lists else HotKeys()
+    return merge_lists(source, hot)

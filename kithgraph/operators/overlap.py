@@ -6,22 +6,17 @@ shorter one. The work therefore grows with the number of pairs, not with the squ
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kithgraph.functions.arrays import common_ids
 from kithgraph.functions.ids import PAIR, ordered_pair
-from kithgraph.operators.frames import stack
-from kithgraph.operators.lists import SlicedLists
+from kithgraph.operators.frames import union_all
 from kithgraph.operators.skew import HotKeys
+from kithgraph.operators.slices import SlicedLists
 
 LENGTHS = ["length_a", "length_b"]
 
-# Scanning for a single id is much cheaper than building the hash sets of an intersection.
-_COMMON = """CASE
-    WHEN size(probe) != 1 THEN array_intersect(members, probe)
-    WHEN array_contains(members, probe[0]) THEN probe
-    ELSE array() END"""
-
 
 @dataclass(frozen=True)
 class Overlaps:
@@ -60,11 +55,11 @@ class Overlaps:
         }
         ids = self._rows().withColumn("friend_id", F.explode_outer("common")).drop("common")
         known = per_user.withColumn("is_friend", F.lit(True))
-        found = hubs.join(ids.withColumns(key), known, list(key), "left", hubs.parts_of("user_id"))
+        found = hubs.join(ids.withColumns(key), known, list(key), "left", hubs.salts_of("user_id"))
         return found.drop(*key)
 
     def _rows(self) -> DataFrame:
-        return stack(rows for rows in (self.whole, self.pieces) if rows is not None)
+        return union_all(rows for rows in (self.whole, self.pieces) if rows is not None)
 
     def _per_pair(self, name: str, of_whole: str, of_pieces: str) -> DataFrame:
         answers = []
@@ -73,15 +68,15 @@ class Overlaps:
         if self.pieces is not None:
             pairs = self.pieces.groupBy(self.pieces.drop("common").columns)
             answers.append(pairs.agg(F.expr(of_pieces).alias(name)))
-        return stack(answers)
+        return union_all(answers)
 
 
 def with_lengths(lists: SlicedLists, pairs: DataFrame, hot: HotKeys) -> DataFrame:
     """Add ``length_a`` and ``length_b``, which are 0 for a user without a list."""
-    return hot.join_both(pairs, lists.lengths(), "left").fillna(0, LENGTHS)
+    return hot.join_both(pairs, lists.length_lookup(), "left").fillna(0, LENGTHS)
 
 
-def _meet(lists: SlicedLists, pairs: DataFrame, hot: HotKeys, *results: str) -> DataFrame:
+def _meet(lists: SlicedLists, pairs: DataFrame, hot: HotKeys, *results: Column) -> DataFrame:
     """The pairs with ``results`` over ``probe``, ids of the shorter list, and ``members``."""
     carried = [name for name in pairs.columns if name not in LENGTHS]
     if carried == pairs.columns:
@@ -96,7 +91,7 @@ def _meet(lists: SlicedLists, pairs: DataFrame, hot: HotKeys, *results: str) ->
     at_longer = lists.every_slice(at_shorter, hot).selectExpr(
         *carried, "longer_id AS user_id", "longer_length AS length", "members AS probe"
     )
-    return lists.matching_slices(at_longer, hot).selectExpr(*carried, *results)
+    return lists.matching_slices(at_longer, hot).select(*carried, *results)
 
 
 def side_by_side(lists: SlicedLists, pairs: DataFrame, hot: HotKeys) -> DataFrame:
@@ -106,8 +101,8 @@ def side_by_side(lists: SlicedLists, pairs: DataFrame, hot: HotKeys) -> DataFram
     a row with the one slice that could hold it. Every pair has at least one row, and each common id
     lies in both arrays of exactly one of them.
     """
-    friends_a = "if(user_id = user_a, members, probe) AS friends_a"
-    friends_b = "if(user_id = user_a, probe, members) AS friends_b"
+    friends_a = F.expr("if(user_id = user_a, members, probe) AS friends_a")
+    friends_b = F.expr("if(user_id = user_a, probe, members) AS friends_b")
     return _meet(lists, pairs, hot, friends_a, friends_b)
 
 
@@ -119,7 +114,7 @@ def overlaps(lists: SlicedLists, pairs: DataFrame, hot: HotKeys) -> Overlaps:
             The lengths are looked up unless the rows have them already.
         hot: the users who are in very many of the pairs.
     """
-    met = _meet(lists, pairs, hot, f"{_COMMON} AS common")
+    met = _meet(lists, pairs, hot, common_ids("members", "probe").alias("common"))
     return Overlaps(pieces=met) if lists.any_long else Overlaps(whole=met)
 
 
@@ -139,7 +134,7 @@ def _overlaps_of_entries(lists: SlicedLists, entries: DataFrame) -> Overlaps:
 
 
 def _between_ordinary_lists(lists: SlicedLists, friends_only: bool) -> DataFrame:
-    """The linked pairs of two ordinary lists, in a single shuffle.
+    """The linked pairs of two ordinary lists, in a single join.
 
     Each entry visits the list of the user it names, and sees there whether it is returned. Of two
     friends, the one with the larger id brings their list along and answers for the pair.
@@ -154,15 +149,12 @@ def _between_ordinary_lists(lists: SlicedLists, friends_only: bool) -> DataFrame
     if lists.any_long:
         visits = lists.hot.join(visits, lists.long_users, "user_id", "left_anti")
     is_returned = F.expr("lister_id != user_id AND array_contains(members, lister_id) IS TRUE")
+    common = F.when(F.col("reciprocal"), common_ids("members", "probe")).otherwise(F.array())
     return (
         lists.hot.join(visits, ordinary, "user_id", "left")
         .withColumn("reciprocal", is_returned)
         .where(f"{answers} OR NOT reciprocal")
-        .select(
-            *ordered_pair("lister_id", "user_id"),
-            "reciprocal",
-            F.expr(f"if(reciprocal, {_COMMON}, array()) AS common"),
-        )
+        .select(*ordered_pair("lister_id", "user_id"), "reciprocal", common.alias("common"))
     )
 
 
@@ -174,7 +166,7 @@ def linked_overlaps(lists: SlicedLists, friends_only: bool = False) -> Overlaps:
         return Overlaps(whole)
     marks = lists.long_users.withColumn("names_long_list", F.lit(True))
     marked = lists.hot.join_friend(_paired_entries(lists), marks, "left")
-    entries = marked.where(f"names_long_list OR {lists.slicing.is_long}")
+    entries = marked.where(F.col("names_long_list") | lists.is_long)
     return Overlaps(whole, _overlaps_of_entries(lists, entries).pieces.where(is_kept))
 
 

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.functions.dates import age_on, birth_date
+from kithgraph.functions.dates import age_on, birth_date, is_readable
 from kithgraph.functions.text import normalized, or_empty
 from kithgraph.operators.graph import FriendGraph
 
@@ -35,9 +35,14 @@ def with_birth_dates(profiles: DataFrame) -> DataFrame:
 
 
 def ages(profiles: DataFrame, as_of: date, unreadable: int | None = 0) -> DataFrame:
-    """``(user_id, age)`` on ``as_of``. A missing or unreadable date gives ``unreadable``."""
-    age = F.coalesce(age_on(as_of, "birth_date"), F.lit(unreadable))
-    return with_birth_dates(profiles).select("user_id", age.alias("age"))
+    """``(user_id, age)`` on ``as_of``.
+
+    A missing or unreadable date gives the age ``unreadable``. If that is None, it gives no row.
+    """
+    age = age_on(as_of, birth_date("dob"))
+    if unreadable is None:
+        return profiles.where(is_readable("dob")).select("user_id", age.alias("age"))
+    return profiles.select("user_id", F.coalesce(age, F.lit(unreadable)).alias("age"))
 
 
 def label_friends(graph: FriendGraph, profiles: DataFrame) -> DataFrame:
@@ -48,7 +53,7 @@ def label_friends(graph: FriendGraph, profiles: DataFrame) -> DataFrame:
 
 def age_friends(graph: FriendGraph, user_ages: DataFrame) -> DataFrame:
     """``(user_id, friend_id, age)`` for each entry whose friend has an age."""
-    aged = graph.hot.join_friend(graph.entries, user_ages.where("age IS NOT NULL"))
+    aged = graph.hot.join_friend(graph.entries, user_ages)
     return aged.select("user_id", "friend_id", "age")
 
 
@@ -59,7 +64,7 @@ def youngest_friends(graph: FriendGraph, user_ages: DataFrame) -> DataFrame:
     """
     entries = graph.hot.without_copies(graph.listed, "friend_id")
     return (
-        graph.hot.join_friend(entries, user_ages.where("age IS NOT NULL"))
+        graph.hot.join_friend(entries, user_ages)
         .groupBy("user_id")
         .agg(
             F.min("age").alias("min_friend_age"),

@@ -8,8 +8,9 @@ shape of the plan, and costs nothing beyond the search when no key is hot.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,15 +22,15 @@ from kithgraph.sources.sizes import broadcast_if_small, is_small
 
 Key = str | Sequence[str]
 
-# Any key beyond the hottest thousand holds under a thousandth of the rows, and joins unsalted.
-MAX_HOT_KEYS = 1000
-MAX_PARTS = 4096
+# Any further key holds under 0.01% of the rows. It joins unsalted, with the same result.
+MAX_HOT_KEYS = 10_000
 
-# The hottest key is dealt into parts this many times smaller than the hot-key threshold.
-PARTS_PER_THRESHOLD = 4
+# A hot key gets at least this many salts for each threshold's worth of rows, up to the maximum.
+SALTS_PER_THRESHOLD = 4
+MAX_SALTS = 65_536
 
-# How many rows of a barely hot key the search expects to see.
-SIGHTINGS = 100
+# How many rows of a barely hot key the search expects to see in its sample.
+SAMPLED_PER_THRESHOLD = 100
 
 
 def _names(key: Key) -> list[str]:
@@ -40,24 +41,35 @@ def _hash_of(key: Key) -> str:
     return f"xxhash64({', '.join(_names(key))})"
 
 
+def _hash_in(key: Key, hashes: Iterable[int]) -> str:
+    return f"{_hash_of(key)} IN ({', '.join(f'{value}L' for value in hashes)})"
+
+
+def _salts_for(excess: float) -> int:
+    """A power of two, so that a few set lookups tell how many salts any key has."""
+    return min(2 ** math.ceil(math.log2(SALTS_PER_THRESHOLD * excess)), MAX_SALTS)
+
+
 def _is_repeatable(kind: T.DataType) -> bool:
     """Floats and sketches can differ when a lost task is rerun, so they must not place a row."""
     if isinstance(kind, T.ArrayType):
         return _is_repeatable(kind.elementType)
     if isinstance(kind, T.StructType):
-        return all(_is_repeatable(field.dataType) for field in kind)
+        return all(_is_repeatable(member.dataType) for member in kind)
     return isinstance(kind, (T.IntegralType, T.StringType, T.TimestampType))
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of the keys with too many rows for one task, and how many parts they need.
+    """The keys that have too many rows for one task.
 
     This only steers where rows go. A join gives the same rows whichever keys are held to be hot.
+
+    Attributes:
+        salts: for the hash of each hot key, over how many salts its rows are spread.
     """
 
-    hashes: tuple[int, ...] = ()
-    parts: int = 1
+    salts: Mapping[int, int] = field(default_factory=dict)
 
     @classmethod
     def find(cls, rows: DataFrame, *keys: Key, weight: str | None = None) -> HotKeys:
@@ -68,34 +80,35 @@ class HotKeys:
         if is_small(rows):
             return cls()
         threshold = HOT_KEY_ROWS.get(rows.sparkSession)
-        fraction = 1.0 if weight else min(1.0, SIGHTINGS / threshold)
+        fraction = 1.0 if weight else min(1.0, SAMPLED_PER_THRESHOLD / threshold)
         hashes = ", ".join(map(_hash_of, keys))
         hottest = (
             rows.sample(fraction=fraction, seed=0)
             .selectExpr(f"explode(array({hashes})) AS hash", f"{weight or 1} AS rows")
             .groupBy("hash")
-            .agg((F.sum("rows") / fraction).alias("rows"))
-            .where(F.col("rows") > threshold)
-            .orderBy(F.desc("rows"))
+            .agg((F.sum("rows") / (fraction * threshold)).alias("excess"))
+            .where("excess > 1")
+            .orderBy(F.desc("excess"))
             .take(MAX_HOT_KEYS)
         )
-        if not hottest:
-            return cls()
-        parts = math.ceil(PARTS_PER_THRESHOLD * hottest[0]["rows"] / threshold)
-        return cls(tuple(row["hash"] for row in hottest), min(parts, MAX_PARTS))
+        return cls({value: _salts_for(excess) for value, excess in hottest})
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.salts)
 
     def holds(self, key: Key) -> Column:
         """Whether a row's ``key`` is hot."""
-        if not self:
-            return F.lit(False)
-        return F.expr(f"{_hash_of(key)} IN ({', '.join(f'{value}L' for value in self.hashes)})")
+        return F.expr(_hash_in(key, self.salts)) if self else F.lit(False)
 
-    def parts_of(self, key: Key) -> Column:
-        """Into how many parts the rows of a row's ``key`` are dealt."""
-        return F.when(self.holds(key), self.parts).otherwise(1)
+    def salts_of(self, key: Key) -> Column:
+        """How many salts a row's ``key`` has: 1 unless it is hot."""
+        if not self:
+            return F.lit(1)
+        tiers = defaultdict(list)
+        for value, count in self.salts.items():
+            tiers[count].append(value)
+        cases = (f"WHEN {_hash_in(key, hashes)} THEN {count}" for count, hashes in tiers.items())
+        return F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
 
     def join(
         self,
@@ -103,28 +116,31 @@ class HotKeys:
         few: DataFrame,
         on: Key,
         how: str = "inner",
-        parts: Column | None = None,
+        salts: Column | None = None,
     ) -> DataFrame:
         """``many.join(few, on, how)`` for an inner, left, semi or anti join.
 
-        The rows of a hot key in ``many`` are dealt into parts by their content, and those in
-        ``few`` are copied to each part. ``parts`` overrides :meth:`parts_of`, and may depend only
+        Each row of a hot key in ``many`` gets one salt, by the hash of its content, and those in
+        ``few`` are copied to every salt. ``salts`` overrides :meth:`salts_of`, and may depend only
         on the join key.
         """
         if not self:
             return many.join(few, _names(on), how)
-        if parts is None:
-            parts = self.parts_of(on)
-        content = [field.name for field in many.schema if _is_repeatable(field.dataType)]
-        salt = F.when(parts > 1, hash_bucket(parts, *content)).otherwise(0)
-        every_salt = F.explode(F.sequence(F.lit(0), parts.cast("long") - 1))
-        dealt, copied = many.withColumn("_part", salt), few.withColumn("_part", every_salt)
-        return dealt.join(copied, [*_names(on), "_part"], how).drop("_part")
+        if salts is None:
+            salts = self.salts_of(on)
+        content = [column.name for column in many.schema if _is_repeatable(column.dataType)]
+        one_salt = F.when(salts > 1, hash_bucket(salts, *content)).otherwise(0)
+        every_salt = F.explode(F.sequence(F.lit(0), salts.cast("long") - 1))
+        salted, copied = many.withColumn("_salt", one_salt), few.withColumn("_salt", every_salt)
+        return salted.join(copied, [*_names(on), "_salt"], how).drop("_salt")
 
     def join_both(
         self, pairs: DataFrame, per_user: DataFrame, how: str = "inner", scope: Sequence[str] = ()
     ) -> DataFrame:
-        """Give each pair the columns of ``per_user`` for both users, suffixed ``_a`` and ``_b``."""
+        """Give each pair the columns of ``per_user`` for both users, suffixed ``_a`` and ``_b``.
+
+        ``scope`` names further columns on which the two tables must agree.
+        """
         values = [name for name in per_user.columns if name not in ("user_id", *scope)]
         per_user = broadcast_if_small(per_user)
         for side in "ab":
@@ -139,7 +155,7 @@ class HotKeys:
         return self.join(entries, per_friend, "friend_id", how)
 
     def without_copies(self, rows: DataFrame, key: Key) -> DataFrame:
-        """Drop exact copies, which no salt can part, among the rows of hot keys only."""
+        """Drop exact copies, which all get the same salt, among the rows of hot keys only."""
         if not self:
             return rows
         return rows.where(~self.holds(key)).unionByName(rows.where(self.holds(key)).distinct())

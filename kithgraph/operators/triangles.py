@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from kithgraph.functions.ids import ordered_pair
 from kithgraph.operators.graph import FriendGraph
+from kithgraph.operators.lists import collect_lists
+from kithgraph.operators.skew import HotKeys
 from kithgraph.sources.scratch import materialize
 
 CORNERS = ["first", "second", "third"]
@@ -31,14 +33,9 @@ class Triangles:
 
     def __init__(self, graph: FriendGraph):
         self._hot = graph.hot
-        a_is_lower = F.col("friend_count_a") <= F.col("friend_count_b")
-        lower = F.when(a_is_lower, F.col("user_a")).otherwise(F.col("user_b"))
-        upper = F.when(a_is_lower, F.col("user_b")).otherwise(F.col("user_a"))
-        self.upward = materialize(
-            graph.hot.join_both(graph.friendships, graph.friend_counts)
-            .groupBy(lower.alias("user_id"))
-            .agg(F.sort_array(F.collect_list(upper)).alias("above"))
-        )
+        looks_up = "own_count < their_count OR (own_count = their_count AND user_id < friend_id)"
+        above = collect_lists(graph.counted_friends.where(looks_up), HotKeys())
+        self.upward = materialize(above.withColumnRenamed("friends", "above"))
 
     def listed(self) -> DataFrame:
         """``(first, second, third)``, from the least to the best connected corner."""

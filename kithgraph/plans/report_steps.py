@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from kithgraph.functions.ids import PAIR, ordered_pair
 from kithgraph.operators import layouts, parsing, profiles, ranking
-from kithgraph.operators.frames import stack
+from kithgraph.operators.frames import union_all
 from kithgraph.operators.graph import FriendGraph, users_in
 from kithgraph.operators.lists import pack_lists
 from kithgraph.operators.logs import requested_pairs
@@ -279,7 +279,7 @@ def format_reports(spark: SparkSession, data_dir: str) -> DataFrame:
         "profiles": layouts.keyed_by_pair(named, layouts.label_list_text("friend_labels")),
         "ages": layouts.keyed_by_user(homes, layouts.home_and_age_text()),
     }
-    return stack(
+    return union_all(
         lines.select(F.lit(name).alias("layout"), "result_key", "result_value")
         for name, lines in reports.items()
     )

@@ -23,6 +23,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def matches_any(spark: SparkSession, pattern: str) -> bool:
+    """Whether a path, which may hold wildcards, names at least one file or folder."""
+    system, location = _resolve(spark, pattern)
+    return bool(system.globStatus(location))
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether there is a plain file at ``path``."""
     system, location = _resolve(spark, path)
@@ -63,7 +69,7 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
 def check_paths(spark: SparkSession, inputs: list[str], outputs: list[str]) -> None:
     """Fail before any work unless the inputs exist and the outputs are new and apart."""
     for path in inputs:
-        if not exists(spark, path):
+        if not matches_any(spark, path):
             raise FileNotFoundError(f"input {path} does not exist")
     for path in outputs:
         if exists(spark, path):

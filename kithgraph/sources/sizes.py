@@ -1,6 +1,6 @@
 """Size checks that decide how much care a table needs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithgraph.settings import BROADCAST_ROWS
@@ -31,6 +31,11 @@ def broadcast_if_small(per_user: DataFrame) -> DataFrame:
     return F.broadcast(per_user) if is_small(per_user) else per_user
 
 
+def are_few(spark: SparkSession, at_most: int) -> bool:
+    """Whether a narrow table may be broadcast, given ``at_most``, a measured bound on its rows."""
+    return at_most <= BROADCAST_ROWS.get(spark)
+
+
 def broadcast_if_few(ids: DataFrame, at_most: int) -> DataFrame:
-    """Mark a narrow table for broadcast if ``at_most``, a measured bound on its rows, allows it."""
-    return F.broadcast(ids) if at_most <= BROADCAST_ROWS.get(ids.sparkSession) else ids
+    """Mark a narrow table for broadcast if its rows :func:`are_few`."""
+    return F.broadcast(ids) if are_few(ids.sparkSession, at_most) else ids

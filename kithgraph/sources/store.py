@@ -7,7 +7,8 @@ leaves the previous version readable and can simply be run again.
 
 import json
 from bisect import bisect_left
-from dataclasses import dataclass
+from collections import defaultdict
+from dataclasses import asdict, dataclass, field
 from functools import reduce
 from uuid import uuid4
 
@@ -35,6 +36,15 @@ class Table:
         )
 
 
+@dataclass
+class _Pieces:
+    """The folders of one table, oldest first, and how often it has been appended to."""
+
+    base: list[str] = field(default_factory=list)
+    changes: list[str] = field(default_factory=list)
+    appends: int = 0
+
+
 class TableStore:
     """The tables under ``folder`` as last published, plus what this object has written since.
 
@@ -45,12 +55,12 @@ class TableStore:
         self.spark = spark
         self.folder = folder
         self.version = self._last_version()
-        manifest = {"batch_id": -1, "bases": {}, "changes": {}}
+        manifest = {"batch_id": -1, "tables": {}}
         if self.version:
             manifest = json.loads(files.read_note(spark, self._manifest_path(self.version)))
         self.batch_id: int = manifest["batch_id"]
-        self._bases: dict[str, list[str]] = manifest["bases"]
-        self._changes: dict[str, list[str]] = manifest["changes"]
+        published = {name: _Pieces(**pieces) for name, pieces in manifest["tables"].items()}
+        self._tables = defaultdict(_Pieces, published)
 
     def read(self, table: Table, only: DataFrame | None = None) -> DataFrame:
         """The table's current rows; none if it was never written.
@@ -64,10 +74,10 @@ class TableStore:
                 return rows
             return rows.join(only, only.columns, "left_semi").select(rows.columns)
 
-        base = wanted(self._scan(table.schema, self._bases.get(table.name, [])))
+        base = wanted(self._scan(table.schema, self._tables[table.name].base))
         pieces = [
             self._scan_changes(table, piece).withColumn("_age", F.lit(age))
-            for age, piece in enumerate(reversed(self._changes.get(table.name, [])))
+            for age, piece in enumerate(reversed(self._tables[table.name].changes))
         ]
         if not pieces:
             return base
@@ -80,15 +90,23 @@ class TableStore:
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole content, and return their written copy."""
-        self._bases[table.name] = [self._write(table, table.conform(rows))]
-        self._changes[table.name] = []
+        self._tables[table.name] = _Pieces([self._write(table, table.conform(rows))])
         return self.read(table)
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to a table without keys, and return their written copy."""
-        piece = self._write(table, table.conform(rows))
-        self._add_piece(table, self._bases, piece)
-        return self._scan(table.schema, [piece])
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Add ``rows`` to a table without keys.
+
+        Only pieces of like size are merged, the way digits carry in counting. So the pieces stay
+        few, and a long history is not rewritten for the sake of its latest rows.
+        """
+        pieces = self._tables[table.name]
+        pieces.base.append(self._write(table, table.conform(rows)))
+        pieces.appends += 1
+        carried, alike = pieces.appends, COMPACT_AFTER.get(self.spark) + 1
+        while carried % alike == 0:
+            merged = self._write(table, self._scan(table.schema, pieces.base[-alike:]))
+            pieces.base[-alike:] = [merged]
+            carried //= alike
 
     def upsert(self, table: Table, rows: DataFrame, cleared: DataFrame | None = None) -> DataFrame:
         """Put ``rows`` in place of all stored rows with their keys, and return their written copy.
@@ -100,14 +118,17 @@ class TableStore:
             removals = cleared.selectExpr(*table.keys, "false AS _live")
             changes = changes.unionByName(removals, allowMissingColumns=True)
         piece = self._write(table, changes)
-        self._add_piece(table, self._changes, piece)
+        self._tables[table.name].changes.append(piece)
+        if len(self._tables[table.name].changes) > COMPACT_AFTER.get(self.spark):
+            self.replace(table, self.read(table))
         return self._scan_changes(table, piece).where("_live").drop("_live")
 
     def publish(self, batch_id: int | None = None) -> None:
         """Make every write so far visible at once, noting the stream batch that it completes."""
         if batch_id is not None:
             self.batch_id = batch_id
-        manifest = {"batch_id": self.batch_id, "bases": self._bases, "changes": self._changes}
+        tables = {name: asdict(pieces) for name, pieces in self._tables.items()}
+        manifest = {"batch_id": self.batch_id, "tables": tables}
         files.write_note(self.spark, self._manifest_path(self.version + 1), json.dumps(manifest))
         self.version += 1
 
@@ -136,8 +157,3 @@ class TableStore:
         piece = f"{table.name}/{self.version + 1:010d}-{uuid4().hex}"
         rows.write.parquet(f"{self.folder}/{piece}")
         return piece
-
-    def _add_piece(self, table: Table, pieces: dict[str, list[str]], piece: str) -> None:
-        pieces.setdefault(table.name, []).append(piece)
-        if len(pieces[table.name]) > COMPACT_AFTER.get(self.spark):
-            self.replace(table, self.read(table))

@@ -1,7 +1,7 @@
 """Line-oriented text: exports on the way in, key-TAB-value reports on the way out.
 
-Every reader takes a text file or a folder of text files. A path that ends in ``.parquet`` is an
-export that was already captured as a table of ``(line_no, file_name, raw_line)``.
+Every reader takes a text file, a folder of them or a wildcard pattern. A path that ends in
+``.parquet`` is an export that was captured as a table of ``(line_no, file_name, raw_line)``.
 """
 
 from collections.abc import Sequence

@@ -4,12 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.analytics.activity import add_backs, add_bursts
-from kithgraph.functions.dates import DAY, micros, micros_between
+from kithgraph.functions.dates import DAY, MINUTE, micros, micros_between, utc_day
 from kithgraph.functions.ids import ENTRY, PAIR, ordered_pair
-from kithgraph.operators.frames import stack, sum_by
+from kithgraph.operators.frames import sum_by, union_all
 from kithgraph.operators.logs import distinct_adds, is_add, is_remove
 from kithgraph.operators.ranking import top_per_group
-from kithgraph.sources.scratch import save
+from kithgraph.sources.scratch import Saved, save
 from kithgraph.sources.store import Table, TableStore
 from kithgraph.sources.tables import SCHEMAS
 from kithgraph.streaming.job import StreamJob
@@ -20,17 +20,19 @@ HOURLY_ACTIVITY = Table(
     "hour_start timestamp, add_count long, remove_count long, other_count long, active_users long",
 )
 
-ADDS = Table("adds", "user_id long, friend_id long, event_time timestamp")
-PAIRED_ADDS = Table("paired_adds", f"user_a long, user_b long, {ADDS.schema}")
+# Spark cannot skip Parquet files by a timestamp, as it writes them by default; by event_day it can.
+ADDS = Table(
+    "adds",
+    "user_a long, user_b long, user_id long, friend_id long, event_time timestamp, event_day date",
+)
+# A pair has one row for each batch that brought it new matches.
 ADD_BACKS = Table(
-    "add_backs",
-    "user_a long, user_b long, first_matched_at timestamp, match_count long",
-    keys=("user_a", "user_b"),
+    "add_backs", "user_a long, user_b long, first_matched_at timestamp, match_count long"
 )
 BURSTS = Table(
     "bursts",
     "user_id long, started_at timestamp, ended_at timestamp, add_count long, target_count long",
-    keys=("user_id",),
+    keys=("user_id", "started_at"),
 )
 TRENDING = Table("trending", "window_start timestamp, place int, friend_id long, adder_count long")
 
@@ -46,7 +48,7 @@ class HourlyActivity(StreamJob):
         """Each event once, and a row without an event for each user's first visit in an hour."""
         events = stream.dropDuplicates(["event_id", "event_time"])
         visits = stream.where(~self._is_late()).select(F.window("event_time", "1 hour"), "user_id")
-        return stack([events, visits.distinct().selectExpr("window.start AS visited_hour")])
+        return union_all([events, visits.distinct().selectExpr("window.start AS visited_hour")])
 
     def update(self, store: TableStore, batch: DataFrame) -> None:
         store.append(LATE_EVENTS, batch.where(self._is_late()))
@@ -64,39 +66,79 @@ class HourlyActivity(StreamJob):
         return micros_between("event_time", "arrived_at") > micros(self.max_delay)
 
 
-class AddBacks(StreamJob):
+class _AddHistoryJob(StreamJob):
+    """Keeps every add once, and reads back only those that are near the adds of a batch."""
+
+    source = "friend_events"
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        day = utc_day("event_time").alias("event_day")
+        return distinct_adds(stream).select(*ordered_pair(), *ENTRY, "event_time", day)
+
+    @staticmethod
+    def _touched(batch: DataFrame, keys: list[str]) -> Saved:
+        """The batch's distinct ``keys``; the total ``earliest`` is its first microsecond."""
+        firsts = batch.groupBy(keys).agg(F.expr("min(unix_micros(event_time)) AS first"))
+        return save(firsts, earliest=F.min("first"))
+
+    @staticmethod
+    def _adds_since(store: TableStore, touched: Saved, microsecond: int) -> DataFrame:
+        """The kept adds of the ``touched`` keys, from the start of the day of ``microsecond``."""
+        first_day = utc_day(F.timestamp_micros(F.lit(microsecond)))
+        theirs = store.read(ADDS, only=touched.lookup.drop("first"))
+        return theirs.where(F.col("event_day") >= first_day)
+
+
+class AddBacks(_AddHistoryJob):
     """Keeps the pairs of users who added each other within a day.
 
     A join of the stream with itself would list every match, which is quadratic for two users who
-    keep adding each other. The matches of each pair in a batch are counted afresh instead.
+    keep adding each other. The new matches of each batch are counted instead.
     """
 
-    source = "friend_events"
     output = ADD_BACKS
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return distinct_adds(stream).select(*ordered_pair(), *ENTRY, "event_time")
+    within = DAY
 
     def update(self, store: TableStore, batch: DataFrame) -> None:
-        store.append(PAIRED_ADDS, batch)
-        pairs = save(batch.select(PAIR).distinct())
-        store.upsert(ADD_BACKS, add_backs(store.read(PAIRED_ADDS, only=pairs.lookup)))
+        pairs = self._touched(batch, PAIR)
+        if not pairs.count:
+            return
+        earlier = self._adds_since(store, pairs, pairs.totals["earliest"] - micros(self.within))
+        store.append(ADD_BACKS, add_backs(batch, earlier, self.within))
+        store.append(ADDS, batch)
 
+    def result(self) -> DataFrame:
+        """One row per pair, over all batches so far."""
+        first = F.min("first_matched_at").alias("first_matched_at")
+        return super().result().groupBy(PAIR).agg(first, F.sum("match_count").alias("match_count"))
 
-class AddBursts(StreamJob):
-    """Keeps the sessions in which a user added many people in quick succession."""
 
-    source = "friend_events"
-    output = BURSTS
+class AddBursts(_AddHistoryJob):
+    """Keeps the sessions in which a user added many people in quick succession.
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return distinct_adds(stream).drop("event_id")
+    Spark's session windows hold a session back until a watermark has closed it. Here a session is
+    flagged as soon as it is long enough, and a late add can still extend it or join two.
+    """
+
+    output = BURSTS
+    max_gap = 5 * MINUTE
+    min_adds = 10
 
     def update(self, store: TableStore, batch: DataFrame) -> None:
-        """A late add can join two sessions, so a user's sessions are replaced as a whole."""
+        users = self._touched(batch, ["user_id"])
+        if not users.count:
+            return
         store.append(ADDS, batch)
-        users = save(batch.select("user_id").distinct())
-        store.upsert(BURSTS, add_bursts(store.read(ADDS, only=users.lookup)))
+        # A session that a new add reaches began after this, unless it is long enough to be flagged.
+        since = users.totals["earliest"] - micros(self.min_adds * self.max_gap)
+        is_recent = F.unix_micros("ended_at") >= since
+        reopened = save(
+            store.read(BURSTS, only=users.lookup.drop("first")).where(is_recent),
+            start=F.least(F.min(F.unix_micros("started_at")), F.lit(since)),
+        )
+        adds = self._adds_since(store, users, reopened.totals["start"])
+        bursts = add_bursts(adds, self.max_gap, self.min_adds).where(is_recent)
+        store.upsert(BURSTS, bursts, cleared=reopened.rows)
 
 
 class TrendingUsers(StreamJob):
@@ -120,7 +162,7 @@ class TrendingUsers(StreamJob):
     def update(self, store: TableStore, batch: DataFrame) -> None:
         """Counts never fall, so only the old leaders and the best who just rose can lead now."""
         contenders = (
-            stack([store.read(TRENDING), self._leaders(batch)])
+            union_all([store.read(TRENDING), self._leaders(batch)])
             .groupBy("window_start", "friend_id")
             .agg(F.max("adder_count").alias("adder_count"))
         )

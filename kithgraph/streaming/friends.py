@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kithgraph.functions.ids import PAIR, ordered_pair
 from kithgraph.jobs import lists
-from kithgraph.operators.frames import stack
+from kithgraph.operators.frames import union_all
 from kithgraph.operators.graph import FriendGraph
 from kithgraph.operators.layouts import label_list_text
 from kithgraph.operators.mutual import MutualFriends
@@ -15,6 +15,7 @@ from kithgraph.operators.profiles import ages, youngest_friends
 from kithgraph.operators.ranking import by_mutual_count, top_pairs, top_per_group
 from kithgraph.operators.skew import HotKeys
 from kithgraph.sources.scratch import materialize_if_large, save
+from kithgraph.sources.sizes import broadcast_if_few
 from kithgraph.sources.store import Table, TableStore
 from kithgraph.streaming.job import StreamJob
 
@@ -61,7 +62,7 @@ class PairLookups(StreamJob):
         hot = HotKeys.find(demand, PAIR, weight="count * (1 + coalesce(mutual_count, 0))")
         answered = hot.join(valid, per_pair, PAIR, "left").fillna({"link_status": "none"})
         refused = batch.where(~is_valid).withColumn("link_status", F.lit("invalid"))
-        store.append(ANSWERS, stack([answered, refused]))
+        store.append(ANSWERS, union_all([answered, refused]))
 
 
 class TopPairs(StreamJob):
@@ -77,14 +78,19 @@ class TopPairs(StreamJob):
 
     def seed(self, store: TableStore) -> None:
         lists.seed_counts(store, self._friend_lists)
-        self._rank(store)
+        self._rank(store, floor=0)
 
     def update(self, store: TableStore, batch: DataFrame) -> None:
-        lists.apply_events_to_counts(store, batch)
-        self._rank(store)
-
-    def _rank(self, store: TableStore) -> None:
-        best = top_pairs(store.read(lists.MUTUAL_COUNTS), self._k)
+        """No pair below the weakest old leader can lead now, so the scan skips most files."""
+        changed = lists.apply_events_to_counts(store, batch)
+        leaders = store.read(TOP_PAIRS)
+        moved = changed.join(broadcast_if_few(leaders, self._k), PAIR, "left_semi")
+        counts = union_all([leaders, moved.selectExpr("coalesce(new_count, 0) AS mutual_count")])
+        places, weakest = counts.agg(F.count("place"), F.min("mutual_count")).first()
+        self._rank(store, floor=weakest if places == self._k else 0)
+
+    def _rank(self, store: TableStore, floor: int) -> None:
+        best = top_pairs(store.read(lists.MUTUAL_COUNTS).where(f"mutual_count >= {floor}"), self._k)
         store.replace(TOP_PAIRS, top_per_group(best, [], by_mutual_count(), self._k))
 
 

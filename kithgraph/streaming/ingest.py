@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kithgraph.functions.ids import PAIR, ordered_pair
 from kithgraph.functions.text import normalized
 from kithgraph.jobs.profiles import PROFILES, apply_updates, seed_profiles
-from kithgraph.operators.frames import stack, sum_by
+from kithgraph.operators.frames import sum_by, union_all
 from kithgraph.operators.parsing import parse_lists
 from kithgraph.sources.sizes import broadcast_if_few
 from kithgraph.sources.store import Table, TableStore
@@ -70,7 +70,7 @@ class ProfileIngest(StreamJob):
         published = self.store().read(PROFILES, only=users)
         moves = [published.withColumn("step", F.lit(-1)), changed.withColumn("step", F.lit(1))]
         steps = (
-            stack(moves)
+            union_all(moves)
             .where("NOT is_delete")
             .select("user_id", normalized("state").alias("state"), "step")
             .join(store.read(FIRST_STATES, only=users), "user_id", "left")

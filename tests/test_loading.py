@@ -128,3 +128,32 @@ def test_keyed_text_is_rewritten_in_byte_order(spark, tmp_path, single_file):
     loading.sort_keyed_text(many_files, f"{tmp_path}/in.txt", f"{tmp_path}/out", single_file)
     assert lines_in(tmp_path / "out") == ["\t", "100\t", "99\ta\tb", "Z\t ", 'é\t"q"']
     assert (len(list((tmp_path / "out").glob("part-*"))) == 1) == single_file
+
+
+def test_a_key_with_a_third_of_the_lines_is_sorted_by_several_tasks(spark, tmp_path):
+    lines = [f"{number}\tx" if number % 3 else "5\tcopy" for number in range(3000)]
+    (tmp_path / "in.txt").write_text("\n".join(lines))
+    many_files = spark.newSession()
+    many_files.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    loading.sort_keyed_text(many_files, f"{tmp_path}/in.txt", f"{tmp_path}/out")
+    assert lines_in(tmp_path / "out") == sorted(lines, key=lambda line: line.split("\t")[0])
+    assert max(part.read_text().count("\n") for part in (tmp_path / "out").glob("part-*")) < 600
+
+
+def test_a_hub_list_can_be_spread_over_rows(cramped, tmp_path):
+    hub_line = "0\t" + ",".join(map(str, range(300)))
+    (tmp_path / "in.txt").write_text(f"{hub_line}\n{hub_line}\n7\t9,8\n7\t8\n")
+    paths = f"{tmp_path}/in.txt", f"{tmp_path}/out"
+    *hub_rows, other = rows_of(loading.load_adjacency(cramped, *paths, split_long_lists=True))
+    assert sorted(friend for _, friends in hub_rows for friend in friends) == list(range(300))
+    assert max(len(friends) for _, friends in hub_rows) <= 20
+    assert other == (7, [8, 9])
+
+
+def test_an_input_can_be_a_wildcard_pattern(spark, tmp_path):
+    for name, line in {"a.txt": "1\t2", "b.txt": "1\t3", "c.log": "1\t4"}.items():
+        (tmp_path / name).write_text(line)
+    loaded = loading.load_adjacency(spark, f"{tmp_path}/*.txt", f"{tmp_path}/out")
+    assert rows_of(loaded) == [(1, [2, 3])]
+    with pytest.raises(FileNotFoundError):
+        loading.load_adjacency(spark, f"{tmp_path}/*.csv", f"{tmp_path}/other")

@@ -38,7 +38,7 @@ def test_a_salted_join_gives_the_rows_of_a_plain_one(cramped, how):
     many = lopsided(cramped, 90).withColumn("key", F.expr("if(id % 3 = 1, NULL, key)"))
     few = frame_of(cramped, [(0, "a"), (0, "b"), (2, "c"), (None, "d")], "key long, tag string")
     hot = HotKeys.find(many, "key")
-    assert len(hot.hashes) == 2
+    assert len(hot.salts) == 2
     assert rows_of(hot.join(many, few, "key", how)) == rows_of(many.join(few, "key", how))
 
 

@@ -60,6 +60,20 @@ def test_a_table_follows_its_changes_through_versions_and_compaction(either_sess
     assert rows_of(store.read(NOTES, only=either_session.range(2, 4))) == [(3, "e")]
 
 
+def test_appended_pieces_are_merged_without_rewriting_the_oldest(cramped, tmp_path):
+    def append_notes(keys):
+        for key in keys:
+            store = TableStore(cramped, str(tmp_path))
+            store.append(NOTES, frame_of(cramped, [(key, "a")], NOTES.schema))
+            store.publish()
+        return {Path(file).parent for file in store.read(NOTES).inputFiles()}
+
+    [oldest] = append_notes(range(3))
+    pieces = append_notes(range(3, 7))
+    assert len(pieces) == 3 and oldest in pieces
+    assert rows_of(TableStore(cramped, str(tmp_path)).read(NOTES)) == [(n, "a") for n in range(7)]
+
+
 def test_writes_stay_hidden_until_published_and_a_second_writer_is_refused(spark, tmp_path):
     writer, rival = TableStore(spark, str(tmp_path)), TableStore(spark, str(tmp_path))
     writer.replace(NOTES, frame_of(spark, [(1, "a")], NOTES.schema))

@@ -10,7 +10,7 @@ from kithgraph.plans import streams
 from kithgraph.plans.common import AS_OF
 from kithgraph.streaming import activity, friends, ingest
 from tests.network import START, odd_tables, write_table
-from tests.support import assert_same_table, rows_of, run_sql, selected, started
+from tests.support import assert_same_table, befriend, graph_of, rows_of, run_sql, selected, started
 
 # Each job with the stored tables that it starts from, and the statement of where it must end.
 JOBS = {
@@ -105,6 +105,23 @@ def test_a_late_add_joins_two_flagged_sessions(spark, tmp_path):
     assert rows_of(job.catch_up(f"{tmp_path}/inbox").select("add_count")) == [(21,)]
 
 
+def test_a_session_of_days_is_extended_and_older_ones_stay(cramped, tmp_path):
+    old = [add_event(number, number) for number in range(10)]
+    endless = [add_event(number, 5 * number) for number in range(100, 1000)]
+    job = activity.AddBursts(cramped, str(tmp_path))
+    for number, events in enumerate([old + endless[:-1], endless[-1:]]):
+        write_table(tmp_path / "inbox" / f"{number}.parquet", job.source, events)
+        bursts = job.catch_up(f"{tmp_path}/inbox")
+    assert rows_of(bursts.select("add_count", "target_count")) == [(10, 10), (900, 900)]
+
+
+def test_an_unchanged_pair_takes_the_place_of_a_fallen_leader(spark, tmp_path):
+    lists = befriend([(1, 2), (1, 3), (2, 3), (7, 8), (7, 9), (8, 9)])
+    job = friends.TopPairs(spark, str(tmp_path), graph_of(spark, lists).source, k=1)
+    write_table(tmp_path / "inbox" / "0.parquet", job.source, [(0, 1, 3, "remove", START, START)])
+    assert rows_of(job.catch_up(f"{tmp_path}/inbox")) == [(1, 2, 3, 1)]
+
+
 def test_a_horizon_lets_go_of_older_state_and_rows(cramped, tmp_path):
     month = 30 * 24 * 60
     job = activity.HourlyActivity(cramped, str(tmp_path))
