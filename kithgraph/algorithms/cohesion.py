@@ -46,6 +46,17 @@ def _supported_cores(graph: FriendGraph, state: DataFrame, users: DataFrame) ->
     )
 
 
+def _sink(graph: FriendGraph, state: DataFrame, at_most: int) -> DataFrame:
+    """The next state: each user's ``core_number``, beside the ``previous`` one."""
+    supported = _supported_cores(graph, state, _unsure_users(graph, state, at_most))
+    return state.join(broadcast_if_few(supported, at_most), "user_id", "left").selectExpr(
+        "user_id",
+        "friend_count",
+        "core_number AS previous",
+        "least(core_number, supported) AS core_number",
+    )
+
+
 def cores(graph: FriendGraph) -> DataFrame:
     """``(user_id, friend_count, core_number)`` for the users who have a friend.
 
@@ -58,17 +69,10 @@ def cores(graph: FriendGraph) -> DataFrame:
         "*", "friend_count AS core_number", f"{UNBOUNDED} AS previous"
     )
     state = save(first, affected=affected)
-    while at_most := state.totals["affected"]:
-        logger.info("cores: following up %d friendships of users who sank", at_most)
-        supported = _supported_cores(graph, state.rows, _unsure_users(graph, state.rows, at_most))
-        checked = state.rows.join(broadcast_if_few(supported, at_most), "user_id", "left")
-        lowered = checked.selectExpr(
-            "user_id",
-            "friend_count",
-            "core_number AS previous",
-            "least(core_number, supported) AS core_number",
-        )
-        state = state.succeeded_by(lowered, affected=affected)
+    with graph.friend_sets.pinned():
+        while at_most := state.totals["affected"]:
+            logger.info("cores: following up %d friendships of users who sank", at_most)
+            state = state.succeeded_by(_sink(graph, state.rows, at_most), affected=affected)
     return state.rows.drop("previous")
 
 

@@ -21,7 +21,8 @@ def propagate_labels(graph: FriendGraph, iterations: int = 10) -> DataFrame:
         return votes.groupBy("user_id", "community_id").count().groupBy("user_id").agg(winner)
 
     own_labels = graph.friend_counts.selectExpr("user_id", "user_id AS community_id")
-    members = repeat(step, own_labels, iterations)
+    with graph.friend_sets.pinned():
+        members = repeat(step, own_labels, iterations)
     sizes = members.groupBy("community_id").agg(F.count("*").alias("member_count"))
     sized = skew_join(members, sizes, "community_id")
     return sized.select("user_id", "community_id", "member_count")

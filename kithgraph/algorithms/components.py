@@ -88,21 +88,28 @@ def _leaders(links: Saved, depth: int = 0) -> DataFrame:
     return union_all([_finish_in_tasks(of_small, groups), _contract(of_large, depth)])
 
 
-def components(graph: FriendGraph) -> DataFrame:
-    """``(user_id, component_id, member_count)`` for every id; a component goes by its smallest."""
-    links = materialize(graph.pairs.where("reciprocal").selectExpr("0L AS graph_id", *PAIR))
-    leaders = _contract(links, depth=0)
-    members = materialize(
-        graph.users.join(leaders, "user_id", "left").selectExpr(
-            "user_id", "coalesce(leader, user_id) AS leader"
-        )
-    )
+def _named_groups(members: DataFrame) -> DataFrame:
+    """Replace each user's ``leader`` by the smallest id and the size of the leader's group."""
+    members = materialize(members)
     groups = members.groupBy("leader").agg(
         F.min("user_id").alias("component_id"), F.count("*").alias("member_count")
     )
     return skew_join(members, groups, "leader").drop("leader")
 
 
+def linked_groups(links: DataFrame) -> DataFrame:
+    """``(user_id, component_id, member_count)`` from links in which no user is in two graphs."""
+    return _named_groups(_leaders(save(links)).drop("graph_id"))
+
+
+def components(graph: FriendGraph) -> DataFrame:
+    """``(user_id, component_id, member_count)`` for every id; a component goes by its smallest."""
+    links = materialize(graph.pairs.where("reciprocal").selectExpr("0L AS graph_id", *PAIR))
+    leaders = _contract(links, depth=0)
+    members = graph.users.join(leaders, "user_id", "left")
+    return _named_groups(members.selectExpr("user_id", "coalesce(leader, user_id) AS leader"))
+
+
 def circles(graph: FriendGraph) -> DataFrame:
     """``(user_id, circle_id, member_count, friendship_count)``: groups among each user's friends.
 

@@ -26,12 +26,13 @@ def page_rank(graph: FriendGraph, iterations: int = 20, damping: float = 0.85) -
     first = graph.users.join(lists.lengths("list_size"), "user_id", "left")
     state = save(first.withColumn("score", F.lit(1.0)), unshared=unshared)
     users = max(state.count, 1)
-    for _ in range(iterations):
-        shares = lists.send(state.rows.selectExpr("user_id", "score / list_size AS share"))
-        floor = 1 - damping + damping * state.totals["unshared"] / users
-        score = (received + floor).alias("score")
-        scores = union_all([shares, state.rows]).groupBy("user_id").agg(list_size, score)
-        state = state.succeeded_by(scores, unshared=unshared)
+    with lists.pinned():
+        for _ in range(iterations):
+            shares = lists.send(state.rows.selectExpr("user_id", "score / list_size AS share"))
+            floor = 1 - damping + damping * state.totals["unshared"] / users
+            score = (received + floor).alias("score")
+            scores = union_all([shares, state.rows]).groupBy("user_id").agg(list_size, score)
+            state = state.succeeded_by(scores, unshared=unshared)
     return state.rows.select("user_id", (F.col("score") / users).alias("score"))
 
 
@@ -51,7 +52,9 @@ def spread_trust(graph: FriendGraph, verdicts: DataFrame, iterations: int = 8) -
         shares = state.selectExpr("user_id", "trust / friend_count AS share")
         return friends.send(shares).groupBy("user_id").agg(*received)
 
+    with friends.pinned():
+        final = repeat(step, start.rows, iterations)
     trust = F.col("trust") / (start.totals["trusted"] or 1)
-    return repeat(step, start.rows, iterations).select(
+    return final.select(
         "user_id", trust.alias("trust"), (trust / F.col("friend_count")).alias("trust_per_friend")
     )

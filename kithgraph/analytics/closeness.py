@@ -37,7 +37,7 @@ def unanswered_links(graph: FriendGraph, k: int = 3) -> DataFrame:
     return best.select("user_id", "place", "lister_id", "mutual_count")
 
 
-def _introduce(graph: FriendGraph, pairs: DataFrame) -> tuple[DataFrame, HotKeys]:
+def _describe(graph: FriendGraph, pairs: DataFrame) -> tuple[DataFrame, HotKeys]:
     """The pairs with ``are_friends`` and both friend counts as lengths, and their hot users."""
     pairs = materialize_if_large(pairs)
     hot = HotKeys.find(pairs, *PAIR)
@@ -52,12 +52,12 @@ def similarity_scores(graph: FriendGraph, pairs: DataFrame) -> DataFrame:
     The two users need not be linked or even known; ``user_a`` must be the smaller.
     """
     sets = graph.friend_sets
-    introduced, hot = _introduce(graph, pairs)
-    introduced = introduced.withColumn("both_counts", F.expr("length_a + length_b"))
+    described, hot = _describe(graph, pairs)
+    described = described.withColumn("both_counts", F.expr("length_a + length_b"))
     shared = F.count("friend_id")
     # Anyone who is a common friend has at least two friends, so the logarithm is positive.
     return (
-        overlaps(sets, introduced, hot)
+        overlaps(sets, described, hot)
         .ids_outer(sets.length_lookup("friend_count"), graph.hot)
         .groupBy(*PAIR, "are_friends")
         .agg(
@@ -68,6 +68,27 @@ def similarity_scores(graph: FriendGraph, pairs: DataFrame) -> DataFrame:
     )
 
 
+def introducers(graph: FriendGraph, pairs: DataFrame) -> DataFrame:
+    """``(user_a, user_b, introducer_id, tie_strength)`` for strangers who have a common friend.
+
+    A friendship is as strong as the number of friends that its users share. The introducer is the
+    common friend whose weaker friendship with the two is strongest, ties going to the smaller id.
+    """
+    sets = graph.friend_sets
+    described, hot = _describe(graph, pairs)
+    common = overlaps(sets, described.where("NOT are_friends"), hot).ids()
+    sides = common.withColumn("user_id", F.explode(F.array(*PAIR)))
+    ties = materialize(sides.select(F.struct(*PAIR).alias("pair"), "friend_id", *ordered_pair()))
+    strengths = overlaps(sets, ties.select(PAIR).distinct(), graph.hot).counts()
+    options = (
+        skew_join(ties, strengths, PAIR)
+        .groupBy("pair", F.col("friend_id").alias("introducer_id"))
+        .agg(F.min("mutual_count").alias("tie_strength"))
+    )
+    best = top_per_group(options, ["pair"], [F.desc("tie_strength"), "introducer_id"], 1)
+    return best.select("pair.*", "introducer_id", "tie_strength")
+
+
 def connection_degrees(graph: FriendGraph, pairs: DataFrame) -> DataFrame:
     """Add ``connection_degree`` to distinct pairs: 1, 2 or 3 friendships apart, else null.
 
@@ -75,10 +96,10 @@ def connection_degrees(graph: FriendGraph, pairs: DataFrame) -> DataFrame:
     starts at the user with fewer friends, so it never fans out from a hub to an ordinary user.
     """
     sets = graph.friend_sets
-    introduced, hot = _introduce(graph, pairs)
-    introduced = introduced.withColumn("a_starts", F.expr("length_a <= length_b"))
+    described, hot = _describe(graph, pairs)
+    described = described.withColumn("a_starts", F.expr("length_a <= length_b"))
     degree = "CASE WHEN are_friends THEN 1 WHEN mutual_count > 0 THEN 2 END AS connection_degree"
-    counted = overlaps(sets, introduced, hot).counts()
+    counted = overlaps(sets, described, hot).counts()
     near = materialize(counted.selectExpr(*PAIR, "a_starts", degree))
 
     searches = near.where("connection_degree IS NULL").selectExpr(

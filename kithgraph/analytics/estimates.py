@@ -1,7 +1,7 @@
 """Estimates from sketches and samples, for figures that cost too much to get exactly."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,25 +32,26 @@ SUMMARY_SIZE = 256
 PERCENTILE_ACCURACY = 10_000
 
 
-def _reach_by_hops(graph: FriendGraph, max_hops: int) -> Iterator[DataFrame]:
+def _reach_by_hops(graph: FriendGraph, max_hops: int) -> list[DataFrame]:
     """``(user_id, hops, reach)`` for 1 to ``max_hops``: how many others are at most that far away.
 
     Each user keeps a sketch of everyone within reach, and each hop merges the sketches of their
     friends into it (Boldi, Rosa and Vigna, 2011). One hop is exact.
     """
     friends = graph.friend_sets
-    yield friends.lengths("reach").withColumn("hops", F.lit(1))
-
+    reaches = [friends.lengths("reach").withColumn("hops", F.lit(1))]
     sketch = F.hll_sketch_agg("friend_id", REACH_PRECISION).alias("sketch")
     sketches = friends.entries(with_owner=True).groupBy("user_id").agg(sketch)
     merge = F.hll_union_agg("sketch").alias("sketch")
     # Merging a sketch with itself drops its running estimate, which depends on the order of rows.
     others = F.hll_sketch_estimate(F.hll_union("sketch", "sketch")) - 1
-    for hops in range(2, max_hops + 1):
-        merged = friends.send(sketches, with_owner=True).groupBy("user_id").agg(merge)
-        saved = materialize(merged.withColumn("reach", others))
-        sketches = saved.select("user_id", "sketch")
-        yield saved.select("user_id", F.lit(hops).alias("hops"), "reach")
+    with friends.pinned():
+        for hops in range(2, max_hops + 1):
+            merged = friends.send(sketches, with_owner=True).groupBy("user_id").agg(merge)
+            saved = materialize(merged.withColumn("reach", others))
+            sketches = saved.select("user_id", "sketch")
+            reaches.append(saved.select("user_id", F.lit(hops).alias("hops"), "reach"))
+    return reaches
 
 
 def network_reach(graph: FriendGraph) -> DataFrame:
@@ -110,13 +111,18 @@ def triangle_estimate(graph: FriendGraph) -> DataFrame:
 
 def list_summaries(graph: FriendGraph) -> DataFrame:
     """``(user_id, size, hashes)``: each list's exact size and the smallest hashes of its ids."""
-    hashed = graph.lists.entries().selectExpr("user_id", "xxhash64(friend_id) AS hash")
-    smallest = (
+    hashes = f"slice(sort_array(transform(members, id -> xxhash64(id))), 1, {SUMMARY_SIZE})"
+    summaries = graph.lists.ordinary().selectExpr(
+        "user_id", "bigint(size(members)) AS size", f"{hashes} AS hashes"
+    )
+    if not graph.lists.any_long:
+        return summaries
+    hashed = graph.lists.long_rows.selectExpr("user_id", "length", f"explode({hashes}) AS hash")
+    return summaries.unionByName(
         top_per_group(hashed, ["user_id"], ["hash"], SUMMARY_SIZE)
-        .groupBy("user_id")
+        .groupBy("user_id", F.col("length").alias("size"))
         .agg(F.sort_array(F.collect_list("hash")).alias("hashes"))
     )
-    return graph.lists.lengths("size").join(smallest, "user_id")
 
 
 def overlap_from_summaries(summaries: DataFrame, pairs: DataFrame) -> DataFrame:

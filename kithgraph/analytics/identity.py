@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithgraph.functions.dates import birth_date
+from kithgraph.algorithms.components import linked_groups
+from kithgraph.functions.dates import birth_date, is_readable
 from kithgraph.functions.ids import PAIR
 from kithgraph.functions.text import normalized, squeezed
 from kithgraph.operators.frames import sum_by
@@ -62,23 +63,47 @@ def family_friends(graph: FriendGraph, profiles: DataFrame) -> DataFrame:
     )
 
 
-def likely_duplicates(graph: FriendGraph, profiles: DataFrame) -> DataFrame:
-    """``(user_a, user_b, shared_count, overlap)`` for namesakes born on one day with shared ids.
+def _namesakes_by_listed_id(graph: FriendGraph, profiles: DataFrame) -> DataFrame:
+    """``(group_id, sender, list_size, user_id)``: each id that a namesake ``sender`` lists.
 
-    Namesakes meet only on an id that both list, so a very common name yields no pair that is not
-    part of the answer.
+    A group is two or more users with the same full name and birth date.
     """
-    people = profiles.select(
+    people = profiles.where(is_readable("dob")).select(
         "user_id",
         normalized("first_name").alias("first_name"),
         normalized("last_name").alias("last_name"),
         birth_date("dob").alias("born"),
     )
-    complete = people.where("first_name != '' AND last_name != '' AND born IS NOT NULL")
-    namesakes = _groups(complete).drop("member_count")
+    namesakes = _groups(people.where("first_name != '' AND last_name != ''")).drop("member_count")
     lists = graph.lists_of(namesakes).lists
-    sized = namesakes.join(lists.lengths("list_size"), "user_id")
-    by_listed_id = materialize_if_large(lists.send(sized))
+    return materialize_if_large(lists.send(namesakes.join(lists.lengths("list_size"), "user_id")))
+
+
+def people_behind_accounts(graph: FriendGraph, profiles: DataFrame) -> DataFrame:
+    """``(user_id, person_id, account_count)``: the groups that :func:`likely_duplicates` form.
+
+    No pairs are listed. Namesakes who share an id are each linked to the smallest among them, so
+    even a flood of clones costs only its entries. A person goes by their smallest id.
+    """
+    by_listed_id, meeting = _namesakes_by_listed_id(graph, profiles), ["group_id", "user_id"]
+    smallest = by_listed_id.groupBy(meeting).agg(F.min("sender").alias("user_a"))
+    links = (
+        skew_join(by_listed_id, smallest, meeting)
+        .where("user_a != sender")
+        .selectExpr("group_id AS graph_id", "user_a", "sender AS user_b")
+        .distinct()
+    )
+    names = {"component_id": "person_id", "member_count": "account_count"}
+    return linked_groups(links).withColumnsRenamed(names)
+
+
+def likely_duplicates(graph: FriendGraph, profiles: DataFrame) -> DataFrame:
+    """``(user_a, user_b, shared_count, overlap)`` for namesakes born on one day with shared ids.
+
+    Namesakes meet only on an id that both list, so a very common name yields no pair that is not
+    part of the answer.
+    """
+    by_listed_id = _namesakes_by_listed_id(graph, profiles)
     one = by_listed_id.withColumnsRenamed({"sender": "user_a", "list_size": "size_a"})
     other = by_listed_id.withColumnsRenamed({"sender": "user_b", "list_size": "size_b"})
     return (

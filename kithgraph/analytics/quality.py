@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kithgraph.functions.ids import ENTRY
 from kithgraph.functions.numbers import or_zero
-from kithgraph.operators.frames import constant, union_all
+from kithgraph.operators.frames import constant, sum_by, union_all
 from kithgraph.operators.graph import FriendGraph
 from kithgraph.operators.parsing import ADJACENCY, PROFILE, LineFormat, has_bad_friend
 from kithgraph.operators.skew import skew_join
@@ -61,31 +61,27 @@ def _checks(rows: DataFrame, **violations: Column) -> DataFrame:
 def integrity_violations(friend_lists: DataFrame, profiles: DataFrame) -> DataFrame:
     """``(check_name, violations)``: how far the lists are from symmetric, clean and profiled."""
     graph = FriendGraph(friend_lists)
-    entries = graph.listed.groupBy(ENTRY).agg(F.count("*").alias("copies"))
+    filled = F.array_size(F.array_compact("friends"))
     mentions = [
-        friend_lists.select("user_id", F.lit("owner").alias("role")),
-        profiles.select("user_id", F.lit("profile").alias("role")),
-        graph.listed.selectExpr(
-            "stack(2, user_id, 'lister', friend_id, 'listed') AS (user_id, role)"
-        ),
+        friend_lists.select("user_id", F.lit(1).alias("owner"), filled.alias("lister")),
+        profiles.selectExpr("user_id", "1 AS profile"),
+        graph.listed.selectExpr("friend_id AS user_id", "1 AS listed"),
     ]
-    roles = ("owner", "profile", "lister", "listed")
-    users = (
-        union_all(mentions)
-        .groupBy("user_id")
-        .agg(*(F.count_if(F.col("role") == role).alias(role) for role in roles))
-    )
-    null_entries = F.array_size("friends") - F.array_size(F.array_compact("friends"))
+    # Repeats are all the entries, counted in the first check, less the distinct ones in the second.
     checks = [
-        _checks(friend_lists, null_entry=F.sum(null_entries)),
-        _checks(entries, repeated_entry=F.sum(F.col("copies") - 1)),
+        _checks(
+            friend_lists,
+            null_entry=F.sum(F.array_size("friends") - filled),
+            repeated_entry=F.sum(filled),
+        ),
         _checks(
             graph.pairs,
+            repeated_entry=F.expr("-sum(if(reciprocal, 2, 1))"),
             self_link=F.expr("count_if(user_a = user_b)"),
             one_way_link=F.expr("count_if(a_lists_b != b_lists_a)"),
         ),
         _checks(
-            users,
+            sum_by("user_id", mentions),
             repeated_owner=F.expr("count_if(owner > 1)"),
             empty_list=F.expr("count_if(owner > 0 AND lister = 0)"),
             friend_without_list=F.expr("count_if(listed > 0 AND owner = 0)"),
@@ -93,7 +89,7 @@ def integrity_violations(friend_lists: DataFrame, profiles: DataFrame) -> DataFr
             profile_without_list=F.expr("count_if(profile > 0 AND owner = 0)"),
         ),
     ]
-    return union_all(checks)
+    return sum_by("check_name", checks)
 
 
 def field_quality(profiles: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from kithgraph.jobs.reports import REPORT_SIZE, ExportReports
 from kithgraph.plans.catalog import all_queries
 from kithgraph.session import session_builder
 from kithgraph.sources.files import check_paths
+from kithgraph.sources.store import TableStore
 from kithgraph.sources.tables import Tables, write_table
 from kithgraph.streaming.activity import AddBacks, AddBursts, HourlyActivity, TrendingUsers
 from kithgraph.streaming.friends import PairLookups, TopPairs, YoungestFriends
@@ -45,15 +46,16 @@ def user_id(text: str) -> int:
 
 
 ARGUMENTS = {
-    "adjacency": {"help": "adjacency text: a file or a folder"},
-    "profiles": {"help": "profile text: a file or a folder"},
-    "input": {"help": "key-TAB-value text: a file or a folder"},
+    "adjacency": {"help": "adjacency text: a file, a folder or a wildcard pattern"},
+    "profiles": {"help": "profile text: a file, a folder or a wildcard pattern"},
+    "input": {"help": "key-TAB-value text: a file, a folder or a wildcard pattern"},
     "data": {"help": "folder that holds the input tables as <name>.parquet"},
     "output": {"help": "folder to write; must not exist"},
     "intermediate": {"help": "folder for the saved first stage; must not exist"},
     "folder": {"help": "folder that the job keeps from run to run"},
     "user_a": {"type": user_id, "help": "id of one user"},
     "user_b": {"type": user_id, "help": "id of the other user"},
+    "table": {"help": "name of a table in that folder"},
     "job": {"choices": list(STREAMS)},
     "name": {"help": "name of a query, as the command 'queries' lists them"},
     "--as-of": {
@@ -202,6 +204,14 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     query.awaitTermination()
 
 
+@command("export-table folder table output")
+def _export_table(spark: SparkSession, args: Arguments) -> None:
+    """Write the current rows of a table that a merge or a stream keeps, as plain Parquet."""
+    check_paths(spark, [args.folder], [args.output])
+    store = TableStore(spark, args.folder)
+    write_table(store.read(store.table(args.table)), args.output)
+
+
 @command("query name data output")
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query over a data folder and write its result as Parquet."""

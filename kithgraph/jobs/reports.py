@@ -32,7 +32,7 @@ def pair_table(spark: SparkSession, pairs: Iterable[tuple[int, int]]) -> DataFra
 
 
 class ExportReports:
-    """Writes reports about one text export. Reports about pairs share one copy of the clean lists.
+    """Writes reports about one text export. A later report reuses what an earlier one worked out.
 
     Each input is a text file, a folder of text files, or a ``.parquet`` table of captured lines.
     Every method fails before doing any work if one of its output folders exists already.
@@ -44,6 +44,7 @@ class ExportReports:
         self.spark = spark
         self.adjacency_path = adjacency_path
         self.profile_path = profile_path
+        self._known_counts: DataFrame | None = None
 
     def write_mutual_friends(
         self, output: str, wanted: DataFrame | Iterable[tuple[int, int]] | None = None
@@ -61,14 +62,17 @@ class ExportReports:
             mutual = MutualFriends.of_wanted(self._graph, pairs)
         # A sort reads its input twice, first to choose the key range of each file.
         found = materialize(mutual.arrays())
+        if wanted is None:
+            self._known_counts = found.withColumn("mutual_count", F.size("mutual_friends"))
         report = layouts.keyed_by_pair(found, layouts.id_list_text("mutual_friends"))
         write_keyed_text(report, output)
 
     def write_top_pairs(self, output: str, intermediate: str, k: int = REPORT_SIZE) -> None:
         """Save every pair's number of common friends in ``intermediate``; rank the top ``k``."""
         self._check(output, intermediate, k=k)
-        count = F.col("mutual_count")
-        counts = MutualFriends.of_all_pairs(self._graph).counts()
+        count, counts = F.col("mutual_count"), self._known_counts
+        if counts is None:
+            counts = MutualFriends.of_all_pairs(self._graph).counts()
         write_keyed_text(layouts.keyed_by_pair(counts, count), intermediate, order_by=None)
 
         saved = read_keyed_text(self.spark, intermediate)

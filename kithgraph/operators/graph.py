@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.functions.ids import ENTRY, PAIR, ordered_pair
-from kithgraph.operators.lists import as_entries, merge_lists, returned_lists
+from kithgraph.operators.lists import as_entries, as_source, merge_lists, returned_lists
 from kithgraph.operators.skew import HotKeys
 from kithgraph.operators.slices import SlicedLists
 from kithgraph.sources.scratch import materialize, save
@@ -41,7 +41,7 @@ class FriendGraph:
     """
 
     def __init__(self, source: DataFrame, hot: HotKeys | None = None):
-        self.source = source
+        self.source = as_source(source)
         self.spark = source.sparkSession
         self._known_hot = hot
 
@@ -66,8 +66,7 @@ class FriendGraph:
     @cached_property
     def users(self) -> DataFrame:
         """``user_id``: everyone who has a list or is in one, once."""
-        ids = as_entries(self.source).selectExpr("explode(array(user_id, friend_id)) AS user_id")
-        return ids.dropna().distinct()
+        return self.owners.union(self.listed.select("friend_id")).distinct()
 
     @cached_property
     def listed(self) -> DataFrame:
@@ -76,8 +75,8 @@ class FriendGraph:
 
     @cached_property
     def entries(self) -> DataFrame:
-        """``(user_id, friend_id)``, each once."""
-        return self.listed.distinct()
+        """``(user_id, friend_id)``, each once. Lists are shuffled whole, not entry by entry."""
+        return as_entries(merge_lists(self.source, self.hot)).where("friend_id IS NOT NULL")
 
     @cached_property
     def pairs(self) -> DataFrame:

@@ -17,6 +17,15 @@ def _holds_arrays(source: DataFrame) -> bool:
     return "friends" in source.columns
 
 
+def as_source(table: DataFrame) -> DataFrame:
+    """The two columns of a source, with 64-bit ids and without the rows that have no owner."""
+    if _holds_arrays(table):
+        listed = "CAST(friends AS array<long>) AS friends"
+    else:
+        listed = "CAST(friend_id AS long) AS friend_id"
+    return table.selectExpr("CAST(user_id AS long) AS user_id", listed).where("user_id IS NOT NULL")
+
+
 def as_entries(source: DataFrame) -> DataFrame:
     """``(user_id, friend_id)``, with a null ``friend_id`` for a row that lists nobody."""
     if _holds_arrays(source):
@@ -75,8 +84,7 @@ def returned_lists(source: DataFrame, hot: HotKeys) -> DataFrame:
     entries = as_entries(source).where("user_id != friend_id")
     mirrored = entries.selectExpr("friend_id AS user_id", "user_id AS friend_id")
     listers = _salted(mirrored, hot).withColumnRenamed("friend_id", "lister_id")
-    own = source.select("user_id", "friends" if _holds_arrays(source) else "friend_id")
-    rows = hot.without_copies(union_all([_salted(own, hot), listers]), "user_id")
+    rows = hot.without_copies(union_all([_salted(source, hot), listers]), "user_id")
     returned = F.array_intersect(F.collect_list("lister_id"), _distinct_ids(source))
     return _gather(rows, returned, hot, scattered=True)
 
@@ -87,5 +95,10 @@ def pack_lists(source: DataFrame, split_long_lists: bool = False) -> DataFrame:
     Each user gets one row, unless ``split_long_lists`` spreads a list that is too long for one task
     over several rows. Every reader in this library accepts both forms.
     """
-    hot = HotKeys.find(as_entries(source), "user_id") if split_long_lists else HotKeys()
-    return merge_lists(source, hot)
+    hot = HotKeys.find(as_entries(source), "user_id")
+    merged = merge_lists(source, hot)
+    if split_long_lists or not hot:
+        return merged
+    # Repeats are gone by now, so the task that joins up a hub's list sees no more than its one row.
+    whole = F.expr("sort_array(flatten(collect_list(friends))) AS friends")
+    return merged.groupBy("user_id").agg(whole)

@@ -22,8 +22,9 @@ class LineFormat:
     field_count: int
 
     def content(self) -> Column:
-        """The line less its trailing separators."""
-        return F.rtrim("raw_line", F.lit(self.separator))
+        """The line less its trailing separators. Trimming reads the whole line, so most skip it."""
+        trimmed = f"trim(TRAILING '{self.separator}' FROM raw_line)"
+        return F.expr(f"if(endswith(raw_line, '{self.separator}'), {trimmed}, raw_line)")
 
     def fields(self) -> Column:
         """The array of the line's fields."""

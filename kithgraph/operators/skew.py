@@ -22,6 +22,8 @@ from kithgraph.sources.sizes import broadcast_if_small, is_small
 
 Key = str | Sequence[str]
 
+SALT = "_salt"
+
 # Any further key holds under 0.01% of the rows. It joins unsalted, with the same result.
 MAX_HOT_KEYS = 10_000
 
@@ -59,6 +61,19 @@ def _is_repeatable(kind: T.DataType) -> bool:
     return isinstance(kind, (T.IntegralType, T.StringType, T.TimestampType))
 
 
+def _with_equal_key_types(many: DataFrame, few: DataFrame, on: Key) -> tuple[DataFrame, DataFrame]:
+    """Equal integers of different widths have different hashes, and so would miss each other."""
+    one, other = dict(many.dtypes), dict(few.dtypes)
+    wide = {name: F.col(name).cast("long") for name in _names(on) if one[name] != other[name]}
+    return (many.withColumns(wide), few.withColumns(wide)) if wide else (many, few)
+
+
+def _with_salt(rows: DataFrame, salts: Column) -> DataFrame:
+    """A row's salt follows from its content, so a task that is run again sends it the same way."""
+    content = [column.name for column in rows.schema if _is_repeatable(column.dataType)]
+    return rows.withColumn(SALT, F.when(salts > 1, hash_bucket(salts, *content)).otherwise(0))
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The keys that have too many rows for one task.
@@ -120,19 +135,24 @@ class HotKeys:
     ) -> DataFrame:
         """``many.join(few, on, how)`` for an inner, left, semi or anti join.
 
-        Each row of a hot key in ``many`` gets one salt, by the hash of its content, and those in
-        ``few`` are copied to every salt. ``salts`` overrides :meth:`salts_of`, and may depend only
-        on the join key.
+        Each row of a hot key in ``many`` gets one salt, and those in ``few`` are copied to every
+        salt. ``salts`` overrides :meth:`salts_of`, and may depend only on the join key.
         """
         if not self:
             return many.join(few, _names(on), how)
-        if salts is None:
-            salts = self.salts_of(on)
-        content = [column.name for column in many.schema if _is_repeatable(column.dataType)]
-        one_salt = F.when(salts > 1, hash_bucket(salts, *content)).otherwise(0)
-        every_salt = F.explode(F.sequence(F.lit(0), salts.cast("long") - 1))
-        salted, copied = many.withColumn("_salt", one_salt), few.withColumn("_salt", every_salt)
-        return salted.join(copied, [*_names(on), "_salt"], how).drop("_salt")
+        many, few = _with_equal_key_types(many, few, on)
+        salts = self.salts_of(on) if salts is None else salts
+        if SALT not in many.columns:
+            many = _with_salt(many, salts)
+        copied = few.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts.cast("long") - 1)))
+        return many.join(copied, [*_names(on), SALT], how).drop(SALT)
+
+    def arrange(self, many: DataFrame, on: Key) -> DataFrame:
+        """Salt, partition and sort ``many`` ahead of time, so that no :meth:`join` has to."""
+        key = _names(on)
+        if self:
+            many, key = _with_salt(many, self.salts_of(on)), [*key, SALT]
+        return many.repartition(*key).sortWithinPartitions(*key)
 
     def join_both(
         self, pairs: DataFrame, per_user: DataFrame, how: str = "inner", scope: Sequence[str] = ()

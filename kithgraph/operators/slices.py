@@ -7,6 +7,9 @@ known without looking.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +19,7 @@ from kithgraph.operators.frames import union_all
 from kithgraph.operators.skew import HotKeys
 from kithgraph.settings import LONG_LIST_IDS, SLICE_IDS
 from kithgraph.sources.scratch import Saved, save
-from kithgraph.sources.sizes import broadcast_if_few
+from kithgraph.sources.sizes import broadcast_if_few, is_small
 
 SLICE = ["user_id", "length", "slice"]
 
@@ -58,6 +61,7 @@ class SlicedLists:
         self.long_users: DataFrame | None = None
         if saved.totals["to_cut"]:
             self._cut(saved, needs_cut)
+        self._receivers = self.rows.drop("length")
 
     @property
     def any_long(self) -> bool:
@@ -88,9 +92,26 @@ class SlicedLists:
         slice is joined, not one per entry, which is what makes iterating over the graph cheap.
         """
         payload = [name for name in values.columns if name != "user_id"]
-        receivers = self.rows.selectExpr("user_id", f"{_members(with_owner)} AS members")
-        found = self.hot.join(receivers, values, "user_id")
-        return found.selectExpr("user_id AS sender", *payload, "explode(members) AS user_id")
+        receivers = f"explode({_members(with_owner)}) AS user_id"
+        found = self.hot.join(self._receivers, values, "user_id")
+        return found.selectExpr("user_id AS sender", *payload, receivers)
+
+    @contextmanager
+    def pinned(self) -> Iterator[None]:
+        """Inside the block, :meth:`send` uses a cached copy of the lists that needs no shuffle.
+
+        The cache only saves time: what a lost executor held is made again from scratch space.
+        """
+        if is_small(self.rows):
+            yield
+            return
+        loose = self._receivers
+        self._receivers = self.hot.arrange(loose, "user_id").persist()
+        try:
+            yield
+        finally:
+            self._receivers.unpersist()
+            self._receivers = loose
 
     def attach(self, rows: DataFrame, hot: HotKeys) -> DataFrame:
         """Repeat each row with the ``members`` of every slice of its ``user_id``'s list.

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kithgraph.analytics import activity, history, point_in_time
+from kithgraph.analytics import activity, history, point_in_time, survival
 from kithgraph.plans import sql_parts as sql
 from kithgraph.plans.common import new_output, stored_graph, table
 from kithgraph.sources.tables import Tables, write_table
@@ -53,6 +53,31 @@ FROM turns WINDOW w AS (PARTITION BY user_id, friend_id ORDER BY event_time NULL
 QUALIFY is_add"""
 
 
+def link_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Week by week, the chance that a new link lasts, by how many friends its users shared."""
+    events = table(spark, data_dir, "friend_events")
+    return survival.survival_curves(stored_graph(spark, data_dir), events)
+
+
+LINK_SURVIVAL_SQL = f"""
+WITH {sql.STORED}, {sql.EVENTS},
+lives AS (
+    SELECT valid_to,
+           (coalesce(epoch_us(valid_to), (SELECT max(epoch_us(event_time)) FROM changes))
+               - epoch_us(valid_from)) // 604800000000 AS age,
+           (SELECT count(*) FROM entries x JOIN entries y USING (friend_id)
+            WHERE x.user_id = p.user_id AND y.user_id = p.friend_id) AS shared
+    FROM ({LINK_INTERVALS_SQL}) p WHERE valid_from IS NOT NULL AND user_id <> friend_id),
+weeks AS (
+    SELECT CASE WHEN shared >= 10 THEN 10 WHEN shared >= 3 THEN 3 WHEN shared >= 1 THEN 1 ELSE 0 END
+               AS mutual_band, age,
+           (sum(count(*)) OVER (PARTITION BY mutual_band ORDER BY age DESC))::BIGINT AS at_risk,
+           count(valid_to) AS removed
+    FROM lives GROUP BY 1, 2)
+SELECT *, product(1 - removed / at_risk) OVER (PARTITION BY mutual_band ORDER BY age) AS survival
+FROM weeks"""
+
+
 def mutual_count_at_request_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each past request answered as things stood at that very moment."""
     tables = Tables(spark, data_dir)

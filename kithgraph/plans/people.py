@@ -182,3 +182,18 @@ SELECT a.user_id AS user_a, b.user_id AS user_b, count(*) AS shared_count,
        count(*) / min(least(a.list_size, b.list_size)) AS overlap
 FROM named a JOIN named b USING (given, family, born, friend_id)
 WHERE a.user_id < b.user_id GROUP BY 1, 2"""
+
+
+def duplicate_account_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likely second accounts resolved into people, however many accounts one person has."""
+    return identity.people_behind_accounts(*_graph_and_profiles(spark, data_dir))
+
+
+DUPLICATE_ACCOUNT_GROUPS_SQL = f"""
+WITH RECURSIVE duplicates AS MATERIALIZED ({DUPLICATE_ACCOUNTS_SQL}),
+twins(user_id, other_id) AS (
+    SELECT user_a, user_b FROM duplicates UNION ALL SELECT user_b, user_a FROM duplicates),
+joined(user_id, other_id) AS (
+    FROM twins
+    UNION SELECT j.user_id, t.other_id FROM joined j JOIN twins t ON t.user_id = j.other_id)
+SELECT user_id, min(other_id) AS person_id, count(*) AS account_count FROM joined GROUP BY 1"""

@@ -134,6 +134,26 @@ SELECT user_a, user_b, min(hops) AS connection_degree
 FROM requested LEFT JOIN chains USING (user_a, user_b) WHERE user_a <> user_b GROUP BY 1, 2"""
 
 
+def best_introducers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each requested pair of strangers, the common friend who is closest to both."""
+    pairs = requested_pairs(table(spark, data_dir, "pair_requests"))
+    return closeness.introducers(stored_graph(spark, data_dir), pairs)
+
+
+BEST_INTRODUCERS_SQL = f"""
+WITH {sql.STORED}, {sql.REQUESTED},
+strangers AS (FROM requested ANTI JOIN friends ON user_id = user_a AND friend_id = user_b),
+ties AS (
+    SELECT user_id, friend_id, count(via_id) AS strength
+    FROM friends LEFT JOIN closed_routes USING (user_id, friend_id) GROUP BY 1, 2)
+SELECT user_a, user_b, a.friend_id AS introducer_id, least(a.strength, b.strength) AS tie_strength
+FROM strangers JOIN ties a ON a.user_id = user_a
+JOIN ties b ON b.user_id = user_b AND b.friend_id = a.friend_id
+WHERE user_a <> user_b
+QUALIFY 1 = row_number() OVER (
+    PARTITION BY user_a, user_b ORDER BY tie_strength DESC, introducer_id)"""
+
+
 def similar_friend_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts, linked or not, with nearly the same lists, such as clones and rings of fakes."""
     return lookalikes.similar_lists(stored_graph(spark, data_dir))

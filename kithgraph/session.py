@@ -8,6 +8,8 @@ RECOMMENDED_SETTINGS = {
     # Iterations repeat the same stages, whose generated code can then be compiled once.
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Where every partition of one side is measured to be this small, a join sorts neither side.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
 

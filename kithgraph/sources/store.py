@@ -7,7 +7,7 @@ leaves the previous version readable and can simply be run again.
 
 import json
 from bisect import bisect_left
-from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 from functools import reduce
 from uuid import uuid4
@@ -26,7 +26,7 @@ class Table:
 
     name: str
     schema: str
-    keys: tuple[str, ...] = ()
+    keys: Sequence[str] = ()
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """The table's columns of ``rows``, in order and with their declared types."""
@@ -37,9 +37,11 @@ class Table:
 
 
 @dataclass
-class _Pieces:
-    """The folders of one table, oldest first, and how often it has been appended to."""
+class _Listing:
+    """What the manifest says about a table. Each piece is a folder, and the oldest come first."""
 
+    schema: str
+    keys: Sequence[str]
     base: list[str] = field(default_factory=list)
     changes: list[str] = field(default_factory=list)
     appends: int = 0
@@ -59,8 +61,14 @@ class TableStore:
         if self.version:
             manifest = json.loads(files.read_note(spark, self._manifest_path(self.version)))
         self.batch_id: int = manifest["batch_id"]
-        published = {name: _Pieces(**pieces) for name, pieces in manifest["tables"].items()}
-        self._tables = defaultdict(_Pieces, published)
+        self._listings = {name: _Listing(**entry) for name, entry in manifest["tables"].items()}
+
+    def table(self, name: str) -> Table:
+        """The description of a table that has been written here."""
+        if name not in self._listings:
+            known = ", ".join(sorted(self._listings)) or "no tables"
+            raise ValueError(f"{self.folder} has no table {name}; it holds {known}")
+        return Table(name, self._listings[name].schema, self._listings[name].keys)
 
     def read(self, table: Table, only: DataFrame | None = None) -> DataFrame:
         """The table's current rows; none if it was never written.
@@ -74,10 +82,11 @@ class TableStore:
                 return rows
             return rows.join(only, only.columns, "left_semi").select(rows.columns)
 
-        base = wanted(self._scan(table.schema, self._tables[table.name].base))
+        listing = self._listing(table)
+        base = wanted(self._scan(table.schema, listing.base))
         pieces = [
             self._scan_changes(table, piece).withColumn("_age", F.lit(age))
-            for age, piece in enumerate(reversed(self._tables[table.name].changes))
+            for age, piece in enumerate(reversed(listing.changes))
         ]
         if not pieces:
             return base
@@ -90,23 +99,25 @@ class TableStore:
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole content, and return their written copy."""
-        self._tables[table.name] = _Pieces([self._write(table, table.conform(rows))])
+        piece = self._write(table, table.conform(rows))
+        self._listings[table.name] = _Listing(table.schema, table.keys, [piece])
         return self.read(table)
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add ``rows`` to a table without keys.
+    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add ``rows`` to a table without keys, and return their written copy.
 
         Only pieces of like size are merged, the way digits carry in counting. So the pieces stay
         few, and a long history is not rewritten for the sake of its latest rows.
         """
-        pieces = self._tables[table.name]
-        pieces.base.append(self._write(table, table.conform(rows)))
-        pieces.appends += 1
-        carried, alike = pieces.appends, COMPACT_AFTER.get(self.spark) + 1
+        listing, piece = self._listing(table), self._write(table, table.conform(rows))
+        listing.base.append(piece)
+        listing.appends += 1
+        carried, alike = listing.appends, COMPACT_AFTER.get(self.spark) + 1
         while carried % alike == 0:
-            merged = self._write(table, self._scan(table.schema, pieces.base[-alike:]))
-            pieces.base[-alike:] = [merged]
+            merged = self._write(table, self._scan(table.schema, listing.base[-alike:]))
+            listing.base[-alike:] = [merged]
             carried //= alike
+        return self._scan(table.schema, [piece])
 
     def upsert(self, table: Table, rows: DataFrame, cleared: DataFrame | None = None) -> DataFrame:
         """Put ``rows`` in place of all stored rows with their keys, and return their written copy.
@@ -117,9 +128,9 @@ class TableStore:
         if cleared is not None:
             removals = cleared.selectExpr(*table.keys, "false AS _live")
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        piece = self._write(table, changes)
-        self._tables[table.name].changes.append(piece)
-        if len(self._tables[table.name].changes) > COMPACT_AFTER.get(self.spark):
+        listing, piece = self._listing(table), self._write(table, changes)
+        listing.changes.append(piece)
+        if len(listing.changes) > COMPACT_AFTER.get(self.spark):
             self.replace(table, self.read(table))
         return self._scan_changes(table, piece).where("_live").drop("_live")
 
@@ -127,11 +138,14 @@ class TableStore:
         """Make every write so far visible at once, noting the stream batch that it completes."""
         if batch_id is not None:
             self.batch_id = batch_id
-        tables = {name: asdict(pieces) for name, pieces in self._tables.items()}
+        tables = {name: asdict(listing) for name, listing in self._listings.items()}
         manifest = {"batch_id": self.batch_id, "tables": tables}
         files.write_note(self.spark, self._manifest_path(self.version + 1), json.dumps(manifest))
         self.version += 1
 
+    def _listing(self, table: Table) -> _Listing:
+        return self._listings.setdefault(table.name, _Listing(table.schema, table.keys))
+
     def _manifest_path(self, version: int) -> str:
         return f"{self.folder}/_versions/{version:010d}.json"
 

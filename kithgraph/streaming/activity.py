@@ -7,7 +7,7 @@ from kithgraph.analytics.activity import add_backs, add_bursts
 from kithgraph.functions.dates import DAY, MINUTE, micros, micros_between, utc_day
 from kithgraph.functions.ids import ENTRY, PAIR, ordered_pair
 from kithgraph.operators.frames import sum_by, union_all
-from kithgraph.operators.logs import distinct_adds, is_add, is_remove
+from kithgraph.operators.logs import is_add, is_remove
 from kithgraph.operators.ranking import top_per_group
 from kithgraph.sources.scratch import Saved, save
 from kithgraph.sources.store import Table, TableStore
@@ -23,7 +23,8 @@ HOURLY_ACTIVITY = Table(
 # Spark cannot skip Parquet files by a timestamp, as it writes them by default; by event_day it can.
 ADDS = Table(
     "adds",
-    "user_a long, user_b long, user_id long, friend_id long, event_time timestamp, event_day date",
+    "event_id long, user_a long, user_b long, user_id long, friend_id long, "
+    "event_time timestamp, event_day date",
 )
 # A pair has one row for each batch that brought it new matches.
 ADD_BACKS = Table(
@@ -67,13 +68,16 @@ class HourlyActivity(StreamJob):
 
 
 class _AddHistoryJob(StreamJob):
-    """Keeps every add once, and reads back only those that are near the adds of a batch."""
+    """Keeps every add once, and reads back only those that are near the adds of a batch.
+
+    These also tell which adds have been delivered before, so the job needs no streaming state.
+    """
 
     source = "friend_events"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         day = utc_day("event_time").alias("event_day")
-        return distinct_adds(stream).select(*ordered_pair(), *ENTRY, "event_time", day)
+        return stream.where(is_add()).select("event_id", *ordered_pair(), *ENTRY, "event_time", day)
 
     @staticmethod
     def _touched(batch: DataFrame, keys: list[str]) -> Saved:
@@ -88,6 +92,11 @@ class _AddHistoryJob(StreamJob):
         theirs = store.read(ADDS, only=touched.lookup.drop("first"))
         return theirs.where(F.col("event_day") >= first_day)
 
+    @staticmethod
+    def _keep_new(store: TableStore, batch: DataFrame, earlier: DataFrame) -> DataFrame:
+        """Store and return the adds of the batch that are not among the ``earlier`` ones."""
+        return store.append(ADDS, batch.distinct().join(earlier, "event_id", "left_anti"))
+
 
 class AddBacks(_AddHistoryJob):
     """Keeps the pairs of users who added each other within a day.
@@ -104,8 +113,8 @@ class AddBacks(_AddHistoryJob):
         if not pairs.count:
             return
         earlier = self._adds_since(store, pairs, pairs.totals["earliest"] - micros(self.within))
-        store.append(ADD_BACKS, add_backs(batch, earlier, self.within))
-        store.append(ADDS, batch)
+        adds = self._keep_new(store, batch, earlier)
+        store.append(ADD_BACKS, add_backs(adds, earlier, self.within))
 
     def result(self) -> DataFrame:
         """One row per pair, over all batches so far."""
@@ -128,7 +137,6 @@ class AddBursts(_AddHistoryJob):
         users = self._touched(batch, ["user_id"])
         if not users.count:
             return
-        store.append(ADDS, batch)
         # A session that a new add reaches began after this, unless it is long enough to be flagged.
         since = users.totals["earliest"] - micros(self.min_adds * self.max_gap)
         is_recent = F.unix_micros("ended_at") >= since
@@ -136,7 +144,8 @@ class AddBursts(_AddHistoryJob):
             store.read(BURSTS, only=users.lookup.drop("first")).where(is_recent),
             start=F.least(F.min(F.unix_micros("started_at")), F.lit(since)),
         )
-        adds = self._adds_since(store, users, reopened.totals["start"])
+        earlier = self._adds_since(store, users, reopened.totals["start"])
+        adds = earlier.unionByName(self._keep_new(store, batch, earlier))
         bursts = add_bursts(adds, self.max_gap, self.min_adds).where(is_recent)
         store.upsert(BURSTS, bursts, cleared=reopened.rows)
 

@@ -1,7 +1,7 @@
 """What all streaming jobs share: a file stream in, published tables out.
 
 A job has two halves. :meth:`StreamJob.prepare` is a streaming query, in which Spark's state store
-drops repeated deliveries and keeps running aggregates. :meth:`StreamJob.update` then applies the
+can drop repeated deliveries and keep running aggregates. :meth:`StreamJob.update` then applies the
 rows that changed in a batch to the job's Parquet tables.
 """
 
@@ -91,7 +91,7 @@ class StreamJob(ABC):
 
     def store(self) -> TableStore:
         """The job's tables as last published."""
-        return TableStore(self.spark, f"{self.folder}/tables")
+        return TableStore(self.spark, self.folder)
 
     def result(self) -> DataFrame:
         """The job's main table as last published."""
@@ -108,8 +108,9 @@ class StreamJob(ABC):
 
         Args:
             every: an interval such as ``"1 minute"``. Without one, the job stops once caught up.
-            horizon: a watermark delay such as ``"30 days"``. Spark then forgets older state and may
-                ignore older rows. Without one, every row counts however late it comes.
+            horizon: a watermark delay such as ``"30 days"``. If the job has streaming state, Spark
+                then forgets what is older and may ignore older rows. Without a horizon, every row
+                counts however late it comes.
         """
         stream = read_stream(self.spark, self.source, path, files_per_batch)
         if horizon is not None:
@@ -123,7 +124,7 @@ class StreamJob(ABC):
                 self.prepare(stream)
                 .writeStream.outputMode("update")
                 .foreachBatch(self._process)
-                .option("checkpointLocation", f"{self.folder}/progress")
+                .option("checkpointLocation", f"{self.folder}/_progress")
                 .trigger(**trigger)
                 .start()
             )

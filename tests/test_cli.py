@@ -7,7 +7,7 @@ from kithgraph.jobs.lists import ENTRIES, MUTUAL_COUNTS
 from kithgraph.jobs.profiles import PROFILES
 from kithgraph.sources.store import TableStore
 from kithgraph.streaming.ingest import RESIDENTS
-from tests.support import lines_in
+from tests.support import lines_in, rows_of
 
 # Three made-up users who are all friends; only the third has a profile.
 ADJACENCY = "1\t2,3\n2\t1,3\n3\t1,2\n"
@@ -58,15 +58,19 @@ def test_table_commands(spark, run, tmp_path, line, rows):
 @pytest.mark.parametrize(
     ("line", "table"),
     [
-        ("merge-events @data @kept/tables", ENTRIES),
-        ("merge-profiles @data @kept/tables", PROFILES),
-        ("refresh-counts @data @kept/tables", MUTUAL_COUNTS),
+        ("merge-events @data @kept", ENTRIES),
+        ("merge-profiles @data @kept", PROFILES),
+        ("refresh-counts @data @kept", MUTUAL_COUNTS),
         ("stream profiles @data @kept", RESIDENTS),
     ],
 )
 def test_commands_that_keep_a_folder(spark, run, tmp_path, line, table):
     assert run(line) == 0
-    assert TableStore(spark, f"{tmp_path}/kept/tables").read(table).count() > 0
+    kept = rows_of(TableStore(spark, f"{tmp_path}/kept").read(table))
+    assert len(kept) > 0
+    assert run("export-table @kept nonsense @out") == 1
+    assert run(f"export-table @kept {table.name} @out") == 0
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out")) == kept
 
 
 @pytest.mark.parametrize(

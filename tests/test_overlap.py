@@ -6,6 +6,7 @@ from itertools import product
 
 import pytest
 
+from kithgraph.operators.graph import FriendGraph
 from kithgraph.operators.mutual import MutualFriends
 from kithgraph.operators.overlap import overlaps, side_by_side
 from kithgraph.operators.skew import HotKeys
@@ -33,6 +34,13 @@ def test_random_lists_of_all_lengths(either_session, seed):
     assert rows_of(mutual.arrays()) == expected_common(lists)
 
 
+def test_narrow_ids_and_rows_without_an_owner_change_no_friendship(cramped):
+    star = [(0, list(range(1, 60))), *((user, [0]) for user in range(1, 50)), (None, [0, 1])]
+    graph = FriendGraph(frame_of(cramped, star, "user_id long, friends array<int>"))
+    assert rows_of(graph.friendships) == [(0, user) for user in range(1, 50)]
+    assert graph.pairs.count() == 59
+
+
 def test_any_two_users_can_be_compared(either_session, odd_dir):
     lists = defaultdict(set, stored_lists(odd_dir))
     asked = list(product([0, 1, 2, 20, 53, 80, 81, 99, 12345], repeat=2))

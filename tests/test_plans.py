@@ -5,8 +5,10 @@ import re
 import pytest
 
 from kithgraph.plans import pairs, people, report_steps, structure
+from kithgraph.plans.common import stored_graph
 from kithgraph.settings import BROADCAST_ROWS
 from kithgraph.sources.sizes import broadcast_if_few
+from tests.support import rows_of
 
 
 @pytest.fixture(scope="module")
@@ -58,6 +60,17 @@ def test_routes_to_friends_of_friends_are_not_shuffled_one_by_one(large, small_d
     assert tree.index("Generate") < tree.index("Exchange")
 
 
+def test_pinned_lists_are_not_shuffled_again_and_are_let_go(cramped, odd_dir, plan_of):
+    lists = stored_graph(cramped, odd_dir).friend_sets
+    values = cramped.range(40).toDF("user_id")
+    expected = rows_of(lists.send(values))
+    with lists.pinned():
+        assert rows_of(lists.send(values)) == expected
+        above_the_cache, cache, _ = plan_of(lists.send(values)).partition("InMemoryTableScan")
+    assert cache and "Exchange" not in above_the_cache
+    assert "InMemoryTableScan" not in plan_of(lists.send(values))
+
+
 def test_only_a_counted_few_are_broadcast(large, plan_of):
     def join_with(at_most):
         return plan_of(large.range(9).join(broadcast_if_few(large.range(3), at_most), "id"))

@@ -1,5 +1,8 @@
 """Every ready-made query against its SQL statement, on ordinary, odd and empty tables."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from kithgraph.plans.catalog import all_queries, sql_of
@@ -8,6 +11,7 @@ from tests.support import assert_same_table, run_sql, selected, started
 QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if sql_of(query)]
 WITHOUT_SQL = [name for name in QUERIES if name not in WITH_SQL]
+DOCUMENTATION = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
 
 # The queries that answer with rows even if there is nothing to count.
 ROWS_FROM_NOTHING = {
@@ -56,5 +60,16 @@ def test_query_without_sql_copes_with_empty_tables(answers, case):
     assert sorted(rows) == ROWS_FROM_NOTHING.get(case[1], [])
 
 
+@pytest.mark.parametrize("case", [("empty", name) for name in QUERIES], ids="-".join)
+def test_query_has_the_documented_purpose_and_columns(answers, case):
+    _, name = case
+    columns = ", ".join(answers[case].result().column_names)
+    assert f"| `{name}` | {QUERIES[name].__doc__} | {columns} |" in DOCUMENTATION
+
+
+def test_only_existing_queries_are_documented():
+    assert re.findall(r"^\| `(\w+)`", DOCUMENTATION, re.MULTILINE) == list(QUERIES)
+
+
 def test_every_query_says_in_one_line_what_it_does():
     assert [name for name, query in QUERIES.items() if "\n" in (query.__doc__ or "\n")] == []

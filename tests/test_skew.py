@@ -42,6 +42,11 @@ def test_a_salted_join_gives_the_rows_of_a_plain_one(cramped, how):
     assert rows_of(hot.join(many, few, "key", how)) == rows_of(many.join(few, "key", how))
 
 
+def test_a_salted_join_matches_integers_of_different_widths(cramped):
+    many, few = lopsided(cramped, 90), cramped.range(3).selectExpr("int(id) AS key")
+    assert HotKeys.find(many, "key").join(many, few, "key").count() == 32
+
+
 def test_a_salted_join_spreads_a_key_that_holds_a_third_of_the_rows(spread_out):
     many, few = lopsided(spread_out, 30_000), spread_out.range(30_000).toDF("key")
     assert largest_task_share(many.join(few, "key")) > 1 / 3
