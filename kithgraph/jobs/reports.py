@@ -44,7 +44,7 @@ class ExportReports:
         self.spark = spark
         self.adjacency_path = adjacency_path
         self.profile_path = profile_path
-        self._known_counts: DataFrame | None = None
+        self._count_lines: DataFrame | None = None
 
     def write_mutual_friends(
         self, output: str, wanted: DataFrame | Iterable[tuple[int, int]] | None = None
@@ -60,20 +60,22 @@ class ExportReports:
             table = wanted if isinstance(wanted, DataFrame) else pair_table(self.spark, wanted)
             pairs = requested_pairs(table, with_self_pairs=True)
             mutual = MutualFriends.of_wanted(self._graph, pairs)
+        lines = layouts.keyed_by_pair(mutual.arrays(), layouts.id_list_text("mutual_friends"))
         # A sort reads its input twice, first to choose the key range of each file.
-        found = materialize(mutual.arrays())
+        report = materialize(
+            lines.selectExpr("result_key", "result_value", "size(mutual_friends) AS count")
+        )
         if wanted is None:
-            self._known_counts = found.withColumn("mutual_count", F.size("mutual_friends"))
-        report = layouts.keyed_by_pair(found, layouts.id_list_text("mutual_friends"))
+            self._count_lines = report.selectExpr("result_key", "string(count) AS result_value")
         write_keyed_text(report, output)
 
     def write_top_pairs(self, output: str, intermediate: str, k: int = REPORT_SIZE) -> None:
         """Save every pair's number of common friends in ``intermediate``; rank the top ``k``."""
         self._check(output, intermediate, k=k)
-        count, counts = F.col("mutual_count"), self._known_counts
-        if counts is None:
-            counts = MutualFriends.of_all_pairs(self._graph).counts()
-        write_keyed_text(layouts.keyed_by_pair(counts, count), intermediate, order_by=None)
+        count, lines = F.col("mutual_count"), self._count_lines
+        if lines is None:
+            lines = layouts.keyed_by_pair(MutualFriends.of_all_pairs(self._graph).counts(), count)
+        write_keyed_text(lines, intermediate, order_by=None)
 
         saved = read_keyed_text(self.spark, intermediate)
         best = top_pairs(layouts.parse_pair_report(saved, "mutual_count", "long"), k)
@@ -156,8 +158,8 @@ class ExportReports:
         note = f"{root}/_run.json"
         if not files.exists(self.spark, note):
             files.write_note(self.spark, note, json.dumps(run))
-        elif json.loads(files.read_note(self.spark, note)) != run:
-            raise ValueError(f"{root} holds the reports of a run with other arguments")
+        elif (earlier := json.loads(files.read_note(self.spark, note))) != run:
+            raise ValueError(f"{root} holds the reports of a run with other arguments: {earlier}")
 
     def _check(self, *outputs: str, k: int = REPORT_SIZE, needs_profiles: bool = False) -> None:
         if k < 1:

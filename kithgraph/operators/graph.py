@@ -15,7 +15,7 @@ from kithgraph.functions.ids import ENTRY, PAIR, ordered_pair
 from kithgraph.operators.lists import as_entries, as_source, merge_lists, returned_lists
 from kithgraph.operators.skew import HotKeys
 from kithgraph.operators.slices import SlicedLists
-from kithgraph.sources.scratch import materialize, save
+from kithgraph.sources.scratch import save
 from kithgraph.sources.sizes import is_small
 
 
@@ -48,10 +48,9 @@ class FriendGraph:
     def lists_of(self, users: DataFrame) -> FriendGraph:
         """The lists of some distinct users only: enough to answer questions about their pairs."""
         users = users.select("user_id")
-        if is_small(self.source):
-            return FriendGraph(self.source.join(users, "user_id", "left_semi"), self.hot)
-        kept = self.hot.join(self.source, save(users).lookup, "user_id", "left_semi")
-        return FriendGraph(materialize(kept), self.hot)
+        if not is_small(self.source):
+            users = save(users).lookup
+        return FriendGraph(self.hot.join(self.source, users, "user_id", "left_semi"), self.hot)
 
     @cached_property
     def hot(self) -> HotKeys:

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kithgraph.functions.ids import hash_bucket
+from kithgraph.functions.numbers import or_zero
 from kithgraph.settings import HOT_KEY_ROWS
 from kithgraph.sources.sizes import broadcast_if_small, is_small
 
@@ -27,9 +29,11 @@ SALT = "_salt"
 # Any further key holds under 0.01% of the rows. It joins unsalted, with the same result.
 MAX_HOT_KEYS = 10_000
 
-# A hot key gets at least this many salts for each threshold's worth of rows, up to the maximum.
-SALTS_PER_THRESHOLD = 4
-MAX_SALTS = 65_536
+# A hot key asks for this many salts for each threshold's worth of rows.
+SALTS_PER_THRESHOLD = 8
+
+# All hot keys together get no more salts than this, which bounds the copies that a join makes.
+SALT_BUDGET = 250_000
 
 # How many rows of a barely hot key the search expects to see in its sample.
 SAMPLED_PER_THRESHOLD = 100
@@ -47,9 +51,11 @@ def _hash_in(key: Key, hashes: Iterable[int]) -> str:
     return f"{_hash_of(key)} IN ({', '.join(f'{value}L' for value in hashes)})"
 
 
-def _salts_for(excess: float) -> int:
-    """A power of two, so that a few set lookups tell how many salts any key has."""
-    return min(2 ** math.ceil(math.log2(SALTS_PER_THRESHOLD * excess)), MAX_SALTS)
+def _share_salts(excesses: Mapping[int, float]) -> dict[int, int]:
+    """Powers of two, so that a few set lookups tell how many salts any key has."""
+    rate = min(SALTS_PER_THRESHOLD, SALT_BUDGET / max(sum(excesses.values()), 1))
+    shares = {value: rate * excess for value, excess in excesses.items()}
+    return {value: 2 ** int(math.log2(share)) for value, share in shares.items() if share >= 2}
 
 
 def _is_repeatable(kind: T.DataType) -> bool:
@@ -71,7 +77,7 @@ def _with_equal_key_types(many: DataFrame, few: DataFrame, on: Key) -> tuple[Dat
 def _with_salt(rows: DataFrame, salts: Column) -> DataFrame:
     """A row's salt follows from its content, so a task that is run again sends it the same way."""
     content = [column.name for column in rows.schema if _is_repeatable(column.dataType)]
-    return rows.withColumn(SALT, F.when(salts > 1, hash_bucket(salts, *content)).otherwise(0))
+    return rows.withColumn(SALT, or_zero(F.when(salts > 1, hash_bucket(salts, *content))))
 
 
 @dataclass(frozen=True)
@@ -106,7 +112,7 @@ class HotKeys:
             .orderBy(F.desc("excess"))
             .take(MAX_HOT_KEYS)
         )
-        return cls({value: _salts_for(excess) for value, excess in hottest})
+        return cls(_share_salts(dict(hottest)))
 
     def __bool__(self) -> bool:
         return bool(self.salts)
@@ -140,6 +146,9 @@ class HotKeys:
         """
         if not self:
             return many.join(few, _names(on), how)
+        if is_small(few):
+            # Spark broadcasts it, and then the rows of a hot key stay wherever they are.
+            return many.drop(SALT).join(few, _names(on), how)
         many, few = _with_equal_key_types(many, few, on)
         salts = self.salts_of(on) if salts is None else salts
         if SALT not in many.columns:
@@ -147,12 +156,23 @@ class HotKeys:
         copied = few.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts.cast("long") - 1)))
         return many.join(copied, [*_names(on), SALT], how).drop(SALT)
 
-    def arrange(self, many: DataFrame, on: Key) -> DataFrame:
-        """Salt, partition and sort ``many`` ahead of time, so that no :meth:`join` has to."""
+    @contextmanager
+    def pinned(self, many: DataFrame, on: Key) -> Iterator[DataFrame]:
+        """A cached copy of ``many`` that any number of joins can use without shuffling it again.
+
+        The cache only saves time: what a lost executor held is made again from its source.
+        """
+        if is_small(many):
+            yield many
+            return
         key = _names(on)
         if self:
             many, key = _with_salt(many, self.salts_of(on)), [*key, SALT]
-        return many.repartition(*key).sortWithinPartitions(*key)
+        cached = many.repartition(*key).sortWithinPartitions(*key).persist()
+        try:
+            yield cached
+        finally:
+            cached.unpersist()
 
     def join_both(
         self, pairs: DataFrame, per_user: DataFrame, how: str = "inner", scope: Sequence[str] = ()

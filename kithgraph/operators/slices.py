@@ -19,12 +19,13 @@ from kithgraph.operators.frames import union_all
 from kithgraph.operators.skew import HotKeys
 from kithgraph.settings import LONG_LIST_IDS, SLICE_IDS
 from kithgraph.sources.scratch import Saved, save
-from kithgraph.sources.sizes import broadcast_if_few, is_small
+from kithgraph.sources.sizes import broadcast_if_few
 
 SLICE = ["user_id", "length", "slice"]
 
 
 def _members(with_owner: bool) -> str:
+    """SQL for the ids of a slice. The owner, if wanted, is added to the first slice only."""
     return "if(slice = 0, concat(members, array(user_id)), members)" if with_owner else "members"
 
 
@@ -98,19 +99,13 @@ class SlicedLists:
 
     @contextmanager
     def pinned(self) -> Iterator[None]:
-        """Inside the block, :meth:`send` uses a cached copy of the lists that needs no shuffle.
-
-        The cache only saves time: what a lost executor held is made again from scratch space.
-        """
-        if is_small(self.rows):
-            yield
-            return
+        """Inside the block, :meth:`send` uses a cached copy of the lists that needs no shuffle."""
         loose = self._receivers
-        self._receivers = self.hot.arrange(loose, "user_id").persist()
         try:
-            yield
+            with self.hot.pinned(loose, "user_id") as cached:
+                self._receivers = cached
+                yield
         finally:
-            self._receivers.unpersist()
             self._receivers = loose
 
     def attach(self, rows: DataFrame, hot: HotKeys) -> DataFrame:

@@ -5,6 +5,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from kithgraph.operators import skew
 from kithgraph.operators.skew import HotKeys
 from kithgraph.operators.timeline import Timeline
 from kithgraph.settings import HOT_KEY_ROWS
@@ -53,6 +54,13 @@ def test_a_salted_join_spreads_a_key_that_holds_a_third_of_the_rows(spread_out):
     assert largest_task_share(HotKeys.find(many, "key").join(many, few, "key")) < 0.1
 
 
+def test_hot_keys_share_a_budget_of_salts_by_their_size(cramped, monkeypatch):
+    rows = cramped.range(3000).selectExpr("id % 3 = 0 AS key")
+    assert sorted(HotKeys.find(rows, "key").salts.values()) == [256, 512]
+    monkeypatch.setattr(skew, "SALT_BUDGET", 50)
+    assert sorted(HotKeys.find(rows, "key").salts.values()) == [16, 32]
+
+
 def test_a_timeline_spreads_such_a_key_too(spread_out):
     rows = lopsided(spread_out, 30_000)
     numbered = Timeline.by_time(rows, ["key"], "time", "id").numbered(rows)
