@@ -69,11 +69,8 @@ def friend_age_summary(graph: FriendGraph, profiles: DataFrame, as_of: date) ->
 def age_mixing(graph: FriendGraph, profiles: DataFrame, as_of: date) -> DataFrame:
     """``(user_band, friend_band, link_count, share)`` over every friendship in both directions."""
     age = F.col("age")
-    bands = (
-        ages(profiles, as_of, unreadable=None)
-        .where(age.between(0, OLDEST_BANDED_AGE))
-        .select("user_id", (age - age % BAND_WIDTH).cast("int").alias("band"))
-    )
+    band = F.when(age.between(0, OLDEST_BANDED_AGE), age - age % BAND_WIDTH).cast("int")
+    bands = ages(profiles, as_of, unreadable=None).select("user_id", band.alias("band"))
     band_total = F.sum("link_count").over(Window.partitionBy("user_band"))
     return (
         graph.hot.join_both(graph.pairs.where("reciprocal"), bands, "left")

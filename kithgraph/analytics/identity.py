@@ -29,8 +29,8 @@ def _groups(users: DataFrame) -> DataFrame:
 
 
 def _household_members(profiles: DataFrame) -> DataFrame:
-    homes = profiles.select("user_id", *(squeezed(part).alias(part) for part in HOME))
-    members = _groups(homes.where("address != '' AND city != '' AND state != ''"))
+    housed = profiles.where(" AND ".join(f"trim({part}) != ''" for part in HOME))
+    members = _groups(housed.select("user_id", *(squeezed(part).alias(part) for part in HOME)))
     return members.withColumnRenamed("group_id", "household_id")
 
 
@@ -68,13 +68,14 @@ def _namesakes_by_listed_id(graph: FriendGraph, profiles: DataFrame) -> DataFram
 
     A group is two or more users with the same full name and birth date.
     """
-    people = profiles.where(is_readable("dob")).select(
+    named = profiles.where("trim(first_name) != '' AND trim(last_name) != ''")
+    people = named.where(is_readable("dob")).select(
         "user_id",
         normalized("first_name").alias("first_name"),
         normalized("last_name").alias("last_name"),
         birth_date("dob").alias("born"),
     )
-    namesakes = _groups(people.where("first_name != '' AND last_name != ''")).drop("member_count")
+    namesakes = _groups(people).drop("member_count")
     lists = graph.lists_of(namesakes).lists
     return materialize_if_large(lists.send(namesakes.join(lists.lengths("list_size"), "user_id")))
 

@@ -9,6 +9,7 @@ from kithgraph.operators.graph import FriendGraph, users_in
 from kithgraph.operators.logs import is_add, is_remove, list_changes
 from kithgraph.operators.mutual import MutualFriends
 from kithgraph.operators.overlap import wanted_overlaps
+from kithgraph.operators.skew import HotKeys
 from kithgraph.settings import RECOUNT_PERCENT
 from kithgraph.sources.scratch import Saved, materialize, materialize_if_large, save
 from kithgraph.sources.sizes import input_bytes
@@ -69,17 +70,34 @@ def seed_counts(store: TableStore, friend_lists: DataFrame) -> None:
     store.replace(MUTUAL_COUNTS, MutualFriends.of_all_pairs(graph).counts())
 
 
+def affected_pairs(store: TableStore, decided: DataFrame) -> Saved:
+    """At least the pairs whose counts the ``decided`` entries can have changed.
+
+    For an ordinary user, those are all their pairs. For a hub, they are only the pairs with users
+    who are, or have ever listed, an id that a hub just added or removed.
+    """
+    owners = save(decided.select("user_id").distinct())
+    entries = store.read(ENTRIES, only=owners.lookup).select(ENTRY)
+    if hubs := HotKeys.find(entries, "user_id"):
+        of_hub = hubs.holds("user_id")
+        targets = save(decided.where(of_hub).select("friend_id").distinct())
+        listers = store.read(ENTRIES, only=targets.lookup).select("user_id")
+        concerned = save(targets.rows.union(listers).distinct())
+        narrowed = entries.where(of_hub).join(concerned.lookup, "friend_id", "left_semi")
+        entries = entries.where(~of_hub).unionByName(narrowed)
+    return save(entries.select(*ordered_pair()).distinct())
+
+
 def _recount(store: TableStore, decided: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The stored and the true counts of at least the pairs that the ``decided`` entries affect.
 
-    Those are the pairs of the users whose lists changed. A large batch reaches nearly every list,
-    and then counting everything is cheaper than finding out what to count.
+    A large batch reaches nearly every list, and then counting everything is cheaper than finding
+    out what to count.
     """
     percent = RECOUNT_PERCENT.get(store.spark)
     if 100 * input_bytes(decided) > percent * input_bytes(store.read(ENTRIES)):
         return store.read(MUTUAL_COUNTS), MutualFriends.of_all_pairs(current_graph(store)).counts()
-    owners = save(decided.select("user_id").distinct())
-    affected = save(store.read(ENTRIES, only=owners.lookup).select(*ordered_pair()).distinct())
+    affected = affected_pairs(store, decided)
     graph = current_graph(store, save(users_in(affected.rows)))
     stored = store.read(MUTUAL_COUNTS, only=affected.lookup)
     return stored, wanted_overlaps(graph.lists, affected.lookup).counts().drop("reciprocal")

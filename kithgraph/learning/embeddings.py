@@ -30,6 +30,6 @@ def embed_users(graph: FriendGraph, dimensions: int = 32, steps: int = 3) -> Dat
         received = graph.friend_sets.send(weighted, with_owner=True)
         return received.groupBy("user_id").agg(F.count("*").alias("circle"), *sums)
 
-    directions = [f"xxhash64('{axis}', user_id) / pow(2, 63) AS {axis}" for axis in axes]
+    directions = [f"xxhash64('{axis}', user_id) * pow(2, -63) AS {axis}" for axis in axes]
     start = graph.friend_counts.selectExpr("user_id", "friend_count + 1 AS circle", *directions)
     return scaled(repeat(step, start, steps), length, "embedding")

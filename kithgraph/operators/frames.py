@@ -22,6 +22,14 @@ def sum_by(key: str, frames: Iterable[DataFrame]) -> DataFrame:
     return rows.groupBy(key).agg(*sums)
 
 
+def explode_computed(rows: DataFrame, array: str, name: str) -> DataFrame:
+    """One row per element of a costly array without nulls, the element in the column ``name``.
+
+    From a plain ``explode``, Spark infers two filters, and computes the array again for each.
+    """
+    return rows.withColumn(name, F.explode_outer(array)).where(f"{name} IS NOT NULL")
+
+
 def constant(spark: SparkSession, **columns: Column) -> DataFrame:
     """One row of literal ``columns``, or several if one of them explodes an array."""
     return spark.range(1, numPartitions=1).select(*(c.alias(name) for name, c in columns.items()))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from kithgraph.functions.arrays import common_ids
 from kithgraph.functions.ids import PAIR, ordered_pair
-from kithgraph.operators.frames import union_all
+from kithgraph.operators.frames import explode_computed, union_all
 from kithgraph.operators.skew import HotKeys
 from kithgraph.operators.slices import SlicedLists
 
@@ -41,7 +41,7 @@ class Overlaps:
 
     def ids(self) -> DataFrame:
         """One row per pair and ``friend_id`` in both its lists."""
-        return self._rows().withColumn("friend_id", F.explode("common")).drop("common")
+        return explode_computed(self._rows(), "common", "friend_id").drop("common")
 
     def ids_outer(self, per_user: DataFrame, hubs: HotKeys) -> DataFrame:
         """:meth:`ids` with each friend's columns of ``per_user``, which are null if they have none.

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.functions.ids import ordered_pair
+from kithgraph.operators.frames import explode_computed
 from kithgraph.operators.graph import FriendGraph
 from kithgraph.operators.lists import collect_lists
 from kithgraph.operators.skew import HotKeys
@@ -39,14 +40,14 @@ class Triangles:
 
     def listed(self) -> DataFrame:
         """``(first, second, third)``, from the least to the best connected corner."""
-        return self._fans().select("first", "second", F.explode("thirds").alias("third"))
+        return explode_computed(self._fans(), "thirds", "third").select(CORNERS)
 
     def with_fourths(self) -> DataFrame:
         """The triangles with ``fourths``, the still better connected friends of all three corners.
 
         Every group of four users who are all friends shows up exactly once this way.
         """
-        triangles = self._fans().withColumn("third", F.explode("thirds"))
+        triangles = explode_computed(self._fans(), "thirds", "third")
         fourths = F.coalesce(F.array_intersect("thirds", "above"), F.array()).alias("fourths")
         return self._with_above(triangles, "third", "left").select(*CORNERS, fourths)
 

@@ -23,7 +23,7 @@ class Setting:
 # A join or window key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS = Setting("spark.kithgraph.hotKeyRows", 100_000)
 
-# A friend list with more ids than this is never held in one array.
+# A friend list with more ids than this is never joined or compared as one array.
 LONG_LIST_IDS = Setting("spark.kithgraph.longListIds", 4096)
 
 # Such a list is cut into slices of about this many ids.

@@ -7,7 +7,18 @@ from kithgraph.jobs import lists, profiles, repair
 from kithgraph.plans import maintenance
 from kithgraph.plans import sql_parts as sql
 from kithgraph.sources.store import TableStore
-from tests.support import assert_same_table, befriend, read_rows, rows_of, run_sql, stored_lists
+from kithgraph.sources.tables import SCHEMAS
+from tests.network import START
+from tests.support import (
+    assert_same_table,
+    befriend,
+    frame_of,
+    graph_of,
+    read_rows,
+    rows_of,
+    run_sql,
+    stored_lists,
+)
 
 FINAL_COUNTS_SQL = f"""
 WITH {sql.STORED_ENTRIES}, {sql.EVENTS}, {sql.FINAL_ENTRIES}
@@ -70,6 +81,15 @@ def test_recounting_only_the_affected_pairs_equals_a_full_recount(spark, odd_dir
     assert_same_table(counts.toArrow(), run_sql(FINAL_COUNTS_SQL, odd_dir))
 
 
+def test_a_change_in_the_list_of_a_hub_recounts_only_a_few_of_its_pairs(cramped, tmp_path):
+    star = befriend([*((0, user) for user in range(1, 100)), (5, 6), (7, 500)])
+    events = [(1, 0, 500, "add", START, START), (2, 0, 6, "remove", START, START)]
+    log = frame_of(cramped, events, SCHEMAS["friend_events"])
+    changed = lists.refresh_counts(graph_of(cramped, star).source, log, str(tmp_path))
+    assert rows_of(changed) == [(0, 5, 1, 0), (0, 6, 1, 0), (0, 7, 0, 1), (0, 500, None, 0)]
+    assert lists.affected_pairs(TableStore(cramped, str(tmp_path)), log).count == 4
+
+
 def test_repaired_lists_are_one_row_per_user_and_need_no_second_repair(spark, odd_dir, tmp_path):
     repair.symmetrize(Tables(spark, odd_dir)["friend_lists"], f"{tmp_path}/once")
     written = spark.read.parquet(f"{tmp_path}/once")

@@ -38,6 +38,11 @@ def test_counting_all_pairs_is_one_join_in_the_jvm(large, small_dir, plan_of):
     assert not re.search("Aggregate|Cartesian|NestedLoop|Python", plan)
 
 
+@pytest.mark.parametrize("query", [people.mutual_friend_states, structure.user_clustering])
+def test_lists_are_intersected_only_once(large, odd_dir, plan_of, query):
+    assert plan_of(query(large, odd_dir)).count("array_intersect") == 1
+
+
 def test_top_ten_needs_no_full_sort(large, small_dir, plan_of):
     plan = plan_of(report_steps.top_k_users(large, small_dir))
     assert "TakeOrderedAndProject" in plan
