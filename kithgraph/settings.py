@@ -44,5 +44,5 @@ BROADCAST_ROWS = Setting("spark.kithgraph.broadcastRows", 500_000)
 # A batch of events larger than this percentage of the kept lists leads to a full recount.
 RECOUNT_PERCENT = Setting("spark.kithgraph.recountPercent", 1)
 
-# A maintained table is rewritten as one piece once it has gathered this many pieces.
+# The pieces of a kept table are merged once more than this many have gathered.
 COMPACT_AFTER = Setting("spark.kithgraph.compactAfter", 32)

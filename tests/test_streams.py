@@ -133,6 +133,20 @@ def test_a_horizon_lets_go_of_older_state_and_rows(cramped, tmp_path):
     assert rows_of(job.result().select("add_count", "active_users")) == [(1, 1)] * 3
 
 
+@pytest.mark.parametrize(
+    "stateful", [activity.HourlyActivity, activity.TrendingUsers, friends.PairLookups]
+)
+def test_a_horizon_bounds_every_piece_of_state(cramped, odd_dir, tmp_path, stateful):
+    tables = Tables(cramped, odd_dir)
+    starts_from, statement = JOBS[stateful]
+    job = stateful(cramped, str(tmp_path), *(tables[name] for name in starts_from))
+    query = job.start(tables.path(job.source), horizon="1 day")
+    query.awaitTermination()
+    removed = [operator.numRowsRemoved for operator in query.lastProgress.stateOperators]
+    assert removed and all(removed)
+    assert_same_table(job.result().toArrow(), run_sql(statement, odd_dir))
+
+
 def test_lines_without_a_time_take_no_horizon(spark, tmp_path):
     with pytest.raises(ValueError, match="no time"):
         ingest.FriendshipIngest(spark, f"{tmp_path}/job").start(str(tmp_path), horizon="1 day")
