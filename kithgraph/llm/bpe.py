@@ -35,8 +35,9 @@ from kithgraph.llm.word_cache import CHUNK_BYTES, SPLIT_PATTERN, WordCache
 
 Tokens = tuple[int, ...]
 
-# Subtrees and windows of up to this many bytes recur often, and so many of them are remembered.
+# Subtrees of so many bytes and windows of so many tokens recur often, and some are remembered.
 SHORT_BYTES = 64
+SHORT_WINDOW = 8
 REMEMBERED = 1 << 16
 
 # In decoding, a leaf of the tree looks up this many ids at once.
@@ -69,7 +70,8 @@ class MergeTree:
             return left + right
         back = ahead = 1
         while True:
-            window = self._encode_again(left[-back:] + right[:ahead])
+            merge = self._merge_short if back + ahead <= SHORT_WINDOW else self._merge
+            window = merge(left[-back:] + right[:ahead])
             left_holds = back >= len(left) or self._is_stable(left[-back - 1], window[0])
             right_holds = ahead >= len(right) or self._is_stable(window[-1], right[ahead])
             if left_holds and right_holds:
@@ -105,14 +107,11 @@ class MergeTree:
         return self.join(reduce(data[:middle]), reduce(data[middle:]))
 
     def _is_stable(self, one: int, other: int) -> bool:
-        return self._merge_short(self._spelling[one] + self._spelling[other]) == (one, other)
+        return self._merge_short((one, other)) == (one, other)
 
-    def _encode_again(self, window: Tokens) -> Tokens:
+    def _merge(self, window: Tokens) -> Tokens:
+        """Plain BPE on a window's bytes: merge the neighbours of lowest rank, leftmost first."""
         data = b"".join(map(self._spelling.get, window))
-        return self._merge_short(data) if len(data) <= SHORT_BYTES else self._merge(data)
-
-    def _merge(self, data: bytes) -> Tokens:
-        """Plain BPE on a window: merge the neighbours of lowest rank, the leftmost first."""
         end_of = {start: start + 1 for start in range(len(data))}
         start_of = {end: start for start, end in end_of.items()}
         queue: list[tuple[int, int, int, int]] = []

@@ -37,7 +37,7 @@ class SmallWorld:
 
     @classmethod
     def build(cls, vectors: np.ndarray, degree: int, beam: int) -> SmallWorld:
-        """Link each node to at most ``degree`` others per layer, found with a ``beam`` that wide."""
+        """Link each node to at most ``degree`` others per layer, found with that ``beam``."""
         sizes = [len(vectors)]
         while sizes[0] > LAYER_GROWTH:
             sizes.insert(0, math.ceil(sizes[0] / LAYER_GROWTH))

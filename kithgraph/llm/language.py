@@ -77,7 +77,7 @@ def _count_grams(texts: list[str]) -> _Vectors:
 
 
 def _spherical_k_means(vectors: _Vectors, clusters: int) -> np.ndarray:
-    """Starts from equal shares of the texts, ordered by how typical they are, and so needs no seed."""
+    """Starts from equal shares of the texts, ordered by how typical they are, not by chance."""
     size = len(vectors.bounds) - 1
     typicality = vectors.cosines(vectors.centroids(np.zeros(size)))[:, 0]
     cluster_of = typicality.argsort(kind="stable").argsort() * clusters // size

@@ -92,7 +92,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chat_digests(turns: DataFrame) -> DataFrame:
-    """Per conversation, digests of the turns and the trained text that its examples read back as."""
+    """Per conversation, digests of the turns and trained text that its examples read back as."""
     lines = "transform(turns, turn -> concat(turn.role, '\\n', turn.text, '\\n'))"
     return read_examples(expand_replies(turns)).selectExpr(
         "conv_id",

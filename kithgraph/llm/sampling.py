@@ -25,4 +25,5 @@ def sample_per_label(rows: DataFrame, key: str, per_label: int) -> DataFrame:
 
 def draw(rows: DataFrame, at_most: int) -> pa.Table:
     """The rows with the lowest hashes, in an order that does not depend on partitioning."""
-    return rows.orderBy(F.xxhash64(*rows.columns)).limit(at_most).toArrow()
+    hashed = rows.select(F.xxhash64(*rows.columns).alias("hash"), F.struct("*").alias("row"))
+    return hashed.orderBy("hash").limit(at_most).select("row.*").toArrow()

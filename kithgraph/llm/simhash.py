@@ -88,7 +88,7 @@ def _long_array(values: list[int]) -> str:
 
 
 def _index_and_probes(nodes: Saved, distance: int) -> tuple[DataFrame, DataFrame]:
-    """``(node, part, value)`` twice: the buckets that each lies in, and those that it looks into."""
+    """``(node, part, value)`` twice: the buckets that each lies in, and those it looks into."""
     count = pigeonhole.partition_count(nodes.count, distance)
     partitions = pigeonhole.group_bits(_total(nodes.rows, _bits_together), nodes.count, count)
     partitioning = Partitioning(partitions)

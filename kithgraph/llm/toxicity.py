@@ -28,6 +28,9 @@ WORD = r"[\p{L}\p{M}]+"
 # The chain learns from snippets of so many words, which bounds a training row.
 SNIPPET = rf"(?:{WORD}+[^\p{{L}}\p{{M}}]*+){{1,24}}"
 
+# SQL for what may give a word away: the word itself, closed by a full stop, and its prefixes.
+CUES = ["word || '.'", *(f"left(word || '.', {length})" for length in crf.PREFIX_LENGTHS)]
+
 # A cue is at least this many times as frequent in toxic texts as in others.
 CUE_RATIO = 8
 
@@ -94,11 +97,6 @@ class ToxicityModel:
         return text_udf(lambda: assess, ASSESSMENT_TYPE)(text_of(text))
 
 
-def _cues_of(word: str) -> list[str]:
-    """SQL for the cues of a word: itself, closed by a full stop, and its prefixes."""
-    return [f"concat({word}, '.')", *(f"left({word} || '.', {n})" for n in crf.PREFIX_LENGTHS)]
-
-
 def _toxic_cues(snippets: DataFrame) -> list[str]:
     """The cues that a likelihood-ratio test, corrected for their number, ties to toxic texts.
 
@@ -120,11 +118,11 @@ def _toxic_cues(snippets: DataFrame) -> list[str]:
         for name, total in words.totals.items()
     )
     cues = (
-        words.rows.withColumn("cue", F.expr(f"explode(array_distinct(array({', '.join(_cues_of('word'))})))"))
+        words.rows.withColumn("cue", F.explode(F.array_distinct(F.array(*map(F.expr, CUES)))))
         .groupBy("cue")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .where(f"toxic / {toxic} >= {CUE_RATIO} * clean / {clean}")
-        .where(f"{significance} >= {math.log(words.count * len(_cues_of('word')))}")
+        .where(f"{significance} >= {math.log(words.count * len(CUES))}")
         .orderBy(F.expr(significance).desc(), "cue")
     )
     return [row["cue"] for row in cues.take(LEXICON_SIZE)]
@@ -139,13 +137,13 @@ def tag_words(labelled: DataFrame) -> DataFrame:
     words = F.regexp_extract_all("snippet", F.lit(WORD), 0).alias("words")
     snippets = materialize(explode_computed(cut, "snippets", "snippet").select("label", words))
     lexicon = ", ".join(f"'{cue}'" for cue in ["", *_toxic_cues(snippets)])
-    is_cue = " OR ".join(f"{cue} IN ({lexicon})" for cue in _cues_of("word"))
+    is_cue = " OR ".join(f"{cue} IN ({lexicon})" for cue in CUES)
     return snippets.selectExpr("*", f"transform(words, word -> {is_cue}) AS cues").selectExpr(
         "words", "transform(cues, cue -> cue AND label) AS tags", "array_max(cues) AS has_cue"
     )
 
 
-def fit_tagger(tagged: DataFrame, snippets: int = 5000, ridge: float = 0.3) -> crf.Chain:
+def fit_tagger(tagged: DataFrame, snippets: int = 3000, ridge: float = 0.3) -> crf.Chain:
     """Learn a chain from rows as :func:`tag_words` gives them, or as people have annotated them.
 
     Args:
@@ -175,7 +173,7 @@ def _fit_curve(assessed: pa.Table, ridge: float = 0.1) -> np.ndarray:
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, texts_per_label: int = 3000, snippets: int = 5000
+    docs: DataFrame, labels: DataFrame, texts_per_label: int = 1500, snippets: int = 3000
 ) -> ToxicityModel:
     """Learn from the ``(doc_id, text)`` rows that ``(doc_id, toxic)`` marks with 1 or 0.
 
