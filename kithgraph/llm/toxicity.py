@@ -2,7 +2,7 @@
 
 The chain learns from tagged words. Where only whole documents are labelled, the tags are inferred:
 a word in a toxic document is tagged if it, or a prefix of it, is far more frequent in toxic
-documents than chance allows. A document's score follows from the sum of its words' marginals, by a
+documents than chance allows. A document's score follows from sums of its words' marginals, by a
 logistic curve that is fitted to the labels. Applying the model is one pass without a shuffle.
 """
 
@@ -40,16 +40,29 @@ LEXICON_SIZE = 20_000
 # A word belongs to an offending span if it is at least this likely to be toxic.
 SPAN_PROBABILITY = 0.5
 
+# A text is judged as a whole, and by its worst stretch of this many words.
+PASSAGE_WORDS = 300
+
+FIGURES = ["n_words", "toxic_words", "worst_passage"]
 ASSESSMENT_TYPE = (
-    "struct<score: double, n_words: long, toxic_words: double, "
+    "struct<score: double, n_words: long, toxic_words: double, worst_passage: double, "
     "spans: array<struct<start: long, end: long>>>"
 )
 
 
-def _evidence(toxic_words: np.ndarray, n_words: np.ndarray) -> np.ndarray:
-    """What a score depends on: how many words are expected to be toxic, and their share of all."""
+def _worst_passages(marginals: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each text, the most toxic words that any passage of it is expected to hold."""
+    text, running = batches.owners(bounds), np.append(0, np.cumsum(marginals))
+    starts = np.maximum(np.arange(len(marginals)) + 1 - PASSAGE_WORDS, bounds[text])
+    worst = np.zeros(len(bounds) - 1)
+    np.maximum.at(worst, text, running[1:] - running[starts])
+    return worst
+
+
+def _evidence(n_words: np.ndarray, toxic_words: np.ndarray, worst: np.ndarray) -> np.ndarray:
+    """What a score depends on. Neither figure grows with the length of a harmless text."""
     percent = 100 * toxic_words / np.maximum(n_words, 100)
-    return np.column_stack([np.ones(len(n_words)), np.log1p(toxic_words), np.log1p(percent)])
+    return np.column_stack([np.ones(len(n_words)), np.log1p(percent), np.log1p(worst)])
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:
@@ -64,13 +77,14 @@ class ToxicityModel:
     curve: np.ndarray
 
     def assess(self, docs: DataFrame, text: str = "text") -> DataFrame:
-        """Every row with its ``score``, ``n_words``, the expected ``toxic_words`` and ``spans``.
+        """Every row with its ``score``, ``n_words``, ``toxic_words``, ``worst_passage``, ``spans``.
 
-        The score estimates the chance that the text would be labelled toxic. Each span runs from
+        The score estimates the chance that the text would be labelled toxic, from the expected
+        numbers of toxic words in all of it and in its worst passage. Each span runs from
         code point ``start`` up to ``end``. A text that is null or has no letter has no words, and
         gets the score of a text without toxic ones. Repeated rows get the same answer.
         """
-        return with_fields(docs, self._assessed(text), ["score", "n_words", "toxic_words", "spans"])
+        return with_fields(docs, self._assessed(text), ["score", *FIGURES, "spans"])
 
     def keep_harmless(self, docs: DataFrame, threshold: float, text: str = "text") -> DataFrame:
         """The rows that score below ``threshold``, with their own columns."""
@@ -83,16 +97,13 @@ class ToxicityModel:
             points, text_bounds = fold(texts.to_pylist())
             starts, ends, bounds = batches.runs(points != GAP, text_bounds)
             marginals = chain.marginals(crf.features(points, starts, ends), bounds)
-            toxic_words, n_words = batches.sums(marginals, bounds), np.diff(bounds)
+            totals = batches.sums(marginals, bounds), _worst_passages(marginals, bounds)
+            figures = dict(zip(FIGURES, (np.diff(bounds), *totals)))
             first, end, span_bounds = batches.runs(marginals >= SPAN_PROBABILITY, bounds)
             origin = text_bounds[batches.owners(span_bounds)] + 1
             spans = batches.structs(start=starts[first] - origin, end=ends[end - 1] - origin)
-            return batches.structs(
-                score=_logistic(_evidence(toxic_words, n_words) @ curve),
-                n_words=n_words,
-                toxic_words=toxic_words,
-                spans=batches.lists(spans, span_bounds),
-            )
+            score = _logistic(_evidence(*figures.values()) @ curve)
+            return batches.structs(score=score, **figures, spans=batches.lists(spans, span_bounds))
 
         return text_udf(lambda: assess, ASSESSMENT_TYPE)(text_of(text))
 
@@ -159,9 +170,8 @@ def fit_tagger(tagged: DataFrame, snippets: int = 3000, ridge: float = 0.3) -> c
 
 def _fit_curve(assessed: pa.Table, ridge: float = 0.1) -> np.ndarray:
     """Weighted logistic regression. One made-up empty, harmless text anchors the low end."""
-    anchor = {"toxic_words": 0, "n_words": 0, "label": False, "weight": 1}
-    toxic_words, n_words, label, weight = (np.append(assessed[k], v) for k, v in anchor.items())
-    evidence = _evidence(toxic_words, n_words)
+    evidence = _evidence(*(np.append(assessed[name], 0) for name in FIGURES))
+    label, weight = np.append(assessed["label"], False), np.append(assessed["weight"], 1)
 
     def objective(curve: np.ndarray) -> tuple[float, np.ndarray]:
         odds = evidence @ curve
@@ -191,5 +201,5 @@ def fit_toxicity(
         labelled = materialize(texts.drop("doc_id").distinct())
         chain = fit_tagger(materialize(tag_words(labelled)), snippets)
         assessed = ToxicityModel(chain, np.zeros(3)).assess(labelled)
-        figures = assessed.select("toxic_words", "n_words", "label", "weight")
+        figures = assessed.select(*FIGURES, "label", "weight")
         return ToxicityModel(chain, _fit_curve(draw(figures, 2 * texts_per_label)))
