@@ -18,7 +18,7 @@ import json
 import math
 import os
 from collections.abc import Callable, Iterator
-from itertools import groupby
+from itertools import chain, groupby
 from pathlib import Path
 from uuid import uuid4
 
@@ -29,12 +29,13 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 from kithgraph.llm import batches, perfect_hash
 from kithgraph.llm.batches import text_of
 from kithgraph.llm.sharding import KeyHistogram, range_of, stored_size
-from kithgraph.llm.word_cache import CHUNK_BYTES, WordCache
+from kithgraph.llm.word_cache import CHUNK_BYTES, WordCache, sentences
 from kithgraph.sources import files
 from kithgraph.sources.scratch import save
 
@@ -68,6 +69,21 @@ def _index_part(parts: int) -> Column:
     return F.pmod(F.xxhash64("doc_id"), F.lit(parts)).alias("part")
 
 
+def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
+    """Whether a text's tokens spell its very bytes, and never cross a match of the usual pattern."""
+    splitter, model = tokenizer.pre_tokenizer, tokenizer.model
+    return (
+        tokenizer.normalizer is None
+        and isinstance(splitter, ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and isinstance(model, BPE)
+        and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
+        and None not in map(tokenizer.token_to_id, ByteLevel.alphabet())
+        and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
+    )
+
+
 def _encoder(definition: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
     """From texts to flat ids and bounds; word by word if the tokenizer splits that way anyway."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -77,23 +93,23 @@ def _encoder(definition: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarr
     tokenizer.no_padding()
 
     def encode(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids, bounds = [], [0]
-        for first in range(0, len(texts), batches.CHUNK_ROWS):
-            some = texts[first : first + batches.CHUNK_ROWS]
-            for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                ids += encoding.ids
-                bounds.append(len(ids))
-        return np.array(ids, np.int32), np.array(bounds)
+        ids = [tokenizer.encode_batch_fast([t], add_special_tokens=False)[0].ids for t in texts]
+        return np.fromiter(chain(*ids), np.int32), batches.bounds_of(list(map(len, ids)))
+
+    if not _is_plain_byte_level(tokenizer):
+        return lambda texts: encode(texts.to_pylist())
+    vocabulary = tokenizer.get_vocab()
+    token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
     def encode_words(words: list[bytes]) -> np.ndarray:
-        return batches.binaries(*encode([word.decode() for word in words])).to_numpy(False)
+        """A call costs more than a word, so words go together and are told apart by their bytes."""
+        packed = pa.array(words, pa.binary())
+        ids, _ = encode(sentences(packed))
+        bounds = np.searchsorted(batches.bounds_of(token_bytes[ids]), batches.flat_bytes(packed)[1])
+        return batches.binaries(ids, bounds).to_numpy(zero_copy_only=False)
 
-    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-    by_pattern = isinstance(splitter, ByteLevel) and splitter.use_regex
-    is_plain = tokenizer.normalizer is None and all(token.special for token in added)
-    if by_pattern and is_plain and not splitter.add_prefix_space:
-        return WordCache(encode_words)
-    return lambda texts: encode(texts.to_pylist())
+    return WordCache(encode_words)
 
 
 def _write_shards(
@@ -149,6 +165,12 @@ def _write_index(places: DataFrame, folder: str, parts: int) -> DataFrame:
     return dealt.applyInArrow(write, "part long, file string, keys long")
 
 
+def _shard_count(spark: SparkSession, total_bytes: int, shard_bytes: int) -> int:
+    """Whole waves of tasks, so that no core waits for the last, unless shards would get tiny."""
+    needed, cores = math.ceil(total_bytes / shard_bytes), spark.sparkContext.defaultParallelism
+    return max(1, needed, min(math.ceil(needed / cores) * cores, total_bytes // CHUNK_BYTES))
+
+
 def write_token_store(
     docs: DataFrame,
     path: str,
@@ -167,7 +189,7 @@ def write_token_store(
     Args:
         path: a folder that does not exist yet, on a file system that PyArrow can open.
         tokenizer_file: a local file of the ``tokenizers`` library.
-        shard_bytes: about how much text goes into one shard.
+        shard_bytes: about the most text that goes into one shard.
         index_keys: about how many keys go into one part of the index.
     """
     spark = docs.sparkSession
@@ -180,7 +202,7 @@ def write_token_store(
     keyed = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
     keyed.select("doc_id").distinct().write.parquet(f"{folder}/keys")
     histogram = KeyHistogram(keyed, F.col("doc_id"), stored_size())
-    shards = max(1, math.ceil(histogram.total_bytes / shard_bytes))
+    shards = _shard_count(spark, histogram.total_bytes, shard_bytes)
     boundaries = [splitter.key for splitter in histogram.splitters(shards, SHARD_TOLERANCE)]
     histogram.discard()
     ordered = (

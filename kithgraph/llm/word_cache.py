@@ -1,8 +1,8 @@
 """Encoding each distinct word once, for tokenizers that split text by ``SPLIT_PATTERN``.
 
-Under that pattern a space before a visible character always starts a new match, and the matches
-on either side are the same as if the text were cut there. The ids of a text are therefore those
-of its words, end to end.
+Under that pattern a new match always starts where letters end, and at the last white space before a
+visible character. Unless that is a plain space, it is a match by itself. The matches on either side
+are the same as if the text were cut there, so the ids of a text are those of its words, end to end.
 """
 
 from collections.abc import Callable, Iterable, Sequence
@@ -22,18 +22,36 @@ SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 # Larger chunks than usual, in which more words repeat.
 CHUNK_BYTES = 2 << 20
 
-CACHED_WORDS = 300_000
+CACHED_WORDS = 400_000
+SENTENCE_WORDS = 128
+
+
+def _before_visible(blank: str, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Where ``blank`` is followed, in the same text, by what is certainly not white space."""
+    is_blank = np.append(data == ord(blank), False)
+    is_blank[bounds - 1] = False
+    places = np.flatnonzero(is_blank)
+    return places[~np.isin(data[places + 1], SPACE_LEADS, kind="table")]
 
 
 def _word_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Where each word begins, followed by the end of the last."""
-    is_start = np.zeros(len(data) + 1, bool)
-    spaces = np.flatnonzero(data[:-1] == ord(" "))
-    is_start[spaces] = ~np.isin(data[spaces + 1], SPACE_LEADS, kind="table")
-    is_start[bounds] = True
+    """Where each word begins, followed by the end of the last. Only ASCII decides on a cut."""
+    is_start, is_letter = np.zeros(len(data) + 1, bool), (data | 0x20) - ord("a") < 26
+    is_start[1:-1] = is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
+    is_start[_before_visible(" ", data, bounds)] = True
+    line_ends = _before_visible("\n", data, bounds)
+    is_start[line_ends] = is_start[line_ends + 1] = is_start[bounds] = True
     return np.flatnonzero(is_start)
 
 
+def sentences(words: pa.Array) -> list[str]:
+    """The words end to end, as few short texts in which each is split just as it is on its own."""
+    data, bounds = flat_bytes(words)
+    may_follow = np.isin(bounds, _before_visible(" ", data, bounds))
+    may_follow[::SENTENCE_WORDS] = False
+    return binaries(data, bounds[~may_follow]).cast(pa.string()).to_pylist()
+
+
 class WordCache:
     """Encodes texts by ``encode_words``, which gives each word's ids as packed 32-bit integers."""
 
