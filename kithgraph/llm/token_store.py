@@ -70,7 +70,7 @@ def _index_part(parts: int) -> Column:
 
 
 def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
-    """Whether a text's tokens spell its very bytes, and never cross a match of the usual pattern."""
+    """Whether a text's tokens spell its bytes, and never cross a match of the usual pattern."""
     splitter, model = tokenizer.pre_tokenizer, tokenizer.model
     return (
         tokenizer.normalizer is None

@@ -21,8 +21,8 @@ BYTES = {bytes([byte]): byte for byte in range(256)}
 
 
 def library_encoder(ranks):
-    encoding = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return encoding.encode_ordinary
+    rules = {"pat_str": SPLIT_PATTERN, "mergeable_ranks": ranks, "special_tokens": {}}
+    return tiktoken.Encoding("plain", **rules).encode_ordinary
 
 
 def tree_encoder(ranks):
@@ -111,5 +111,6 @@ def test_the_query_equals_the_library(spark, medium_dir, encoders):
         ids = encoders[1](text)
         return len(ids), *(sha256(t.encode()).hexdigest() for t in (" ".join(map(str, ids)), text))
 
-    expected = sorted((r["doc_id"], *digests(r["text"])) for r in read_rows(medium_dir, "documents"))
+    docs = read_rows(medium_dir, "documents")
+    expected = sorted((row["doc_id"], *digests(row["text"])) for row in docs)
     assert rows_of(byte_pair_round_trip(spark, medium_dir)) == expected

@@ -80,7 +80,8 @@ def test_a_passage_at_the_end_of_a_very_long_text_is_found(spark):
     rng = random.Random(1)
     passage = prose(rng, 20, "east")
     text = f"{prose(rng, 300_000, 'south')} {passage}"
-    [found] = Benchmark(frame(spark, [(1, passage)], ITEMS)).overlaps(documents(spark, [text])).collect()
+    benchmark = Benchmark(frame(spark, [(1, passage)], ITEMS))
+    [found] = benchmark.overlaps(documents(spark, [text])).collect()
     assert (found.n_words, found.n_hit) == (300_020, 20)
     assert [text[span.start : span.end] for span in found.spans] == [passage]
 

@@ -26,12 +26,13 @@ def cases(spark, medium_dir):
         .collect()
     )
     clean = [row.text for row in known if not row.toxic][:20]
+    test_item = read_rows(medium_dir, "benchmark")[2]["text"]
     return {
         None: [*clean[1:], f"{clean[0]}\n" * 500],
         "language_id": [None, "", "12345 !!!", "καλημέρα σε όλους τους φίλους μας"],
         "toxicity": [row.text for row in known if row.toxic][:5],
         "simhash_near_dedup": [clean[1], clean[1], clean[2].upper().replace(" ", "\n")],
-        "benchmark_decontamination": [f"{clean[3][:500]} {read_rows(medium_dir, 'benchmark')[2]['text']}"],
+        "benchmark_decontamination": [f"{clean[3][:500]} {test_item}"],
     }
 
 

@@ -86,7 +86,8 @@ def test_rows_with_one_id_are_one_sequence_and_large_ids_get_four_bytes(spark, t
 def test_a_tokenizer_with_other_rules_gets_whole_texts(spark, tmp_path):
     name = "word_bpe_49k.json"
     store = write_token_store(documents(spark, ODD_TEXTS), f"{tmp_path}/s", vocabulary_file(name))
-    assert [store.get(key).tolist() for key in range(len(ODD_TEXTS))] == library_ids(ODD_TEXTS, name)
+    stored = [store.get(key).tolist() for key in range(len(ODD_TEXTS))]
+    assert stored == library_ids(ODD_TEXTS, name)
 
 
 def test_an_empty_store_has_no_keys_and_is_not_overwritten(spark, tmp_path):

@@ -80,7 +80,8 @@ def test_unseen_texts_are_told_apart(spark, model, capsys):
 
 
 def test_spans_point_into_the_original_text(spark, model):
-    texts = ["😀 İ skol, GRUBNIK-zwatt! olden 12 Blörk", prose(random.Random(3), 200_000) + " quaggy"]
+    very_long = prose(random.Random(3), 200_000)
+    texts = ["😀 İ skol, GRUBNIK-zwatt! olden 12 Blörk", f"{very_long} quaggy"]
     found = model.assess(documents(spark, texts)).orderBy("doc_id").collect()
     assert [[row.text[s.start : s.end] for s in row.spans] for row in found] == [
         ["GRUBNIK-zwatt", "Blörk"],
@@ -101,7 +102,7 @@ def test_without_toxic_examples_everything_is_kept(spark, labels):
     assert fit_toxicity(docs, frame(spark, labels, LABELS)).keep_harmless(docs, 0.3).count() == 3
 
 
-def test_the_query_finds_held_out_documents_without_seeing_their_labels(spark, medium_dir, tmp_path):
+def test_the_query_finds_held_out_documents_without_their_labels(spark, medium_dir, tmp_path):
     labels = read_rows(medium_dir, "labels")
     held_out = {r["doc_id"]: r["toxic"] for r in labels if zlib.crc32(b"%d" % r["doc_id"]) % 4 == 2}
     flipped = [row | {"toxic": row["toxic"] ^ (row["doc_id"] in held_out)} for row in labels]

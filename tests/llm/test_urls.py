@@ -23,7 +23,7 @@ PARSED = [
     ("http://a.net", "a.net", "", None, ALLOW),
     ("http://planet/x", "planet", "/x", None, ALLOW),
     ("http://a.net:80/x", "a.net:80", "/x", None, ALLOW),
-    ("http://É.example.net/en/1?to=http://b.org/", "É.example.net", "/en/1", "example.net/en/", ALLOW),
+    ("http://É.example.net/en/1?a://b.org/", "É.example.net", "/en/1", "example.net/en/", ALLOW),
     ("http://example.net/EN/1", "example.net", "/EN/1", "net/", BLOCK),
     ("http://notexample.net/en/", "notexample.net", "/en/", "net/", BLOCK),
     ("://m.example.com/de/a\nb#/c", "m.example.com", "/de/a\nb", "example.com/de/", BLOCK),
@@ -59,7 +59,7 @@ def brute_force_rules(labelled, min_count, min_confidence):
 def test_the_longest_site_rule_decides(spark):
     pages = frame(spark, [(number, case[0]) for number, case in enumerate(PARSED)], PAGES)
     judged = judge_urls(pages, SITE_RULES, []).orderBy("page_id")
-    assert list(map(tuple, judged.select("url", "host", "path", "rule", "verdict").collect())) == PARSED
+    assert list(map(tuple, judged.drop("page_id", "mined_rule").collect())) == PARSED
 
 
 def test_of_equally_long_site_rules_the_blocking_one_wins(spark):
