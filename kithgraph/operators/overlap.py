@@ -6,17 +6,22 @@ shorter one. The work therefore grows with the number of pairs, not with the squ
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.functions.arrays import common_ids
-from kithgraph.functions.ids import PAIR, ordered_pair
+from kithgraph.functions.ids import ENTRY, PAIR, ordered_pair
 from kithgraph.operators.frames import explode_computed, union_all
 from kithgraph.operators.skew import HotKeys
 from kithgraph.operators.slices import SlicedLists
+from kithgraph.sources.scratch import materialize
 
 LENGTHS = ["length_a", "length_b"]
 
+# One step of the Lehmer generator, which spreads ids evenly and is the same in any SQL engine.
+_SCRAMBLE_RANGE = 2**31 - 1
+_SCRAMBLED_MEMBER = f"pmod(member, {_SCRAMBLE_RANGE}) * 950706376 % {_SCRAMBLE_RANGE}"
+
 
 @dataclass(frozen=True)
 class Overlaps:
@@ -76,8 +81,39 @@ def with_lengths(lists: SlicedLists, pairs: DataFrame, hot: HotKeys) -> DataFram
     return hot.join_both(pairs, lists.length_lookup(), "left").fillna(0, LENGTHS)
 
 
-def _meet(lists: SlicedLists, pairs: DataFrame, hot: HotKeys, *results: Column) -> DataFrame:
-    """The pairs with ``results`` over ``probe``, ids of the shorter list, and ``members``."""
+def side_by_side(lists: SlicedLists, pairs: DataFrame, part_ids: int = 4096) -> DataFrame:
+    """Bring both whole lists to each pair, as the ascending arrays ``friends_a`` and ``friends_b``.
+
+    A list is dealt into one part for every ``part_ids`` ids, so that no row grows with a hub. A
+    pair has as many rows as its longer list has ``parts``, numbered by ``part`` from 0. The arrays
+    of all these rows together are the two lists. The result repeats a list for each of its pairs.
+    """
+    part = f"{_SCRAMBLED_MEMBER} * ceil(length / {part_ids}) div {_SCRAMBLE_RANGE}"
+    parts = materialize(
+        lists.rows.withColumn("member", F.explode("members"))
+        .groupBy("user_id", F.expr(f"{part} AS part"))
+        .agg(F.expr("sort_array(collect_list(member)) AS friends"))
+    )
+    rows = (
+        with_lengths(lists, pairs, lists.hot)
+        .withColumn("parts", F.expr(f"ceil(greatest(length_a, length_b, 1) / {part_ids})"))
+        .withColumn("part", F.expr("explode(sequence(0, parts - 1))"))
+    )
+    for side in "ab":
+        user, friends = f"user_{side}", f"friends_{side}"
+        named, salts = parts.toDF(user, "part", friends), lists.hot.salts_of(user)
+        rows = lists.hot.join(rows, named, [user, "part"], "left", salts)
+        rows = rows.withColumn(friends, F.coalesce(friends, F.array()))
+    return rows.select(*pairs.columns, "part", "parts", "friends_a", "friends_b")
+
+
+def probes(lists: SlicedLists, pairs: DataFrame, hot: HotKeys) -> DataFrame:
+    """The pairs with ``probe``, ids of the shorter list, and ``members`` of the longer.
+
+    Two ordinary lists meet whole in one row. Against a long list, each id of the shorter list gets
+    a row with the one slice that could hold it. Every pair has at least one row, and each common id
+    lies in both arrays of exactly one of them.
+    """
     carried = [name for name in pairs.columns if name not in LENGTHS]
     if carried == pairs.columns:
         pairs = with_lengths(lists, pairs, hot)
@@ -91,19 +127,7 @@ def _meet(lists: SlicedLists, pairs: DataFrame, hot: HotKeys, *results: Column)
     at_longer = lists.every_slice(at_shorter, hot).selectExpr(
         *carried, "longer_id AS user_id", "longer_length AS length", "members AS probe"
     )
-    return lists.matching_slices(at_longer, hot).select(*carried, *results)
-
-
-def side_by_side(lists: SlicedLists, pairs: DataFrame, hot: HotKeys) -> DataFrame:
-    """Bring both lists to each pair, as rows of two arrays: ``friends_a`` and ``friends_b``.
-
-    Two ordinary lists meet whole in one row. Against a long list, each id of the shorter list gets
-    a row with the one slice that could hold it. Every pair has at least one row, and each common id
-    lies in both arrays of exactly one of them.
-    """
-    friends_a = F.expr("if(user_id = user_a, members, probe) AS friends_a")
-    friends_b = F.expr("if(user_id = user_a, probe, members) AS friends_b")
-    return _meet(lists, pairs, hot, friends_a, friends_b)
+    return lists.matching_slices(at_longer, hot).select(*carried, "probe", "members")
 
 
 def overlaps(lists: SlicedLists, pairs: DataFrame, hot: HotKeys) -> Overlaps:
@@ -114,7 +138,8 @@ def overlaps(lists: SlicedLists, pairs: DataFrame, hot: HotKeys) -> Overlaps:
             The lengths are looked up unless the rows have them already.
         hot: the users who are in very many of the pairs.
     """
-    met = _meet(lists, pairs, hot, common_ids("members", "probe").alias("common"))
+    common = probes(lists, pairs, hot).withColumn("common", common_ids("members", "probe"))
+    met = common.drop("members", "probe")
     return Overlaps(pieces=met) if lists.any_long else Overlaps(whole=met)
 
 
@@ -133,35 +158,35 @@ def _overlaps_of_entries(lists: SlicedLists, entries: DataFrame) -> Overlaps:
     return overlaps(lists, pairs, lists.hot)
 
 
-def _between_ordinary_lists(lists: SlicedLists, friends_only: bool) -> DataFrame:
-    """The linked pairs of two ordinary lists, in a single join.
+def _between_ordinary_lists(lists: SlicedLists) -> DataFrame:
+    """The linked pairs of two ordinary lists.
 
-    Each entry visits the list of the user it names, and sees there whether it is returned. Of two
-    friends, the one with the larger id brings their list along and answers for the pair.
+    Each entry visits the list of the user it names with nothing but a length, and sees there
+    whether it is returned. Only between friends does a list travel, and then the shorter one.
     """
     ordinary = lists.ordinary()
-    answers = "lister_id > user_id"
     visits = ordinary.selectExpr(
-        "user_id AS lister_id", "members", "explode(members) AS user_id"
-    ).selectExpr("lister_id", "user_id", f"if({answers}, members, NULL) AS probe")
-    if friends_only:
-        visits = visits.where(answers)
+        "user_id AS lister_id", "size(members) AS lister_length", "explode(members) AS user_id"
+    )
     if lists.any_long:
         visits = lists.hot.join(visits, lists.long_users, "user_id", "left_anti")
     is_returned = F.expr("lister_id != user_id AND array_contains(members, lister_id) IS TRUE")
-    common = F.when(F.col("reciprocal"), common_ids("members", "probe")).otherwise(F.array())
-    return (
+    is_shorter = "array(size(members), user_id) < array(lister_length, lister_id)"
+    replies = (
         lists.hot.join(visits, ordinary, "user_id", "left")
         .withColumn("reciprocal", is_returned)
-        .where(f"{answers} OR NOT reciprocal")
-        .select(*ordered_pair("lister_id", "user_id"), "reciprocal", common.alias("common"))
+        .where(f"{is_shorter} OR NOT reciprocal")
+        .selectExpr("lister_id", "user_id", "reciprocal", "if(reciprocal, members, NULL)")
+        .toDF(*ENTRY, "reciprocal", "probe")
     )
+    common = common_ids("members", "probe").alias("common")
+    return replies.join(ordinary, "user_id", "left").select(*ordered_pair(), "reciprocal", common)
 
 
 def linked_overlaps(lists: SlicedLists, friends_only: bool = False) -> Overlaps:
     """Every linked pair, with ``reciprocal``. Only users who list each other share anything."""
     is_kept = F.col("reciprocal") if friends_only else F.lit(True)
-    whole = _between_ordinary_lists(lists, friends_only).where(is_kept)
+    whole = _between_ordinary_lists(lists).where(is_kept)
     if not lists.any_long:
         return Overlaps(whole)
     marks = lists.long_users.withColumn("names_long_list", F.lit(True))

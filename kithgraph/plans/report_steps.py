@@ -16,7 +16,7 @@ from kithgraph.operators.mutual import MutualFriends
 from kithgraph.operators.overlap import side_by_side
 from kithgraph.plans import sql_parts as sql
 from kithgraph.plans.common import AS_OF, new_output, table
-from kithgraph.sources.scratch import materialize
+from kithgraph.sources.scratch import materialize, materialize_if_large
 from kithgraph.sources.tables import Tables
 from kithgraph.sources.text import read_keyed_text, read_ordered_lines, write_keyed_text
 
@@ -25,7 +25,8 @@ WITH {sql.EXPORT}, {sql.EXPORT_PEOPLE}, {sql.ID_LISTS}, {sql.LABEL_LISTS}, {sql.
 
 
 def _graph(spark: SparkSession, data_dir: str) -> FriendGraph:
-    return FriendGraph(parsing.parse_lists(table(spark, data_dir, "adjacency_lines")))
+    lists = parsing.parse_lists(table(spark, data_dir, "adjacency_lines"))
+    return FriendGraph(materialize_if_large(lists))
 
 
 def _profile_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,12 +135,29 @@ SELECT user_a, user_b, reciprocal FROM pairs JOIN requested USING (user_a, user_
 
 
 def join_pair_friend_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each linked pair with both lists side by side; a very long list comes slice by slice."""
+    """Each linked pair with both whole lists, in one numbered part for every 4,096 ids."""
     graph = _graph(spark, data_dir)
-    both_lists = side_by_side(graph.lists, graph.pairs.select(*PAIR, "reciprocal"), graph.hot)
+    both_lists = side_by_side(graph.lists, graph.pairs.select(*PAIR, "reciprocal"))
     return _joined(both_lists, "friends_a", "friends_b")
 
 
+JOIN_PAIR_FRIEND_LISTS_SQL = f"""{_EXPORT},
+part_counts AS (SELECT user_id, (list_size + 4095) // 4096 AS parts FROM sizes),
+list_parts AS (
+    SELECT user_id, (friend_id % m + m) % m * 950706376 % m * parts // m AS part,
+           string_agg(friend_id, ',' ORDER BY friend_id) AS friends
+    FROM (SELECT *, 2147483647 AS m FROM entries) JOIN part_counts USING (user_id) GROUP BY 1, 2),
+pair_parts AS (
+    SELECT user_a, user_b, reciprocal, unnest(range(greatest(a.parts, b.parts))) AS part,
+           greatest(a.parts, b.parts) AS parts
+    FROM pairs
+    LEFT JOIN part_counts a ON a.user_id = user_a LEFT JOIN part_counts b ON b.user_id = user_b)
+SELECT p.*, coalesce(a.friends, '') AS friends_a, coalesce(b.friends, '') AS friends_b
+FROM pair_parts p
+LEFT JOIN list_parts a ON a.user_id = user_a AND a.part = p.part
+LEFT JOIN list_parts b ON b.user_id = user_b AND b.part = p.part"""
+
+
 def intersect_friend_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per pair of friends and id in both their lists."""
     return MutualFriends.of_friends(_graph(spark, data_dir)).ids()

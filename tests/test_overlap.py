@@ -1,18 +1,18 @@
 """Sliced lists and their intersections against Python's sets."""
 
+import math
 import random
 from collections import defaultdict
-from itertools import product
+from itertools import chain, product
 
 import pytest
 
 from kithgraph.operators.graph import FriendGraph
 from kithgraph.operators.mutual import MutualFriends
-from kithgraph.operators.overlap import overlaps, side_by_side
+from kithgraph.operators.overlap import overlaps, probes, side_by_side
 from kithgraph.operators.skew import HotKeys
 from kithgraph.plans.common import stored_graph
-from kithgraph.plans.report_steps import EXPLODE_EDGES_SQL, join_pair_friend_lists
-from tests.support import befriend, frame_of, graph_of, rows_of, run_sql, stored_lists
+from tests.support import befriend, frame_of, graph_of, rows_of, stored_lists
 
 
 def expected_common(lists):
@@ -50,30 +50,34 @@ def test_any_two_users_can_be_compared(either_session, odd_dir):
     assert rows_of(found.arrays()) == [(a, b, sorted(lists[a] & lists[b])) for a, b in asked]
 
 
-def test_ordinary_lists_meet_whole(spark, odd_dir):
-    lists = defaultdict(set)
-    for entry in run_sql(EXPLODE_EDGES_SQL, odd_dir).to_pylist():
-        lists[entry["user_id"]].add(entry["friend_id"])
+def test_both_whole_lists_reach_every_pair_whatever_the_settings(spark, cramped):
+    lists = {-length: set(range(length)) for length in (4096, 4097, 10_000)}
+    lists[1] = {*lists, 2, 3}
+    pairs = [(hub, user) for hub in lists if hub < 0 for user in (1, 2)]
 
-    def text(user):
-        return ",".join(map(str, sorted(lists[user])))
+    def joined(session):
+        asked = frame_of(session, pairs, "user_a long, user_b long")
+        return rows_of(side_by_side(graph_of(session, lists).lists, asked))
 
-    expected = [
-        (a, b, a != b and a in lists[b] and b in lists[a], text(a), text(b))
-        for a, b, _ in expected_common(lists)
-    ]
-    assert rows_of(join_pair_friend_lists(spark, odd_dir)) == expected
+    rows = joined(spark)
+    assert rows == joined(cramped)
+    for hub, user in pairs:
+        own, parts = [row[2:] for row in rows if row[:2] == (hub, user)], math.ceil(-hub / 4096)
+        assert [row[:2] for row in own] == [(part, parts) for part in range(parts)]
+        assert sorted(chain(*(row[2] for row in own))) == sorted(lists[hub])
+        assert sorted(chain(*(row[3] for row in own))) == sorted(lists.get(user, ()))
+    assert max(len(row[4]) for row in rows) == 4096
 
 
 def test_a_hub_costs_each_of_its_friends_only_a_few_ids(cramped):
     rim = range(1, 601)
     wheel = befriend([*((0, user) for user in rim), *((user, user % 600 + 1) for user in rim)])
     graph = graph_of(cramped, wheel)
-    met = side_by_side(graph.lists, graph.pairs.select("user_a", "user_b"), graph.hot).collect()
+    met = probes(graph.lists, graph.pairs.select("user_a", "user_b"), graph.hot).collect()
 
-    assert max(len(row.friends_a) for row in met) < 20
+    assert max(len(row.members) for row in met) < 20
     assert len(met) <= 4 * len(rim)
     common = defaultdict(list)
-    for a, b, friends_a, friends_b in met:
-        common[a, b] += set(friends_a) & set(friends_b)
+    for a, b, probe, members in met:
+        common[a, b] += set(probe) & set(members)
     assert sorted((*pair, sorted(ids)) for pair, ids in common.items()) == expected_common(wheel)

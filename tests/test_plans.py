@@ -28,13 +28,11 @@ def plan_of(capsys):
     return explain
 
 
-def shuffles_in(plan):
-    return len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE))
-
-
-def test_counting_all_pairs_is_one_join_in_the_jvm(large, small_dir, plan_of):
-    plan = plan_of(pairs.mutual_friend_counts(large, small_dir))
-    assert shuffles_in(plan) == 2
+def test_counting_all_pairs_shuffles_lists_visits_and_replies_once(large, small_dir, plan_of):
+    counts = pairs.mutual_friend_counts(large, small_dir)
+    counts.collect()
+    plan = plan_of(counts).partition("Initial Plan")[0]
+    assert (plan.count("- Exchange"), plan.count("ReusedExchange")) == (3, 1)
     assert not re.search("Aggregate|Cartesian|NestedLoop|Python", plan)
 
 
