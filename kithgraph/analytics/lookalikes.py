@@ -1,21 +1,24 @@
-"""Accounts whose friend lists are nearly the same, found exactly and without comparing all pairs.
+"""Accounts whose friend lists are nearly the same, without comparing all pairs.
 
-With each list sorted from its rarest id to its most listed, two lists that overlap enough must meet
-early in that order (Xiao et al., 2008). Hubs come last, so having them in common makes no
-candidates. Each candidate is then checked against the whole lists.
+Equal lists are searched as one. Two different lists become candidates if they agree in a band of
+MinHash values (Broder, 1997), and each candidate is then checked against the whole lists. Bands get
+wider as users get more, so that sharing a few popular ids keeps making few candidates.
 """
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.functions.ids import PAIR, ordered_pair
+from kithgraph.operators.frames import union_all
 from kithgraph.operators.graph import FriendGraph
 from kithgraph.operators.overlap import overlaps
 from kithgraph.operators.skew import HotKeys, skew_join
-from kithgraph.operators.timeline import number_by_value
-from kithgraph.sources.scratch import materialize, materialize_if_large
+from kithgraph.sources.scratch import Saved, materialize, materialize_if_large, save
+
+NARROWEST_BAND = 3
 
 
 def _reaches(part: str, share: Fraction, whole: str) -> str:
@@ -23,59 +26,67 @@ def _reaches(part: str, share: Fraction, whole: str) -> str:
     return f"({part}) * {share.denominator} >= ({whole}) * {share.numerator}"
 
 
-def _rarest_first(graph: FriendGraph, shortest: int) -> DataFrame:
-    """``(user_id, friend_id, size, remaining)``: how many ids of the list are no rarer.
-
-    Ids that only one user lists take up their place in the order, but get no row.
-    """
-    hot, lists = graph.hot, graph.lists
-    listers = lists.entries().groupBy("friend_id").agg(F.count("*").alias("listers"))
-    entries = lists.rows.where(f"length >= {shortest}").selectExpr(
-        "user_id", "length AS size", "explode(members) AS friend_id"
-    )
-    known = hot.join(entries, listers, "friend_id")
+def _band_keys(graph: FriendGraph, users: Saved, width: int, bands: int) -> DataFrame:
+    """``(user_id, length, key)``, a row per band. The slices of a long list are combined."""
+    smallest = [F.expr(f"min(xxhash64(member, band * {width} + {row}))") for row in range(width)]
     return (
-        number_by_value(known, "user_id", "listers", "friend_id", hot)
-        .where("listers > 1")
-        .selectExpr("user_id", "friend_id", "size", "size - place + 1 AS remaining")
+        graph.hot.join(graph.lists.rows, users.lookup, "user_id", "left_semi")
+        .withColumn("band", F.expr(f"explode(sequence(0, {bands - 1}))"))
+        .withColumn("member", F.explode("members"))
+        .groupBy("user_id", "length", "band")
+        .agg(F.xxhash64(*smallest).alias("key"))
+        .drop("band")
     )
 
 
-def _side(rare_ids: DataFrame, side: str) -> DataFrame:
-    names = {"user_id": f"user_{side}", "size": f"size_{side}", "remaining": f"remaining_{side}"}
-    return rare_ids.withColumnsRenamed(names)
+def lookalike_candidates(
+    graph: FriendGraph, users: Saved, min_jaccard: Fraction, miss_chance: float
+) -> DataFrame:
+    """``(user_a, user_b, length_a, length_b)``: the pairs of ``users`` that share a band."""
+    width = max(NARROWEST_BAND, round(math.log10(users.count + 1)))
+    bands = math.ceil(-math.log(miss_chance) / min_jaccard**width)
+    keys = materialize(_band_keys(graph, users, width, bands))
+    one, other = (keys.toDF(f"user_{side}", f"length_{side}", "key") for side in "ab")
+    return (
+        skew_join(one, other, "key")
+        .where("user_a < user_b")
+        .where(_reaches("least(length_a, length_b)", min_jaccard, "greatest(length_a, length_b)"))
+        .select(*PAIR, "length_a", "length_b")
+        .distinct()
+    )
 
 
 def similar_lists(
-    graph: FriendGraph, min_jaccard: Fraction = Fraction(3, 5), min_shared: int = 5
+    graph: FriendGraph,
+    min_jaccard: Fraction = Fraction(3, 5),
+    min_shared: int = 5,
+    miss_chance: float = 0.001,
 ) -> DataFrame:
-    """``(user_a, user_b, shared_count, jaccard)`` for every pair that meets both minimums."""
+    """``(user_a, user_b, shared_count, jaccard)`` for the pairs that meet both minimums.
 
-    def is_enough(shared: str) -> str:
-        either = f"size_a + size_b - {shared}"
-        return f"{shared} >= {min_shared} AND {_reaches(shared, min_jaccard, either)}"
-
-    rare_ids = materialize(
-        _rarest_first(graph, min_shared)
-        .where(F.col("remaining") >= min_shared)
-        .where(_reaches("remaining", min_jaccard, "size"))
-    )
-    # The shorter list of a pair has to give up a larger share of its ids.
-    rarer_ids = rare_ids.where(_reaches("remaining", 2 * min_jaccard / (1 + min_jaccard), "size"))
-    candidates = materialize_if_large(
-        skew_join(_side(rare_ids, "b"), _side(rarer_ids, "a"), "friend_id")
-        .where("size_a < size_b OR (size_a = size_b AND user_a < user_b)")
-        .where(is_enough("least(remaining_a, remaining_b)"))
-        .select(*PAIR, "size_a", "size_b")
-        .distinct()
-    )
-    return (
+    Both figures are exact, and equal lists are always found. A pair right at ``min_jaccard`` is
+    missed with ``miss_chance`` at most, and a closer one more rarely still.
+    """
+    equal = materialize(graph.lists.equal_lists(at_least=min_shared))
+    firsts = equal.where("user_id = first_id")
+    found = lookalike_candidates(graph, save(firsts.select("user_id")), min_jaccard, miss_chance)
+    candidates = materialize_if_large(found.selectExpr("*", "length_a + length_b AS lengths"))
+    different = (
         overlaps(graph.lists, candidates, HotKeys.find(candidates, *PAIR))
         .counts()
-        .where(is_enough("mutual_count"))
-        .select(
-            *ordered_pair(*PAIR),
-            F.expr("mutual_count AS shared_count"),
-            F.expr("mutual_count / (size_a + size_b - mutual_count) AS jaccard"),
-        )
+        .withColumnRenamed("mutual_count", "shared")
+        .where(f"shared >= {min_shared} AND {_reaches('shared', min_jaccard, 'lengths - shared')}")
+        .selectExpr(*PAIR, "shared", "shared / (lengths - shared) AS share")
+    )
+    same = firsts.where("copies > 1").selectExpr(
+        "user_id AS user_a", "user_id AS user_b", "length AS shared", "1D AS share"
+    )
+    pairs = union_all([different, same])
+    for side in "ab":
+        owners = equal.selectExpr(f"user_id AS owner_{side}", f"first_id AS user_{side}")
+        pairs = skew_join(owners, pairs, f"user_{side}")
+    return pairs.where("user_a != user_b OR owner_a < owner_b").select(
+        *ordered_pair("owner_a", "owner_b"),
+        F.col("shared").alias("shared_count"),
+        F.col("share").alias("jaccard"),
     )

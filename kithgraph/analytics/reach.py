@@ -13,10 +13,9 @@ from kithgraph.settings import HUB_FRIENDS
 
 def _inside_crowds(two_hop: TwoHop) -> DataFrame:
     """Terms ``reached`` that count, by inclusion and exclusion, who shares a user's pooled hubs."""
-    crowds = two_hop.crowds()
-    signed_size = F.expr("if(size(hubs) % 2 = 1, 1, -1) * (count(*) - 1) AS reached")
-    sized = skew_join(crowds, crowds.groupBy("hubs").agg(signed_size), "hubs")
-    return sized.select("user_id", "reached")
+    others = F.expr("sum(if(size(hubs) % 2 = 1, 1, -1) * (crowd_size - 1)) AS reached")
+    per_pool = two_hop.crowds().groupBy("pool").agg(others)
+    return skew_join(two_hop.pools, per_pool, "pool").select("user_id", "reached")
 
 
 def _outside_crowds(graph: FriendGraph, two_hop: TwoHop) -> DataFrame:

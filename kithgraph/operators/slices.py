@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from kithgraph.functions.arrays import split_where
 from kithgraph.functions.ids import hash_bucket
 from kithgraph.operators.frames import union_all
-from kithgraph.operators.skew import HotKeys
+from kithgraph.operators.skew import HotKeys, skew_join
 from kithgraph.settings import LONG_LIST_IDS, SLICE_IDS
-from kithgraph.sources.scratch import Saved, save
+from kithgraph.sources.scratch import Saved, materialize_if_large, save
 from kithgraph.sources.sizes import broadcast_if_few
 
 SLICE = ["user_id", "length", "slice"]
@@ -86,6 +86,24 @@ class SlicedLists:
         """:meth:`lengths`, marked for broadcast if the lists are few."""
         return broadcast_if_few(self.lengths(name), self._most_lists)
 
+    def equal_lists(self, at_least: int) -> DataFrame:
+        """``(user_id, length, first_id, copies)`` for the lists of ``at_least`` that length.
+
+        ``copies`` users have the very same list, and ``first_id`` is the smallest of them. Lists
+        are compared by a 128-bit digest, to which each slice contributes on its own.
+        """
+        digest = "struct(bit_xor(xxhash64(0, id)) AS low, bit_xor(xxhash64(1, id)) AS high)"
+        digests = materialize_if_large(
+            self.rows.where(f"length >= {at_least}")
+            .withColumn("id", F.explode("members"))
+            .groupBy("user_id", "length")
+            .agg(F.expr(f"{digest} AS digest"))
+        )
+        groups = digests.groupBy("digest").agg(
+            F.min("user_id").alias("first_id"), F.count("*").alias("copies")
+        )
+        return skew_join(digests, groups, "digest").drop("digest")
+
     def send(self, values: DataFrame, with_owner: bool = False) -> DataFrame:
         """Copy the few rows of each ``user_id`` to every id in their list.
 
