@@ -1,79 +1,122 @@
 """The dense parts of the graph: cores of users and trusses of friendships."""
 
 import logging
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kithgraph.algorithms.components import linked_groups
 from kithgraph.functions.ids import PAIR, ordered_pair
 from kithgraph.operators.graph import FriendGraph
-from kithgraph.operators.skew import HotKeys
+from kithgraph.operators.skew import HotKeys, skew_join
 from kithgraph.operators.triangles import CORNERS, SIDES, Triangles, each_side
-from kithgraph.sources.scratch import Saved, save
+from kithgraph.sources.scratch import Saved, materialize, read_together, save
 from kithgraph.sources.sizes import are_few, broadcast_if_few
 
 logger = logging.getLogger(__name__)
 
-# Where everyone stands before their friends have been counted.
-UNBOUNDED = 2**63 - 1
+# After so many passes, the chains along which users are still sinking one by one are collapsed.
+PASSES_PER_COLLAPSE = 6
 
 
-def _unsure_users(graph: FriendGraph, state: DataFrame, at_most: int) -> DataFrame:
-    """The users who just lost the support of a friend, which happened ``at_most`` times."""
-    sunk = state.where("core_number < previous").selectExpr(
-        "user_id", "previous AS sank_from", "core_number AS sank_to"
-    )
-    news = graph.friend_sets.send(broadcast_if_few(sunk, at_most)).selectExpr(
-        "user_id AS hearer", "sank_from", "sank_to"
-    )
-    news = broadcast_if_few(graph.hot.without_copies(news, "hearer"), at_most)
-    sank_past = F.expr("hearer = user_id AND sank_from >= core_number AND sank_to < core_number")
-    return broadcast_if_few(state.join(news, sank_past, "left_semi").select("user_id"), at_most)
+def _supported_cores(graph: FriendGraph, levels: DataFrame, users: DataFrame) -> DataFrame:
+    """``(user_id, friend_count, previous, core_number)`` for those of ``users`` who must sink.
 
-
-def _supported_cores(graph: FriendGraph, state: DataFrame, users: DataFrame) -> DataFrame:
-    """``(user_id, supported)``: the largest k for which k of a user's friends stand at k or up."""
-    levels = state.selectExpr("user_id", "core_number AS level")
+    A user can stand at the largest k for which k of their friends stand at k or above.
+    """
+    friends = graph.friend_sets.send(users.withColumnRenamed("core_number", "previous"))
     # The window runs over distinct levels, which stay few even among a hub's friends.
-    at_least = "sum(count) OVER (PARTITION BY sender ORDER BY level DESC)"
+    at_least = "sum(count) OVER (PARTITION BY sender ORDER BY core_number DESC)"
     return (
-        graph.hot.join(graph.friend_sets.send(users), levels, "user_id")
-        .groupBy("sender", "level")
+        graph.hot.join(friends, levels.drop("friend_count"), "user_id")
+        .groupBy("sender", "friend_count", "previous", "core_number")
         .count()
-        .selectExpr("sender AS user_id", f"least(level, {at_least}) AS supported")
-        .groupBy("user_id")
-        .agg(F.expr("max(supported) AS supported"))
+        .withColumn("supported", F.expr(f"least(core_number, {at_least})"))
+        .groupBy(F.expr("sender AS user_id"), "friend_count", "previous")
+        .agg(F.expr("max(supported) AS core_number"))
+        .where("core_number < previous")
     )
 
 
-def _sink(graph: FriendGraph, state: DataFrame, at_most: int) -> DataFrame:
-    """The next state: each user's ``core_number``, beside the ``previous`` one."""
-    supported = _supported_cores(graph, state, _unsure_users(graph, state, at_most))
-    return state.join(broadcast_if_few(supported, at_most), "user_id", "left").selectExpr(
-        "user_id",
-        "friend_count",
-        "core_number AS previous",
-        "least(core_number, supported) AS core_number",
+def _unsure_users(graph: FriendGraph, levels: DataFrame, sunk: list[Saved]) -> DataFrame:
+    """The rows of ``levels`` of the users whom a friend just sank past."""
+    at_most = sum(step.totals["affected"] or 0 for step in sunk)
+    steps = read_together(sunk).selectExpr("user_id", "previous", "core_number AS sank_to")
+    news = graph.friend_sets.send(broadcast_if_few(steps, at_most)).selectExpr(
+        "user_id AS hearer", "previous", "sank_to"
     )
+    news = broadcast_if_few(graph.hot.without_copies(news, "hearer"), at_most)
+    sank_past = F.expr("hearer = user_id AND previous >= core_number AND sank_to < core_number")
+    return broadcast_if_few(levels.join(news, sank_past, "left_semi"), at_most)
+
+
+def _collapsed_chains(graph: FriendGraph, levels: DataFrame, sunk: Saved) -> DataFrame:
+    """Like :func:`_supported_cores`, for all whom the passes to come are sure to take down.
+
+    A user at level k with just k friends that high sinks as soon as any of those does. So a
+    connected group of such users sinks as a whole, however long it is, if one has too few.
+    """
+    shaken = broadcast_if_few(sunk.rows.selectExpr("previous AS level").distinct(), sunk.count)
+    users = levels.withColumnRenamed("core_number", "level").join(shaken, "level", "left_semi")
+    frail = save(
+        graph.hot.join(graph.friend_sets.send(users), levels.drop("friend_count"), "user_id")
+        .groupBy(F.expr("sender AS user_id"), "friend_count", "level")
+        .agg(F.expr("count_if(core_number >= level) AS support"))
+        .where("support <= level")
+    )
+    links = graph.hot.join_both(graph.friendships, frail.lookup.select("user_id", "level"))
+    chains = links.where("level_a = level_b").selectExpr("level_a AS graph_id", *PAIR)
+    members = materialize(linked_groups(chains).join(frail.lookup, "user_id"))
+    doomed = members.where("support < level").select("component_id").distinct()
+    return skew_join(members, doomed, "component_id", "left_semi").selectExpr(
+        "user_id", "friend_count", "level AS previous", "level - 1 AS core_number"
+    )
+
+
+class _Levels:
+    """Everyone's ``core_number`` so far: a saved table, and the steps down since it was written."""
+
+    def __init__(self, first: DataFrame):
+        self._base = save(first)
+        self._steps: list[Saved] = []
+
+    def current(self) -> DataFrame:
+        if not self._steps:
+            return self._base.rows
+        lowest = read_together(self._steps).groupBy("user_id").agg(F.expr("min(core_number) low"))
+        moved = broadcast_if_few(lowest, sum(step.count for step in self._steps))
+        return self._base.rows.join(moved, "user_id", "left").selectExpr(
+            "user_id", "friend_count", "least(core_number, low) AS core_number"
+        )
+
+    def lower(self, sunk: DataFrame) -> Saved:
+        """Save the users who sank. All others are written again only once very many have."""
+        step = save(sunk, affected=F.sum("friend_count"))
+        self._steps.append(step)
+        if not are_few(sunk.sparkSession, sum(step.count for step in self._steps)):
+            self._base, self._steps = self._base.succeeded_by(self.current()), []
+        return step
 
 
 def cores(graph: FriendGraph) -> DataFrame:
     """``(user_id, friend_count, core_number)`` for the users who have a friend.
 
     Everyone starts at their friend count and sinks to what their friends can support, until nobody
-    moves (Montresor et al., 2013). Only users whom a friend just sank past are looked at again.
-    They soon become few, and the lists are then only scanned, not shuffled.
+    moves (Montresor et al., 2013). Only users whom a friend just sank past are looked at again, and
+    only those who move are written. They soon become few, and the lists are then only scanned.
     """
-    affected = F.expr("sum(if(core_number < previous, friend_count, 0))")
-    first = graph.friend_counts.selectExpr(
-        "*", "friend_count AS core_number", f"{UNBOUNDED} AS previous"
-    )
-    state = save(first, affected=affected)
+    levels = _Levels(graph.friend_counts.selectExpr("*", "friend_count AS core_number"))
+    unsure = levels.current()
     with graph.friend_sets.pinned():
-        while at_most := state.totals["affected"]:
-            logger.info("cores: following up %d friendships of users who sank", at_most)
-            state = state.succeeded_by(_sink(graph, state.rows, at_most), affected=affected)
-    return state.rows.drop("previous")
+        for number in count(1):
+            sunk = [levels.lower(_supported_cores(graph, levels.current(), unsure))]
+            logger.info("cores: %d users sank in pass %d", sunk[0].count, number)
+            if not sunk[0].count:
+                return levels.current()
+            if number % PASSES_PER_COLLAPSE == 0:
+                sunk.append(levels.lower(_collapsed_chains(graph, levels.current(), sunk[0])))
+            unsure = _unsure_users(graph, levels.current(), sunk)
 
 
 def _supports(sides: DataFrame) -> DataFrame:

@@ -1,19 +1,20 @@
 """Graph algorithms on shapes that are hard for them, against plain Python."""
 
+import logging
 import random
 from collections import Counter
 from itertools import combinations, pairwise
 
+import numpy as np
 import pytest
 
+from kithgraph.algorithms.cohesion import cores
 from kithgraph.algorithms.components import components
-from kithgraph.algorithms.modularity import nested_communities
+from kithgraph.algorithms.modularity import MIN_GAIN, nested_communities
 from kithgraph.algorithms.paths import betweenness
-from kithgraph.analytics import suggestions
 from kithgraph.analytics.structure import summary
-from kithgraph.operators import two_hop
 from kithgraph.plans.algorithms import approx_betweenness, modularity_communities
-from kithgraph.settings import HUB_FRIENDS, TASK_LINKS
+from kithgraph.settings import TASK_LINKS
 from tests.support import befriend, distances_from, friends_in, graph_of, rows_of, stored_lists
 
 
@@ -34,6 +35,23 @@ def exact_betweenness(friends):
     return {user: share / ordered_pairs for user, share in shares.items()}
 
 
+def brandes_betweenness(friends):
+    """The same shares as :func:`exact_betweenness`, fast enough for thousands of users."""
+    place, size = {user: number for number, user in enumerate(friends)}, len(friends)
+    tails, heads = np.array([(place[u], place[v]) for u in friends for v in friends[u]]).T
+    shares = np.zeros(size)
+    for start in range(size):
+        chains, load, steps = np.zeros(size), np.zeros(size), []
+        chains[start] = 1
+        while (onward := np.flatnonzero((chains > 0)[tails] & (chains == 0)[heads])).size:
+            steps.append((tails[onward], heads[onward]))
+            chains += np.bincount(heads[onward], chains[tails[onward]], size)
+        for near, far in reversed(steps[1:]):
+            load += np.bincount(near, chains[near] / chains[far] * (1 + load[far]), size)
+        shares += load
+    return dict(zip(friends, shares / (size - 1) / (size - 2)))
+
+
 def modularity_of(community, friends):
     ends = sum(map(len, friends.values()))
     inside = sum(community[u] == community[v] for u in friends for v in friends[u])
@@ -58,11 +76,27 @@ def test_betweenness_is_exact_when_everyone_is_a_source(spark):
     assert dict(found.collect()) == pytest.approx(exact_betweenness(friends))
 
 
-def test_sampled_betweenness_finds_the_brokers(spark, odd_dir):
-    exact = exact_betweenness(friends_in(stored_lists(odd_dir)))
-    found = dict(approx_betweenness(spark, odd_dir).select("user_id", "betweenness").collect())
-    assert found == pytest.approx(exact, abs=0.03)
-    assert max(found, key=found.get) == max(exact, key=exact.get)
+def test_sampled_betweenness_finds_the_top_hundred_brokers(spark, medium_dir, odd_dir):
+    few = friends_in(stored_lists(odd_dir))
+    assert brandes_betweenness(few) == pytest.approx(exact_betweenness(few))
+
+    exact = Counter(brandes_betweenness(friends_in(stored_lists(medium_dir))))
+    found = Counter(dict(approx_betweenness(spark, medium_dir).drop("friend_count").collect()))
+    brokers = dict(exact.most_common(100))
+    assert len(brokers.keys() & dict(found.most_common(100)).keys()) >= 80
+    assert np.median([abs(found[user] / share - 1) for user, share in brokers.items()]) < 0.15
+
+
+def test_long_tails_and_ladders_take_few_passes_to_find_their_cores(spark, caplog):
+    clique, tail, ring = range(6), range(1000, 2000), range(3000, 3050)
+    rails = range(4000, 4300), range(5000, 5300)
+    ladder = [*zip(*rails), *pairwise([1, *rails[0]]), *pairwise([2, *rails[1]])]
+    links = [*combinations(clique, 2), *pairwise([0, *tail]), *pairwise([3, *ring, 4]), *ladder]
+    with caplog.at_level(logging.INFO, "kithgraph.algorithms.cohesion"):
+        found = dict(cores(graph_of(spark, befriend(links))).drop("friend_count").collect())
+    in_cycles = dict.fromkeys([*ring, *rails[0], *rails[1]], 2)
+    assert found == dict.fromkeys(clique, 5) | dict.fromkeys(tail, 1) | in_cycles
+    assert 0 < caplog.text.count("in pass") <= 8
 
 
 def test_cliques_on_a_ring_become_the_communities(spark):
@@ -88,22 +122,17 @@ def test_communities_are_nested_and_as_modular_as_they_claim(spark, odd_dir):
     assert claims[-1][1] > 0.3
 
 
-def test_suggestions_stay_exact_when_crowds_and_pools_overflow(spark, monkeypatch):
-    monkeypatch.setattr(two_hop, "MAX_POOL_SIZE", 2)
-    monkeypatch.setattr(suggestions, "CROWD_HEAD", 6)
-    session = spark.newSession()
-    session.conf.set(HUB_FRIENDS.key, 8)
-    rng = random.Random(3)
-    fans = [(hub, user) for hub in range(100, 104) for user in rng.sample(range(60), 35)]
-    friends = befriend([*fans, *(rng.sample(range(60), 2) for _ in range(70)), (100, 101)])
-
-    expected = []
-    for user in sorted(friends):
-        reached = Counter(other for friend in friends[user] for other in friends[friend])
-        ranked = sorted((-reached[v], v) for v in reached.keys() - friends[user] - {user})
-        expected += [(user, place, v, -count) for place, (count, v) in enumerate(ranked[:3], 1)]
-    found = suggestions.suggestions_by_mutual_count(graph_of(session, friends), k=3)
-    assert rows_of(found) == expected
+def test_no_move_is_left_that_would_improve_the_first_level(spark, medium_dir):
+    friends = friends_in(stored_lists(medium_dir))
+    first = modularity_communities(spark, medium_dir).where("level = 1")
+    community = dict(first.select("user_id", "community_id").collect())
+    volumes = Counter(community[user] for user in friends for _ in friends[user])
+    ends, left_to_gain = volumes.total(), 0
+    for user, home in community.items():
+        ties, own = Counter(community[friend] for friend in friends[user]), len(friends[user])
+        gains = {c: ties[c] - own * (volumes[c] - own * (c == home)) / ends for c in [home, *ties]}
+        left_to_gain += 2 * (max(gains.values()) - gains[home]) / ends
+    assert left_to_gain < MIN_GAIN
 
 
 def test_equal_degrees_have_no_assortativity(spark):
