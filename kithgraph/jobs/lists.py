@@ -95,7 +95,7 @@ def _recount(store: TableStore, decided: DataFrame) -> tuple[DataFrame, DataFram
     out what to count.
     """
     percent = RECOUNT_PERCENT.get(store.spark)
-    if 100 * input_bytes(decided) > percent * input_bytes(store.read(ENTRIES)):
+    if 100 * input_bytes(decided) > percent * store.size(ENTRIES):
         return store.read(MUTUAL_COUNTS), MutualFriends.of_all_pairs(current_graph(store)).counts()
     affected = affected_pairs(store, decided)
     graph = current_graph(store, save(users_in(affected.rows)))

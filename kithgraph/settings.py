@@ -44,5 +44,11 @@ BROADCAST_ROWS = Setting("spark.kithgraph.broadcastRows", 500_000)
 # A batch of events larger than this percentage of the kept lists leads to a full recount.
 RECOUNT_PERCENT = Setting("spark.kithgraph.recountPercent", 1)
 
-# The pieces of a kept table are merged once more than this many have gathered.
+# The pieces of a kept table are merged once more than this many have gathered in a bucket.
 COMPACT_AFTER = Setting("spark.kithgraph.compactAfter", 32)
+
+# A kept table has a bucket for about this many bytes, and no more than the shuffle partitions.
+BUCKET_BYTES = Setting("spark.kithgraph.bucketBytes", 128 << 20)
+
+# A stream keeps at least this many versions readable, and lets go of what it wrote before them.
+KEPT_VERSIONS = Setting("spark.kithgraph.keptVersions", 100)

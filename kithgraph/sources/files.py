@@ -29,6 +29,20 @@ def matches_any(spark: SparkSession, pattern: str) -> bool:
     return bool(system.globStatus(location))
 
 
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """What a wildcard pattern names below ``folder``, as paths relative to it."""
+    system, location = _resolve(spark, f"{folder}/{pattern}")
+    depth = pattern.count("/") + 1
+    found = (status.getPath().toString() for status in system.globStatus(location) or [])
+    return ["/".join(path.split("/")[-depth:]) for path in found]
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files at or below ``path``."""
+    system, location = _resolve(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether there is a plain file at ``path``."""
     system, location = _resolve(spark, path)
@@ -86,9 +100,9 @@ class OwnFolder:
         self._spark = spark
         self.path = f"{parent.rstrip('/')}/{label}-{uuid4().hex}"
 
-    def remove(self) -> None:
-        """Remove the folder now."""
-        system, location = _resolve(self._spark, self.path)
+    def remove(self, child: str = "") -> None:
+        """Remove the folder now, or only one ``child`` of it."""
+        system, location = _resolve(self._spark, f"{self.path}/{child}")
         system.delete(location, True)
 
     def remove_at_exit(self) -> None:

@@ -1,23 +1,37 @@
 """Parquet tables that a job keeps up to date and publishes together.
 
-A job writes only the rows it changes, each time into a new folder, and then publishes a small
-manifest that lists the folders of every table. Nothing is overwritten, so a job that stops halfway
+A job writes only the rows it changes, each time into a new *piece*, and then publishes a small
+manifest that lists the pieces of every table. Nothing is overwritten, so a job that stops halfway
 leaves the previous version readable and can simply be run again.
+
+Pieces are partitioned into *buckets* by the hash of a table's first key. Looking up some keys reads
+only their buckets, and a bucket is compacted only when its own changes have piled up.
 """
 
 import json
+import math
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
-from functools import reduce
-from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kithgraph.settings import COMPACT_AFTER
+from kithgraph.functions.ids import hash_bucket
+from kithgraph.settings import BUCKET_BYTES, COMPACT_AFTER
 from kithgraph.sources import files
+from kithgraph.sources.sizes import input_bytes
+
+# For each piece, the bytes of every bucket that is still in use, by the name of its folder.
+Pieces = dict[str, dict[str, int]]
+
+# Changes are merged into their base once it is at most this many times their size.
+BASE_TO_CHANGES = 4
+
+# The pieces that this run wrote, by path. No others are ever removed.
+_own_pieces: dict[str, files.OwnFolder] = {}
 
 
 @dataclass(frozen=True)
@@ -35,16 +49,52 @@ class Table:
             *(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in fields)
         )
 
+    def bucket(self, buckets: int) -> Column:
+        """Which of so many buckets a row belongs to."""
+        if buckets == 1:
+            return F.lit(0)
+        key = StructType.fromDDL(self.schema)[self.keys[0]]
+        return hash_bucket(buckets, F.col(key.name).cast(key.dataType))
+
 
 @dataclass
 class _Listing:
-    """What the manifest says about a table. Each piece is a folder, and the oldest come first."""
+    """What the manifest says about a table. The oldest pieces come first."""
 
     schema: str
     keys: Sequence[str]
-    base: list[str] = field(default_factory=list)
-    changes: list[str] = field(default_factory=list)
-    appends: int = 0
+    buckets: int = 1
+    base: Pieces = field(default_factory=dict)
+    changes: Pieces = field(default_factory=dict)
+    writes: int = 0
+
+    @property
+    def change_schema(self) -> str:
+        return f"{self.schema}, _live boolean, _write long"
+
+
+def _folders(pieces: Pieces, buckets: set[str] | None = None) -> dict[str, int]:
+    """The path and the bytes of each part of some or all buckets."""
+    return {
+        f"{piece}/{bucket}": size
+        for piece, own in pieces.items()
+        for bucket, size in own.items()
+        if buckets is None or bucket in buckets
+    }
+
+
+def _bytes(pieces: Pieces, buckets: set[str] | None = None) -> int:
+    return sum(_folders(pieces, buckets).values())
+
+
+def _without(pieces: Pieces, buckets: set[str]) -> Pieces:
+    left = {piece: {b: own[b] for b in own if b not in buckets} for piece, own in pieces.items()}
+    return {piece: own for piece, own in left.items() if own}
+
+
+def _newest(table: Table, changes: DataFrame) -> DataFrame:
+    recency = F.rank().over(Window.partitionBy(*table.keys).orderBy(F.desc("_write")))
+    return changes.withColumn("_recency", recency).where("_recency = 1").drop("_recency")
 
 
 class TableStore:
@@ -55,13 +105,9 @@ class TableStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.folder = folder
+        self.folder = files.qualified(spark, folder)
         self.version = self._last_version()
-        manifest = {"batch_id": -1, "tables": {}}
-        if self.version:
-            manifest = json.loads(files.read_note(spark, self._manifest_path(self.version)))
-        self.batch_id: int = manifest["batch_id"]
-        self._listings = {name: _Listing(**entry) for name, entry in manifest["tables"].items()}
+        self.batch_id, self._listings = self._manifest(self.version)
 
     def table(self, name: str) -> Table:
         """The description of a table that has been written here."""
@@ -73,34 +119,26 @@ class TableStore:
     def read(self, table: Table, only: DataFrame | None = None) -> DataFrame:
         """The table's current rows; none if it was never written.
 
-        ``only`` holds values of some or all key columns. Other rows are dropped as they are read,
-        so if ``only`` is broadcast, looking up a few keys shuffles none of the rest.
+        ``only`` holds values of some or all key columns, and should be cheap to read twice. With
+        the first key among them, only its buckets are read. Other rows are dropped as they are
+        read, so if ``only`` is broadcast, looking up a few keys shuffles none of the rest.
         """
-
-        def wanted(rows: DataFrame) -> DataFrame:
-            if only is None:
-                return rows
-            return rows.join(only, only.columns, "left_semi").select(rows.columns)
-
+        count, buckets = self._listing(table).buckets, None
+        if only is not None and count > 1 and table.keys[0] in only.columns:
+            touched = only.select(table.bucket(count)).distinct().take(count)
+            buckets = {f"bucket={number}" for (number,) in touched}
+        return self._current(table, buckets, only)
+
+    def size(self, table: Table) -> int:
+        """The bytes of the table's files, as the manifest has them."""
         listing = self._listing(table)
-        base = wanted(self._scan(table.schema, listing.base))
-        pieces = [
-            self._scan_changes(table, piece).withColumn("_age", F.lit(age))
-            for age, piece in enumerate(reversed(listing.changes))
-        ]
-        if not pieces:
-            return base
-        changes = newest = wanted(reduce(DataFrame.unionByName, pieces))
-        if len(pieces) > 1:
-            recency = F.rank().over(Window.partitionBy(*table.keys).orderBy("_age"))
-            newest = changes.withColumn("_recency", recency).where("_recency = 1")
-        untouched = base.join(changes, list(table.keys), "left_anti")
-        return newest.where("_live").select(base.columns).unionByName(untouched)
+        return _bytes(listing.base | listing.changes)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole content, and return their written copy."""
-        piece = self._write(table, table.conform(rows))
-        self._listings[table.name] = _Listing(table.schema, table.keys, [piece])
+        listing = _Listing(table.schema, table.keys, self._buckets_for(table, input_bytes(rows)))
+        listing.base = self._write(table, listing, table.conform(rows))
+        self._listings[table.name] = listing
         return self.read(table)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -109,15 +147,16 @@ class TableStore:
         Only pieces of like size are merged, the way digits carry in counting. So the pieces stay
         few, and a long history is not rewritten for the sake of its latest rows.
         """
-        listing, piece = self._listing(table), self._write(table, table.conform(rows))
-        listing.base.append(piece)
-        listing.appends += 1
-        carried, alike = listing.appends, COMPACT_AFTER.get(self.spark) + 1
-        while carried % alike == 0:
-            merged = self._write(table, self._scan(table.schema, listing.base[-alike:]))
-            listing.base[-alike:] = [merged]
+        listing = self._listing(table)
+        written = self._write(table, listing, table.conform(rows))
+        listing.base |= written
+        listing.writes += len(written)
+        carried, alike = listing.writes, COMPACT_AFTER.get(self.spark) + 1
+        while written and carried % alike == 0:
+            latest = {piece: listing.base.pop(piece) for piece in list(listing.base)[-alike:]}
+            listing.base |= self._write(table, listing, self._scan(table.schema, latest))
             carried //= alike
-        return self._scan(table.schema, [piece])
+        return self._scan(table.schema, written)
 
     def upsert(self, table: Table, rows: DataFrame, cleared: DataFrame | None = None) -> DataFrame:
         """Put ``rows`` in place of all stored rows with their keys, and return their written copy.
@@ -128,11 +167,21 @@ class TableStore:
         if cleared is not None:
             removals = cleared.selectExpr(*table.keys, "false AS _live")
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        listing, piece = self._listing(table), self._write(table, changes)
-        listing.changes.append(piece)
-        if len(listing.changes) > COMPACT_AFTER.get(self.spark):
-            self.replace(table, self.read(table))
-        return self._scan_changes(table, piece).where("_live").drop("_live")
+        listing = self._listing(table)
+        listing.writes += 1
+        numbered = changes.withColumn("_write", F.lit(listing.writes).cast("long"))
+        written = self._write(table, listing, numbered)
+        listing.changes |= written
+        piled = Counter(bucket for own in listing.changes.values() for bucket in own)
+        limit = COMPACT_AFTER.get(self.spark)
+        if crowded := {bucket for bucket, pieces in piled.items() if pieces > limit}:
+            self._tidy(table, crowded)
+        return self._scan(listing.change_schema, written).where("_live").drop("_live", "_write")
+
+    def compact(self, table: Table) -> None:
+        """Rewrite the buckets that have changes, so that they hold no replaced or removed rows."""
+        changes = self._listing(table).changes
+        self._merge_into_base(table, {bucket for own in changes.values() for bucket in own})
 
     def publish(self, batch_id: int | None = None) -> None:
         """Make every write so far visible at once, noting the stream batch that it completes."""
@@ -143,12 +192,84 @@ class TableStore:
         files.write_note(self.spark, self._manifest_path(self.version + 1), json.dumps(manifest))
         self.version += 1
 
+    def expire(self, versions: int = 1) -> list[str]:
+        """Let go of the data that only versions before the last so many need.
+
+        What this run wrote is removed. What earlier runs wrote is left to the folder's owner: its
+        paths are returned, and are safe to remove once nobody reads the older versions.
+        """
+        published = range(max(self.version - versions, 0) + 1, self.version + 1)
+        kept = [self._listings, *(self._manifest(version)[1] for version in published)]
+        pieces = (listing.base | listing.changes for tables in kept for listing in tables.values())
+        needed = {folder for own in pieces for folder in _folders(own)}
+        foreign = []
+        for folder in sorted(set(files.matching(self.spark, self.folder, "*/*/bucket=*")) - needed):
+            piece, _, bucket = f"{self.folder}/{folder}".rpartition("/")
+            if piece not in _own_pieces:
+                foreign.append(f"{piece}/{bucket}")
+            elif len(files.matching(self.spark, piece, "bucket=*")) > 1:
+                _own_pieces[piece].remove(bucket)
+            else:
+                _own_pieces.pop(piece).remove()
+        return foreign
+
+    def _current(
+        self, table: Table, buckets: set[str] | None, only: DataFrame | None = None
+    ) -> DataFrame:
+        def wanted(schema: str, pieces: Pieces) -> DataFrame:
+            rows = self._scan(schema, pieces, buckets)
+            if only is None:
+                return rows
+            return rows.join(only, only.columns, "left_semi").select(rows.columns)
+
+        listing = self._listing(table)
+        base = wanted(table.schema, listing.base)
+        if not _folders(listing.changes, buckets):
+            return base
+        changes = wanted(listing.change_schema, listing.changes)
+        newest = _newest(table, changes) if len(listing.changes) > 1 else changes
+        untouched = base.join(changes, list(table.keys), "left_anti")
+        return newest.where("_live").select(base.columns).unionByName(untouched)
+
+    def _tidy(self, table: Table, buckets: set[str]) -> None:
+        """Merge the changes of some buckets: with each other while they are small beside the base.
+
+        A table that has outgrown its buckets twice over is dealt anew.
+        """
+        listing = self._listing(table)
+        if BASE_TO_CHANGES * _bytes(listing.changes, buckets) < _bytes(listing.base, buckets):
+            changes = self._scan(listing.change_schema, listing.changes, buckets)
+            merged = self._write(table, listing, _newest(table, changes))
+            listing.changes = _without(listing.changes, buckets) | merged
+        elif self._buckets_for(table, self.size(table)) >= 2 * listing.buckets:
+            self.replace(table, self.read(table))
+        else:
+            self._merge_into_base(table, buckets)
+
+    def _merge_into_base(self, table: Table, buckets: set[str]) -> None:
+        listing = self._listing(table)
+        merged = self._write(table, listing, self._current(table, buckets))
+        listing.base = _without(listing.base, buckets) | merged
+        listing.changes = _without(listing.changes, buckets)
+
+    def _buckets_for(self, table: Table, size: int) -> int:
+        most = int(self.spark.conf.get("spark.sql.shuffle.partitions")) if table.keys else 1
+        return max(1, min(most, math.ceil(size / BUCKET_BYTES.get(self.spark))))
+
     def _listing(self, table: Table) -> _Listing:
         return self._listings.setdefault(table.name, _Listing(table.schema, table.keys))
 
     def _manifest_path(self, version: int) -> str:
         return f"{self.folder}/_versions/{version:010d}.json"
 
+    def _manifest(self, version: int) -> tuple[int, dict[str, _Listing]]:
+        """The last batch and the tables of a version; version 0 has neither."""
+        if not version:
+            return -1, {}
+        manifest = json.loads(files.read_note(self.spark, self._manifest_path(version)))
+        listings = {name: _Listing(**entry) for name, entry in manifest["tables"].items()}
+        return manifest["batch_id"], listings
+
     def _last_version(self) -> int:
         """Versions count from 1 without gaps, so bisection finds the last without a listing."""
 
@@ -160,14 +281,24 @@ class TableStore:
             beyond *= 2
         return bisect_left(range(1, beyond), True, key=is_missing)
 
-    def _scan(self, schema: str, pieces: list[str]) -> DataFrame:
-        rows = self.spark.read.schema(schema).parquet(*(f"{self.folder}/{p}" for p in pieces))
-        return rows if pieces else rows.limit(0)
-
-    def _scan_changes(self, table: Table, piece: str) -> DataFrame:
-        return self._scan(f"{table.schema}, _live boolean", [piece])
-
-    def _write(self, table: Table, rows: DataFrame) -> str:
-        piece = f"{table.name}/{self.version + 1:010d}-{uuid4().hex}"
-        rows.write.parquet(f"{self.folder}/{piece}")
-        return piece
+    def _scan(self, schema: str, pieces: Pieces, buckets: set[str] | None = None) -> DataFrame:
+        paths = [f"{self.folder}/{folder}" for folder in _folders(pieces, buckets)]
+        rows = self.spark.read.schema(schema).parquet(*paths)
+        return rows if paths else rows.limit(0)
+
+    def _write(self, table: Table, listing: _Listing, rows: DataFrame) -> Pieces:
+        """Write one piece, unless there are no rows."""
+        parent = f"{self.folder}/{table.name}"
+        piece = files.OwnFolder(self.spark, parent, f"{self.version + 1:010d}")
+        dealt = rows.withColumn("bucket", table.bucket(listing.buckets))
+        if listing.buckets > 1:
+            # Unlike a repartition, this splits the bucket of a hub over several tasks.
+            dealt = dealt.hint("rebalance", "bucket")
+        dealt.write.partitionBy("bucket").parquet(piece.path)
+        written = files.matching(self.spark, piece.path, "bucket=*")
+        if not written:
+            piece.remove()
+            return {}
+        _own_pieces[piece.path] = piece
+        sizes = {bucket: files.size(self.spark, f"{piece.path}/{bucket}") for bucket in written}
+        return {piece.path.removeprefix(f"{self.folder}/"): sizes}

@@ -24,9 +24,18 @@ CRAMPED_SETTINGS = {
     settings.BROADCAST_ROWS.key: 3,
     settings.RECOUNT_PERCENT.key: 10_000,
     settings.COMPACT_AFTER.key: 2,
+    settings.BUCKET_BYTES.key: 1,
+    settings.KEPT_VERSIONS.key: 1,
 }
 
 
+def supplied(name: str) -> str:
+    """One of the data folders below ``TEST_DATA_DIR``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     """A session with default tuning, in a time zone that exposes any reliance on it."""
@@ -63,19 +72,25 @@ def either_session(request: pytest.FixtureRequest) -> SparkSession:
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """The supplied tables with some 250 users."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return supplied("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
     """The supplied tables with some 2,500 users: enough to judge estimates and models."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return supplied("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
     """The supplied tables with some 25,000 users."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return supplied("sf0.1")
+
+
+@pytest.fixture(scope="session")
+def dirty_dir() -> str | None:
+    """The supplied tables with nulls, repeated rows and repeated keys, if they are there."""
+    return supplied("odd") if Path(supplied("odd")).exists() else None
 
 
 @pytest.fixture(scope="session")

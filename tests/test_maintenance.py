@@ -1,11 +1,15 @@
 """Merges do not depend on batches, order, repeats or stops; repairs write what they report."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
-from kithgraph import Tables
+from kithgraph import Tables, settings
 from kithgraph.jobs import lists, profiles, repair
 from kithgraph.plans import maintenance
 from kithgraph.plans import sql_parts as sql
+from kithgraph.sources import store as stores
 from kithgraph.sources.store import TableStore
 from kithgraph.sources.tables import SCHEMAS
 from tests.network import START
@@ -69,6 +73,58 @@ def test_profile_updates_merge_out_of_order_and_twice(spark, odd_dir, tmp_path):
     assert set(rows_of(deleted.select("first_name", "address", "zipcode"))) == {(None, None, None)}
 
 
+def test_single_events_read_and_rewrite_only_the_buckets_they_need(spark, tmp_path, monkeypatch):
+    session, folder = spark.newSession(), str(tmp_path)
+    tuning = {settings.BUCKET_BYTES: 1, settings.COMPACT_AFTER: 1, settings.RECOUNT_PERCENT: 10_000}
+    for setting, value in tuning.items():
+        session.conf.set(setting.key, value)
+    couples = graph_of(session, befriend((user, user + 1) for user in range(0, 200, 2))).source
+
+    def refresh(number, kind):
+        log = frame_of(session, [(number, 0, 0, kind, START, START)], SCHEMAS["friend_events"])
+        return rows_of(lists.refresh_counts(couples, log, folder))
+
+    assert refresh(1, "add") == [(0, 0, None, 0), (0, 1, 0, 1)]
+    before, read, scan = set(tmp_path.glob("*/*/bucket=*")), set(), TableStore._scan
+
+    def watched_scan(*arguments):
+        rows = scan(*arguments)
+        read.update(Path(file).parent.name for file in rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(TableStore, "_scan", watched_scan)
+    assert refresh(2, "remove") == [(0, 0, 0, None), (0, 1, 1, 0)]
+    written = {path.name for path in set(tmp_path.glob("*/*/bucket=*")) - before}
+    assert len({path.name for path in before}) == 8
+    assert len(written) == 1 and len(read) <= 2
+
+
+@pytest.mark.parametrize("same_run", [True, False])
+def test_a_deleted_profile_leaves_the_disk_or_is_named(cramped, tmp_path, monkeypatch, same_run):
+    # Made-up people, known by their first names alone.
+    people = [(user, f"Name{user}", *[""] * 8) for user in range(9)]
+    deletion = (1, 4, True, "Name4", *[""] * 8, START, START)
+    profiles.merge_updates(
+        frame_of(cramped, people, SCHEMAS["user_profiles"]),
+        frame_of(cramped, [deletion], SCHEMAS["profile_updates"]),
+        str(tmp_path),
+    )
+    if not same_run:
+        monkeypatch.setattr(stores, "_own_pieces", {})
+    store = TableStore(cramped, str(tmp_path))
+    store.compact(profiles.PROFILES)
+    store.publish()
+
+    def holders():
+        names = {f: pq.read_table(f)["first_name"].to_pylist() for f in tmp_path.rglob("*.parquet")}
+        return {f"file:{file.parent}" for file, own in names.items() if "Name4" in own}
+
+    assert store.expire(versions=2) == [] and holders()
+    left_to_the_owner = store.expire()
+    assert holders() <= set(left_to_the_owner) and bool(holders()) != same_run
+    assert profiles.current_profiles(TableStore(cramped, str(tmp_path))).count() == 8
+
+
 def test_recounting_only_the_affected_pairs_equals_a_full_recount(spark, odd_dir, tmp_path):
     session = spark.newSession()
     session.conf.set(lists.RECOUNT_PERCENT.key, 10_000)

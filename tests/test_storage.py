@@ -60,6 +60,18 @@ def test_a_table_follows_its_changes_through_versions_and_compaction(either_sess
     assert rows_of(store.read(NOTES, only=either_session.range(2, 4))) == [(3, "e")]
 
 
+def test_small_changes_are_merged_without_rewriting_a_large_base(cramped, tmp_path):
+    store = TableStore(cramped, str(tmp_path))
+    notes = cramped.range(9000).selectExpr("id", "md5(string(id)) AS note")
+    base = set(store.replace(NOTES, notes).inputFiles())
+    for note in "abcde":
+        store.upsert(NOTES, frame_of(cramped, [(7, note)], NOTES.schema), cramped.range(20, 30))
+    assert base < set(store.read(NOTES).inputFiles())
+    assert len({Path(file).parents[1] for file in store.read(NOTES).inputFiles()}) == 2
+    assert store.read(NOTES).count() == 8990
+    assert rows_of(store.read(NOTES, only=cramped.range(7, 8))) == [(7, "e")]
+
+
 def test_appended_pieces_are_merged_without_rewriting_the_oldest(cramped, tmp_path):
     def append_notes(keys):
         for key in keys:
