@@ -8,6 +8,7 @@ from kithgraph.operators.layouts import joined_ids_text, keyed_by_user
 from kithgraph.operators.lists import pack_lists
 from kithgraph.operators.parsing import parse_lists, parse_profiles
 from kithgraph.sources.files import check_paths
+from kithgraph.sources.scratch import materialize_if_large
 from kithgraph.sources.tables import write_table
 from kithgraph.sources.text import (
     read_keyed_text,
@@ -31,17 +32,18 @@ def load_adjacency(
     one list is too long for one row.
     """
     check_paths(spark, [adjacency_path], [output])
-    lists = parse_lists(read_lines(spark, adjacency_path), strict)
+    lists = materialize_if_large(parse_lists(read_lines(spark, adjacency_path), strict))
     return write_table(pack_lists(lists, split_long_lists), output)
 
 
-def export_adjacency(friend_lists: DataFrame, output: str) -> None:
+def export_adjacency(friend_lists: DataFrame, output: str, split_long_lists: bool = False) -> None:
     """Write stored lists as adjacency text, so that the text reports can run on current data.
 
-    A very long list takes several lines, and a user who lists nobody takes none.
+    A user who lists nobody takes no line, and any other takes one, unless ``split_long_lists``
+    spreads a very long list over several.
     """
     check_paths(friend_lists.sparkSession, [], [output])
-    lists = pack_lists(friend_lists, split_long_lists=True).where("size(friends) > 0")
+    lists = pack_lists(friend_lists, split_long_lists).where("size(friends) > 0")
     write_keyed_text(keyed_by_user(lists, joined_ids_text("friends")), output, order_by=None)
 
 

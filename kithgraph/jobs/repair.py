@@ -55,12 +55,16 @@ def _purge_report(entries: DataFrame, erased: DataFrame, profiles: DataFrame) ->
 
 
 def purge_deleted(
-    friend_lists: DataFrame, profiles: DataFrame, updates: DataFrame, output: str
+    friend_lists: DataFrame,
+    profiles: DataFrame,
+    updates: DataFrame,
+    output: str,
+    split_long_lists: bool = False,
 ) -> DataFrame:
     """Write both tables to the folder ``output`` without the users whose last update is a delete.
 
     Returns ``(user_id, is_erased, had_profile, removed_count, remaining_count)`` for each erased
-    user and each user whose list held one.
+    user and each user whose list held one. Each list is one row, unless ``split_long_lists``.
     """
     graph = FriendGraph(friend_lists)
     check_paths(graph.spark, [], [output])
@@ -71,7 +75,7 @@ def purge_deleted(
     purged = Tables(graph.spark, output)
     remaining = union_all([entries.where("is_gone IS NULL").select(ENTRY), graph.owners.distinct()])
     kept = graph.hot.join(remaining, erased.lookup, "user_id", "left_anti")
-    write_table(pack_lists(kept, split_long_lists=True), purged.path("friend_lists"))
+    write_table(pack_lists(kept, split_long_lists), purged.path("friend_lists"))
     write_table(profiles.join(erased.lookup, "user_id", "left_anti"), purged.path("user_profiles"))
     check_erased(purged, erased.lookup)
     return _purge_report(entries, erased.rows, profiles)

@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 from kithgraph.sources.scratch import materialize, save
 from kithgraph.sources.tables import LINE_SCHEMA
 
+BYTE_ORDER_MARK = "\ufeff"
 
-def _is_line_table(path: str) -> bool:
+
+def is_line_table(path: str) -> bool:
+    """Whether ``path`` names captured lines, and not plain text."""
     return path.rstrip("/").endswith(".parquet")
 
 
@@ -34,14 +37,14 @@ def _read_placed_text(spark: SparkSession, path: str) -> DataFrame:
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One ``raw_line`` per line."""
-    if _is_line_table(path):
+    if is_line_table(path):
         return _read_line_table(spark, path).select("raw_line")
     return spark.read.text(path).selectExpr("value AS raw_line")
 
 
 def read_ordered_lines(spark: SparkSession, path: str) -> DataFrame:
     """``(position, raw_line)``, where positions sort as the lines do with files in name order."""
-    if _is_line_table(path):
+    if is_line_table(path):
         return _read_line_table(spark, path).selectExpr("line_no AS position", "raw_line")
     position = "struct(file_path, file_block_start, place) AS position"
     return _read_placed_text(spark, path).selectExpr(position, "raw_line")
@@ -52,7 +55,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 
     The text is never sorted: only one row per file split passes through the running total.
     """
-    if _is_line_table(path):
+    if is_line_table(path):
         return _read_line_table(spark, path)
     split = ["file_path", "file_block_start"]
     lines = materialize(_read_placed_text(spark, path))
@@ -95,4 +98,9 @@ def write_keyed_text(
         rows = rows.repartition(1)
     if order_by is not None:
         rows = rows.sortWithinPartitions(*order_by) if single_file else rows.orderBy(*order_by)
-    rows.select(keyed_line()).write.mode("errorifexists").text(path)
+    # Readers drop one byte order mark from the start of a file, so a line that opens a file with a
+    # mark of its own gets another. The low 33 bits of a row's id count the rows of its file.
+    opens_file = F.monotonically_increasing_id() % (1 << 33) == 0
+    needs_mark = opens_file & F.col("result_key").startswith(BYTE_ORDER_MARK)
+    line = F.concat(F.when(needs_mark, BYTE_ORDER_MARK).otherwise(""), keyed_line())
+    rows.select(line).write.mode("errorifexists").option("maxRecordsPerFile", 0).text(path)

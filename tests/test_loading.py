@@ -11,6 +11,7 @@ from kithgraph.functions.ids import parse_id, parse_id_list
 from kithgraph.jobs import loading
 from kithgraph.operators.profiles import ages, with_birth_dates
 from kithgraph.sources.text import read_numbered_lines
+from tests.network import write_table
 from tests.support import frame_of, lines_in, rows_of
 
 IDS = {
@@ -80,7 +81,9 @@ def test_strict_loading_lets_empty_tokens_and_friendless_users_pass(spark, tmp_p
 
 def test_a_long_list_survives_being_split_exported_and_loaded(cramped, tmp_path):
     lists = frame_of(cramped, [(0, list(range(200)))], "user_id long, friends array<long>")
-    loading.export_adjacency(lists, f"{tmp_path}/text")
+    loading.export_adjacency(lists, f"{tmp_path}/whole")
+    assert len(lines_in(tmp_path / "whole")) == 1
+    loading.export_adjacency(lists, f"{tmp_path}/text", split_long_lists=True)
     assert max(line.count(",") for line in lines_in(tmp_path / "text")) < 20
     loaded = loading.load_adjacency(cramped, f"{tmp_path}/text", f"{tmp_path}/out")
     assert rows_of(loaded) == rows_of(lists)
@@ -130,6 +133,17 @@ def test_keyed_text_is_rewritten_in_byte_order(spark, tmp_path, single_file):
     assert (len(list((tmp_path / "out").glob("part-*"))) == 1) == single_file
 
 
+@pytest.mark.parametrize("single_file", [False, True])
+def test_a_key_keeps_a_byte_order_mark_at_the_start_of_any_file(spark, tmp_path, single_file):
+    rows = [(f"\ufeff{number}", "value") for number in range(10, 40)]
+    lines = [(number, "a.txt", "\t".join(row)) for number, row in enumerate(rows)]
+    write_table(tmp_path / "in.parquet", "adjacency_lines", lines)
+    many_files = spark.newSession()
+    many_files.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    paths = f"{tmp_path}/in.parquet", f"{tmp_path}/out"
+    assert rows_of(loading.sort_keyed_text(many_files, *paths, single_file)) == rows
+
+
 def test_a_key_with_a_third_of_the_lines_is_sorted_by_several_tasks(spark, tmp_path):
     lines = [f"{number}\tx" if number % 3 else "5\tcopy" for number in range(3000)]
     (tmp_path / "in.txt").write_text("\n".join(lines))
