@@ -9,7 +9,8 @@ from kithgraph.functions.ids import ENTRY, PAIR, ordered_pair
 from kithgraph.operators.frames import sum_by, union_all
 from kithgraph.operators.logs import is_add, is_remove
 from kithgraph.operators.ranking import top_per_group
-from kithgraph.sources.scratch import Saved, save
+from kithgraph.operators.skew import skew_join
+from kithgraph.sources.scratch import Saved, materialize_if_large, save
 from kithgraph.sources.store import Table, TableStore
 from kithgraph.sources.tables import SCHEMAS
 from kithgraph.streaming.job import StreamJob
@@ -26,15 +27,19 @@ ADDS = Table(
     "event_id long, user_a long, user_b long, user_id long, friend_id long, "
     "event_time timestamp, event_day date",
 )
-# A pair has one row for each batch that brought it new matches.
 ADD_BACKS = Table(
-    "add_backs", "user_a long, user_b long, first_matched_at timestamp, match_count long"
+    "add_backs",
+    "user_a long, user_b long, first_matched_at timestamp, match_count long",
+    keys=("user_a", "user_b"),
 )
 BURSTS = Table(
     "bursts",
     "user_id long, started_at timestamp, ended_at timestamp, add_count long, target_count long",
     keys=("user_id", "started_at"),
 )
+DAILY_ADDS = Table(
+    "daily_adds", "friend_id long, user_id long, day int", keys=("friend_id", "user_id", "day")
+)
 TRENDING = Table("trending", "window_start timestamp, place int, friend_id long, adder_count long")
 
 
@@ -114,12 +119,13 @@ class AddBacks(_AddHistoryJob):
             return
         earlier = self._adds_since(store, pairs, pairs.totals["earliest"] - micros(self.within))
         adds = self._keep_new(store, batch, earlier)
-        store.append(ADD_BACKS, add_backs(adds, earlier, self.within))
-
-    def result(self) -> DataFrame:
-        """One row per pair, over all batches so far."""
-        first = F.min("first_matched_at").alias("first_matched_at")
-        return super().result().groupBy(PAIR).agg(first, F.sum("match_count").alias("match_count"))
+        matches = save(add_backs(adds, earlier, self.within))
+        known = store.read(ADD_BACKS, only=matches.lookup.select(PAIR))
+        totals = known.unionByName(matches.rows).groupBy(PAIR).agg(
+            F.min("first_matched_at").alias("first_matched_at"),
+            F.sum("match_count").alias("match_count"),
+        )
+        store.upsert(ADD_BACKS, totals)
 
 
 class AddBursts(_AddHistoryJob):
@@ -151,32 +157,50 @@ class AddBursts(_AddHistoryJob):
 
 
 class TrendingUsers(StreamJob):
-    """Keeps the users added by the most people in each week that starts at a UTC midnight."""
+    """Keeps the users added by the most people in each week that starts at a UTC midnight.
+
+    Who added whom is stored once per day, so the job needs no streaming state. A batch recounts
+    only the users whom it adds, in the weeks that hold those adds.
+    """
 
     source = "friend_events"
     output = TRENDING
     places = 10
+    days = 7
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return (
-            stream.where(is_add())
-            .where("user_id != friend_id")
-            .select(F.window("event_time", "7 days", "1 day"), *ENTRY)
-            .distinct()
-            .groupBy("window", "friend_id")
-            .agg(F.count("*").alias("adder_count"))
-            .selectExpr("window.start AS window_start", "friend_id", "adder_count")
-        )
+        adds = stream.where(is_add()).where("user_id != friend_id")
+        return adds.select("friend_id", "user_id", F.unix_date(utc_day("event_time")).alias("day"))
 
     def update(self, store: TableStore, batch: DataFrame) -> None:
         """Counts never fall, so only the old leaders and the best who just rose can lead now."""
+        adds = store.upsert(DAILY_ADDS, batch.distinct())
+        span = F.min("day").alias("first"), F.max("day").alias("last")
+        targets = save(adds.groupBy("friend_id").agg(*span), first=F.min("first"))
+        if not targets.count:
+            return
         contenders = (
-            union_all([store.read(TRENDING), self._leaders(batch)])
+            union_all([store.read(TRENDING), self._leaders(self._recount(store, targets))])
             .groupBy("window_start", "friend_id")
             .agg(F.max("adder_count").alias("adder_count"))
         )
         store.replace(TRENDING, self._leaders(contenders))
 
+    def _recount(self, store: TableStore, targets: Saved) -> DataFrame:
+        """The adders of each target in the weeks that hold any day from its first to its last."""
+        reach = self.days - 1
+        stored = store.read(DAILY_ADDS, only=targets.lookup.select("friend_id"))
+        recent = stored.where(F.col("day") >= targets.totals["first"] - reach)
+        weeks = f"sequence(greatest(day, first) - {reach}, least(day, last))"
+        return (
+            skew_join(materialize_if_large(recent), targets.lookup, "friend_id")
+            .where(f"day BETWEEN first - {reach} AND last + {reach}")
+            .withColumn("start", F.expr(f"explode({weeks})"))
+            .withColumn("window_start", F.timestamp_micros(F.col("start") * micros(DAY)))
+            .groupBy("window_start", "friend_id")
+            .agg(F.count_distinct("user_id").alias("adder_count"))
+        )
+
     def _leaders(self, counts: DataFrame) -> DataFrame:
         order = [F.desc("adder_count"), "friend_id"]
         return top_per_group(counts, ["window_start"], order, self.places)

@@ -5,16 +5,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kithgraph.functions.ids import PAIR, ordered_pair
+from kithgraph.functions.ids import ENTRY, PAIR, ordered_pair
 from kithgraph.jobs import lists
 from kithgraph.operators.frames import union_all
-from kithgraph.operators.graph import FriendGraph
+from kithgraph.operators.graph import FriendGraph, both_ways
 from kithgraph.operators.layouts import label_list_text
-from kithgraph.operators.mutual import MutualFriends
-from kithgraph.operators.profiles import ages, youngest_friends
+from kithgraph.operators.mutual import labels_by_id
+from kithgraph.operators.profiles import ages, labels, youngest_friends
 from kithgraph.operators.ranking import by_mutual_count, top_pairs, top_per_group
-from kithgraph.operators.skew import HotKeys
-from kithgraph.sources.scratch import materialize_if_large, save
+from kithgraph.operators.skew import HotKeys, skew_join
+from kithgraph.sources.scratch import materialize, materialize_if_large, save
 from kithgraph.sources.sizes import broadcast_if_few
 from kithgraph.sources.store import Table, TableStore
 from kithgraph.streaming.job import StreamJob
@@ -22,8 +22,10 @@ from kithgraph.streaming.job import StreamJob
 ANSWERS = Table(
     "answers", "request_id long, link_status string, mutual_count long, friend_labels string"
 )
+LISTED = Table("listed", "user_id long, friend_id long, length long", keys=ENTRY)
+LABELS = Table("labels", "user_id long, friend_label string", keys=("user_id",))
 TOP_PAIRS = Table("top_pairs", "place int, user_a long, user_b long, mutual_count long")
-AGES = Table("ages", "user_id long, age long")
+AGES = Table("ages", "user_id long, age long", keys=("user_id",))
 YOUNGEST_FRIENDS = Table(
     "youngest_friends",
     "user_id long, min_friend_age long, youngest_friend_id long",
@@ -32,7 +34,11 @@ YOUNGEST_FRIENDS = Table(
 
 
 class PairLookups(StreamJob):
-    """Appends one answer per request: whether two users are linked, and whom they both list."""
+    """Appends one answer per request: whether two users are linked, and whom they both list.
+
+    Lists and labels are cleaned and stored once. A batch looks up the entries of each pair's
+    shorter list, and then only those ids in the longer one, so a hub's list is never moved.
+    """
 
     source = "pair_requests"
     output = ANSWERS
@@ -41,22 +47,30 @@ class PairLookups(StreamJob):
         self, spark: SparkSession, folder: str, friend_lists: DataFrame, user_profiles: DataFrame
     ):
         super().__init__(spark, folder)
-        self._graph = FriendGraph(friend_lists)
+        self._friend_lists = friend_lists
         self._profiles = user_profiles
 
+    def seed(self, store: TableStore) -> None:
+        slices = FriendGraph(self._friend_lists).lists.rows
+        store.replace(LISTED, slices.withColumn("friend_id", F.explode("members")))
+        store.replace(LABELS, labels(self._profiles))
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.dropDuplicates(["request_id", "requested_at"]).select("request_id", *PAIR)
 
     def update(self, store: TableStore, batch: DataFrame) -> None:
         is_valid = F.expr("(user_a != user_b) IS TRUE")
         valid = batch.where(is_valid).select("request_id", *ordered_pair(*PAIR))
-        mutual = MutualFriends.of_wanted(self._graph, valid.select(PAIR).distinct())
-        per_pair = materialize_if_large(mutual.labelled(self._profiles)).select(
-            *PAIR,
-            F.expr("if(reciprocal, 'mutual', 'one_way') AS link_status"),
-            "mutual_count",
-            label_list_text("friend_labels").alias("friend_labels"),
-        )
+        linked = self._linked(store, valid.select(PAIR).distinct())
+        per_pair = materialize_if_large(
+            union_all([linked, self._common_friends(store, linked.where("reciprocal"))])
+            .groupBy(PAIR)
+            .agg(
+                F.expr("if(bool_or(reciprocal), 'mutual', 'one_way') AS link_status"),
+                F.count("friend_id").alias("mutual_count"),
+                labels_by_id().alias("friend_labels"),
+            )
+        ).withColumn("friend_labels", label_list_text("friend_labels"))
         # A long answer is written once per request, so fewer requests make its pair hot.
         demand = valid.groupBy(PAIR).count().join(per_pair, PAIR, "left")
         hot = HotKeys.find(demand, PAIR, weight="count * (1 + coalesce(mutual_count, 0))")
@@ -64,6 +78,27 @@ class PairLookups(StreamJob):
         refused = batch.where(~is_valid).withColumn("link_status", F.lit("invalid"))
         store.append(ANSWERS, union_all([answered, refused]))
 
+    @staticmethod
+    def _linked(store: TableStore, pairs: DataFrame) -> DataFrame:
+        """The linked pairs, with ``reciprocal`` and the user who has the ``shorter`` list."""
+        entries = store.read(LISTED, only=save(both_ways(pairs)).lookup)
+        shorter = F.expr("min_by(user_id, struct(length, user_id)) AS shorter")
+        is_returned = F.expr("count(*) = 2 AS reciprocal")
+        return materialize(entries.groupBy(*ordered_pair()).agg(is_returned, shorter))
+
+    @staticmethod
+    def _common_friends(store: TableStore, friends: DataFrame) -> DataFrame:
+        """``(user_a, user_b, friend_id, friend_label)``, the label null without a profile."""
+        pairs = friends.selectExpr(*PAIR, "shorter AS user_id")
+        theirs = store.read(LISTED, only=save(pairs.select("user_id").distinct()).lookup)
+        longer = "if(user_id = user_a, user_b, user_a) AS user_id"
+        probes = save(skew_join(pairs, theirs, "user_id").selectExpr(*PAIR, longer, "friend_id"))
+        found = store.read(LISTED, only=probes.lookup.select(ENTRY))
+        common = materialize(skew_join(probes.rows, found, ENTRY, "left_semi").drop("user_id"))
+        users = save(common.selectExpr("friend_id AS user_id").distinct())
+        known = store.read(LABELS, only=users.lookup).withColumnRenamed("user_id", "friend_id")
+        return skew_join(common, known, "friend_id", "left")
+
 
 class TopPairs(StreamJob):
     """Publishes the ``k`` pairs with the most common friends after every batch of events."""
@@ -78,19 +113,32 @@ class TopPairs(StreamJob):
 
     def seed(self, store: TableStore) -> None:
         lists.seed_counts(store, self._friend_lists)
-        self._rank(store, floor=0)
+        self._rank(store, store.read(lists.MUTUAL_COUNTS))
 
     def update(self, store: TableStore, batch: DataFrame) -> None:
-        """No pair below the weakest old leader can lead now, so the scan skips most files."""
+        """Unless a leader fell, only the old leaders and the changed pairs can lead now.
+
+        If one did, no pair below the weakest of them can, so the scan skips most files.
+        """
         changed = lists.apply_events_to_counts(store, batch)
         leaders = store.read(TOP_PAIRS)
-        moved = changed.join(broadcast_if_few(leaders, self._k), PAIR, "left_semi")
-        counts = union_all([leaders, moved.selectExpr("coalesce(new_count, 0) AS mutual_count")])
-        places, weakest = counts.agg(F.count("place"), F.min("mutual_count")).first()
-        self._rank(store, floor=weakest if places == self._k else 0)
-
-    def _rank(self, store: TableStore, floor: int) -> None:
-        best = top_pairs(store.read(lists.MUTUAL_COUNTS).where(f"mutual_count >= {floor}"), self._k)
+        fallen = (
+            changed.join(broadcast_if_few(leaders, self._k), PAIR, "left_semi")
+            .withColumn("mutual_count", F.expr("coalesce(new_count, -1)"))
+            .where("mutual_count < old_count")
+        )
+        falls, weakest = (
+            union_all([leaders, fallen]).agg(F.count("old_count"), F.min("mutual_count")).first()
+        )
+        if falls:
+            self._rank(store, store.read(lists.MUTUAL_COUNTS).where(f"mutual_count >= {weakest}"))
+            return
+        rivals = changed.dropna(subset="new_count").withColumnRenamed("new_count", "mutual_count")
+        highest = F.max("mutual_count").alias("mutual_count")
+        self._rank(store, union_all([leaders, rivals]).groupBy(PAIR).agg(highest))
+
+    def _rank(self, store: TableStore, counts: DataFrame) -> None:
+        best = top_pairs(counts, self._k)
         store.replace(TOP_PAIRS, top_per_group(best, [], by_mutual_count(), self._k))
 
 
@@ -119,5 +167,7 @@ class YoungestFriends(StreamJob):
 
     def update(self, store: TableStore, batch: DataFrame) -> None:
         owners = save(lists.apply_events(store, batch).select("user_id").distinct())
-        youngest = youngest_friends(lists.current_graph(store, owners), store.read(AGES))
+        graph = lists.current_graph(store, owners)
+        listed = save(graph.listed.selectExpr("friend_id AS user_id").distinct())
+        youngest = youngest_friends(graph, store.read(AGES, only=listed.lookup))
         store.upsert(YOUNGEST_FRIENDS, youngest, cleared=owners.rows)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from kithgraph.functions.ids import PAIR, ordered_pair
 from kithgraph.functions.text import normalized
@@ -10,12 +11,13 @@ from kithgraph.operators.frames import sum_by, union_all
 from kithgraph.operators.parsing import parse_lists
 from kithgraph.sources.sizes import broadcast_if_few
 from kithgraph.sources.store import Table, TableStore
+from kithgraph.sources.text import is_line_table
 from kithgraph.streaming.job import StreamJob
 
 FRIENDSHIPS = Table(
     "friendships", "user_a long, user_b long, confirmed_line_no long", keys=("user_a", "user_b")
 )
-FIRST_STATES = Table("first_states", "user_id long, first_state string")
+FIRST_STATES = Table("first_states", "user_id long, first_state string", keys=("user_id",))
 RESIDENTS = Table(
     "residents", "state string, residents_before long, residents_now long, moved_in long"
 )
@@ -27,6 +29,15 @@ class FriendshipIngest(StreamJob):
     source = "adjacency_lines"
     output = FRIENDSHIPS
 
+    def read(self, reader: DataStreamReader, path: str) -> DataFrame:
+        """Captured lines if ``path`` ends in ``.parquet``, and else plain adjacency text.
+
+        Text files that land one by one have no common numbering, so their line numbers are null.
+        """
+        if is_line_table(path):
+            return super().read(reader, path)
+        return reader.text(path).selectExpr("bigint(NULL) AS line_no", "value AS raw_line")
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
             parse_lists(stream)
@@ -36,8 +47,9 @@ class FriendshipIngest(StreamJob):
             .agg(
                 F.expr("min(line_no) FILTER (WHERE user_id < friend_id) AS a_line"),
                 F.expr("min(line_no) FILTER (WHERE user_id > friend_id) AS b_line"),
+                F.expr("min(user_id) != max(user_id) AS by_both"),
             )
-            .where("a_line IS NOT NULL AND b_line IS NOT NULL")
+            .where("by_both")
             .selectExpr(*PAIR, "greatest(a_line, b_line) AS confirmed_line_no")
         )
 

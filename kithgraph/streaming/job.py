@@ -11,8 +11,9 @@ from contextlib import contextmanager
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from kithgraph.settings import KEPT_VERSIONS
 from kithgraph.sources import files
 from kithgraph.sources.scratch import materialize, scratch_scope
 from kithgraph.sources.store import Table, TableStore
@@ -50,14 +51,12 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key)
 
 
-def read_stream(spark: SparkSession, table: str, path: str, files_per_batch: int) -> DataFrame:
-    """The Parquet files that arrive in a folder, or one given file, in the schema of ``table``."""
-    if files.is_file(spark, path):
-        # A file stream takes a folder or a pattern, so one file is named by a pattern of one.
-        folder, _, name = files.qualified(spark, path).rpartition("/")
-        path = f"{folder}/{{{name}}}"
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+def _followable(spark: SparkSession, path: str) -> str:
+    """A file stream takes a folder or a pattern, so one file is named by a pattern of one."""
+    if not files.is_file(spark, path):
+        return path
+    folder, _, name = files.qualified(spark, path).rpartition("/")
+    return f"{folder}/{{{name[0]}}}{name[1:]}"
 
 
 class StreamJob(ABC):
@@ -81,6 +80,10 @@ class StreamJob(ABC):
     def seed(self, store: TableStore) -> None:
         """Write what the tables hold before the first batch. By default they start empty."""
 
+    def read(self, reader: DataStreamReader, path: str) -> DataFrame:
+        """The rows of the files that arrive in ``path``. By default these are Parquet files."""
+        return reader.schema(SCHEMAS[self.source]).parquet(path)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming query whose new and changed rows make up each batch. By default the log."""
         return stream
@@ -112,7 +115,8 @@ class StreamJob(ABC):
                 then forgets what is older and may ignore older rows. Without a horizon, every row
                 counts however late it comes.
         """
-        stream = read_stream(self.spark, self.source, path, files_per_batch)
+        reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        stream = self.read(reader, _followable(self.spark, path))
         if horizon is not None:
             if self.source not in EVENT_TIMES:
                 raise ValueError(f"{self.source} has no time to which a horizon could apply")
@@ -149,3 +153,6 @@ class StreamJob(ABC):
             if batch_id > store.batch_id:
                 self.update(store, rows)
                 store.publish(batch_id)
+        versions = KEPT_VERSIONS.get(self.spark)
+        if store.version % versions == 0:
+            store.expire(versions)

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from kithgraph import Tables
 from kithgraph.plans import streams
 from kithgraph.plans.common import AS_OF
+from kithgraph.settings import BUCKET_BYTES, COMPACT_AFTER, KEPT_VERSIONS
 from kithgraph.streaming import activity, friends, ingest
 from tests.network import START, odd_tables, write_table
 from tests.support import assert_same_table, befriend, graph_of, rows_of, run_sql, selected, started
@@ -55,11 +56,13 @@ def survivors(request, spark, odd_dir, tmp_path_factory):
     """Each job after three files out of order, two crashes and a restart for each step."""
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", 2)
+    for setting in (BUCKET_BYTES, COMPACT_AFTER, KEPT_VERSIONS):
+        session.conf.set(setting.key, 1)
     tables, root = Tables(session, odd_dir), tmp_path_factory.mktemp("streams")
 
     def run(job_type):
         folder = root / job_type.__name__
-        inbox, log = folder / "inbox", odd_tables()[job_type.source]
+        inbox, log = folder / "inbox.parquet", odd_tables()[job_type.source]
         stored = [tables[name] for name in JOBS[job_type][0]]
         options = {"as_of": AS_OF} if job_type is friends.YoungestFriends else {}
 
@@ -80,9 +83,10 @@ def survivors(request, spark, odd_dir, tmp_path_factory):
 
 
 @pytest.mark.parametrize("job_type", JOBS)
-def test_batches_and_crashes_do_not_change_the_result(survivors, odd_dir, job_type):
-    job = survivors[job_type].result()
-    assert_same_table(job.result().toArrow(), run_sql(JOBS[job_type][1], odd_dir))
+def test_batches_and_crashes_do_not_change_the_stored_table(survivors, odd_dir, job_type):
+    store = survivors[job_type].result().store()
+    stored = store.read(store.table(job_type.output.name))
+    assert_same_table(stored.toArrow(), run_sql(JOBS[job_type][1], odd_dir))
 
 
 @pytest.mark.parametrize("job_type", [activity.HourlyActivity])
@@ -133,9 +137,30 @@ def test_a_horizon_lets_go_of_older_state_and_rows(cramped, tmp_path):
     assert rows_of(job.result().select("add_count", "active_users")) == [(1, 1)] * 3
 
 
-@pytest.mark.parametrize(
-    "stateful", [activity.HourlyActivity, activity.TrendingUsers, friends.PairLookups]
-)
+def test_trends_keep_a_row_per_day_and_no_state_and_count_a_very_late_add(spark, tmp_path):
+    job = activity.TrendingUsers(spark, str(tmp_path))
+    days = [START + timedelta(days=number) for number in range(99)]
+    on_time = [(number, 1, 9, "add", days[n], days[n]) for number, n in enumerate([0, 0, 3, 90])]
+    for number, events in enumerate([on_time, [(9, 2, 9, "add", days[8], days[98])]]):
+        write_table(tmp_path / "inbox" / f"{number}.parquet", job.source, events)
+        query = job.start(f"{tmp_path}/inbox")
+        query.awaitTermination()
+    assert query.lastProgress.stateOperators == []
+    assert job.store().read(activity.DAILY_ADDS).count() == 4
+    counts = [row.adder_count for row in job.result().orderBy("window_start").collect()]
+    assert counts == [1] * 8 + [2] * 2 + [1] * 12
+
+
+def test_friendships_are_found_across_text_files_as_they_land(spark, tmp_path):
+    job, inbox = ingest.FriendshipIngest(spark, f"{tmp_path}/job"), tmp_path / "inbox"
+    inbox.mkdir()
+    (inbox / "b.txt").write_text("user\tfriends\n1\t2,3,x\n2\t1\n")
+    assert rows_of(job.catch_up(str(inbox))) == [(1, 2, None)]
+    (inbox / "a.txt").write_text("3\t1,2,3\n2\t1\n")
+    assert rows_of(job.catch_up(str(inbox))) == [(1, 2, None), (1, 3, None)]
+
+
+@pytest.mark.parametrize("stateful", [activity.HourlyActivity, friends.PairLookups])
 def test_a_horizon_bounds_every_piece_of_state(cramped, odd_dir, tmp_path, stateful):
     tables = Tables(cramped, odd_dir)
     starts_from, statement = JOBS[stateful]
