@@ -67,6 +67,14 @@ ARGUMENTS = {
     "--pair": {"type": user_id, "nargs": 2, "action": "append", "help": "one more wanted pair"},
     "--pair-table": {"help": "Parquet table of wanted pairs, with user_a and user_b"},
     "--strict": {"action": "store_true", "help": "fail on a bad id instead of skipping it"},
+    "--skip-unreadable-ages": {
+        "dest": "unreadable_age",
+        "action": "store_const",
+        "const": None,
+        "default": 0,
+        "help": "leave out friends whose birth date is unreadable instead of giving them age 0",
+    },
+    "--follow": {"help": "folder to follow in place of the log; for friendships, adjacency text"},
     "--split-long-lists": {"action": "store_true", "help": "spread a long list over several rows"},
     "--single-file": {"action": "store_true", "help": "write one file"},
     "--every": {"help": "keep running at this interval, such as '1 minute', instead of stopping"},
@@ -88,7 +96,12 @@ def command(usage: str) -> Callable[[Handler], Handler]:
     return register
 
 
-@command("mutual-friends adjacency output --pair --pair-table")
+def _reports(spark: SparkSession, args: Arguments) -> ExportReports:
+    profile_path, unreadable_age = vars(args).get("profiles"), vars(args).get("unreadable_age", 0)
+    return ExportReports(spark, args.adjacency, profile_path, args.strict, unreadable_age)
+
+
+@command("mutual-friends adjacency output --pair --pair-table --strict")
 def _mutual_friends(spark: SparkSession, args: Arguments) -> None:
     """Report the common friends of every linked pair, or of the wanted ones."""
     if args.pair and args.pair_table:
@@ -97,33 +110,37 @@ def _mutual_friends(spark: SparkSession, args: Arguments) -> None:
     if args.pair_table:
         check_paths(spark, [args.pair_table], [])
         wanted = spark.read.parquet(args.pair_table)
-    ExportReports(spark, args.adjacency).write_mutual_friends(args.output, wanted)
+    _reports(spark, args).write_mutual_friends(args.output, wanted)
 
 
-@command("top-pairs adjacency output intermediate --top")
+@command("top-pairs adjacency output intermediate --top --strict")
 def _top_pairs(spark: SparkSession, args: Arguments) -> None:
     """Report the pairs with the most common friends."""
-    ExportReports(spark, args.adjacency).write_top_pairs(args.output, args.intermediate, args.top)
+    _reports(spark, args).write_top_pairs(args.output, args.intermediate, args.top)
 
 
-@command("mutual-friend-profiles adjacency output profiles user_a user_b")
+@command("mutual-friend-profiles adjacency output profiles user_a user_b --strict")
 def _mutual_friend_profiles(spark: SparkSession, args: Arguments) -> None:
     """Report the names and states of two users' common friends."""
-    reports = ExportReports(spark, args.adjacency, args.profiles)
-    reports.write_mutual_friend_profiles(args.output, args.user_a, args.user_b)
+    _reports(spark, args).write_mutual_friend_profiles(args.output, args.user_a, args.user_b)
 
 
-@command("youngest-friends adjacency profiles intermediate output --as-of --top")
+@command(
+    "youngest-friends adjacency profiles intermediate output"
+    " --as-of --top --strict --skip-unreadable-ages"
+)
 def _youngest_friends(spark: SparkSession, args: Arguments) -> None:
     """Report the users whose youngest friend is oldest, with their addresses."""
-    reports = ExportReports(spark, args.adjacency, args.profiles)
+    reports = _reports(spark, args)
     reports.write_top_users_by_min_friend_age(args.output, args.intermediate, args.as_of, args.top)
 
 
-@command("all-reports adjacency profiles folder user_a user_b --as-of")
+@command(
+    "all-reports adjacency profiles folder user_a user_b --as-of --strict --skip-unreadable-ages"
+)
 def _all_reports(spark: SparkSession, args: Arguments) -> None:
     """Write all four reports, keeping those that an earlier run finished."""
-    reports = ExportReports(spark, args.adjacency, args.profiles)
+    reports = _reports(spark, args)
     reports.write_all(args.folder, args.user_a, args.user_b, args.as_of).show(truncate=False)
 
 
@@ -133,10 +150,11 @@ def _load_adjacency(spark: SparkSession, args: Arguments) -> None:
     loading.load_adjacency(spark, args.adjacency, args.output, args.strict, args.split_long_lists)
 
 
-@command("export-adjacency data output")
+@command("export-adjacency data output --split-long-lists")
 def _export_adjacency(spark: SparkSession, args: Arguments) -> None:
     """Write the stored friend lists as adjacency text."""
-    loading.export_adjacency(Tables(spark, args.data)["friend_lists"], args.output)
+    friend_lists = Tables(spark, args.data)["friend_lists"]
+    loading.export_adjacency(friend_lists, args.output, args.split_long_lists)
 
 
 @command("load-profiles profiles output")
@@ -163,13 +181,12 @@ def _symmetrize(spark: SparkSession, args: Arguments) -> None:
     repair.symmetrize(Tables(spark, args.data)["friend_lists"], args.output, args.split_long_lists)
 
 
-@command("purge data output")
+@command("purge data output --split-long-lists")
 def _purge(spark: SparkSession, args: Arguments) -> None:
     """Write friend lists and profiles without the users who deleted their profile."""
     tables = Tables(spark, args.data)
-    repair.purge_deleted(
-        tables["friend_lists"], tables["user_profiles"], tables["profile_updates"], args.output
-    )
+    inputs = (tables[name] for name in ("friend_lists", "user_profiles", "profile_updates"))
+    repair.purge_deleted(*inputs, args.output, args.split_long_lists)
 
 
 @command("merge-events data folder")
@@ -193,15 +210,15 @@ def _refresh_counts(spark: SparkSession, args: Arguments) -> None:
     lists.refresh_counts(tables["friend_lists"], tables["friend_events"], args.folder)
 
 
-@command("stream job data folder --every --horizon --files-per-batch --as-of")
+@command("stream job data folder --every --horizon --files-per-batch --as-of --follow")
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Follow the files that arrive in a log of the data folder, resuming where the job stopped."""
     tables = Tables(spark, args.data)
     job_type, starts_from = STREAMS[args.job]
     options = {"as_of": args.as_of} if job_type is YoungestFriends else {}
     job = job_type(spark, args.folder, *(tables[name] for name in starts_from), **options)
-    query = job.start(tables.path(job.source), args.files_per_batch, args.every, args.horizon)
-    query.awaitTermination()
+    path = args.follow or tables.path(job.source)
+    job.start(path, args.files_per_batch, args.every, args.horizon).awaitTermination()
 
 
 @command("export-table folder table output")
@@ -212,6 +229,17 @@ def _export_table(spark: SparkSession, args: Arguments) -> None:
     write_table(store.read(store.table(args.table)), args.output)
 
 
+@command("compact-table folder table")
+def _compact_table(spark: SparkSession, args: Arguments) -> None:
+    """Rewrite a kept table without its replaced rows, and print the folders that can then go."""
+    check_paths(spark, [args.folder], [])
+    store = TableStore(spark, args.folder)
+    store.compact(store.table(args.table))
+    store.publish()
+    for path in store.expire():
+        print(path)
+
+
 @command("query name data output")
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query over a data folder and write its result as Parquet."""

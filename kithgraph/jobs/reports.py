@@ -18,7 +18,7 @@ from kithgraph.operators.parsing import parse_lists, parse_profiles
 from kithgraph.operators.profiles import labels, min_friend_ages, with_homes
 from kithgraph.operators.ranking import by_mutual_count, top_pairs, top_users
 from kithgraph.sources import files
-from kithgraph.sources.scratch import materialize, scratch_folder
+from kithgraph.sources.scratch import materialize, materialize_if_large, scratch_folder
 from kithgraph.sources.sizes import broadcast_if_few
 from kithgraph.sources.text import read_keyed_text, read_lines, read_ordered_lines, write_keyed_text
 
@@ -36,14 +36,27 @@ class ExportReports:
 
     Each input is a text file, a folder of text files, or a ``.parquet`` table of captured lines.
     Every method fails before doing any work if one of its output folders exists already.
+
+    Args:
+        strict: fail on a bad id in the adjacency text instead of skipping it.
+        unreadable_age: the age of a friend whose birth date is unreadable; None leaves them out.
     """
 
-    def __init__(self, spark: SparkSession, adjacency_path: str, profile_path: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        adjacency_path: str,
+        profile_path: str | None = None,
+        strict: bool = False,
+        unreadable_age: int | None = 0,
+    ):
         inputs = [adjacency_path] if profile_path is None else [adjacency_path, profile_path]
         files.check_paths(spark, inputs, outputs=[])
         self.spark = spark
         self.adjacency_path = adjacency_path
         self.profile_path = profile_path
+        self.strict = strict
+        self.unreadable_age = unreadable_age
         self._count_lines: DataFrame | None = None
 
     def write_mutual_friends(
@@ -85,7 +98,7 @@ class ExportReports:
     def write_mutual_friend_profiles(self, output: str, user_a: int, user_b: int) -> None:
         """Name the common friends of two users, with their states. Each input is scanned once."""
         self._check(output, needs_profiles=True)
-        comparison = compare_users(self._graph, user_a, user_b)
+        comparison = compare_users(FriendGraph(self._lists()), user_a, user_b)
         pair = {"user_a": F.lit(min(user_a, user_b)), "user_b": F.lit(max(user_a, user_b))}
         found = (
             labels(self._profiles(comparison.common))
@@ -102,8 +115,8 @@ class ExportReports:
     ) -> None:
         """Save the ``k`` users whose youngest friend is oldest in ``intermediate``; add homes."""
         self._check(output, intermediate, k=k, needs_profiles=True)
-        best = top_users(min_friend_ages(self._graph, self._profiles(), as_of), k)
-        ages = layouts.keyed_by_user(best, F.col("min_friend_age"))
+        youngest = min_friend_ages(self._graph, self._profiles(), as_of, self.unreadable_age)
+        ages = layouts.keyed_by_user(top_users(youngest, k), F.col("min_friend_age"))
         write_keyed_text(ages, intermediate, order_by=None)
 
         saved = layouts.parse_user_report(read_keyed_text(self.spark, intermediate))
@@ -154,7 +167,8 @@ class ExportReports:
     def _claim(self, root: str, parameters: dict) -> None:
         """Note what ``root`` holds, so that a restart cannot mix reports about different things."""
         inputs = [files.qualified(self.spark, p) for p in (self.adjacency_path, self.profile_path)]
-        run = {"inputs": inputs, **parameters}
+        options = {"strict": self.strict, "unreadable_age": self.unreadable_age}
+        run = {"inputs": inputs, **options, **parameters}
         note = f"{root}/_run.json"
         if not files.exists(self.spark, note):
             files.write_note(self.spark, note, json.dumps(run))
@@ -170,7 +184,11 @@ class ExportReports:
 
     @cached_property
     def _graph(self) -> FriendGraph:
-        return FriendGraph(parse_lists(read_lines(self.spark, self.adjacency_path)))
+        """A large export is parsed once; the search for hubs and the reports read that copy."""
+        return FriendGraph(materialize_if_large(self._lists()))
+
+    def _lists(self) -> DataFrame:
+        return parse_lists(read_lines(self.spark, self.adjacency_path), self.strict)
 
     def _profiles(self, users: DataFrame | None = None) -> DataFrame:
         return parse_profiles(read_ordered_lines(self.spark, self.profile_path), users)

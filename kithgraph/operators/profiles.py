@@ -73,9 +73,11 @@ def youngest_friends(graph: FriendGraph, user_ages: DataFrame) -> DataFrame:
     )
 
 
-def min_friend_ages(graph: FriendGraph, profiles: DataFrame, as_of: date) -> DataFrame:
-    """``(user_id, min_friend_age)``, an unreadable birth date counting as age 0."""
-    return youngest_friends(graph, ages(profiles, as_of)).drop("youngest_friend_id")
+def min_friend_ages(
+    graph: FriendGraph, profiles: DataFrame, as_of: date, unreadable: int | None = 0
+) -> DataFrame:
+    """``(user_id, min_friend_age)``, with ``unreadable`` birth dates treated as in :func:`ages`."""
+    return youngest_friends(graph, ages(profiles, as_of, unreadable)).drop("youngest_friend_id")
 
 
 def with_homes(users: DataFrame, profiles: DataFrame) -> DataFrame:

@@ -1,12 +1,13 @@
 """The command line."""
 
 import pytest
+from pyspark.errors import PySparkException
 
 from kithgraph.cli import main
 from kithgraph.jobs.lists import ENTRIES, MUTUAL_COUNTS
 from kithgraph.jobs.profiles import PROFILES
 from kithgraph.sources.store import TableStore
-from kithgraph.streaming.ingest import RESIDENTS
+from kithgraph.streaming.ingest import FRIENDSHIPS, RESIDENTS
 from tests.support import lines_in, rows_of
 
 # Three made-up users who are all friends; only the third has a profile.
@@ -105,6 +106,36 @@ def test_unusable_paths_and_names_have_status_1(run, tmp_path, capsys, line, com
     assert not (tmp_path / "out").exists()
 
 
+@pytest.mark.parametrize(
+    "line",
+    [
+        "mutual-friends @lists.txt @out",
+        "top-pairs @lists.txt @out @counts",
+        "mutual-friend-profiles @lists.txt @out @people.txt 1 2",
+        "youngest-friends @lists.txt @people.txt @ages @out",
+        "all-reports @lists.txt @people.txt @out 1 2",
+    ],
+)
+def test_a_strict_report_fails_on_a_bad_id(run, tmp_path, line):
+    (tmp_path / "lists.txt").write_text(f"{ADJACENCY}1\t4,x\n")
+    with pytest.raises(PySparkException, match="bad id"):
+        run(f"{line} --strict")
+
+
+@pytest.mark.parametrize(("option", "age"), [("", 0), ("--skip-unreadable-ages", 19)])
+def test_an_unreadable_birth_date_counts_as_age_0_unless_skipped(run, tmp_path, option, age):
+    (tmp_path / "people.txt").write_text(f"{PROFILE}2,Bo,Bell,2 Elm St,Reno,Ohio,1,US,bo,unknown")
+    run(f"youngest-friends @lists.txt @people.txt @ages @out --as-of 2020-01-01 {option}")
+    assert lines_in(tmp_path / "out")[0] == f"1\tnull,{age}"
+
+
+def test_friendships_follow_a_text_file(spark, run, tmp_path):
+    assert run("stream friendships @data @kept --follow @lists.txt") == 0
+    assert run("compact-table @kept friendships") == 0
+    kept = TableStore(spark, f"{tmp_path}/kept").read(FRIENDSHIPS)
+    assert rows_of(kept) == [(1, 2, None), (1, 3, None), (2, 3, None)]
+
+
 def test_the_queries_are_listed_with_their_purpose(capsys):
     assert main(["queries"]) == 0
     assert "People you may know" in capsys.readouterr().out
