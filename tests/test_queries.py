@@ -1,6 +1,7 @@
 """Every ready-made query against its SQL statement, on ordinary, odd and empty tables."""
 
 import re
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -11,6 +12,8 @@ from tests.support import assert_same_table, run_sql, selected, started
 QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if sql_of(query)]
 WITHOUT_SQL = [name for name in QUERIES if name not in WITH_SQL]
+SETUPS = ["supplied", "dirty", "odd", "cramped", "empty"]
+ORDERED = ["sort_report_by_key", "top_k_pairs", "top_k_users"]
 DOCUMENTATION = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
 
 # The queries that answer with rows even if there is nothing to count.
@@ -21,9 +24,10 @@ ROWS_FROM_NOTHING = {
 
 
 @pytest.fixture(scope="module")
-def setups(spark, cramped, small_dir, odd_dir, empty_dir):
+def setups(spark, cramped, small_dir, dirty_dir, odd_dir, empty_dir):
     return {
         "supplied": (spark, small_dir),
+        "dirty": (spark, dirty_dir),
         "odd": (spark, odd_dir),
         "cramped": (cramped, odd_dir),
         "empty": (spark, empty_dir),
@@ -34,26 +38,32 @@ def setups(spark, cramped, small_dir, odd_dir, empty_dir):
 def answers(request, setups):
     def run(case):
         setup, name = case
-        return QUERIES[name](*setups[setup]).toArrow()
+        session, data_dir = setups[setup]
+        return data_dir and QUERIES[name](session, data_dir).toArrow()
 
     with started(selected(request, "case"), run) as running:
         yield running
 
 
-@pytest.mark.parametrize(
-    "case",
-    [(setup, name) for setup in ("supplied", "odd", "cramped", "empty") for name in WITH_SQL],
-    ids="-".join,
-)
+@pytest.mark.parametrize("case", list(product(SETUPS, WITH_SQL)), ids="-".join)
 def test_query_matches_its_sql(answers, setups, case):
     setup, name = case
     _, data_dir = setups[setup]
+    if data_dir is None:
+        pytest.skip("these tables were not supplied")
     expected = run_sql(sql_of(QUERIES[name]), data_dir)
     assert_same_table(answers[case].result(), expected)
     if setup == "odd":
         assert expected.num_rows, "the odd tables should give every query something to find"
 
 
+@pytest.mark.parametrize("case", list(product(["supplied", "cramped"], ORDERED)), ids="-".join)
+def test_sorted_query_has_the_order_of_its_sql(answers, setups, case):
+    setup, name = case
+    expected = run_sql(sql_of(QUERIES[name]), setups[setup][1])
+    assert answers[case].result().to_pylist() == expected.to_pylist()
+
+
 @pytest.mark.parametrize("case", [("empty", name) for name in WITHOUT_SQL], ids="-".join)
 def test_query_without_sql_copes_with_empty_tables(answers, case):
     rows = [tuple(row.values()) for row in answers[case].result().to_pylist()]
