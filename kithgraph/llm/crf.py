@@ -7,7 +7,7 @@ Forward-backward runs on odds, for the words of many texts at once.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -16,6 +16,7 @@ import numpy as np
 FEATURE_BITS = 20
 PREFIX_LENGTHS = (3, 4, 5, 6, 7)
 SUFFIX_LENGTHS = (4,)
+HASHED_AT_ONCE = 8192
 
 # Odd 64-bit constants: the base of the polynomial hash of letters, and the factor that mixes it.
 HASH_BASE = 0x100000001B3
@@ -34,17 +35,25 @@ def _powers(base: int, count: int) -> np.ndarray:
 
 def features(points: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A column for each word in ``points``: hashes of the word, its prefixes and its suffixes."""
+    hashed = np.empty((1 + len(PREFIX_LENGTHS) + len(SUFFIX_LENGTHS), len(starts)), np.int32)
+    for first in range(0, len(starts), HASHED_AT_ONCE):
+        some, origin = slice(first, first + HASHED_AT_ONCE), starts[first]
+        own_points = points[origin : ends[some][-1]]
+        hashed[:, some] = list(_hashes(own_points, starts[some] - origin, ends[some] - origin))
+    return hashed
+
+
+def _hashes(points: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[np.ndarray]:
+    """The polynomial hash of any stretch follows from two running sums."""
     running = np.zeros(len(points) + 1, np.uint64)
     np.cumsum(points * _powers(HASH_BASE, len(points)), out=running[1:])
-    unshift = _powers(pow(HASH_BASE, -1, 1 << 64), len(points))
+    unshift = _powers(pow(HASH_BASE, -1, 1 << 64), len(running))
     stretches = [(starts, ends)]
     stretches += [(starts, np.minimum(starts + length, ends)) for length in PREFIX_LENGTHS]
     stretches += [(np.maximum(ends - length, starts), ends) for length in SUFFIX_LENGTHS]
-    hashed = np.empty((len(stretches), len(starts)), np.int32)
     for kind, (first, last) in enumerate(stretches):
         letters = ((running[last] - running[first]) * unshift[first] << 4) + np.uint64(kind)
-        hashed[kind] = (letters ^ letters >> 32) * np.uint64(HASH_MIXER) >> 64 - FEATURE_BITS
-    return hashed
+        yield (letters ^ letters >> 32) * np.uint64(HASH_MIXER) >> 64 - FEATURE_BITS
 
 
 def _iterate(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:

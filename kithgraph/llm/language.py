@@ -30,6 +30,9 @@ FEATURES = 1 << FEATURE_BITS
 # Knuth's multiplier for 32-bit multiplicative hashing.
 HASH_MULTIPLIER = np.uint32(2654435761)
 
+# The n-grams of a very long text are counted this many code points at a time.
+WINDOW = 1 << 20
+
 CLUSTERING_PASSES = 10
 
 
@@ -59,10 +62,9 @@ class _Vectors(NamedTuple):
         return (totals / np.linalg.norm(totals, axis=0)).astype(np.float32)
 
 
-def _count_grams(texts: list[str]) -> _Vectors:
-    """How often each text has each hashed n-gram of a word and the gaps around it."""
-    points, bounds = fold(texts)
-    is_letter, text_bits = points != GAP, batches.owners(bounds) << FEATURE_BITS
+def _gram_keys(points: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """The text's number and the hash of each n-gram that starts in the first ``WINDOW`` points."""
+    is_letter = points != GAP
     keys, hashes, is_gram = [], np.zeros(len(points) + 1, np.uint32), is_letter
     for length in range(1, LONGEST_GRAM + 1):
         hashes = (hashes[:-1] + points[length - 1 :]) * HASH_MULTIPLIER
@@ -70,10 +72,23 @@ def _count_grams(texts: list[str]) -> _Vectors:
             is_gram = is_letter[:-1] | is_letter[1:]
         elif length > 2:
             is_gram = is_letter[length - 2 : -1] & (is_gram[:-1] if length > 3 else True)
-        keys.append((text_bits[: len(hashes)] | hashes >> 32 - FEATURE_BITS)[is_gram])
-    keys, counts = np.unique(np.concatenate(keys), return_counts=True)
+        own = texts[: len(hashes)] << FEATURE_BITS | hashes >> 32 - FEATURE_BITS
+        keys.append(own[:WINDOW][is_gram[:WINDOW]])
+    return np.concatenate(keys)
+
+
+def _count_grams(texts: list[str]) -> _Vectors:
+    """How often each text has each hashed n-gram of a word and the gaps around it."""
+    points, bounds = fold(texts)
+    numbers = batches.owners(bounds)
+    windows = [slice(at, at + WINDOW + LONGEST_GRAM) for at in range(0, len(points), WINDOW)]
+    tallies = [np.unique(_gram_keys(points[w], numbers[w]), return_counts=True) for w in windows]
+    keys, counts = map(np.concatenate, zip(*tallies))
+    if len(windows) > 1:
+        keys, places = np.unique(keys, return_inverse=True)
+        counts = np.bincount(places, counts)
     vector_bounds = np.searchsorted(keys >> FEATURE_BITS, np.arange(len(bounds)))
-    return _Vectors((keys % FEATURES).astype(np.int32), counts, vector_bounds)
+    return _Vectors((keys % FEATURES).astype(np.int32), counts.astype(np.int32), vector_bounds)
 
 
 def _spherical_k_means(vectors: _Vectors, clusters: int) -> np.ndarray:
@@ -160,7 +175,7 @@ class LanguageModel:
 def _counted(texts: pa.Array) -> pa.Array:
     features, counts, bounds = _count_grams(texts.to_pylist())
     return batches.structs(
-        features=batches.lists(features, bounds), counts=batches.lists(counts.astype("i4"), bounds)
+        features=batches.lists(features, bounds), counts=batches.lists(counts, bounds)
     )
 
 

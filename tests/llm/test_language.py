@@ -6,10 +6,11 @@ import zlib
 import numpy as np
 import pytest
 
+from kithgraph.llm import language
 from kithgraph.llm.language import fit_languages
 from kithgraph.llm.queries import document_languages
 from kithgraph.llm.sampling import sample_per_label
-from tests.llm.support import documents, frame, plan_of, prose, with_extras
+from tests.llm.support import ODD_TEXTS, documents, frame, plan_of, prose, with_extras
 from tests.support import read_rows, rows_of
 
 LABELLED = "text string, lang string"
@@ -22,8 +23,8 @@ LANGUAGE_OF = {"north": "twin", "east": "twin", "south": "solo"}
 def examples():
     rng = random.Random(0)
     texts = [
-        (prose(rng, rng.randint(3, 80), script), language)
-        for script, language in LANGUAGE_OF.items()
+        (prose(rng, rng.randint(3, 80), script), name)
+        for script, name in LANGUAGE_OF.items()
         for _ in range(40)
     ]
     return [*texts, *[texts[0]] * 60, (None, "solo"), ("123", "digits"), ("words", None)]
@@ -59,6 +60,13 @@ def test_an_unknown_language_is_rejected_but_names_a_learned_one(spark, model, c
     assert "Exchange" not in plan and plan.count("EvalPython") == 1
 
 
+def test_counting_a_text_in_windows_changes_nothing(spark, model, monkeypatch):
+    docs = documents(spark, [*ODD_TEXTS, prose(random.Random(2), 200)])
+    whole = rows_of(model.identify(docs))
+    monkeypatch.setattr(language, "WINDOW", 7)
+    assert rows_of(model.identify(docs)) == whole
+
+
 def test_the_model_does_not_depend_on_partitioning(spark, examples, model):
     again = fit_languages(frame(spark, examples[::-1], LABELLED).repartition(5))
     assert again.languages == model.languages and np.array_equal(again.centroids, model.centroids)
