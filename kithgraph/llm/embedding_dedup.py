@@ -131,20 +131,23 @@ class _Meeting:
         query_start, start = self._starts[asking], self._starts[asked]
         unite(self._candidates, *(start + ends for ends in graph.close_links(self._floor)))
         beam = self._search.beam
-        while beam < len(graph.vectors):
-            if self._finds_planted(graph, beam):
-                query, member = graph.within(queries, beam, self._floor)
-                unite(self._candidates, query_start + query, start + member)
+        while True:
+            if self._finds_planted(graph, start, beam):
+                for query, member in graph.within(queries, beam, self._floor):
+                    unite(self._candidates, query_start + query, start + member)
                 if self._has_true_links(asking, asked):
                     return
+            if beam * self._search.degree >= len(graph.vectors):
+                # A wider beam would touch every node anyway, so all become candidates.
+                self._candidates[:] = 0
+                return
             beam *= 2
-        # A beam as wide as the shard holds all of it.
-        self._candidates[:] = 0
 
-    def _finds_planted(self, graph: SmallWorld, beam: int) -> bool:
+    def _finds_planted(self, graph: SmallWorld, start: int, beam: int) -> bool:
         """Audit on the hardest links: members must be found from just inside the threshold.
 
-        Unlike true links, which may be very rare, these exist in every shard.
+        Unlike true links, which may be very rare, these exist in every shard. Any near copy of a
+        member leads to it, so a crowd of them does not have to fit into the beam.
         """
         random = np.random.default_rng(0)
         members = random.permutation(len(graph.vectors))[:AUDITED_QUERIES]
@@ -153,8 +156,10 @@ class _Meeting:
         aside -= targets * (aside * targets).sum(axis=1, keepdims=True)
         aside /= np.linalg.norm(aside, axis=1, keepdims=True).clip(ROUNDING_MARGIN)
         planted = self._threshold * targets + (1 - self._threshold**2) ** 0.5 * aside
-        query, member = graph.within(planted, beam, self._floor)
-        return np.count_nonzero(members[query] == member) >= self._search.recall * len(members)
+        groups, is_found = self._candidates[start:], np.zeros(len(members), bool)
+        for query, member in graph.within(planted, beam, self._floor):
+            is_found[query[groups[member] == groups[members[query]]]] = True
+        return is_found.mean() >= self._search.recall
 
     def _has_true_links(self, asking: int, asked: int) -> bool:
         """Audit against brute force: the links of some queries must be among the candidates."""

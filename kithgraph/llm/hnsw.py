@@ -8,10 +8,13 @@ the same as drawing their levels at random. Lists of nodes are padded with -1.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
+Pairs = tuple[np.ndarray, np.ndarray]
+
 NOBODY = -1
 
 # Each layer has this many times as many nodes as the one above, and is searched with a narrow beam.
@@ -59,15 +62,14 @@ class SmallWorld:
             found, _ = self._walk(links, queries, found, min(beam, UPPER_BEAM))
         return self._walk(self.layers[-1], queries, found, beam)
 
-    def within(self, queries: np.ndarray, beam: int, floor: float) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a query and a node that its search found with a cosine of at least ``floor``."""
-        pairs, at_once = [], max(1, BEAM_CELLS // beam)
+    def within(self, queries: np.ndarray, beam: int, floor: float) -> Iterator[Pairs]:
+        """Batches of pairs of a query and a node found with a cosine of at least ``floor``."""
+        at_once = max(1, BEAM_CELLS // beam)
         for first in range(0, len(queries), at_once):
             found, cosines = self.search(queries[first : first + at_once], beam)
-            pairs.append((first + np.nonzero(cosines >= floor)[0], found[cosines >= floor]))
-        return tuple(map(np.concatenate, zip(*pairs)))
+            yield first + np.nonzero(cosines >= floor)[0], found[cosines >= floor]
 
-    def close_links(self, floor: float) -> tuple[np.ndarray, np.ndarray]:
+    def close_links(self, floor: float) -> Pairs:
         """The ends of the bottom layer's links that have a cosine of at least ``floor``."""
         links = self.layers[-1]
         cosines = np.hstack([self._cosines(self.vectors, column[:, None]) for column in links.T])

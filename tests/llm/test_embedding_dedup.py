@@ -67,6 +67,14 @@ def test_audits_widen_a_beam_that_is_too_narrow(spark, planted):
     assert recall(0) < 0.8 and recall(0.99) > 0.97
 
 
+def test_thousands_of_near_copies_are_counted_without_being_paired_up(spark):
+    rng = np.random.default_rng(2)
+    vectors = rng.normal(size=(9000, 32))
+    vectors[:3000] = vectors[0] * rng.uniform(1, 2, (3000, 1)) + rng.normal(0, 1e-6, (3000, 32))
+    found = grouped(spark, vectors, np.zeros(9000, int), Search(shard_size=5000))
+    assert [row[1:3] for row in found] == [(2999, 0)] * 3000 + [(0, n) for n in range(3000, 9000)]
+
+
 def test_unusable_vectors_stay_alone_and_repeats_are_linked(spark):
     nan, infinity = float("nan"), float("inf")
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [-infinity, 1.0]] * 2
