@@ -58,7 +58,7 @@ def similarity_scores(graph: FriendGraph, pairs: DataFrame) -> DataFrame:
     # Anyone who is a common friend has at least two friends, so the logarithm is positive.
     return (
         overlaps(sets, described, hot)
-        .ids_outer(sets.length_lookup("friend_count"), graph.hot)
+        .ids_outer(sets.length_lookup("friend_count"))
         .groupBy(*PAIR, "are_friends")
         .agg(
             shared.alias("mutual_count"),

@@ -15,7 +15,6 @@ from kithgraph.functions.ids import PAIR
 from kithgraph.operators.graph import FriendGraph, users_in
 from kithgraph.operators.overlap import Overlaps, linked_overlaps, wanted_overlaps
 from kithgraph.operators.profiles import labels
-from kithgraph.operators.skew import HotKeys
 from kithgraph.sources.scratch import save
 from kithgraph.sources.sizes import broadcast_if_few, is_small
 
@@ -31,17 +30,16 @@ class MutualFriends:
     """Answers about linked pairs. The three constructors say which pairs."""
 
     overlaps: Overlaps
-    hubs: HotKeys
 
     @classmethod
     def of_all_pairs(cls, graph: FriendGraph) -> MutualFriends:
         """Every pair in which either user lists the other."""
-        return cls(linked_overlaps(graph.lists), graph.hot)
+        return cls(linked_overlaps(graph.lists))
 
     @classmethod
     def of_friends(cls, graph: FriendGraph) -> MutualFriends:
         """Every pair of two users who list each other."""
-        return cls(linked_overlaps(graph.lists, friends_only=True), graph.hot)
+        return cls(linked_overlaps(graph.lists, friends_only=True))
 
     @classmethod
     def of_wanted(cls, graph: FriendGraph, wanted: DataFrame) -> MutualFriends:
@@ -49,7 +47,7 @@ class MutualFriends:
         if not is_small(wanted):
             wanted = save(wanted).lookup
         theirs = graph.lists_of(users_in(wanted))
-        return cls(wanted_overlaps(theirs.lists, wanted), graph.hot)
+        return cls(wanted_overlaps(theirs.lists, wanted))
 
     def counts(self) -> DataFrame:
         """``(user_a, user_b, mutual_count)``."""
@@ -65,7 +63,7 @@ class MutualFriends:
 
     def described(self, per_user: DataFrame) -> DataFrame:
         """The rows of :meth:`ids` whose friend is in ``per_user``, with the columns found there."""
-        found = self.hubs.join_friend(self.ids(), per_user)
+        found = self.overlaps.described(per_user)
         return found.select(*PAIR, *(name for name in found.columns if name not in PAIR))
 
     def labelled(self, profiles: DataFrame) -> DataFrame:
@@ -74,7 +72,7 @@ class MutualFriends:
         The labels are those of the common friends who have a profile, in order of their ids.
         """
         return (
-            self.overlaps.ids_outer(labels(profiles), self.hubs)
+            self.overlaps.ids_outer(labels(profiles))
             .groupBy(*PAIR, "reciprocal")
             .agg(F.count("friend_id").alias("mutual_count"), labels_by_id().alias("friend_labels"))
         )

@@ -4,6 +4,8 @@ No more than an ordinary list ever travels for a pair, and a long list never tra
 shorter one. The work therefore grows with the number of pairs, not with the square of a hub.
 """
 
+from __future__ import annotations
+
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -14,7 +16,8 @@ from kithgraph.functions.ids import ENTRY, PAIR, ordered_pair
 from kithgraph.operators.frames import explode_computed, union_all
 from kithgraph.operators.skew import HotKeys
 from kithgraph.operators.slices import SlicedLists
-from kithgraph.sources.scratch import materialize
+from kithgraph.sources.scratch import materialize, materialize_if_large
+from kithgraph.sources.sizes import is_small
 
 LENGTHS = ["length_a", "length_b"]
 
@@ -48,7 +51,12 @@ class Overlaps:
         """One row per pair and ``friend_id`` in both its lists."""
         return explode_computed(self._rows(), "common", "friend_id").drop("common")
 
-    def ids_outer(self, per_user: DataFrame, hubs: HotKeys) -> DataFrame:
+    def described(self, per_user: DataFrame) -> DataFrame:
+        """The rows of :meth:`ids` whose friend is in ``per_user``, with the columns found there."""
+        saved, hot = self._with_hot_friends(per_user)
+        return hot.join_friend(saved.ids(), per_user)
+
+    def ids_outer(self, per_user: DataFrame) -> DataFrame:
         """:meth:`ids` with each friend's columns of ``per_user``, which are null if they have none.
 
         Rows with a null ``friend_id`` ensure that every pair appears.
@@ -58,11 +66,19 @@ class Overlaps:
             "user_id": F.expr("coalesce(friend_id, xxhash64(user_a, user_b))"),
             "is_friend": F.expr("friend_id IS NOT NULL"),
         }
-        ids = self._rows().withColumn("friend_id", F.explode_outer("common")).drop("common")
+        saved, hot = self._with_hot_friends(per_user)
+        ids = saved._rows().withColumn("friend_id", F.explode_outer("common")).drop("common")
         known = per_user.withColumn("is_friend", F.lit(True))
-        found = hubs.join(ids.withColumns(key), known, list(key), "left", hubs.salts_of("user_id"))
+        found = hot.join(ids.withColumns(key), known, list(key), "left", hot.salts_of("user_id"))
         return found.drop(*key)
 
+    def _with_hot_friends(self, per_user: DataFrame) -> tuple[Overlaps, HotKeys]:
+        """Even a user with an ordinary list can be the common friend of millions of pairs."""
+        if is_small(per_user):
+            return self, HotKeys()
+        saved = Overlaps(pieces=materialize_if_large(self._rows()))
+        return saved, HotKeys.find(saved.ids(), "friend_id")
+
     def _rows(self) -> DataFrame:
         return union_all(rows for rows in (self.whole, self.pieces) if rows is not None)
 

@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kithgraph.functions.ids import hash_bucket
 from kithgraph.functions.numbers import or_zero
 from kithgraph.settings import HOT_KEY_ROWS
 from kithgraph.sources.sizes import broadcast_if_small, is_small
@@ -74,10 +73,14 @@ def _with_equal_key_types(many: DataFrame, few: DataFrame, on: Key) -> tuple[Dat
     return (many.withColumns(wide), few.withColumns(wide)) if wide else (many, few)
 
 
+def content_hash(rows: DataFrame) -> Column:
+    """Spreads rows by their content, so that a task that is run again sends each the same way."""
+    names = (column.name for column in rows.schema if _is_repeatable(column.dataType))
+    return F.xxhash64(*(f"`{name.replace('`', '``')}`" for name in names))
+
+
 def _with_salt(rows: DataFrame, salts: Column) -> DataFrame:
-    """A row's salt follows from its content, so a task that is run again sends it the same way."""
-    content = [column.name for column in rows.schema if _is_repeatable(column.dataType)]
-    return rows.withColumn(SALT, or_zero(F.when(salts > 1, hash_bucket(salts, *content))))
+    return rows.withColumn(SALT, or_zero(F.when(salts > 1, F.pmod(content_hash(rows), salts))))
 
 
 @dataclass(frozen=True)

@@ -61,8 +61,9 @@ def test_hot_keys_share_a_budget_of_salts_by_their_size(cramped, monkeypatch):
     assert sorted(HotKeys.find(rows, "key").salts.values()) == [16, 32]
 
 
-def test_a_timeline_spreads_such_a_key_too(spread_out):
-    rows = lopsided(spread_out, 30_000)
+@pytest.mark.parametrize("time", ["time", "timestamp_seconds(0)"])
+def test_a_timeline_spreads_such_a_key_even_within_one_instant(spread_out, time):
+    rows = lopsided(spread_out, 30_000).withColumn("time", F.expr(time))
     numbered = Timeline.by_time(rows, ["key"], "time", "id").numbered(rows)
     assert largest_task_share(numbered.where("place > 0")) < 0.1
 

@@ -54,7 +54,7 @@ def test_twelve_hubs_do_not_pair_up_their_shared_friends(spark, share):
     plan = two_hop.TwoHop(graph, HUB_FRIENDS.default)
     # Pairing up the friends would take thousands of rows per friendship.
     rows = suggestions.candidate_routes(graph, plan, k=10).count() + plan.crowds().count()
-    assert rows < 50 * len(links)
+    assert rows < 30 * len(links)
 
 
 def test_learned_suggestions_do_not_depend_on_what_is_pooled(spark, monkeypatch):
