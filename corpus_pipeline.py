@@ -5,11 +5,15 @@ folder ``sf_dir`` supplies what the models learn from, and the benchmark. Every
 returns rows of ``docs`` as they are.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kithgraph.llm import queries
 from kithgraph.llm.decontamination import Benchmark
 from kithgraph.llm.simhash import drop_near_copies
+from kithgraph.session import session_builder
+from kithgraph.sources.files import check_paths
 from kithgraph.sources.scratch import save
 
 
@@ -55,3 +59,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         written = written.succeeded_by(result) if written else save(result)
         docs = written.rows
     return docs
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Run the pipeline on a data folder, and write the encoded documents as Parquet."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="folder to write; must not exist")
+    args = parser.parse_args(argv)
+    spark = session_builder("corpus pipeline").getOrCreate()
+    check_paths(spark, [args.data], [args.output])
+    run(spark, args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
