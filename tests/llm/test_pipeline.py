@@ -56,7 +56,8 @@ def test_a_stage_copes_with_an_empty_table(spark, small_dir, stage):
     assert stage(spark, frame(spark, [], SCHEMA), small_dir).collect() == []
 
 
-def test_the_whole_pipeline_keeps_most_documents_and_no_copies(spark, small_dir):
-    encoded = corpus_pipeline.run(spark, small_dir).collect()
+def test_the_whole_pipeline_keeps_most_documents_and_no_copies(spark, small_dir, tmp_path):
+    corpus_pipeline.main([small_dir, f"{tmp_path}/encoded"])
+    encoded = spark.read.parquet(f"{tmp_path}/encoded").collect()
     assert len({row.decoded_sha256 for row in encoded}) == len(encoded)
     assert 0.6 < len(encoded) / len(read_rows(small_dir, "documents")) < 0.95
