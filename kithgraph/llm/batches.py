@@ -8,12 +8,23 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CHUNK_BYTES = 1 << 19
 CHUNK_ROWS = 4096
 
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python a few chunks at a time, unless the session says otherwise.
+
+    Spark's own batches are many times larger, and both sides hold several copies of one.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
 
 def text_of(column: str) -> Column:
     """The text that operators see: null is empty, and broken UTF-8 becomes U+FFFD."""
@@ -48,6 +59,7 @@ def text_udf(
             for rows in chunks(flat_bytes(columns[0])[1], chunk_bytes):
                 yield process(*(column[rows] for column in columns))
 
+    prefer_small_batches(SparkSession.active())
     return lambda *columns: F.arrow_udf(run, returns)(F.struct(*columns))
 
 

@@ -138,6 +138,7 @@ def _write_shards(
                         )
                         written += lengths.sum()
 
+    batches.prefer_small_batches(ordered.sparkSession)
     return ordered.mapInArrow(write, f"{PLACE_SCHEMA}, file string")
 
 
