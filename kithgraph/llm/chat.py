@@ -12,10 +12,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kithgraph.llm.batches import text_of
+from kithgraph.operators.frames import union_all
 
 OPEN, BODY, CLOSE = "<turn>", "<text>", "</turn>\n"
 MARKER_TAIL = r"(\\*(?:turn|text|/turn)>)"
 
+TASK_CHARS = 32_000_000
+
 
 def escape(text: Column) -> Column:
     """The text with every marker in it disarmed."""
@@ -54,8 +57,40 @@ def _transcripts(turns: DataFrame, trained_role: str) -> DataFrame:
     )
 
 
+def _examples(transcripts: DataFrame) -> DataFrame:
+    """Those examples of each transcript that fall to its ``task``, one of so many ``tasks``."""
+    marks = ["loss_start", "loss_end", "has_reply", "is_last"]
+    numbers = F.expr("explode(sequence(task, size(cuts) - 1, tasks))")
+    return transcripts.withColumn("example", numbers).selectExpr(
+        "conv_id",
+        "example",
+        "left(transcript, int(cuts[example].end)) AS text",
+        *(f"cuts[example].{name} AS {name}" for name in marks),
+    )
+
+
+def expand_by_length(
+    turns: DataFrame, trained_role: str = "assistant", task_chars: int = TASK_CHARS
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of :func:`expand_replies`: those of ordinary conversations, and those of long ones.
+
+    The first are still partitioned by ``conv_id``, so grouping them by it costs no shuffle.
+    """
+    needed = f"ceil(double(length(transcript)) * size(cuts) / {task_chars})"
+    transcripts = _transcripts(turns, trained_role).withColumn(
+        "tasks", F.expr(f"int(least({needed}, size(cuts)))")
+    )
+    ordinary = transcripts.where("tasks = 1").withColumn("task", F.lit(0))
+    spread = (
+        transcripts.where("tasks > 1")
+        .withColumn("task", F.expr("explode(sequence(0, tasks - 1))"))
+        .repartition(turns.sparkSession.sparkContext.defaultParallelism, "conv_id", "task")
+    )
+    return _examples(ordinary), _examples(spread)
+
+
 def expand_replies(
-    turns: DataFrame, trained_role: str = "assistant", task_chars: int = 32_000_000
+    turns: DataFrame, trained_role: str = "assistant", task_chars: int = TASK_CHARS
 ) -> DataFrame:
     """One example per reply in ``(conv_id, turn, role, text)`` rows; other columns are ignored.
 
@@ -70,27 +105,7 @@ def expand_replies(
     The last example holds the whole conversation, which must therefore fit in one value. The
     examples together can be far larger, and are made by several tasks beyond ``task_chars``.
     """
-    needed = f"ceil(double(length(transcript)) * size(cuts) / {task_chars})"
-    transcripts = _transcripts(turns, trained_role).withColumn(
-        "tasks", F.expr(f"int(least({needed}, size(cuts)))")
-    )
-    ordinary = transcripts.where("tasks = 1").withColumn("task", F.lit(0))
-    spread = (
-        transcripts.where("tasks > 1")
-        .withColumn("task", F.expr("explode(sequence(0, tasks - 1))"))
-        .repartition(turns.sparkSession.sparkContext.defaultParallelism, "conv_id", "task")
-    )
-    marks = ["loss_start", "loss_end", "has_reply", "is_last"]
-    return (
-        ordinary.unionByName(spread)
-        .withColumn("example", F.expr("explode(sequence(task, size(cuts) - 1, tasks))"))
-        .selectExpr(
-            "conv_id",
-            "example",
-            "left(transcript, int(cuts[example].end)) AS text",
-            *(f"cuts[example].{name} AS {name}" for name in marks),
-        )
-    )
+    return union_all(expand_by_length(turns, trained_role, task_chars))
 
 
 def turns_in(text: Column) -> Column:

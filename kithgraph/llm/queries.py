@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithgraph.llm.bpe import BytePairCodec
-from kithgraph.llm.chat import expand_replies, read_examples
+from kithgraph.llm.chat import expand_by_length, read_examples
 from kithgraph.llm.decontamination import Benchmark
 from kithgraph.llm.embedding_dedup import group_near_vectors
 from kithgraph.llm.language import LanguageModel, fit_languages
@@ -19,6 +19,7 @@ from kithgraph.llm.simhash import group_near_copies
 from kithgraph.llm.token_store import write_token_store
 from kithgraph.llm.toxicity import ToxicityModel, fit_toxicity
 from kithgraph.llm.urls import ALLOW, BLOCK, SiteRule, judge_urls, mine_rules, seed_labels
+from kithgraph.operators.frames import union_all
 from kithgraph.sources.scratch import scratch_folder
 
 SITE_RULES = [
@@ -94,7 +95,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Per conversation, digests of the turns and trained text that its examples read back as."""
     lines = "transform(turns, turn -> concat(turn.role, '\\n', turn.text, '\\n'))"
-    return read_examples(expand_replies(turns)).selectExpr(
+    return union_all(map(read_examples, expand_by_length(turns))).selectExpr(
         "conv_id",
         "bigint(size(turns)) AS n_turns",
         f"sha2(array_join({lines}, ''), 256) AS turns_sha256",
