@@ -129,7 +129,7 @@ def stored_tokens(
         scratch_folder(spark, "tokens").path,
         _vocabulary_file("byte_bpe_50k.json", tokenizer_dir),
     )
-    return store.fetch(store.keys(), packed=True).selectExpr(
+    return store.scan(packed=True).selectExpr(
         "doc_id", "start", "length(token_ids) div 4 AS n_tokens", "crc32(token_ids) AS ids_crc32"
     )
 

@@ -5,7 +5,8 @@ A store is a folder of:
 - ``shard-*.bin``: nothing but little-endian unsigned ids, in ascending order of ``doc_id``.
 - ``index-*.bin``: for the keys with one hash remainder, the pilots of a minimal perfect hash and
   then a ``RECORD`` per slot. The fingerprint in a record tells stored keys from strangers.
-- ``keys``: the stored ids as a Parquet table.
+- ``keys``: the stored ids as a Parquet table, each with the number of its rows.
+- ``ambiguous``: a Parquet table of where the rows lie whose id is null or repeated.
 - ``manifest.json``: the names of the files. It is written last, and makes the store readable.
 
 Every attempt of a task writes under a name of its own, and the manifest names only what Spark
@@ -37,7 +38,7 @@ from kithgraph.llm.batches import text_of
 from kithgraph.llm.sharding import KeyHistogram, range_of, stored_size
 from kithgraph.llm.word_cache import CHUNK_BYTES, WordCache, sentences
 from kithgraph.sources import files
-from kithgraph.sources.scratch import save
+from kithgraph.sources.scratch import Saved, save
 
 RECORD = np.dtype([("fingerprint", "<u8"), ("shard", "<u4"), ("offset", "<u8"), ("length", "<u8")])
 PLACE = ["shard", "offset", "length"]
@@ -56,7 +57,10 @@ def _open(location: str, mode: str) -> pa.NativeFile:
         host, _, path = path.removeprefix("//").partition("/")
         system, root = fs.FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}://{host}/")
         path = f"{root.rstrip('/')}/{path}"
-    return system.open_output_stream(path) if mode == "w" else system.open_input_file(path)
+    if mode == "r":
+        return system.open_input_file(path)
+    system.create_dir(path.rpartition("/")[0])
+    return system.open_output_stream(path)
 
 
 def _read(file: pa.NativeFile, kind: np.dtype, first: int, count: int, skip: int = 0) -> np.ndarray:
@@ -142,7 +146,7 @@ def _write_shards(
     return ordered.mapInArrow(write, f"{PLACE_SCHEMA}, file string")
 
 
-def _write_index(places: DataFrame, folder: str, parts: int) -> DataFrame:
+def _write_index(per_key: DataFrame, folder: str, parts: int) -> DataFrame:
     """Hash each part's keys perfectly, and write its pilots and records."""
 
     def write(part: pa.Table) -> pa.Table:
@@ -159,13 +163,22 @@ def _write_index(places: DataFrame, folder: str, parts: int) -> DataFrame:
             file.write(pilots.tobytes() + records.tobytes())
         return pa.table({"part": [number], "file": [name], "keys": [size]})
 
-    per_key = places.groupBy("doc_id", "shard").agg(
-        F.min("offset").alias("offset"), F.sum("length").alias("length")
-    )
     dealt = per_key.select("*", _index_part(parts)).groupBy("part")
     return dealt.applyInArrow(write, "part long, file string, keys long")
 
 
+def _write_keys(places: DataFrame, folder: str) -> Saved:
+    """Write the two tables that list a store's rows, and return where each key's rows lie."""
+    stretch = F.min("offset").alias("offset"), F.sum("length").alias("length")
+    keyed = places.where("doc_id IS NOT NULL")
+    per_key = save(keyed.groupBy("doc_id", "shard").agg(*stretch, F.count("*").alias("rows")))
+    per_key.rows.select("doc_id", "rows").write.parquet(f"{folder}/keys")
+    repeated = keyed.join(save(per_key.rows.where("rows > 1")).lookup, "doc_id", "left_semi")
+    ambiguous = repeated.unionByName(places.where("doc_id IS NULL"))
+    ambiguous.drop("file").write.parquet(f"{folder}/ambiguous")
+    return per_key
+
+
 def _shard_count(spark: SparkSession, total_bytes: int, shard_bytes: int) -> int:
     """Whole waves of tasks, so that no core waits for the last, unless shards would get tiny."""
     needed, cores = math.ceil(total_bytes / shard_bytes), spark.sparkContext.defaultParallelism
@@ -184,8 +197,7 @@ def write_token_store(
 
     Each document ends with ``end_id``, which is all that a null or empty text leaves. The strings
     of special tokens are ordinary text. Rows that share an id are all stored, ordered by text, and
-    read as one sequence. A row without an id cannot be asked for and is left out. An empty table
-    gives an empty store.
+    rows without an id come last. An empty table gives an empty store.
 
     Args:
         path: a folder that does not exist yet, on a file system that PyArrow can open.
@@ -200,22 +212,23 @@ def write_token_store(
     largest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
     id_type = "<u2" if largest_id < 1 << 16 else "<u4"
 
-    keyed = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
-    keyed.select("doc_id").distinct().write.parquet(f"{folder}/keys")
-    histogram = KeyHistogram(keyed, F.col("doc_id"), stored_size())
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    key = F.coalesce("doc_id", F.lit(2**63 - 1))
+    histogram = KeyHistogram(texts, key, stored_size())
     shards = _shard_count(spark, histogram.total_bytes, shard_bytes)
     boundaries = [splitter.key for splitter in histogram.splitters(shards, SHARD_TOLERANCE)]
     histogram.discard()
     ordered = (
-        keyed.withColumns({"text": text_of("text"), "shard": range_of(F.col("doc_id"), boundaries)})
+        texts.withColumns({"text": text_of("text"), "shard": range_of(key, boundaries)})
         .repartitionById(shards, "shard")
-        .sortWithinPartitions("doc_id", "text")
+        .sortWithinPartitions(F.asc_nulls_last("doc_id"), "text")
     )
     places = save(_write_shards(ordered, folder, definition, id_type, end_id))
 
-    parts = max(1, math.ceil(places.count / index_keys))
+    per_key = _write_keys(places.rows, folder)
+    parts = max(1, math.ceil(per_key.count / index_keys))
     manifest = {"id_type": id_type, "shards": [None] * shards, "index": [None] * parts}
-    for part in _write_index(places.rows, folder, parts).toArrow().to_pylist():
+    for part in _write_index(per_key.rows, folder, parts).toArrow().to_pylist():
         manifest["index"][part.pop("part")] = part
     start, sizes = 0, places.rows.groupBy("shard", "file").agg(F.sum("length").alias("ids"))
     for shard in sizes.toArrow().sort_by("shard").to_pylist():
@@ -237,8 +250,8 @@ class TokenStore:
         self._shards, self._index = manifest["shards"], manifest["index"]
 
     def keys(self) -> DataFrame:
-        """Every stored ``doc_id``."""
-        return self._spark.read.schema("doc_id long").parquet(f"{self._folder}/keys")
+        """Every stored ``doc_id``, with the number of its ``rows``."""
+        return self._spark.read.schema("doc_id long, rows long").parquet(f"{self._folder}/keys")
 
     def get(self, doc_id: int) -> np.ndarray | None:
         """One document's ids, or None, in three small reads and without a Spark job."""
@@ -281,13 +294,22 @@ class TokenStore:
         """``(doc_id, start, token_ids)`` for each distinct stored key.
 
         ``start`` counts the ids of all documents before it. The ids are an array, or if ``packed``
-        the bytes of little-endian 32-bit integers.
+        the bytes of little-endian 32-bit integers. The rows of a repeated key read as one sequence.
         """
+        return self._read_places(self.locate(keys), packed)
+
+    def scan(self, packed: bool = False) -> DataFrame:
+        """Like :meth:`fetch`, for every row that was written, whatever its id."""
+        ambiguous = self._spark.read.schema(PLACE_SCHEMA).parquet(f"{self._folder}/ambiguous")
+        located = self.locate(self.keys().where("rows = 1"))
+        return self._read_places(located.union(ambiguous), packed)
+
+    def _read_places(self, places: DataFrame, packed: bool) -> DataFrame:
         folder, shards, id_type = self._folder, self._shards, self._id_type
         shape = batches.binaries if packed else batches.lists
 
-        def read(places: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in places:
+        def read(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in rows:
                 shard = shards[batch["shard"][0].as_py()]
                 offsets, lengths = batch["offset"].to_numpy(), batch["length"].to_numpy()
                 with _open(f"{folder}/{shard['file']}", "r") as file:
@@ -297,7 +319,7 @@ class TokenStore:
                         doc_id, start = batch["doc_id"][chunk], shard["start"] + offsets[chunk]
                         yield pa.record_batch(dict(doc_id=doc_id, start=start, token_ids=token_ids))
 
-        by_shard = self.locate(keys).repartitionById(len(shards), F.col("shard").cast("int"))
+        by_shard = places.repartitionById(len(shards), F.col("shard").cast("int"))
         schema = f"doc_id long, start long, token_ids {'binary' if packed else 'array<int>'}"
         return by_shard.sortWithinPartitions("offset").mapInArrow(read, schema)
 

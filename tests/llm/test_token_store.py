@@ -31,7 +31,7 @@ def written(spark, tmp_path_factory):
     texts = [*ODD_TEXTS, "long text " * 30_000, *(prose(rng, 150) for _ in range(200))]
     texts += ["".join(rng.choices(" \n\t\xa0's.ré1", k=rng.randint(1, 30))) for _ in range(300)]
     keys = [-(2**63), 2**63 - 1, 0, *rng.sample(range(1, 10**6), len(texts) - 3)]
-    docs = with_extras(frame(spark, [*zip(keys, texts), (None, "no key")]), "shard", "offset")
+    docs = with_extras(frame(spark, list(zip(keys, texts))), "shard", "offset")
     folder = tmp_path_factory.mktemp("tokens") / "a store"
     tokenizer = vocabulary_file(BYTE_LEVEL)
     write_token_store(docs, str(folder), tokenizer, shard_bytes=100_000, index_keys=50)
@@ -64,7 +64,7 @@ def test_every_document_reads_back_despite_the_files_of_a_lost_task(spark, writt
     (folder / "index-000000-lost.bin").write_bytes(b"made-up debris of a failed attempt")
     store = TokenStore(spark, str(folder))
     starts = accumulate(map(len, expected.values()), initial=0)
-    assert rows_of(store.fetch(store.keys())) == list(zip(expected, starts, expected.values()))
+    assert rows_of(store.scan()) == list(zip(expected, starts, expected.values()))
 
 
 def test_single_keys_are_found_and_strangers_are_not(spark, written):
@@ -77,10 +77,12 @@ def test_single_keys_are_found_and_strangers_are_not(spark, written):
     assert rows_of(store.fetch(asked).drop("start")) == [(key, expected[key]) for key in some]
 
 
-def test_rows_with_one_id_are_one_sequence_and_large_ids_get_four_bytes(spark, tmp_path):
-    docs = frame(spark, [(1, "b"), (2, "c"), (1, "a"), (1, "b")])
+def test_null_and_repeated_ids_are_kept_and_large_ids_get_four_bytes(spark, tmp_path):
+    docs = frame(spark, [(None, "d"), (1, "b"), (2, "c"), (1, "a"), (1, "b")])
     store = write_token_store(docs, f"{tmp_path}/s", vocabulary_file(BYTE_LEVEL), end_id=70_000)
-    assert store.get(1).tolist() == sum(library_ids("abb", end_id=70_000), [])
+    ids = library_ids("abbcd", end_id=70_000)
+    assert rows_of(store.scan()) == list(zip([1, 1, 1, 2, None], range(0, 10, 2), ids))
+    assert store.get(1).tolist() == sum(ids[:3], [])
 
 
 def test_a_tokenizer_with_other_rules_gets_whole_texts(spark, tmp_path):
