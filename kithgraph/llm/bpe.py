@@ -16,68 +16,94 @@ concatenation, as it is everywhere in decoding. Rows are encoded where they lie,
 from __future__ import annotations
 
 import base64
-import heapq
 from array import array
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from heapq import heappop, heappush
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.llm import batches
 from kithgraph.llm.batches import text_of, text_udf, with_fields
-from kithgraph.llm.word_cache import CHUNK_BYTES, SPLIT_PATTERN, WordCache
+from kithgraph.llm.word_cache import CHUNK_BYTES, SPLIT_PATTERN, WordCache, sentences, unpack
 
-Tokens = tuple[int, ...]
+# Longer texts are cut at a multiple of this, which keeps a run of one byte in step across seams.
+ALIGNMENT = 64
 
-# Subtrees of so many bytes and windows of so many tokens recur often, and some are remembered.
-SHORT_BYTES = 64
-SHORT_WINDOW = 8
-REMEMBERED = 1 << 16
+# Windows of a few tokens recur often, and this many of them are remembered.
+REMEMBERED_WINDOWS = 1 << 17
+SHORT_WINDOW_BYTES = 32
 
 # In decoding, a leaf of the tree looks up this many ids at once.
 LEAF_IDS = 1 << 16
 
 
+def _cut(flat: np.ndarray, *cuts: np.ndarray) -> pa.Array:
+    """``flat`` in as many parts per item as there are ``cuts``, the first at the item's start."""
+    return batches.binaries(flat, np.append(np.column_stack(cuts), len(flat)))
+
+
 class MergeTree:
-    """Encodes and decodes inside one task."""
+    """Encodes and decodes inside one task, a level of many trees at a time.
+
+    An *encoding* is a binary value of 32-bit ids. Equal subtrees of a level are worked out once.
+    """
 
     def __init__(self, ranks: dict[bytes, int]):
         self._ranks = ranks
         self._spelling = {rank: token for token, rank in ranks.items()}
         spellings = map(self._spelling.get, range(max(self._spelling) + 1))
-        self._spellings = pa.array(spellings, pa.large_binary())
-        self._pieces = regex.compile(SPLIT_PATTERN).findall
-        self._reduce_short = lru_cache(REMEMBERED)(self._reduce)
-        self._merge_short = lru_cache(REMEMBERED)(self._merge)
-
-    def encode_words(self, words: Sequence[bytes]) -> Iterator[bytes]:
-        """Each word's packed ids. A match that is a token itself is not taken apart."""
-        for word in words:
-            ids = array("i")
-            for piece in map(str.encode, self._pieces(word.decode())):
-                ids.extend((self._ranks[piece],) if piece in self._ranks else self._reduce(piece))
-            yield ids.tobytes()
-
-    def join(self, left: Tokens, right: Tokens) -> Tokens:
-        """The encoding of two byte strings together, given that of each."""
-        if not left or not right or self._is_stable(left[-1], right[0]):
-            return left + right
-        back = ahead = 1
-        while True:
-            merge = self._merge_short if back + ahead <= SHORT_WINDOW else self._merge
-            window = merge(left[-back:] + right[:ahead])
-            left_holds = back >= len(left) or self._is_stable(left[-back - 1], window[0])
-            right_holds = ahead >= len(right) or self._is_stable(window[-1], right[ahead])
-            if left_holds and right_holds:
-                return left[:-back] + window + right[ahead:]
-            back *= 1 if left_holds else 2
-            ahead *= 1 if right_holds else 2
+        self._spellings = pa.array(spellings, pa.binary())
+        self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
+        self._matches = regex.compile(SPLIT_PATTERN).findall
+        self._merge_short = lru_cache(REMEMBERED_WINDOWS)(self._merge)
+
+    def encode_words(self, words: pa.Array) -> pa.Array:
+        """The encoding of each word. A match that is a token itself is not taken apart."""
+        found = [match for text in sentences(words) for match in self._matches(text)]
+        matches = pa.array(found, pa.string()).cast(pa.binary())
+        whole = pc.index_in(matches, self._spellings).view(pa.binary(4)).cast(pa.binary())
+        ids, bounds = unpack(pc.coalesce(whole, self.reduce(matches)))
+        firsts = np.searchsorted(batches.flat_bytes(matches)[1], batches.flat_bytes(words)[1])
+        return batches.binaries(ids, bounds[firsts])
+
+    def reduce(self, texts: pa.Array) -> pa.Array:
+        """The encoding of each byte string: the join of those of its halves."""
+        distinct = texts.dictionary_encode()
+        data, bounds = batches.flat_bytes(distinct.dictionary)
+        half = np.diff(bounds) // 2
+        if not half.any():
+            return batches.binaries(self._byte_ids[data], bounds).take(distinct.indices)
+        half -= np.where(half > ALIGNMENT, half % ALIGNMENT, 0)
+        halves = self.reduce(_cut(data, bounds[:-1], bounds[:-1] + half))
+        return self.join(halves).take(distinct.indices)
+
+    def join(self, neighbours: pa.Array) -> pa.Array:
+        """For each two encodings in a row, the encoding of their bytes together."""
+        ids, bounds = unpack(neighbours)
+        starts, seams, ends = bounds[:-1:2], bounds[1::2], bounds[2::2]
+        low, high = np.maximum(seams - 1, starts), np.minimum(seams + 1, ends)
+        tried, latest, unsure = [], np.zeros(len(seams), np.int64), np.arange(len(seams))
+        while len(unsure):
+            latest[unsure] = sum(map(len, tried)) + np.arange(len(unsure))
+            tried.append(self._encode_again(_cut(ids, starts, low, high).take(3 * unsure + 1)))
+            window, edges = unpack(tried[-1])
+            left, right = low[unsure] > starts[unsure], high[unsure] < ends[unsure]
+            left[left] = self._is_unstable(ids[low[unsure[left]] - 1], window[edges[:-1][left]])
+            right[right] = self._is_unstable(window[edges[1:][right] - 1], ids[high[unsure[right]]])
+            low[unsure[left]] = np.maximum(2 * low - seams, starts)[unsure[left]]
+            high[unsure[right]] = np.minimum(2 * high - seams, ends)[unsure[right]]
+            unsure = unsure[left | right]
+        parts, first = _cut(ids, starts, low, high), 3 * np.arange(len(seams))
+        mended = pa.concat_arrays(tried).take(latest)
+        return pc.binary_join_element_wise(parts.take(first), mended, parts.take(first + 2), b"")
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """The bytes of each list of ids; null for a null list or one with an unknown id."""
@@ -97,41 +123,38 @@ class MergeTree:
         data, bounds = batches.flat_bytes(self._spellings.take(known))
         return data, np.diff(bounds)
 
-    def _reduce(self, data: bytes) -> Tokens:
-        if len(data) == 1:
-            return (self._ranks[data],)
-        middle, reduce = len(data) // 2, self._reduce_short
-        if middle >= SHORT_BYTES:
-            # Aligned cuts keep a long run of one byte in step, so that its seams need no mending.
-            middle, reduce = middle - middle % SHORT_BYTES, self._reduce
-        return self.join(reduce(data[:middle]), reduce(data[middle:]))
+    def _is_unstable(self, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """Whether two neighbouring tokens, encoded on their own, become something else."""
+        pairs = _cut(np.column_stack([ones, others]).ravel(), 2 * np.arange(len(ones)))
+        return pc.not_equal(self._encode_again(pairs), pairs).to_numpy(zero_copy_only=False)
 
-    def _is_stable(self, one: int, other: int) -> bool:
-        return self._merge_short((one, other)) == (one, other)
+    def _encode_again(self, windows: pa.Array) -> pa.Array:
+        distinct = windows.dictionary_encode()
+        merged = [
+            self._merge_short(window) if len(window) <= SHORT_WINDOW_BYTES else self._merge(window)
+            for window in distinct.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ]
+        return pa.array(merged, pa.binary()).take(distinct.indices)
 
-    def _merge(self, window: Tokens) -> Tokens:
+    def _merge(self, window: bytes) -> bytes:
         """Plain BPE on a window's bytes: merge the neighbours of lowest rank, leftmost first."""
-        data = b"".join(map(self._spelling.get, window))
-        end_of = {start: start + 1 for start in range(len(data))}
-        start_of = {end: start for start, end in end_of.items()}
-        queue: list[tuple[int, int, int, int]] = []
-
-        def offer(seam: int) -> None:
-            if seam in start_of and seam in end_of:
-                start, end = start_of[seam], end_of[seam]
-                if (rank := self._ranks.get(data[start:end])) is not None:
-                    heapq.heappush(queue, (rank, start, seam, end))
-
-        for seam in range(1, len(data)):
-            offer(seam)
+        data, rank_of = b"".join(map(self._spelling.get, array("i", window))), self._ranks.get
+        size = len(data)
+        # The token that starts at a place ends at ``end_of`` it, which is 0 inside a token.
+        end_of, start_of = list(range(1, size + 1)), list(range(-1, size))
+        pairs = ((rank_of(data[at : at + 2]), at, at + 1, at + 2) for at in range(size - 1))
+        queue = sorted([pair for pair in pairs if pair[0] is not None])
         while queue:
-            _, start, seam, end = heapq.heappop(queue)
-            if end_of.get(start) == seam and end_of.get(seam) == end:
-                del end_of[seam], start_of[seam]
-                end_of[start], start_of[end] = end, start
-                offer(start)
-                offer(end)
-        return tuple(self._ranks[data[start:end]] for start, end in end_of.items())
+            _, start, seam, end = heappop(queue)
+            if end_of[start] != seam or end_of[seam] != end:
+                continue
+            end_of[start], end_of[seam], start_of[end] = end, 0, start
+            if start > 0 and (rank := rank_of(data[start_of[start] : end])) is not None:
+                heappush(queue, (rank, start_of[start], start, end))
+            if end < size and (rank := rank_of(data[start : end_of[end]])) is not None:
+                heappush(queue, (rank, start, end, end_of[end]))
+        ids = [rank_of(data[start:end]) for start, end in enumerate(end_of) if end]
+        return array("i", ids).tobytes()
 
 
 @dataclass(frozen=True)

@@ -106,12 +106,11 @@ def _encoder(definition: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarr
     token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
     token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
-    def encode_words(words: list[bytes]) -> np.ndarray:
+    def encode_words(words: pa.Array) -> pa.Array:
         """A call costs more than a word, so words go together and are told apart by their bytes."""
-        packed = pa.array(words, pa.binary())
-        ids, _ = encode(sentences(packed))
-        bounds = np.searchsorted(batches.bounds_of(token_bytes[ids]), batches.flat_bytes(packed)[1])
-        return batches.binaries(ids, bounds).to_numpy(zero_copy_only=False)
+        ids, _ = encode(sentences(words))
+        bounds = np.searchsorted(batches.bounds_of(token_bytes[ids]), batches.flat_bytes(words)[1])
+        return batches.binaries(ids, bounds)
 
     return WordCache(encode_words)
 

@@ -5,11 +5,12 @@ visible character. Unless that is a plain space, it is a match by itself. The ma
 are the same as if the text were cut there, so the ids of a text are those of its words, end to end.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from kithgraph.llm.batches import binaries, flat_bytes
 
@@ -52,10 +53,16 @@ def sentences(words: pa.Array) -> list[str]:
     return binaries(data, bounds[~may_follow]).cast(pa.string()).to_pylist()
 
 
+def unpack(encodings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The flat ids, and their bounds, of binary values that each hold 32-bit ids."""
+    packed, bounds = flat_bytes(encodings)
+    return packed.view(np.int32), bounds // 4
+
+
 class WordCache:
-    """Encodes texts by ``encode_words``, which gives each word's ids as packed 32-bit integers."""
+    """Encodes texts by ``encode_words``, which turns words into binary values of 32-bit ids."""
 
-    def __init__(self, encode_words: Callable[[Sequence[bytes]], Iterable[bytes]]):
+    def __init__(self, encode_words: Callable[[pa.Array], pa.Array]):
         self._encode_words = encode_words
         self._known: dict[bytes, bytes] = {}
 
@@ -64,12 +71,16 @@ class WordCache:
         data, bounds = flat_bytes(texts)
         starts = _word_starts(data, bounds)
         words = binaries(data, starts).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        missing = [word for word in distinct if word not in self._known]
-        self._known.update(zip(missing, self._encode_words(missing)))
-        encoded = pa.array(list(map(self._known.get, distinct)), pa.large_binary())
+        ids, word_bounds = unpack(self._encodings(words.dictionary).take(words.indices))
+        return ids, word_bounds[np.searchsorted(starts, bounds)]
+
+    def _encodings(self, words: pa.Array) -> pa.Array:
+        keys = words.to_numpy(zero_copy_only=False)
+        known = pa.array(list(map(self._known.get, keys)), pa.binary())
+        is_new = known.is_null()
+        new = self._encode_words(words.filter(is_new))
+        self._known.update(zip(keys[is_new.to_numpy(False)], new.to_numpy(zero_copy_only=False)))
         if len(self._known) > CACHED_WORDS:
             # Frequent words are the first to turn up, so the older half is the one to keep.
             self._known = dict(islice(self._known.items(), CACHED_WORDS // 2))
-        packed, word_bounds = flat_bytes(encoded.take(words.indices))
-        return packed.view(np.int32), word_bounds[np.searchsorted(starts, bounds)] // 4
+        return pc.replace_with_mask(known, is_new, new)

@@ -3,6 +3,7 @@
 import random
 from hashlib import sha256
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
@@ -13,7 +14,7 @@ from kithgraph.llm import word_cache
 from kithgraph.llm.batches import lists
 from kithgraph.llm.bpe import BytePairCodec, MergeTree
 from kithgraph.llm.queries import byte_pair_round_trip
-from kithgraph.llm.word_cache import SPLIT_PATTERN, WordCache
+from kithgraph.llm.word_cache import SPLIT_PATTERN, WordCache, unpack
 from tests.llm.support import ODD_TEXTS, documents, frame, plan_of, vocabulary_file, with_extras
 from tests.support import read_rows, rows_of
 
@@ -56,17 +57,22 @@ def test_random_vocabularies_whose_merges_reach_far(seed):
     assert tree_encoder(ranks)(texts) == list(map(library_encoder(ranks), texts))
 
 
+def join(tree, left, right):
+    packed = pa.array([np.array(ids, np.int32).tobytes() for ids in (left, right)])
+    return unpack(tree.join(packed))[0].tolist()
+
+
 def test_a_join_widens_its_window_as_far_as_a_change_travels():
     tree, a, aa = MergeTree(BYTES | {b"aa": 256}), ord("a"), 256
-    assert tree.join((a,), (aa,) * 100) == (aa,) * 100 + (a,)
+    assert join(tree, [a], [aa] * 100) == [aa] * 100 + [a]
 
 
 def test_joining_is_associative_and_has_the_empty_encoding_as_its_unit(codec, encoders):
     tree, library = MergeTree(codec.ranks), encoders[1]
-    one, two, three = (tuple(library(part)) for part in ("unbel", "ievablene", "sses"))
-    assert tree.join(tree.join(one, two), three) == tree.join(one, tree.join(two, three))
-    assert list(tree.join(tree.join(one, two), three)) == library("unbelievablenesses")
-    assert tree.join((), one) == one == tree.join(one, ())
+    one, two, three = map(library, ["unbel", "ievablene", "sses"])
+    assert join(tree, join(tree, one, two), three) == library("unbelievablenesses")
+    assert join(tree, one, join(tree, two, three)) == library("unbelievablenesses")
+    assert join(tree, [], one) == one == join(tree, one, [])
 
 
 def test_the_end_of_a_text_is_not_split_by_the_start_of_the_next(encoders):
