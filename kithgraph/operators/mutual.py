@@ -63,7 +63,7 @@ class MutualFriends:
 
     def described(self, per_user: DataFrame) -> DataFrame:
         """The rows of :meth:`ids` whose friend is in ``per_user``, with the columns found there."""
-        found = self.overlaps.described(per_user)
+        found = self.overlaps.described(per_user).drop("reciprocal")
         return found.select(*PAIR, *(name for name in found.columns if name not in PAIR))
 
     def labelled(self, profiles: DataFrame) -> DataFrame:
