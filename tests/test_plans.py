@@ -1,9 +1,11 @@
 """What the plans must look like for the queries to hold up on large tables."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 
+from kithgraph.operators import overlap
 from kithgraph.plans import pairs, people, report_steps, structure
 from kithgraph.plans.common import stored_graph
 from kithgraph.settings import BROADCAST_ROWS
@@ -37,8 +39,11 @@ def test_counting_all_pairs_shuffles_lists_visits_and_replies_once(large, small_
 
 
 @pytest.mark.parametrize("query", [people.mutual_friend_states, structure.user_clustering])
-def test_lists_are_intersected_only_once(large, odd_dir, plan_of, query):
-    assert plan_of(query(large, odd_dir)).count("array_intersect") == 1
+def test_lists_are_intersected_only_once(large, odd_dir, plan_of, query, monkeypatch):
+    saving = Mock(wraps=overlap.materialize_if_large)
+    monkeypatch.setattr(overlap, "materialize_if_large", saving)
+    computed = [query(large, odd_dir), *(call.args[0] for call in saving.call_args_list)]
+    assert "".join(map(plan_of, computed)).count("array_intersect") == 1
 
 
 def test_top_ten_needs_no_full_sort(large, small_dir, plan_of):

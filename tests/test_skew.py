@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kithgraph.operators import skew
+from kithgraph.operators.overlap import Overlaps
 from kithgraph.operators.skew import HotKeys
 from kithgraph.operators.timeline import Timeline
 from kithgraph.settings import HOT_KEY_ROWS
@@ -61,6 +62,13 @@ def test_hot_keys_share_a_budget_of_salts_by_their_size(cramped, monkeypatch):
     assert sorted(HotKeys.find(rows, "key").salts.values()) == [16, 32]
 
 
+def test_the_common_friend_of_very_many_pairs_is_spread(spread_out):
+    pairs = lopsided(spread_out, 30_000).selectExpr("id user_a", "id user_b", "array(key) common")
+    names = spread_out.range(30_000).selectExpr("id AS user_id", "string(id) AS name")
+    assert largest_task_share(Overlaps(pairs).described(names)) < 0.1
+    assert largest_task_share(Overlaps(pairs).ids_outer(names).where("name IS NOT NULL")) < 0.1
+
+
 @pytest.mark.parametrize("time", ["time", "timestamp_seconds(0)"])
 def test_a_timeline_spreads_such_a_key_even_within_one_instant(spread_out, time):
     rows = lopsided(spread_out, 30_000).withColumn("time", F.expr(time))
