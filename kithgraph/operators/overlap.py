@@ -181,22 +181,24 @@ def _between_ordinary_lists(lists: SlicedLists) -> DataFrame:
     whether it is returned. Only between friends does a list travel, and then the shorter one.
     """
     ordinary = lists.ordinary()
-    visits = ordinary.selectExpr(
-        "user_id AS lister_id", "size(members) AS lister_length", "explode(members) AS user_id"
-    )
+    listers = ordinary.toDF("lister_id", "longer")
+    visits = listers.selectExpr("*", "size(longer) AS lister_length", "explode(longer) AS user_id")
     if lists.any_long:
         visits = lists.hot.join(visits, lists.long_users, "user_id", "left_anti")
     is_returned = F.expr("lister_id != user_id AND array_contains(members, lister_id) IS TRUE")
-    is_shorter = "array(size(members), user_id) < array(lister_length, lister_id)"
+    is_shorter = "size(members) < lister_length + int(user_id < lister_id)"
     replies = (
         lists.hot.join(visits, ordinary, "user_id", "left")
         .withColumn("reciprocal", is_returned)
         .where(f"{is_shorter} OR NOT reciprocal")
-        .selectExpr("lister_id", "user_id", "reciprocal", "if(reciprocal, members, NULL)")
-        .toDF(*ENTRY, "reciprocal", "probe")
+        .selectExpr("lister_id", "user_id", "reciprocal", "longer", "if(reciprocal, members, NULL)")
+        .toDF(*ENTRY, "reciprocal", "members", "probe")
     )
+    if not is_small(ordinary):
+        # Where the visits are shuffled, they leave the longer list behind and come back to it.
+        replies = replies.drop("members").join(ordinary, "user_id", "left")
     common = common_ids("members", "probe").alias("common")
-    return replies.join(ordinary, "user_id", "left").select(*ordered_pair(), "reciprocal", common)
+    return replies.select(*ordered_pair(), "reciprocal", common)
 
 
 def linked_overlaps(lists: SlicedLists, friends_only: bool = False) -> Overlaps:
