@@ -4,6 +4,7 @@ Inside a task, many texts lie end to end in one flat array. Their *bounds* are t
 which each begins, followed by the end of the last.
 """
 
+import gc
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -58,6 +59,10 @@ def text_udf(
             columns = batch.flatten()
             for rows in chunks(flat_bytes(columns[0])[1], chunk_bytes):
                 yield process(*(column[rows] for column in columns))
+        # Spark reuses its Python workers, which would carry this task's memory into the next job.
+        del process
+        gc.collect()
+        pa.default_memory_pool().release_unused()
 
     prefer_small_batches(SparkSession.active())
     return lambda *columns: F.arrow_udf(run, returns)(F.struct(*columns))
