@@ -115,7 +115,9 @@ def owners(bounds: np.ndarray) -> np.ndarray:
 
 def sums(flat: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The sum of each item's values, which is 0 for an empty item."""
-    return np.bincount(owners(bounds), flat, len(bounds) - 1).astype(np.float64)
+    totals, is_filled = np.zeros(len(bounds) - 1), np.diff(bounds) > 0
+    totals[is_filled] = np.add.reduceat(flat, bounds[:-1][is_filled], dtype=np.float64)
+    return totals
 
 
 def runs(marked: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

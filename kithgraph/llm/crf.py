@@ -25,6 +25,9 @@ HASH_MIXER = 0x9E3779B97F4A7C15
 # Beyond this a tag is certain in double precision, and products of odds could overflow.
 LARGEST_EMISSION = 40
 
+# A longer chain is solved in windows of this many words, which pass messages across their seams.
+SOLVED_AT_ONCE = 1 << 18
+
 OPTIMISER_STEPS = 60
 OPTIMISER_MEMORY = 8
 
@@ -167,7 +170,31 @@ class Chain:
         weights[used] = best[:-2]
         return cls(weights, *best[-2:].tolist())
 
-    def marginals(self, hashed: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """The probability that each word is tagged 1, given its whole text."""
-        emissions = self.weights.take(hashed).sum(axis=0) + self.bias
-        return forward_backward(emissions, self.bond, bounds).marginals()
+    def emissions(self, hashed: np.ndarray) -> np.ndarray:
+        """The emission of each word, from its :func:`features`."""
+        return self.weights.take(hashed).sum(axis=0) + self.bias
+
+    def marginals(self, emissions: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The probability that each word is tagged 1, given its whole text.
+
+        All that lies beyond a window's seam comes down to one addition to the emission at its edge.
+        """
+
+        def solve(first: int, from_left: float, from_right: float) -> Posterior:
+            own = emissions[first : first + SOLVED_AT_ONCE].astype(np.float64)
+            own[0] += from_left
+            own[-1] += from_right
+            return forward_backward(own, self.bond, (bounds - first).clip(0, len(own)))
+
+        def message(odds: float, seam: int) -> float:
+            return 0.0 if seam in bounds else np.log1p(np.exp(self.bond) * odds) - np.log1p(odds)
+
+        firsts, from_the_right = range(0, len(emissions), SOLVED_AT_ONCE), [0.0]
+        for first in reversed(firsts[1:]):
+            from_the_right.append(message(solve(first, 0.0, from_the_right[-1]).backward[0], first))
+        marginals, from_left = np.empty(len(emissions)), 0.0
+        for first, from_right in zip(firsts, reversed(from_the_right)):
+            posterior, seam = solve(first, from_left, from_right), first + SOLVED_AT_ONCE
+            marginals[first:seam] = posterior.marginals()
+            from_left = message(posterior.forward[-1] / np.exp(from_right), seam)
+        return marginals

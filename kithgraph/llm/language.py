@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from kithgraph.llm import batches
 from kithgraph.llm.batches import text_of, text_udf, with_fields
-from kithgraph.llm.letters import GAP, fold
+from kithgraph.llm.letters import GAP, end_to_end, fold
 from kithgraph.llm.sampling import sample_per_label
 from kithgraph.sources.scratch import save
 
@@ -79,12 +79,13 @@ def _gram_keys(points: np.ndarray, texts: np.ndarray) -> np.ndarray:
 
 def _count_grams(texts: list[str]) -> _Vectors:
     """How often each text has each hashed n-gram of a word and the gaps around it."""
-    points, bounds = fold(texts)
-    numbers = batches.owners(bounds)
-    windows = [slice(at, at + WINDOW + LONGEST_GRAM) for at in range(0, len(points), WINDOW)]
-    tallies = [np.unique(_gram_keys(points[w], numbers[w]), return_counts=True) for w in windows]
+    (padded, bounds), tallies = end_to_end(texts), []
+    for at in range(0, len(padded), WINDOW):
+        points = fold(padded[at : at + WINDOW + LONGEST_GRAM])
+        numbers = batches.owners(bounds.clip(at, at + len(points)))
+        tallies.append(np.unique(_gram_keys(points, numbers), return_counts=True))
     keys, counts = map(np.concatenate, zip(*tallies))
-    if len(windows) > 1:
+    if len(tallies) > 1:
         keys, places = np.unique(keys, return_inverse=True)
         counts = np.bincount(places, counts)
     vector_bounds = np.searchsorted(keys >> FEATURE_BITS, np.arange(len(bounds)))

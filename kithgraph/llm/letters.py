@@ -15,16 +15,20 @@ def _folded(point: int) -> int:
     return ord(character.lower()[0]) if unicodedata.category(character)[0] in "LM" else GAP
 
 
-def fold(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The flat code points of ``texts``, each text with a gap before and after it, and the bounds.
+def end_to_end(texts: Sequence[str]) -> tuple[str, np.ndarray]:
+    """``texts`` as one string, each with a gap before and after it, and their bounds in that."""
+    padded = "".join(part for text in texts for part in (" ", text, " "))
+    return padded, bounds_of([len(text) + 2 for text in texts])
 
-    Letters and their marks are lower-cased and all else becomes a gap, one code point for one, so
-    that positions still lead back to the original.
+
+def fold(text: str) -> np.ndarray:
+    """The code points of ``text``, with letters and their marks lower-cased and all else a gap.
+
+    One code point stands for one, so that positions still lead back to the original.
     """
-    padded = "".join(f" {text} " for text in texts)
-    points = np.frombuffer(padded.encode("utf-32-le"), np.uint32)
+    points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
     table = np.zeros(points.max(initial=0) + 1, np.uint32)
     table[points] = 1
     present = np.flatnonzero(table)
     table[present] = [_folded(point) for point in present.tolist()]
-    return table[points], bounds_of([len(text) + 2 for text in texts])
+    return table[points]

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from kithgraph.llm import batches, crf
 from kithgraph.llm.batches import text_of, text_udf, with_fields
-from kithgraph.llm.letters import GAP, fold
+from kithgraph.llm.letters import GAP, end_to_end, fold
 from kithgraph.llm.sampling import draw, sample_per_label
 from kithgraph.operators.frames import explode_computed
 from kithgraph.sources.scratch import materialize, save, scratch_scope
@@ -43,6 +43,9 @@ SPAN_PROBABILITY = 0.5
 # A text is judged as a whole, and by its worst stretch of this many words.
 PASSAGE_WORDS = 300
 
+# A very long text is read this many code points at a time. A longer word counts as several.
+WINDOW = 1 << 20
+
 FIGURES = ["n_words", "toxic_words", "worst_passage"]
 ASSESSMENT_TYPE = (
     "struct<score: double, n_words: long, toxic_words: double, worst_passage: double, "
@@ -50,12 +53,28 @@ ASSESSMENT_TYPE = (
 )
 
 
+def _read_words(chain: crf.Chain, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The start, the end and the emission of each word of a text that ends in a gap."""
+    found, at = [], 0
+    while at < len(text):
+        points = fold(text[at : at + WINDOW])
+        size = len(points) - int(np.argmax(points[::-1] == GAP))
+        starts, ends, _ = batches.runs(points[:size] != GAP, np.array([0, size]))
+        emissions = chain.emissions(crf.features(points, starts, ends))
+        found.append(((at + starts).astype(np.int32), (at + ends).astype(np.int32), emissions))
+        at += size
+    return tuple(map(np.concatenate, zip(*found)))
+
+
 def _worst_passages(marginals: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """For each text, the most toxic words that any passage of it is expected to hold."""
-    text, running = batches.owners(bounds), np.append(0, np.cumsum(marginals))
-    starts = np.maximum(np.arange(len(marginals)) + 1 - PASSAGE_WORDS, bounds[text])
     worst = np.zeros(len(bounds) - 1)
-    np.maximum.at(worst, text, running[1:] - running[starts])
+    for first in range(0, len(marginals), crf.SOLVED_AT_ONCE):
+        some = marginals[first : first + crf.SOLVED_AT_ONCE + PASSAGE_WORDS]
+        own_bounds = (bounds - first).clip(0, len(some))
+        text, running = batches.owners(own_bounds), np.append(0, np.cumsum(some))
+        starts = np.maximum(np.arange(len(some)) + 1 - PASSAGE_WORDS, own_bounds[text])
+        np.maximum.at(worst, text, running[1:] - running[starts])
     return worst
 
 
@@ -94,9 +113,10 @@ class ToxicityModel:
         chain, curve = self.chain, self.curve
 
         def assess(texts: pa.Array) -> pa.Array:
-            points, text_bounds = fold(texts.to_pylist())
-            starts, ends, bounds = batches.runs(points != GAP, text_bounds)
-            marginals = chain.marginals(crf.features(points, starts, ends), bounds)
+            padded, text_bounds = end_to_end(texts.to_pylist())
+            starts, ends, emissions = _read_words(chain, padded)
+            bounds = np.searchsorted(starts, text_bounds)
+            marginals = chain.marginals(emissions, bounds)
             totals = batches.sums(marginals, bounds), _worst_passages(marginals, bounds)
             figures = dict(zip(FIGURES, (np.diff(bounds), *totals)))
             first, end, span_bounds = batches.runs(marginals >= SPAN_PROBABILITY, bounds)
@@ -162,8 +182,8 @@ def fit_tagger(tagged: DataFrame, snippets: int = 3000, ridge: float = 0.3) -> c
     """
     sample = pa.concat_tables(draw(tagged.where(k), snippets) for k in ("has_cue", "NOT has_cue"))
     words, tags = sample["words"].combine_chunks(), sample["tags"].combine_chunks()
-    points, word_bounds = fold(words.flatten().to_numpy(zero_copy_only=False))
-    hashed = crf.features(points, word_bounds[:-1] + 1, word_bounds[1:] - 1)
+    padded, word_bounds = end_to_end(words.flatten().to_numpy(zero_copy_only=False))
+    hashed = crf.features(fold(padded), word_bounds[:-1] + 1, word_bounds[1:] - 1)
     bounds = batches.bounds_of(words.value_lengths().to_numpy())
     return crf.Chain.fit(hashed, tags.flatten().to_numpy(zero_copy_only=False), bounds, ridge)
 

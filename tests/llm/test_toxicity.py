@@ -4,6 +4,7 @@ The insults here are nonsense words, made up for the tests.
 """
 
 import random
+import tracemalloc
 import zlib
 from itertools import product
 
@@ -12,7 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from kithgraph.llm import crf
+from kithgraph.llm import crf, toxicity
 from kithgraph.llm.queries import toxicity_scores
 from kithgraph.llm.toxicity import fit_tagger, fit_toxicity
 from tests.llm.support import ODD_TEXTS, documents, frame, plan_of, prose, with_extras
@@ -53,6 +54,25 @@ def test_forward_backward_equals_listing_every_tagging(bond):
     assert posterior.log_partition() == pytest.approx(log_partition)
 
 
+@pytest.mark.parametrize("at_once", [1, 4, 7])
+@pytest.mark.parametrize("bond", [-3.0, 2.5])
+def test_solving_a_chain_in_windows_changes_nothing(monkeypatch, at_once, bond):
+    monkeypatch.setattr(crf, "SOLVED_AT_ONCE", at_once)
+    bounds = np.array([0, 0, 1, 8, 8, 13, 50])
+    emissions = np.random.default_rng(0).normal(0, 3, bounds[-1])
+    whole = crf.forward_backward(emissions, bond, bounds).marginals()
+    assert crf.Chain(np.zeros(0), 0.0, bond).marginals(emissions, bounds) == pytest.approx(whole)
+
+
+def test_a_very_long_chain_needs_little_more_memory_than_its_marginals():
+    emissions = np.zeros(5_000_000, np.float32)
+    tracemalloc.start()
+    marginals = crf.Chain(np.zeros(0), 0.0, 1.0).marginals(emissions, np.array([0, len(emissions)]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 2 * marginals.nbytes
+
+
 def test_a_very_long_and_very_sure_chain_does_not_overflow():
     emissions = np.repeat([500.0, -500.0], 100_000)
     marginals = crf.forward_backward(emissions, 8.0, np.array([0, 200_000])).marginals()
@@ -89,6 +109,17 @@ def test_spans_point_into_the_original_text(spark, model):
     ]
 
 
+def test_reading_a_text_in_windows_changes_nothing(spark, model, monkeypatch):
+    rng = random.Random(4)
+    docs = documents(spark, [*ODD_TEXTS, f"{prose(rng, 700)} {insulting(rng, 900)} zwatt quaggy"])
+    whole = model.assess(docs).drop("text").orderBy("doc_id").collect()
+    monkeypatch.setattr(toxicity, "WINDOW", 32)
+    monkeypatch.setattr(crf, "SOLVED_AT_ONCE", 5)
+    windowed = model.assess(docs).drop("text").orderBy("doc_id").collect()
+    assert [row.spans for row in windowed] == [row.spans for row in whole]
+    assert np.allclose([row[:-1] for row in windowed], [row[:-1] for row in whole])
+
+
 def test_odd_texts_get_a_low_score(spark, model):
     found = model.assess(with_extras(documents(spark, ODD_TEXTS), "SCORE", "spans")).collect()
     assert len(found) == len(ODD_TEXTS)
