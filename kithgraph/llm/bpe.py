@@ -110,7 +110,7 @@ class MergeTree:
         flat = ids.flatten().fill_null(-1).to_numpy()
         bounds = batches.bounds_of(ids.value_lengths().fill_null(0).to_numpy())
         data, lengths = self._concatenate(flat)
-        decoded = batches.binaries(data, batches.bounds_of(lengths)[bounds])
+        decoded = batches.binaries(data, batches.bounds_of(batches.sums(lengths, bounds)))
         is_bad = ids.is_null().to_numpy(False) | (batches.sums(lengths == 0, bounds) > 0)
         return decoded.take(pa.array(np.arange(len(ids)), mask=is_bad))
 
@@ -121,7 +121,7 @@ class MergeTree:
             return tuple(map(np.concatenate, zip(*halves)))
         known = pa.array(ids, mask=(ids < 0) | (ids >= len(self._spellings)))
         data, bounds = batches.flat_bytes(self._spellings.take(known))
-        return data, np.diff(bounds)
+        return data, np.diff(bounds).astype(np.int32)
 
     def _is_unstable(self, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
         """Whether two neighbouring tokens, encoded on their own, become something else."""

@@ -5,7 +5,7 @@ visible character. Unless that is a plain space, it is a match by itself. The ma
 are the same as if the text were cut there, so the ids of a text are those of its words, end to end.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import islice
 
 import numpy as np
@@ -45,6 +45,20 @@ def _word_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_start)
 
 
+def _stretches(data: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
+    """The bounds of all words, a chunk's worth at a time, or more where one word needs it."""
+    first, size = 0, CHUNK_BYTES
+    while first < len(data):
+        some = data[first : first + size]
+        starts = first + _word_starts(some, (bounds - first).clip(0, len(some)))
+        whole = starts if starts[-1] == len(data) else starts[:-1]
+        if len(whole) > 1:
+            yield whole
+            first, size = whole[-1], CHUNK_BYTES
+        else:
+            size *= 2
+
+
 def sentences(words: pa.Array) -> list[str]:
     """The words end to end, as few short texts in which each is split just as it is on its own."""
     data, bounds = flat_bytes(words)
@@ -69,10 +83,13 @@ class WordCache:
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The flat ids of ``texts``, and their bounds."""
         data, bounds = flat_bytes(texts)
-        starts = _word_starts(data, bounds)
-        words = binaries(data, starts).dictionary_encode()
-        ids, word_bounds = unpack(self._encodings(words.dictionary).take(words.indices))
-        return ids, word_bounds[np.searchsorted(starts, bounds)]
+        parts, id_bounds = [np.zeros(0, np.int32)], np.zeros(len(bounds), np.int64)
+        for starts in _stretches(data, bounds):
+            words = binaries(data, starts).dictionary_encode()
+            ids, word_bounds = unpack(self._encodings(words.dictionary).take(words.indices))
+            parts.append(ids)
+            id_bounds += word_bounds[np.searchsorted(starts, np.minimum(bounds, starts[-1]))]
+        return np.concatenate(parts), id_bounds
 
     def _encodings(self, words: pa.Array) -> pa.Array:
         keys = words.to_numpy(zero_copy_only=False)

@@ -88,6 +88,15 @@ def test_a_full_cache_changes_nothing(codec, encoders, monkeypatch):
         assert ours([text]) == [encoders[1](text)]
 
 
+@pytest.mark.parametrize("chunk_bytes", [1, 3, 16])
+def test_reading_texts_in_stretches_changes_nothing(encoders, monkeypatch, chunk_bytes):
+    monkeypatch.setattr(word_cache, "CHUNK_BYTES", chunk_bytes)
+    (ours, library), rng = encoders, random.Random(chunk_bytes)
+    texts = ["".join(rng.choices("  \n\t\xa0'stlré漢1.", k=rng.randrange(60))) for _ in range(40)]
+    texts += [*ODD_TEXTS[1:], ""]
+    assert ours(texts) == list(map(library, texts))
+
+
 def test_odd_and_very_long_texts_make_the_round_trip(spark, codec, encoders, capsys):
     letters = "".join(random.Random(0).choices("etaoinshr", k=50_000))
     texts = [*ODD_TEXTS, "one", " " + "a" * 100_001, letters, "many words " * 300_000]
