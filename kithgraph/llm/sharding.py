@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kithgraph.llm.batches import spare_name
-from kithgraph.sources.scratch import save
+from kithgraph.sources.scratch import materialize, save
 
 # What a document costs beyond its text: its 64-bit id.
 RECORD_OVERHEAD = 8
@@ -25,6 +25,9 @@ PROBES_PER_SPLITTER = 32
 # The low bits of a sort key order the rows within a group, and the others order the groups.
 MEMBER_MASK = (1 << 22) - 1
 
+# Telling repeats of one row apart costs more passes, and is done if they fill this much of a range.
+CROWDED_SHARE = 0.05
+
 
 class Splitter(NamedTuple):
     """A boundary, with the exact bytes and rows whose keys lie below it."""
@@ -48,6 +51,14 @@ class _Bracket(NamedTuple):
         is_close = abs(self.nearest(target).bytes_below - target) <= slack
         return is_close or self.lower.key == self.last_key
 
+    def is_crowded(self, size: float) -> bool:
+        """Whether it holds several rows with a single key, and more than ``size`` bytes."""
+        return (
+            self.lower.key == self.last_key
+            and self.upper.rows_below - self.lower.rows_below > 1
+            and self.upper.bytes_below - self.lower.bytes_below > size
+        )
+
     def probes(self, count: int) -> set[int]:
         width = self.last_key - self.lower.key
         inner = {self.lower.key + 1 + width * step // count for step in range(1, count)}
@@ -86,6 +97,7 @@ class KeyHistogram:
         self._saved = save(narrow, size=F.sum("size"), first=F.min("key"), last=F.max("key"))
         self.total_bytes = self._saved.totals["size"] or 0
         self.total_rows = self._saved.count
+        self._brackets: dict[float, _Bracket] = {}
 
     def splitters(self, ranges: int, tolerance: float) -> list[Splitter]:
         """The ``ranges - 1`` boundaries that cut the bytes evenly.
@@ -99,8 +111,13 @@ class KeyHistogram:
         brackets = dict.fromkeys(targets, _Bracket(Splitter(first, 0, 0), end, last))
         while unsettled := [t for t, found in brackets.items() if not found.is_settled(t, slack)]:
             brackets |= self._narrowed({target: brackets[target] for target in unsettled})
+        self._brackets = brackets
         return sorted(brackets[target].nearest(target) for target in targets)
 
+    def crowded_keys(self, size: float) -> set[int]:
+        """The keys of several rows and over ``size`` bytes that the last splitters ran into."""
+        return {found.last_key for found in self._brackets.values() if found.is_crowded(size)}
+
     def discard(self) -> None:
         """Free the saved keys."""
         self._saved.discard()
@@ -127,6 +144,19 @@ def _sort_key(group: str, seed: int) -> Column:
     return of_group.bitwiseOR(F.xxhash64(F.lit(seed), "doc_id", "text").bitwiseAND(MEMBER_MASK))
 
 
+def _spread(keyed: DataFrame, key: str, crowded: set[int]) -> DataFrame:
+    """Deal the rows of ``crowded`` keys over all the keys of their groups.
+
+    Only a serial number tells such rows apart. They are saved with their new keys, so that every
+    later pass and every rerun task sees the same ones.
+    """
+    is_crowded = F.col(key).isin(crowded)
+    member = F.xxhash64(F.monotonically_increasing_id()).bitwiseAND(MEMBER_MASK)
+    dealt = F.col(key).bitwiseAND(~MEMBER_MASK).bitwiseOR(member)
+    saved = materialize(keyed.where(is_crowded).withColumn(key, dealt))
+    return keyed.where(~is_crowded).union(saved)
+
+
 def shard_documents(
     docs: DataFrame,
     shards: int,
@@ -141,7 +171,8 @@ def shard_documents(
     result is a sorted stretch of one shard, ready for ``write.partitionBy("shard")``.
 
     Null ids and texts are placed like any others. Rows that repeat both id and text get adjacent
-    slots in one shard. With fewer rows than shards, or none, some shards stay empty.
+    slots in one shard, unless they are so many that they must be cut like a group. With fewer rows
+    than shards, or none, some shards stay empty.
 
     Args:
         group: rows that agree in this column lie side by side. A boundary cuts through a group
@@ -151,14 +182,21 @@ def shard_documents(
     """
     if shards < 1:
         raise ValueError(f"there must be at least one shard, not {shards}")
-    histogram = KeyHistogram(docs, _sort_key(group, seed), stored_size())
+    key, part = spare_name(docs, "sort_key"), spare_name(docs, "part")
+    keyed = docs.withColumn(key, _sort_key(group, seed))
+    histogram = KeyHistogram(keyed, F.col(key), stored_size())
     per_shard = max(1, math.ceil(histogram.total_bytes / shards / task_bytes))
-    splitters = histogram.splitters(shards * per_shard, tolerance)
+    ranges = shards * per_shard
+    splitters = histogram.splitters(ranges, tolerance)
+    if crowded := histogram.crowded_keys(CROWDED_SHARE * histogram.total_bytes / ranges):
+        histogram.discard()
+        keyed = _spread(keyed, key, crowded)
+        histogram = KeyHistogram(keyed, F.col(key), stored_size())
+        splitters = histogram.splitters(ranges, tolerance)
     histogram.discard()
 
     rows_below = [0, *(splitter.rows_below for splitter in splitters)]
     first_slots = [rows - rows_below[at - at % per_shard] for at, rows in enumerate(rows_below)]
-    key, part = spare_name(docs, "sort_key"), spare_name(docs, "part")
     place = F.row_number().over(Window.partitionBy(part).orderBy(key, "doc_id")) - 1
     placement = {
         "size": stored_size(),
@@ -166,9 +204,8 @@ def shard_documents(
         "slot": F.get(_constants(first_slots), F.col(part)) + place,
     }
     return (
-        docs.withColumn(key, _sort_key(group, seed))
-        .withColumn(part, range_of(F.col(key), [splitter.key for splitter in splitters]))
-        .repartitionById(shards * per_shard, part)
+        keyed.withColumn(part, range_of(F.col(key), [splitter.key for splitter in splitters]))
+        .repartitionById(ranges, part)
         .withColumns(placement)
         .drop(key, part)
     )

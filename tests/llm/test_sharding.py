@@ -57,6 +57,15 @@ def test_only_a_huge_group_of_copies_is_cut(spark, task_bytes):
     assert task_bytes < sizes[0] or homes.most_common(2)[1][1] == 1
 
 
+@pytest.mark.parametrize("repeated", [(7, "the same"), (None, None)])
+def test_a_mass_of_identical_rows_is_cut_too(spark, repeated):
+    rows = [repeated] * 2000 + [(number, f"text {number}") for number in range(3000)]
+    sharded = shard_documents(frame(spark, rows), 12, "text", tolerance=0.01).collect()
+    assert in_order((row.doc_id, row.text) for row in sharded) == in_order(rows)
+    sizes = bytes_by_shard(sharded)
+    assert sizes == pytest.approx(dict.fromkeys(range(12), sizes.total() / 12), rel=0.02)
+
+
 def test_documents_move_once_and_partitioning_does_not_matter(spark, capsys):
     docs = documents(spark, ["x" * (number % 50) for number in range(500)])
     sharded = shard_documents(docs, 4)
