@@ -3,13 +3,16 @@
 FP-growth finds the token combinations that are frequent among blocked URLs. Each is then counted
 over all labelled URLs, and becomes a rule if it has enough support and confidence. Rules are
 matched through an inverted index, so judging URLs is a single pass without a shuffle.
+
+The work of FP-growth doubles with each token of a URL, so URLs with very many are counted a level
+at a time instead. A frequent set has half its count on one of the two sides, so no rule is lost.
 """
 
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
-from itertools import combinations
+from dataclasses import dataclass, replace
+from itertools import combinations, product
 from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
@@ -19,7 +22,7 @@ from pyspark.sql import functions as F
 
 from kithgraph.llm.batches import text_of
 from kithgraph.operators.frames import explode_computed
-from kithgraph.sources.scratch import materialize, save, scratch_scope
+from kithgraph.sources.scratch import save, scratch_scope
 
 ALLOW, BLOCK = "allow", "block"
 HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
@@ -122,45 +125,79 @@ def seed_labels(
     return pages.select(F.col(url).alias("url"), (is_listed | has_word).alias("blocked"))
 
 
-def _tally(examples: DataFrame, array: str) -> DataFrame:
+def _tally(examples: DataFrame, array: str, *more: Column) -> DataFrame:
     """For each ``item`` of an array: how many blocked examples have it, and their share of all."""
     blocked = F.count_if("blocked")
     items = explode_computed(examples, array, "item").groupBy("item")
-    return items.agg(blocked.alias("blocked"), (blocked / F.count("*")).alias("confidence"))
+    return items.agg(blocked.alias("blocked"), (blocked / F.count("*")).alias("confidence"), *more)
 
 
-def _frequent_sets(
-    examples: DataFrame, min_count: int, blocked_count: int, basket_tokens: int, rule_tokens: int
-) -> list[tuple[str, ...]]:
-    """Every frequent token, and the frequent combinations of each URL's most telling tokens.
+def _frequent_tokens(examples: DataFrame, min_count: int) -> list[dict]:
+    """``twins``, the frequent tokens that occur in just the same URLs, and their ``confidence``.
 
     Whatever the size of the table, no more come back than a URL has, divided by the support.
     """
-    frequent = _tally(examples, "tokens").where(F.col("blocked") >= min_count).toArrow()
-    ordered = frequent.sort_by([("confidence", "descending"), ("item", "ascending")])
-    rank = {token: place for place, token in enumerate(ordered["item"].to_pylist())}
-
-    @F.arrow_udf("array<string>")
-    def most_telling(tokens: pa.Array) -> pa.Array:
-        known = (sorted(rank.keys() & row, key=rank.get) for row in tokens.to_pylist())
-        return pa.array([row[:basket_tokens] for row in known], pa.list_(pa.string()))
+    urls = F.sum(F.col("url_hash").cast("decimal(38)")).alias("urls")
+    frequent = _tally(examples, "tokens", urls).where(F.col("blocked") >= min_count)
+    twins = F.sort_array(F.collect_list("item")).alias("twins")
+    return frequent.groupBy("urls", "blocked", "confidence").agg(twins).toArrow().to_pylist()
+
+
+def _sets_by_level(baskets: DataFrame, min_count: int, longest: int) -> list[list[str]]:
+    """The frequent sets of 2 to ``longest`` sorted ``items``, each grown from a frequent prefix."""
+    found, sets = [], baskets.groupBy(F.col("items").alias("rest")).count()
+    sets = sets.withColumn("items", F.array().cast("array<string>"))
+    for _ in range(longest):
+        sets = sets.selectExpr("*", "posexplode(rest) AS (at, item)").selectExpr(
+            "array_append(items, item) AS items", "slice(rest, at + 2, size(rest)) AS rest", "count"
+        )
+        totals = sets.groupBy("items").agg(F.sum("count").alias("total"))
+        frequent = save(totals.where(F.col("total") >= min_count).select("items"))
+        found += frequent.rows.where("size(items) > 1").toArrow()["items"].to_pylist()
+        sets = sets.join(frequent.lookup, "items", "left_semi")
+    return found
 
-    if not rank:
-        return []
-    baskets = materialize(examples.where("blocked").select(most_telling("tokens").alias("items")))
-    mined = FPGrowth(minSupport=(min_count - 0.5) / blocked_count).fit(baskets).freqItemsets
-    combined = mined.where(F.size("items").between(2, rule_tokens)).toArrow()["items"].to_pylist()
-    return [(token,) for token in rank] + [tuple(sorted(tokens)) for tokens in combined]
 
+def _frequent_sets(
+    examples: DataFrame, combined: set[str], min_count: int, basket_tokens: int, longest: int
+) -> set[tuple[str, ...]]:
+    """At least all sets of 2 to ``longest`` of the ``combined`` tokens that are frequent."""
 
-def _most_general(rules: list[TokenRule]) -> list[TokenRule]:
-    """Without the rules that a shorter one implies, the most confident first."""
+    @F.arrow_udf("array<string>")
+    def basket(tokens: pa.Array) -> pa.Array:
+        known = [sorted(combined.intersection(row)) for row in tokens.to_pylist()]
+        return pa.array(known, pa.list_(pa.string()))
+
+    if min(len(combined), longest) < 2:
+        return set()
+    is_wide = F.size("items") > basket_tokens
+    blocked = examples.where("blocked").select(basket("tokens").alias("items"))
+    baskets = save(blocked, wide=F.count_if(is_wide), narrow=F.count_if(~is_wide))
+    wide, narrow = baskets.totals["wide"], baskets.totals["narrow"]
+    among_narrow = max(min_count - wide, math.ceil(min_count / 2))
+    among_wide, found = min_count - among_narrow + 1, []
+    if narrow >= among_narrow:
+        model = FPGrowth(minSupport=(among_narrow - 0.5) / narrow).fit(baskets.rows.where(~is_wide))
+        mined = model.freqItemsets.where(F.size("items").between(2, longest))
+        found += mined.toArrow()["items"].to_pylist()
+    if wide >= among_wide:
+        found += _sets_by_level(baskets.rows.where(is_wide), among_wide, longest)
+    return {tuple(sorted(tokens)) for tokens in found}
+
+
+def _most_general(rules: list[TokenRule], twins: dict[str, list[str]]) -> list[TokenRule]:
+    """The rules that no shorter one implies, spelled with every twin, the most confident first."""
     known = {rule.tokens for rule in rules}
 
     def is_implied(tokens: tuple[str, ...]) -> bool:
         return any(not known.isdisjoint(combinations(tokens, n)) for n in range(1, len(tokens)))
 
-    general = (rule for rule in rules if not is_implied(rule.tokens))
+    general = (
+        replace(rule, tokens=tuple(sorted(spelling)))
+        for rule in rules
+        if not is_implied(rule.tokens)
+        for spelling in product(*map(twins.get, rule.tokens))
+    )
     return sorted(general, key=lambda rule: (-rule.confidence, -rule.support, rule.tokens))
 
 
@@ -182,17 +219,23 @@ def mine_rules(
         min_confidence: the share of a rule's matches that must be blocked.
         min_urls: how many blocked URLs a rule must match, which guards small tables from chance.
         rule_tokens: the most tokens in a rule.
-        basket_tokens: how many of a URL's tokens, the most often blocked first, FP-growth combines.
-            Its work doubles with each. Support and confidence are counted on all tokens.
+        basket_tokens: a URL with more tokens to combine is counted a level at a time, and not by
+            FP-growth. This never changes the result.
     """
     known = labelled.where("url IS NOT NULL AND blocked IS NOT NULL")
     tokens = tokens_of(text_of("url")).alias("tokens")
     with scratch_scope():
-        rows = known.select(tokens, F.col("blocked").cast("boolean"))
+        url_hash = F.xxhash64("url").alias("url_hash")
+        rows = known.select(tokens, url_hash, F.col("blocked").cast("boolean"))
         examples = save(rows, blocked=F.count_if("blocked"))
         total = examples.totals["blocked"]
         min_count = max(min_urls, math.ceil(min_support * total), 1)
-        candidates = _frequent_sets(examples.rows, min_count, total, basket_tokens, rule_tokens)
+        frequent = _frequent_tokens(examples.rows, min_count)
+        twins = {row["twins"][0]: row["twins"] for row in frequent}
+        # A token that is a rule by itself implies every rule that it could be part of.
+        unsure = {row["twins"][0] for row in frequent if row["confidence"] < min_confidence}
+        sets = _frequent_sets(examples.rows, unsure, min_count, basket_tokens, rule_tokens)
+        candidates = [(token,) for token in twins] + sorted(sets)
         index = InvertedIndex(candidates)
 
         @F.arrow_udf("array<int>")
@@ -202,7 +245,8 @@ def mine_rules(
         counted = _tally(examples.rows.select("blocked", matches("tokens").alias("sets")), "sets")
         is_strong = (F.col("blocked") >= min_count) & (F.col("confidence") >= min_confidence)
         strong = zip(*counted.where(is_strong).toArrow().to_pydict().values())
-    return _most_general([TokenRule(candidates[n], hits / total, sure) for n, hits, sure in strong])
+    rules = [TokenRule(candidates[number], hits / total, sure) for number, hits, sure in strong]
+    return _most_general(rules, twins)
 
 
 def judge_urls(

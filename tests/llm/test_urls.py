@@ -77,6 +77,24 @@ def test_mined_rules_are_those_of_brute_force(spark):
     assert {("host:casino",), ("path:free", "path:pills")} <= {rule.tokens for rule in mined}
 
 
+@pytest.mark.parametrize("basket_tokens", [0, 10, 20])
+def test_no_rule_is_lost_in_urls_of_many_words(spark, basket_tokens):
+    rng, words = random.Random(2), [letter * 3 for letter in "abcdefghijklmn"]
+    paths = [rng.sample(words, rng.randint(2, 13)) for _ in range(300)]
+    labelled = [(f"http://a.test/{'-'.join(path)}", len(path) > 7) for path in paths]
+    rules = {"min_urls": 60, "min_confidence": 0.9, "basket_tokens": basket_tokens}
+    mined = mine_rules(frame(spark, labelled, LABELLED), **rules)
+    assert len(mined) > 50 and set(mined) == brute_force_rules(labelled, 60, 0.9)
+
+
+def test_words_that_always_go_together_each_get_their_rule(spark):
+    many = "-".join(a + b for a in "abcde" for b in "abcdefgh")
+    pages = [("x", many, True), ("y", many, False), ("x", "other", False)] * 9
+    labelled = [(f"http://{host}.test/{path}", blocked) for host, path, blocked in pages]
+    mined = mine_rules(frame(spark, labelled, LABELLED))
+    assert len(mined) == 40 and set(mined) == brute_force_rules(labelled, 5, 0.95)
+
+
 def test_mined_rules_judge_unseen_urls_but_yield_to_site_rules(spark, capsys):
     rng = random.Random(1)
     mined = mine_rules(frame(spark, crawl(rng, 400), LABELLED))
