@@ -1,8 +1,12 @@
 """Accounts whose friend lists are nearly the same, without comparing all pairs.
 
-Equal lists are searched as one. Two different lists become candidates if they agree in a band of
-MinHash values (Broder, 1997), and each candidate is then checked against the whole lists. Bands get
-wider as users get more, so that sharing a few popular ids keeps making few candidates.
+Equal lists are searched as one. With all ids in one order, the popular ones last, two lists that
+are alike must share one of their first few ids (Bayardo et al., 2007). That finds most candidates
+at the cost of less than a row per entry, and misses none.
+
+Lists that are mostly popular ids, or very long, become candidates if they agree in a band of
+MinHash values (Broder, 1997). Bands get wider as such lists get more, so that sharing a few popular
+ids keeps making few candidates. Each candidate is then checked against the whole lists.
 """
 
 import math
@@ -20,6 +24,12 @@ from kithgraph.sources.scratch import Saved, materialize, materialize_if_large,
 
 NARROWEST_BAND = 3
 
+# The lists that hold an id are paired up only if they are no more than this.
+POPULAR_LISTERS = 256
+
+# No longer list than this is put in order as one array.
+LONGEST_ORDERED = 4096
+
 
 def _reaches(part: str, share: Fraction, whole: str) -> str:
     """SQL for ``part >= share * whole`` in whole numbers, so that no tie is lost to rounding."""
@@ -39,23 +49,69 @@ def _band_keys(graph: FriendGraph, users: Saved, width: int, bands: int) -> Data
     )
 
 
-def lookalike_candidates(
-    graph: FriendGraph, users: Saved, min_jaccard: Fraction, miss_chance: float
-) -> DataFrame:
-    """``(user_a, user_b, length_a, length_b)``: the pairs of ``users`` that share a band."""
-    width = max(NARROWEST_BAND, round(math.log10(users.count + 1)))
-    bands = math.ceil(-math.log(miss_chance) / min_jaccard**width)
-    keys = materialize(_band_keys(graph, users, width, bands))
-    one, other = (keys.toDF(f"user_{side}", f"length_{side}", "key") for side in "ab")
+def _prefixes(graph: FriendGraph, users: Saved, min_jaccard: Fraction) -> DataFrame:
+    """``(user_id, length, outline, keys, is_crowded)``, a row for each list of ``users``.
+
+    ``keys`` are the first ids of the list, as far as they are not popular. Unless the list
+    ``is_crowded``, it shares a key with each of its lookalikes. Each id sets a bit of ``outline``.
+    """
+    lists = graph.hot.join(graph.lists.rows, users.lookup, "user_id", "left_semi")
+    entries = lists.where(f"length <= {LONGEST_ORDERED}").selectExpr(
+        "user_id", "length", "explode(members) AS id"
+    )
+    popular = save(entries.groupBy("id").count().where(f"count > {POPULAR_LISTERS}"))
+    spare = 1 - min_jaccard
+    size = f"int(length * {spare.numerator} div {spare.denominator} + 1)"
+    could_match_long = _reaches("length", min_jaccard, str(LONGEST_ORDERED))
+    ordered = (
+        graph.hot.join(entries, popular.lookup, "id", "left")
+        .groupBy("user_id", "length")
+        .agg(
+            F.expr("bit_or(shiftleft(1L, int(xxhash64(id) & 63))) AS outline"),
+            F.expr(f"slice(sort_array(collect_list(struct(count, id))), 1, {size}) AS prefix"),
+        )
+        .withColumn("keys", F.expr("filter(prefix, it -> it.count IS NULL).id"))
+        .withColumn("is_crowded", F.expr(f"size(keys) < size(prefix) OR {could_match_long}"))
+        .drop("prefix")
+    )
+    too_long = lists.where(f"length > {LONGEST_ORDERED} AND slice = 0")
+    return union_all([ordered, too_long.selectExpr("user_id", "length", "true AS is_crowded")])
+
+
+def _sharing_a_key(keys: DataFrame, hot: HotKeys, min_jaccard: Fraction) -> DataFrame:
+    """Each two rows with one ``key`` and lengths that can match, suffixed ``_a`` and ``_b``."""
+    keys = keys.withColumnRenamed("user_id", "user")
+    names = [name for name in keys.columns if name != "key"]
+    one, other = (keys.withColumnsRenamed({n: f"{n}_{side}" for n in names}) for side in "ab")
     return (
-        skew_join(one, other, "key")
+        hot.join(one, other, "key")
         .where("user_a < user_b")
         .where(_reaches("least(length_a, length_b)", min_jaccard, "greatest(length_a, length_b)"))
-        .select(*PAIR, "length_a", "length_b")
-        .distinct()
     )
 
 
+def lookalike_candidates(
+    graph: FriendGraph, users: Saved, min_jaccard: Fraction, miss_chance: float
+) -> DataFrame:
+    """``(user_a, user_b, length_a, length_b)``: the pairs of ``users`` that may be alike."""
+    prefixes = save(_prefixes(graph, users, min_jaccard), crowded=F.count_if("is_crowded"))
+    keys = prefixes.rows.selectExpr("user_id", "length", "outline", "explode(keys) AS key")
+    # Each bit in which two outlines differ stands for an id that only one of the lists has.
+    lengths, apart = "length_a + length_b", "bit_count(outline_a ^ outline_b)"
+    found = [
+        _sharing_a_key(keys.hint("merge"), HotKeys(), min_jaccard).where(
+            _reaches(f"{lengths} - {apart}", min_jaccard, f"{lengths} + {apart}")
+        )
+    ]
+    if prefixes.totals["crowded"] > 1:
+        crowded = save(prefixes.rows.where("is_crowded").select("user_id"))
+        width = max(NARROWEST_BAND, round(math.log10(crowded.count + 1)))
+        bands = math.ceil(-math.log(miss_chance) / min_jaccard**width)
+        banded = materialize(_band_keys(graph, crowded, width, bands))
+        found.append(_sharing_a_key(banded, HotKeys.find(banded, "key"), min_jaccard))
+    return union_all(found).select(*PAIR, "length_a", "length_b").distinct()
+
+
 def similar_lists(
     graph: FriendGraph,
     min_jaccard: Fraction = Fraction(3, 5),
