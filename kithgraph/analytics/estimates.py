@@ -13,10 +13,11 @@ from kithgraph.operators.frames import union_all
 from kithgraph.operators.graph import FriendGraph
 from kithgraph.operators.logs import is_add
 from kithgraph.operators.mutual import MutualFriends
+from kithgraph.operators.neighbourhoods import Neighbourhoods
 from kithgraph.operators.ranking import top_per_group
 from kithgraph.operators.skew import HotKeys
 from kithgraph.operators.triangles import Triangles
-from kithgraph.sources.scratch import materialize, materialize_if_large
+from kithgraph.sources.scratch import freeing_shuffles, materialize, materialize_if_large
 
 # HyperLogLog sketches of 2^10 and 2^12 registers have standard errors of 3.3% and 1.6%.
 REACH_PRECISION = 10
@@ -45,12 +46,18 @@ def _reach_by_hops(graph: FriendGraph, max_hops: int) -> list[DataFrame]:
     merge = F.hll_union_agg("sketch").alias("sketch")
     # Merging a sketch with itself drops its running estimate, which depends on the order of rows.
     others = F.hll_sketch_estimate(F.hll_union("sketch", "sketch")) - 1
-    with friends.pinned():
+    with freeing_shuffles(graph.spark):
+        neighbourhoods = Neighbourhoods(friends)
+        seated = neighbourhoods.seat(sketches)
         for hops in range(2, max_hops + 1):
-            merged = friends.send(sketches, with_owner=True).groupBy("user_id").agg(merge)
-            saved = materialize(merged.withColumn("reach", others))
-            sketches = saved.select("user_id", "sketch")
-            reaches.append(saved.select("user_id", F.lit(hops).alias("hops"), "reach"))
+            senders = seated
+            merged = neighbourhoods.send(senders, "sketch").groupBy("user_id").agg(merge)
+            merged = merged.withColumn("reach", others)
+            if hops < max_hops:
+                seated = neighbourhoods.seat(merged)
+                merged = seated.rows.where("slice = 0")
+            reaches.append(materialize(merged.selectExpr("user_id", f"{hops} AS hops", "reach")))
+            senders.discard()
     return reaches
 
 
