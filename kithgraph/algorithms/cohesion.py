@@ -19,29 +19,46 @@ logger = logging.getLogger(__name__)
 # After so many passes, the chains along which users are still sinking one by one are collapsed.
 PASSES_PER_COLLAPSE = 6
 
+# A pass sends up to so many tables through the driver. They share the rows of one broadcast.
+BROADCASTS_PER_PASS = 6
 
-def _supported_cores(graph: FriendGraph, levels: DataFrame, users: DataFrame) -> DataFrame:
-    """``(user_id, friend_count, previous, core_number)`` for those of ``users`` who must sink.
+# Finding out who is unsure pays once fewer than one in so many entries have news to carry.
+ENTRIES_PER_NEWS = 10
 
-    A user can stand at the largest k for which k of their friends stand at k or above.
-    """
-    friends = graph.friend_sets.send(users.withColumnRenamed("core_number", "previous"))
+
+def _highest_supported(heard: DataFrame, *user: str) -> DataFrame:
+    """Per ``user``, the largest k for which they ``heard`` k times of a level of k or above."""
     # The window runs over distinct levels, which stay few even among a hub's friends.
-    at_least = "sum(count) OVER (PARTITION BY sender ORDER BY core_number DESC)"
+    at_least = f"sum(count) OVER (PARTITION BY {user[0]} ORDER BY core_number DESC)"
     return (
-        graph.hot.join(friends, levels.drop("friend_count"), "user_id")
-        .groupBy("sender", "friend_count", "previous", "core_number")
+        heard.groupBy(*user, "core_number")
         .count()
         .withColumn("supported", F.expr(f"least(core_number, {at_least})"))
-        .groupBy(F.expr("sender AS user_id"), "friend_count", "previous")
+        .groupBy(*user)
         .agg(F.expr("max(supported) AS core_number"))
-        .where("core_number < previous")
     )
 
 
+def _supported_cores(graph: FriendGraph, levels: DataFrame, users: DataFrame | None) -> DataFrame:
+    """``(user_id, friend_count, previous, core_number)`` for those of ``users`` who must sink.
+
+    A user can stand at the largest k for which k of their friends stand at k or above. Without
+    ``users``, everyone is told the levels of their friends unasked, which saves the way there.
+    """
+    if users is None:
+        heard = graph.friend_sets.send(levels.drop("friend_count"))
+        before = levels.withColumnRenamed("core_number", "previous")
+        found = before.join(_highest_supported(heard, "user_id").hint("merge"), "user_id")
+    else:
+        friends = graph.friend_sets.send(users.withColumnRenamed("core_number", "previous"))
+        heard = graph.hot.join(friends, levels.drop("friend_count"), "user_id")
+        found = _highest_supported(heard, "sender", "friend_count", "previous")
+    return found.withColumnRenamed("sender", "user_id").where("core_number < previous")
+
+
 def _unsure_users(graph: FriendGraph, levels: DataFrame, sunk: list[Saved]) -> DataFrame:
     """The rows of ``levels`` of the users whom a friend just sank past."""
-    at_most = sum(step.totals["affected"] or 0 for step in sunk)
+    at_most = BROADCASTS_PER_PASS * sum(step.totals["affected"] or 0 for step in sunk)
     steps = read_together(sunk).selectExpr("user_id", "previous", "core_number AS sank_to")
     news = graph.friend_sets.send(broadcast_if_few(steps, at_most)).selectExpr(
         "user_id AS hearer", "previous", "sank_to"
@@ -78,24 +95,31 @@ class _Levels:
     """Everyone's ``core_number`` so far: a saved table, and the steps down since it was written."""
 
     def __init__(self, first: DataFrame):
-        self._base = save(first)
+        self._base = save(first, entries=F.sum("friend_count"))
+        self.entries = self._base.totals["entries"]
         self._steps: list[Saved] = []
+        self._broadcast_rows = 0
 
     def current(self) -> DataFrame:
         if not self._steps:
             return self._base.rows
         lowest = read_together(self._steps).groupBy("user_id").agg(F.expr("min(core_number) low"))
-        moved = broadcast_if_few(lowest, sum(step.count for step in self._steps))
+        moved = broadcast_if_few(lowest, self._broadcast_rows)
         return self._base.rows.join(moved, "user_id", "left").selectExpr(
             "user_id", "friend_count", "least(core_number, low) AS core_number"
         )
 
     def lower(self, sunk: DataFrame) -> Saved:
-        """Save the users who sank. All others are written again only once very many have."""
+        """Save the users who sank. All others are written again only now and then.
+
+        Each pass broadcasts all the steps anew, so what counts is the sum over those passes.
+        """
         step = save(sunk, affected=F.sum("friend_count"))
         self._steps.append(step)
-        if not are_few(sunk.sparkSession, sum(step.count for step in self._steps)):
-            self._base, self._steps = self._base.succeeded_by(self.current()), []
+        self._broadcast_rows += BROADCASTS_PER_PASS * sum(step.count for step in self._steps)
+        if not are_few(sunk.sparkSession, self._broadcast_rows):
+            self._base = self._base.succeeded_by(self.current())
+            self._steps, self._broadcast_rows = [], 0
         return step
 
 
@@ -103,11 +127,11 @@ def cores(graph: FriendGraph) -> DataFrame:
     """``(user_id, friend_count, core_number)`` for the users who have a friend.
 
     Everyone starts at their friend count and sinks to what their friends can support, until nobody
-    moves (Montresor et al., 2013). Only users whom a friend just sank past are looked at again, and
-    only those who move are written. They soon become few, and the lists are then only scanned.
+    moves (Montresor et al., 2013). Only those who move are written. They soon become few, and then
+    only users whom a friend just sank past are looked at again, and the lists are only scanned.
     """
     levels = _Levels(graph.friend_counts.selectExpr("*", "friend_count AS core_number"))
-    unsure = levels.current()
+    unsure = None
     with graph.friend_sets.pinned():
         for number in count(1):
             sunk = [levels.lower(_supported_cores(graph, levels.current(), unsure))]
@@ -116,7 +140,8 @@ def cores(graph: FriendGraph) -> DataFrame:
                 return levels.current()
             if number % PASSES_PER_COLLAPSE == 0:
                 sunk.append(levels.lower(_collapsed_chains(graph, levels.current(), sunk[0])))
-            unsure = _unsure_users(graph, levels.current(), sunk)
+            is_calm = ENTRIES_PER_NEWS * sunk[0].totals["affected"] < levels.entries
+            unsure = _unsure_users(graph, levels.current(), sunk) if is_calm else None
 
 
 def _supports(sides: DataFrame) -> DataFrame:
