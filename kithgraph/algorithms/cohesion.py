@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.algorithms.components import linked_groups
-from kithgraph.functions.ids import PAIR, ordered_pair
+from kithgraph.functions.ids import PAIR
 from kithgraph.operators.graph import FriendGraph
 from kithgraph.operators.skew import HotKeys, skew_join
 from kithgraph.operators.triangles import CORNERS, SIDES, Triangles, each_side
@@ -148,38 +148,48 @@ def _supports(sides: DataFrame) -> DataFrame:
     return sides.groupBy(PAIR).agg(F.count("*").alias("support"))
 
 
-def _strike_out(triangles: DataFrame, weak: Saved, hot: HotKeys) -> DataFrame:
-    """The triangles with ``is_struck``: whether any of their sides is ``weak``."""
-    marked = triangles.withColumn("is_struck", F.lit(False))
-    for one, other, _ in SIDES:
-        with_side = marked.select("*", *ordered_pair(one, other))
-        marked = hot.join(with_side, weak.lookup, PAIR, "left").selectExpr(
-            *CORNERS, "is_struck OR support IS NOT NULL AS is_struck"
-        )
-    return marked
+def _falling(sides: DataFrame, weak: DataFrame, fallen: list[Saved], hot: HotKeys) -> Saved:
+    """The triangles that have a ``weak`` side and have not ``fallen`` before, corners in order."""
+    corners = (f"corners[{place}] AS {corner}" for place, corner in enumerate(CORNERS))
+    shaken = save(
+        hot.join(sides, weak, PAIR, "left_semi")
+        .selectExpr("sort_array(array(user_a, user_b, apex)) AS corners")
+        .selectExpr(*corners)
+        .distinct()
+    )
+    if not fallen:
+        return shaken
+    before = read_together(fallen)
+    if are_few(sides.sparkSession, shaken.count):
+        before = F.broadcast(before.join(shaken.lookup, CORNERS, "left_semi"))
+    return shaken.succeeded_by(shaken.rows.join(before, CORNERS, "left_anti"))
 
 
 def truss(graph: FriendGraph, min_support: int = 3) -> DataFrame:
     """``(user_a, user_b, support)``: the largest set of friendships that hold each other up.
 
     Each lies in at least ``min_support`` triangles of the set (Cohen, 2008). Triangles are found
-    once; those with a weak side are then struck out until no side is weak. Once a pass strikes out
-    only a few, just their sides are counted again.
+    once; those with a weak side are then struck out until no side is weak. A weak side has only a
+    few triangles, so a pass moves just those, and takes them off the support of their other sides.
     """
     if min_support < 1:
         raise ValueError(f"min_support must be at least 1, not {min_support}")
-    triangles = save(Triangles(graph).listed())
-    standing, sides = triangles.rows, each_side()
-    in_doubt = standing.select(sides)
-    hot = HotKeys.find(in_doubt, PAIR)
-    while (weak := save(_supports(in_doubt).where(f"support < {min_support}"))).count:
-        marked = _strike_out(standing, weak, hot)
-        triangles = triangles.succeeded_by(marked, struck=F.count_if("is_struck"))
-        weak.discard()
-        logger.info("truss: %d weak friendships removed", weak.count)
-        standing = triangles.rows.where("NOT is_struck")
-        in_doubt = standing.select(sides)
-        if are_few(graph.spark, len(SIDES) * triangles.totals["struck"]):
-            shaken = triangles.rows.where("is_struck").select(sides).select(PAIR)
-            in_doubt = in_doubt.join(F.broadcast(shaken), PAIR, "left_semi")
-    return _supports(standing.select(sides))
+    all_sides = materialize(Triangles(graph).listed()).select(each_side())
+    hot = HotKeys.find(all_sides, PAIR)
+    is_weak = F.col("support") < min_support
+    fallen: list[Saved] = []
+    with hot.pinned(all_sides, PAIR) as sides:
+        supports = save(_supports(sides), weak=F.count_if(is_weak))
+        while weak_count := supports.totals["weak"]:
+            weak = broadcast_if_few(supports.rows.where(is_weak).select(PAIR), weak_count)
+            fallen.append(_falling(sides, weak, fallen, hot))
+            lost = _supports(fallen[-1].rows.select(each_side())).toDF(*PAIR, "lost")
+            remaining = (
+                supports.rows.where(~is_weak)
+                .join(broadcast_if_few(lost, len(SIDES) * fallen[-1].count), PAIR, "left")
+                .selectExpr(*PAIR, "support - coalesce(lost, 0) AS support")
+                .where("support > 0")
+            )
+            supports = supports.succeeded_by(remaining, weak=F.count_if(is_weak))
+            logger.info("truss: %d weak friendships removed", weak_count)
+    return supports.rows
