@@ -68,6 +68,12 @@ def test_routes_to_friends_of_friends_are_not_shuffled_one_by_one(large, small_d
     assert tree.index("Generate") < tree.index("Exchange")
 
 
+def test_the_ends_of_routes_are_shuffled_as_plain_arrays(large, small_dir, plan_of):
+    plan = plan_of(structure.friend_suggestions(large, small_dir))
+    shuffled = " ".join(re.findall(r"\) Exchange\n(Input .*)", plan))
+    assert "end_id#" in shuffled and " ends#" not in shuffled
+
+
 def test_pinned_lists_are_not_shuffled_again_and_are_let_go(cramped, odd_dir, plan_of):
     lists = stored_graph(cramped, odd_dir).friend_sets
     values = cramped.range(40).toDF("user_id")
