@@ -21,6 +21,7 @@ from kithgraph.operators.profiles import (
     with_birth_dates,
 )
 from kithgraph.operators.ranking import by_min_friend_age, by_mutual_count, top_per_group
+from kithgraph.sources.sizes import is_small
 
 BAND_WIDTH = 10
 OLDEST_BANDED_AGE = 109
@@ -71,6 +72,9 @@ def age_mixing(graph: FriendGraph, profiles: DataFrame, as_of: date) -> DataFram
     age = F.col("age")
     band = F.when(age.between(0, OLDEST_BANDED_AGE), age - age % BAND_WIDTH).cast("int")
     bands = ages(profiles, as_of, unreadable=None).select("user_id", band.alias("band"))
+    if not is_small(bands):
+        # Spark takes so narrow a part of the profiles to be tiny, and would broadcast it twice.
+        bands = bands.hint("merge")
     band_total = F.sum("link_count").over(Window.partitionBy("user_band"))
     return (
         graph.hot.join_both(graph.pairs.where("reciprocal"), bands, "left")

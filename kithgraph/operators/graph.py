@@ -16,7 +16,7 @@ from kithgraph.operators.lists import as_entries, as_source, merge_lists, return
 from kithgraph.operators.skew import HotKeys
 from kithgraph.operators.slices import SlicedLists
 from kithgraph.sources.scratch import save
-from kithgraph.sources.sizes import is_small
+from kithgraph.sources.sizes import is_small, tasks_for
 
 
 def both_ways(pairs: DataFrame) -> DataFrame:
@@ -80,11 +80,15 @@ class FriendGraph:
     @cached_property
     def pairs(self) -> DataFrame:
         """``(user_a, user_b, a_lists_b, b_lists_a, reciprocal)`` with ``user_a <= user_b``."""
+        entries = self.listed.select("user_id", *ordered_pair())
+        # Ids compress so well that adaptive execution would give a task many millions of pairs.
+        if (tasks := tasks_for(self.source)) > self.spark.sparkContext.defaultParallelism:
+            entries = self.hot.without_copies(entries, "user_id").repartition(tasks, *PAIR)
         return (
-            self.listed.groupBy(*ordered_pair())
+            entries.groupBy(PAIR)
             .agg(
-                F.expr("bool_or(user_id <= friend_id) AS a_lists_b"),
-                F.expr("bool_or(user_id >= friend_id) AS b_lists_a"),
+                F.expr("bool_or(user_id = user_a) AS a_lists_b"),
+                F.expr("bool_or(user_id = user_b) AS b_lists_a"),
             )
             .withColumn("reciprocal", F.expr("a_lists_b AND b_lists_a AND user_a != user_b"))
         )

@@ -1,10 +1,18 @@
 """Size checks that decide how much care a table needs."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithgraph.settings import BROADCAST_ROWS
 
+# So many bytes of stored lists hold about a million entries, which one task groups or sorts.
+TASK_BYTES = 4 << 20
+
+# Beyond this many tasks, a shuffle loses more by its tiny blocks than by tasks that spill.
+MAX_TASKS = 10_000
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The size of all the files behind ``rows``, known from their listing without running a job.
@@ -31,6 +39,15 @@ def broadcast_if_small(per_user: DataFrame) -> DataFrame:
     return F.broadcast(per_user) if is_small(per_user) else per_user
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """How many tasks it takes to leave each a bounded share of the input of ``rows``."""
+    return min(math.ceil(input_bytes(rows) / TASK_BYTES), MAX_TASKS) if _is_sized(rows) else 1
+
+
+def _is_sized(rows: DataFrame) -> bool:
+    return input_bytes(rows) < rows.sparkSession._jconf.defaultSizeInBytes()
+
+
 def are_few(spark: SparkSession, at_most: int) -> bool:
     """Whether a narrow table may be broadcast, given ``at_most``, a measured bound on its rows."""
     return at_most <= BROADCAST_ROWS.get(spark)
