@@ -49,6 +49,10 @@ class MutualFriends:
         theirs = graph.lists_of(users_in(wanted))
         return cls(wanted_overlaps(theirs.lists, wanted))
 
+    def saved(self) -> MutualFriends:
+        """The same answers from a written copy, for asking more than one question."""
+        return MutualFriends(self.overlaps.saved())
+
     def counts(self) -> DataFrame:
         """``(user_a, user_b, mutual_count)``."""
         return self.overlaps.counts().drop("reciprocal")
@@ -73,6 +77,8 @@ class MutualFriends:
         """
         return (
             self.overlaps.ids_outer(labels(profiles))
+            # A task rarely holds two labels of one pair, and plain rows are smaller than lists.
+            .repartition(*PAIR)
             .groupBy(*PAIR, "reciprocal")
             .agg(F.count("friend_id").alias("mutual_count"), labels_by_id().alias("friend_labels"))
         )

@@ -34,10 +34,17 @@ class Overlaps:
     Attributes:
         whole: the pairs that have one row each, if there can be any.
         pieces: the pairs whose common ids are spread over several rows, if there can be any.
+        is_saved: whether these rows are written down, and so are cheap to read again.
     """
 
     whole: DataFrame | None = None
     pieces: DataFrame | None = None
+    is_saved: bool = False
+
+    def saved(self) -> Overlaps:
+        """A written copy, for reading in several shapes without intersecting the lists again."""
+        both = (None if rows is None else materialize(rows) for rows in (self.whole, self.pieces))
+        return Overlaps(*both, is_saved=True)
 
     def counts(self) -> DataFrame:
         """Each pair with ``mutual_count``, the number of ids in both its lists."""
@@ -77,7 +84,7 @@ class Overlaps:
         """Even a user with an ordinary list can be the common friend of millions of pairs."""
         if is_small(per_user):
             return self, HotKeys()
-        saved = Overlaps(pieces=materialize_if_large(self._rows()))
+        saved = self if self.is_saved else Overlaps(pieces=materialize_if_large(self._rows()))
         return saved, HotKeys.find(saved.ids(), "friend_id")
 
     def _rows(self) -> DataFrame:

@@ -287,8 +287,8 @@ FROM min_ages LEFT JOIN profiles USING (user_id)"""
 def format_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key and value that every pair and user has in each of the four report layouts."""
     graph, people = _graph(spark, data_dir), materialize(_profiles(spark, data_dir))
-    mutual = MutualFriends.of_all_pairs(graph)
-    lists = materialize(mutual.arrays())
+    mutual = MutualFriends.of_all_pairs(graph).saved()
+    lists = mutual.arrays()
     named = mutual.labelled(people)
     homes = profiles.with_homes(profiles.min_friend_ages(graph, people, AS_OF), people)
     reports = {
