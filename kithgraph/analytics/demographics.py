@@ -21,7 +21,7 @@ from kithgraph.operators.profiles import (
     with_birth_dates,
 )
 from kithgraph.operators.ranking import by_min_friend_age, by_mutual_count, top_per_group
-from kithgraph.sources.sizes import is_small
+from kithgraph.sources.sizes import is_small, tasks_for
 
 BAND_WIDTH = 10
 OLDEST_BANDED_AGE = 109
@@ -107,10 +107,13 @@ def state_connectedness(graph: FriendGraph, profiles: DataFrame) -> DataFrame:
 def common_friend_states(graph: FriendGraph, profiles: DataFrame) -> DataFrame:
     """Per pair of friends: in how many states their common friends live, and where most do."""
     residents = F.col("residents")
+    located = MutualFriends.of_friends(graph).described(known_states(profiles))
+    if not is_small(graph.source):
+        # One shuffle serves both counts, and leaves each task a bounded number of pairs.
+        tasks = max(tasks_for(graph.source), graph.spark.sparkContext.defaultParallelism)
+        located = located.repartition(tasks, *PAIR)
     return (
-        MutualFriends.of_friends(graph)
-        .described(known_states(profiles))
-        .groupBy(*PAIR, "state")
+        located.groupBy(*PAIR, "state")
         .agg(F.count("*").alias("residents"))
         .groupBy(PAIR)
         .agg(

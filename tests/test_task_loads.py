@@ -12,6 +12,7 @@ from tests.support import assert_same_table, run_sql
 
 QUERIES = [
     people.age_mixing_matrix,
+    people.mutual_friend_states,
 ]
 
 
