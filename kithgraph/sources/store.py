@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from kithgraph.functions.ids import hash_bucket
 from kithgraph.settings import BUCKET_BYTES, COMPACT_AFTER
 from kithgraph.sources import files
-from kithgraph.sources.sizes import input_bytes
+from kithgraph.sources.sizes import input_bytes, tasks_for
 
 # For each piece, the bytes of every bucket that is still in use, by the name of its folder.
 Pieces = dict[str, dict[str, int]]
@@ -137,7 +137,8 @@ class TableStore:
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole content, and return their written copy."""
         listing = _Listing(table.schema, table.keys, self._buckets_for(table, input_bytes(rows)))
-        listing.base = self._write(table, listing, table.conform(rows))
+        shares = math.ceil(tasks_for(rows) / listing.buckets)
+        listing.base = self._write(table, listing, table.conform(rows), shares)
         self._listings[table.name] = listing
         return self.read(table)
 
@@ -286,12 +287,18 @@ class TableStore:
         rows = self.spark.read.schema(schema).parquet(*paths)
         return rows if paths else rows.limit(0)
 
-    def _write(self, table: Table, listing: _Listing, rows: DataFrame) -> Pieces:
-        """Write one piece, unless there are no rows."""
+    def _write(self, table: Table, listing: _Listing, rows: DataFrame, shares: int = 1) -> Pieces:
+        """Write one piece, unless there are no rows.
+
+        A task sorts all that it writes, so a large load cuts each bucket into so many ``shares``.
+        """
         parent = f"{self.folder}/{table.name}"
         piece = files.OwnFolder(self.spark, parent, f"{self.version + 1:010d}")
         dealt = rows.withColumn("bucket", table.bucket(listing.buckets))
-        if listing.buckets > 1:
+        if listing.buckets > 1 and shares > 1:
+            task = F.col("bucket") * shares + hash_bucket(shares, *rows.columns)
+            dealt = dealt.repartitionById(listing.buckets * shares, task.cast("int"))
+        elif listing.buckets > 1:
             # Unlike a repartition, this splits the bucket of a hub over several tasks.
             dealt = dealt.hint("rebalance", "bucket")
         dealt.write.partitionBy("bucket").parquet(piece.path)
