@@ -187,18 +187,34 @@ class TrendingUsers(StreamJob):
         store.replace(TRENDING, self._leaders(contenders))
 
     def _recount(self, store: TableStore, targets: Saved) -> DataFrame:
-        """The adders of each target in the weeks that hold any day from its first to its last."""
+        """The adders of the best targets in the weeks that hold any day from their first to last.
+
+        A count changes only where an adder comes into the week or leaves it. So targets are counted
+        and ranked per run of weeks, and only the best of each run get a row for every week.
+        """
         reach = self.days - 1
         stored = store.read(DAILY_ADDS, only=targets.lookup.select("friend_id"))
         recent = stored.where(F.col("day") >= targets.totals["first"] - reach)
-        weeks = f"sequence(greatest(day, first) - {reach}, least(day, last))"
-        return (
+        # Whoever adds again is counted anew only in the weeks that their earlier add is not in.
+        earlier = "lag(day) OVER (PARTITION BY friend_id, user_id ORDER BY day)"
+        opens = f"greatest(day - {reach}, first - {reach}, {earlier} + 1) AS opens"
+        in_turn = "OVER (PARTITION BY friend_id ORDER BY start)"
+        runs = (
             skew_join(materialize_if_large(recent), targets.lookup, "friend_id")
-            .where(f"day BETWEEN first - {reach} AND last + {reach}")
-            .withColumn("start", F.expr(f"explode({weeks})"))
+            .selectExpr("friend_id", opens, "least(day, last) + 1 AS closes")
+            .where("opens < closes")
+            .selectExpr("friend_id", "stack(2, opens, 1, closes, -1) AS (start, step)")
+            .groupBy("friend_id", "start")
+            .agg(F.sum("step").alias("step"))
+            .selectExpr("*", f"sum(step) {in_turn} AS adder_count", f"lead(start) {in_turn} AS end")
+            .where("adder_count > 0")
+        )
+        order = [F.desc("adder_count"), "friend_id"]
+        return (
+            top_per_group(runs, ["start", "end"], order, self.places)
+            .withColumn("start", F.expr("explode(sequence(start, end - 1))"))
             .withColumn("window_start", F.timestamp_micros(F.col("start") * micros(DAY)))
-            .groupBy("window_start", "friend_id")
-            .agg(F.count_distinct("user_id").alias("adder_count"))
+            .select("window_start", "friend_id", "adder_count")
         )
 
     def _leaders(self, counts: DataFrame) -> DataFrame:
