@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kithgraph.functions.compression import deflate, inflate_each
 from kithgraph.functions.ids import PAIR, hash_bucket
 from kithgraph.functions.numbers import or_zero
 from kithgraph.functions.text import normalized
@@ -16,8 +17,10 @@ from kithgraph.operators.mutual import MutualFriends
 from kithgraph.operators.neighbourhoods import Neighbourhoods
 from kithgraph.operators.ranking import top_per_group
 from kithgraph.operators.skew import HotKeys
+from kithgraph.operators.slices import SlicedLists, members_sql
 from kithgraph.operators.triangles import Triangles
 from kithgraph.sources.scratch import freeing_shuffles, materialize, materialize_if_large
+from kithgraph.sources.sizes import broadcast_if_small
 
 # HyperLogLog sketches of 2^10 and 2^12 registers have standard errors of 3.3% and 1.6%.
 REACH_PRECISION = 10
@@ -33,32 +36,87 @@ SUMMARY_SIZE = 256
 PERCENTILE_ACCURACY = 10_000
 
 
+def _own_sketches(friends: SlicedLists, neighbourhoods: Neighbourhoods) -> DataFrame:
+    """The senders of the first hop, with a ``sketch`` of each user and their friends.
+
+    An ordinary list is sketched in the task that it is sent from.
+    """
+    member = F.explode(F.expr(members_sql(with_owner=True)))
+    sketch = F.hll_sketch_agg("friend_id", REACH_PRECISION)
+    if friends.any_long:
+        entries = friends.long_rows.withColumn("friend_id", member)
+        whole = materialize(entries.groupBy("user_id").agg(sketch.alias("whole")))
+        slices = neighbourhoods.place(broadcast_if_small(whole), "right")
+        sketch = F.coalesce(F.first("whole"), sketch)
+    else:
+        slices = neighbourhoods.place()
+    members = F.expr("collect_list(friend_id) FILTER (WHERE friend_id != user_id) AS members")
+    return (
+        slices.withColumn("friend_id", member)
+        .groupBy("task", "user_id", "slice")
+        .agg(members, sketch.alias("sketch"))
+    )
+
+
+def _merge_sketches(senders: DataFrame, compressed: bool) -> DataFrame:
+    """``(user_id, sketch, reaches)``: the sketches one hop further, beside the owners' figures.
+
+    What a task sends to one user may travel ``compressed``. That suits the last hop, whose sketches
+    are the fullest, and whose result need not stay partitioned by user.
+    """
+    sent = Neighbourhoods.deliver(senders, "task", "sketch", "reaches", "user_id AS sender")
+    sent = sent.withColumn("reaches", F.expr("if(user_id = sender, reaches, NULL)"))
+    merge = F.hll_union_agg("sketch").alias("sketch")
+    own = F.first("reaches", ignorenulls=True).alias("reaches")
+    if not compressed:
+        return sent.groupBy("user_id").agg(merge, own)
+    union = "aggregate(slice(parts, 2, size(parts)), parts[0], (a, b) -> hll_union(a, b))"
+    return (
+        sent.groupBy("user_id", "task")
+        .agg(merge, own)
+        .select("user_id", deflate("sketch").alias("deflated"), "reaches")
+        .repartition("user_id")
+        .groupBy("user_id")
+        .agg(F.collect_list("deflated").alias("parts"), own)
+        .withColumn("parts", inflate_each("parts"))
+        .selectExpr("user_id", f"{union} AS sketch", "reaches")
+    )
+
+
 def _reach_by_hops(graph: FriendGraph, max_hops: int) -> list[DataFrame]:
     """``(user_id, hops, reach)`` for 1 to ``max_hops``: how many others are at most that far away.
 
     Each user keeps a sketch of everyone within reach, and each hop merges the sketches of their
-    friends into it (Boldi, Rosa and Vigna, 2011). One hop is exact.
+    friends into it (Boldi, Rosa and Vigna, 2011). One hop is exact. The last two hops run as one
+    job, so their sketches are never written.
     """
     friends = graph.friend_sets
-    reaches = [friends.lengths("reach").withColumn("hops", F.lit(1))]
-    sketch = F.hll_sketch_agg("friend_id", REACH_PRECISION).alias("sketch")
-    sketches = friends.entries(with_owner=True).groupBy("user_id").agg(sketch)
-    merge = F.hll_union_agg("sketch").alias("sketch")
+    exact = friends.lengths("reach").withColumn("hops", F.lit(1))
+    if max_hops < 2:
+        return [exact]
+    further = range(2, max_hops + 1)
     # Merging a sketch with itself drops its running estimate, which depends on the order of rows.
     others = F.hll_sketch_estimate(F.hll_union("sketch", "sketch")) - 1
     with freeing_shuffles(graph.spark):
-        neighbourhoods = Neighbourhoods(friends)
-        seated = neighbourhoods.seat(sketches)
-        for hops in range(2, max_hops + 1):
-            senders = seated
-            merged = neighbourhoods.send(senders, "sketch").groupBy("user_id").agg(merge)
-            merged = merged.withColumn("reach", others)
-            if hops < max_hops:
+        neighbourhoods, seated = Neighbourhoods(friends), None
+        none_yet = F.array().cast("array<long>")
+        senders = _own_sketches(friends, neighbourhoods).withColumn("reaches", none_yet)
+        for hops in further:
+            merged = _merge_sketches(senders, compressed=hops == max_hops)
+            merged = merged.withColumn("reaches", F.array_append("reaches", others))
+            if hops == max_hops - 1:
+                senders = neighbourhoods.place(merged)
+                continue
+            used = seated
+            if hops == max_hops:
+                found = materialize(merged.drop("sketch"))
+            else:
                 seated = neighbourhoods.seat(merged)
-                merged = seated.rows.where("slice = 0")
-            reaches.append(materialize(merged.selectExpr("user_id", f"{hops} AS hops", "reach")))
-            senders.discard()
-    return reaches
+                senders = neighbourhoods.senders(seated)
+            if used:
+                used.discard()
+    columns = (("user_id", f"{hops} AS hops", f"reaches[{hops - 2}] AS reach") for hops in further)
+    return [exact, *(found.selectExpr(*own) for own in columns)]
 
 
 def network_reach(graph: FriendGraph) -> DataFrame:

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from kithgraph import FriendGraph
+from kithgraph.sources import scratch
 from kithgraph.sources.tables import SCHEMAS
 
 Lists = dict[int, set[int]]
@@ -82,6 +83,25 @@ def selected(request: pytest.FixtureRequest, parameter: str) -> list:
     ]
 
 
+def as_if_large(spark: SparkSession) -> SparkSession:
+    """A new session that plans as if no table were small."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    return session
+
+
+def scratch_tables(monkeypatch: pytest.MonkeyPatch) -> list[DataFrame]:
+    """A list that gathers all that is written to scratch space from now on."""
+    written, write = [], scratch._write
+
+    def noted(rows: DataFrame, *arguments) -> DataFrame:
+        written.append(rows)
+        return write(rows, *arguments)
+
+    monkeypatch.setattr(scratch, "_write", noted)
+    return written
+
+
 def graph_of(spark: SparkSession, lists: Lists) -> FriendGraph:
     """The graph of lists given in Python."""
     rows = [(user, list(friends)) for user, friends in lists.items()]
