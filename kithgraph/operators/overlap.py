@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from kithgraph.functions.arrays import common_ids
 from kithgraph.functions.ids import ENTRY, PAIR, ordered_pair
+from kithgraph.functions.packing import pack_ids, unpack_ids
 from kithgraph.operators.frames import explode_computed, union_all
 from kithgraph.operators.skew import HotKeys
 from kithgraph.operators.slices import SlicedLists
 from kithgraph.sources.scratch import materialize, materialize_if_large, save
-from kithgraph.sources.sizes import is_small
+from kithgraph.sources.sizes import is_bulky, is_small
 
 LENGTHS = ["length_a", "length_b"]
 
@@ -190,7 +191,8 @@ def probes(lists: SlicedLists, pairs: DataFrame, hot: HotKeys) -> DataFrame:
     at_longer = lists.every_slice(at_shorter, hot).selectExpr(
         *carried, "longer_id AS user_id", "longer_length AS length", "members AS probe"
     )
-    return lists.matching_slices(at_longer, hot).select(*carried, "probe", "members")
+    met = lists.matching_slices(at_longer, hot, packed=is_bulky(lists.rows))
+    return met.select(*carried, "probe", "members")
 
 
 def overlaps(lists: SlicedLists, pairs: DataFrame, hot: HotKeys) -> Overlaps:
@@ -243,7 +245,11 @@ def _between_ordinary_lists(lists: SlicedLists) -> DataFrame:
     )
     if not is_small(ordinary):
         # Where the visits are shuffled, they leave the longer list behind and come back to it.
+        if packed := is_bulky(ordinary):
+            replies = replies.withColumn("probe", pack_ids("probe"))
         replies = replies.drop("members").join(ordinary, "user_id", "left")
+        if packed:
+            replies = replies.withColumn("probe", unpack_ids("probe"))
     common = common_ids("members", "probe").alias("common")
     return replies.select(*ordered_pair(), "reciprocal", common)
 

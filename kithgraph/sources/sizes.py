@@ -44,6 +44,11 @@ def tasks_for(rows: DataFrame) -> int:
     return min(math.ceil(input_bytes(rows) / TASK_BYTES), MAX_TASKS) if _is_sized(rows) else 1
 
 
+def is_bulky(rows: DataFrame) -> bool:
+    """Whether the input of ``rows`` takes several tasks, so that it pays to pack what they send."""
+    return tasks_for(rows) > 1
+
+
 def _is_sized(rows: DataFrame) -> bool:
     return input_bytes(rows) < rows.sparkSession._jconf.defaultSizeInBytes()
 

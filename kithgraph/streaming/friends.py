@@ -118,7 +118,8 @@ class TopPairs(StreamJob):
     def update(self, store: TableStore, batch: DataFrame) -> None:
         """Unless a leader fell, only the old leaders and the changed pairs can lead now.
 
-        If one did, no pair below the weakest of them can, so the scan skips most files.
+        If one did, no pair below the weakest of them can, nor one below ``k`` changed pairs, so the
+        scan skips most files.
         """
         changed = lists.apply_events_to_counts(store, batch)
         leaders = store.read(TOP_PAIRS)
@@ -130,10 +131,14 @@ class TopPairs(StreamJob):
         falls, weakest = (
             union_all([leaders, fallen]).agg(F.count("old_count"), F.min("mutual_count")).first()
         )
+        rivals = changed.dropna(subset="new_count").withColumnRenamed("new_count", "mutual_count")
         if falls:
+            best = top_pairs(rivals, self._k)
+            found, least = best.agg(F.count("*"), F.min("mutual_count")).first()
+            if found == self._k:
+                weakest = max(weakest, least)
             self._rank(store, store.read(lists.MUTUAL_COUNTS).where(f"mutual_count >= {weakest}"))
             return
-        rivals = changed.dropna(subset="new_count").withColumnRenamed("new_count", "mutual_count")
         highest = F.max("mutual_count").alias("mutual_count")
         self._rank(store, union_all([leaders, rivals]).groupBy(PAIR).agg(highest))
 
