@@ -6,13 +6,15 @@ from pyspark.sql import functions as F
 from kithgraph.functions.ids import ENTRY, PAIR, ordered_pair
 from kithgraph.jobs.merging import upsert_newer
 from kithgraph.operators.graph import FriendGraph, users_in
+from kithgraph.operators.lists import edit_lists
 from kithgraph.operators.logs import is_add, is_remove, list_changes
 from kithgraph.operators.mutual import MutualFriends
 from kithgraph.operators.overlap import wanted_overlaps
 from kithgraph.operators.skew import HotKeys
+from kithgraph.operators.slices import SlicedLists
 from kithgraph.settings import RECOUNT_PERCENT
 from kithgraph.sources.scratch import Saved, materialize, materialize_if_large, save
-from kithgraph.sources.sizes import input_bytes
+from kithgraph.sources.sizes import are_few, input_bytes
 from kithgraph.sources.store import Table, TableStore
 from kithgraph.sources.tables import SCHEMAS
 
@@ -36,11 +38,21 @@ def seed_entries(store: TableStore, entries: DataFrame) -> None:
 
 
 def current_graph(store: TableStore, users: Saved | None = None) -> FriendGraph:
-    """The graph of the entries that exist now: everyone's, or those of some distinct ``users``."""
-    if users is None:
-        return FriendGraph(store.read(ENTRIES).where("is_present").select(ENTRY))
-    theirs = store.read(ENTRIES, only=users.lookup).where("is_present").select(ENTRY)
-    return FriendGraph(materialize_if_large(theirs))
+    """The graph of the entries that exist now: everyone's, or those of some distinct ``users``.
+
+    A few users' entries are looked up. Otherwise the changes are applied list by list.
+    """
+    if users is not None and are_few(store.spark, users.count):
+        theirs = store.read(ENTRIES, only=users.lookup).where("is_present").select(ENTRY)
+        return FriendGraph(materialize_if_large(theirs))
+    base, changes = store.layers(ENTRIES)
+    entries = base.where("is_present").select(ENTRY)
+    edits = changes.selectExpr(*ENTRY, "_live AND is_present AS is_present")
+    hot = HotKeys.find(entries.union(edits.select(ENTRY)), *ENTRY)
+    edited = edit_lists(entries, edits.where("user_id IS NOT NULL"), hot)
+    if users is not None:
+        edited = hot.join(edited, users.rows, "user_id", "left_semi")
+    return FriendGraph.of_lists(SlicedLists(edited, hot))
 
 
 def apply_events(store: TableStore, events: DataFrame) -> DataFrame:

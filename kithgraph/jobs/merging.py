@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kithgraph.operators.frames import union_all
 from kithgraph.operators.ranking import top_per_group
 from kithgraph.sources.scratch import save
+from kithgraph.sources.sizes import input_bytes, is_bulky
 from kithgraph.sources.store import Table, TableStore
 
 
@@ -15,9 +17,17 @@ def upsert_newer(
 
     Records are ordered by the ``version`` columns, which are null in rows that no log has touched.
     Neither the order of batches nor repeats can change the outcome.
+
+    A batch looks up its keys, unless it outweighs the table. Then it is cheaper to rank the stored
+    versions along with the records, in one shuffle.
     """
-    keys = list(table.keys)
-    latest = save(top_per_group(records, keys, [F.desc(name) for name in version], 1))
+    keys, newest_first = list(table.keys), [F.desc(name) for name in version]
+    if is_bulky(records) and input_bytes(records) >= store.size(table):
+        touched = store.read(table).where(f"{version[-1]} IS NOT NULL")
+        rivals = union_all([records, touched.selectExpr(*keys, *version, "true AS is_held")])
+        winners = top_per_group(rivals, keys, [*newest_first, F.desc("is_held")], 1)
+        return store.upsert(table, winners.where("is_held IS NULL"))
+    latest = save(top_per_group(records, keys, newest_first, 1))
     stored = store.read(table, only=latest.lookup.select(keys)).where(f"{version[-1]} IS NOT NULL")
     held = stored.select(*keys, F.struct(*version).alias("held"))
     is_newer = F.col("held").isNull() | (F.struct(*version) > F.col("held"))

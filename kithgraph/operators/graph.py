@@ -45,6 +45,13 @@ class FriendGraph:
         self.spark = source.sparkSession
         self._known_hot = hot
 
+    @classmethod
+    def of_lists(cls, lists: SlicedLists) -> FriendGraph:
+        """The graph of lists that are clean and saved already."""
+        graph = cls(lists.rows.selectExpr("user_id", "members AS friends"), lists.hot)
+        graph.lists = lists
+        return graph
+
     def lists_of(self, users: DataFrame) -> FriendGraph:
         """The lists of some distinct users only: enough to answer questions about their pairs."""
         users = users.select("user_id")

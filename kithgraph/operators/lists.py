@@ -76,6 +76,27 @@ def collect_lists(entries: DataFrame, hot: HotKeys) -> DataFrame:
     return _gather(_salted(entries, hot), F.collect_list("friend_id"), hot, scattered=True)
 
 
+def edit_lists(entries: DataFrame, edits: DataFrame, hot: HotKeys) -> DataFrame:
+    """Like :func:`merge_lists`, after ``edits`` have settled whether an entry ``is_present``.
+
+    The entries travel once, as lists, where a join with the edits would move them one by one.
+    """
+    group = ["user_id", "salt"] if hot else ["user_id"]
+    before = _salted(entries, hot).groupBy(group).agg(F.collect_list("friend_id").alias("before"))
+    edited = (
+        _salted(edits, hot)
+        .repartition(*group)
+        .groupBy(group)
+        .agg(
+            F.expr("collect_list(friend_id) FILTER (WHERE is_present) AS added"),
+            F.expr("collect_list(friend_id) FILTER (WHERE NOT is_present) AS removed"),
+        )
+    )
+    kept = "array_except(coalesce(before, array()), coalesce(removed, array()))"
+    friends = f"sort_array(array_union({kept}, coalesce(added, array()))) AS friends"
+    return before.join(edited, group, "full").selectExpr("user_id", friends)
+
+
 def returned_lists(source: DataFrame, hot: HotKeys) -> DataFrame:
     """Like :func:`merge_lists`, keeping only the other users who list the owner in return.
 

@@ -129,6 +129,16 @@ class TableStore:
             buckets = {f"bucket={number}" for (number,) in touched}
         return self._current(table, buckets, only)
 
+    def layers(self, table: Table) -> tuple[DataFrame, DataFrame]:
+        """The table's base, and the last change of each key, for a reader that merges them itself.
+
+        A change replaces the base rows with its key; one that is not ``_live`` only removes them.
+        """
+        listing = self._listing(table)
+        changes = self._scan(listing.change_schema, listing.changes)
+        newest = _newest(table, changes) if len(listing.changes) > 1 else changes
+        return self._scan(table.schema, listing.base), newest.drop("_write")
+
     def size(self, table: Table) -> int:
         """The bytes of the table's files, as the manifest has them."""
         listing = self._listing(table)
