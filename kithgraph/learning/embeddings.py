@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from kithgraph.algorithms.iteration import repeat
 from kithgraph.operators.graph import FriendGraph
+from kithgraph.operators.neighbourhoods import Neighbourhoods
+from kithgraph.operators.slices import members_sql
+from kithgraph.sources.sizes import is_small
 
 
 def embed_users(graph: FriendGraph, dimensions: int = 32, steps: int = 3) -> DataFrame:
@@ -14,7 +17,11 @@ def embed_users(graph: FriendGraph, dimensions: int = 32, steps: int = 3) -> Dat
     their friends' vectors and their own. The result is a random projection of who is reached by
     short walks (Chen et al., 2019). A friend counts less the more friends they have, so hubs do not
     pull everyone together. Unlike word2vec, no machine ever holds all the vectors.
+
+    A starting vector follows from an id and a friend count, so the first step sends only those. In
+    the later ones, a large graph adds up what each circle of friends sends before it is shuffled.
     """
+    friends = graph.friend_sets
     axes = [f"x{axis}" for axis in range(dimensions)]
     length = F.expr("sqrt(" + " + ".join(f"{axis} * {axis}" for axis in axes) + ")")
     sums = [F.expr(f"sum(vector[{place}]) AS {axis}") for place, axis in enumerate(axes)]
@@ -25,11 +32,28 @@ def embed_users(graph: FriendGraph, dimensions: int = 32, steps: int = 3) -> Dat
             "user_id", f"array({values}) AS {name}"
         )
 
-    def step(vectors: DataFrame) -> DataFrame:
-        weighted = scaled(vectors, length * F.sqrt("circle"), "vector")
-        received = graph.friend_sets.send(weighted, with_owner=True)
+    def weighted(vectors: DataFrame) -> DataFrame:
+        return scaled(vectors, length * F.sqrt("circle"), "vector")
+
+    def blend(received: DataFrame) -> DataFrame:
         return received.groupBy("user_id").agg(F.count("*").alias("circle"), *sums)
 
-    directions = [f"xxhash64('{axis}', user_id) * pow(2, -63) AS {axis}" for axis in axes]
-    start = graph.friend_counts.selectExpr("user_id", "friend_count + 1 AS circle", *directions)
-    return scaled(repeat(step, start, steps), length, "embedding")
+    def starts(rows: DataFrame, owner: str) -> DataFrame:
+        directions = [f"xxhash64('{axis}', {owner}) * pow(2, -63) AS {axis}" for axis in axes]
+        return rows.selectExpr("user_id", "length + 1 AS circle", *directions)
+
+    def step(vectors: DataFrame) -> DataFrame:
+        if circles is None:
+            return blend(friends.send(weighted(vectors), with_owner=True))
+        return blend(circles.deliver(circles.place(weighted(vectors)), "vector"))
+
+    if steps < 1:
+        return scaled(starts(friends.lengths(), "user_id"), length, "embedding")
+    receivers = f"explode({members_sql(with_owner=True)}) AS user_id"
+    sent = friends.rows.selectExpr("user_id AS sender", "length", receivers)
+    to_hub = graph.hot.holds("user_id")
+    first = blend(weighted(starts(sent.where(~to_hub).repartition("user_id"), "sender")))
+    if graph.hot:
+        first = first.unionByName(blend(weighted(starts(sent.where(to_hub), "sender"))))
+    circles = None if steps == 1 or is_small(friends.rows) else Neighbourhoods(friends)
+    return scaled(repeat(step, first, steps - 1), length, "embedding")
