@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from kithgraph.analytics.history import entry_steps
 from kithgraph.functions.ids import ENTRY, PAIR, ordered_pair
 from kithgraph.operators.frames import union_all
-from kithgraph.operators.graph import FriendGraph
+from kithgraph.operators.graph import FriendGraph, both_ways
 from kithgraph.operators.logs import distinct_requests
 from kithgraph.operators.mutual import MutualFriends
 from kithgraph.operators.skew import HotKeys, skew_join
 from kithgraph.operators.timeline import Timeline
-from kithgraph.settings import RESTLESS_STEPS
+from kithgraph.settings import HOT_KEY_ROWS, RESTLESS_STEPS
 from kithgraph.sources.scratch import Saved, materialize, materialize_if_large, save
 
 
@@ -27,14 +27,38 @@ def _on_both_sides(rows: DataFrame) -> DataFrame:
     return rows.withColumn("user_id", F.explode(F.array(*PAIR)))
 
 
-def _replay(steps: DataFrame, candidates: DataFrame) -> DataFrame:
-    """``common_step`` +1 when an id comes to be in both lists of a pair, and -1 when that ends."""
-    moves = materialize_if_large(skew_join(_on_both_sides(candidates), steps, ENTRY))
+def _replay(steps: DataFrame, candidates: DataFrame, pairs: DataFrame, longest: int) -> DataFrame:
+    """When a pair's links changed, by ``link_step``, and their common ids, by ``common_step``.
+
+    One join fetches the steps for both. The order within an instant does not matter, because what
+    an id gains and loses in it adds up to the same. No entry has more steps than ``longest``.
+    """
+    sides = both_ways(candidates.withColumnRenamed("friend_id", "common_id"))
+    wanted = union_all([sides, both_ways(pairs)]).selectExpr(
+        "user_id",
+        "coalesce(common_id, friend_id) AS friend_id",
+        "if(common_id IS NULL, NULL, friend_id) AS other_id",
+    )
+    hot = HotKeys.find(_on_both_sides(candidates), ENTRY)
+    moves = hot.join(wanted, steps, ENTRY).select(
+        *ordered_pair("user_id", "coalesce(other_id, friend_id)"),
+        F.expr("if(other_id IS NULL, NULL, friend_id) AS common_id"),
+        "time",
+        "step",
+    )
+    timeline = Timeline([*PAIR, "common_id"], ["time", "step"], HotKeys())
+    if 2 * longest > HOT_KEY_ROWS.get(steps.sparkSession):
+        moves = materialize_if_large(moves)
+        timeline = Timeline.by_time(moves, timeline.keys, *timeline.order)
     return (
-        Timeline.by_time(moves, [*PAIR, "friend_id"], "time", "event_id")
-        .before(moves, lists=(F.sum, F.col("step")))
-        .where("greatest(lists, lists + step) = 2")
-        .selectExpr(*PAIR, "time", "step AS common_step")
+        timeline.before(moves, lists=(F.sum, F.col("step")))
+        .where("common_id IS NULL OR greatest(lists, lists + step) = 2")
+        .selectExpr(
+            *PAIR,
+            "time",
+            "if(common_id IS NULL, step, NULL) AS link_step",
+            "if(common_id IS NULL, NULL, step) AS common_step",
+        )
     )
 
 
@@ -64,13 +88,11 @@ def _choose_ways(candidates: DataFrame, restless: Saved, wanted: DataFrame) -> D
     return materialize(counted.selectExpr(*PAIR, "friend_id", is_looked_up))
 
 
-def _standings(steps: DataFrame, replayed: DataFrame, asked: DataFrame) -> DataFrame:
+def _standings(steps: DataFrame, replayed: DataFrame, asked: DataFrame, longest: int) -> DataFrame:
     """Each request with ``links``, how many of its pair listed the other, and ``common`` so far."""
-    paired = steps.select(*ordered_pair(), "time", F.expr("step AS link_step"))
-    link_steps = skew_join(paired, asked.select(PAIR).distinct(), PAIR, "left_semi")
     # Summing the changes of one instant makes all the stored common friends of two hubs one row.
     changes = (
-        union_all([link_steps, _replay(steps, replayed)])
+        _replay(steps, replayed, asked.select(PAIR).distinct(), longest)
         .groupBy(*PAIR, "time")
         .agg(F.sum("link_step").alias("links"), F.sum("common_step").alias("common"))
     )
@@ -87,7 +109,7 @@ def answers_at_request_time(
     graph: FriendGraph, events: DataFrame, requests: DataFrame
 ) -> DataFrame:
     """``(request_id, link_status, mutual_count)`` for each request about two different users."""
-    steps = materialize(entry_steps(graph, events).withColumnRenamed("event_time", "time"))
+    steps = materialize(entry_steps(graph, events).selectExpr(*ENTRY, "event_time AS time", "step"))
     columns = ["request_id", *ordered_pair(*PAIR), F.col("requested_at").alias("time")]
     asked = materialize(distinct_requests(requests).select(columns))
     wanted = asked.groupBy(PAIR).agg(F.count("*").alias("requests"))
@@ -96,14 +118,16 @@ def answers_at_request_time(
     candidates = materialize_if_large(ever_common.ids())
 
     per_entry = steps.where("time IS NOT NULL").groupBy(ENTRY).agg(F.count("*").alias("steps"))
-    restless = save(per_entry.where(F.col("steps") > RESTLESS_STEPS.get(graph.spark)))
+    calm = RESTLESS_STEPS.get(graph.spark)
+    restless = save(per_entry.where(F.col("steps") > calm), most=F.max("steps"))
+    longest = (restless.totals["most"] or calm) + 1
     if restless.count:
         ways = _choose_ways(candidates, restless, wanted)
         found = _look_up(steps, ways.where("is_looked_up"), asked)
-        standings = _standings(steps, ways.where("NOT is_looked_up"), asked)
+        standings = _standings(steps, ways.where("NOT is_looked_up"), asked, longest)
         standings = standings.join(found, "request_id", "left")
     else:
-        standings = _standings(steps, candidates, asked).withColumn("looked_up", F.lit(0))
+        standings = _standings(steps, candidates, asked, longest).withColumn("looked_up", F.lit(0))
     return standings.fillna(0, ["common", "looked_up"]).selectExpr(
         "request_id",
         "CASE links WHEN 2 THEN 'mutual' WHEN 1 THEN 'one_way' ELSE 'none' END AS link_status",
