@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.functions.dates import age_on, birth_date, is_readable
+from kithgraph.functions.ids import hash_bucket
 from kithgraph.functions.text import normalized, or_empty
 from kithgraph.operators.graph import FriendGraph
+from kithgraph.sources.sizes import is_bulky, is_small, tasks_for
 
 HOME = ["address", "city", "state"]
 
@@ -62,15 +64,24 @@ def youngest_friends(graph: FriendGraph, user_ages: DataFrame) -> DataFrame:
 
     Repeats cannot change a minimum, so the entries are not shuffled to make them distinct.
     """
-    entries = graph.hot.without_copies(graph.listed, "friend_id")
-    return (
-        graph.hot.join_friend(entries, user_ages)
-        .groupBy("user_id")
-        .agg(
-            F.min("age").alias("min_friend_age"),
-            F.min_by("friend_id", F.struct("age", "friend_id")).alias("youngest_friend_id"),
-        )
-    )
+
+    def youngest(aged: DataFrame, *group: str) -> DataFrame:
+        first = F.min_by("friend_id", F.struct("age", "friend_id")).alias("friend_id")
+        return aged.groupBy(*group).agg(F.min("age").alias("age"), first)
+
+    hot = graph.hot
+    entries = hot.without_copies(graph.listed, "friend_id")
+    if not is_bulky(graph.source):
+        aged = hot.join_friend(entries, user_ages)
+    else:
+        # Ids compress so well that adaptive execution would have a task sort many millions.
+        tasks = max(tasks_for(graph.source), graph.spark.sparkContext.defaultParallelism)
+        if not is_small(user_ages):
+            entries = hot.spread(entries, "friend_id", hot.salts_of("friend_id"), tasks)
+        salt = hash_bucket(hot.salts_of("user_id"), "friend_id")
+        salted = hot.join_friend(entries, user_ages).withColumn("salt", salt)
+        aged = youngest(salted.repartition(tasks, "user_id", "salt"), "user_id", "salt")
+    return youngest(aged, "user_id").toDF("user_id", "min_friend_age", "youngest_friend_id")
 
 
 def min_friend_ages(

@@ -159,15 +159,18 @@ class HotKeys:
         copied = few.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts.cast("long") - 1)))
         return many.join(copied, [*_names(on), SALT], how).drop(SALT)
 
-    def spread(self, many: DataFrame, on: Key, salts: Column) -> DataFrame:
+    def spread(
+        self, many: DataFrame, on: Key, salts: Column, tasks: int | None = None
+    ) -> DataFrame:
         """Place narrow rows for a :meth:`join` with the same ``salts`` that makes them very wide.
 
         Adaptive execution goes by their size before the join, and would give them to few tasks.
+        Here they get so many ``tasks``, by default one for each shuffle partition.
         """
         key = _names(on)
         if self:
             many, key = _with_salt(many, salts), [*key, SALT]
-        tasks = int(many.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = tasks or int(many.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         return many.repartition(tasks, *key)
 
     @contextmanager
