@@ -1,10 +1,11 @@
 """Scores that flow along the graph: influence and trust."""
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithgraph.algorithms.iteration import repeat
-from kithgraph.operators.frames import union_all
+from kithgraph.operators.blocks import share_scores
 from kithgraph.operators.graph import FriendGraph
 from kithgraph.operators.lists import merge_lists, without_own_ids
 from kithgraph.operators.slices import SlicedLists
@@ -14,26 +15,19 @@ from kithgraph.sources.scratch import save
 def page_rank(graph: FriendGraph, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """``(user_id, score)``: PageRank over who lists whom. Scores sum to 1.
 
-    A user who lists nobody shares their score with everyone. That total is measured while each
-    iteration is written, so it costs no pass of its own.
+    A user who lists nobody shares their score with everyone. That total travels with the shares of
+    each iteration, so it costs no pass of its own.
     """
     lists = SlicedLists(merge_lists(without_own_ids(graph.source), graph.hot), graph.hot)
-    unshared = F.expr("coalesce(sum(if(list_size IS NULL, score, 0)), 0)")
-    list_size = F.expr("max(list_size) AS list_size")
-    received = damping * F.expr("coalesce(sum(share), 0)")
-
-    # Scores are kept N times too large until the end, so N need not be known at the start.
-    first = graph.users.join(lists.lengths("list_size"), "user_id", "left")
-    state = save(first.withColumn("score", F.lit(1.0)), unshared=unshared)
-    users = max(state.count, 1)
-    with lists.pinned():
-        for _ in range(iterations):
-            shares = lists.send(state.rows.selectExpr("user_id", "score / list_size AS share"))
-            floor = 1 - damping + damping * state.totals["unshared"] / users
-            score = (received + floor).alias("score")
-            scores = union_all([shares, state.rows]).groupBy("user_id").agg(list_size, score)
-            state = state.succeeded_by(scores, unshared=unshared)
-    return state.rows.select("user_id", (F.col("score") / users).alias("score"))
+    everyone = save(graph.users)
+    users = max(everyone.count, 1)
+
+    # Scores start at 1, and so are N times too large until the end.
+    def rescore(received: np.ndarray, unshared: float) -> np.ndarray:
+        return damping * received + (1 - damping + damping * unshared / users)
+
+    scores = share_scores(everyone.rows, lists, iterations, rescore)
+    return scores.select("user_id", (F.col("score") / users).alias("score"))
 
 
 def spread_trust(graph: FriendGraph, verdicts: DataFrame, iterations: int = 8) -> DataFrame:
