@@ -57,8 +57,9 @@ def stranger_facts(
     graph: FriendGraph, profiles: DataFrame, as_of: date, pairs: DataFrame
 ) -> DataFrame:
     """Those of the distinct ordered ``pairs`` that are not linked, with facts about both users."""
-    linked = graph.links.selectExpr("user_id AS user_a", "friend_id AS user_b")
-    strangers = materialize(pairs.join(linked, PAIR, "left_anti"))
+    linked = graph.pairs.where("user_a != user_b").selectExpr("user_a AS low", "user_b AS high")
+    is_pair = F.expr("low = least(user_a, user_b) AND high = greatest(user_a, user_b)")
+    strangers = materialize(pairs.join(linked, is_pair, "left_anti"))
     hot = HotKeys.find(strangers, *PAIR)
     counted = overlaps(graph.lists, strangers, hot).counts()
     return hot.join_both(counted, user_facts(graph, profiles, as_of), "left")

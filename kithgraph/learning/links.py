@@ -12,6 +12,7 @@ from kithgraph.learning.training import Predictions, classify_held_out, is_held_
 from kithgraph.operators.graph import FriendGraph
 from kithgraph.operators.logs import added_entries, distinct_adds
 from kithgraph.operators.timeline import Timeline
+from kithgraph.sources.scratch import materialize
 
 AS_PAIR = {"user_id": "user_a", "friend_id": "user_b"}
 AS_ENTRY = {"user_a": "user_id", "user_b": "friend_id"}
@@ -46,11 +47,18 @@ def _openings(events: DataFrame) -> DataFrame:
     sender = Timeline.by_time(events, ["user_id"], "event_time", "event_id")
     receiver = Timeline.by_time(events, ["friend_id"], "event_time", "event_id")
     adds = distinct_adds(events).where("user_id != friend_id")
-    adds = sender.before(adds, sent_before=one, last_sent_at=(F.max, F.col("event_time")))
+    # A timeline with hot keys reads its rows twice, so the one that usually has some comes first.
     adds = receiver.before(adds, received_before=one)
+    if sender.hot:
+        adds = materialize(adds)
+    adds = sender.before(adds, sent_before=one, last_sent_at=(F.max, F.col("event_time")))
     pause = micros_between("last_sent_at", "event_time").alias("pause")
-    opening = F.struct("event_time", "event_id", *ENTRY, "sent_before", "received_before", pause)
+    opening = F.struct("event_time", "event_id", *ENTRY, "sent_before", "received_before", "pause")
     was_returned = F.expr("min(user_id) != max(user_id) AS was_returned")
+    adds = adds.select("*", pause).drop("last_sent_at")
+    if not sender.hot:
+        # A task rarely holds two adds of one pair, and plain rows are smaller than partial results.
+        adds = adds.repartition(F.least(*ENTRY), F.greatest(*ENTRY))
     return (
         adds.groupBy(*ordered_pair())
         .agg(F.min(opening).alias("opening"), was_returned)
