requested_pair_distances: keep wide lists out of the unpack queue

Symptom: requested_pair_distances spilled to disk where a few ids are compared with a far longer friend list.
Evidence: On 0.03 GB all 39 MB of spill came from the stage that unpacks ids in Python right after a join (80 MB of sort memory a task). Spark queues each joined row, with its copy of the list, until Python answers, and tiny probes do not hold that queue back.
Fix: A probe whose list has over eight times its ids now travels as a plain array and skips Python. The others are still packed, and both kinds share one shuffle of the lists.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1257 -> 1184 s, shuffle 5.20 -> 5.12 GB, spill 1.75 -> 0.00 GB, read 1.70 -> 1.70 GB, longest task 46 -> 13 s, peak JVM execution memory of a task 344 -> 478 MB; at 6 GB of input CPU 6438 -> 4736 s, shuffle 32.52 -> 32.24 GB, spill 10.32 -> 0.00 GB, read 10.26 -> 10.26 GB, longest task 32 -> 12 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1570 -> 1155 s, shuffle 5.26 -> 5.31 GB, spill 1.71 -> 0.00 GB, read 1.80 -> 1.80 GB, longest task 42 -> 10 s, peak JVM execution memory of a task 375 -> 445 MB.

@@ -7,7 +7,7 @@ known without looking.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
@@ -24,12 +24,32 @@ from kithgraph.sources.sizes import broadcast_if_few
 
 SLICE = ["user_id", "length", "slice"]
 
+# A probe is dwarfed by a list of more than this many times its ids.
+DWARFING_RATIO = 8
+
 
 def members_sql(with_owner: bool) -> str:
     """SQL for the ids of a slice. The owner, if wanted, is added to the first slice only."""
     return "if(slice = 0, concat(members, array(user_id)), members)" if with_owner else "members"
 
 
+def is_dwarfed(length: str) -> Column:
+    """Whether a row's ``probe`` is null, or far shorter than the list of that ``length``."""
+    return F.expr(f"({length} > {DWARFING_RATIO} * size(probe)) IS NOT FALSE")
+
+
+def fetch_packed(
+    rows: DataFrame, fetch: Callable[[DataFrame], DataFrame], unless: Column
+) -> DataFrame:
+    """Let ``fetch`` join lists to the rows, each ``probe`` packed on the way ``unless`` that holds.
+
+    While Python unpacks the probes, Spark queues the joined rows, each with a copy of its list.
+    Only the bytes of the probes hold that queue back, so dwarfed ones must go around it.
+    """
+    packed = fetch(rows.where(~unless).withColumn("probe", pack_ids("probe")))
+    return packed.withColumn("probe", unpack_ids("probe")).unionByName(fetch(rows.where(unless)))
+
+
 class SlicedLists:
     """The non-empty lists of a graph, saved once in scratch space.
 
@@ -146,7 +166,7 @@ class SlicedLists:
     def matching_slices(self, rows: DataFrame, hot: HotKeys, packed: bool = False) -> DataFrame:
         """Like :meth:`every_slice`, but each id of the array ``probe`` meets only its own slice.
 
-        Probes without null ids may travel ``packed``.
+        Probes without null ids may travel ``packed``, except to a list that dwarfs them.
         """
         if self.any_long:
             rows = rows.withColumn("probe", split_where("probe", self.is_long))
@@ -154,8 +174,7 @@ class SlicedLists:
             rows = rows.withColumns({"probe": probe, "slice": its_slice})
         if not packed:
             return self._fetch(rows, hot)
-        met = self._fetch(rows.withColumn("probe", pack_ids("probe")), hot)
-        return met.withColumn("probe", unpack_ids("probe"))
+        return fetch_packed(rows, lambda some: self._fetch(some, hot), unless=is_dwarfed("length"))
 
     def _slice_of(self, member: str) -> Column:
         """Hubs are looked for far more often than others. They all lie in slice 0, to be salted."""
