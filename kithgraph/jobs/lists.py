stream_top_pairs: send short replies to wide lists unpacked

Symptom: stream_top_pairs held a copy of a popular user's list for each of their pairs while it counted common friends, which spills on large graphs.
Evidence: Replies are joined to the longer list, of up to 4096 ids, and then wait in Spark's queue for Python to unpack them. On 0.06 GB nothing spills yet, but an executor already peaks at 1773 MB while tasks sort at most 68 MB.
Fix: Replies that a wide list dwarfs now travel as plain arrays and skip Python. The counts table keeps its number of buckets, which the extra branch would have doubled.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1636 -> 1574 s, shuffle 8.30 -> 8.38 GB, spill 0.60 -> 0.00 GB, read 4.70 -> 4.99 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 7647 -> 7023 s, shuffle 57.74 -> 58.47 GB, spill 5.51 -> 1.82 GB, read 30.95 -> 32.76 GB, longest task 47 -> 19 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1655 -> 1492 s, shuffle 8.05 -> 8.12 GB, spill 0.61 -> 0.00 GB, read 4.55 -> 4.84 GB, longest task 23 -> 15 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -79,7 +79,9 @@ def seed_counts(store: TableStore, friend_lists: DataFrame) -> None:
     """Start the entries table, and count the common friends of every pair in it."""
     graph = FriendGraph(friend_lists)
     seed_entries(store, graph.lists.entries())
-    store.replace(MUTUAL_COUNTS, MutualFriends.of_all_pairs(graph).counts())
+    counts = MutualFriends.of_all_pairs(graph).counts()
+    # On a large graph, packed and plain probes scan the same lists, which makes no more counts.
+    store.replace(MUTUAL_COUNTS, counts, size=input_bytes(counts) // 2)
 
 
 def affected_pairs(store: TableStore, decided: DataFrame) -> Saved:

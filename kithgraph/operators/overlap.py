@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from kithgraph.functions.arrays import common_ids
 from kithgraph.functions.ids import ENTRY, PAIR, ordered_pair
-from kithgraph.functions.packing import pack_ids, unpack_ids
 from kithgraph.operators.frames import explode_computed, union_all
 from kithgraph.operators.skew import HotKeys
-from kithgraph.operators.slices import SlicedLists
+from kithgraph.operators.slices import SlicedLists, fetch_packed, is_dwarfed
+from kithgraph.settings import SLICE_IDS
 from kithgraph.sources.scratch import materialize, materialize_if_large, save
 from kithgraph.sources.sizes import is_bulky, is_small
 
@@ -240,16 +240,22 @@ def _between_ordinary_lists(lists: SlicedLists) -> DataFrame:
         lists.hot.join(visits, ordinary, "user_id", "left")
         .withColumn("reciprocal", is_returned)
         .where(f"{is_shorter} OR NOT reciprocal")
-        .selectExpr("lister_id", "user_id", "reciprocal", "longer", "if(reciprocal, members, NULL)")
-        .toDF(*ENTRY, "reciprocal", "members", "probe")
+        .withColumn("probe", F.expr("if(reciprocal, members, NULL)"))
+        .select("lister_id", "user_id", "reciprocal", "lister_length", "longer", "probe")
+        .toDF(*ENTRY, "reciprocal", "length", "members", "probe")
     )
+
+    def back_at_longer(rows: DataFrame) -> DataFrame:
+        """Where the visits are shuffled, they leave the longer list behind and come back to it."""
+        return rows.drop("members").join(ordinary, "user_id", "left")
+
     if not is_small(ordinary):
-        # Where the visits are shuffled, they leave the longer list behind and come back to it.
-        if packed := is_bulky(ordinary):
-            replies = replies.withColumn("probe", pack_ids("probe"))
-        replies = replies.drop("members").join(ordinary, "user_id", "left")
-        if packed:
-            replies = replies.withColumn("probe", unpack_ids("probe"))
+        if is_bulky(ordinary):
+            # Only wide lists are worth sending their visits a second time for the dwarfed replies.
+            is_wide = F.col("length") > SLICE_IDS.get(ordinary.sparkSession)
+            replies = fetch_packed(replies, back_at_longer, unless=is_wide & is_dwarfed("length"))
+        else:
+            replies = back_at_longer(replies)
     common = common_ids("members", "probe").alias("common")
     return replies.select(*ordered_pair(), "reciprocal", common)
 

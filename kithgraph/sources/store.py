@@ -144,9 +144,13 @@ class TableStore:
         listing = self._listing(table)
         return _bytes(listing.base | listing.changes)
 
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the table's whole content, and return their written copy."""
-        listing = _Listing(table.schema, table.keys, self._buckets_for(table, input_bytes(rows)))
+    def replace(self, table: Table, rows: DataFrame, size: int | None = None) -> DataFrame:
+        """Make ``rows`` the table's whole content, and return their written copy.
+
+        It gets buckets for ``size`` bytes, by default for all that the plan of ``rows`` scans.
+        """
+        buckets = self._buckets_for(table, input_bytes(rows) if size is None else size)
+        listing = _Listing(table.schema, table.keys, buckets)
         shares = math.ceil(tasks_for(rows) / listing.buckets)
         listing.base = self._write(table, listing, table.conform(rows), shares)
         self._listings[table.name] = listing

@@ -3,10 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from kithgraph import FriendGraph, settings
+from kithgraph import FriendGraph, MutualFriends, settings
 from kithgraph.analytics.closeness import connection_degrees
+from kithgraph.jobs import lists
 from kithgraph.operators import slices
 from kithgraph.sources import sizes
+from kithgraph.sources.store import TableStore
 from kithgraph.sources.tables import SCHEMAS
 from tests.support import as_if_large, befriend, frame_of, in_order, rows_of
 
@@ -58,3 +60,20 @@ def test_distances_are_found_without_queueing_wide_lists(graph, monkeypatch):
     ]
     pairs = frame_of(graph.spark, [row[:2] for row in expected], "user_a long, user_b long")
     assert rows_of(connection_degrees(graph, pairs)) == in_order(expected)
+
+
+def test_all_pairs_are_counted_without_queueing_wide_lists(graph, monkeypatch, capsys):
+    fail_on_queued(monkeypatch, "size(members) > 30")
+    counts = MutualFriends.of_all_pairs(graph).counts()
+    listed = LISTS | {5: LISTS[5] | {5}}
+    expected = [(a, b, len(listed[a] & listed[b])) for a in listed for b in listed[a] if a < b]
+    assert rows_of(counts) == in_order([*expected, (5, 5, 0)])
+    counts.explain()
+    assert "unpacked(probe" not in capsys.readouterr().out, "every unpacking must be guarded"
+
+
+def test_plain_probes_do_not_double_the_buckets_of_the_counts(graph, tmp_path):
+    scanned = sizes.input_bytes(MutualFriends.of_all_pairs(graph).counts())
+    graph.spark.conf.set(settings.BUCKET_BYTES.key, scanned * 2 // 3)
+    lists.seed_counts(TableStore(graph.spark, str(tmp_path)), graph.source)
+    assert len(list(tmp_path.glob("mutual_counts/*/bucket=*"))) == 1
