@@ -246,8 +246,10 @@ def _between_ordinary_lists(lists: SlicedLists) -> DataFrame:
     )
 
     def back_at_longer(rows: DataFrame) -> DataFrame:
-        """Where the visits are shuffled, they leave the longer list behind and come back to it."""
-        return rows.drop("members").join(ordinary, "user_id", "left")
+        """Shuffled visits leave the longer list behind. Only friends need it back."""
+        is_needed = F.expr("reply.user_id = owner.user_id AND reciprocal")
+        met = rows.drop("members").alias("reply").join(ordinary.alias("owner"), is_needed, "left")
+        return met.select("reply.*", "members")
 
     if not is_small(ordinary):
         if is_bulky(ordinary):

@@ -77,3 +77,14 @@ def test_plain_probes_do_not_double_the_buckets_of_the_counts(graph, tmp_path):
     graph.spark.conf.set(settings.BUCKET_BYTES.key, scanned * 2 // 3)
     lists.seed_counts(TableStore(graph.spark, str(tmp_path)), graph.source)
     assert len(list(tmp_path.glob("mutual_counts/*/bucket=*"))) == 1
+
+
+def test_one_way_pairs_are_refreshed_without_fetching_a_list(graph, tmp_path, monkeypatch):
+    fail_on_queued(monkeypatch, "NOT reciprocal AND size(members) > 0")
+    # Made up for the test: an add that is not returned, its copy, and one that names nobody.
+    log = [(1, 95, 97, "add"), (1, 95, 97, "add"), (2, 95, None, "add"), (3, 98, 99, "remove")]
+    events = frame_of(
+        graph.spark, log, "event_id long, user_id long, friend_id long, event_type string"
+    ).withColumn("event_time", F.timestamp_seconds("event_id"))
+    changed = lists.refresh_counts(graph.source, events, str(tmp_path))
+    assert rows_of(changed) == [(95, 96, 0, 1), (95, 97, None, 0)]
